@@ -1,0 +1,94 @@
+"""Where the edges of a shape meet each other, as two Arrow UDFs over tidy shapes.
+
+Comparing only edges that overlap from west to east needs a loop that stops early. Array
+expressions have none, and a self-join would shuffle every vertex, so this sweep runs in numpy,
+on all shapes of a batch at once.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _parents(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+class _Edges:
+    """The edges of a batch of shapes in ring order, with the ring and shape of each."""
+
+    def __init__(self, shapes: pa.Array):
+        polygons = shapes.flatten()
+        rings = polygons.flatten()
+        x, y = (axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten())
+        ring = _parents(rings)
+        start = np.flatnonzero(ring[:-1] == ring[1:])
+        self.x1, self.y1, self.x2, self.y2 = x[start], y[start], x[start + 1], y[start + 1]
+        self.dx, self.dy = self.x2 - self.x1, self.y2 - self.y1
+        self.ring = ring[start]
+        self.shape = _parents(shapes)[_parents(polygons)][self.ring]
+
+    def nearby(self, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Index arrays of the edges of one group whose bounding boxes meet, a slice at a time."""
+        west, east = np.minimum(self.x1, self.x2), np.maximum(self.x1, self.x2)
+        south, north = np.minimum(self.y1, self.y2), np.maximum(self.y1, self.y2)
+        order = np.lexsort((west, group))
+        ranks = np.arange(len(order))
+        for step in range(1, len(order)):
+            ranks = ranks[ranks + step < len(order)]
+            a, b = order[ranks], order[ranks + step]
+            in_reach = (group[a] == group[b]) & (west[b] <= east[a])
+            if not in_reach.any():
+                return
+            ranks = ranks[in_reach]
+            meet = in_reach & (south[a] <= north[b]) & (south[b] <= north[a])
+            yield a[meet], b[meet]
+
+    def sides(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far left of the edges ``a`` the starts and the ends of the edges ``b`` lie."""
+        x, y, dx, dy = self.x1[a], self.y1[a], self.dx[a], self.dy[a]
+        return (
+            dx * (self.y1[b] - y) - dy * (self.x1[b] - x),
+            dx * (self.y2[b] - y) - dy * (self.x2[b] - x),
+        )
+
+
+@arrow_udf(BooleanType())
+def rings_are_simple(shapes: pa.Array) -> pa.Array:
+    """Whether no ring of the shape crosses, touches or retraces itself."""
+    edges = _Edges(shapes)
+    ring_size = np.bincount(edges.ring)
+    simple = np.ones(len(shapes), dtype=bool)
+    for a, b in edges.nearby(edges.ring):
+        (b1, b2), (a1, a2) = edges.sides(a, b), edges.sides(b, a)
+        meet = (a1 * a2 <= 0) & (b1 * b2 <= 0)
+        opposed = edges.dx[a] * edges.dx[b] + edges.dy[a] * edges.dy[b] < 0
+        retrace = (b1 == 0) & (b2 == 0) & opposed
+        consecutive = (abs(a - b) == 1) | (abs(a - b) == ring_size[edges.ring[a]] - 1)
+        simple[edges.shape[a[np.where(consecutive, retrace, meet)]]] = False
+    return pa.array(simple)
+
+
+@arrow_udf(ArrayType(DoubleType()))
+def crossing_longitudes(shapes: pa.Array) -> pa.Array:
+    """The x of every point where two edges of the shape cross, within a ring or between rings."""
+    edges = _Edges(shapes)
+    owners, longitudes = [np.empty(0, dtype=int)], [np.empty(0)]
+    for a, b in edges.nearby(edges.shape):
+        (b1, b2), (a1, a2) = edges.sides(a, b), edges.sides(b, a)
+        cross = (a1 * a2 < 0) & (b1 * b2 < 0)
+        a, a1, a2 = a[cross], a1[cross], a2[cross]
+        owners.append(edges.shape[a])
+        longitudes.append(edges.x1[a] + edges.dx[a] * a1 / (a1 - a2))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    offsets = np.searchsorted(owner[order], np.arange(len(shapes) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(longitudes)[order])

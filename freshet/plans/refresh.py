@@ -1,0 +1,134 @@
+"""Everything from the inputs to the feature and serving tables, as one run that can be resumed."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from freshet.plans.floods.archive import ARCHIVE_FLOODS, extract_archive_floods
+from freshet.plans.floods.events import EVENTS, merge_flood_events
+from freshet.plans.floods.reports import REPORT_FLOODS, extract_report_floods
+from freshet.plans.imagery.counts import IMAGE_FEATURES, update_image_features
+from freshet.plans.imagery.metadata import IMAGE_METADATA, init_image_metadata
+from freshet.plans.landuse.areas import SOCIOECONOMIC, update_areas
+from freshet.plans.landuse.cleaning import PARCELS, repair_land_use
+from freshet.plans.serving.dashboard import SERVING_TABLES, publish_serving_tables
+from freshet.plans.training.features import FEATURE_TABLE, merge_features
+from freshet.plans.training.table import TRAINING_TABLE, build_training_table
+from freshet.plans.weather.features import WINDOW_FEATURES, update_window_features
+from freshet.session import run_together
+from freshet.settings import DEFAULT_RUN_DATE
+from freshet.sources import files
+from freshet.sources.outputs import Output
+from freshet.workspace import Job, Workspace
+
+__all__ = ["refresh_all", "rehearse_restart"]
+
+log = logging.getLogger(__name__)
+
+INPUTS = (
+    "flood_archive",
+    "flood_reports",
+    "gazetteer",
+    "states",
+    "weather",
+    "land_use",
+    "socioeconomic",
+    "image_log",
+)
+
+
+class Stage(NamedTuple):
+    """A job, the outputs that later stages take from it, and which of their rows it counts."""
+
+    name: str
+    job: Job
+    outputs: Sequence[Output]
+    counted: str = "true"
+
+
+def _steps(run_date: date) -> list[list[Stage]]:
+    """The stages in order. Those of one step don't depend on each other and run at once."""
+    image_features = partial(update_image_features, run_date=run_date)
+    window_features = partial(update_window_features, run_date=run_date)
+    return [
+        [
+            Stage("flood_archive_extract", extract_archive_floods, [ARCHIVE_FLOODS]),
+            Stage("flood_reports_extract", extract_report_floods, [REPORT_FLOODS]),
+        ],
+        [Stage("flood_events_merge", merge_flood_events, [EVENTS])],
+        [
+            Stage("landuse_clean_repair", repair_land_use, [PARCELS], "status = 'kept'"),
+            Stage("image_metadata_init", init_image_metadata, [IMAGE_METADATA]),
+            Stage("image_weekly_features", image_features, [IMAGE_FEATURES]),
+            Stage("weather_window_features", window_features, [WINDOW_FEATURES]),
+        ],
+        [
+            Stage("landuse_area_update", update_areas, [SOCIOECONOMIC]),
+            Stage("training_table_build", build_training_table, [TRAINING_TABLE]),
+        ],
+        [Stage("training_feature_merge", merge_features, [FEATURE_TABLE])],
+        [Stage("serving_tables_publish", publish_serving_tables, list(SERVING_TABLES.values()))],
+    ]
+
+
+def _marker(ws: Workspace, stage: Stage, run_date: date) -> str:
+    return f"{ws.output_dir}/_finished/{run_date.isoformat()}/{stage.name}"
+
+
+def _is_finished(ws: Workspace, stage: Stage, run_date: date) -> bool:
+    return files.exists(ws.spark, _marker(ws, stage, run_date)) and all(map(ws.has, stage.outputs))
+
+
+def _run(ws: Workspace, stage: Stage, run_date: date) -> None:
+    log.info("Running %s", stage.name)
+    stage.job(ws.spark, ws.input_dir, ws.output_dir)
+    files.touch(ws.spark, _marker(ws, stage, run_date))
+
+
+def _row_count(ws: Workspace, stage: Stage) -> DataFrame:
+    parts = (ws.read(output).where(stage.counted).selectExpr("1") for output in stage.outputs)
+    rows = reduce(DataFrame.union, parts)
+    return rows.selectExpr(f"'{stage.name}' AS stage", "count(*) AS row_count")
+
+
+def refresh_all(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stop_after: str = "serving_tables_publish",
+) -> DataFrame:
+    """Run all stages for ``run_date``, and count the rows that each has stored.
+
+    A stage is marked once all its writes are done. Starting again with the same output folder and
+    date skips the marked stages and redoes the others, so a half-written one is replaced. A failing
+    stage fails the run. The run ends with the step that holds the stage ``stop_after``.
+    """
+    steps = _steps(run_date)
+    step_of = {stage.name: number for number, step in enumerate(steps) for stage in step}
+    if stop_after not in step_of:
+        raise ValueError(f"there is no stage {stop_after}; choose from {', '.join(step_of)}")
+    steps = steps[: step_of[stop_after] + 1]
+    ws = Workspace(spark, input_dir, output_dir)
+    ws.check_tables(*INPUTS)
+    for step in steps:
+        pending = [stage for stage in step if not _is_finished(ws, stage, run_date)]
+        run_together(spark, *(partial(_run, ws, stage, run_date) for stage in pending))
+    return reduce(DataFrame.union, (_row_count(ws, stage) for step in steps for stage in step))
+
+
+def rehearse_restart(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    stop_after: str = "flood_events_merge",
+) -> DataFrame:
+    """Refresh everything with one planned stop, to show that a run in these folders can resume."""
+    output_dir = Workspace(spark, input_dir, output_dir).output_dir
+    refresh_all(spark, input_dir, output_dir, run_date, stop_after)
+    return refresh_all(spark, input_dir, output_dir, run_date)
