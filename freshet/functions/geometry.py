@@ -109,14 +109,15 @@ def edges_enclose(edges: str, x: str, y: str) -> str:
 
     ``edges`` needs to hold only those of the polygon's edges that reach the point's latitude.
     """
+    level = f"filter({edges}, e -> IF(e.y1 < {y}, e.y2 >= {y}, e.y2 <= {y} OR e.y1 = {y}))"
     passes_east = f"(e.y1 > {y}) != (e.y2 > {y}) AND ({_side(x, y)} > 0) = (e.y2 > e.y1)"
     passes_through = (
-        f"(e.x1 - {x}) * (e.x2 - {x}) <= 0 AND (e.y1 - {y}) * (e.y2 - {y}) <= 0"
+        f"(e.x1 - {x}) * (e.x2 - {x}) <= 0"
         f" AND abs({_side(x, y)}) <= {literal(TOLERANCE)} * hypot(e.x2 - e.x1, e.y2 - e.y1)"
     )
     return (
-        f"(size(filter({edges}, e -> {passes_east})) % 2 = 1"
-        f" OR exists({edges}, e -> {passes_through}))"
+        f"exists(array({level}), level -> size(filter(level, e -> {passes_east})) % 2 = 1"
+        f" OR exists(level, e -> {passes_through}))"
     )
 
 

@@ -1,10 +1,4 @@
-"""Map projections of shapes: from web Mercator to degrees, and from degrees to UTM.
-
-UTM follows Krüger's series as given in Karney, "Transverse Mercator with an accuracy of a few
-nanometers" (2011). It stays accurate far outside the zone, where stray parcels lie.
-"""
-
-import math
+"""Coordinate systems."""
 
 from freshet.functions.expressions import literal
 
@@ -16,51 +10,18 @@ EQUATOR_RADIUS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
 UTM_SCALE = 0.9996
 
-_N = FLATTENING / (2 - FLATTENING)
-_ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
-_METRES_PER_RADIAN = UTM_SCALE * EQUATOR_RADIUS_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
-_SERIES = {
-    2: _N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16 + 41 * _N**4 / 180,
-    4: 13 * _N**2 / 48 - 3 * _N**3 / 5 + 557 * _N**4 / 1440,
-    6: 61 * _N**3 / 240 - 103 * _N**4 / 140,
-}
-
-
-def _map_vertices(shape: str, *steps: str) -> str:
-    """Pass every vertex through ``steps``, each a formula of the previous one's result ``v``."""
-    ring = "ring"
-    for step in steps:
-        ring = f"transform({ring}, v -> {step})"
-    return f"transform({shape}, part -> transform(part, ring -> {ring}))"
-
 
 def to_degrees(shape: str, srid: str) -> str:
     """The shape in longitude and latitude; null if its coordinate system isn't supported."""
     radius = literal(EQUATOR_RADIUS_M)
-    unprojected = _map_vertices(
-        shape, f"struct(degrees(v.x / {radius}) AS x, degrees(atan(sinh(v.y / {radius}))) AS y)"
-    )
+    vertex = f"struct(degrees(v.x / {radius}) AS x, degrees(atan(sinh(v.y / {radius}))) AS y)"
     return (
-        f"CASE {srid} WHEN {SRID_DEGREES} THEN {shape}"
-        f" WHEN {SRID_WEB_MERCATOR} THEN {unprojected} END"
+        f"CASE {srid} WHEN {SRID_DEGREES} THEN {shape} WHEN {SRID_WEB_MERCATOR}"
+        f" THEN transform({shape}, part -> transform(part, ring -> transform(ring, v -> {vertex})))"
+        " END"
     )
 
 
 def utm_zone(longitude: str) -> str:
     """The number of the six-degree zone that holds a longitude."""
     return f"CAST(floor(({longitude} + 180) / 6) + 1 AS INT)"
-
-
-def to_utm(shape: str, zone: str) -> str:
-    """A shape in degrees as metres east of the zone's central meridian and north of the equator."""
-    e, scale = literal(_ECCENTRICITY), literal(_METRES_PER_RADIAN)
-    east = " + ".join(f"{literal(a)} * cos({k} * v.xi) * sinh({k} * v.eta)" for k, a in _SERIES.items())
-    north = " + ".join(f"{literal(a)} * sin({k} * v.xi) * cosh({k} * v.eta)" for k, a in _SERIES.items())
-    return _map_vertices(
-        shape,
-        f"struct(radians(v.x - (6 * {zone} - 183)) AS lon, sin(radians(v.y)) AS sine)",
-        f"struct(v.lon AS lon, sinh(atanh(v.sine) - {e} * atanh({e} * v.sine)) AS tangent)",
-        "struct(atan2(v.tangent, cos(v.lon)) AS xi,"
-        " atanh(sin(v.lon) / sqrt(1 + v.tangent * v.tangent)) AS eta)",
-        f"struct({scale} * (v.eta + {east}) AS x, {scale} * (v.xi + {north}) AS y)",
-    )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal
+from freshet.operators.sizing import broadcast_if_few
+from freshet.reporting import Tally
 from freshet.session import checkpoint
 
-BUCKETS = 256
+BUCKETS = 128
 
 
 def join_nearest(
@@ -19,7 +21,6 @@ def join_nearest(
     left_position: str,
     right_position: str,
     ties: Literal["lower", "higher"] = "lower",
-    extent: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Left-join the ``right`` row with equal ``keys`` whose position is nearest, at any distance.
 
@@ -27,29 +28,31 @@ def join_nearest(
     has at most one row per key and position. Null keys and positions match nothing.
 
     Each right row owns the stretch between the midpoints to its neighbours, and is filed under
-    every bucket of ``extent`` that the stretch reaches. So ``left`` is read once, is never sorted
-    by key, and finds its partner by an equi-join that spreads a hot key over the buckets.
-    ``extent`` defaults to the range of the right positions and affects only speed.
+    every bucket of the axis that the stretch reaches. So ``left`` is read once, is never sorted by
+    key, and finds its partner by an equi-join that spreads a hot key over the buckets.
     """
-    right = right.withColumn("_at", expr(f"CAST({right_position} AS DOUBLE)")).dropna(subset="_at")
-    if extent is None:
-        right = checkpoint(right)
-        extent = right.selectExpr("coalesce(min(_at), 0)", "coalesce(max(_at), 0) + 1").first()
-    low, high = (literal(float(end)) for end in extent)
-
-    def bucket(position: str) -> str:
-        return f"width_bucket({position}, {low}, {high}, {BUCKETS})"
-
     along = f"OVER ({'PARTITION BY ' + ', '.join(keys) if keys else ''} ORDER BY _at)"
-    renamed = {key: f"_right_{key}" for key in keys}
-    stretches = (
-        right.selectExpr(
+    owners = Tally(
+        right.selectExpr("*", f"double({right_position}) AS _at")
+        .where("_at IS NOT NULL")
+        .selectExpr(
             "*",
             f"coalesce((lag(_at) {along} + _at) / 2, double('-inf')) AS _from",
             f"coalesce((lead(_at) {along} + _at) / 2, double('inf')) AS _to",
-        )
-        .withColumn("_bucket", expr(f"explode(sequence({bucket('_from')}, {bucket('_to')}))"))
-        .withColumnsRenamed(renamed)
+        ),
+        low="coalesce(min(_at), 0)",
+        high="coalesce(max(_at), 0) + 1",
+        max_filed=f"count(*) + {BUCKETS + 1} * count_if(_to = double('inf'))",
+    )
+    stretches = checkpoint(owners.rows)
+    axis = owners.values()
+
+    def bucket(position: str) -> str:
+        return f"width_bucket({position}, {literal(axis['low'])}, {literal(axis['high'])}, {BUCKETS})"
+
+    renamed = {key: f"_right_{key}" for key in keys}
+    filed = stretches.withColumnsRenamed(renamed).selectExpr(
+        "*", f"explode(sequence({bucket('_from')}, {bucket('_to')})) AS _bucket"
     )
     after, before = (">", "<=") if ties == "lower" else (">=", "<")
     conditions = [
@@ -57,6 +60,6 @@ def join_nearest(
         f"{bucket(left_position)} = _bucket",
         f"{left_position} {after} _from AND {left_position} {before} _to",
     ]
-    return left.join(stretches, expr(" AND ".join(conditions)), "left").drop(
-        "_at", "_from", "_to", "_bucket", *renamed.values()
-    )
+    return left.join(
+        broadcast_if_few(filed, axis["max_filed"]), expr(" AND ".join(conditions)), "left"
+    ).drop("_at", "_from", "_to", "_bucket", *renamed.values())

@@ -42,19 +42,11 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise ValueError(f"{what}: more than one row for {repeated.asDict()}")
 
 
-def _filter_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    listed = other.selectExpr(*(f"{key} AS _listed_{key}" for key in keys))
-    return df.join(listed, expr(" AND ".join(f"{key} <=> _listed_{key}" for key in keys)), how)
-
-
-def with_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key occurs in ``other``. Null keys equal each other."""
-    return _filter_by_keys(df, other, keys, "left_semi")
-
-
 def without_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key doesn't occur in ``other``. Null keys equal each other."""
-    return _filter_by_keys(df, other, keys, "left_anti")
+    listed = other.selectExpr(*(f"{key} AS _listed_{key}" for key in keys))
+    same_key = " AND ".join(f"{key} <=> _listed_{key}" for key in keys)
+    return df.join(listed, expr(same_key), "left_anti")
 
 
 def update_matching(

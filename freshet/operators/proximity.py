@@ -1,4 +1,8 @@
-"""Joins by great-circle distance. Both sides have ``latitude`` and ``longitude`` in degrees."""
+"""Joins by great-circle distance. Both sides have ``latitude`` and ``longitude`` in degrees.
+
+Searching goes by straight-line distance in space, which is cheap, never exceeds the great circle,
+and orders sites as that does.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -6,17 +10,24 @@ from pyspark.sql.functions import expr
 from freshet.functions.expressions import literal
 from freshet.functions.sphere import cube_of, cubes_around, great_circle_km, position_in_space
 from freshet.operators.keys import keep_first
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
+from freshet.reporting import Tally
 from freshet.session import checkpoint
 
-# A cube is divided, into this many parts per side, until none holds more sites than this.
+# Cubes are divided, into this many parts per side, until none holds more sites than this.
 SUBDIVISION = 4
 MAX_SITES_PER_CUBE = 128
 
 # A millimetre: far more than the floating-point error of a distance, and the smallest cube.
 _SLACK_KM = 1e-6
 
-_DISTANCE_KM = great_circle_km("point_lat", "point_lon", "site_lat", "site_lon")
+_SEARCH_COLUMNS = ("point_lat", "point_lon", "point", "reach")
+
+
+def _length(along_axis: str) -> str:
+    """The length of a vector, given as a template for its extent along the axis ``{a}``."""
+    extents = (f"({along_axis.format(a=axis)})" for axis in "xyz")
+    return f"sqrt({' + '.join(f'{extent} * {extent}' for extent in extents)})"
 
 
 def _placed(df: DataFrame, role: str) -> DataFrame:
@@ -29,22 +40,27 @@ def _placed(df: DataFrame, role: str) -> DataFrame:
     )
 
 
-def _search_cubes(points: DataFrame, radius_km: float) -> tuple[DataFrame, float]:
-    """Each point with every ``cube`` within its reach, and the side of those cubes."""
+def _searches(points: DataFrame, radius_km: float) -> tuple[DataFrame, float]:
+    """Each point with every ``cube`` within its ``reach``, and the side of those cubes."""
     reach = radius_km + _SLACK_KM
     side = 2 * reach + _SLACK_KM
-    cubes = expr(f"explode({cubes_around('point', side, reach)})")
-    return _placed(points, "point").withColumn("cube", cubes), side
+    searches = _placed(points, "point").selectExpr(
+        "*", f"{literal(reach)} AS reach", f"explode({cubes_around('point', side, reach)}) AS cube"
+    )
+    return searches, side
 
 
-def _measured(searches: DataFrame, sites: DataFrame, side: float, radius_km: float) -> DataFrame:
-    """The sites in the searched cubes that lie within the radius, with ``distance_km``."""
+def _in_cubes(sites: DataFrame, side: float) -> DataFrame:
+    return sites.withColumn("cube", expr(cube_of("site", side)))
+
+
+def _within_radius(pairs: DataFrame, radius_km: float) -> DataFrame:
+    """The searches joined to sites that lie within the radius, with their ``distance_km``."""
     return (
-        sites.withColumn("cube", expr(cube_of("site", side)))
-        .join(searches, "cube")
+        pairs.where(f"{_length('site.{a} - point.{a}')} <= reach")
         .selectExpr(
-            "* EXCEPT (cube, point, point_lat, point_lon, site, site_lat, site_lon)",
-            f"{_DISTANCE_KM} AS distance_km",
+            f"* EXCEPT ({', '.join(_SEARCH_COLUMNS)}, cube, site, site_lat, site_lon)",
+            f"{great_circle_km('point_lat', 'point_lon', 'site_lat', 'site_lon')} AS distance_km",
         )
         .where(f"distance_km <= {literal(radius_km)}")
     )
@@ -58,46 +74,46 @@ def k_nearest_sites(
     Adds ``distance_km`` and a ``position`` from 1; ties go to the smaller site id. Spark cuts each
     task's rows to ``k`` per point before it shuffles them.
     """
-    searches, side = _search_cubes(points, radius_km)
+    searches, side = _searches(points, radius_km)
+    pairs = _in_cubes(_placed(sites, "site"), side).join(broadcast_if_small(searches, points), "cube")
     rank = f"row_number() OVER (PARTITION BY {point_id} ORDER BY distance_km, {site_id})"
-    return (
-        _measured(broadcast_if_small(searches, points), _placed(sites, "site"), side, radius_km)
-        .withColumn("position", expr(rank))
-        .where(f"position <= {k:d}")
-    )
-
-
-def _is_crowded(spots: DataFrame, side: float) -> bool:
-    counts = spots.groupBy(expr(cube_of("site", side))).count()
-    return not counts.where(f"count > {MAX_SITES_PER_CUBE}").isEmpty()
+    return _within_radius(pairs, radius_km).withColumn("position", expr(rank)).where(f"position <= {k:d}")
 
 
-def _narrow(
-    searches: DataFrame, point_id: str, spots: DataFrame, side: float, radius_km: float
-) -> DataFrame:
-    """Replace the searched cubes by those of their parts that can hold a point's nearest site.
+def _divide(spots: DataFrame, side: float) -> tuple[DataFrame, int]:
+    """The parts of each cube, ready to be joined, and the most sites that any part holds.
 
-    A part is ruled out when the box around its sites begins farther away than another part's box
-    ends. Straight-line distances serve here, since they order sites as great circles do.
+    A part is described by the box around its sites and by any ``one`` of them.
     """
-    parts = spots.groupBy(
-        expr(f"{cube_of('site', side)} AS cube"),
-        expr(f"{cube_of('site', side / SUBDIVISION)} AS part"),
-    ).agg(*(expr(f"{end}(site.{a}) AS {end}_{a}") for a in "xyz" for end in ("min", "max")))
+    summaries = ["count(*) AS sites"]
+    for a in "xyz":
+        summaries += [
+            f"min(site.{a}) AS min_{a}",
+            f"max(site.{a}) AS max_{a}",
+            f"min_by(site.{a}, xxhash64(site)) AS one_{a}",
+        ]
+    parts = Tally(
+        _in_cubes(spots, side)
+        .groupBy("cube", expr(f"{cube_of('site', side / SUBDIVISION)} AS part"))
+        .agg(*map(expr, summaries)),
+        part_count="count(*)",
+        fullest="max(sites)",
+    )
+    stored, found = checkpoint(parts.rows), parts.values()
+    return broadcast_if_few(stored, found["part_count"]), found["fullest"]
 
-    def length(along_axis: str) -> str:
-        return f"sqrt({' + '.join(f'pow({along_axis.format(a=a)}, 2)' for a in 'xyz')})"
 
-    begins = length("greatest(min_{a} - point.{a}, point.{a} - max_{a}, 0)")
-    ends = length("greatest(point.{a} - min_{a}, max_{a} - point.{a})")
-    point_columns = (point_id, "point_lat", "point_lon", "point")
+def _narrow(searches: DataFrame, point_id: str, parts: DataFrame) -> DataFrame:
+    """Shorten each point's reach to the nearest site seen so far, and keep the parts within it."""
+    to_box = _length("greatest(min_{a} - point.{a}, point.{a} - max_{a}, 0)")
+    to_site = f"{_length('one_{a} - point.{a}')} + {_SLACK_KM}"
     return (
         searches.join(parts, "cube")
-        .selectExpr(*point_columns, "part", f"{begins} - {_SLACK_KM} AS begins", f"{ends} AS ends")
-        .where(f"begins <= {literal(radius_km)}")
-        .withColumn("bound", expr(f"min(ends) OVER (PARTITION BY {point_id})"))
-        .where("begins <= bound")
-        .selectExpr(*point_columns, "part AS cube")
+        .withColumn("to_box", expr(to_box))
+        .where("to_box <= reach")
+        .withColumn("reach", expr(f"min(least(reach, {to_site})) OVER (PARTITION BY {point_id})"))
+        .where("to_box <= reach")
+        .selectExpr(point_id, *_SEARCH_COLUMNS, "part AS cube")
     )
 
 
@@ -112,9 +128,16 @@ def nearest_site(
     """
     first_on_spot = sites.groupBy("latitude", "longitude").agg(expr(f"min({site_id}) AS {site_id}"))
     spots = checkpoint(_placed(first_on_spot, "site"))
-    searches, side = _search_cubes(points.select(point_id, "latitude", "longitude"), radius_km)
-    while side > _SLACK_KM and _is_crowded(spots, side):
-        searches = _narrow(searches, point_id, spots, side, radius_km)
-        side /= SUBDIVISION
-    candidates = _measured(searches, spots, side, radius_km)
-    return keep_first(candidates, [point_id], ["distance_km", site_id])
+    searches, side = _searches(points.select(point_id, "latitude", "longitude"), radius_km)
+    spot_count, fullest = (
+        _in_cubes(spots, side)
+        .groupBy("cube")
+        .count()
+        .selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
+        .first()
+    )
+    while fullest > MAX_SITES_PER_CUBE and side > _SLACK_KM:
+        parts, fullest = _divide(spots, side)
+        searches, side = _narrow(searches, point_id, parts), side / SUBDIVISION
+    pairs = searches.join(broadcast_if_few(_in_cubes(spots, side), spot_count), "cube")
+    return keep_first(_within_radius(pairs, radius_km), [point_id], ["distance_km", site_id])

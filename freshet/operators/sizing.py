@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
+from freshet.functions.expressions import literal
 from freshet.reporting import Tally
 from freshet.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 BROADCAST_LIMIT_ROWS = 500_000
 
-# Less input than this isn't worth a task of its own; more than this and a scan is split anyway.
-_MIN_TASK_BYTES = 2**20
-_MAX_TASK_BYTES = 128 * 2**20
+# A key with at least this share of the rows is salted. Adaptive execution splits lesser ones.
+HOT_KEY_SHARE = 0.01
+
+# Salts are hashed to tasks, so it takes several per task for all tasks to get a like share.
+SALTS_PER_TASK = 8
+
+# Less input than the first isn't worth a task of its own; beyond the second, a scan has enough.
+_MIN_TASK_BYTES = 2**19
+_MAX_TASK_BYTES = 2**25
 
 
 def stored_bytes(df: DataFrame) -> int:
@@ -19,6 +26,11 @@ def stored_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table is within the limit for broadcasting."""
+    return stored_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Let adaptive execution split the hot keys of the table that ``lookup`` is joined to.
 
@@ -33,22 +45,38 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
 
     Beyond the limit the join shuffles, with its hot keys split.
     """
-    if stored_bytes(source) <= BROADCAST_LIMIT_BYTES:
-        return broadcast(lookup)
-    return splittable(lookup)
+    return broadcast(lookup) if is_small(source) else splittable(lookup)
 
 
-def broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """Compute a narrow ``lookup`` now, and broadcast it if it turns out to have few rows.
+def broadcast_if_few(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Broadcast a narrow ``lookup`` if it has few rows, counting them now unless a bound is given.
 
     For a lookup boiled down from a large table, whose size Spark would learn only after it had
     begun to shuffle the other side. Beyond the limit the join shuffles, with its hot keys split.
     """
-    size = Tally(lookup, row_count="count(*)")
-    stored = checkpoint(size.rows)
-    if size.values()["row_count"] <= BROADCAST_LIMIT_ROWS:
-        return broadcast(stored)
-    return splittable(stored)
+    if max_rows is None:
+        size = Tally(lookup, row_count="count(*)")
+        lookup = checkpoint(size.rows)
+        max_rows = size.values()["row_count"]
+    return broadcast(lookup) if max_rows <= BROADCAST_LIMIT_ROWS else splittable(lookup)
+
+
+def hot_keys(keys: DataFrame) -> list[str]:
+    """The hot values of a single text column, and perhaps others: at most a hundred in all."""
+    return keys.dropna().freqItems(keys.columns, HOT_KEY_SHARE).first()[0]
+
+
+def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list[str]) -> DataFrame:
+    """Left-join two large tables, scattering the distinct facts of null and ``hot`` keys.
+
+    Only the lookup rows of those keys are copied, one for each salt.
+    """
+    is_hot = f"{key} IS NULL OR {key} IN ({', '.join(map(literal, hot)) or 'NULL'})"
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"IF({is_hot}, {SALTS_PER_TASK * tasks}, 1)"
+    scattered = facts.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return scattered.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
 def spread(df: DataFrame, unique_key: str) -> DataFrame:

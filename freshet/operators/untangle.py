@@ -10,9 +10,9 @@ All steps are partitioned by shape and share one shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from freshet.functions.crossings import crossing_longitudes
 from freshet.functions.expressions import once
 from freshet.functions.geometry import TOLERANCE, edges_of, vertices
+from freshet.functions.outlines import crossing_longitudes
 
 
 def _height_at(x: str) -> str:

@@ -13,8 +13,7 @@ from freshet.plans.floods.archive import ARCHIVE_FLOODS, archive_floods, extract
 from freshet.plans.floods.reports import (
     REPORT_FLOODS,
     extract_report_floods,
-    geocode,
-    located_places,
+    geocoded_feed,
     report_floods,
 )
 from freshet.settings import STUDY_START
@@ -73,9 +72,8 @@ def merge_catalogues(archived: DataFrame, reported: DataFrame) -> DataFrame:
 
 
 def _extracts(ws: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Both extracts from the inputs, redelivered reports left in to save their shuffle."""
     archived = archive_floods(ws.table("flood_archive"), ws.table("states"))
-    return archived, report_floods(geocode(ws.table("flood_reports"), located_places(ws)))
+    return archived, report_floods(geocoded_feed(ws))
 
 
 def flood_events(ws: Workspace) -> DataFrame:

@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from freshet.functions.expressions import literal, once
 from freshet.functions.times import elapsed_days, in_study_period, parse_time
 from freshet.operators.intervals import merge_overlapping
+from freshet.operators.sizing import hot_keys, is_small, salted_left_join
 from freshet.plans.states import monitored_lookup, with_holding_states
 from freshet.reporting import Tally
 from freshet.settings import COUNTRY
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 # A flood that lasts this many whole days is highly severe.
 SEVERE_DAYS = 6
 
-# Sketches with 2**14 buckets estimate a number of places with a standard error under 1%.
+# A sketch keeps the 2**14 smallest hashes: a standard error under 1%, whatever the row order.
 SKETCH_BITS = 14
 
 REPORT_FLOODS = CsvFiles(
@@ -33,6 +34,7 @@ REPORT_FLOODS = CsvFiles(
     },
 )
 
+_PLACE_ID = "replace(location_id, 'g-', '') AS place_id"
 _IN_YEARS = in_study_period("event_date")
 _KEPT = f"{_IN_YEARS} AND monitored"
 _UNMAPPED = f"{_IN_YEARS} AND method != 'code'"
@@ -49,7 +51,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     """Replace the feed's texts by a ``place_id`` and the moments ``started`` and ``ended``."""
     return reports.selectExpr(
         "* EXCEPT (location_id, start_time, end_time)",
-        "replace(location_id, 'g-', '') AS place_id",
+        _PLACE_ID,
         f"{once(parse_time('start_time'))} AS started",
         f"{parse_time('end_time')} AS ended",
     )
@@ -76,19 +78,27 @@ def place_locations(gazetteer: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def geocode(reports: DataFrame, places: DataFrame) -> DataFrame:
-    """The reports with their place, state, date and duration. None is dropped."""
-    return (
-        parse_reports(reports)
-        .withColumnRenamed("place_id", "named_place")
-        .join(places, expr("named_place = place_id"), "left")
-        .selectExpr(
-            "* EXCEPT (named_place, started, ended, location, method)",
-            "coalesce(location, 'Unknown') AS location",
-            "coalesce(method, 'none') AS method",
-            "CAST(started AS DATE) AS event_date",
-            f"{elapsed_days('started', 'ended')} AS duration_days",
-        )
+def geocode(feed: DataFrame, places: DataFrame, few_places: bool) -> DataFrame:
+    """Every distinct report with its place, state, date, duration and number of ``deliveries``.
+
+    ``few_places`` tells whether the places have been found small enough to broadcast.
+    """
+    reports = parse_reports(feed.groupBy(*feed.columns).agg(expr("count(*) AS deliveries")))
+    listed = places.selectExpr("*", "true AS listed")
+    if few_places:
+        joined = reports.join(broadcast(listed), "place_id", "left")
+    else:
+        busy_places = hot_keys(feed.selectExpr(_PLACE_ID))
+        joined = salted_left_join(reports, listed, "place_id", busy_places)
+    return joined.selectExpr(
+        "report_id",
+        "IF(listed, place_id, NULL) AS place_id",
+        "coalesce(location, 'Unknown') AS location",
+        "coalesce(method, 'none') AS method",
+        "CAST(started AS DATE) AS event_date",
+        f"{elapsed_days('started', 'ended')} AS duration_days",
+        "monitored",
+        "deliveries",
     )
 
 
@@ -103,17 +113,16 @@ def report_floods(geocoded: DataFrame) -> DataFrame:
     )
 
 
-def located_places(ws: Workspace) -> DataFrame:
-    """``place_locations`` for a workspace's gazetteer."""
-    return place_locations(ws.table("gazetteer"), ws.table("states"))
+def geocoded_feed(ws: Workspace) -> DataFrame:
+    """``geocode`` for the input tables."""
+    gazetteer = ws.table("gazetteer")
+    places = place_locations(gazetteer, ws.table("states"))
+    return geocode(ws.table("flood_reports"), places, few_places=is_small(gazetteer))
 
 
 def geocode_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve every report to a state, and tell whether its admin code or the borders decided."""
-    ws = Workspace(spark, input_dir)
-    return geocode(ws.table("flood_reports").distinct(), located_places(ws)).select(
-        "report_id", "place_id", "location", "method", "event_date", "duration_days"
-    )
+    return geocoded_feed(Workspace(spark, input_dir)).drop("monitored", "deliveries")
 
 
 def extract_report_floods(
@@ -122,7 +131,7 @@ def extract_report_floods(
     """Store the feed's reports as dated, located and graded floods, each report once."""
     ws = Workspace(spark, input_dir, output_dir)
     losses = Tally(
-        geocode(ws.table("flood_reports").distinct(), located_places(ws)),
+        geocoded_feed(ws),
         unreadable_starts="count_if(event_date IS NULL)",
         unmapped_by_code=f"count_if({_UNMAPPED})",
     )
@@ -133,12 +142,9 @@ def extract_report_floods(
 
 def trace_report_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count where reports are lost on their way to the extract, and describe the rest."""
-    ws = Workspace(spark, input_dir)
-    feed = ws.table("flood_reports")
-    deliveries = feed.groupBy(*feed.columns).count()
     severity = _severity("duration_days")
-    return geocode(deliveries, located_places(ws)).selectExpr(
-        "coalesce(sum(count), 0) AS raw_rows",
+    return geocoded_feed(Workspace(spark, input_dir)).selectExpr(
+        "coalesce(sum(deliveries), 0) AS raw_rows",
         "count(*) AS reports",
         "count_if(event_date IS NULL) AS bad_start",
         f"count_if({_IN_YEARS}) AS in_years",
@@ -185,12 +191,12 @@ def estimate_flooded_places(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(expr("year(started) AS year"))
         .agg(
             expr("count(*) AS row_count"),
-            expr(f"hll_sketch_agg(xxhash64(place_id), {SKETCH_BITS}) AS places"),
+            expr(f"theta_sketch_agg(xxhash64(place_id), {SKETCH_BITS}) AS places"),
         )
         .withColumn("period", expr("explode(array(lpad(string(year), 4, '0'), 'all'))"))
         .groupBy("period")
         .agg(
             expr("sum(row_count) AS row_count"),
-            expr("hll_sketch_estimate(hll_union_agg(places)) AS place_count"),
+            expr(f"theta_sketch_estimate(theta_union_agg(places, {SKETCH_BITS})) AS place_count"),
         )
     )

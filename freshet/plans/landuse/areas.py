@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.functions.geometry import planar_area
-from freshet.functions.projections import to_utm, utm_zone
+from freshet.functions.outlines import utm_area
+from freshet.functions.projections import utm_zone
 from freshet.functions.text import column_label
 from freshet.operators.keys import require_unique, update_matching
 from freshet.operators.proximity import nearest_site
@@ -61,7 +61,7 @@ def with_area(parcels: DataFrame) -> DataFrame:
         expr(f"{utm_zone('(min(min_lon) + max(max_lon)) / 2')} AS utm_zone")
     )
     return parcels.join(broadcast_if_few(zones), "state_label").withColumn(
-        "area_sqm", expr(planar_area(to_utm("geom", "utm_zone")))
+        "area_sqm", utm_area("geom", "utm_zone")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import array, explode, expr
 
 from freshet.functions import geometry
-from freshet.functions.crossings import rings_are_simple
 from freshet.functions.expressions import literal, once
 from freshet.functions.geometry import GEOMETRY, Box
+from freshet.functions.outlines import rings_are_simple
 from freshet.functions.projections import to_degrees
 from freshet.operators.sizing import spread
 from freshet.operators.untangle import rebuild_even_odd

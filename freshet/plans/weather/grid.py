@@ -24,10 +24,9 @@ def _by_node(grid: DataFrame) -> DataFrame:
 
 def with_nearest_node(points: DataFrame, lat: str, lon: str, grid: DataFrame) -> DataFrame:
     """Add ``node_lat`` and ``node_lon``, each the grid line nearest to the point, ties upwards."""
-    nodes = _by_node(grid)
-    for position, axis, extent in ((lat, "node_lat", (-90, 90)), (lon, "node_lon", (-180, 180))):
-        lines = nodes.select(axis).distinct()
-        points = join_nearest(points, lines, [], position, axis, ties="higher", extent=extent)
+    for position, axis in ((lat, "node_lat"), (lon, "node_lon")):
+        lines = _by_node(grid).select(axis).distinct()
+        points = join_nearest(points, lines, [], position, axis, ties="higher")
     return points
 
 

@@ -46,7 +46,8 @@ _PROBLEMS = {
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add the three measures and a ``status``, which is 'good' if they can be used."""
-    parsed = f"from_json({_ENVELOPE}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON})"
+    answer = f"IF(http_status = 200, {_ENVELOPE}, NULL)"
+    parsed = f"from_json({answer}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON})"
     last_hour = """try_cast(to_json(try_variant_get(parsed.answer.rain, '$["1h"]')) AS DOUBLE)"""
     problems = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _PROBLEMS.items())
     return polls.selectExpr("*", f"{once(parsed)} AS parsed").selectExpr(

@@ -51,13 +51,13 @@ class KeyedTable(ParquetTable):
 
         Rows that meet ``delete_where`` only remove the stored row. An absent table is created.
         """
-        spark = df.sparkSession
+        spark, deleted = df.sparkSession, f"({delete_where}) IS TRUE"
         folders = self._live_folders(spark, path)
         if not folders:
-            self.write(df.where(f"NOT ({delete_where})"), path)
+            self.write(df.where(f"NOT ({deleted})"), path)
             return
         version = self._next_version(spark, path)
-        changes = self._declared(df, f"{version} AS _version", f"{delete_where} AS _deleted")
+        changes = self._declared(df, f"{version} AS _version", f"{deleted} AS _deleted")
         changes.write.parquet(f"{path}/{version:09d}-changes")
         if len(folders) >= MAX_CHANGE_SETS:
             self.write(self.read(spark, path), path)

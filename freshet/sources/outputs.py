@@ -10,6 +10,9 @@ from freshet.functions.expressions import ddl, quoted
 from freshet.sources import files, geojson
 from freshet.sources.delimited import CSV_DIALECT
 
+# Spark's default would drop the microseconds.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 @dataclass(frozen=True, eq=False)
 class Output(ABC):
@@ -93,7 +96,7 @@ class CsvFiles(Output):
             **self._OPTIONS,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            timestampNTZFormat=TIME_FORMAT,
         ).csv(path, mode)
 
 
@@ -104,7 +107,9 @@ class JsonRecords(Output):
         return spark.read.json(path, ddl(self.columns), mode="FAILFAST")
 
     def write(self, df: DataFrame, path: str) -> None:
-        self._declared(df).write.json(path, "overwrite", ignoreNullFields=False)
+        self._declared(df).write.options(
+            ignoreNullFields=False, timestampNTZFormat=TIME_FORMAT
+        ).json(path, "overwrite")
 
 
 class MapLayers(Output):

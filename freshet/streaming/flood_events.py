@@ -6,7 +6,7 @@ that the stream needs.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.operators.keys import with_keys_of
+from freshet.operators.sizing import is_small
 from freshet.plans.floods.archive import archive_floods
 from freshet.plans.floods.events import (
     EVENT_COLUMNS,
@@ -15,7 +15,7 @@ from freshet.plans.floods.events import (
     choose_events,
     report_candidates,
 )
-from freshet.plans.floods.reports import geocode, located_places, report_floods
+from freshet.plans.floods.reports import geocode, place_locations, report_floods
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import ParquetTable
 from freshet.sources.tables import stream_table
@@ -33,9 +33,14 @@ LOCATED_PLACES = ParquetTable(
 )
 
 
-def merge_into_events(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The winners of the states and days that ``candidates`` compete for with stored events."""
-    return choose_events(with_keys_of(events, candidates, EVENT_KEY).unionByName(candidates))
+def winning_candidates(events: DataFrame, reported: DataFrame) -> DataFrame:
+    """The reported floods that are new, or that displace a stored report with a higher id."""
+    holders = events.selectExpr(*EVENT_KEY, "source AS held_by", "source_id AS holder_id")
+    return (
+        holders.join(choose_events(reported), list(EVENT_KEY), "right")
+        .where("held_by IS NULL OR (held_by = source AND source_id < holder_id)")
+        .drop("held_by", "holder_id")
+    )
 
 
 def follow_flood_reports(
@@ -54,12 +59,13 @@ def follow_flood_reports(
         archived = archive_floods(ws.table("flood_archive"), ws.table("states"))
         ws.write(LIVE_EVENTS, choose_events(archive_candidates(archived)))
     if not ws.has(LOCATED_PLACES):
-        ws.write(LOCATED_PLACES, located_places(ws))
-    reports = stream_table(spark, landing_dir or input_dir, "flood_reports")
-    floods = report_floods(geocode(reports, ws.read(LOCATED_PLACES)))
+        ws.write(LOCATED_PLACES, place_locations(ws.table("gazetteer"), ws.table("states")))
+    places = ws.read(LOCATED_PLACES)
 
-    def store(candidates: DataFrame, _number: int) -> None:
-        ws.upsert(LIVE_EVENTS, merge_into_events(ws.read(LIVE_EVENTS), candidates))
+    def store(reports: DataFrame, _number: int) -> None:
+        floods = report_floods(geocode(reports, places, few_places=is_small(places)))
+        ws.upsert(LIVE_EVENTS, winning_candidates(ws.read(LIVE_EVENTS), report_candidates(floods)))
 
-    run_stream(ws, report_candidates(floods), LIVE_EVENTS, store, interval)
+    feed = stream_table(spark, landing_dir or input_dir, "flood_reports")
+    run_stream(ws, feed, LIVE_EVENTS, store, interval)
     return ws.read(LIVE_EVENTS)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from freshet.session import checkpoint
 from freshet.sources.outputs import Output
 from freshet.workspace import Workspace
 
@@ -21,12 +22,8 @@ def run_stream(
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        # Computed once and in full: the state is committed once, and joins know the batch's size.
-        batch.persist().count()
-        try:
-            store(batch, number)
-        finally:
-            batch.unpersist()
+        # However often ``store`` reads the batch, the stream's state is updated once.
+        store(checkpoint(batch), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
