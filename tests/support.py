@@ -1,8 +1,13 @@
 """Building small inputs and comparing results."""
 
+import contextlib
+import inspect
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -49,6 +54,12 @@ class Inputs:
         content = _arrow_table(ddl(INPUT_TABLES[table]), rows).drop_columns(list(without))
         pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
 
+    def write(self, name: str, content: str | bytes) -> None:
+        """Add a download."""
+        path = self.folder / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+
 
 def ring(*corners: tuple[float, float], closed: bool = True) -> list[dict]:
     """A ring through the corners."""
@@ -79,6 +90,35 @@ def state(name: str, position: int, **changes) -> dict:
     }
 
 
+def poll(poll_id: int, temperature: float = 20, **changes) -> dict:
+    """A made-up good answer of the weather service for the capital of the state Alpha."""
+    return {
+        "poll_id": poll_id,
+        "api_name": "Alpha City,NG",
+        "fetched_at": datetime(2025, 6, 1),
+        "http_status": 200,
+        "payload": json.dumps({"main": {"temp": temperature, "humidity": 50}}),
+        **changes,
+    }
+
+
+def small_country(inputs: Inputs, leave_out: str | None = None) -> None:
+    """Fill in the tables for two states with a flood each. Only Alpha has anything else."""
+    tables = {
+        "states": [state("Alpha", 1), state("Beta", 2)],
+        "flood_archive": [(1, "2020-01-01", "Nigeria", 1.5, 0.5, "1.0")],
+        "gazetteer": [("1", "Beta Town", None, None, "02")],
+        "flood_reports": [(1, "g-1", "2020-02-01", "2020-02-02")],
+        "weather": [(1, "Alpha", "2020-01-01", 20, 60, 0), (2, "Alpha City", "2020-01-01", 30, 80, 2)],
+        "land_use": [(1, "alpha", "forest", 4326, [[rectangle(1, 0, 2, 1)]]), (2, "alpha")],
+        "socioeconomic": [("Alpha", "forest", None), ("Alpha", "Salt Pond", 7)],
+        "image_log": enumerate(["A,1,ALPHA", "B,1,Alpha City", "C,400000000,Elsewhere"]),
+    }
+    for name, rows in tables.items():
+        if name != leave_out:
+            inputs.add(name, rows)
+
+
 def _order(row: Sequence) -> list:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return [exact, [f"{value:.6e}" for value in row if isinstance(value, float)]]
@@ -94,7 +134,7 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
     """The same rows in any order, floats within a relative tolerance."""
     actual, expected = sorted(map(tuple, df.collect()), key=_order), sorted(expected, key=_order)
     for found, wanted in zip(actual, expected):
-        same = len(found) == len(wanted) and all(map(_close, found, wanted, [tolerance] * len(found)))
+        same = all(_close(a, b, tolerance) for a, b in zip(found, wanted, strict=True))
         assert same, f"found {found}, expected {tuple(wanted)}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
@@ -117,3 +157,43 @@ def assert_matches_sql(df: DataFrame, input_dir: str, sql: str, tolerance: float
     expected = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert df.dtypes == expected, f"found {df.dtypes}, expected {expected}"
     assert_rows(df, result.fetchall(), tolerance)
+
+
+def run_job(job: Callable, spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run a job, giving it the output folder if it uses one."""
+    uses_output = "output_dir" in inspect.signature(job).parameters
+    return job(spark, input_dir, output_dir) if uses_output else job(spark, input_dir)
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it stands after running ``df``."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: str | Path) -> dict[str, bytes]:
+    """The contents of the data files under a folder, by relative path."""
+    return {
+        str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("part-*")
+    }
+
+
+def kilometres(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """The great-circle distance."""
+    north, east = math.radians(lat2 - lat1), math.radians(lon2 - lon1)
+    squeeze = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
+    haversine = math.sin(north / 2) ** 2 + squeeze * math.sin(east / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(haversine))
+
+
+def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """Each node with the set of all nodes connected to it."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            smaller, larger = sorted((groups[a], groups[b]), key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return groups
