@@ -57,7 +57,8 @@ def tidy_rings(shape: str) -> str:
     """The shape with its rings closed and consecutive repeats of a vertex dropped."""
     closed = "concat(ring, slice(ring, 1, 1))"
     moved_on = "i = 0 OR v.x != ring[i - 1].x OR v.y != ring[i - 1].y"
-    return f"transform({shape}, part -> transform(part, ring -> filter({closed}, (v, i) -> {moved_on})))"
+    tidy = f"filter({closed}, (v, i) -> {moved_on})"
+    return f"transform({shape}, part -> transform(part, ring -> {tidy}))"
 
 
 def rings_are_closed(shape: str) -> str:
@@ -96,7 +97,8 @@ def oriented(shape: str) -> str:
 def edges_of(rings: str) -> str:
     """The edges of an array of closed rings, as structs of ``x1``, ``y1``, ``x2`` and ``y2``."""
     edge = "struct(ring[i].x AS x1, ring[i].y AS y1, v.x AS x2, v.y AS y2)"
-    return f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (v, i) -> {edge})))"
+    ring_edges = f"transform(slice(ring, 2, size(ring)), (v, i) -> {edge})"
+    return f"flatten(transform({rings}, ring -> {ring_edges}))"
 
 
 def _side(x: str, y: str) -> str:

@@ -1,6 +1,5 @@
 """Joining each row to the partner nearest to it along one axis, such as time or latitude."""
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -8,58 +7,53 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal
 from freshet.operators.sizing import broadcast_if_few
-from freshet.reporting import Tally
-from freshet.session import checkpoint
+from freshet.reporting import checkpoint_with_tally
 
 BUCKETS = 128
 
 
-def join_nearest(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_position: str,
-    right_position: str,
-    ties: Literal["lower", "higher"] = "lower",
-) -> DataFrame:
-    """Left-join the ``right`` row with equal ``keys`` whose position is nearest, at any distance.
+class NearestLookup:
+    """Rows with a ``key`` column and a numeric ``position``, prepared for nearest-partner joins.
 
-    Positions are numeric expressions on a coarse scale, such as days or grid lines, and ``right``
-    has at most one row per key and position. Null keys and positions match nothing.
-
-    Each right row owns the stretch between the midpoints to its neighbours, and is filed under
-    every bucket of the axis that the stretch reaches. So ``left`` is read once, is never sorted by
-    key, and finds its partner by an equi-join that spreads a hot key over the buckets.
+    There is at most one row per key and position, and positions are coarse, like days or grid
+    lines. Each row owns the stretch between the midpoints to its neighbours, and is filed under
+    every bucket of the axis that the stretch reaches. So the other side of a join is read once, is
+    never sorted by key, and meets its partners in an equi-join that spreads a hot key over the
+    buckets.
     """
-    along = f"OVER ({'PARTITION BY ' + ', '.join(keys) if keys else ''} ORDER BY _at)"
-    owners = Tally(
-        right.selectExpr("*", f"double({right_position}) AS _at")
-        .where("_at IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"coalesce((lag(_at) {along} + _at) / 2, double('-inf')) AS _from",
-            f"coalesce((lead(_at) {along} + _at) / 2, double('inf')) AS _to",
-        ),
-        low="coalesce(min(_at), 0)",
-        high="coalesce(max(_at), 0) + 1",
-        max_filed=f"count(*) + {BUCKETS + 1} * count_if(_to = double('inf'))",
-    )
-    stretches = checkpoint(owners.rows)
-    axis = owners.values()
-
-    def bucket(position: str) -> str:
-        return f"width_bucket({position}, {literal(axis['low'])}, {literal(axis['high'])}, {BUCKETS})"
 
-    renamed = {key: f"_right_{key}" for key in keys}
-    filed = stretches.withColumnsRenamed(renamed).selectExpr(
-        "*", f"explode(sequence({bucket('_from')}, {bucket('_to')})) AS _bucket"
-    )
-    after, before = (">", "<=") if ties == "lower" else (">=", "<")
-    conditions = [
-        *(f"{key} = {other}" for key, other in renamed.items()),
-        f"{bucket(left_position)} = _bucket",
-        f"{left_position} {after} _from AND {left_position} {before} _to",
-    ]
-    return left.join(
-        broadcast_if_few(filed, axis["max_filed"]), expr(" AND ".join(conditions)), "left"
-    ).drop("_at", "_from", "_to", "_bucket", *renamed.values())
+    def __init__(self, partners: DataFrame, key: str, position: str):
+        along = "OVER (PARTITION BY _key ORDER BY _at)"
+        stretches, axis = checkpoint_with_tally(
+            partners.selectExpr(f"* EXCEPT ({key})", f"{key} AS _key", f"double({position}) AS _at")
+            .where("_at IS NOT NULL")
+            .selectExpr(
+                "*",
+                f"coalesce((lag(_at) {along} + _at) / 2, double('-inf')) AS _from",
+                f"coalesce((lead(_at) {along} + _at) / 2, double('inf')) AS _to",
+            ),
+            low="coalesce(min(_at), 0)",
+            high="coalesce(max(_at), 0) + 1",
+            max_filed=f"count(*) + {BUCKETS + 1} * count_if(_to = double('inf'))",
+        )
+        self._extent = f"{literal(axis['low'])}, {literal(axis['high'])}"
+        buckets = f"explode(sequence({self._bucket('_from')}, {self._bucket('_to')})) AS _bucket"
+        self._filed = broadcast_if_few(stretches.selectExpr("*", buckets), axis["max_filed"])
+
+    def _bucket(self, position: str) -> str:
+        return f"width_bucket({position}, {self._extent}, {BUCKETS})"
+
+    def attach(
+        self, df: DataFrame, key: str, position: str, ties: Literal["lower", "higher"] = "lower"
+    ) -> DataFrame:
+        """Add the columns of the key's nearest partner, at any distance; nulls if there is none.
+
+        ``key`` and ``position`` are expressions over ``df``. Nulls match nothing.
+        """
+        after, before = (">", "<=") if ties == "lower" else (">=", "<")
+        owns = (
+            f"{key} = _key AND {self._bucket(position)} = _bucket"
+            f" AND {position} {after} _from AND {position} {before} _to"
+        )
+        joined = df.join(self._filed, expr(owns), "left")
+        return joined.drop("_key", "_at", "_from", "_to", "_bucket")

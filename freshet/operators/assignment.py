@@ -15,7 +15,8 @@ def _uncontested(wishes: DataFrame, turn: str, item: str, preference: str) -> Da
     """The choosers' best remaining wishes that no earlier chooser could still take."""
     best = wishes.groupBy(turn).min(preference).toDF(turn, preference)
     earliest = wishes.groupBy(item).min(turn).toDF(item, turn)
-    return wishes.join(best, best.columns, "left_semi").join(earliest, earliest.columns, "left_semi")
+    favourites = wishes.join(best, best.columns, "left_semi")
+    return favourites.join(earliest, earliest.columns, "left_semi")
 
 
 def _grant_in_order(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from freshet.operators.sizing import splittable
-from freshet.session import checkpoint
+from freshet.operators.sizing import broadcast_if_few
+from freshet.reporting import checkpoint_with_tally
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,18 +40,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     far smaller graph, which is solved the same way in wider blocks. So the number of passes
     doesn't depend on the size of a component or the length of its chains.
     """
-    local = checkpoint(
+    by_root = "OVER (PARTITION BY node ORDER BY root)"
+    local, found = checkpoint_with_tally(
         links.groupBy("block")
         .applyInArrow(_roots_in_block, "node bigint, root bigint, block bigint")
-        .selectExpr("*", "min(root) OVER (PARTITION BY node) AS component")
+        .selectExpr("*", f"first(root) {by_root} AS component", f"row_number() {by_root} AS copy"),
+        seams="count_if(root != component)",
     )
-    labels = local.select("node", "component").distinct()
+    labels = local.where("copy = 1").select("node", "component")
+    if not found["seams"]:
+        return labels
     seams = local.where("root != component").selectExpr(
         "root AS source", "component AS target", f"block DIV {BLOCKS_PER_MERGE} AS block"
     )
-    if seams.isEmpty():
-        return labels
     merged = connected_components(seams.distinct()).toDF("component", "merged")
-    return labels.join(splittable(merged), "component", "left").selectExpr(
-        "node", "coalesce(merged, component) AS component"
-    )
+    joined = labels.join(broadcast_if_few(merged, 2 * found["seams"]), "component", "left")
+    return joined.selectExpr("node", "coalesce(merged, component) AS component")

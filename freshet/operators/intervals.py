@@ -9,10 +9,11 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def _merge_within(spans: DataFrame, key: str, part: str) -> DataFrame:
     """Merge the spans that agree in ``key`` and in the expression ``part``."""
     by_start = f"PARTITION BY {key}, part ORDER BY span_start"
+    opening = "IF(span_start <= reach, NULL, span_start)"
     return (
         spans.withColumn("part", expr(part))
         .withColumn("reach", expr(f"max(span_end) OVER ({by_start} {_EARLIER_ROWS})"))
-        .withColumn("opened", expr(f"max(IF(span_start <= reach, NULL, span_start)) OVER ({by_start})"))
+        .withColumn("opened", expr(f"max({opening}) OVER ({by_start})"))
         .groupBy(key, "part", "opened")
         .agg(expr("max(span_end) AS span_end"), expr("sum(weight) AS weight"))
         .selectExpr(key, "opened AS span_start", "span_end", "weight")

@@ -65,11 +65,13 @@ def _exact_quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
         low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return f"{low} + ({high} - {low}) * ({position} % 1)"
 
+    ranks = [f"{end}({position})" for position in positions.values() for end in ("floor", "ceil")]
+    in_lower_brackets = "sum(count) OVER (PARTITION BY column_name ORDER BY bracket) - count"
     wanted = (
         bracketed.groupBy("column_name", "value_count", "bracket")
         .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY column_name ORDER BY bracket) - count AS below")
-        .where(" OR ".join(holds(f"{end}({p})") for p in positions.values() for end in ("floor", "ceil")))
+        .withColumn("below", expr(in_lower_brackets))
+        .where(" OR ".join(map(holds, ranks)))
         .select("column_name", "bracket", "below")
     )
     smaller = "sum(count) OVER (PARTITION BY column_name, bracket ORDER BY value) - count"

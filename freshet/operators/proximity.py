@@ -11,7 +11,7 @@ from freshet.functions.expressions import literal
 from freshet.functions.sphere import cube_of, cubes_around, great_circle_km, position_in_space
 from freshet.operators.keys import keep_first
 from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
-from freshet.reporting import Tally
+from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
 # Cubes are divided, into this many parts per side, until none holds more sites than this.
@@ -75,9 +75,10 @@ def k_nearest_sites(
     task's rows to ``k`` per point before it shuffles them.
     """
     searches, side = _searches(points, radius_km)
-    pairs = _in_cubes(_placed(sites, "site"), side).join(broadcast_if_small(searches, points), "cube")
+    filed_sites = _in_cubes(_placed(sites, "site"), side)
+    near = _within_radius(filed_sites.join(broadcast_if_small(searches, points), "cube"), radius_km)
     rank = f"row_number() OVER (PARTITION BY {point_id} ORDER BY distance_km, {site_id})"
-    return _within_radius(pairs, radius_km).withColumn("position", expr(rank)).where(f"position <= {k:d}")
+    return near.withColumn("position", expr(rank)).where(f"position <= {k:d}")
 
 
 def _divide(spots: DataFrame, side: float) -> tuple[DataFrame, int]:
@@ -92,15 +93,14 @@ def _divide(spots: DataFrame, side: float) -> tuple[DataFrame, int]:
             f"max(site.{a}) AS max_{a}",
             f"min_by(site.{a}, xxhash64(site)) AS one_{a}",
         ]
-    parts = Tally(
+    parts, found = checkpoint_with_tally(
         _in_cubes(spots, side)
         .groupBy("cube", expr(f"{cube_of('site', side / SUBDIVISION)} AS part"))
         .agg(*map(expr, summaries)),
         part_count="count(*)",
         fullest="max(sites)",
     )
-    stored, found = checkpoint(parts.rows), parts.values()
-    return broadcast_if_few(stored, found["part_count"]), found["fullest"]
+    return broadcast_if_few(parts, found["part_count"]), found["fullest"]
 
 
 def _narrow(searches: DataFrame, point_id: str, parts: DataFrame) -> DataFrame:

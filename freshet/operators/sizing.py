@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
 from freshet.functions.expressions import literal
-from freshet.reporting import Tally
-from freshet.session import checkpoint
+from freshet.reporting import checkpoint_with_tally
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
-BROADCAST_LIMIT_ROWS = 500_000
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 # A key with at least this share of the rows is salted. Adaptive execution splits lesser ones.
 HOT_KEY_SHARE = 0.01
@@ -55,9 +54,8 @@ def broadcast_if_few(lookup: DataFrame, max_rows: int | None = None) -> DataFram
     begun to shuffle the other side. Beyond the limit the join shuffles, with its hot keys split.
     """
     if max_rows is None:
-        size = Tally(lookup, row_count="count(*)")
-        lookup = checkpoint(size.rows)
-        max_rows = size.values()["row_count"]
+        lookup, size = checkpoint_with_tally(lookup, row_count="count(*)")
+        max_rows = size["row_count"]
     return broadcast(lookup) if max_rows <= BROADCAST_LIMIT_ROWS else splittable(lookup)
 
 
@@ -79,6 +77,17 @@ def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list[st
     return scattered.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def by_folder(df: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write with a folder per value of ``column``.
+
+    A small folder gets one file and a large one is shared among tasks. A small table is spread
+    over all cores regardless, since creating its folders then takes longer than filling them.
+    """
+    if is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
+    return df.hint("rebalance", column)
+
+
 def spread(df: DataFrame, unique_key: str) -> DataFrame:
     """Share a small scan among the cores ahead of costly per-row work; leave a large one alone."""
     size = stored_bytes(df)

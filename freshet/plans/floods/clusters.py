@@ -33,7 +33,7 @@ def _neighbours(states: DataFrame) -> DataFrame:
 def event_clusters(events: DataFrame, states: DataFrame) -> DataFrame:
     """The dated events, each with its cluster's first event, size and number of states."""
     numbers = broadcast_if_small(states.selectExpr("state_name AS location", "list_pos"), states)
-    nodes = (
+    nodes = checkpoint(
         events.where("event_date IS NOT NULL")
         .join(numbers, "location")
         .selectExpr(*EVENT_KEY, "list_pos", "datediff(event_date, DATE '0001-01-01') AS day")
@@ -50,16 +50,19 @@ def event_clusters(events: DataFrame, states: DataFrame) -> DataFrame:
         .where("source < target")
         .join(nodes.selectExpr("node AS target"), "target", "left_semi")
     )
-    members = checkpoint(
-        nodes.join(connected_components(links), "node", "left").selectExpr(
-            *EVENT_KEY, "coalesce(component, node) AS cluster"
-        )
+    members = nodes.join(connected_components(links), "node", "left").selectExpr(
+        *EVENT_KEY, "coalesce(component, node) AS cluster"
     )
-    clusters = members.groupBy("cluster").agg(
-        expr("min(event_date) AS cluster_date"),
-        expr("min(struct(event_date, location)).location AS cluster_location"),
-        expr("count(*) AS cluster_events"),
-        expr("count(DISTINCT location) AS cluster_states"),
+    clusters = (
+        members.groupBy("cluster", "location")
+        .agg(expr("min(event_date) AS first_date"), expr("count(*) AS events"))
+        .groupBy("cluster")
+        .agg(
+            expr("min(first_date) AS cluster_date"),
+            expr("min(struct(first_date, location)).location AS cluster_location"),
+            expr("sum(events) AS cluster_events"),
+            expr("count(*) AS cluster_states"),
+        )
     )
     return members.join(splittable(clusters), "cluster").drop("cluster")
 

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal, recode
 from freshet.functions.times import in_study_period
-from freshet.operators.asof import join_nearest
+from freshet.operators.asof import NearestLookup
 from freshet.operators.keys import keep_first
 from freshet.plans.floods.archive import ARCHIVE_FLOODS, archive_floods, extract_archive_floods
 from freshet.plans.floods.reports import (
@@ -77,11 +77,8 @@ def _extracts(ws: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def flood_events(ws: Workspace) -> DataFrame:
-    """The stored event table, made straight from the inputs if no job has stored it yet.
-
-    Being stored, it has a known size, so a join with it can be planned before any shuffle.
-    """
-    return ws.read(EVENTS) if ws.has(EVENTS) else ws.write(EVENTS, merge_catalogues(*_extracts(ws)))
+    """The stored event table, or the same events straight from the inputs if there is none."""
+    return ws.read(EVENTS) if ws.has(EVENTS) else merge_catalogues(*_extracts(ws))
 
 
 def study_events(ws: Workspace) -> DataFrame:
@@ -131,13 +128,9 @@ def match_catalogues(spark: SparkSession, input_dir: str) -> DataFrame:
         "source_id AS report_id",
         "severity AS report_severity",
     )
-    return join_nearest(
-        archive_candidates(archived).where(in_study_period("event_date")),
-        first_reports,
-        ["location"],
-        "unix_date(event_date)",
-        "unix_date(report_date)",
-    ).selectExpr(
+    nearest = NearestLookup(first_reports, "location", "unix_date(report_date)")
+    records = archive_candidates(archived).where(in_study_period("event_date"))
+    return nearest.attach(records, "location", "unix_date(event_date)").selectExpr(
         "source_id AS archive_id",
         "location",
         "event_date",

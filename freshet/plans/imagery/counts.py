@@ -50,6 +50,7 @@ def update_image_features(
     ws = Workspace(spark, input_dir, output_dir)
     counts = weekly_counts(ws.table("image_log"))
     ws.upsert(IMAGE_FEATURES, counts.withColumn("feature_date", expr(literal(run_date))))
+    ws.compact(IMAGE_FEATURES)
     return ws.read(IMAGE_FEATURES)
 
 

@@ -10,8 +10,7 @@ from freshet.functions.geometry import Box
 from freshet.functions.times import MILLIS_PER_DAY, week_of_millis
 from freshet.operators.spatial import join_overlapping_boxes
 from freshet.plans.states import monitored
-from freshet.reporting import Tally
-from freshet.session import checkpoint
+from freshet.reporting import checkpoint_with_tally
 from freshet.sources.outputs import CsvFiles
 from freshet.workspace import Workspace
 
@@ -56,13 +55,12 @@ def find_first_scenes(
         .groupBy("region")
         .agg(*map(expr, _FIRST_SCENE_COLUMNS))
     )
-    outcome = Tally(
+    regions, found = checkpoint_with_tally(
         monitored(ws.table("states"), "capital AS region").join(firsts, "region", "left"),
         covered="count(image_id)",
         uncovered="sort_array(collect_set(IF(image_id IS NULL, region, NULL)))",
     )
-    scenes = checkpoint(outcome.rows).where("image_id IS NOT NULL")
-    found = outcome.values()
+    scenes = regions.where("image_id IS NOT NULL")
     if found["uncovered"]:
         log.warning("Regions without a scene: %s", ", ".join(found["uncovered"]))
     return ws.write(FIRST_SCENES, scenes) if found["covered"] else scenes

@@ -9,6 +9,7 @@ from freshet.plans.landuse.areas import (
     update_areas,
 )
 from freshet.plans.landuse.cleaning import (
+    export_map_documents,
     export_map_layers,
     repair_land_use,
     screen_land_use,
@@ -17,6 +18,7 @@ from freshet.plans.landuse.cleaning import (
 )
 
 __all__ = [
+    "export_map_documents",
     "export_map_layers",
     "find_misfiled_parcels",
     "measure_flood_exposure",

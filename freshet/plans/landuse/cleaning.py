@@ -14,7 +14,7 @@ from freshet.functions.projections import to_degrees
 from freshet.operators.sizing import spread
 from freshet.operators.untangle import rebuild_even_odd
 from freshet.session import checkpoint
-from freshet.sources.outputs import CsvFiles, MapLayers, ParquetTable
+from freshet.sources.outputs import CsvFiles, MapDocuments, MapLayers, Output, ParquetTable
 from freshet.sources.schemas import BOX_COLUMNS, INPUT_TABLES
 from freshet.workspace import Workspace
 
@@ -46,6 +46,7 @@ SCREENED_COUNTS = CsvFiles("landuse/screened_counts", {**_COUNT_COLUMNS, "writte
 SELECTED_LAYERS = MapLayers("landuse/selected", _LAYER_COLUMNS)
 REBUILT_SHAPES = ParquetTable("landuse/rebuilt", _LAYER_COLUMNS)
 PUBLISHED_LAYERS = MapLayers("serving/map_layers", _LAYER_COLUMNS)
+PUBLISHED_DOCUMENTS = MapDocuments("serving/map_documents", _LAYER_COLUMNS)
 
 
 def _with_soundness(parcels: DataFrame, shape: str) -> DataFrame:
@@ -188,16 +189,13 @@ def untangle_invalid_parcels(
     )
 
 
-def export_map_layers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the valid parcels as one GeoJSON layer per state, wound as map renderers expect.
+def _publish(ws: Workspace, maps: Output) -> DataFrame:
+    """Write the valid parcels, wound as map renderers expect, and outline them as read back.
 
-    Returns an outline of the features as read back; a ring's second vertex shows its winding.
+    A ring's second vertex shows its winding.
     """
-    ws = Workspace(spark, input_dir, output_dir)
     wound = repaired_parcels(ws).withColumn("geom", expr(geometry.oriented("geom")))
-    return ws.write(PUBLISHED_LAYERS, wound).selectExpr(
+    return ws.write(maps, wound).selectExpr(
         "feature_id",
         "state_label",
         "landuse",
@@ -207,3 +205,17 @@ def export_map_layers(
         "geom[0][0][1].x AS second_lon",
         "geom[0][0][1].y AS second_lat",
     )
+
+
+def export_map_layers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the valid parcels as a folder of GeoJSON features per state, for tile builders."""
+    return _publish(Workspace(spark, input_dir, output_dir), PUBLISHED_LAYERS)
+
+
+def export_map_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the valid parcels as FeatureCollections of bounded size, for a web map to fetch."""
+    return _publish(Workspace(spark, input_dir, output_dir), PUBLISHED_DOCUMENTS)

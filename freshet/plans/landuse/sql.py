@@ -130,7 +130,8 @@ FROM wound
 # The numbers are the published constants of Krüger's series for the WGS 84 ellipsoid.
 _MEASURED = f"""
 WITH kept AS MATERIALIZED (
-    SELECT *, floor(((min(min_lon) OVER s + max(max_lon) OVER s) / 2 + 180) / 6)::INT + 1 AS utm_zone
+    SELECT *,
+        floor(((min(min_lon) OVER s + max(max_lon) OVER s) / 2 + 180) / 6)::INT + 1 AS utm_zone
     FROM ({_KEPT}) WINDOW s AS (PARTITION BY state_label)
 ), conformal AS (
     SELECT feature_id, part_no, ring_no, i, radians(a.x - (6 * utm_zone - 183)) AS lon,

@@ -18,7 +18,10 @@ WITH wide AS MATERIALIZED (
     LEFT JOIN ({STATE_IMAGE_COUNTS}) USING (week_start_date)
 )
 SELECT table_name, place, item, measure, coalesce(amount, 0) AS amount
-FROM (SELECT DISTINCT table_name, w.place, item, measure FROM cells, (SELECT DISTINCT place FROM wide) w)
+FROM (
+    SELECT DISTINCT table_name, w.place, item, measure
+    FROM cells, (SELECT DISTINCT place FROM wide) w
+)
 LEFT JOIN cells USING (table_name, place, item, measure)
 UNION ALL
 SELECT 'weather_features', place, item, measure, amount

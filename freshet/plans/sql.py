@@ -8,7 +8,7 @@ clever, and spell out every constant, so that they are an independent check of t
 def moment(text: str) -> str:
     """The timestamp of an ISO date or date-time; null for any other text."""
     pattern = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END)"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def day(text: str) -> str:
@@ -20,7 +20,8 @@ def kilometres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The great-circle distance between two points."""
     return f"""2 * 6371 * asin(sqrt(
         pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+        * pow(sin(radians({lon2} - {lon1}) / 2), 2)))"""
 
 
 def holding_states(points: str, lon: str, lat: str) -> str:

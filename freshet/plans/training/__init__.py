@@ -1,7 +1,11 @@
 """Training data: the train and test tables, their checks, and baseline models."""
 
 from freshet.plans.training.checks import check_training_schema, profile_features, sample_stores
-from freshet.plans.training.features import attach_windows_to_reports, merge_features
+from freshet.plans.training.features import (
+    attach_windows_to_reports,
+    merge_climate_features,
+    merge_features,
+)
 from freshet.plans.training.models import predict_flood_risk, predict_flood_severity
 from freshet.plans.training.table import (
     build_training_table,
@@ -15,6 +19,7 @@ __all__ = [
     "build_training_table",
     "build_without_weather",
     "check_training_schema",
+    "merge_climate_features",
     "merge_features",
     "predict_flood_risk",
     "predict_flood_severity",

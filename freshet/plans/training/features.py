@@ -1,5 +1,6 @@
-"""The main feature table: training rows widened by land use, imagery and the weather of the time."""
+"""The main feature table: training rows widened by land use, imagery and weather windows."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from freshet.plans.weather.features import (
     city_means,
     update_window_features,
     weather_windows,
+    with_mean_features,
     with_nearest_window,
 )
 from freshet.session import checkpoint, run_together
@@ -47,6 +49,7 @@ FEATURE_TABLE = ParquetTable(
     "training/features",
     {**TRAINING_TABLE.columns, **_HEADLINE_COLUMNS, **dict.fromkeys(MEAN_COLUMNS, "double")},
 )
+CLIMATE_FEATURE_TABLE = ParquetTable("training/climate_features", FEATURE_TABLE.columns)
 
 
 def area_columns(areas: DataFrame) -> DataFrame:
@@ -76,9 +79,14 @@ def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def widen(
-    rows: DataFrame, areas: DataFrame, counts: DataFrame, windows: DataFrame, states: DataFrame
+    rows: DataFrame,
+    areas: DataFrame,
+    counts: DataFrame,
+    windows: DataFrame,
+    states: DataFrame,
+    add_weather: Callable[[DataFrame, DataFrame], DataFrame] = with_nearest_window,
 ) -> DataFrame:
-    """Add all area and image columns, 0 where unknown, and the means of the nearest window.
+    """Add all area and image columns, 0 where unknown, and the four weather features.
 
     Raises ``ValueError`` if one of the three feature tables repeats its key.
     """
@@ -86,7 +94,7 @@ def widen(
         rows.sparkSession,
         partial(area_columns, areas),
         partial(image_columns, counts, states),
-        partial(with_nearest_window, rows, _named_like_a_location(windows, states)),
+        partial(add_weather, rows, _named_like_a_location(windows, states)),
         partial(require_unique, windows, WINDOW_FEATURES.keys, "weather features"),
     )
     added = map(quoted, [*by_type.columns[1:], *by_week.columns[1:]])
@@ -99,20 +107,37 @@ def widen(
     )
 
 
+def _store_widened(
+    ws: Workspace, table: ParquetTable, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    rows, *features = ws.need({TRAINING_TABLE: build_training_table, **FEATURE_SOURCES})
+    wide = widen(rows, *features, ws.table("states"), add_weather)
+    stored = ws.write(ParquetTable(table.name, dict(wide.dtypes)), wide)
+    before, after = run_together(ws.spark, rows.count, stored.count)
+    if before != after:
+        raise RuntimeError(f"merging features turned {before} training rows into {after}")
+    export_splits(ws, table.name, stored)
+    return ws.read(table).fillna(0, list(_HEADLINE_COLUMNS))
+
+
 def merge_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Widen the training table with areas, image counts and the nearest weather window.
 
     The stored table and its CSV exports have every type and week; the result has the headline ones.
     """
     ws = Workspace(spark, input_dir, output_dir)
-    rows, *features = ws.need({TRAINING_TABLE: build_training_table, **FEATURE_SOURCES})
-    wide = widen(rows, *features, ws.table("states"))
-    stored = ws.write(ParquetTable(FEATURE_TABLE.name, dict(wide.dtypes)), wide)
-    before, after = run_together(spark, rows.count, stored.count)
-    if before != after:
-        raise RuntimeError(f"merging features turned {before} training rows into {after}")
-    export_splits(ws, FEATURE_TABLE.name, stored)
-    return ws.read(FEATURE_TABLE).fillna(0, list(_HEADLINE_COLUMNS))
+    return _store_widened(ws, FEATURE_TABLE, with_nearest_window)
+
+
+def merge_climate_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Widen the training table with each state's long-run weather means, the same on every date.
+
+    A model trained on this table shows how much the dated windows add to knowing the climate.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    return _store_widened(ws, CLIMATE_FEATURE_TABLE, with_mean_features)
 
 
 def stored_feature_table(ws: Workspace) -> DataFrame:

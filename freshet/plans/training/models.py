@@ -18,8 +18,7 @@ from freshet.functions.expressions import literal
 from freshet.functions.times import in_study_period
 from freshet.plans.floods.events import flood_events
 from freshet.plans.weather.daily import FILL_VALUES, daily_weather, state_readings
-from freshet.reporting import Tally
-from freshet.session import checkpoint
+from freshet.reporting import checkpoint_with_tally
 from freshet.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def _model_inputs() -> str:
         f"log1p(greatest(avg(precipitation) OVER ({timeline} RANGE {days - 1} PRECEDING), 0))"
         for days in RAIN_SPANS
     )
-    air = (f"coalesce({name}, {literal(FILL_VALUES[name])})" for name in ("temperature", "humidity"))
+    air = (f"coalesce({name}, {FILL_VALUES[name]})" for name in ("temperature", "humidity"))
     season = (f"{wave}(2 * pi() * dayofyear(obs_date) / 365.25D)" for wave in ("sin", "cos"))
     return f"array({', '.join([*rain, *air, *season])})"
 
@@ -57,7 +56,8 @@ def _fitted_probability(examples: DataFrame) -> str:
     """Fit the regression, and return it as a formula of ``inputs`` that needs no model object."""
     vectors = examples.select("label", array_to_vector(col("inputs")).alias("features"))
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(vectors)
-    terms = (f"{literal(float(weight))} * inputs[{i}]" for i, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{literal(weight)} * inputs[{i}]" for i, weight in enumerate(weights))
     return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
 
 
@@ -67,13 +67,11 @@ def score_held_out(days: DataFrame, label: str, held_out_from: date) -> DataFram
     Only the earlier days are learnt from. If they all have one label, that is the probability.
     """
     earlier = f"obs_date < {literal(held_out_from)}"
-    labels = Tally(
+    examples, rates = checkpoint_with_tally(
         days.selectExpr("place", "obs_date", "inputs", f"int({label}) AS label"),
         train_rate=f"avg(IF({earlier}, label, NULL))",
         held_out_rate=f"avg(IF({earlier}, NULL, label))",
     )
-    examples = checkpoint(labels.rows)
-    rates = labels.values()
     if rates["train_rate"] in (None, 0, 1):
         log.warning("Nothing to learn about %s: the earlier years don't show both outcomes", label)
         probability = literal(rates["train_rate"] or 0.0)

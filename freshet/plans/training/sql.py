@@ -55,6 +55,13 @@ LEFT JOIN areas ON place = lower(base.location)
 LEFT JOIN ({STATE_IMAGE_COUNTS}) ON state_name = base.location AND week_start_date = '2025-06-02'
 """
 
+CLIMATE_FEATURE_ROWS = f"""
+SELECT f.* EXCLUDE (
+        avg_precipitation_7d, avg_temperature_7d, avg_humidity_7d, avg_precipitation_30d),
+    m.* EXCLUDE (city, window_count)
+FROM ({FEATURE_ROWS}) f LEFT JOIN ({CITY_MEANS}) m ON city = location
+"""
+
 REPORT_WINDOWS = f"""
 WITH reports AS MATERIALIZED ({GEOCODED_REPORTS})
 SELECT report_id, location, event_date,
@@ -90,7 +97,8 @@ WITH cells AS (
         WHEN column_name = 'flood_risk' THEN 'int' ELSE 'double' END AS expected_type
     FROM cells GROUP BY column_name
 ), findings AS (
-    SELECT *, table_name = 'features' OR NOT regexp_matches(column_name, '^(area|images|avg)_') AS ok
+    SELECT *,
+        table_name = 'features' OR NOT regexp_matches(column_name, '^(area|images|avg)_') AS ok
     FROM counted, (VALUES ('base'), ('features')) names(table_name)
 )
 SELECT table_name, column_name, expected_type, if(ok, expected_type, NULL) AS actual_type, ok,

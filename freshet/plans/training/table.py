@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.scaling import min_max_scale
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import broadcast_if_few
 from freshet.operators.splits import split_exact, split_stable
 from freshet.plans.floods.events import EVENT_KEY, study_events
 from freshet.plans.states import with_place
 from freshet.plans.weather.daily import FILL_VALUES, with_obs_date
-from freshet.reporting import Tally
+from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
 from freshet.settings import MEASURE_COLUMNS, MEASURES
 from freshet.sources.outputs import CsvFiles, ParquetTable
@@ -43,7 +43,7 @@ def _unobserved(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "bigint(NULL) AS obs_id", *unknown)
 
 
-def event_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
+def event_readings(events: DataFrame, event_count: int, readings: DataFrame) -> DataFrame:
     """A row per stored event and reading of its place and day, or one row if it has no reading.
 
     An outer join would have to shuffle all readings. The inner join can broadcast the events or
@@ -52,27 +52,25 @@ def event_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
     by_event = readings.selectExpr(
         "obs_date AS event_date", "place AS location", "obs_id", *MEASURES
     )
-    matched = checkpoint(by_event.join(broadcast_if_small(events, events), list(EVENT_KEY)))
+    matched = checkpoint(by_event.join(broadcast_if_few(events, event_count), list(EVENT_KEY)))
     unmatched = events.join(matched.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_anti")
     return matched.unionByName(_unobserved(checkpoint(unmatched)))
 
 
+def _extent(day: str) -> dict[str, str]:
+    return {"size": "count(*)", "first": f"min({day})", "last": f"max({day})"}
+
+
 def _filled_rows(ws: Workspace) -> DataFrame:
     """The training rows before scaling, with fill values for missing measures."""
-    events = study_events(ws)
-    extent = events.selectExpr("count(*)", "min(event_date)", "max(event_date)").first()
-    log.info("Flood events: %d from %s to %s", *extent)
+    events, extent = checkpoint_with_tally(study_events(ws), **_extent("event_date"))
+    log.info("Flood events: %(size)d from %(first)s to %(last)s", extent)
     if not ws.has_table("weather"):
         log.warning("There is no weather table; every event gets the fill values")
         return _unobserved(events).fillna(FILL_VALUES)
-    weather = Tally(
-        with_obs_date(ws.table("weather")),
-        row_count="count(*)",
-        first="min(obs_date)",
-        last="max(obs_date)",
-    )
-    rows = event_readings(events, with_place(weather.rows, ws.table("states")))
-    log.info("Weather readings: %(row_count)d from %(first)s to %(last)s", weather.values())
+    weather = Tally(with_obs_date(ws.table("weather")), **_extent("obs_date"))
+    rows = event_readings(events, extent["size"], with_place(weather.rows, ws.table("states")))
+    log.info("Weather readings: %(size)d from %(first)s to %(last)s", weather.values())
     return rows.fillna(FILL_VALUES)
 
 
@@ -104,7 +102,7 @@ def build_without_weather(
     """Build train and test files from the events alone, for when no readings are to be had."""
     ws = Workspace(spark, input_dir, output_dir)
     log.warning("Building the training table without weather; every event gets the fill values")
-    filled = _unobserved(study_events(ws)).fillna(FILL_VALUES)
+    filled = _unobserved(checkpoint(study_events(ws))).fillna(FILL_VALUES)
     labelled = split_exact(filled, ROW_KEY).selectExpr(
         *EVENT_KEY, "country", "severity", *_RAW_MEASURES, *MEASURES, _LABEL, "split"
     )

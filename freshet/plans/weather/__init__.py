@@ -16,6 +16,7 @@ from freshet.plans.weather.observations import (
     deduplicate_readings,
     fill_and_scale_readings,
     load_observations,
+    window_collected_weather,
 )
 from freshet.plans.weather.polls import (
     append_polls,
@@ -60,4 +61,5 @@ __all__ = [
     "report_poll_outcomes",
     "summarise_days",
     "update_window_features",
+    "window_collected_weather",
 ]

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal
-from freshet.operators.asof import join_nearest
+from freshet.operators.asof import NearestLookup
 from freshet.operators.keys import keep_first
+from freshet.operators.sizing import broadcast_if_few
 from freshet.plans.weather.daily import usable, with_obs_date
 from freshet.reporting import Tally
 from freshet.session import checkpoint
@@ -105,13 +106,15 @@ def with_nearest_window(events: DataFrame, windows: DataFrame) -> DataFrame:
         "city",
         *(f"double({column}) AS {column}" for column in MEAN_COLUMNS),
     )
-    return join_nearest(
-        events.withColumn("place", expr("lower(location)")),
-        keep_first(candidates, ["place", "window_start_date"], ["city"]).drop("city"),
-        ["place"],
-        "unix_date(event_date)",
-        "unix_date(window_start_date)",
-    ).drop("place")
+    one_per_start = keep_first(candidates, ["place", "window_start_date"], ["city"]).drop("city")
+    nearest = NearestLookup(one_per_start, "place", "unix_date(window_start_date)")
+    return nearest.attach(events, "lower(location)", "unix_date(event_date)")
+
+
+def with_mean_features(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add the ``city_means`` of the ``location``, whatever the date. Names match in any case."""
+    means = broadcast_if_few(city_means(windows).drop("window_count"))
+    return events.join(means, expr("lower(location) = city"), "left").drop("city")
 
 
 def update_window_features(
@@ -124,6 +127,7 @@ def update_window_features(
     ws = Workspace(spark, input_dir, output_dir)
     readings = Tally(with_obs_date(ws.table("weather")), unreadable="count_if(obs_date IS NULL)")
     ws.upsert(WINDOW_FEATURES, window_means(daily_totals(readings.rows), run_date))
+    ws.compact(WINDOW_FEATURES)
     log.info("Readings with an unreadable time: %d", readings.values()["unreadable"])
     return ws.read(WINDOW_FEATURES)
 

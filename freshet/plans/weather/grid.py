@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.functions.meteo import celsius, millimetres, relative_humidity
-from freshet.operators.asof import join_nearest
+from freshet.operators.asof import NearestLookup
 from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, splittable
 from freshet.plans.states import monitored, with_holding_states
 from freshet.plans.weather.daily import daily_weather, state_readings
@@ -24,9 +24,11 @@ def _by_node(grid: DataFrame) -> DataFrame:
 
 def with_nearest_node(points: DataFrame, lat: str, lon: str, grid: DataFrame) -> DataFrame:
     """Add ``node_lat`` and ``node_lon``, each the grid line nearest to the point, ties upwards."""
-    for position, axis in ((lat, "node_lat"), (lon, "node_lon")):
-        lines = _by_node(grid).select(axis).distinct()
-        points = join_nearest(points, lines, [], position, axis, ties="higher")
+    lines = grid.selectExpr("stack(2, 'lat', latitude, 'lon', longitude) AS (axis, line)")
+    nearest = NearestLookup(lines.distinct(), "axis", "line")
+    for axis, position in (("lat", lat), ("lon", lon)):
+        snapped = nearest.attach(points, f"'{axis}'", position, ties="higher")
+        points = snapped.withColumnRenamed("line", f"node_{axis}")
     return points
 
 

@@ -1,5 +1,6 @@
 """The store of readings: filling it from the collectors, and tidying it."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from freshet.functions.times import parse_time
 from freshet.operators.keys import keep_first
 from freshet.operators.scaling import min_max_scale
 from freshet.plans.weather.daily import FILL_VALUES
+from freshet.plans.weather.features import daily_totals, window_means
 from freshet.plans.weather.grid import GRID_SERIES, collect_grid_series
 from freshet.plans.weather.polls import (
     POLL_LOG,
@@ -18,7 +20,7 @@ from freshet.plans.weather.polls import (
     collect_snapshot,
 )
 from freshet.plans.weather.stations import STATION_HISTORY, collect_station_history
-from freshet.settings import MEASURES
+from freshet.settings import DEFAULT_RUN_DATE, MEASURES
 from freshet.sources.outputs import ParquetTable
 from freshet.workspace import Workspace
 
@@ -59,6 +61,18 @@ def load_observations(
     return ws.write(OBSERVATIONS, reduce(DataFrame.unionByName, collected))
 
 
+def window_collected_weather(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Compute the 7-day and 30-day means from the collectors' readings instead of the store."""
+    (collected,) = Workspace(spark, input_dir, output_dir).need({OBSERVATIONS: load_observations})
+    readings = collected.selectExpr("*", "CAST(obs_time AS DATE) AS obs_date")
+    return window_means(daily_totals(readings), run_date)
+
+
 def deduplicate_readings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the first-loaded reading of each city and moment, however its time was written."""
     weather = Workspace(spark, input_dir).table("weather")

@@ -231,6 +231,13 @@ SELECT city, window_start_date,
 FROM members GROUP BY city, window_start_date HAVING bool_or(in_week)
 """
 
+COLLECTED_WINDOW_FEATURES = f"""
+WITH weather AS MATERIALIZED (
+    SELECT * REPLACE (obs_time::VARCHAR AS obs_time) FROM ({OBSERVATIONS})
+)
+SELECT * FROM ({WINDOW_FEATURES})
+"""
+
 REFRESHED_WINDOW_FEATURES = f"""
 SELECT * REPLACE (
     if(window_start_date >= DATE '2021-12-03', feature_date, DATE '2022-01-01') AS feature_date)

@@ -9,8 +9,7 @@ from freshet.operators.assignment import assign_in_turn
 from freshet.operators.proximity import k_nearest_sites, nearest_site
 from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.states import monitored
-from freshet.reporting import Tally
-from freshet.session import checkpoint
+from freshet.reporting import checkpoint_with_tally
 from freshet.settings import MEASURE_COLUMNS
 from freshet.sources.outputs import CsvFiles
 from freshet.workspace import Workspace
@@ -74,19 +73,18 @@ def collect_station_history(
     """
     ws = Workspace(spark, input_dir, output_dir)
     stations, states = ws.table("stations"), ws.table("states")
-    outcome = Tally(
+    assigned, found = checkpoint_with_tally(
         state_stations(stations, states),
         served="count(station_id)",
         unserved="sort_array(collect_set(IF(station_id IS NULL, state_name, NULL)))",
     )
     history = (
-        stations.join(broadcast_if_small(checkpoint(outcome.rows), states), "station_id")
+        stations.join(broadcast_if_small(assigned, states), "station_id")
         .selectExpr("state_name AS city", "station_id", "inline(daily)")
         .where(in_study_period("obs_date"))
         .withColumnsRenamed({"tavg": "temperature", "rhum": "humidity", "prcp": "precipitation"})
         .select(*STATION_HISTORY.columns)
     )
-    found = outcome.values()
     if found["unserved"]:
         log.warning("States left without a station: %s", ", ".join(found["unserved"]))
     return ws.write(STATION_HISTORY, history) if found["served"] else history

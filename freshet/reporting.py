@@ -1,4 +1,4 @@
-"""Counts for a job's log, taken while its rows flow past instead of in a pass of their own."""
+"""Figures about a DataFrame, taken while its rows flow past instead of in a pass of their own."""
 
 from typing import Any
 
@@ -6,6 +6,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
 
+from freshet.session import checkpoint
+
 
 class Tally:
     """Named SQL aggregates over a DataFrame.
@@ -27,3 +29,10 @@ class Tally:
             # Spark discards an observation along with a branch of the plan that came out empty.
             observed = None
         return observed or self._source.agg(*self._aggregates).first().asDict()
+
+
+def checkpoint_with_tally(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``df``, and take the named SQL aggregates over it in the same pass."""
+    tally = Tally(df, **aggregates)
+    stored = checkpoint(tally.rows)
+    return stored, tally.values()

@@ -1,7 +1,7 @@
 """GeoJSON: FeatureCollection documents, and files with one Feature per line.
 
 A document has to be parsed by one task. Lines can be split among any number of tasks, so that is
-the form this library writes.
+the form in which jobs store features. Written features lie in a folder per ``layer``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +11,11 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import ddl, once, quoted
 from freshet.functions.projections import SRID_DEGREES
+from freshet.operators.sizing import broadcast_if_few, by_folder
 from freshet.sources.schemas import PROVIDER_NAMES
 
+FEATURES_PER_DOCUMENT = 20_000
+
 _RINGS = "array<array<array<double>>>"
 
 
@@ -36,14 +39,12 @@ def _feature_columns(columns: Mapping[str, str], default_srid: str) -> list[str]
         f" WHEN 'MultiPolygon' THEN from_json(geometry.coordinates, 'array<{_RINGS}>') END"
     )
     vertex = "struct(get(position, 0) AS x, get(position, 1) AS y)"
+    rings = f"transform(part, ring -> transform(ring, position -> {vertex}))"
     fallbacks = {"id": "id", "srid": default_srid}
 
     def value(name: str) -> str:
         if name == "geom":
-            return (
-                f"transform({polygons}, part ->"
-                f" transform(part, ring -> transform(ring, position -> {vertex})))"
-            )
+            return f"transform({polygons}, part -> {rings})"
         spelt = f"properties.{name}, properties.{_property(name)}"
         fallback = fallbacks.get(_property(name), "NULL")
         return f"try_cast(coalesce({spelt}, {fallback}) AS {columns[name]})"
@@ -71,7 +72,7 @@ def parse_documents(
     )
     epsg = r"nullif(regexp_extract(doc.crs.properties.name, r'EPSG:+(\d+)'), '')"
     return (
-        spark.read.text(path, wholetext=True)
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .selectExpr("_metadata.file_path AS document", f"{once(parsed)} AS doc")
         .withColumn("problem", expr(problem))
         .selectExpr(
@@ -98,18 +99,18 @@ def read_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -
 
 
 def read_feature_lines(
-    spark: SparkSession, path: str, columns: Mapping[str, str], folder_column: str | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str], layer: str | None = None
 ) -> DataFrame:
-    """The features of files with one per line, ``folder_column`` taken from the folders' names."""
-    stored = {name: kind for name, kind in columns.items() if name != folder_column}
+    """The features of files with one per line, the column ``layer`` taken from their folders."""
+    stored = {name: kind for name, kind in columns.items() if name != layer}
     items = _feature_columns(stored, f"'{SRID_DEGREES}'")
-    if folder_column:
-        items.append(f"url_decode(layer) AS {folder_column}")
+    if layer:
+        items.append(f"url_decode(layer) AS {layer}")
     schema = f"{_feature_schema(stored)}, layer string"
     return spark.read.json(path, schema, mode="FAILFAST").selectExpr(*items)
 
 
-def feature_json(properties: Sequence[str]) -> str:
+def _feature_json(properties: Sequence[str]) -> str:
     """A row's ``geom`` and the columns ``properties`` as the text of a Feature."""
     rings = "transform(part, ring -> transform(ring, v -> array(v.x, v.y)))"
     positions = f"transform(geom, part -> {rings})"
@@ -127,19 +128,43 @@ def feature_json(properties: Sequence[str]) -> str:
     )
 
 
-def write_feature_lines(features: DataFrame, path: str, folder_column: str) -> None:
-    """Overwrite ``path`` with a folder of features for each value of ``folder_column``.
+def as_documents(features: DataFrame, layer: str, feature_id: str) -> DataFrame:
+    """The column ``layer`` with the ``text`` of each of its FeatureCollections.
 
-    The other columns besides ``geom`` become properties. Rebalancing gives a small folder one file
-    and shares a large one among many tasks.
+    A layer's features are dealt by hash to as many documents as it takes to keep these near
+    ``FEATURES_PER_DOCUMENT``, so no task ever holds a whole large layer.
     """
-    properties = [name for name in features.columns if name not in ("geom", folder_column)]
+    pages = features.groupBy(layer).agg(expr(f"ceil(count(*) / {FEATURES_PER_DOCUMENT}) AS pages"))
+    feature = _feature_json([name for name in features.columns if name != "geom"])
+    document = (
+        """concat('{"type":"FeatureCollection","features":[',"""
+        f" array_join(collect_list({feature}), ','), ']}}')"
+    )
+    return (
+        features.join(broadcast_if_few(pages), layer)
+        .groupBy(layer, expr(f"pmod(xxhash64({feature_id}), pages) AS page"))
+        .agg(expr(f"{document} AS text"))
+        .drop("page")
+    )
+
+
+def _overwrite_layers(rows: DataFrame, text: str, path: str, layer: str, **options: int) -> None:
     (
-        features.withColumn("layer", expr(f"url_encode({folder_column})"))
-        .hint("rebalance", "layer")
-        .selectExpr("layer", f"{feature_json(properties)} AS feature")
+        rows.selectExpr(f"url_encode({layer}) AS layer", f"{text} AS text")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **options)
         .partitionBy("layer")
         .text(path)
     )
+
+
+def write_feature_lines(features: DataFrame, path: str, layer: str) -> None:
+    """Overwrite ``path`` with the features by the column ``layer``, one per line."""
+    feature = _feature_json([name for name in features.columns if name not in ("geom", layer)])
+    _overwrite_layers(by_folder(features, layer), feature, path, layer)
+
+
+def write_documents(features: DataFrame, path: str, layer: str, feature_id: str) -> None:
+    """Overwrite ``path`` with the features by the column ``layer``, a document per file."""
+    documents = as_documents(features, layer, feature_id)
+    _overwrite_layers(documents, "text", path, layer, maxRecordsPerFile=1)

@@ -60,6 +60,11 @@ class KeyedTable(ParquetTable):
         changes = self._declared(df, f"{version} AS _version", f"{deleted} AS _deleted")
         changes.write.parquet(f"{path}/{version:09d}-changes")
         if len(folders) >= MAX_CHANGE_SETS:
+            self.compact(spark, path)
+
+    def compact(self, spark: SparkSession, path: str) -> None:
+        """Fold any changes into a new full copy, which is then read by a plain scan."""
+        if len(self._live_folders(spark, path)) > 1:
             self.write(self.read(spark, path), path)
 
     @staticmethod

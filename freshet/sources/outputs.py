@@ -120,3 +120,13 @@ class MapLayers(Output):
 
     def write(self, df: DataFrame, path: str) -> None:
         geojson.write_feature_lines(self._declared(df), path, "state_label")
+
+
+class MapDocuments(Output):
+    """Like ``MapLayers``, with FeatureCollection documents that a web map can fetch as they are."""
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return geojson.read_documents(spark, path, self.columns)
+
+    def write(self, df: DataFrame, path: str) -> None:
+        geojson.write_documents(self._declared(df), path, "state_label", "feature_id")

@@ -71,6 +71,10 @@ class Workspace:
         """Replace or add the rows of ``df`` in a keyed table, keeping its other rows."""
         table.upsert(df, self.path(table), delete_where)
 
+    def compact(self, table: KeyedTable) -> None:
+        """Make a keyed table cheap to read again, after an upsert that changed most of it."""
+        table.compact(self.spark, self.path(table))
+
     def run(self, *jobs: Job) -> None:
         """Run independent jobs at once on these folders."""
         steps = (partial(job, self.spark, self.input_dir, self.output_dir) for job in jobs)

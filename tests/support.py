@@ -109,7 +109,10 @@ def small_country(inputs: Inputs, leave_out: str | None = None) -> None:
         "flood_archive": [(1, "2020-01-01", "Nigeria", 1.5, 0.5, "1.0")],
         "gazetteer": [("1", "Beta Town", None, None, "02")],
         "flood_reports": [(1, "g-1", "2020-02-01", "2020-02-02")],
-        "weather": [(1, "Alpha", "2020-01-01", 20, 60, 0), (2, "Alpha City", "2020-01-01", 30, 80, 2)],
+        "weather": [
+            (1, "Alpha", "2020-01-01", 20, 60, 0),
+            (2, "Alpha City", "2020-01-01", 30, 80, 2),
+        ],
         "land_use": [(1, "alpha", "forest", 4326, [[rectangle(1, 0, 2, 1)]]), (2, "alpha")],
         "socioeconomic": [("Alpha", "forest", None), ("Alpha", "Salt Pond", 7)],
         "image_log": enumerate(["A,1,ALPHA", "B,1,Alpha City", "C,400000000,Elsewhere"]),

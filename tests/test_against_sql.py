@@ -26,6 +26,7 @@ EXPECTED = {
     weather.collect_station_history: weather_sql.STATION_HISTORY,
     weather.link_places_to_stations: weather_sql.PLACE_STATIONS,
     weather.load_observations: weather_sql.OBSERVATIONS,
+    weather.window_collected_weather: weather_sql.COLLECTED_WINDOW_FEATURES,
     weather.deduplicate_readings: weather_sql.FIRST_READINGS,
     weather.fill_and_scale_readings: weather_sql.SCALED_READINGS,
     weather.summarise_days: weather_sql.DAILY_WEATHER,
@@ -64,6 +65,7 @@ EXPECTED = {
     landuse.repair_land_use: landuse_sql.REPAIRED_PARCELS,
     landuse.select_parcels_in_box: landuse_sql.PARCELS_IN_LAGOS_BOX,
     landuse.export_map_layers: landuse_sql.MAP_FEATURES,
+    landuse.export_map_documents: landuse_sql.MAP_FEATURES,
     landuse.measure_parcels: landuse_sql.PARCEL_AREAS,
     landuse.total_areas: landuse_sql.TYPE_AREAS,
     landuse.update_areas: landuse_sql.UPDATED_AREAS,
@@ -82,6 +84,7 @@ EXPECTED = {
 EXPECTED_APART_FROM_SPLIT = {
     training.build_training_table: training_sql.TRAINING_ROWS,
     training.merge_features: training_sql.FEATURE_ROWS,
+    training.merge_climate_features: training_sql.CLIMATE_FEATURE_ROWS,
 }
 
 

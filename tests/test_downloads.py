@@ -35,7 +35,8 @@ def test_a_missing_table_or_column_is_an_error(spark, inputs):
 
 
 def test_a_wrong_type_is_an_error_but_an_absent_optional_column_is_not(spark, inputs):
-    spark.sql("SELECT 1 AS line_no, 'a' AS csv_line").write.parquet(f"{inputs.dir}/image_log.parquet")
+    narrow = spark.sql("SELECT 1 AS line_no, 'a' AS csv_line")
+    narrow.write.parquet(f"{inputs.dir}/image_log.parquet")
     with pytest.raises(ValueError, match="line_no is int, expected bigint"):
         check_table(spark, inputs.dir, "image_log")
     inputs.add("flood_archive", [], without=["began", "severity"])
@@ -166,8 +167,8 @@ def packed_download(**grids):
         _name(name) + _ints(3, 0, 1, 2, 12, 4) + b"".join(packing) + _ints(3, 8, start + 20 + 8 * n)
         for n, name in enumerate(grids)
     ]
-    header = b"CDF\x01" + _ints(2, 10, 3)
-    header += _name("time") + _ints(0) + _name("latitude") + _ints(1) + _name("longitude") + _ints(3)
+    header = b"CDF\x01" + _ints(2, 10, 3) + _name("time") + _ints(0)
+    header += _name("latitude") + _ints(1) + _name("longitude") + _ints(3)
     header += _ints(0, 0, 11, len(variables)) + b"".join(variables)
     content = header.ljust(start, b"\0") + struct.pack(">4f", 6.5, 3.0, 3.25, 3.5)
     for step, hours in enumerate((999312, 999313)):
@@ -181,7 +182,8 @@ CELLS = [[2, -1, -2], [-1, -1, 4]]
 
 def test_decoding_packed_grid_downloads(spark, inputs):
     inputs.write("weather_grid.nc/2014-accum.nc", packed_download(tp=CELLS))
-    inputs.write("weather_grid.nc/2014-instant.nc", packed_download(t2m=CELLS, d2m=[[0, -1, -1]] * 2))
+    dew_points = [[0, -1, -1]] * 2
+    inputs.write("weather_grid.nc/2014-instant.nc", packed_download(t2m=CELLS, d2m=dew_points))
     first, second = datetime(2014, 1, 1, 0), datetime(2014, 1, 1, 1)
     assert_rows(
         loads.load_weather_grid(spark, inputs.dir),

@@ -140,7 +140,8 @@ def test_estimated_places_are_close_and_ignore_redeliveries(spark, inputs):
     reports += [(-1, "5", "2021-01-01"), (-2, "g-", "2021-01-01"), (-3, None, "2021-01-01")]
     inputs.add("flood_reports", [*reports, (-4, "g-1", "never")])
     once = {row.period: row for row in floods.estimate_flooded_places(spark, inputs.dir).collect()}
-    assert {period: row.row_count for period, row in once.items()} == {"2020": 40_000, "2021": 2, "all": 40_002}
+    row_counts = {period: row.row_count for period, row in once.items()}
+    assert row_counts == {"2020": 40_000, "2021": 2, "all": 40_002}
     assert once["2021"].place_count == 2
     assert once["all"].place_count == pytest.approx(40_001, rel=0.03)
     inputs.add("flood_reports", reports[::-1])

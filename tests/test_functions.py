@@ -34,7 +34,8 @@ def test_literals_and_names_survive_sql(spark):
 
 
 def test_recode_falls_back(spark):
-    assert_maps(spark, recode("v0", {"1.0": "Low"}, "'?'"), "string", {"1.0": "Low", "1": "?", None: "?"})
+    formula = recode("v0", {"1.0": "Low"}, "'?'")
+    assert_maps(spark, formula, "string", {"1.0": "Low", "1": "?", None: "?"})
 
 
 def test_only_iso_times_are_readable(spark):
@@ -69,7 +70,8 @@ def test_elapsed_days_are_floored_and_ignore_clock_changes(spark):
 
 def test_cutting_times_ignores_the_session_zone(spark):
     skipped = datetime(2018, 11, 4, 0, 30, 59, 999999)
-    assert_maps(spark, times.whole_second("v0"), "timestamp_ntz", {skipped: skipped.replace(microsecond=0)})
+    second = skipped.replace(microsecond=0)
+    assert_maps(spark, times.whole_second("v0"), "timestamp_ntz", {skipped: second})
     assert_maps(spark, times.whole_hour("v0"), "timestamp_ntz", {skipped: datetime(2018, 11, 4)})
 
 
@@ -88,7 +90,7 @@ def test_text_clean_up(spark):
 
 
 def test_relative_humidity(spark):
-    found = evaluate(spark, meteo.relative_humidity("30D", "v0"), "double", [20.0, 30.0, 31.0, None])
+    found = evaluate(spark, meteo.relative_humidity("30D", "v0"), "double", [20, 30, 31, None])
     assert found == [pytest.approx(55.1, abs=0.05), 100, 100, None]
 
 
@@ -100,7 +102,8 @@ def test_great_circle_over_the_date_line_and_to_the_antipode(spark):
 def test_tidying_closes_rings_and_drops_repeats(spark):
     messy = ring((0, 0), (0, 0), (1, 0), (1, 1), (1, 1), closed=False)
     tidy = ring((0, 0), (1, 0), (1, 1))
-    found = evaluate(spark, geometry.tidy_rings("v0"), GEOMETRY, [[[messy]], [[tidy]], [[[]]], None])
+    shapes = [[[messy]], [[tidy]], [[[]]], None]
+    found = evaluate(spark, geometry.tidy_rings("v0"), GEOMETRY, shapes)
     corners = [(v["x"], v["y"]) for v in tidy]
     assert found == [[[corners]], [[corners]], [[[]]], None]
 
@@ -149,7 +152,8 @@ def _is_simple(corners):
 def test_simple_rings_against_brute_force(spark):
     rng = random.Random(1)
     drawn = (
-        [(rng.randrange(5), rng.randrange(5)) for _ in range(rng.randint(3, 7))] for _ in range(4000)
+        [(rng.randrange(5), rng.randrange(5)) for _ in range(rng.randint(3, 7))]
+        for _ in range(4000)
     )
     outlines = [c for c in drawn if all(a != b for a, b in zip(c, c[1:] + c[:1]))]
     shapes = frame(spark, f"n int, geom {GEOMETRY}", enumerate([[ring(*c)]] for c in outlines))

@@ -7,6 +7,7 @@ import pytest
 from freshet.functions.outlines import rings_are_simple
 from freshet.plans import landuse
 from freshet.plans.landuse import cleaning
+from freshet.sources import geojson
 from freshet.workspace import Workspace
 from tests.support import assert_rows, data_files, rectangle, ring
 
@@ -40,12 +41,13 @@ def ws(spark, inputs, output):
 
 
 def test_screening_writes_the_sound_shapes_unchanged(spark, inputs, ws):
-    inputs.add("land_use", [parcel(n, case[0], state="ọsa/it's") for n, case in enumerate(SHAPES)])
+    awkward = "ọsa/it's"
+    inputs.add("land_use", [parcel(n, case[0], state=awkward) for n, case in enumerate(SHAPES)])
     screened = landuse.screen_land_use(spark, inputs.dir, ws.output_dir)
     assert_rows(screened.select("feature_id", "status"), enumerate(case[1] for case in SHAPES))
     kept = ws.table("land_use").where("feature_id IN (0, 1, 3)")
     assert_rows(ws.read(cleaning.SCREENED_LAYERS).select(*kept.columns), kept.collect())
-    assert_rows(ws.read(cleaning.SCREENED_COUNTS), [("ọsa/it's", 12, 3, 9, 3)])
+    assert_rows(ws.read(cleaning.SCREENED_COUNTS), [(awkward, 12, 3, 9, 3)])
 
 
 def test_repair_sets_the_rest_aside_and_changes_nothing_a_second_time(spark, inputs, ws):
@@ -61,14 +63,16 @@ def test_repair_sets_the_rest_aside_and_changes_nothing_a_second_time(spark, inp
 
 
 def test_an_empty_selection_is_reported_and_not_written(spark, inputs, ws, caplog):
-    inputs.add("land_use", [parcel(1, [[rectangle(0, 0, 1, 1)]]), parcel(2, [[SQUARE]], state="oyo")])
+    inputs.add("land_use", [parcel(1, [[rectangle(0, 0, 1, 1)]])])
+    inputs.add("land_use", [parcel(2, [[SQUARE]], state="oyo")])
     assert_rows(landuse.select_parcels_in_box(spark, inputs.dir, ws.output_dir), [])
     assert "nothing was written" in caplog.text
     assert not ws.has(cleaning.SELECTED_LAYERS)
 
 
 def test_map_layers_are_geojson_wound_by_the_right_hand_rule(spark, inputs, ws):
-    inputs.add("land_use", [parcel(1, [[rectangle(0, 0, 3, 3)[::-1], rectangle(1, 1, 2, 2)]], None)])
+    wrongly_wound = [[rectangle(0, 0, 3, 3)[::-1], rectangle(1, 1, 2, 2)]]
+    inputs.add("land_use", [parcel(1, wrongly_wound, kind=None)])
     landuse.export_map_layers(spark, inputs.dir, ws.output_dir)
     ((name, content),) = data_files(ws.path(cleaning.PUBLISHED_LAYERS)).items()
     assert name.startswith("layer=lagos/")
@@ -85,6 +89,16 @@ def test_map_layers_are_geojson_wound_by_the_right_hand_rule(spark, inputs, ws):
     }
 
 
+def test_a_large_layer_is_dealt_to_several_documents(spark, inputs, ws, monkeypatch):
+    monkeypatch.setattr(geojson, "FEATURES_PER_DOCUMENT", 50)
+    inputs.add("land_use", [parcel(n, [[SQUARE]]) for n in range(200)])
+    inputs.add("land_use", [parcel(200, [[SQUARE]], state="oyo")])
+    assert landuse.export_map_documents(spark, inputs.dir, ws.output_dir).count() == 201
+    written = data_files(ws.path(cleaning.PUBLISHED_DOCUMENTS))
+    assert sorted(name.split("/")[0] for name in written) == ["layer=lagos"] * 4 + ["layer=oyo"]
+    assert all(len(json.loads(text)["features"]) < 75 for text in written.values())
+
+
 def test_untangling_reports_rebuilt_and_collapsed_parcels(spark, inputs, ws):
     shapes = [[[SQUARE]], [[BOW_TIE[:-1]]], [[ring((0, 0), (1, 1))]]]
     inputs.add("land_use", [parcel(n, shape) for n, shape in enumerate(shapes)])
@@ -105,7 +119,8 @@ def test_untangled_sample_parcels_pass_the_screen(spark, sample, sample_output):
 
 
 def test_area_update_adds_the_column_but_no_rows_and_can_be_repeated(spark, inputs, output, caplog):
-    inputs.add("land_use", [parcel(1, [[SQUARE]]), parcel(2, [[SQUARE]]), parcel(3, [[SQUARE]], "x")])
+    kinds = ["farmland", "farmland", "x"]
+    inputs.add("land_use", [parcel(n, [[SQUARE]], kind) for n, kind in enumerate(kinds)])
     rows = [("Lagos", "farmland"), ("Lagos", "X"), ("Oyo", "farmland")]
     inputs.add("socioeconomic", rows, without=["area_sqm"])
     area = landuse.measure_parcels(spark, inputs.dir, output).first().area_sqm

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from freshet.operators import assignment, components, reshape, sizing, splits
-from freshet.operators.asof import join_nearest
+from freshet.operators.asof import NearestLookup
 from freshet.operators.intervals import merge_overlapping
 from freshet.operators.keys import (
     differences,
@@ -59,12 +59,13 @@ def test_differences_list_only_what_changed(spark):
 
 
 @pytest.mark.parametrize("ties, sign", [("lower", 1), ("higher", -1)])
-def test_join_nearest_against_brute_force(spark, ties, sign):
+def test_nearest_lookup_against_brute_force(spark, ties, sign):
     rng = random.Random(2)
     partners = {(rng.choice(["a", "a", "b", None]), 2 * rng.randrange(200)) for _ in range(150)}
     partners |= {("lonely", 7), ("a", None)}
     keys = ["a", "b", "lonely", "absent", None]
-    rows = [(n, rng.choice(keys), rng.randrange(-300, 700)) for n in range(1500)] + [(-1, "a", None)]
+    rows = [(n, rng.choice(keys), rng.randrange(-300, 700)) for n in range(1500)]
+    rows.append((-1, "a", None))
 
     def nearest(key, position):
         usable = [at for k, at in partners if k == key and None not in (k, at, position)]
@@ -72,13 +73,14 @@ def test_join_nearest_against_brute_force(spark, ties, sign):
 
     left = frame(spark, "n int, key string, position int", rows)
     right = frame(spark, "key string, at int", partners)
-    joined = join_nearest(left, right, ["key"], "position", "at", ties)
+    joined = NearestLookup(right, "key", "at").attach(left, "key", "position", ties)
     assert_rows(joined, [(*row, nearest(*row[1:])) for row in rows])
 
 
-def test_join_nearest_without_partners(spark):
+def test_nearest_lookup_without_partners(spark):
     left = frame(spark, "position int", [(1,)])
-    assert_rows(join_nearest(left, frame(spark, "at int", []), [], "position", "at"), [(1, None)])
+    nobody = NearestLookup(frame(spark, "key int, at int", []), "key", "at")
+    assert_rows(nobody.attach(left, "1", "position"), [(1, None)])
 
 
 @pytest.mark.parametrize("limit", [10_000, 40, 0])
@@ -120,8 +122,8 @@ def test_connected_components_through_many_blocks(spark, monkeypatch):
     links = [(n, n + rng.randint(1, 6)) for n in rng.choices(range(1000), k=900)]
     links += [(n, n + 1) for n in range(1100, 3000)]
     groups = support.components({node for link in links for node in link}, links)
-    rows = [(a, b, a // 10) for a, b in links]
-    found = components.connected_components(frame(spark, "source long, target long, block long", rows))
+    df = frame(spark, "source long, target long, block long", [(a, b, a // 10) for a, b in links])
+    found = components.connected_components(df)
     assert_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
@@ -138,7 +140,8 @@ def test_pivot_and_unpivot_are_inverse_whatever_the_labels(spark):
 
 def test_a_table_without_labels_has_only_its_key(spark):
     df = frame(spark, "key string, label string, value double", [("a", None, 1.0)])
-    wide = reshape.pivot_sums(df, "key", "label", "value", reshape.distinct_labels(df, "label"), "p_")
+    labels = reshape.distinct_labels(df, "label")
+    wide = reshape.pivot_sums(df, "key", "label", "value", labels, "p_")
     assert_rows(wide, [("a",)])
     assert_rows(reshape.unpivot_prefixed(wide, "key", "p_", "label", "value"), [])
 

@@ -32,7 +32,8 @@ def pairs(ws, *rows):
 def test_awkward_values_come_back_unchanged(spark, ws, form):
     columns = {"text": "string", "x": "double", "day": "date", "at": "timestamp_ntz"}
     texts = [None, "", " a ", "\xa0", "a,b", '"q', 'a\\"b\\', "a\nb", "a\r\nb", "#x", "é", "null"]
-    rows = [(text, 0.1 + 0.2, date(1999, 1, 2), datetime(2018, 11, 4, 0, 0, 0, 1)) for text in texts]
+    moment = datetime(2018, 11, 4, 0, 0, 0, 1)
+    rows = [(text, 0.1 + 0.2, date(1999, 1, 2), moment) for text in texts]
     rows.append((None, None, None, None))
     stored = form("values", columns)
     ws.write(stored, frame(spark, ddl(columns), [("replaced",)]))

@@ -64,7 +64,8 @@ def test_lookups_beyond_the_limit_are_not_broadcast(spark, no_broadcasts):
 def test_a_hot_key_is_split_even_if_the_lookup_was_grouped_by_it(spark, no_broadcasts, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
-    facts = spark.range(0, 20_000, numPartitions=8).selectExpr("id", "IF(id % 20 > 0, 0, id) AS key")
+    mostly_zero = "IF(id % 20 > 0, 0, id) AS key"
+    facts = spark.range(0, 20_000, numPartitions=8).selectExpr("id", mostly_zero)
     lookup = spark.range(2000).selectExpr("id % 1000 AS key").groupBy("key").count()
     assert "skew=true" not in final_plan(facts.join(lookup, "key", "left"))
     assert "skew=true" in final_plan(facts.join(splittable(lookup), "key", "left"))

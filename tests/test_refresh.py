@@ -97,7 +97,8 @@ def test_options_follow_a_jobs_parameters():
     parser = cli.build_parser()
     options = parser.parse_args("landuse select-parcels-in-box in --box 1 2 3 4.5".split())
     assert (options.job, options.box) == (select_parcels_in_box, [1, 2, 3, 4.5])
-    options = parser.parse_args("refresh refresh-all in --output-dir out --run-date 2025-01-31".split())
+    command = "refresh refresh-all in --output-dir out --run-date 2025-01-31"
+    options = parser.parse_args(command.split())
     assert (options.output_dir, options.run_date) == ("out", date(2025, 1, 31))
 
 

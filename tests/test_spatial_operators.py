@@ -42,10 +42,12 @@ def test_holders_with_borders_holes_enclaves_and_islands(spark):
     }
     outlines = {name: _edges(sum(parts, [])) for name, parts in sorted(shapes.items())}
     grid = [(Fraction(x, 8), Fraction(y, 8)) for x in range(-18, 27) for y in range(-10, 19)]
-    expected = [
-        (float(x), float(y), [n for n, e in outlines.items() if _encloses(e, x, y) or _on_border(e, x, y)])
-        for x, y in grid
-    ] + [(None, 0.5, []), (0.5, None, []), (1e300, -1e300, [])]
+
+    def holders(x, y):
+        return [name for name, e in outlines.items() if _encloses(e, x, y) or _on_border(e, x, y)]
+
+    expected = [(float(x), float(y), holders(x, y)) for x, y in grid]
+    expected += [(None, 0.5, []), (0.5, None, []), (1e300, -1e300, [])]
     points = frame(spark, "lon double, lat double", expected)
     borders = frame(spark, f"name string, geom {GEOMETRY}", shapes.items())
     assert_rows(with_holders(points, "lon", "lat", borders, "name"), expected)

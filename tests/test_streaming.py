@@ -15,7 +15,7 @@ EPOCH_WEEK = date(1969, 12, 29)
 
 
 def crash_after(method, job, spark, inputs, output):
-    """Run a stream that stops just after storing something, before Spark notes the batch as done."""
+    """Run a stream that stops after storing something, before Spark notes the batch as done."""
     store = getattr(Workspace, method)
 
     def store_then_crash(*arguments, **options):
@@ -50,7 +50,8 @@ def test_a_late_poll_changes_its_hour(spark, inputs, output):
     first = poll(1, fetched_at=hour, temperature=10)
     inputs.add("weather_polls", [first, poll(2, fetched_at=later, temperature=5)])
     streaming.follow_hourly_conditions(spark, inputs.dir, output)
-    inputs.add("weather_polls", [first, poll(3, fetched_at=hour.replace(minute=59), temperature=20)])
+    late = poll(3, fetched_at=hour.replace(minute=59), temperature=20)
+    inputs.add("weather_polls", [first, late])
     crash_after("upsert", streaming.follow_hourly_conditions, spark, inputs, output)
     assert_rows(
         streaming.follow_hourly_conditions(spark, inputs.dir, output),
@@ -93,7 +94,11 @@ def test_a_late_report_displaces_a_later_one_but_never_the_archive(spark, inputs
     streaming.follow_flood_reports(spark, inputs.dir, output)
     inputs.add(
         "flood_reports",
-        [(0, "g-1", "2020-02-01", "2020-03-01"), (5, "g-1", "2020-02-01"), (-1, "g-2", "2020-01-01")],
+        [
+            (0, "g-1", "2020-02-01", "2020-03-01"),
+            (5, "g-1", "2020-02-01"),
+            (-1, "g-2", "2020-01-01"),
+        ],
     )
     crash_after("upsert", streaming.follow_flood_reports, spark, inputs, output)
     assert_rows(

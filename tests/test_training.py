@@ -26,7 +26,8 @@ def read_csv_rows(folder):
 
 
 def area_under_curve(scored, label):
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label).evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label)
+    return evaluator.evaluate(scored)
 
 
 def test_the_exports_hold_a_column_for_every_type_and_week(spark, inputs, output):
@@ -34,7 +35,11 @@ def test_the_exports_hold_a_column_for_every_type_and_week(spark, inputs, output
     merged = training.merge_features(spark, inputs.dir, output)
     assert_rows(
         merged.select("location", "obs_id", "temperature", "area_farmland", "avg_temperature_7d"),
-        [("alpha", 1, 0.0, 0.0, 20.0), ("alpha", 2, 1.0, 0.0, 20.0), ("beta", None, 0.5, 0.0, None)],
+        [
+            ("alpha", 1, 0.0, 0.0, 20.0),
+            ("alpha", 2, 1.0, 0.0, 20.0),
+            ("beta", None, 0.5, 0.0, None),
+        ],
     )
     train, test = (read_csv_rows(f"{output}/{FEATURE_TABLE.name}_{s}") for s in ("train", "test"))
     assert (len(train), len(test)) == (2, 1)
@@ -119,14 +124,17 @@ def test_the_model_learns_from_earlier_floods_only(rainy_years):
     "label, first_held_out, probability",
     [("true", HELD_OUT_FROM, 1.0), ("false", HELD_OUT_FROM, 0.0), ("true", date(2000, 1, 1), 0.0)],
 )
-def test_with_nothing_to_learn_the_chance_is_constant(rainy_years, label, first_held_out, probability):
+def test_one_outcome_gives_a_constant_chance(rainy_years, label, first_held_out, probability):
     scored = score_held_out(described_days(*rainy_years), label, first_held_out)
     assert_rows(scored.select("probability").distinct(), [(probability,)])
 
 
 @pytest.mark.parametrize(
     "job, label, least",
-    [(training.predict_flood_risk, "flood_risk", 0.78), (training.predict_flood_severity, "is_high", 0.65)],
+    [
+        (training.predict_flood_risk, "flood_risk", 0.78),
+        (training.predict_flood_severity, "is_high", 0.65),
+    ],
 )
 def test_held_out_quality_on_the_sample(spark, sample, sample_output, job, label, least):
     assert area_under_curve(job(spark, sample, sample_output), label) >= least

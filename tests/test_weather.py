@@ -38,7 +38,8 @@ def test_only_whole_json_with_numbers_is_a_good_poll(spark, inputs):
     }
     inputs.add("weather_polls", [poll(1, payload=payload) for payload in payloads])
     parsed = parse_polls(Workspace(spark, inputs.dir).table("weather_polls"))
-    assert dict(parsed.selectExpr("payload", "IF(status = 'good', precipitation, NULL)").collect()) == payloads
+    rain = parsed.selectExpr("payload", "IF(status = 'good', precipitation, NULL)")
+    assert dict(rain.collect()) == payloads
 
 
 def test_snapshot_takes_the_latest_good_poll_and_reports_the_skipped(spark, inputs, caplog):
@@ -174,7 +175,7 @@ def test_approximate_quartiles_stay_within_a_percent_of_rank(spark, inputs):
         inputs.add("weather", [(0, c, None, v) for c in values for v in values[c][part::3]])
     inputs.add("weather", [(0, None, None, 1.0), (0, "Blank")])
     profiles = weather.profile_measures(spark, inputs.dir).collect()
-    assert sorted((row.city, row.measure) for row in profiles) == [(c, "temperature") for c in values]
+    assert sorted(row[:2] for row in profiles) == [(city, "temperature") for city in values]
     for row in profiles:
         own, n = values[row.city], len(values[row.city])
         assert row[2:6] == pytest.approx((n, min(own), max(own), sum(own) / n))
