@@ -8,9 +8,7 @@ MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 
 # An ISO date, optionally with a time to the second or microsecond. A bare cast would also accept
 # padding, zone offsets and partial dates such as "2019".
-_TIME_TEXT = (
-    r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?\z"
-)
+_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?+)?+\z"
 
 
 def _parse(text: str, kind: str) -> str:

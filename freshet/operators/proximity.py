@@ -10,7 +10,7 @@ from pyspark.sql.functions import expr
 from freshet.functions.expressions import literal
 from freshet.functions.sphere import cube_of, cubes_around, great_circle_km, position_in_space
 from freshet.operators.keys import keep_first
-from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_key
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
@@ -128,7 +128,9 @@ def nearest_site(
     """
     first_on_spot = sites.groupBy("latitude", "longitude").agg(expr(f"min({site_id}) AS {site_id}"))
     spots = checkpoint(_placed(first_on_spot, "site"))
-    searches, side = _searches(points.select(point_id, "latitude", "longitude"), radius_km)
+    # Points are shuffled before they multiply; all steps by point then share that partitioning.
+    partitioned = by_key(points.select(point_id, "latitude", "longitude"), point_id)
+    searches, side = _searches(partitioned, radius_km)
     spot_count, fullest = (
         _in_cubes(spots, side)
         .groupBy("cube")

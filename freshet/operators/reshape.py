@@ -28,9 +28,7 @@ def pivot_sums(
     return named.groupBy(key).pivot(label, names).sum(value).fillna(0)
 
 
-def unpivot_prefixed(
-    df: DataFrame, key: str, prefix: str, label: str, value: str
-) -> DataFrame:
+def unpivot_prefixed(df: DataFrame, key: str, prefix: str, label: str, value: str) -> DataFrame:
     """The inverse of ``pivot_sums``, without repeated rows.
 
     Rows are deduplicated while still wide, so only the distinct ones are multiplied.

@@ -77,15 +77,18 @@ def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list[st
     return scattered.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
-def by_folder(df: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a write with a folder per value of ``column``.
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """Partition by a key without hot values, ahead of work that outweighs the rows' size.
 
-    A small folder gets one file and a large one is shared among tasks. A small table is spread
-    over all cores regardless, since creating its folders then takes longer than filling them.
+    Adaptive execution goes by size alone, and would leave a small table to a single task.
     """
-    if is_small(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
-    return df.hint("rebalance", column)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if is_small(df) else df.repartition(key)
+
+
+def by_folder(df: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a folder per value: one file for a small folder, many for a large one."""
+    return by_key(df, column) if is_small(df) else df.hint("rebalance", column)
 
 
 def spread(df: DataFrame, unique_key: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import once
 from freshet.functions.geometry import Box, edges_enclose, edges_of
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import broadcast_if_small, by_key
 
 # A point is tested only against the border edges in its band of latitude, so bands are thin.
-BAND_DEGREES = 1 / 32
-COLUMN_DEGREES = 1.0
+BAND_DEGREES = 1 / 64
+COLUMN_DEGREES = 0.5
 
 # Somewhat larger than a satellite scene, so that most footprints fall into a few cells.
 BOX_CELL_DEGREES = 2.0
@@ -26,11 +26,13 @@ def _cells(low: str, high: str, size: float) -> str:
 
 def _border_index(shapes: DataFrame, name: str) -> DataFrame:
     """One row per cell, listing the polygons that reach it with their edges in its band."""
-    return (
+    edges = (
         shapes.selectExpr(f"{name} AS name", "posexplode(geom) AS (polygon, rings)")
         .selectExpr("name", "polygon", f"explode({edges_of('rings')}) AS edge")
         .selectExpr("*", f"{_cells('edge.y1', 'edge.y2', BAND_DEGREES)} AS _band")
-        .repartition("_band")
+    )
+    return (
+        by_key(edges, "_band")
         .groupBy("_band", "name", "polygon")
         .agg(
             expr("collect_list(edge) AS edges"),
@@ -43,9 +45,7 @@ def _border_index(shapes: DataFrame, name: str) -> DataFrame:
     )
 
 
-def with_holders(
-    points: DataFrame, lon: str, lat: str, shapes: DataFrame, name: str
-) -> DataFrame:
+def with_holders(points: DataFrame, lon: str, lat: str, shapes: DataFrame, name: str) -> DataFrame:
     """Add ``holders``: the sorted ``name`` of every row of ``shapes`` whose ``geom`` has the point.
 
     Borders count as inside and the interiors of holes as outside. The array is empty for a point

@@ -41,6 +41,10 @@ PARCELS = ParquetTable(
 SET_ASIDE = ParquetTable("landuse/set_aside", {**_LAYER_COLUMNS, "status": "string"})
 REPAIRED_LAYERS = MapLayers("landuse/repaired", _LAYER_COLUMNS)
 REPAIRED_COUNTS = CsvFiles("landuse/repaired_counts", _COUNT_COLUMNS)
+SCREENED_PARCELS = ParquetTable(
+    "landuse/screened_parcels",
+    {**INPUT_TABLES["land_use"], "status": "string", "vertex_count": "int"},
+)
 SCREENED_LAYERS = MapLayers("landuse/screened", INPUT_TABLES["land_use"])
 SCREENED_COUNTS = CsvFiles("landuse/screened_counts", {**_COUNT_COLUMNS, "written_count": "bigint"})
 SELECTED_LAYERS = MapLayers("landuse/selected", _LAYER_COLUMNS)
@@ -64,6 +68,7 @@ def screen_parcels(land_use: DataFrame) -> DataFrame:
         f"CASE WHEN {geometry.vertex_count('geom')} = 0 THEN 'empty'"
         f" WHEN sound AND {geometry.rings_are_closed('geom')} THEN 'kept'"
         " ELSE 'invalid' END AS status",
+        f"{geometry.vertex_count('geom')} AS vertex_count",
     )
 
 
@@ -110,7 +115,7 @@ def screen_land_use(
 ) -> DataFrame:
     """Write the parcels that are valid as they stand, and verify the files state by state."""
     ws = Workspace(spark, input_dir, output_dir)
-    parcels = checkpoint(screen_parcels(spread(ws.table("land_use"), "feature_id")))
+    parcels = ws.write(SCREENED_PARCELS, screen_parcels(spread(ws.table("land_use"), "feature_id")))
     written = (
         ws.write(SCREENED_LAYERS, parcels.where("status = 'kept'"))
         .groupBy("state_label")
@@ -121,9 +126,7 @@ def screen_land_use(
     if mismatch is not None:
         raise RuntimeError(f"the written parcels don't match the kept ones: {mismatch}")
     log.info("Parcel counts before and after screening are in %s", ws.path(SCREENED_COUNTS))
-    return parcels.selectExpr(
-        "feature_id", "state_label", "status", f"{geometry.vertex_count('geom')} AS vertex_count"
-    )
+    return parcels.select("feature_id", "state_label", "status", "vertex_count")
 
 
 def repair_land_use(

@@ -1,4 +1,4 @@
-"""Everything from the inputs to the feature and serving tables, as one run that can be resumed."""
+"""The jobs of the full refresh in their order, and the markers by which a run resumes."""
 
 import logging
 from collections.abc import Sequence
@@ -25,8 +25,6 @@ from freshet.sources import files
 from freshet.sources.outputs import Output
 from freshet.workspace import Job, Workspace
 
-__all__ = ["refresh_all", "rehearse_restart"]
-
 log = logging.getLogger(__name__)
 
 INPUTS = (

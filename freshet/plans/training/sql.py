@@ -77,25 +77,27 @@ LEFT JOIN ({CITY_MEANS}) mean ON city = lower(location)
 """
 
 FEATURE_PROFILE = f"""
-WITH numbers AS (SELECT COLUMNS('^avg_|flood_risk')::DOUBLE FROM ({FEATURE_ROWS}))
-SELECT column_name, count(v) AS value_count, count(*) - count(v) AS null_count,
+WITH numbers AS (SELECT COLUMNS('^avg_|flood_risk')::DOUBLE FROM ({FEATURE_ROWS})),
+cells AS (
+    SELECT *, true AS seen FROM numbers UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+)
+SELECT column_name, count(v) AS value_count, count(seen) - count(v) AS null_count,
     avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
     quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
     max(v) AS max_value
-FROM numbers UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))) GROUP BY column_name
+FROM (DESCRIBE FROM numbers) LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
 SCHEMA_FINDINGS = f"""
-WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM ({FEATURE_ROWS}))
+WITH features AS ({FEATURE_ROWS}),
+cells AS (
+    SELECT *, true AS seen FROM (SELECT COLUMNS(*)::VARCHAR FROM features)
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
 ), counted AS (
-    SELECT column_name, count(*) AS row_count, count(*) - count(v) AS null_count, CASE
-        WHEN column_name = 'event_date' THEN 'date'
-        WHEN column_name IN ('location', 'country', 'severity') THEN 'string'
-        WHEN column_name IN ('obs_id', 'images_2025_06_02') THEN 'bigint'
-        WHEN column_name = 'flood_risk' THEN 'int' ELSE 'double' END AS expected_type
-    FROM cells GROUP BY column_name
+    SELECT column_name, count(seen) AS row_count, count(seen) - count(v) AS null_count,
+        CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+        ELSE lower(column_type) END AS expected_type
+    FROM (DESCRIBE FROM features) LEFT JOIN cells USING (column_name) GROUP BY ALL
 ), findings AS (
     SELECT *,
         table_name = 'features' OR NOT regexp_matches(column_name, '^(area|images|avg)_') AS ok

@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
+from freshet.operators.keys import without_keys_of
 from freshet.operators.scaling import min_max_scale
 from freshet.operators.sizing import broadcast_if_few
 from freshet.operators.splits import split_exact, split_stable
@@ -19,8 +21,8 @@ from freshet.workspace import Workspace
 log = logging.getLogger(__name__)
 
 ROW_KEY = (*EVENT_KEY, "obs_id")
-TRAINING_TABLE = ParquetTable(
-    "training/base",
+MATCHED_READINGS = ParquetTable(
+    "training/matched_readings",
     {
         "event_date": "date",
         "location": "string",
@@ -28,10 +30,11 @@ TRAINING_TABLE = ParquetTable(
         "country": "string",
         "severity": "string",
         **MEASURE_COLUMNS,
-        "flood_risk": "int",
-        "split": "string",
     },
 )
+TRAINING_TABLE = ParquetTable(
+    "training/base", {**MATCHED_READINGS.columns, "flood_risk": "int", "split": "string"}
+)
 
 _LABEL = "int(severity != 'No Flood') AS flood_risk"
 _RAW_MEASURES = [f"{measure} AS raw_{measure}" for measure in MEASURES]
@@ -43,35 +46,30 @@ def _unobserved(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "bigint(NULL) AS obs_id", *unknown)
 
 
-def event_readings(events: DataFrame, event_count: int, readings: DataFrame) -> DataFrame:
-    """A row per stored event and reading of its place and day, or one row if it has no reading.
-
-    An outer join would have to shuffle all readings. The inner join can broadcast the events or
-    split a crowded day, and the events that it leaves out are added afterwards.
-    """
-    by_event = readings.selectExpr(
-        "obs_date AS event_date", "place AS location", "obs_id", *MEASURES
-    )
-    matched = checkpoint(by_event.join(broadcast_if_few(events, event_count), list(EVENT_KEY)))
-    unmatched = events.join(matched.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_anti")
-    return matched.unionByName(_unobserved(checkpoint(unmatched)))
-
-
 def _extent(day: str) -> dict[str, str]:
     return {"size": "count(*)", "first": f"min({day})", "last": f"max({day})"}
 
 
 def _filled_rows(ws: Workspace) -> DataFrame:
-    """The training rows before scaling, with fill values for missing measures."""
+    """A row per event and reading of its place and day, or one row if it has no reading.
+
+    An outer join would have to shuffle all readings. The inner join can broadcast the events or
+    split a crowded day, and the events that it leaves out are added afterwards. Its result is
+    stored by columns, since scaling and splitting each pass over a few of them.
+    """
     events, extent = checkpoint_with_tally(study_events(ws), **_extent("event_date"))
     log.info("Flood events: %(size)d from %(first)s to %(last)s", extent)
     if not ws.has_table("weather"):
         log.warning("There is no weather table; every event gets the fill values")
         return _unobserved(events).fillna(FILL_VALUES)
     weather = Tally(with_obs_date(ws.table("weather")), **_extent("obs_date"))
-    rows = event_readings(events, extent["size"], with_place(weather.rows, ws.table("states")))
+    readings = with_place(weather.rows, ws.table("states"))
+    same_day = expr("place = location AND obs_date = event_date")
+    lookup = broadcast_if_few(events, extent["size"])
+    matched = ws.write(MATCHED_READINGS, readings.join(lookup, same_day))
     log.info("Weather readings: %(size)d from %(first)s to %(last)s", weather.values())
-    return rows.fillna(FILL_VALUES)
+    unmatched = without_keys_of(events, matched.select(*EVENT_KEY).distinct(), EVENT_KEY)
+    return matched.unionByName(_unobserved(checkpoint(unmatched))).fillna(FILL_VALUES)
 
 
 def export_splits(ws: Workspace, name: str, rows: DataFrame) -> None:

@@ -40,34 +40,37 @@ WINDOW_FEATURES = KeyedTable(
     keys=("city", "window_start_date"),
 )
 
+_FIRST_DAY = "min(obs_date) OVER (PARTITION BY city)"
+
 
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Per ``city`` and ``obs_date``, the number of readings and each measure's sum, nulls as 0."""
-    return (
-        usable(readings)
-        .groupBy("city", "obs_date")
-        .agg(
-            expr("count(*) AS reading_count"),
-            *(expr(f"sum(coalesce({measure}, 0)) AS {measure}") for measure in MEASURES),
-        )
+    return readings.groupBy("city", "obs_date").agg(
+        expr("count(*) AS reading_count"),
+        *(expr(f"sum(coalesce({measure}, 0)) AS {measure}") for measure in MEASURES),
     )
 
 
-def with_week_start(days: DataFrame) -> DataFrame:
+def with_week_start(days: DataFrame, first_day: str = _FIRST_DAY) -> DataFrame:
     """Add ``week_start``, the start of the city's 7-day window that holds the day."""
-    since_first = "datediff(obs_date, min(obs_date) OVER (PARTITION BY city))"
+    since_first = f"datediff(obs_date, {first_day})"
     return days.withColumn("week_start", expr(f"date_sub(obs_date, {since_first} % {WEEK})"))
 
 
-def window_means(totals: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The feature rows for daily totals. A window without a reading in its first week has none."""
+def window_means(
+    totals: DataFrame, run_date: date = DEFAULT_RUN_DATE, first_day: str = _FIRST_DAY
+) -> DataFrame:
+    """The feature rows for daily totals. A window without a reading in its first week has none.
+
+    If ``totals`` leaves out a city's early days, ``first_day`` names a column with its first one.
+    """
     reaching_back = f"({MONTH - 1} - datediff(obs_date, week_start)) DIV {WEEK}"
 
     def mean(measure: str, days: str = "weeks_back = 0") -> str:
         return f"sum({measure}) FILTER (WHERE {days}) / sum(reading_count) FILTER (WHERE {days})"
 
     return (
-        with_week_start(totals)
+        with_week_start(usable(totals), first_day)
         .withColumn("weeks_back", expr(f"explode(sequence(0, int({reaching_back})))"))
         .groupBy("city", expr(f"date_sub(week_start, {WEEK} * weeks_back) AS window_start_date"))
         .agg(
@@ -125,10 +128,13 @@ def update_window_features(
 ) -> DataFrame:
     """Compute every city's 7-day and 30-day means and upsert them into the feature table."""
     ws = Workspace(spark, input_dir, output_dir)
-    readings = Tally(with_obs_date(ws.table("weather")), unreadable="count_if(obs_date IS NULL)")
-    ws.upsert(WINDOW_FEATURES, window_means(daily_totals(readings.rows), run_date))
+    totals = Tally(
+        daily_totals(with_obs_date(ws.table("weather"))),
+        unreadable="coalesce(sum(IF(obs_date IS NULL, reading_count, 0)), 0)",
+    )
+    ws.upsert(WINDOW_FEATURES, window_means(totals.rows, run_date))
     ws.compact(WINDOW_FEATURES)
-    log.info("Readings with an unreadable time: %d", readings.values()["unreadable"])
+    log.info("Readings with an unreadable time: %d", totals.values()["unreadable"])
     return ws.read(WINDOW_FEATURES)
 
 

@@ -14,14 +14,14 @@ from freshet.operators.keys import keep_last
 from freshet.plans.states import monitored_lookup
 from freshet.reporting import Tally
 from freshet.settings import COUNTRY_CODE, MEASURE_COLUMNS, MEASURES
-from freshet.sources.outputs import CsvFiles
+from freshet.sources.outputs import CsvFiles, CsvLog
 from freshet.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 READING_COLUMNS = {"city": "string", "obs_time": "timestamp_ntz", **MEASURE_COLUMNS}
 SNAPSHOT = CsvFiles("weather/snapshot", READING_COLUMNS)
-POLL_LOG = CsvFiles("weather/poll_log", {"poll_id": "bigint", **READING_COLUMNS})
+POLL_LOG = CsvLog("weather/poll_log", {"poll_id": "bigint", **READING_COLUMNS}, "obs_time")
 
 # Spark's parser ignores whatever follows a JSON value, so the payload is read inside an envelope
 # whose last member is reached only if nothing does. ``rain`` may have any shape without harm.
@@ -111,15 +111,13 @@ def append_polls(
     A poll that is already logged isn't added again, so runs may overlap or be repeated.
     """
     ws = Workspace(spark, input_dir, output_dir)
-
-    def in_period(moment: str) -> str:
-        return f"{moment} >= TIMESTAMP_NTZ '{since}' AND {moment} < TIMESTAMP_NTZ '{before}'"
-
-    polls = ws.table("weather_polls").where(in_period("fetched_at"))
+    polls = ws.table("weather_polls").where(
+        f"fetched_at >= TIMESTAMP_NTZ '{since}' AND fetched_at < TIMESTAMP_NTZ '{before}'"
+    )
     skipped = _tally_skipped(state_polls(polls, ws.table("states")))
     readings = skipped.rows.where("status = 'good'").select(*POLL_LOG.columns).distinct()
     if ws.has(POLL_LOG):
-        logged = ws.read(POLL_LOG).where(in_period("obs_time"))
+        logged = POLL_LOG.read_months(spark, ws.path(POLL_LOG), since, before)
         readings = readings.join(logged, "poll_id", "left_anti")
     POLL_LOG.append(readings, ws.path(POLL_LOG))
     log.info("Polls left out of the log: %s", skipped.values())

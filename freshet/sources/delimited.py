@@ -10,7 +10,8 @@ from freshet.session import checkpoint
 from freshet.sources.schemas import PROVIDER_NAMES
 
 # RFC 4180: a quote inside a quoted field is doubled, and such a field may span lines.
-CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
+# A header that doesn't name the declared columns is an error, never read by position.
+CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
 
 def number_rows(scan: DataFrame, name: str) -> DataFrame:
@@ -46,7 +47,7 @@ def read_headed_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     titles = spark.read.csv(path, **CSV_DIALECT).columns
     header = {title: known.get(title.lower()) for title in titles}
     schema = ddl({title: columns.get(name, "string") for title, name in header.items()})
-    found = spark.read.csv(path, schema, enforceSchema=False, **CSV_DIALECT).selectExpr(
+    found = spark.read.csv(path, schema, **CSV_DIALECT).selectExpr(
         *(f"{quoted(title)} AS {name}" for title, name in header.items() if name)
     )
     row_id = next(iter(columns))

@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from freshet.functions.expressions import ddl, quoted
+from freshet.functions.expressions import ddl, literal, quoted
 from freshet.sources import files, geojson
 from freshet.sources.delimited import CSV_DIALECT
 
@@ -85,19 +86,42 @@ class CsvFiles(Output):
         )
 
     def write(self, df: DataFrame, path: str) -> None:
-        self._save(df, path, "overwrite")
+        self._writer(self._declared(df)).csv(path, "overwrite")
 
-    def append(self, df: DataFrame, path: str) -> None:
-        """Add rows as new files, leaving the earlier ones as they are."""
-        self._save(df, path, "append")
-
-    def _save(self, df: DataFrame, path: str, mode: str) -> None:
-        self._declared(df).write.options(
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(
             **self._OPTIONS,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             timestampNTZFormat=TIME_FORMAT,
-        ).csv(path, mode)
+        )
+
+
+@dataclass(frozen=True, eq=False)
+class CsvLog(CsvFiles):
+    """Headed CSV that only grows, in a folder per month of the timestamp ``time_column``."""
+
+    time_column: str
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self.read_months(spark, path, date.min, date.max)
+
+    def read_months(self, spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+        """The rows of the months from that of ``first`` to that of ``last``. No others are read."""
+        rows = CsvFiles(self.name, {**self.columns, "month": "date"}).read(spark, path)
+        wanted = f"month BETWEEN {literal(first.replace(day=1))} AND {literal(last)}"
+        return rows.where(wanted).drop("month")
+
+    def write(self, df: DataFrame, path: str) -> None:
+        self._by_month(df).csv(path, "overwrite")
+
+    def append(self, df: DataFrame, path: str) -> None:
+        """Add rows as new files, leaving the earlier ones as they are."""
+        self._by_month(df).csv(path, "append")
+
+    def _by_month(self, df: DataFrame) -> DataFrameWriter:
+        month = f"trunc(CAST({self.time_column} AS DATE), 'month') AS month"
+        return self._writer(self._declared(df, month)).partitionBy("month")
 
 
 class JsonRecords(Output):

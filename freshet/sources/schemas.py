@@ -87,6 +87,8 @@ OPTIONAL_COLUMNS = {
 
 # What the providers call a column in their downloads.
 PROVIDER_NAMES = {
+    "obs_id": "id",
+    "obs_time": "timestamp",
     "archive_id": "ID",
     "lon": "long",
     "start_time": "start",

@@ -21,6 +21,7 @@ DOWNLOAD_READERS = {
     "image_log": {"csv": delimited.read_lines},
     "land_use": _GEOJSON_READERS,
     "states": _GEOJSON_READERS,
+    "weather": {"csv": delimited.read_headed_csv},
     "weather_grid": {"nc": netcdf.read_grid_downloads},
 }
 
@@ -86,8 +87,12 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in an input table's folder, as a stream, oldest first."""
+    path = f"{folder}/{name}.parquet"
+    if files.is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        path = f"{folder}/{{{name}}}.parquet"
     return (
         spark.readStream.schema(ddl(INPUT_TABLES[name]))
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(f"{folder}/{name}.parquet")
+        .parquet(path)
     )

@@ -7,10 +7,12 @@ and a late reading simply changes an old day.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from freshet.operators.keys import differences
-from freshet.plans.weather.daily import with_obs_date
-from freshet.plans.weather.features import WINDOW_FEATURES, daily_totals, window_means
+from freshet.operators.sizing import broadcast_if_few
+from freshet.plans.weather.daily import usable, with_obs_date
+from freshet.plans.weather.features import MONTH, WEEK, WINDOW_FEATURES, daily_totals, window_means
 from freshet.settings import DEFAULT_RUN_DATE, MEASURE_COLUMNS
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.tables import stream_table
@@ -24,17 +26,42 @@ DAILY_TOTALS = KeyedTable(
 )
 
 
-def store_windows(ws: Workspace, changed_days: DataFrame, run_date: date) -> None:
-    """Store the new totals of some days, then what differs in the windows of their cities.
+def _affected_starts(changed_days: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per changed city: its ``first_day``, and the range of window starts to work out again.
 
-    A day before a city's first shifts all its windows; those of the old alignment are deleted.
+    A day before a city's first shifts all its windows, so the range then covers them all.
     """
-    ws.upsert(DAILY_TOTALS, changed_days)
-    cities = changed_days.select("city").distinct()
-    stored = ws.read(WINDOW_FEATURES).join(cities, "city", "left_semi")
-    current = window_means(ws.read(DAILY_TOTALS).join(cities, "city", "left_semi"), run_date)
-    changes = differences(stored, current, WINDOW_FEATURES.keys)
-    ws.upsert(WINDOW_FEATURES, changes, delete_where="removed")
+    known = windows.groupBy("city").agg(
+        expr("min(window_start_date) AS first_start"), expr("max(window_start_date) AS last_start")
+    )
+    every_window = f"greatest(latest, last_start + {WEEK})"
+    return (
+        changed_days.groupBy("city")
+        .agg(expr("min(obs_date) AS earliest"), expr("max(obs_date) AS latest"))
+        .join(known, "city", "left")
+        .selectExpr(
+            "city",
+            "least(earliest, first_start) AS first_day",
+            f"earliest - {MONTH - 1} AS from_start",
+            f"IF(earliest < first_start, {every_window}, latest) AS to_start",
+        )
+    )
+
+
+def window_changes(
+    changed_days: DataFrame, totals: DataFrame, windows: DataFrame, run_date: date
+) -> DataFrame:
+    """The ``differences`` that bring ``windows`` in line with the changed ``totals``."""
+    affected = broadcast_if_few(_affected_starts(changed_days, windows))
+
+    def within_range(df: DataFrame) -> DataFrame:
+        starts_in_range = "window_start_date BETWEEN from_start AND to_start"
+        return df.join(affected, "city").where(starts_in_range).select(*WINDOW_FEATURES.columns)
+
+    needed = f"obs_date BETWEEN from_start AND to_start + {MONTH - 1}"
+    days = totals.join(affected, "city").where(needed)
+    current = window_means(days, run_date, first_day="first_day")
+    return differences(within_range(windows), within_range(current), WINDOW_FEATURES.keys)
 
 
 def follow_readings(
@@ -48,10 +75,13 @@ def follow_readings(
     """Keep the 7-day and 30-day means current as readings land, in place of the batch job."""
     ws = Workspace(spark, input_dir, output_dir)
     readings = stream_table(spark, landing_dir or input_dir, "weather")
-    totals = daily_totals(with_obs_date(readings))
+    totals = daily_totals(usable(with_obs_date(readings)))
 
     def store(changed_days: DataFrame, _number: int) -> None:
-        store_windows(ws, changed_days, run_date)
+        ws.upsert(DAILY_TOTALS, changed_days)
+        stored = ws.read(DAILY_TOTALS), ws.read(WINDOW_FEATURES)
+        changes = window_changes(changed_days, *stored, run_date)
+        ws.upsert(WINDOW_FEATURES, changes, delete_where="removed")
 
     run_stream(ws, totals, WINDOW_FEATURES, store, interval)
     return ws.read(WINDOW_FEATURES)

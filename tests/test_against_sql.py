@@ -4,10 +4,11 @@ import math
 
 import pytest
 
-from freshet.plans import floods, imagery, landuse, serving, training, weather
+from freshet.plans import floods, imagery, landuse, refresh, serving, training, weather
 from freshet.plans.floods import sql as floods_sql
 from freshet.plans.imagery import sql as imagery_sql
 from freshet.plans.landuse import sql as landuse_sql
+from freshet.plans.refresh import sql as refresh_sql
 from freshet.plans.serving import sql as serving_sql
 from freshet.plans.training import sql as training_sql
 from freshet.plans.weather import sql as weather_sql
@@ -79,6 +80,7 @@ EXPECTED = {
     serving.publish_serving_tables: serving_sql.SERVED_CELLS,
     serving.export_json_records: serving_sql.JSON_RECORDS,
     serving.chart_state: serving_sql.LAGOS_CHARTS,
+    refresh.rehearse_restart: refresh_sql.STAGE_ROW_COUNTS,
 }
 
 EXPECTED_APART_FROM_SPLIT = {

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from freshet.plans import floods, imagery, landuse
+from freshet.plans import floods, imagery, landuse, weather
 from freshet.sources import loads
 from freshet.sources.tables import check_table, read_table
 from freshet.workspace import Workspace
@@ -80,6 +80,14 @@ def test_flood_events_straight_from_downloads(spark, inputs):
     )
 
 
+def test_readings_without_ids_are_loaded_in_file_order(spark, inputs):
+    header = "city,timestamp,temperature,humidity,precipitation\n"
+    inputs.write("weather.csv/1.csv", header + "Town,2020-01-01 00:00:00,1,2,3\n")
+    inputs.write("weather.csv/2.csv", header + "Town,2020-01-01,4,5,6\nTown,never,7,8,9\n")
+    first = ("Town", datetime(2020, 1, 1), 1, 1.0, 2.0, 3.0, 2)
+    assert_rows(weather.deduplicate_readings(spark, inputs.dir), [first])
+
+
 def test_lines_are_numbered_in_file_order_across_splits(spark, inputs, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     lines = [f"line {n}" if n % 50 else "" for n in range(1, 601)]

@@ -12,7 +12,7 @@ from freshet.reporting import Tally
 from freshet.session import run_together, shared_folder
 from freshet.sources import keyed
 from freshet.sources.keyed import KeyedTable
-from freshet.sources.outputs import CsvFiles, JsonRecords, ParquetTable
+from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable
 from freshet.workspace import Workspace
 from tests.support import assert_rows, data_files, frame
 
@@ -46,6 +46,23 @@ def test_an_empty_csv_output_has_a_header(ws):
     assert list(data_files(ws.path(stored)).values()) == [b"key,value\n"]
 
 
+def test_csv_columns_are_never_taken_by_position(ws):
+    ws.write(CsvFiles("pairs", {"value": "int", "key": "string"}), pairs(ws, ("a", 1)))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        ws.read(CsvFiles("pairs", TABLE.columns)).collect()
+
+
+def test_a_log_is_read_by_whole_months(spark, ws):
+    log = CsvLog("log", {"at": "timestamp_ntz"}, "at")
+    moments = [(datetime(2025, 4, 30, 23, 59),), (datetime(2025, 5, 1),), (datetime(2025, 6, 1),)]
+    assert_rows(ws.write(log, frame(spark, "at timestamp_ntz", [])), [])
+    for moment in moments:
+        log.append(frame(spark, "at timestamp_ntz", [moment]), ws.path(log))
+    assert_rows(ws.read(log), moments)
+    may = log.read_months(spark, ws.path(log), date(2025, 5, 9), date(2025, 5, 10))
+    assert_rows(may, moments[1:2])
+
+
 def test_upserts_replace_add_and_delete(ws):
     assert not ws.has(TABLE)
     assert_rows(ws.read(TABLE), [])

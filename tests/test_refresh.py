@@ -11,6 +11,7 @@ from freshet import cli
 from freshet.plans import refresh
 from freshet.plans.floods.events import EVENTS
 from freshet.plans.landuse import select_parcels_in_box
+from freshet.plans.refresh import stages
 from freshet.plans.weather.features import WINDOW_FEATURES
 from freshet.workspace import Workspace
 from tests.support import assert_rows, small_country
@@ -52,14 +53,14 @@ def test_a_planned_stop_runs_every_stage_once(spark, inputs, caplog):
 
 def test_a_failed_run_resumes_with_the_half_written_stage(spark, inputs, output, stages_run):
     small_country(inputs)
-    merge_features = refresh.merge_features
+    merge_features = stages.merge_features
 
     def crash_after_writing(*arguments):
         merge_features(*arguments)
         raise OSError("disk full")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(refresh, "merge_features", crash_after_writing)
+        patch.setattr(stages, "merge_features", crash_after_writing)
         refresh.refresh_all(spark, inputs.dir, output)
     assert "serving_tables_publish" not in stages_run()
     assert_rows(refresh.refresh_all(spark, inputs.dir, output), ROW_COUNTS.items())

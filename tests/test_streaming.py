@@ -1,15 +1,17 @@
 """The streams, stopped and started between deliveries that hold late and repeated rows."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from freshet import streaming
 from freshet.plans import weather
+from freshet.plans.weather import sql
 from freshet.streaming.polls import POLL_QUARANTINE
 from freshet.workspace import Workspace
-from tests.support import assert_rows, poll, small_country, state
+from tests.support import assert_matches_sql, assert_rows, poll, small_country, state
 
 EPOCH_WEEK = date(1969, 12, 29)
 
@@ -79,6 +81,15 @@ def test_an_earlier_first_day_realigns_a_citys_windows(spark, inputs, output):
     assert_rows(starts, [(1,), (8,), (15,)])
 
 
+def test_windows_equal_the_batch_result_after_readings_in_any_order(spark, inputs, output):
+    rng = random.Random(12)
+    for _ in range(3):
+        days = (date(2020, 1, 1) + timedelta(rng.randrange(120)) for _ in range(600))
+        inputs.add("weather", [(0, str(rng.randrange(200)), str(d), 1, 2, d.day) for d in days])
+        streamed = streaming.follow_readings(spark, inputs.dir, output)
+    assert_matches_sql(streamed, inputs.dir, sql.WINDOW_FEATURES)
+
+
 def test_only_an_images_first_line_counts(spark, inputs, output):
     inputs.add("image_log", [(2, "A,1,South"), (1, "A,1,North"), (3, "B,pending,North")])
     streaming.follow_image_log(spark, inputs.dir, output)
@@ -110,6 +121,10 @@ def test_a_late_report_displaces_a_later_one_but_never_the_archive(spark, inputs
     )
 
 
+def test_a_stream_over_a_whole_table_equals_the_batch_job(spark, sample):
+    assert_matches_sql(streaming.follow_readings(spark, sample), sample, sql.WINDOW_FEATURES)
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, inputs):
     inputs.add("states", [state("Alpha", 1)])
     (inputs.folder / "weather_polls.parquet").mkdir()
