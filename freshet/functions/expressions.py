@@ -3,11 +3,14 @@
 from collections.abc import Mapping
 from datetime import date
 
+# A dollar sign is escaped because Spark substitutes ``${name}`` even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: str | date | float) -> str:
     """A constant. Floats stay doubles, which SQL would otherwise read as decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"({value!r}D)" if isinstance(value, float) else f"({value:d})"

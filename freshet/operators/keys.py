@@ -1,7 +1,9 @@
 """One row per key: choosing it, checking it and replacing it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -35,6 +37,21 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Da
     return _keep(df, keys, order_by, "max_by", None)
 
 
+def drop_redelivered(stream: DataFrame, row_id: str) -> DataFrame:
+    """Let each numeric id of a stream pass once, however late its copies come.
+
+    A stream's ``dropDuplicates`` sends all copies of an id to one task, so those within an Arrow
+    batch are dropped before the shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
+
+
 def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     """Raise ``ValueError``, naming an example, if two rows share a key."""
     repeated = df.groupBy(*keys).count().where("count > 1").drop("count").first()

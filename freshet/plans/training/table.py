@@ -21,19 +21,16 @@ from freshet.workspace import Workspace
 log = logging.getLogger(__name__)
 
 ROW_KEY = (*EVENT_KEY, "obs_id")
-MATCHED_READINGS = ParquetTable(
-    "training/matched_readings",
-    {
-        "event_date": "date",
-        "location": "string",
-        "obs_id": "bigint",
-        "country": "string",
-        "severity": "string",
-        **MEASURE_COLUMNS,
-    },
-)
+_ROW_COLUMNS = {
+    "event_date": "date",
+    "location": "string",
+    "obs_id": "bigint",
+    "country": "string",
+    "severity": "string",
+    **MEASURE_COLUMNS,
+}
 TRAINING_TABLE = ParquetTable(
-    "training/base", {**MATCHED_READINGS.columns, "flood_risk": "int", "split": "string"}
+    "training/base", {**_ROW_COLUMNS, "flood_risk": "int", "split": "string"}
 )
 
 _LABEL = "int(severity != 'No Flood') AS flood_risk"
@@ -50,12 +47,12 @@ def _extent(day: str) -> dict[str, str]:
     return {"size": "count(*)", "first": f"min({day})", "last": f"max({day})"}
 
 
-def _filled_rows(ws: Workspace) -> DataFrame:
+def _filled_rows(ws: Workspace, name: str) -> DataFrame:
     """A row per event and reading of its place and day, or one row if it has no reading.
 
     An outer join would have to shuffle all readings. The inner join can broadcast the events or
     split a crowded day, and the events that it leaves out are added afterwards. Its result is
-    stored by columns, since scaling and splitting each pass over a few of them.
+    stored as ``<name>_readings``, since scaling and splitting each pass over a few of its columns.
     """
     events, extent = checkpoint_with_tally(study_events(ws), **_extent("event_date"))
     log.info("Flood events: %(size)d from %(first)s to %(last)s", extent)
@@ -66,7 +63,8 @@ def _filled_rows(ws: Workspace) -> DataFrame:
     readings = with_place(weather.rows, ws.table("states"))
     same_day = expr("place = location AND obs_date = event_date")
     lookup = broadcast_if_few(events, extent["size"])
-    matched = ws.write(MATCHED_READINGS, readings.join(lookup, same_day))
+    matches = ParquetTable(f"{name}_readings", _ROW_COLUMNS)
+    matched = ws.write(matches, readings.join(lookup, same_day))
     log.info("Weather readings: %(size)d from %(first)s to %(last)s", weather.values())
     unmatched = without_keys_of(events, matched.select(*EVENT_KEY).distinct(), EVENT_KEY)
     return matched.unionByName(_unobserved(checkpoint(unmatched))).fillna(FILL_VALUES)
@@ -88,7 +86,7 @@ def build_training_table(
 ) -> DataFrame:
     """Join the events with their day's readings; fill, scale and label them; split 80 to 20."""
     ws = Workspace(spark, input_dir, output_dir)
-    rows = split_exact(min_max_scale(_filled_rows(ws), MEASURES), ROW_KEY)
+    rows = split_exact(min_max_scale(_filled_rows(ws, TRAINING_TABLE.name), MEASURES), ROW_KEY)
     stored = ws.write(TRAINING_TABLE, rows.selectExpr("*", _LABEL))
     export_splits(ws, TRAINING_TABLE.name, stored)
     return stored
@@ -113,8 +111,8 @@ def scale_on_train_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Scale the training rows by the ranges of the train split, so the test split leaks nothing."""
-    rows = split_exact(_filled_rows(Workspace(spark, input_dir, output_dir)), ROW_KEY)
-    rows = rows.selectExpr(*ROW_KEY, "split", *_RAW_MEASURES, *MEASURES)
+    filled = _filled_rows(Workspace(spark, input_dir, output_dir), "training/train_scaled")
+    rows = split_exact(filled, ROW_KEY).selectExpr(*ROW_KEY, "split", *_RAW_MEASURES, *MEASURES)
     return min_max_scale(rows, MEASURES, fit_on=rows.where("split = 'train'"))
 
 

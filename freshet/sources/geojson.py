@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import ddl, once, quoted
+from freshet.functions.geometry import vertex_count
 from freshet.functions.projections import SRID_DEGREES
 from freshet.operators.sizing import broadcast_if_few, by_folder
 from freshet.sources.schemas import PROVIDER_NAMES
 
-FEATURES_PER_DOCUMENT = 20_000
+# About ten megabytes of text.
+VERTICES_PER_DOCUMENT = 250_000
 
 _RINGS = "array<array<array<double>>>"
 
@@ -132,9 +134,10 @@ def as_documents(features: DataFrame, layer: str, feature_id: str) -> DataFrame:
     """The column ``layer`` with the ``text`` of each of its FeatureCollections.
 
     A layer's features are dealt by hash to as many documents as it takes to keep these near
-    ``FEATURES_PER_DOCUMENT``, so no task ever holds a whole large layer.
+    ``VERTICES_PER_DOCUMENT``, so no task ever holds a whole large layer.
     """
-    pages = features.groupBy(layer).agg(expr(f"ceil(count(*) / {FEATURES_PER_DOCUMENT}) AS pages"))
+    size = f"sum(greatest({vertex_count('geom')}, 1))"
+    pages = features.groupBy(layer).agg(expr(f"ceil({size} / {VERTICES_PER_DOCUMENT}) AS pages"))
     feature = _feature_json([name for name in features.columns if name != "geom"])
     document = (
         """concat('{"type":"FeatureCollection","features":[',"""

@@ -84,15 +84,12 @@ def check_table(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = 1000
 ) -> DataFrame:
     """The Parquet files that land in an input table's folder, as a stream, oldest first."""
     path = f"{folder}/{name}.parquet"
     if files.is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         path = f"{folder}/{{{name}}}.parquet"
-    return (
-        spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(path)
-    )
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**limit).parquet(path)

@@ -45,7 +45,8 @@ def follow_image_log(
 ) -> DataFrame:
     """Keep the number of distinct images per region and week current as the log grows."""
     ws = Workspace(spark, input_dir, output_dir)
-    lines = stream_table(spark, landing_dir or input_dir, "image_log")
+    # The files of one delivery are in no particular order, so they must share a batch.
+    lines = stream_table(spark, landing_dir or input_dir, "image_log", max_files_per_batch=None)
 
     def store(listings: DataFrame, _number: int) -> None:
         ws.upsert(RUNNING_COUNTS, add_to_counts(ws.read(RUNNING_COUNTS), listings))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.functions.times import whole_hour
+from freshet.operators.keys import drop_redelivered
 from freshet.plans.weather.polls import POLL_LOG, state_polls
 from freshet.settings import MEASURE_COLUMNS, MEASURES
 from freshet.sources.keyed import KeyedTable
@@ -38,12 +39,9 @@ def ingest_polls(
 ) -> DataFrame:
     """Append each good poll to the readings exactly once, and the others to a quarantine."""
     ws = Workspace(spark, input_dir, output_dir)
-    polls = (
-        _landed_polls(ws, landing_dir)
-        # Only the quarantine needs the payload, so that of good polls stays out of the shuffle.
-        .withColumn("payload", expr("IF(status = 'good', NULL, payload)"))
-        .dropDuplicates(["poll_id"])
-    )
+    # Only the quarantine needs the payload, so that of good polls stays out of the shuffle.
+    payload = expr("IF(status = 'good', NULL, payload)")
+    polls = _landed_polls(ws, landing_dir).withColumn("payload", payload)
 
     def store(batch: DataFrame, number: int) -> None:
         ws.write_all(
@@ -53,7 +51,7 @@ def ingest_polls(
             }
         )
 
-    run_stream(ws, polls, INGESTED_READINGS, store, interval)
+    run_stream(ws, drop_redelivered(polls, "poll_id"), INGESTED_READINGS, store, interval)
     return ws.read(INGESTED_READINGS)
 
 
@@ -66,11 +64,13 @@ def follow_hourly_conditions(
 ) -> DataFrame:
     """Keep the mean conditions of every monitored state and clock hour current."""
     ws = Workspace(spark, input_dir, output_dir)
-    hours = (
+    readings = (
         _landed_polls(ws, landing_dir)
         .where("status = 'good'")
         .selectExpr("poll_id", "city", f"{whole_hour('fetched_at')} AS hour_start", *MEASURES)
-        .dropDuplicates(["poll_id"])
+    )
+    hours = (
+        drop_redelivered(readings, "poll_id")
         .groupBy(*HOURLY_CONDITIONS.keys)
         .agg(
             expr("count(*) AS poll_count"),

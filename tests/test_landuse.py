@@ -90,7 +90,7 @@ def test_map_layers_are_geojson_wound_by_the_right_hand_rule(spark, inputs, ws):
 
 
 def test_a_large_layer_is_dealt_to_several_documents(spark, inputs, ws, monkeypatch):
-    monkeypatch.setattr(geojson, "FEATURES_PER_DOCUMENT", 50)
+    monkeypatch.setattr(geojson, "VERTICES_PER_DOCUMENT", 50 * len(SQUARE))
     inputs.add("land_use", [parcel(n, [[SQUARE]]) for n in range(200)])
     inputs.add("land_use", [parcel(200, [[SQUARE]], state="oyo")])
     assert landuse.export_map_documents(spark, inputs.dir, ws.output_dir).count() == 201
