@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from freshet.operators.keys import without_keys_of
+from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
 # Up to this many wishes are quicker to go through in order than to settle in parallel.
@@ -35,11 +36,12 @@ def assign_in_turn(wishes: DataFrame, turn: str, item: str, preference: str) ->
     A long list is worked down by joins that settle all uncontested wishes at once; only a
     remainder of checked size is gone through in one task.
     """
-    granted = []
-    wishes = checkpoint(wishes)
-    while wishes.count() > MAX_WISHES_IN_ORDER:
-        settled = checkpoint(_uncontested(wishes, turn, item, preference))
-        granted.append(settled)
-        waiting = without_keys_of(wishes, settled, [turn])
-        wishes = checkpoint(without_keys_of(waiting, settled, [item]))
-    return reduce(DataFrame.unionByName, granted, _grant_in_order(wishes, turn, item, preference))
+    settled = []
+    while True:
+        wishes, left = checkpoint_with_tally(wishes, wishes="count(*)")
+        if left["wishes"] <= MAX_WISHES_IN_ORDER:
+            rest = _grant_in_order(wishes, turn, item, preference)
+            return reduce(DataFrame.unionByName, settled, rest)
+        settled.append(checkpoint(_uncontested(wishes, turn, item, preference)))
+        waiting = without_keys_of(wishes, settled[-1], [turn])
+        wishes = without_keys_of(waiting, settled[-1], [item])

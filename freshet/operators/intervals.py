@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from freshet.functions.times import whole_hour
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -24,22 +26,22 @@ def merge_overlapping(spans: DataFrame, key: str) -> DataFrame:
     """Merge each key's spans that overlap or touch, directly or through others.
 
     Rows have ``key``, the timestamps ``span_start`` and ``span_end``, and a ``weight`` that is
-    summed. A key's spans never meet in one task: they are merged by starting day, together with
-    a weightless span for whatever reaches in from earlier days. Only the pieces that touch a
-    midnight, at most two a day, are then joined up by key.
+    summed. A key's spans never meet in one task: they are merged by starting hour, together with
+    a weightless span for whatever reaches in from earlier hours. Only the pieces that touch the
+    start or end of their hour, at most two in each, are then joined up by key.
     """
-    day = "CAST(span_start AS DATE)"
+    hour = whole_hour("span_start")
     reaching_in = (
-        spans.groupBy(key, expr(f"{day} AS day"))
+        spans.groupBy(key, expr(f"{hour} AS hour"))
         .agg(expr("max(span_end) AS last_end"))
         .selectExpr(
             key,
-            "CAST(day AS TIMESTAMP_NTZ) AS span_start",
-            f"max(last_end) OVER (PARTITION BY {key} ORDER BY day {_EARLIER_ROWS}) AS span_end",
+            "hour AS span_start",
+            f"max(last_end) OVER (PARTITION BY {key} ORDER BY hour {_EARLIER_ROWS}) AS span_end",
             "0L AS weight",
         )
         .where("span_end >= span_start")
     )
-    pieces = _merge_within(spans.unionByName(reaching_in), key, day)
-    inside_day = f"span_start > CAST({day} AS TIMESTAMP_NTZ) AND CAST(span_end AS DATE) = {day}"
-    return _merge_within(pieces, key, f"IF({inside_day}, {day}, NULL)")
+    pieces = _merge_within(spans.unionByName(reaching_in), key, hour)
+    inside_hour = f"span_start > {hour} AND span_end < {hour} + INTERVAL 1 HOUR"
+    return _merge_within(pieces, key, f"IF({inside_hour}, {hour}, NULL)")

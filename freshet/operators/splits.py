@@ -4,8 +4,10 @@ Unlike a random number, a hash gives the same answer in any row order and when a
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -40,11 +42,10 @@ def _nth_smallest(draws: DataFrame, rows: int, n: int) -> tuple[int, int]:
     while rows > MAX_ROWS_TO_SORT and shift >= HISTOGRAM_BITS:
         shift -= HISTOGRAM_BITS
         leading_bits = f"shiftright(draw, {shift})"
-        for bits, rows in sorted(draws.groupBy(expr(leading_bits)).count().collect()):
-            if n <= rows:
-                break
-            n -= rows
-        draws = draws.where(f"{leading_bits} = {bits}")
+        buckets, sizes = zip(*sorted(draws.groupBy(expr(leading_bits)).count().collect()))
+        holding_nth = bisect_left(list(accumulate(sizes)), n)
+        n, rows = n - sum(sizes[:holding_nth]), sizes[holding_nth]
+        draws = draws.where(f"{leading_bits} = {buckets[holding_nth]}")
     smallest = draws.orderBy("draw", "tiebreak").limit(n)
     return tuple(smallest.selectExpr("max(struct(draw, tiebreak))").first()[0])
 

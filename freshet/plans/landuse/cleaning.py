@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import array, explode, expr
+from pyspark.sql.functions import expr
 
 from freshet.functions import geometry
 from freshet.functions.expressions import literal, once
@@ -35,10 +35,12 @@ _COUNT_COLUMNS = {
     "kept_count": "bigint",
     "removed_count": "bigint",
 }
+SET_ASIDE = ParquetTable(
+    "landuse/set_aside", {**_LAYER_COLUMNS, "given_srid": "int", "status": "string"}
+)
 PARCELS = ParquetTable(
-    "landuse/parcels", {**_LAYER_COLUMNS, "status": "string", "vertex_count": "int", **BOX_COLUMNS}
+    "landuse/parcels", {**SET_ASIDE.columns, "vertex_count": "int", **BOX_COLUMNS}
 )
-SET_ASIDE = ParquetTable("landuse/set_aside", {**_LAYER_COLUMNS, "status": "string"})
 REPAIRED_LAYERS = MapLayers("landuse/repaired", _LAYER_COLUMNS)
 REPAIRED_COUNTS = CsvFiles("landuse/repaired_counts", _COUNT_COLUMNS)
 SCREENED_PARCELS = ParquetTable(
@@ -56,9 +58,8 @@ PUBLISHED_DOCUMENTS = MapDocuments("serving/map_documents", _LAYER_COLUMNS)
 def _with_soundness(parcels: DataFrame, shape: str) -> DataFrame:
     """Add ``tidy``, the tidied ``shape``, and whether all its rings are ``sound``."""
     sound = rings_are_simple("tidy") & expr(geometry.rings_are_complete("tidy"))
-    return parcels.selectExpr("*", f"{once(geometry.tidy_rings(shape))} AS tidy").withColumn(
-        "sound", explode(array(sound))
-    )
+    tidied = parcels.selectExpr("*", f"{once(geometry.tidy_rings(shape))} AS tidy")
+    return tidied.withColumn("sound", sound).withColumn("sound", expr(once("sound")))
 
 
 def screen_parcels(land_use: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def repair_parcels(land_use: DataFrame) -> DataFrame:
         "state_label",
         "landuse",
         "coalesce(tidy, geom) AS geom",
+        "srid AS given_srid",
         f"CASE WHEN {geometry.vertex_count('geom')} = 0 THEN 'empty'"
         " WHEN tidy IS NULL THEN 'bad_srid' WHEN sound THEN 'kept' ELSE 'invalid' END AS status",
         f"{geometry.vertex_count('tidy')} AS vertex_count",

@@ -99,13 +99,14 @@ def test_assignment_equals_choosing_in_turn(spark, monkeypatch, limit):
     assert_rows(granted.select("item", "turn"), taken.items())
 
 
-def test_merge_overlapping_against_a_sweep(spark):
+@pytest.mark.parametrize("unit", [timedelta(hours=1), timedelta(seconds=150)], ids=str)
+def test_merge_overlapping_against_a_sweep(spark, unit):
     rng = random.Random(4)
     spans = []
     for _ in range(900):
-        start = datetime(2018, 10, 1) + timedelta(hours=2 * rng.randrange(2500))
-        hours = rng.choice([0, 0, 2, 2, 4, 6, 24, 24, 100])
-        spans.append((rng.choice("aaab"), start, start + timedelta(hours=hours), rng.randint(1, 3)))
+        start = datetime(2018, 10, 1) + 2 * rng.randrange(2500) * unit
+        length = rng.choice([0, 0, 2, 2, 4, 6, 24, 24, 100]) * unit
+        spans.append((rng.choice("aaab"), start, start + length, rng.randint(1, 3)))
     merged = []
     for key, start, end, weight in sorted(spans):
         if merged and merged[-1][0] == key and start <= merged[-1][2]:
