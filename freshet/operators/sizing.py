@@ -77,23 +77,30 @@ def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list[st
     return scattered.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def by_key(df: DataFrame, key: str) -> DataFrame:
     """Partition by a key without hot values, ahead of work that outweighs the rows' size.
 
     Adaptive execution goes by size alone, and would leave a small table to a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if is_small(df) else df.repartition(key)
+    return df.repartition(_cores(df), key) if is_small(df) else df.repartition(key)
 
 
-def by_folder(df: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a folder per value: one file for a small folder, many for a large one."""
-    return by_key(df, column) if is_small(df) else df.hint("rebalance", column)
+def by_folder(df: DataFrame, column: str, row_id: str) -> DataFrame:
+    """Arrange rows for a folder per value: one file for a small folder, many for a large one.
+
+    A small table goes to all cores, since creating its folders takes longer than filling them.
+    """
+    if is_small(df):
+        return df.repartitionByRange(_cores(df), column, row_id)
+    return df.hint("rebalance", column)
 
 
-def spread(df: DataFrame, unique_key: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Share a small scan among the cores ahead of costly per-row work; leave a large one alone."""
-    size = stored_bytes(df)
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    size, cores = stored_bytes(df), _cores(df)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return df.repartition(tasks, unique_key) if tasks > 1 and size < _MAX_TASK_BYTES * cores else df
+    return df.repartition(tasks) if tasks > 1 and size < _MAX_TASK_BYTES * cores else df

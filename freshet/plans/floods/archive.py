@@ -8,6 +8,7 @@ from pyspark.sql.functions import expr
 from freshet.functions.expressions import recode
 from freshet.functions.text import contains_ignoring_case, title_case
 from freshet.functions.times import parse_date
+from freshet.operators.sizing import spread
 from freshet.plans.states import monitored_lookup, with_holding_states
 from freshet.reporting import Tally
 from freshet.settings import COUNTRY
@@ -42,7 +43,8 @@ HAS_COORDINATES = "lon IS NOT NULL AND lat IS NOT NULL"
 
 def located_records(archive: DataFrame, states: DataFrame) -> DataFrame:
     """The country's records, once for each state that holds them or else once as 'Unknown'."""
-    return with_holding_states(archive.where(IN_COUNTRY), "lon", "lat", states).selectExpr(
+    records = spread(archive.where(IN_COUNTRY))
+    return with_holding_states(records, "lon", "lat", states).selectExpr(
         "archive_id",
         f"{parse_date('began')} AS event_date",
         "country",

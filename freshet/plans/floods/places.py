@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import broadcast_if_small, spread
 from freshet.plans.states import with_holding_states
 from freshet.workspace import Workspace
 
 
 def _held_places(ws: Workspace) -> DataFrame:
-    return with_holding_states(ws.table("gazetteer"), "longitude", "latitude", ws.table("states"))
+    places = spread(ws.table("gazetteer"))
+    return with_holding_states(places, "longitude", "latitude", ws.table("states"))
 
 
 def locate_places(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The hand-kept log of fetched scenes, and the metadata table made from it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,10 @@ def parse_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_listings(parsed: DataFrame) -> DataFrame:
+def first_listings(parsed: DataFrame, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
     """Each image's first line, if that is complete. Later lines never stand in for a broken one."""
-    named = parsed.where("image_id IS NOT NULL").select(*_RECORD_COLUMNS)
-    firsts = keep_first(named, ["image_id"], ["line_no"])
+    named = parsed.where("image_id IS NOT NULL").drop("csv_line", "status")
+    firsts = keep_first(named, ["image_id"], order_by)
     return firsts.where("time_start IS NOT NULL AND region IS NOT NULL")
 
 

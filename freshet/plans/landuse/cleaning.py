@@ -1,4 +1,4 @@
-"""Screening and repairing mapped parcels. Each parcel is checked where it is read, unshuffled."""
+"""Screening and repairing mapped parcels. Each is checked alone, which needs no shuffle."""
 
 import logging
 from collections.abc import Sequence
@@ -89,7 +89,7 @@ def repair_parcels(land_use: DataFrame) -> DataFrame:
 
 
 def _store_parcels(ws: Workspace) -> DataFrame:
-    return ws.write(PARCELS, repair_parcels(spread(ws.table("land_use"), "feature_id")))
+    return ws.write(PARCELS, repair_parcels(spread(ws.table("land_use"))))
 
 
 def repaired_parcels(ws: Workspace, status: str = "kept") -> DataFrame:
@@ -101,7 +101,7 @@ def repaired_parcels(ws: Workspace, status: str = "kept") -> DataFrame:
 def valid_parcels_of(ws: Workspace, state: str) -> DataFrame:
     """The parcels filed under one state that are valid after repair. No others are looked at."""
     filed = ws.table("land_use").where(f"state_label = {literal(state.lower())}")
-    return repair_parcels(filed).where("status = 'kept'")
+    return repair_parcels(spread(filed)).where("status = 'kept'")
 
 
 def _counts_by_state(parcels: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def screen_land_use(
 ) -> DataFrame:
     """Write the parcels that are valid as they stand, and verify the files state by state."""
     ws = Workspace(spark, input_dir, output_dir)
-    parcels = ws.write(SCREENED_PARCELS, screen_parcels(spread(ws.table("land_use"), "feature_id")))
+    parcels = ws.write(SCREENED_PARCELS, screen_parcels(spread(ws.table("land_use"))))
     written = (
         ws.write(SCREENED_LAYERS, parcels.where("status = 'kept'"))
         .groupBy("state_label")

@@ -3,11 +3,12 @@
 Which rows are test rows depends on Spark's hash function, so ``split`` is left out throughout.
 """
 
-from freshet.plans.floods.sql import EVENTS, GEOCODED_REPORTS
+from freshet.plans.floods.sql import EVENT_WEATHER, EVENTS, GEOCODED_REPORTS
 from freshet.plans.imagery.sql import IMAGE_METADATA, WEEKLY_FEATURES
 from freshet.plans.landuse.sql import UPDATED_AREAS
 from freshet.plans.weather.sql import (
     CITY_MEANS,
+    DAILY_WEATHER,
     FILLED_AND_SCALED,
     PLACED_READINGS,
     WINDOW_FEATURES,
@@ -108,6 +109,18 @@ SELECT table_name, column_name, expected_type, if(ok, expected_type, NULL) AS ac
 FROM findings
 """
 
+HELD_OUT_DAYS = f"""
+SELECT state_name, obs_date, (location IS NOT NULL)::INT AS flood_risk
+FROM ({DAILY_WEATHER}) JOIN states ON place = state_name AND monitored
+LEFT JOIN ({EVENTS}) ON location = place AND event_date = obs_date
+WHERE year(obs_date) IN (2022, 2023)
+"""
+
+HELD_OUT_FLOODS = f"""
+SELECT event_date, location, (severity = 'High')::INT AS is_high FROM ({EVENT_WEATHER})
+WHERE year(event_date) IN (2022, 2023) AND reading_count > 0 AND severity != 'Unknown'
+"""
+
 STORE_SAMPLES = f"""
 WITH stored(table_name, place, sample_id, sample_label) AS (
     SELECT 'land_use', feature_id, feature_id::VARCHAR, landuse FROM land_use

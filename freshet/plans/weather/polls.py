@@ -11,6 +11,7 @@ from pyspark.sql.functions import expr
 from freshet.functions.expressions import once
 from freshet.functions.times import whole_second
 from freshet.operators.keys import keep_last
+from freshet.operators.sizing import spread
 from freshet.plans.states import monitored_lookup
 from freshet.reporting import Tally
 from freshet.settings import COUNTRY_CODE, MEASURE_COLUMNS, MEASURES
@@ -93,7 +94,7 @@ def collect_snapshot(
 ) -> DataFrame:
     """Replace the snapshot of current conditions: the latest reading of every polled city."""
     ws = Workspace(spark, input_dir, output_dir)
-    skipped = _tally_skipped(parse_polls(ws.table("weather_polls")))
+    skipped = _tally_skipped(parse_polls(spread(ws.table("weather_polls"))))
     snapshot = ws.write(SNAPSHOT, latest_conditions(skipped.rows))
     log.info("Polls left out of the snapshot: %s", skipped.values())
     return snapshot
@@ -114,12 +115,10 @@ def append_polls(
     polls = ws.table("weather_polls").where(
         f"fetched_at >= TIMESTAMP_NTZ '{since}' AND fetched_at < TIMESTAMP_NTZ '{before}'"
     )
-    skipped = _tally_skipped(state_polls(polls, ws.table("states")))
+    skipped = _tally_skipped(state_polls(spread(polls), ws.table("states")))
     readings = skipped.rows.where("status = 'good'").select(*POLL_LOG.columns).distinct()
-    if ws.has(POLL_LOG):
-        logged = POLL_LOG.read_months(spark, ws.path(POLL_LOG), since, before)
-        readings = readings.join(logged, "poll_id", "left_anti")
-    POLL_LOG.append(readings, ws.path(POLL_LOG))
+    logged = POLL_LOG.read_months(spark, ws.path(POLL_LOG), since, before)
+    POLL_LOG.append(readings.join(logged, "poll_id", "left_anti"), ws.path(POLL_LOG))
     log.info("Polls left out of the log: %s", skipped.values())
     return ws.read(POLL_LOG)
 
@@ -141,7 +140,7 @@ def report_poll_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each day's distinct polls by outcome, to tell a service outage from a bad request."""
     ws = Workspace(spark, input_dir)
     return (
-        state_polls(ws.table("weather_polls"), ws.table("states"))
+        state_polls(spread(ws.table("weather_polls")), ws.table("states"))
         .groupBy(expr("CAST(fetched_at AS DATE) AS fetch_date"), "status")
         .agg(expr("count(DISTINCT poll_id) AS poll_count"), expr("count(*) AS delivery_count"))
     )

@@ -161,10 +161,10 @@ def _overwrite_layers(rows: DataFrame, text: str, path: str, layer: str, **optio
     )
 
 
-def write_feature_lines(features: DataFrame, path: str, layer: str) -> None:
+def write_feature_lines(features: DataFrame, path: str, layer: str, feature_id: str) -> None:
     """Overwrite ``path`` with the features by the column ``layer``, one per line."""
     feature = _feature_json([name for name in features.columns if name not in ("geom", layer)])
-    _overwrite_layers(by_folder(features, layer), feature, path, layer)
+    _overwrite_layers(by_folder(features, layer, feature_id), feature, path, layer)
 
 
 def write_documents(features: DataFrame, path: str, layer: str, feature_id: str) -> None:

@@ -108,6 +108,8 @@ class CsvLog(CsvFiles):
 
     def read_months(self, spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
         """The rows of the months from that of ``first`` to that of ``last``. No others are read."""
+        if not files.exists(spark, path):
+            return self._no_rows(spark)
         rows = CsvFiles(self.name, {**self.columns, "month": "date"}).read(spark, path)
         wanted = f"month BETWEEN {literal(first.replace(day=1))} AND {literal(last)}"
         return rows.where(wanted).drop("month")
@@ -143,7 +145,7 @@ class MapLayers(Output):
         return geojson.read_feature_lines(spark, path, self.columns, "state_label")
 
     def write(self, df: DataFrame, path: str) -> None:
-        geojson.write_feature_lines(self._declared(df), path, "state_label")
+        geojson.write_feature_lines(self._declared(df), path, "state_label", "feature_id")
 
 
 class MapDocuments(Output):

@@ -1,7 +1,7 @@
 """The weekly image counts, kept current from the lines added to the log.
 
 Spark's state holds each image's first line, so a batch costs only as much as its own lines. The
-log grows at its end: files must land in the order of their line numbers.
+log is expected to land in order. Should it not, an image counts by the line that landed first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +15,30 @@ from freshet.streaming.runner import run_stream
 from freshet.workspace import Workspace
 
 RUNNING_COUNTS = KeyedTable(
-    "imagery/running_counts", {**COUNT_COLUMNS, "counted_to": "bigint"}, keys=REGION_WEEK
+    "imagery/running_counts", {**COUNT_COLUMNS, "last_batch": "bigint"}, keys=REGION_WEEK
 )
 
 
-def add_to_counts(counts: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows of ``counts`` that these first listings add to, or create.
+def new_images(lines: DataFrame) -> DataFrame:
+    """A stream of first listings, each in the one batch that brought it.
 
-    Each count remembers the last line it took in. That rules out both the first line of an image
-    that was merely listed again and the lines of a repeated batch.
+    In a stream, ``current_timestamp`` is the time of the batch, which Spark keeps when it repeats
+    one. A first line that bears another time belongs to an image that was merely listed again.
     """
+    stamped = parse_log(lines).withColumn("landed", expr("current_timestamp()"))
+    return first_listings(stamped, ["landed", "line_no"]).where("landed = current_timestamp()")
+
+
+def add_to_counts(counts: DataFrame, images: DataFrame, batch: int) -> DataFrame:
+    """The rows of ``counts`` that a batch's images add to, unless they have taken it in already."""
+    added = with_week(images).groupBy(*REGION_WEEK).agg(expr("count(*) AS added"))
     return (
-        counts.join(with_week(listings), list(REGION_WEEK), "right")
-        .where("counted_to IS NULL OR line_no > counted_to")
-        .groupBy(*REGION_WEEK)
-        .agg(
-            expr("coalesce(max(image_count), 0) + count(*) AS image_count"),
-            expr("max(line_no) AS counted_to"),
+        added.join(counts, list(REGION_WEEK), "left")
+        .where(f"last_batch IS NULL OR last_batch < {batch}")
+        .selectExpr(
+            *REGION_WEEK,
+            "coalesce(image_count, 0) + added AS image_count",
+            f"{batch} AS last_batch",
         )
     )
 
@@ -48,8 +55,8 @@ def follow_image_log(
     # The files of one delivery are in no particular order, so they must share a batch.
     lines = stream_table(spark, landing_dir or input_dir, "image_log", max_files_per_batch=None)
 
-    def store(listings: DataFrame, _number: int) -> None:
-        ws.upsert(RUNNING_COUNTS, add_to_counts(ws.read(RUNNING_COUNTS), listings))
+    def store(images: DataFrame, number: int) -> None:
+        ws.upsert(RUNNING_COUNTS, add_to_counts(ws.read(RUNNING_COUNTS), images, number))
 
-    run_stream(ws, first_listings(parse_log(lines)), RUNNING_COUNTS, store, interval)
+    run_stream(ws, new_images(lines), RUNNING_COUNTS, store, interval)
     return ws.read(RUNNING_COUNTS).select(*COUNT_COLUMNS)

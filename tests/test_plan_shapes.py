@@ -2,7 +2,7 @@
 
 import re
 
-from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, splittable
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_folder, splittable
 from freshet.operators.untangle import rebuild_even_odd
 from freshet.plans import floods, weather
 from freshet.plans.landuse.cleaning import repair_parcels
@@ -61,6 +61,13 @@ def test_lookups_beyond_the_limit_are_not_broadcast(spark, no_broadcasts):
         assert "Broadcast" not in final_plan(places.join(lookup, "admin1_code"))
 
 
+def test_a_crowded_folder_is_written_by_several_tasks(spark):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 10 > 0, 0, id) AS folder")
+    writers = by_folder(rows, "folder", "id").selectExpr("folder", "spark_partition_id() AS task")
+    tasks = writers.where("folder = 0").distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism // 2
+
+
 def test_a_hot_key_is_split_even_if_the_lookup_was_grouped_by_it(spark, no_broadcasts, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")

@@ -17,15 +17,15 @@ EPOCH_WEEK = date(1969, 12, 29)
 
 
 def crash_after(method, job, spark, inputs, output):
-    """Run a stream that stops after storing something, before Spark notes the batch as done."""
-    store = getattr(Workspace, method)
+    """Run a stream that stops after a workspace's ``method``, with its batch still under way."""
+    original = getattr(Workspace, method)
 
-    def store_then_crash(*arguments, **options):
-        store(*arguments, **options)
+    def call_then_crash(*arguments, **options):
+        original(*arguments, **options)
         raise OSError("power cut")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Workspace, method, store_then_crash)
+        patch.setattr(Workspace, method, call_then_crash)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job(spark, inputs.dir, output)
 
@@ -99,6 +99,14 @@ def test_only_an_images_first_line_counts(spark, inputs, output):
     assert_rows(counts, [("North", EPOCH_WEEK, 2), ("East", EPOCH_WEEK, 1)])
 
 
+def test_an_image_that_lands_out_of_order_or_in_a_failed_batch_is_counted(spark, inputs, output):
+    inputs.add("image_log", [(9, "A,1,North")])
+    streaming.follow_image_log(spark, inputs.dir, output)
+    inputs.add("image_log", [(1, "B,1,North"), (2, "A,1,North")])
+    crash_after("read", streaming.follow_image_log, spark, inputs, output)
+    assert_rows(streaming.follow_image_log(spark, inputs.dir, output), [("North", EPOCH_WEEK, 2)])
+
+
 def test_a_late_report_displaces_a_later_one_but_never_the_archive(spark, inputs, output):
     small_country(inputs)
     inputs.add("gazetteer", [("2", "Alpha Town", None, None, "01")])

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from freshet.plans import training
+from freshet.plans import floods, training
 from freshet.plans.training import sql
 from freshet.plans.training.features import FEATURE_SOURCES, FEATURE_TABLE
 from freshet.plans.training.models import HELD_OUT_FROM, described_days, score_held_out
@@ -65,6 +65,24 @@ def test_without_a_weather_table_the_fill_values_are_used(spark, inputs, caplog)
     assert "no weather table" in caplog.text
 
 
+def test_undated_and_early_events_are_left_out_of_every_split(spark, inputs, output):
+    small_country(inputs)
+    inputs.add("flood_archive", [(2, None, "Nigeria", 1, 0), (3, "2013-12-31", "Nigeria", 1, 0)])
+    floods.merge_flood_events(spark, inputs.dir, output)
+    expected = [(date(2020, 1, 1), "Alpha"), (date(2020, 2, 1), "Beta")]
+    jobs = training.split_events, training.build_without_weather, training.scale_on_train_rows
+    for job in jobs:
+        rows = job(spark, inputs.dir, output)
+        assert_rows(rows.select("event_date", "location").distinct(), expected)
+
+
+def test_empty_stores_give_one_blank_row_each(spark, inputs):
+    inputs.add("land_use", [])
+    inputs.add("image_log", [(1, "")])
+    blanks = [(name, 0, 0, None, None) for name in ("land_use", "image_metadata")]
+    assert_rows(training.sample_stores(spark, inputs.dir), blanks)
+
+
 def test_events_only_rows_are_constant(spark, sample, sample_output):
     rows = training.build_without_weather(spark, sample, sample_output)
     assert_matches_sql(rows.select(*rows.columns[:4]), sample, sql.STUDY_EVENTS)
@@ -129,12 +147,23 @@ def test_one_outcome_gives_a_constant_chance(rainy_years, label, first_held_out,
     assert_rows(scored.select("probability").distinct(), [(probability,)])
 
 
-@pytest.mark.parametrize(
-    "job, label, least",
-    [
-        (training.predict_flood_risk, "flood_risk", 0.78),
-        (training.predict_flood_severity, "is_high", 0.65),
-    ],
-)
-def test_held_out_quality_on_the_sample(spark, sample, sample_output, job, label, least):
-    assert area_under_curve(job(spark, sample, sample_output), label) >= least
+def test_flood_risk_on_the_sample(spark, sample, sample_output):
+    scored = training.predict_flood_risk(spark, sample, sample_output)
+    assert_matches_sql(scored.drop("probability"), sample, sql.HELD_OUT_DAYS)
+    assert area_under_curve(scored, "flood_risk") >= 0.78
+
+
+def test_flood_severity_on_the_sample(spark, sample, sample_output):
+    scored = training.predict_flood_severity(spark, sample, sample_output)
+    assert_matches_sql(scored.drop("probability"), sample, sql.HELD_OUT_FLOODS)
+    assert area_under_curve(scored, "is_high") >= 0.65
+
+
+def test_only_graded_floods_with_readings_are_examples(spark, inputs):
+    small_country(inputs)
+    later = {"2022-01-01": "2.0", "2022-01-02": None, "2022-01-03": "2.0", "2024-01-01": "2.0"}
+    records = [(n, day, "Nigeria", 1.5, 0.5, later[day]) for n, day in enumerate(later, 2)]
+    inputs.add("flood_archive", records)
+    inputs.add("weather", [(3, "Alpha", day) for day in later if day != "2022-01-03"])
+    scored = training.predict_flood_severity(spark, inputs.dir)
+    assert_rows(scored, [(date(2022, 1, 1), "Alpha", 1, 0.0)])
