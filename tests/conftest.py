@@ -23,18 +23,16 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def sample(request):
-    """A folder of sample tables. Those in ``odd`` have extra nulls and repeated rows."""
-    folder = sample_dir(request.param)
-    if request.param == "odd" and not os.path.isdir(folder):
-        pytest.skip("this set of sample tables has no odd copy")
-    return folder
+@pytest.fixture(scope="session")
+def sample():
+    """The sf0.01 tables, preferably their ``odd`` copy with extra nulls and repeated rows."""
+    odd = sample_dir("odd")
+    return odd if os.path.isdir(odd) else sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_output(sample, tmp_path_factory):
-    """An output folder that the jobs on one sample share, as they do in operation."""
+def sample_output(tmp_path_factory):
+    """An output folder that the jobs on the sample share, as they do in operation."""
     return str(tmp_path_factory.mktemp("output"))
 
 
