@@ -14,6 +14,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 from tokenizers import Tokenizer
@@ -121,9 +122,16 @@ def _encode_runs(encoder: Callable[[], _Encoder], batches: Iterator[pa.RecordBat
                 bounds = totals.get(place, 0) + bounds_of(counts[own])
                 run[own] = runs.setdefault(place, len(runs))
                 before[own], totals[place] = bounds[:-1], bounds[-1]
-            carried = {name: rows[name] for name in ("doc_id", "place", "partition")}
             yield pa.record_batch(
-                {**carried, "run": run, "before": before, "doc_tokens": counts, "ids": ids}
+                {
+                    "doc_id": rows["doc_id"],
+                    "place": rows["place"],
+                    "partition": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
+                    "run": run,
+                    "before": before,
+                    "doc_tokens": counts,
+                    "ids": ids,
+                }
             )
 
 
@@ -150,7 +158,6 @@ def cut_into_pieces(
         "bigint(doc_id) AS doc_id",
         "make_valid_utf8(coalesce(string(text), '')) AS text",
         f"{order} AS place",
-        "spark_partition_id() AS partition",
     )
     # Stored, so that both passes see the same partitions even if a task has to run again.
     encoded = checkpoint(
