@@ -112,9 +112,12 @@ def _schedule(docs: DataFrame, mixture: Mixture, block_documents: int, seed: int
     cycle = broadcast_if_few(checkpoint(_cycle(spark, quotas)), period)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        turns = blocks.selectExpr("*", f"array({', '.join(map(str, quotas))})[stream] AS quota")
-        placed = turns.selectExpr("*", "block % quota AS turn").join(cycle, ["stream", "turn"], "left")
-        return placed.selectExpr("*", f"block DIV quota * {period} + phase AS slot")
+        return (
+            blocks.selectExpr("*", f"get(array({', '.join(map(str, quotas))}), stream) AS quota")
+            .selectExpr("*", "block % quota AS turn")
+            .join(cycle, ["stream", "turn"], "left")
+            .selectExpr("*", f"block DIV quota * {period} + phase AS slot")
+        )
 
     # A stream is ranked in ranges of the hash, so that a large one is spread over all tasks.
     bits = (_RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
