@@ -145,11 +145,9 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float =
 def run_sql(input_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(input_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+    for path in Path(input_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.execute(sql)
 
 
