@@ -1,6 +1,6 @@
 """The Spark session, the shared scratch folder and concurrent Spark actions."""
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,14 +39,13 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session without that setting falls back to a temporary folder.
+    A session without that setting uses ``_scratch`` in its warehouse, which is shared as well.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="freshet-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            scratch = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or scratch)
     return context.getCheckpointDir()
 
 
