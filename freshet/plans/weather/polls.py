@@ -24,13 +24,11 @@ READING_COLUMNS = {"city": "string", "obs_time": "timestamp_ntz", **MEASURE_COLU
 SNAPSHOT = CsvFiles("weather/snapshot", READING_COLUMNS)
 POLL_LOG = CsvLog("weather/poll_log", {"poll_id": "bigint", **READING_COLUMNS}, "obs_time")
 
-# Spark's parser ignores whatever follows a JSON value, so the payload is read inside an envelope
-# whose last member is reached only if nothing does. ``rain`` may have any shape without harm.
-_ENVELOPE = """concat('{"answer":', payload, ',"whole":true}')"""
-_ENVELOPE_SCHEMA = (
-    "answer struct<main struct<temp double, humidity double>, rain variant>,"
-    " whole boolean, broken string"
-)
+# Spark's parser ignores whatever follows a JSON value, so a payload is read inside these two
+# envelopes. Nothing can follow a value both in an object and in an array: if both envelopes are
+# well-formed, the payload is exactly one value.
+_IN_OBJECT = """concat('{"answer":', answer, '}')"""
+_IN_ARRAY = """concat('{"answer":[', answer, ']}')"""
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'broken')"
@@ -40,23 +38,37 @@ _STRICT_JSON = (
 _PROBLEMS = {
     "no_name": "api_name IS NULL",
     "http_error": "NOT http_status <=> 200",
-    "malformed": "parsed.broken IS NOT NULL OR parsed.whole IS NULL",
-    "no_measures": "parsed.answer.main.temp IS NULL OR parsed.answer.main.humidity IS NULL",
+    "malformed": "NOT well_formed",
+    "no_measures": "temperature IS NULL OR humidity IS NULL",
 }
 
 
+def _read(envelope: str, *fields: str) -> str:
+    """The ``fields`` of an envelope, and ``broken`` if it is malformed or one has another type."""
+    return f"from_json({envelope}, '{', '.join([*fields, 'broken string'])}', {_STRICT_JSON})"
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add the three measures and a ``status``, which is 'good' if they can be used."""
-    answer = f"IF(http_status = 200, {_ENVELOPE}, NULL)"
-    parsed = f"from_json({answer}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON})"
-    last_hour = """try_cast(to_json(try_variant_get(parsed.answer.rain, '$["1h"]')) AS DOUBLE)"""
+    air = _read(_IN_OBJECT, "answer struct<main struct<temp double, humidity double>>")
+    rain = _read(_IN_ARRAY, "answer array<struct<rain struct<`1h` double>>>")
+    # A broken envelope is read again without fields, to tell bad JSON from a field of another type.
+    well_formed = (
+        f"answer IS NOT NULL AND (air.broken IS NULL OR {_read(_IN_OBJECT)}.broken IS NULL)"
+        f" AND (rain.broken IS NULL OR {_read(_IN_ARRAY)}.broken IS NULL)"
+    )
     problems = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _PROBLEMS.items())
-    return polls.selectExpr("*", f"{once(parsed)} AS parsed").selectExpr(
-        "* EXCEPT (parsed)",
-        "parsed.answer.main.temp AS temperature",
-        "parsed.answer.main.humidity AS humidity",
-        f"coalesce({last_hour}, 0) AS precipitation",
-        f"CASE {problems} ELSE 'good' END AS status",
+    return (
+        polls.selectExpr("*", "IF(http_status = 200, payload, NULL) AS answer")
+        .selectExpr("*", f"inline(array(struct({air} AS air, {rain} AS rain)))")
+        .selectExpr(
+            "* EXCEPT (answer, air, rain)",
+            f"{once(well_formed)} AS well_formed",
+            "IF(air.broken IS NULL, air.answer.main.temp, NULL) AS temperature",
+            "IF(air.broken IS NULL, air.answer.main.humidity, NULL) AS humidity",
+            "nvl(IF(rain.broken IS NULL, get(rain.answer, 0).rain.`1h`, NULL), 0) AS precipitation",
+        )
+        .selectExpr("* EXCEPT (well_formed)", f"CASE {problems} ELSE 'good' END AS status")
     )
 
 

@@ -1,5 +1,6 @@
 """The weather jobs on small inputs with known answers."""
 
+import json
 import logging
 import random
 from datetime import date, datetime
@@ -17,29 +18,37 @@ RUN_DATE = date(2025, 7, 1)
 
 def test_only_whole_json_with_numbers_is_a_good_poll(spark, inputs):
     main = '"main":{"temp":21.5,"humidity":80}'
-    # Made-up answers, most of them corrupted on purpose, with the rain that each should give.
-    payloads = {
+    good = f"{{{main}}}"
+    # Made-up answers, most of them corrupted on purpose. The good ones come with their rain.
+    rain = {
         f'{{{main},"rain":{{"1h":0.25}}}}': 0.25,
         f' {{"rain":{{"1h":2}},{main}}}\n': 2.0,
+        f'{{{main},"rain":{{"1h":1,"1h":1}}}}': 1.0,
         f'{{{main},"rain":{{"3h":9}}}}': 0.0,
         f'{{{main},"rain":{{"1h":"3"}}}}': 0.0,
-        f'{{"rain":[1],{main}}}': 0.0,
-        f"{{{main}}} trailing": None,
-        f"{{{main}}}}}": None,
-        f"{{{main}": None,
-        f"[{{{main}}}]": None,
-        f"{{{main}}}".replace('"', "'"): None,
-        '{"main":{"temp":"21.5","humidity":80}}': None,
-        '{"main":{"temp":NaN,"humidity":80}}': None,
-        '{"main":{"temp":null,"humidity":80}}': None,
-        "<html>": None,
-        "": None,
-        None: None,
+        f'{{"rain":[1],{main},"broken":"x"}}': 0.0,
     }
-    inputs.add("weather_polls", [poll(1, payload=payload) for payload in payloads])
-    parsed = parse_polls(Workspace(spark, inputs.dir).table("weather_polls"))
-    rain = parsed.selectExpr("payload", "IF(status = 'good', precipitation, NULL)")
-    assert dict(rain.collect()) == payloads
+    tails = [" trailing", "}", "]", ",", ",1", ',"name":"x"', ',"whole":true} junk', "]}", good]
+    malformed = [good + tail for tail in tails] + [
+        good[:-1],
+        good.replace('"', "'"),
+        good.replace("21.5", "NaN"),
+        '{"main":"n/a"} junk',
+        "<html>",
+        "",
+        None,
+    ]
+    no_measures = [good.replace("21.5", other) for other in ('"21.5"', '"NaN"', "null", "[1]")] + [
+        f"[{good}]",
+        '{"main":"n/a"}',
+        json.dumps(good),
+        "7",
+        "null",
+    ]
+    expected = rain | dict.fromkeys(malformed, "malformed") | dict.fromkeys(no_measures, "no_measures")
+    inputs.add("weather_polls", [poll(1, payload=payload) for payload in expected])
+    parsed = parse_polls(Workspace(spark, inputs.dir).table("weather_polls")).collect()
+    assert {p.payload: p.precipitation if p.status == "good" else p.status for p in parsed} == expected
 
 
 def test_snapshot_takes_the_latest_good_poll_and_reports_the_skipped(spark, inputs, caplog):
