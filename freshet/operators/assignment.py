@@ -1,47 +1,18 @@
 """Handing out items to choosers who pick one after another."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from freshet.operators.keys import without_keys_of
-from freshet.reporting import checkpoint_with_tally
-from freshet.session import checkpoint
-
-# Up to this many wishes are quicker to go through in order than to settle in parallel.
-MAX_WISHES_IN_ORDER = 10_000
-
-
-def _uncontested(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:
-    """The choosers' best remaining wishes that no earlier chooser could still take."""
-    best = wishes.groupBy(turn).min(preference).toDF(turn, preference)
-    earliest = wishes.groupBy(item).min(turn).toDF(item, turn)
-    favourites = wishes.join(best, best.columns, "left_semi")
-    return favourites.join(earliest, earliest.columns, "left_semi")
 
+def assign_in_turn(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:
+    """The wishes granted when choosers, by ascending ``turn``, each take their best free item.
 
-def _grant_in_order(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:
+    A wish is a row with a chooser's ``turn``, an ``item`` and a ``preference``, lowest first. Each
+    choice depends on all before it, so one task goes through the wishes. They should be shortlists
+    of a fixed set of choosers, such as the ten nearest stations of each state.
+    """
     others = [name for name in wishes.columns if name not in (turn, preference)]
     blocked = f"exists(granted, g -> g.{turn} = wish.{turn} OR g.{item} = wish.{item})"
     grant = f"(granted, wish) -> IF({blocked}, granted, concat(array(wish), granted))"
     return wishes.selectExpr(
         f"sort_array(collect_list(struct({turn}, {preference}, {', '.join(others)}))) AS queue"
     ).selectExpr(f"inline(aggregate(queue, slice(queue, 1, 0), {grant}))")
-
-
-def assign_in_turn(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:
-    """The wishes granted when choosers, by ascending ``turn``, each take their best free item.
-
-    A wish is a row with a chooser's ``turn``, an ``item`` and a ``preference``, lowest first.
-    A long list is worked down by joins that settle all uncontested wishes at once; only a
-    remainder of checked size is gone through in one task.
-    """
-    settled = []
-    while True:
-        wishes, left = checkpoint_with_tally(wishes, wishes="count(*)")
-        if left["wishes"] <= MAX_WISHES_IN_ORDER:
-            rest = _grant_in_order(wishes, turn, item, preference)
-            return reduce(DataFrame.unionByName, settled, rest)
-        settled.append(checkpoint(_uncontested(wishes, turn, item, preference)))
-        waiting = without_keys_of(wishes, settled[-1], [turn])
-        wishes = without_keys_of(waiting, settled[-1], [item])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from freshet.functions.times import whole_hour
+from freshet.session import checkpoint
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -30,7 +31,7 @@ def merge_overlapping(spans: DataFrame, key: str) -> DataFrame:
     a weightless span for whatever reaches in from earlier hours. Only the pieces that touch the
     start or end of their hour, at most two in each, are then joined up by key.
     """
-    hour = whole_hour("span_start")
+    spans, hour = checkpoint(spans), whole_hour("span_start")
     reaching_in = (
         spans.groupBy(key, expr(f"{hour} AS hour"))
         .agg(expr("max(span_end) AS last_end"))

@@ -7,21 +7,32 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal
 
+Ranges = dict[str, Sequence[float | None]]
 
-def min_max_scale(
-    df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
-) -> DataFrame:
-    """Scale columns so that their range in ``fit_on``, by default ``df``, becomes 0 to 1.
 
-    Values outside that range aren't clipped. A column that is constant or without values there
-    becomes 0, where Spark ML's scaler would give 0.5. Nulls stay null.
+def count_and_ranges(df: DataFrame, columns: Sequence[str]) -> tuple[int, Ranges]:
+    """The number of rows, and each column's lowest and highest value, from one pass."""
+    rows, *ends = df.selectExpr("count(*)", *(f"array(min({c}), max({c}))" for c in columns)).first()
+    return rows, dict(zip(columns, ends))
+
+
+def scale_by(df: DataFrame, ranges: Ranges) -> DataFrame:
+    """Scale columns so that their ``ranges`` become 0 to 1.
+
+    Values outside a range aren't clipped. A column whose range is a single value or none becomes 0,
+    where Spark ML's scaler would give 0.5. Nulls stay null.
     """
-    fitted = df if fit_on is None else fit_on
-    ranges = fitted.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
 
     def scaled(name: str, low: float | None, high: float | None) -> str:
         if low == high:
             return f"IF({name} IS NULL, NULL, 0D)"
         return f"({name} - {literal(low)}) / {literal(high - low)}"
 
-    return df.withColumns({name: expr(scaled(name, *ends)) for name, ends in zip(columns, ranges)})
+    return df.withColumns({name: expr(scaled(name, *ends)) for name, ends in ranges.items()})
+
+
+def min_max_scale(
+    df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
+) -> DataFrame:
+    """Scale columns by their ranges in ``fit_on``, by default ``df``."""
+    return scale_by(df, count_and_ranges(df if fit_on is None else fit_on, columns)[1])

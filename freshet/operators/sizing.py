@@ -1,12 +1,17 @@
 """Join and partitioning choices that depend on how large a table is."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from freshet.functions.expressions import literal
+from freshet.functions.expressions import literal, quoted
 from freshet.reporting import checkpoint_with_tally
 
+# A broadcast may take this much in compressed files, this much in memory, and this many rows.
 BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_MEMORY = 64 * 2**20
 BROADCAST_LIMIT_ROWS = 1_000_000
 
 # A key with at least this share of the rows is salted. Adaptive execution splits lesser ones.
@@ -47,15 +52,44 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame) -> DataFrame:
     return broadcast(lookup) if is_small(source) else splittable(lookup)
 
 
+def _bytes_in_memory(value: str, kind: DataType) -> str:
+    """About how many bytes a value takes: eight for each number, and the length of each text."""
+    match kind:
+        case StructType():
+            parts = (_bytes_in_memory(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+            return f"({' + '.join(parts)})"
+        case ArrayType():
+            element = _bytes_in_memory("element", kind.elementType)
+            return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {element}), 8L)"
+        case MapType():
+            keys = _bytes_in_memory(f"map_keys({value})", ArrayType(kind.keyType))
+            return f"({keys} + {_bytes_in_memory(f'map_values({value})', ArrayType(kind.valueType))})"
+        case StringType() | BinaryType():
+            return f"(8L + coalesce(octet_length({value}), 0))"
+    return "8L"
+
+
+def measured_lookup(lookup: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``lookup``, to be broadcast if its rows and bytes allow; and take ``aggregates`` of it.
+
+    Beyond the limits the join shuffles, with its hot keys split.
+    """
+    sizes = (_bytes_in_memory(quoted(column.name), column.dataType) for column in lookup.schema)
+    stored, found = checkpoint_with_tally(
+        lookup, _rows="count(*)", _bytes=f"coalesce(sum({' + '.join(sizes)}), 0)", **aggregates
+    )
+    fits = found["_rows"] <= BROADCAST_LIMIT_ROWS and found["_bytes"] <= BROADCAST_LIMIT_MEMORY
+    return broadcast(stored) if fits else splittable(stored), found
+
+
 def broadcast_if_few(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast a narrow ``lookup`` if it has few rows, counting them now unless a bound is given.
+    """Broadcast ``lookup`` if it is small: measured now, or by a bound on its short rows.
 
     For a lookup boiled down from a large table, whose size Spark would learn only after it had
     begun to shuffle the other side. Beyond the limit the join shuffles, with its hot keys split.
     """
     if max_rows is None:
-        lookup, size = checkpoint_with_tally(lookup, row_count="count(*)")
-        max_rows = size["row_count"]
+        return measured_lookup(lookup)[0]
     return broadcast(lookup) if max_rows <= BROADCAST_LIMIT_ROWS else splittable(lookup)
 
 

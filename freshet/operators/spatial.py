@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import once
 from freshet.functions.geometry import Box, edges_enclose, edges_of
-from freshet.operators.sizing import broadcast_if_small, by_key
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_key
 
 # A point is tested only against the border edges in its band of latitude, so bands are thin.
 BAND_DEGREES = 1 / 64
@@ -57,7 +57,7 @@ def with_holders(points: DataFrame, lon: str, lat: str, shapes: DataFrame, name:
         points.selectExpr(
             "*", f"{_cell(lat, BAND_DEGREES)} AS _band", f"{_cell(lon, COLUMN_DEGREES)} AS _column"
         )
-        .join(broadcast_if_small(_border_index(shapes, name), shapes), ["_band", "_column"], "left")
+        .join(broadcast_if_few(_border_index(shapes, name)), ["_band", "_column"], "left")
         .selectExpr(
             "* EXCEPT (_band, _column, _polygons)",
             f"{once(f'coalesce({names}, array())')} AS holders",

@@ -51,16 +51,20 @@ def _nth_smallest(draws: DataFrame, rows: int, n: int) -> tuple[int, int]:
 
 
 def split_exact(
-    df: DataFrame, keys: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
+    df: DataFrame,
+    keys: Sequence[str],
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``split``, 'test' for exactly the given share of the rows, rounded up.
 
     ``keys`` identify a row. The rows with the smallest hashes are the test rows; finding the last
     of them takes a few narrow passes over ``df``, which should therefore be stored. The rows
-    themselves are never shuffled.
+    themselves are never shuffled. Giving their number as ``rows`` saves a pass.
     """
     draw, tiebreak = _hash(keys, seed), _hash(keys, seed, seed)
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     test_rows = math.ceil(rows * test_share)
     if test_rows == 0:
         return _labelled(df, "false")

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from freshet.functions.expressions import literal
 from freshet.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, date_of_millis
 from freshet.plans.floods.events import EVENT_KEY, flood_events, study_events
-from freshet.plans.imagery.scenes import FIRST_SCENE, covering_scenes
+from freshet.plans.imagery.scenes import FIRST_SCENE, distinct_scenes
 from freshet.plans.states import monitored
 from freshet.plans.weather.daily import FILL_VALUES, daily_weather, state_readings, with_obs_date
 from freshet.settings import MEASURES, STUDY_END, STUDY_START
@@ -80,7 +80,7 @@ def find_event_imagery(
     """Count the radar scenes of each event's first week, and tell how soon the first one came."""
     ws = Workspace(spark, input_dir, output_dir)
     scenes = (
-        covering_scenes(ws.table("image_catalogue").distinct(), ws.table("states"))
+        distinct_scenes(ws.table("image_catalogue"), ws.table("states"))
         .groupBy(expr("state_name AS location"), expr(f"{date_of_millis('time_start')} AS day"))
         .agg(expr("count(*) AS scenes"), expr(f"{FIRST_SCENE} AS earliest"))
     )
@@ -125,7 +125,7 @@ def summarise_state_months(
         "avg(precipitation) AS avg_precipitation",
     )
     scenes = monthly(
-        covering_scenes(ws.table("image_catalogue").distinct(), states),
+        distinct_scenes(ws.table("image_catalogue"), states),
         "state_name",
         date_of_millis("time_start"),
         "count(*) AS scene_count",

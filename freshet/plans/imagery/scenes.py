@@ -35,6 +35,12 @@ def covering_scenes(catalogue: DataFrame, states: DataFrame) -> DataFrame:
     return join_overlapping_boxes(scenes, regions)
 
 
+def distinct_scenes(catalogue: DataFrame, states: DataFrame) -> DataFrame:
+    """``covering_scenes`` without repeats. Only the scenes that cover a region are shuffled."""
+    covering = covering_scenes(catalogue, states)
+    return covering.select("state_name", "region", "image_id", "time_start").distinct()
+
+
 def find_first_scenes(
     spark: SparkSession,
     input_dir: str,
@@ -70,7 +76,7 @@ def backfill_weekly_scenes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the first scene, and count all scenes, of every region in every calendar week."""
     ws = Workspace(spark, input_dir)
     return (
-        covering_scenes(ws.table("image_catalogue").distinct(), ws.table("states"))
+        distinct_scenes(ws.table("image_catalogue"), ws.table("states"))
         .groupBy("region", expr(f"{week_of_millis('time_start')} AS week_start_date"))
         .agg(expr("count(*) AS scene_count"), *map(expr, _FIRST_SCENE_COLUMNS))
     )

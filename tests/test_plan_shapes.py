@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
+from freshet.operators import sizing
 from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_folder, splittable
 from freshet.operators.untangle import rebuild_even_odd
 from freshet.plans import floods, weather
+from freshet.plans.imagery.scenes import distinct_scenes
 from freshet.plans.landuse.cleaning import repair_parcels
 from freshet.plans.weather.features import weather_windows
 from freshet.plans.weather.polls import parse_polls
@@ -28,8 +32,10 @@ def test_windows_reduce_to_days_before_anything_is_partitioned_by_city(spark):
 
 
 def test_costly_parsing_is_not_repeated_in_filters(spark):
-    polls = final_plan(parse_polls(table(spark, "weather_polls")).where("status = 'good'"))
-    assert polls.count("from_json") == 1
+    polls = parse_polls(table(spark, "weather_polls"))
+    filtered = final_plan(polls.where("status = 'good'"))
+    assert filtered.count("from_json") == final_plan(polls).count("from_json")
+    assert filtered.count("StructField(temp,") == 1
     assert final_plan(weather_windows(table(spark, "weather"))).count("RLIKE") == 1
 
 
@@ -43,10 +49,9 @@ def test_untangling_shuffles_once(spark):
     assert shuffles(final_plan(rebuild_even_odd(table(spark, "land_use"), "feature_id"))) == 1
 
 
-def test_locating_points_shuffles_only_the_borders(spark):
+def test_located_points_are_not_shuffled(spark):
     plan = final_plan(floods.locate_places(spark, sample_dir("sf0.001")))
-    assert shuffles(plan) == 1
-    assert "hashpartitioning(_band" in plan and "BroadcastHashJoin" in plan
+    assert shuffles(plan) == 0 and "BroadcastHashJoin" in plan
 
 
 def test_nearest_stations_are_cut_to_ten_before_the_shuffle(spark):
@@ -61,6 +66,21 @@ def test_lookups_beyond_the_limit_are_not_broadcast(spark, no_broadcasts):
         assert "Broadcast" not in final_plan(places.join(lookup, "admin1_code"))
 
 
+@pytest.mark.parametrize("value", ["text", "array(struct(text))", "map(1, array(text))"])
+def test_few_rows_of_many_bytes_are_not_broadcast(spark, configure, monkeypatch, value):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_MEMORY", 1000)
+    for length, expected in ((10, True), (600, False)):
+        lookup = spark.range(2).selectExpr("id", f"repeat('x', {length}) AS text")
+        joined = spark.range(9).join(broadcast_if_few(lookup.selectExpr("id", f"{value} AS v")), "id")
+        assert ("Broadcast" in final_plan(joined)) == expected
+
+
+def test_only_covering_scenes_are_shuffled(spark):
+    plan = final_plan(distinct_scenes(table(spark, "image_catalogue"), table(spark, "states")))
+    assert shuffles(plan) == 1 and plan.index("Exchange hash") < plan.index("BroadcastHashJoin")
+
+
 def test_a_crowded_folder_is_written_by_several_tasks(spark):
     rows = spark.range(9000).selectExpr("id", "IF(id % 10 > 0, 0, id) AS folder")
     writers = by_folder(rows, "folder", "id").selectExpr("folder", "spark_partition_id() AS task")
