@@ -24,8 +24,12 @@ def _headline(documented: object) -> str:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+        return
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         default=argparse.SUPPRESS,

@@ -1,20 +1,20 @@
-"""Between long tables and wide tables with a column per label."""
+"""Between long tables and wide ones, whose cells are columns or the entries of a map.
+
+Spark plans a map in the same time whatever its size, so a table with thousands of labels is best
+kept as maps, and spread into columns only as it is written.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import literal, quoted
 
-MAX_WIDE_COLUMNS = 10_000
-
 
 def distinct_labels(df: DataFrame, label: str) -> list[str]:
-    """The sorted values of a column that are to become column names; an error if too many."""
-    rows = df.select(label).dropna().distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(rows) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{label} has over {MAX_WIDE_COLUMNS} values, too many for a wide table")
-    return sorted(row[0] for row in rows)
+    """The sorted values of a column that are to become column names."""
+    return sorted(row[0] for row in df.select(label).dropna().distinct().collect())
 
 
 def pivot_sums(
@@ -28,17 +28,31 @@ def pivot_sums(
     return named.groupBy(key).pivot(label, names).sum(value).fillna(0)
 
 
-def unpivot_prefixed(df: DataFrame, key: str, prefix: str, label: str, value: str) -> DataFrame:
-    """The inverse of ``pivot_sums``, without repeated rows.
-
-    Rows are deduplicated while still wide, so only the distinct ones are multiplied.
-    """
-    names = [quoted(name) for name in df.columns if name.startswith(prefix)]
-    if not names:
-        return df.limit(0).selectExpr(key, f"string(NULL) AS {label}", f"double(NULL) AS {value}")
-    return (
-        df.select(key, *names)
-        .distinct()
-        .unpivot(key, names, label, value)
-        .selectExpr(key, f"substr({label}, {len(prefix) + 1}) AS {label}", value)
-    )
+def pivot_to_map(df: DataFrame, key: str, label: str, value: str) -> DataFrame:
+    """One row per key, in which ``value`` maps each of the key's labels to its sum."""
+    sums = df.dropna(subset=label).groupBy(key, label).agg(expr(f"sum({value}) AS {value}"))
+    cells = f"map_from_entries(collect_list(struct({label}, {value})))"
+    return sums.groupBy(key).agg(expr(f"{cells} AS {value}"))
+
+
+def zero_filled(cells: str, labels: Sequence[str]) -> str:
+    """A map of sums, or a null, with 0 for each of ``labels`` that has no value."""
+    listed = f"CAST(array({', '.join(map(literal, labels))}) AS ARRAY<STRING>)"
+    zeros = f"map_from_arrays({listed}, array_repeat(0, {len(labels)}))"
+    return f"map_zip_with({zeros}, coalesce({cells}, map()), (k, zero, sum) -> coalesce(sum, zero))"
+
+
+def in_label_order(cells: str) -> str:
+    """The values of a map, as an array in the order of its sorted labels."""
+    return f"sort_array(map_entries({cells})).value"
+
+
+def spread_out(values: str, labels: Sequence[str], prefix: str) -> dict[str, str]:
+    """By column name, the select items that spread an array over a column for each label."""
+    names = (prefix + label for label in labels)
+    return {name: f"{values}[{n}] AS {quoted(name)}" for n, name in enumerate(names)}
+
+
+def unpivot_map(df: DataFrame, key: str, label: str, value: str) -> DataFrame:
+    """The inverse of ``pivot_to_map``."""
+    return df.selectExpr(key, f"explode({value}) AS ({label}, {value})")

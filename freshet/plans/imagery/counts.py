@@ -12,6 +12,7 @@ from freshet.operators.keys import keep_first, require_unique
 from freshet.operators.reshape import pivot_sums
 from freshet.operators.sizing import splittable
 from freshet.plans.imagery.metadata import first_listings, parse_log
+from freshet.session import checkpoint
 from freshet.settings import DEFAULT_RUN_DATE
 from freshet.sources.keyed import KeyedTable
 from freshet.workspace import Workspace
@@ -45,19 +46,24 @@ def update_image_features(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    retire_outdated: bool = False,
 ) -> DataFrame:
-    """Count the distinct images per region and week, and upsert the counts into their table."""
+    """Count the distinct images per region and week, and upsert the counts into their table.
+
+    A late line can move an image elsewhere. With ``retire_outdated``, counts that the log no
+    longer gives are dropped.
+    """
     ws = Workspace(spark, input_dir, output_dir)
     counts = weekly_counts(ws.table("image_log"))
-    ws.upsert(IMAGE_FEATURES, counts.withColumn("feature_date", expr(literal(run_date))))
-    ws.compact(IMAGE_FEATURES)
-    return ws.read(IMAGE_FEATURES)
+    store = ws.write if retire_outdated else ws.merge
+    return store(IMAGE_FEATURES, counts.withColumn("feature_date", expr(literal(run_date))))
 
 
 def count_shared_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count an image for every region that lists it, and tell how many of them are shared."""
     good = parse_log(Workspace(spark, input_dir).table("image_log")).where("status = 'good'")
-    listings = keep_first(good.drop("csv_line", "status"), ["image_id", "region"], ["line_no"])
+    firsts = keep_first(good.drop("csv_line", "status"), ["image_id", "region"], ["line_no"])
+    listings = checkpoint(firsts.drop("line_no"))
     shared = listings.groupBy("image_id").agg(expr("count(*) AS regions")).where("regions > 1")
     return (
         with_week(listings)

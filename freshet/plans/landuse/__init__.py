@@ -16,6 +16,7 @@ from freshet.plans.landuse.cleaning import (
     select_parcels_in_box,
     untangle_invalid_parcels,
 )
+from freshet.plans.landuse.state_files import refresh_areas_from_files
 
 __all__ = [
     "export_map_documents",
@@ -24,6 +25,7 @@ __all__ = [
     "measure_flood_exposure",
     "measure_parcels",
     "pivot_areas",
+    "refresh_areas_from_files",
     "repair_land_use",
     "screen_land_use",
     "select_parcels_in_box",

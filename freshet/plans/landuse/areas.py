@@ -14,7 +14,7 @@ from freshet.operators.proximity import nearest_site
 from freshet.operators.reshape import pivot_sums
 from freshet.operators.sizing import broadcast_if_few
 from freshet.plans.floods.archive import IN_COUNTRY
-from freshet.plans.landuse.cleaning import repaired_parcels
+from freshet.plans.landuse.cleaning import repaired_parcels, stored_parcels, with_rescued
 from freshet.plans.states import with_holding_states
 from freshet.reporting import Tally
 from freshet.sources.keyed import KeyedTable
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 EXPOSURE_RADIUS_KM = 1.0
 
+STATE_AND_TYPE = ["state_label", "landuse"]
+
 SOCIOECONOMIC = KeyedTable(
     "landuse/socioeconomic", INPUT_TABLES["socioeconomic"], keys=("state_name", "landuse_type")
 )
@@ -65,25 +67,31 @@ def with_area(parcels: DataFrame) -> DataFrame:
     )
 
 
-def areas_by_type(parcels: DataFrame) -> DataFrame:
-    """The number and total area of the parcels of each state and type."""
-    return (
-        with_area(parcels)
-        .where("landuse IS NOT NULL")
-        .groupBy("state_label", "landuse")
-        .agg(expr("count(*) AS feature_count"), expr("sum(area_sqm) AS area_sqm"))
-    )
+def areas_by_type(parcels: DataFrame, *aggregates: str) -> DataFrame:
+    """The number, total area and further ``aggregates`` of each state's parcels of each type."""
+    figures = ("count(*) AS feature_count", "sum(area_sqm) AS area_sqm", *aggregates)
+    typed = with_area(parcels).where("landuse IS NOT NULL")
+    return typed.groupBy(*STATE_AND_TYPE).agg(*map(expr, figures))
 
 
-def with_measured_areas(socioeconomic: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The same rows, with ``area_sqm`` replaced wherever parcels of that state and type exist."""
-    rows = socioeconomic.selectExpr(
+def with_parcel_keys(socioeconomic: DataFrame) -> DataFrame:
+    """Add the ``state_label`` and ``landuse`` by which a row's parcels go."""
+    return socioeconomic.selectExpr(
         "*", "lower(state_name) AS state_label", "landuse_type AS landuse"
     )
-    updated = update_matching(rows, areas_by_type(parcels), ["state_label", "landuse"], "area_sqm")
+
+
+def with_measured_areas(socioeconomic: DataFrame, totals: DataFrame) -> DataFrame:
+    """The same rows, with ``area_sqm`` replaced wherever their state and type have a total."""
+    updated = update_matching(with_parcel_keys(socioeconomic), totals, STATE_AND_TYPE, "area_sqm")
     return updated.select(*SOCIOECONOMIC.columns)
 
 
+def current_areas(ws: Workspace) -> DataFrame:
+    """The stored copy of the socioeconomic table, or the input until there is one."""
+    return ws.read(SOCIOECONOMIC) if ws.has(SOCIOECONOMIC) else ws.table("socioeconomic")
+
+
 def area_cells(socioeconomic: DataFrame) -> DataFrame:
     """The areas by lower-cased ``location`` and type ``label``; an error if a cell has two."""
     cells = socioeconomic.selectExpr(
@@ -106,17 +114,19 @@ def total_areas(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return areas_by_type(repaired_parcels(Workspace(spark, input_dir, output_dir)))
 
 
-def update_areas(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_areas(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rescue: bool = False
+) -> DataFrame:
     """Put measured areas into the stored copy of the socioeconomic table, all at once.
 
-    Rows without parcels keep their estimate, and no row is added.
+    Rows without parcels keep their estimate, and no row is added. With ``rescue``, parcels that
+    cross themselves are rebuilt and count too.
     """
     ws = Workspace(spark, input_dir, output_dir)
-    current = ws.read(SOCIOECONOMIC) if ws.has(SOCIOECONOMIC) else ws.table("socioeconomic")
-    parcels = repaired_parcels(ws)
+    parcels = with_rescued(stored_parcels(ws)) if rescue else repaired_parcels(ws)
     mapped = parcels.select("state_label").distinct()
     updated = Tally(
-        with_measured_areas(current, parcels).join(
+        with_measured_areas(current_areas(ws), areas_by_type(parcels)).join(
             mapped, expr("lower(state_name) = state_label"), "left"
         ),
         unmapped="sort_array(collect_set(IF(state_label IS NULL, state_name, NULL)))",

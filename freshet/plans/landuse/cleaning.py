@@ -76,9 +76,7 @@ def screen_parcels(land_use: DataFrame) -> DataFrame:
 def repair_parcels(land_use: DataFrame) -> DataFrame:
     """The parcels in degrees with tidy rings, their bounds, and a ``status`` after that repair."""
     return _with_soundness(land_use, to_degrees("geom", "srid")).selectExpr(
-        "feature_id",
-        "state_label",
-        "landuse",
+        "* EXCEPT (geom, srid, tidy, sound)",
         "coalesce(tidy, geom) AS geom",
         "srid AS given_srid",
         f"CASE WHEN {geometry.vertex_count('geom')} = 0 THEN 'empty'"
@@ -88,14 +86,31 @@ def repair_parcels(land_use: DataFrame) -> DataFrame:
     )
 
 
+def with_rescued(repaired: DataFrame) -> DataFrame:
+    """The kept of the stored ``repaired`` parcels, and as 'rebuilt' the invalid ones with an area."""
+    invalid = repaired.where("status = 'invalid'")
+    shapes = rebuild_even_odd(invalid, "feature_id").selectExpr(
+        "*",
+        "'rebuilt' AS status",
+        f"{geometry.vertex_count('geom')} AS vertex_count",
+        *geometry.bounds("geom"),
+    )
+    rescued = invalid.drop(*shapes.columns[1:]).join(shapes, "feature_id")
+    return repaired.where("status = 'kept'").unionByName(checkpoint(rescued))
+
+
 def _store_parcels(ws: Workspace) -> DataFrame:
     return ws.write(PARCELS, repair_parcels(spread(ws.table("land_use"))))
 
 
+def stored_parcels(ws: Workspace) -> DataFrame:
+    """All parcels after repair, which is done first if no job has yet."""
+    return ws.read(PARCELS) if ws.has(PARCELS) else _store_parcels(ws)
+
+
 def repaired_parcels(ws: Workspace, status: str = "kept") -> DataFrame:
-    """The stored repaired parcels of one status, repairing them first if no job has yet."""
-    parcels = ws.read(PARCELS) if ws.has(PARCELS) else _store_parcels(ws)
-    return parcels.where(f"status = {literal(status)}")
+    """The ``stored_parcels`` of one status."""
+    return stored_parcels(ws).where(f"status = {literal(status)}")
 
 
 def valid_parcels_of(ws: Workspace, state: str) -> DataFrame:

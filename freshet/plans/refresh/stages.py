@@ -50,8 +50,8 @@ class Stage(NamedTuple):
 
 def _steps(run_date: date) -> list[list[Stage]]:
     """The stages in order. Those of one step don't depend on each other and run at once."""
-    image_features = partial(update_image_features, run_date=run_date)
-    window_features = partial(update_window_features, run_date=run_date)
+    image_features = partial(update_image_features, run_date=run_date, retire_outdated=True)
+    window_features = partial(update_window_features, run_date=run_date, retire_outdated=True)
     return [
         [
             Stage("flood_archive_extract", extract_archive_floods, [ARCHIVE_FLOODS]),
@@ -105,6 +105,8 @@ def refresh_all(
     A stage is marked once all its writes are done. Starting again with the same output folder and
     date skips the marked stages and redoes the others, so a half-written one is replaced. A failing
     stage fails the run. The run ends with the step that holds the stage ``stop_after``.
+
+    A run on a filled folder retires the windows and counts that late rows have outdated.
     """
     steps = _steps(run_date)
     step_of = {stage.name: number for number, step in enumerate(steps) for stage in step}

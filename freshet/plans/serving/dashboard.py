@@ -5,11 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.expressions import literal
-from freshet.operators.reshape import unpivot_prefixed
-from freshet.plans.imagery.counts import IMAGE_FEATURES, IMAGES_PREFIX, weekly_counts
-from freshet.plans.landuse.areas import AREA_PREFIX, SOCIOECONOMIC, with_measured_areas
+from freshet.operators.reshape import unpivot_map
+from freshet.plans.imagery.counts import IMAGE_FEATURES, weekly_counts
+from freshet.plans.landuse.areas import SOCIOECONOMIC, areas_by_type, with_measured_areas
 from freshet.plans.landuse.cleaning import valid_parcels_of
-from freshet.plans.training.features import FEATURE_SOURCES, stored_feature_table
+from freshet.plans.training.features import FEATURE_SOURCES, stored_features
 from freshet.plans.weather.features import MEAN_COLUMNS, WINDOW_FEATURES, weather_windows
 from freshet.session import checkpoint
 from freshet.sources.outputs import JsonRecords, Output, ParquetTable
@@ -56,14 +56,14 @@ def publish_serving_tables(
 ) -> DataFrame:
     """Rebuild the three narrow serving tables from the wide feature table, and list their cells."""
     ws = Workspace(spark, input_dir, output_dir)
-    wide = stored_feature_table(ws)
-    areas = unpivot_prefixed(wide, "location", AREA_PREFIX, "landuse_type", "area_sqm")
-    weeks = unpivot_prefixed(wide, "location", IMAGES_PREFIX, "week", "image_count")
+    rows, cells = stored_features(ws)
+    areas = unpivot_map(cells, "location", "landuse_type", "area_sqm")
+    weeks = unpivot_map(cells, "location", "week", "image_count")
     ws.write_all(
         {
             SERVED_AREAS: areas,
             SERVED_IMAGES: weeks.selectExpr("*", "replace(week, '_', '-') AS week_start_date"),
-            SERVED_WEATHER: wide.select(*SERVED_WEATHER.columns).distinct(),
+            SERVED_WEATHER: rows.select(*SERVED_WEATHER.columns).distinct(),
         }
     )
     tables = (_cells(ws.read(table), name) for name, table in SERVING_TABLES.items())
@@ -122,9 +122,9 @@ def chart_state(spark: SparkSession, input_dir: str, state: str = "lagos") -> Da
     def of_state(df: DataFrame, name: str) -> DataFrame:
         return df.where(f"lower({name}) = {literal(state.lower())}")
 
-    parcels = checkpoint(valid_parcels_of(ws, state))
+    totals = areas_by_type(checkpoint(valid_parcels_of(ws, state)))
     return chart_points(
-        with_measured_areas(of_state(ws.table("socioeconomic"), "state_name"), parcels),
+        with_measured_areas(of_state(ws.table("socioeconomic"), "state_name"), totals),
         of_state(weekly_counts(ws.table("image_log")), "region"),
         weather_windows(of_state(ws.table("weather"), "city")),
     )

@@ -4,6 +4,7 @@ from freshet.plans.training.checks import check_training_schema, profile_feature
 from freshet.plans.training.features import (
     attach_windows_to_reports,
     merge_climate_features,
+    merge_collected_features,
     merge_features,
 )
 from freshet.plans.training.models import predict_flood_risk, predict_flood_severity
@@ -20,6 +21,7 @@ __all__ = [
     "build_without_weather",
     "check_training_schema",
     "merge_climate_features",
+    "merge_collected_features",
     "merge_features",
     "predict_flood_risk",
     "predict_flood_severity",

@@ -4,14 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.profiles import compare_schema, exact_profile
 from freshet.plans.imagery.metadata import IMAGE_METADATA, init_image_metadata
-from freshet.plans.training.features import FEATURE_TABLE, merge_features, stored_feature_table
+from freshet.plans.training.features import FEATURE_TABLE, merge_features, stored_features
 from freshet.plans.training.table import TRAINING_TABLE
 from freshet.plans.weather.features import MEAN_COLUMNS
+from freshet.sources.outputs import Output
 from freshet.workspace import Workspace
 
 SAMPLE_ROWS = 5
 
-MODEL_SCHEMA = {name: kind for name, kind in FEATURE_TABLE.columns.items() if name != "split"}
+# What a model expects. It is spelt out, so that a change to a table's own columns shows up here.
+MODEL_SCHEMA = {
+    "event_date": "date",
+    "location": "string",
+    "obs_id": "bigint",
+    "country": "string",
+    "severity": "string",
+    "temperature": "double",
+    "humidity": "double",
+    "precipitation": "double",
+    "flood_risk": "int",
+    "area_residential": "double",
+    "area_farmland": "double",
+    "images_2025_06_02": "bigint",
+    "avg_precipitation_7d": "double",
+    "avg_temperature_7d": "double",
+    "avg_humidity_7d": "double",
+    "avg_precipitation_30d": "double",
+}
+
+
+def _as_stored(ws: Workspace, table: Output) -> DataFrame:
+    """A table with the columns and types that its files have, if it has any."""
+    declared = ws.read(table)
+    return ws.spark.read.parquet(ws.path(table)) if declared.inputFiles() else declared
 
 
 def check_training_schema(
@@ -19,8 +44,11 @@ def check_training_schema(
 ) -> DataFrame:
     """Compare the columns of both stored training tables with what a model expects."""
     ws = Workspace(spark, input_dir, output_dir)
-    features = compare_schema(stored_feature_table(ws), MODEL_SCHEMA)
-    base = compare_schema(spark.read.parquet(ws.path(TRAINING_TABLE)), MODEL_SCHEMA)
+    stored_features(ws)
+    base, features = (
+        compare_schema(_as_stored(ws, table), MODEL_SCHEMA)
+        for table in (TRAINING_TABLE, FEATURE_TABLE)
+    )
     return base.selectExpr("'base' AS table_name", "*").unionByName(
         features.selectExpr("'features' AS table_name", "*")
     )

@@ -1,15 +1,27 @@
-"""The main feature table: training rows widened by land use, imagery and weather windows."""
+"""The main feature table: training rows widened by land use, imagery and weather windows.
+
+The table has a column for every land-use type and every counted week, but all rows of a state agree
+in those. So it is stored in two parts: its rows, and each state's cells once. Only the CSV exports
+repeat the cells on every row.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.functions.expressions import quoted
 from freshet.operators.keys import require_unique
-from freshet.operators.reshape import distinct_labels, pivot_sums
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.reshape import (
+    distinct_labels,
+    in_label_order,
+    pivot_to_map,
+    spread_out,
+    zero_filled,
+)
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
 from freshet.plans.floods.reports import geocode_reports
 from freshet.plans.imagery.counts import (
     IMAGE_FEATURES,
@@ -18,7 +30,12 @@ from freshet.plans.imagery.counts import (
     update_image_features,
 )
 from freshet.plans.landuse.areas import AREA_PREFIX, SOCIOECONOMIC, area_cells, update_areas
-from freshet.plans.training.table import TRAINING_TABLE, build_training_table, export_splits
+from freshet.plans.training.table import (
+    ROW_KEY,
+    TRAINING_TABLE,
+    build_training_table,
+    split_exports,
+)
 from freshet.plans.weather.features import (
     MEAN_COLUMNS,
     WINDOW_FEATURES,
@@ -28,8 +45,10 @@ from freshet.plans.weather.features import (
     with_mean_features,
     with_nearest_window,
 )
+from freshet.plans.weather.observations import COLLECTED_READINGS, store_collected_readings
 from freshet.session import checkpoint, run_together
-from freshet.sources.outputs import ParquetTable
+from freshet.settings import DEFAULT_RUN_DATE
+from freshet.sources.outputs import Output, ParquetTable
 from freshet.workspace import Workspace
 
 # The three feature tables, and the job that keeps each one.
@@ -39,28 +58,37 @@ FEATURE_SOURCES = {
     WINDOW_FEATURES: update_window_features,
 }
 
-# The columns that a model can count on. The stored table has one for every type and every week.
+# The cells that a model can count on, which are also stored with the rows.
 _HEADLINE_COLUMNS = {
     "area_residential": "double",
     "area_farmland": "double",
     "images_2025_06_02": "bigint",
 }
-FEATURE_TABLE = ParquetTable(
-    "training/features",
-    {**TRAINING_TABLE.columns, **_HEADLINE_COLUMNS, **dict.fromkeys(MEAN_COLUMNS, "double")},
+FEATURE_TABLE = replace(
+    TRAINING_TABLE,
+    name="training/features",
+    columns={
+        **TRAINING_TABLE.columns,
+        **_HEADLINE_COLUMNS,
+        **dict.fromkeys(MEAN_COLUMNS, "double"),
+    },
+)
+FEATURE_CELLS = ParquetTable(
+    "training/feature_cells",
+    {"location": "string", "area_sqm": "map<string,double>", "image_count": "map<string,bigint>"},
 )
-CLIMATE_FEATURE_TABLE = ParquetTable("training/climate_features", FEATURE_TABLE.columns)
+CLIMATE_FEATURE_TABLE = replace(FEATURE_TABLE, name="training/climate_features")
+CLIMATE_FEATURE_CELLS = replace(FEATURE_CELLS, name="training/climate_feature_cells")
 
 
-def area_columns(areas: DataFrame) -> DataFrame:
-    """A row per ``location`` with a column for every land-use type."""
+def _areas_by_state(areas: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each ``location``'s areas by type, and all types."""
     cells = area_cells(areas)
-    labels = distinct_labels(cells, "label")
-    return pivot_sums(cells, "location", "label", "area_sqm", labels, AREA_PREFIX)
+    return pivot_to_map(cells, "location", "label", "area_sqm"), distinct_labels(cells, "label")
 
 
-def image_columns(counts: DataFrame, states: DataFrame) -> DataFrame:
-    """A row per ``location`` with a column for every week, over the state's and capital's names."""
+def _images_by_state(counts: DataFrame, states: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each ``location``'s images by week, over the state's and capital's names, and all weeks."""
     require_unique(counts, IMAGE_FEATURES.keys, "weekly image counts")
     names = states.selectExpr(
         "lower(state_name) AS location",
@@ -68,8 +96,7 @@ def image_columns(counts: DataFrame, states: DataFrame) -> DataFrame:
     )
     weekly = counts.selectExpr("lower(region) AS region", f"{WEEK_LABEL} AS label", "image_count")
     cells = weekly.join(broadcast_if_small(names, states), "region")
-    labels = distinct_labels(weekly, "label")
-    return pivot_sums(cells, "location", "label", "image_count", labels, IMAGES_PREFIX)
+    return pivot_to_map(cells, "location", "label", "image_count"), distinct_labels(weekly, "label")
 
 
 def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
@@ -78,45 +105,70 @@ def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
     return by_city.join(broadcast_if_small(names, states), expr("lower(city) = name"), "left_semi")
 
 
-def widen(
-    rows: DataFrame,
-    areas: DataFrame,
-    counts: DataFrame,
-    windows: DataFrame,
-    states: DataFrame,
-    add_weather: Callable[[DataFrame, DataFrame], DataFrame] = with_nearest_window,
+def _with_weather(
+    rows: DataFrame, windows: DataFrame, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add all area and image columns, 0 where unknown, and the four weather features.
+    """Add the weather features, and verify that this has gained or lost no row."""
+    merged = add_weather(rows, windows).withColumn("location", expr("lower(location)"))
+    before, after = run_together(rows.sparkSession, rows.count, merged.count)
+    if before != after:
+        raise RuntimeError(f"merging features turned {before} training rows into {after}")
+    return merged
 
-    Raises ``ValueError`` if one of the three feature tables repeats its key.
-    """
-    by_type, by_week, with_weather, _ = run_together(
-        rows.sparkSession,
-        partial(area_columns, areas),
-        partial(image_columns, counts, states),
-        partial(add_weather, rows, _named_like_a_location(windows, states)),
-        partial(require_unique, windows, WINDOW_FEATURES.keys, "weather features"),
+
+def _state_cells(
+    rows: DataFrame, areas: DataFrame, counts: DataFrame, states: DataFrame
+) -> tuple[DataFrame, dict[str, str]]:
+    """One row for each ``location`` of ``rows`` with all its cells, and the cells' select items."""
+    (by_type, types), (by_week, weeks) = run_together(
+        rows.sparkSession, partial(_areas_by_state, areas), partial(_images_by_state, counts, states)
     )
-    added = map(quoted, [*by_type.columns[1:], *by_week.columns[1:]])
-    zero_filled = (f"coalesce({name}, 0) AS {name}" for name in added)
-    return (
-        with_weather.withColumn("location", expr("lower(location)"))
-        .join(broadcast_if_small(by_type, areas), "location", "left")
-        .join(broadcast_if_small(by_week, states), "location", "left")
-        .selectExpr(*rows.columns, *zero_filled, *MEAN_COLUMNS)
+    cells = (
+        rows.selectExpr("lower(location) AS location")
+        .distinct()
+        .join(by_type, "location", "left")
+        .join(by_week, "location", "left")
+        .selectExpr(
+            "location",
+            f"{zero_filled('area_sqm', types)} AS area_sqm",
+            f"{zero_filled('image_count', weeks)} AS image_count",
+        )
+        .selectExpr(
+            "*",
+            f"{in_label_order('area_sqm')} AS areas",
+            f"{in_label_order('image_count')} AS images",
+        )
     )
+    items = spread_out("areas", types, AREA_PREFIX) | spread_out("images", weeks, IMAGES_PREFIX)
+    return broadcast_if_few(cells), items
 
 
 def _store_widened(
-    ws: Workspace, table: ParquetTable, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
+    ws: Workspace,
+    table: Output,
+    cells_table: Output,
+    add_weather: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    rows, *features = ws.need({TRAINING_TABLE: build_training_table, **FEATURE_SOURCES})
-    wide = widen(rows, *features, ws.table("states"), add_weather)
-    stored = ws.write(ParquetTable(table.name, dict(wide.dtypes)), wide)
-    before, after = run_together(ws.spark, rows.count, stored.count)
-    if before != after:
-        raise RuntimeError(f"merging features turned {before} training rows into {after}")
-    export_splits(ws, table.name, stored)
+    """Store both parts and the exports. Nothing is written if a key repeats or a row is lost."""
+    rows, areas, counts, windows = ws.need({TRAINING_TABLE: build_training_table, **FEATURE_SOURCES})
+    states = ws.table("states")
+    _, (cells, items), merged = run_together(
+        ws.spark,
+        partial(require_unique, windows, WINDOW_FEATURES.keys, "weather features"),
+        partial(_state_cells, rows, areas, counts, states),
+        partial(_with_weather, rows, _named_like_a_location(windows, states), add_weather),
+    )
+    wide = merged.join(cells, "location", "left")
+    headlines = (items[name] for name in _HEADLINE_COLUMNS if name in items)
+    narrow = wide.selectExpr(*rows.columns, *headlines, *MEAN_COLUMNS)
+    exported = (*rows.drop("split").columns, *items.values(), *MEAN_COLUMNS)
+    ws.write_all(
+        {
+            replace(table, columns=dict(narrow.dtypes)): narrow,
+            cells_table: cells,
+            **split_exports(table.name, wide, *exported),
+        }
+    )
     return ws.read(table).fillna(0, list(_HEADLINE_COLUMNS))
 
 
@@ -126,7 +178,7 @@ def merge_features(spark: SparkSession, input_dir: str, output_dir: str | None =
     The stored table and its CSV exports have every type and week; the result has the headline ones.
     """
     ws = Workspace(spark, input_dir, output_dir)
-    return _store_widened(ws, FEATURE_TABLE, with_nearest_window)
+    return _store_widened(ws, FEATURE_TABLE, FEATURE_CELLS, with_nearest_window)
 
 
 def merge_climate_features(
@@ -137,14 +189,42 @@ def merge_climate_features(
     A model trained on this table shows how much the dated windows add to knowing the climate.
     """
     ws = Workspace(spark, input_dir, output_dir)
-    return _store_widened(ws, CLIMATE_FEATURE_TABLE, with_mean_features)
+    return _store_widened(ws, CLIMATE_FEATURE_TABLE, CLIMATE_FEATURE_CELLS, with_mean_features)
 
 
-def stored_feature_table(ws: Workspace) -> DataFrame:
-    """The feature table with all the columns it was stored with, merged first if need be."""
-    if not ws.has(FEATURE_TABLE):
+def stored_features(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The rows and the states' cells of the feature table, merged first if need be."""
+    if not (ws.has(FEATURE_TABLE) and ws.has(FEATURE_CELLS)):
         ws.run(merge_features)
-    return ws.spark.read.parquet(ws.path(FEATURE_TABLE))
+    return ws.read(FEATURE_TABLE), ws.read(FEATURE_CELLS)
+
+
+def merge_collected_features(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Build the windows and the feature table from the collectors' readings instead of the store.
+
+    They are written under ``collected`` in the output folder, apart from those of the store. Each
+    row of the result tells the ``source`` and ``obs_time`` of its reading.
+    """
+    shared = Workspace(spark, input_dir, output_dir)
+    readings = store_collected_readings(spark, input_dir, shared.output_dir)
+    folder = shared.path(COLLECTED_READINGS).rpartition("/")[0]
+    ws = Workspace(spark, f"{folder},{input_dir}", folder)
+    ws.run(
+        partial(update_window_features, run_date=run_date, retire_outdated=True),
+        partial(update_image_features, run_date=run_date, retire_outdated=True),
+        update_areas,
+        build_training_table,
+    )
+    features = merge_features(spark, ws.input_dir, folder)
+    origins = readings.selectExpr("obs_id", "source", "CAST(obs_time AS TIMESTAMP_NTZ) AS obs_time")
+    return features.join(origins, "obs_id", "left").select(
+        *ROW_KEY, "source", "obs_time", *features.drop(*ROW_KEY).columns
+    )
 
 
 def attach_windows_to_reports(spark: SparkSession, input_dir: str) -> DataFrame:

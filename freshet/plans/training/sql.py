@@ -10,6 +10,7 @@ from freshet.plans.weather.sql import (
     CITY_MEANS,
     DAILY_WEATHER,
     FILLED_AND_SCALED,
+    OBSERVATIONS,
     PLACED_READINGS,
     WINDOW_FEATURES,
 )
@@ -56,6 +57,17 @@ LEFT JOIN areas ON place = lower(base.location)
 LEFT JOIN ({STATE_IMAGE_COUNTS}) ON state_name = base.location AND week_start_date = '2025-06-02'
 """
 
+# The readings' ids are arbitrary, and left out as well.
+COLLECTED_FEATURE_ROWS = f"""
+WITH weather AS MATERIALIZED (
+    SELECT * REPLACE (obs_time::VARCHAR AS obs_time), row_number() OVER () AS obs_id
+    FROM ({OBSERVATIONS})
+)
+SELECT event_date, location, source, obs_time::TIMESTAMP AS obs_time,
+    f.* EXCLUDE (event_date, location, obs_id)
+FROM ({FEATURE_ROWS}) f LEFT JOIN weather USING (obs_id)
+"""
+
 CLIMATE_FEATURE_ROWS = f"""
 SELECT f.* EXCLUDE (
         avg_precipitation_7d, avg_temperature_7d, avg_humidity_7d, avg_precipitation_30d),

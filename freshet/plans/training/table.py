@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.operators.keys import without_keys_of
-from freshet.operators.scaling import min_max_scale
+from freshet.operators.scaling import count_and_ranges, min_max_scale, scale_by
 from freshet.operators.sizing import broadcast_if_few
 from freshet.operators.splits import split_exact, split_stable
 from freshet.plans.floods.events import EVENT_KEY, study_events
@@ -15,7 +15,7 @@ from freshet.plans.weather.daily import FILL_VALUES, with_obs_date
 from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
 from freshet.settings import MEASURE_COLUMNS, MEASURES
-from freshet.sources.outputs import CsvFiles, ParquetTable
+from freshet.sources.outputs import CsvFiles, Output, ParquetTable, PartitionedTable
 from freshet.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,8 @@ _ROW_COLUMNS = {
     "severity": "string",
     **MEASURE_COLUMNS,
 }
-TRAINING_TABLE = ParquetTable(
-    "training/base", {**_ROW_COLUMNS, "flood_risk": "int", "split": "string"}
+TRAINING_TABLE = PartitionedTable(
+    "training/base", {**_ROW_COLUMNS, "flood_risk": "int", "split": "string"}, partition="split"
 )
 
 _LABEL = "int(severity != 'No Flood') AS flood_risk"
@@ -70,15 +70,13 @@ def _filled_rows(ws: Workspace, name: str) -> DataFrame:
     return matched.unionByName(_unobserved(checkpoint(unmatched))).fillna(FILL_VALUES)
 
 
-def export_splits(ws: Workspace, name: str, rows: DataFrame) -> None:
-    """Overwrite the CSV folders ``<name>_train`` and ``<name>_test``."""
-    columns = {column: kind for column, kind in rows.dtypes if column != "split"}
-    ws.write_all(
-        {
-            CsvFiles(f"{name}_{split}", columns): rows.where(f"split = '{split}'")
-            for split in ("train", "test")
-        }
-    )
+def split_exports(name: str, rows: DataFrame, *items: str) -> dict[Output, DataFrame]:
+    """The CSV folders ``<name>_train`` and ``<name>_test``, with the select ``items`` of each."""
+    splits = {
+        split: rows.where(f"split = '{split}'").selectExpr(*items or ["* EXCEPT (split)"])
+        for split in ("train", "test")
+    }
+    return {CsvFiles(f"{name}_{split}", dict(df.dtypes)): df for split, df in splits.items()}
 
 
 def build_training_table(
@@ -86,9 +84,11 @@ def build_training_table(
 ) -> DataFrame:
     """Join the events with their day's readings; fill, scale and label them; split 80 to 20."""
     ws = Workspace(spark, input_dir, output_dir)
-    rows = split_exact(min_max_scale(_filled_rows(ws, TRAINING_TABLE.name), MEASURES), ROW_KEY)
+    filled = _filled_rows(ws, TRAINING_TABLE.name)
+    count, ranges = count_and_ranges(filled, MEASURES)
+    rows = split_exact(scale_by(filled, ranges), ROW_KEY, rows=count)
     stored = ws.write(TRAINING_TABLE, rows.selectExpr("*", _LABEL))
-    export_splits(ws, TRAINING_TABLE.name, stored)
+    ws.write_all(split_exports(TRAINING_TABLE.name, stored))
     return stored
 
 
@@ -103,7 +103,7 @@ def build_without_weather(
         *EVENT_KEY, "country", "severity", *_RAW_MEASURES, *MEASURES, _LABEL, "split"
     )
     rows = min_max_scale(labelled, MEASURES)
-    export_splits(ws, "training/events_only", rows)
+    ws.write_all(split_exports("training/events_only", rows))
     return rows
 
 

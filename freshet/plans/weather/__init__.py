@@ -16,6 +16,7 @@ from freshet.plans.weather.observations import (
     deduplicate_readings,
     fill_and_scale_readings,
     load_observations,
+    store_collected_readings,
     window_collected_weather,
 )
 from freshet.plans.weather.polls import (
@@ -59,6 +60,7 @@ __all__ = [
     "reconcile_windows",
     "refresh_recent_windows",
     "report_poll_outcomes",
+    "store_collected_readings",
     "summarise_days",
     "update_window_features",
     "window_collected_weather",

@@ -38,6 +38,7 @@ WINDOW_FEATURES = KeyedTable(
     "weather/window_features",
     {"city": "string", "window_start_date": "date", **MEAN_COLUMNS, "feature_date": "date"},
     keys=("city", "window_start_date"),
+    period="year(window_start_date)",
 )
 
 _FIRST_DAY = "min(obs_date) OVER (PARTITION BY city)"
@@ -125,17 +126,22 @@ def update_window_features(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    retire_outdated: bool = False,
 ) -> DataFrame:
-    """Compute every city's 7-day and 30-day means and upsert them into the feature table."""
+    """Compute every city's 7-day and 30-day means and upsert them into the feature table.
+
+    A late reading before a city's first day shifts its windows. With ``retire_outdated``, the
+    cities that have readings keep only their new windows. Other cities' rows always stay.
+    """
     ws = Workspace(spark, input_dir, output_dir)
     totals = Tally(
         daily_totals(with_obs_date(ws.table("weather"))),
         unreadable="coalesce(sum(IF(obs_date IS NULL, reading_count, 0)), 0)",
     )
-    ws.upsert(WINDOW_FEATURES, window_means(totals.rows, run_date))
-    ws.compact(WINDOW_FEATURES)
+    replaced = ["city"] if retire_outdated else WINDOW_FEATURES.keys
+    stored = ws.merge(WINDOW_FEATURES, window_means(totals.rows, run_date), by=replaced)
     log.info("Readings with an unreadable time: %d", totals.values()["unreadable"])
-    return ws.read(WINDOW_FEATURES)
+    return stored
 
 
 def refresh_recent_windows(

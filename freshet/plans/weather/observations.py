@@ -22,12 +22,19 @@ from freshet.plans.weather.polls import (
 from freshet.plans.weather.stations import STATION_HISTORY, collect_station_history
 from freshet.settings import DEFAULT_RUN_DATE, MEASURES
 from freshet.sources.outputs import ParquetTable
+from freshet.sources.schemas import INPUT_TABLES
 from freshet.workspace import Workspace
 
 OBSERVATIONS = ParquetTable(
     "weather/observations", {"source": "string", **READING_COLUMNS, "station_id": "string"}
 )
 
+# Named and shaped like the input table, so that the weather jobs can take it for their store.
+COLLECTED_READINGS = ParquetTable(
+    "collected/weather.parquet", {**INPUT_TABLES["weather"], "source": "string"}
+)
+_ID_BUCKETS = 2**20
+
 COLLECTORS = {
     "snapshot": (SNAPSHOT, collect_snapshot),
     "realtime": (POLL_LOG, append_polls),
@@ -61,6 +68,22 @@ def load_observations(
     return ws.write(OBSERVATIONS, reduce(DataFrame.unionByName, collected))
 
 
+def store_collected_readings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the collectors' readings as a ``weather`` table, each with an id of its own.
+
+    Rows are numbered within buckets of their hash, so the same readings get the same ids in any
+    order and without a global sort.
+    """
+    collected = load_observations(spark, input_dir, output_dir)
+    content = ", ".join(collected.columns)
+    number = f"row_number() OVER (PARTITION BY bucket ORDER BY {content})"
+    readings = collected.selectExpr("*", f"pmod(xxhash64({content}), {_ID_BUCKETS}) AS bucket")
+    numbered = readings.selectExpr("*", f"{number} * {_ID_BUCKETS}L + bucket AS obs_id")
+    return Workspace(spark, input_dir, output_dir).write(COLLECTED_READINGS, numbered)
+
+
 def window_collected_weather(
     spark: SparkSession,
     input_dir: str,

@@ -36,18 +36,23 @@ def number_rows(scan: DataFrame, name: str) -> DataFrame:
     )
 
 
-def read_headed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_headed_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True
+) -> DataFrame:
     """Those of ``columns`` that the header has, by our name or the provider's, in any case.
 
     The first of ``columns`` is the table's id. If the files have none, their rows are numbered.
     Values that don't fit their type are null; a file with another header is an error.
+
+    With ``multi_line``, a quoted field may span lines, but then a file is read by a single task.
     """
+    dialect = {**CSV_DIALECT, "multiLine": multi_line}
     known = {name: name for name in columns}
     known.update({PROVIDER_NAMES.get(name, name).lower(): name for name in columns})
-    titles = spark.read.csv(path, **CSV_DIALECT).columns
+    titles = spark.read.csv(path, **dialect).columns
     header = {title: known.get(title.lower()) for title in titles}
     schema = ddl({title: columns.get(name, "string") for title, name in header.items()})
-    found = spark.read.csv(path, schema, **CSV_DIALECT).selectExpr(
+    found = spark.read.csv(path, schema, **dialect).selectExpr(
         *(f"{quoted(title)} AS {name}" for title, name in header.items() if name)
     )
     row_id = next(iter(columns))

@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in epoch milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has finished."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -6,18 +6,25 @@ the form in which jobs store features. Written features lie in a folder per ``la
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.functions.expressions import ddl, once, quoted
+from freshet.functions.expressions import literal, once, quoted
 from freshet.functions.geometry import vertex_count
-from freshet.functions.projections import SRID_DEGREES
+from freshet.functions.projections import SRID_DEGREES, to_degrees
 from freshet.operators.sizing import broadcast_if_few, by_folder
-from freshet.sources.schemas import PROVIDER_NAMES
+from freshet.sources.schemas import OPTIONAL_COLUMNS, PROVIDER_NAMES
 
 # About ten megabytes of text.
 VERTICES_PER_DOCUMENT = 250_000
 
+# A provider's file of parcels is named by its state and this.
+PARCEL_FILE_SUFFIX = "_landuse.geojson"
+
+# Properties and coordinates stay text at first, as their JSON types vary between features.
+_FEATURE = (
+    "id string, properties map<string, string>, geometry struct<type string, coordinates string>"
+)
 _RINGS = "array<array<array<double>>>"
 
 
@@ -25,54 +32,66 @@ def _property(column: str) -> str:
     return PROVIDER_NAMES.get(column, column)
 
 
-def _feature_schema(columns: Mapping[str, str]) -> str:
-    """Properties and coordinates stay text at first, as their JSON types vary between features."""
-    names = {spelling: "string" for name in columns for spelling in (name, _property(name))}
-    return (
-        f"id string, properties struct<{ddl(names)}>,"
-        " geometry struct<type string, coordinates string>"
-    )
+def _unescaped(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def _feature_columns(columns: Mapping[str, str], default_srid: str) -> list[str]:
-    """Select items for ``geometry_type`` and ``columns``, of which ``geom`` is the shape."""
+    """Select items for ``geometry_type`` and ``columns``, of which ``geom`` is the shape.
+
+    A feature's id is also that of the Feature itself, and its state also that of its file's name.
+    Features without an id of the right type get -1, -2 and lower numbers. ``default_srid`` stands
+    in for an ``srid`` that is absent, but not for one that is null.
+    """
     polygons = (
         f"CASE geometry.type WHEN 'Polygon' THEN array(from_json(geometry.coordinates, '{_RINGS}'))"
         f" WHEN 'MultiPolygon' THEN from_json(geometry.coordinates, 'array<{_RINGS}>') END"
     )
     vertex = "struct(get(position, 0) AS x, get(position, 1) AS y)"
     rings = f"transform(part, ring -> transform(ring, position -> {vertex}))"
-    fallbacks = {"id": "id", "srid": default_srid}
+    # Spark escapes paths, and a browser may have escaped the name before that.
+    in_name = _unescaped(_unescaped(f"regexp_extract(document, '([^/]+){PARCEL_FILE_SUFFIX}l?$')"))
+
+    def given(name: str, otherwise: str = "NULL") -> str:
+        spellings = f"properties['{name}'], properties['{_property(name)}']"
+        return f"try_cast(coalesce({spellings}, {otherwise}) AS {columns[name]})"
 
     def value(name: str) -> str:
-        if name == "geom":
-            return f"transform({polygons}, part -> {rings})"
-        spelt = f"properties.{name}, properties.{_property(name)}"
-        fallback = fallbacks.get(_property(name), "NULL")
-        return f"try_cast(coalesce({spelt}, {fallback}) AS {columns[name]})"
+        match name:
+            case "geom":
+                return f"transform({polygons}, part -> {rings})"
+            case "feature_id":
+                number = f"CAST(-1 - monotonically_increasing_id() AS {columns[name]})"
+                return f"coalesce({given(name, 'id')}, {number})"
+            case "source_id":
+                return given(name, "id")
+            case "state_label":
+                return given(name, f"nullif(lower({in_name}), '')")
+            case "srid":
+                return given(name, f"IF(map_contains_key(properties, 'srid'), NULL, {default_srid})")
+        return given(name)
 
     return ["geometry.type AS geometry_type", *(f"{value(name)} AS {name}" for name in columns)]
 
 
-def parse_documents(
-    spark: SparkSession, path: str, columns: Mapping[str, str], fill_srid: bool = False
-) -> DataFrame:
+def parse_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A row per feature of the sound documents, and a row with a ``problem`` for each other one.
 
-    With ``fill_srid``, a feature without an ``srid`` property gets the EPSG code of its document's
-    ``crs``, or else that of longitude and latitude, which GeoJSON implies.
+    A feature without an ``srid`` gets the EPSG code of its document's ``crs``: null for an unknown
+    one, and that of longitude and latitude if there is none, as GeoJSON implies.
     """
-    schema = (
-        "type string, crs struct<properties struct<name string>>,"
-        f" features array<struct<{_feature_schema(columns)}>>, broken string"
-    )
+    schema = f"type string, crs string, features array<struct<{_FEATURE}>>, broken string"
     parsed = f"from_json(value, '{schema}', map('columnNameOfCorruptRecord', 'broken'))"
     problem = (
         "CASE WHEN doc IS NULL OR doc.broken IS NOT NULL THEN 'malformed'"
         " WHEN NOT doc.type <=> 'FeatureCollection' OR doc.features IS NULL"
         " THEN 'not a FeatureCollection' END"
     )
-    epsg = r"nullif(regexp_extract(doc.crs.properties.name, r'EPSG:+(\d+)'), '')"
+    crs = "get_json_object(doc.crs, '$.properties.name')"
+    srid = (
+        f"IF(doc.crs IS NULL OR endswith({crs}, 'CRS84'), '{SRID_DEGREES}',"
+        rf" regexp_extract({crs}, r'(?i)EPSG(?:[:/][\d.]*)?[:/](\d+)$'))"
+    )
     return (
         spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .selectExpr("_metadata.file_path AS document", f"{once(parsed)} AS doc")
@@ -80,21 +99,17 @@ def parse_documents(
         .selectExpr(
             "document",
             "problem",
-            f"coalesce({epsg}, '{SRID_DEGREES}') AS document_srid",
+            f"{srid} AS document_srid",
             "inline(IF(problem IS NULL, doc.features, array(NULL)))",
         )
-        .selectExpr(
-            "document",
-            "problem",
-            *_feature_columns(columns, "document_srid" if fill_srid else "NULL"),
-        )
+        .selectExpr("document", "problem", *_feature_columns(columns, "document_srid"))
     )
 
 
 def read_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The features of FeatureCollection documents. Any other document fails the reading job."""
     return (
-        parse_documents(spark, path, columns, fill_srid=True)
+        parse_documents(spark, path, columns)
         .where("assert_true(problem IS NULL, concat(document, ' is ', problem)) IS NULL")
         .drop("document", "problem")
     )
@@ -108,11 +123,43 @@ def read_feature_lines(
     items = _feature_columns(stored, f"'{SRID_DEGREES}'")
     if layer:
         items.append(f"url_decode(layer) AS {layer}")
-    schema = f"{_feature_schema(stored)}, layer string"
-    return spark.read.json(path, schema, mode="FAILFAST").selectExpr(*items)
+    lines = spark.read.json(path, f"{_FEATURE}, layer string", mode="FAILFAST")
+    return lines.selectExpr("*", "_metadata.file_path AS document").selectExpr(*items)
+
+
+def _read_either_form(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    read = read_feature_lines if path.endswith(".geojsonl") else read_documents
+    return read(spark, path, columns)
+
+
+def _or_fail(value: str, path: str, lack: str) -> Column:
+    return expr(f"coalesce({value}, raise_error({literal(f'{path}: a feature has {lack}')}))")
+
+
+def require_states(parcels: DataFrame, path: str) -> DataFrame:
+    """Fail the reading job on a parcel whose state is named neither by it nor by its file."""
+    return parcels.withColumn("state_label", _or_fail("state_label", path, "no state"))
+
+
+def read_parcels(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Land-use features, each with its state."""
+    return require_states(_read_either_form(spark, path, columns), path)
+
+
+def read_borders(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """States with their borders in degrees.
+
+    The reading job fails on a coordinate system that can't be converted, and on a feature that
+    lacks a property which the job uses.
+    """
+    features = _read_either_form(spark, path, {**columns, "srid": "int"})
+    required = (name for name in columns if name not in OPTIONAL_COLUMNS["states"])
+    checked = {name: _or_fail(name, path, f"no {_property(name)}") for name in required}
+    in_degrees = _or_fail(to_degrees("geom", "srid"), path, "no shape in degrees or web Mercator")
+    return features.withColumns({**checked, "geom": in_degrees}).select(*columns)
 
 
-def _feature_json(properties: Sequence[str]) -> str:
+def feature_json(properties: Sequence[str]) -> str:
     """A row's ``geom`` and the columns ``properties`` as the text of a Feature."""
     rings = "transform(part, ring -> transform(ring, v -> array(v.x, v.y)))"
     positions = f"transform(geom, part -> {rings})"
@@ -138,7 +185,7 @@ def as_documents(features: DataFrame, layer: str, feature_id: str) -> DataFrame:
     """
     size = f"sum(greatest({vertex_count('geom')}, 1))"
     pages = features.groupBy(layer).agg(expr(f"ceil({size} / {VERTICES_PER_DOCUMENT}) AS pages"))
-    feature = _feature_json([name for name in features.columns if name != "geom"])
+    feature = feature_json([name for name in features.columns if name != "geom"])
     document = (
         """concat('{"type":"FeatureCollection","features":[',"""
         f" array_join(collect_list({feature}), ','), ']}}')"
@@ -163,7 +210,7 @@ def _overwrite_layers(rows: DataFrame, text: str, path: str, layer: str, **optio
 
 def write_feature_lines(features: DataFrame, path: str, layer: str, feature_id: str) -> None:
     """Overwrite ``path`` with the features by the column ``layer``, one per line."""
-    feature = _feature_json([name for name in features.columns if name not in ("geom", layer)])
+    feature = feature_json([name for name in features.columns if name not in ("geom", layer)])
     _overwrite_layers(by_folder(features, layer, feature_id), feature, path, layer)
 
 

@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts and deletes, each either wholly or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,78 +10,132 @@ from freshet.operators.keys import keep_last, without_keys_of
 from freshet.sources import files
 from freshet.sources.outputs import ParquetTable
 
-# After this many folders of changes, they are folded into a new full copy.
+# After this many folders of changes to a period, they are folded into a new copy of it.
 MAX_CHANGE_SETS = 16
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(ParquetTable):
-    """A table with one row per ``keys``, kept as numbered folders: a full copy, then changes.
+    """A table with one row per ``keys``, kept as numbered versions.
 
-    An upsert writes only the changed rows, into a new folder that counts once Spark has marked it
-    complete. Nothing is rewritten or removed, so a stop at any point leaves the earlier table
-    readable. Folders before the last complete full copy are no longer read. There is one writer.
+    A version is a ``full`` copy, the ``changes`` of one upsert, or a ``folded`` copy of some
+    periods. It counts once Spark has marked it complete, and is never rewritten, so a stop at any
+    point leaves the earlier table readable. There is one writer.
+
+    ``period`` is a whole number that follows from the keys, such as a date's year. Each version
+    then has a folder per period, and periods are read and folded apart.
     """
 
     keys: Sequence[str]
+    period: str | None = None
 
     def exists(self, spark: SparkSession, path: str) -> bool:
-        return bool(self._live_folders(spark, path))
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        folders = self._live_folders(spark, path)
-        if not folders:
-            return self._no_rows(spark)
-        full_copy, *change_sets = folders
-        rows = super().read(spark, full_copy)
-        if not change_sets:
-            return rows
-        schema = ddl({**self.columns, "_version": "int", "_deleted": "boolean"})
-        changes = spark.read.schema(schema).parquet(*change_sets)
-        latest = keep_last(changes, self.keys, ["_version"]) if len(change_sets) > 1 else changes
-        changed = latest.where("NOT _deleted").drop("_version", "_deleted")
-        return without_keys_of(rows, changes, self.keys).unionByName(changed)
+        return any(files.is_complete(spark, version) for version in self._versions(spark, path))
+
+    def read(
+        self, spark: SparkSession, path: str, periods: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stored rows. If ``periods`` are given, no files of others are opened."""
+        parts = None if periods is None else {f"period={period}" for period in periods}
+        return self._rows_in(spark, sum(self._live(spark, path, parts).values(), []))
 
     def write(self, df: DataFrame, path: str) -> None:
-        version = self._next_version(df.sparkSession, path)
-        self._declared(df).write.parquet(f"{path}/{version:09d}-full")
+        self._add_version(df, path, "full")
+
+    def merge(self, df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+        """Write one new copy, of ``df`` and the stored rows whose keys it lacks.
+
+        For updates to most of the table. If ``by`` names some of the keys, ``df`` replaces every
+        stored row that agrees with one of its own in those.
+        """
+        if self.exists(df.sparkSession, path):
+            stored = self.read(df.sparkSession, path).selectExpr("*", "false AS _new")
+            replaced = f"max(_new) OVER (PARTITION BY {', '.join(by or self.keys)}) AS _replaced"
+            both = stored.unionByName(self._declared(df, "true AS _new"))
+            df = both.selectExpr("*", replaced).where("_new OR NOT _replaced")
+        self.write(df, path)
 
     def upsert(self, df: DataFrame, path: str, delete_where: str = "false") -> None:
-        """Store the rows of ``df``, one per key, in place of any stored rows with their keys.
+        """Write only the rows of ``df``, one per key, to stand in for stored rows with their keys.
 
         Rows that meet ``delete_where`` only remove the stored row. An absent table is created.
         """
         spark, deleted = df.sparkSession, f"({delete_where}) IS TRUE"
-        folders = self._live_folders(spark, path)
-        if not folders:
+        if not self.exists(spark, path):
             self.write(df.where(f"NOT ({deleted})"), path)
             return
-        version = self._next_version(spark, path)
-        changes = self._declared(df, f"{version} AS _version", f"{deleted} AS _deleted")
-        changes.write.parquet(f"{path}/{version:09d}-changes")
-        if len(folders) >= MAX_CHANGE_SETS:
-            self.compact(spark, path)
-
-    def compact(self, spark: SparkSession, path: str) -> None:
-        """Fold any changes into a new full copy, which is then read by a plain scan."""
-        if len(self._live_folders(spark, path)) > 1:
-            self.write(self.read(spark, path), path)
+        version = self._add_version(df, path, "changes", f"{deleted} AS _deleted")
+        touched = self._live(spark, path, self._parts(spark, version)).values()
+        if due := sum((folders for folders in touched if len(folders) > MAX_CHANGE_SETS), []):
+            self._add_version(self._rows_in(spark, due), path, "folded" if self.period else "full")
+
+    def superseded(self, spark: SparkSession, path: str) -> list[str]:
+        """The folders that are no longer read, and may be deleted once running jobs have ended."""
+        versions, live = self._versions(spark, path), sum(self._live(spark, path).values(), [])
+        fulls = [v for v in versions if v.endswith("-full") and files.is_complete(spark, v)]
+        needed = {*versions[:1], *fulls[:1], *(version for version, _ in live)}
+        replaced_periods = [
+            f"{version}/{part}"
+            for version in needed
+            if self.period and files.is_complete(spark, version)
+            for part in self._parts(spark, version)
+            if (version, part) not in live
+        ]
+        return sorted([*(set(versions) - needed), *replaced_periods])
+
+    def _add_version(self, df: DataFrame, path: str, kind: str, *marks: str) -> str:
+        versions = self._versions(df.sparkSession, path)
+        number = int(versions[0].rpartition("/")[2].partition("-")[0]) + 1 if versions else 0
+        folder = f"{path}/{number:09d}-{kind}"
+        rows = self._declared(df, f"{number} AS _version", *marks)
+        if self.period:
+            dated = rows.selectExpr("*", f"{self.period} AS period").hint("rebalance", "period")
+            dated.write.parquet(folder, partitionBy="period")
+        else:
+            rows.write.parquet(folder)
+        return folder
 
     @staticmethod
     def _versions(spark: SparkSession, path: str) -> list[str]:
-        names = files.list_names(spark, path)
-        return [name for name in names if name.endswith(("-full", "-changes"))]
-
-    def _next_version(self, spark: SparkSession, path: str) -> int:
-        names = self._versions(spark, path)
-        return int(names[-1].split("-")[0]) + 1 if names else 0
-
-    def _live_folders(self, spark: SparkSession, path: str) -> list[str]:
-        """The last complete full copy and the complete changes after it, oldest first."""
-        live = []
-        for name in reversed(self._versions(spark, path)):
-            if files.is_complete(spark, f"{path}/{name}"):
-                live.insert(0, f"{path}/{name}")
-                if name.endswith("-full"):
+        """The folders of all versions, complete or not, newest first."""
+        names = reversed(files.list_names(spark, path))
+        return [f"{path}/{name}" for name in names if name.endswith(("full", "changes", "folded"))]
+
+    def _parts(self, spark: SparkSession, version: str) -> set[str]:
+        """The names of a version's period folders; without periods, the one part has no name."""
+        if not self.period:
+            return {""}
+        return {name for name in files.list_names(spark, version) if name.startswith("period=")}
+
+    def _live(
+        self, spark: SparkSession, path: str, wanted: set[str] | None = None
+    ) -> dict[str, list[tuple[str, str]]]:
+        """For each part, its last complete copy and the changes after it, as version and part."""
+        live: dict[str, list[tuple[str, str]]] = {}
+        copied: set[str] = set()
+        for version in self._versions(spark, path):
+            if wanted is not None and wanted <= copied:
+                break
+            if files.is_complete(spark, version):
+                parts = self._parts(spark, version) - copied
+                for part in parts if wanted is None else parts & wanted:
+                    live.setdefault(part, []).append((version, part))
+                if version.endswith("-full"):
                     break
+                if version.endswith("-folded"):
+                    copied |= parts
         return live
+
+    def _rows_in(self, spark: SparkSession, live: list[tuple[str, str]]) -> DataFrame:
+        copies = [f"{version}/{part}" for version, part in live if not version.endswith("-changes")]
+        updates = [f"{version}/{part}" for version, part in live if version.endswith("-changes")]
+        reader = spark.read.schema(ddl(self.columns))
+        rows = reader.parquet(*copies) if copies else self._no_rows(spark)
+        if not updates:
+            return rows
+        schema = ddl({**self.columns, "_version": "int", "_deleted": "boolean"})
+        changes = spark.read.schema(schema).parquet(*updates)
+        several = len({folder.rpartition("/")[0] for folder in updates}) > 1
+        latest = keep_last(changes, self.keys, ["_version"]) if several else changes
+        changed = latest.where("NOT _deleted").drop("_version", "_deleted")
+        return without_keys_of(rows, changes, self.keys).unionByName(changed)

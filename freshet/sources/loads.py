@@ -1,20 +1,40 @@
 """Jobs that turn the providers' downloads into typed tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.functions.geometry import polygon_count, ring_count, vertex_count, vertices
+from freshet.functions.expressions import literal
+from freshet.functions.geometry import (
+    GEOMETRY,
+    bounds,
+    polygon_count,
+    ring_count,
+    vertex_count,
+    vertices,
+)
 from freshet.functions.text import strip_padding
 from freshet.functions.times import parse_date
-from freshet.reporting import Tally
+from freshet.operators.keys import keep_last
+from freshet.operators.sizing import spread
+from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
-from freshet.sources.geojson import parse_documents
+from freshet.sources.geojson import parse_documents, read_borders, require_states
+from freshet.sources.netcdf import decode_contents
 from freshet.sources.outputs import CsvFiles, ParquetTable
 from freshet.sources.schemas import INPUT_TABLES
+from freshet.sources.tables import table_path
 from freshet.workspace import Workspace
 
-__all__ = ["load_flood_archive", "load_gazetteer", "load_land_use", "load_weather_grid"]
+__all__ = [
+    "load_flood_archive",
+    "load_gazetteer",
+    "load_grid_files",
+    "load_land_use",
+    "load_state_borders",
+    "load_weather_grid",
+]
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +44,14 @@ WEATHER_GRID = ParquetTable("loaded/weather_grid.parquet", INPUT_TABLES["weather
 LAND_USE = ParquetTable(
     "loaded/land_use.parquet", {**INPUT_TABLES["land_use"], "geometry_type": "string"}
 )
+BORDERS = ParquetTable(
+    "loaded/states.parquet",
+    {"state_name": "string", "monitored": "boolean", "list_pos": "int", "geom": GEOMETRY},
+)
 
+REJECTED_GRID_FILES = CsvFiles(
+    "weather/rejected_grid_files", {"file_id": "bigint", "file_name": "string", "problem": "string"}
+)
 REJECTED_DOCUMENTS = CsvFiles(
     "landuse/rejected_documents", {"document": "string", "problem": "string"}
 )
@@ -69,17 +96,82 @@ def load_weather_grid(
     return ws.write(WEATHER_GRID, ws.table("weather_grid"))
 
 
+def load_grid_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the downloads in the table ``grid_files`` into the grid table, and list faulty ones.
+
+    Where an area was fetched again, each cell comes from the last file that has it.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    downloads = ws.table("grid_files")
+    decoded, found = checkpoint_with_tally(
+        decode_contents(spread(downloads)), faulty="count(problem)"
+    )
+    cell = ["valid_time", "latitude", "longitude", "step_type"]
+    faulty = decoded.where("problem IS NOT NULL").select("file_id", "problem")
+    ws.write_all(
+        {
+            WEATHER_GRID: keep_last(decoded.where("problem IS NULL"), cell, ["file_id"]),
+            REJECTED_GRID_FILES: faulty.join(downloads, "file_id"),
+        }
+    )
+    if found["faulty"]:
+        log.warning("Rejected %d files, see %s", found["faulty"], ws.path(REJECTED_GRID_FILES))
+    return ws.read(WEATHER_GRID)
+
+
+def load_state_borders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    monitored: Sequence[str] = (),
+) -> DataFrame:
+    """Store a ``states.geojson`` that has only names, in degrees, marking the ``monitored`` states.
+
+    The flood jobs take the stored table as their ``states``. A monitored name that the file lacks
+    is an error. Returns the size and extent of each ring, to compare with the provider's figures.
+    """
+    path = table_path(spark, input_dir, "states", "geojson", "geojsonl")
+    borders, found = checkpoint_with_tally(
+        read_borders(spark, path, {"state_name": "string", "geom": GEOMETRY}),
+        names="collect_set(state_name)",
+    )
+    if unknown := sorted(set(monitored) - set(found["names"])):
+        raise ValueError(f"{path} has no state named {', '.join(unknown)}")
+    marked = borders.selectExpr(
+        "*",
+        f"state_name IN ({', '.join(map(literal, monitored)) or 'NULL'}) AS listed",
+        "listed IS TRUE AS monitored",
+        "row_number() OVER (ORDER BY state_name) AS list_pos",
+    )
+    return (
+        Workspace(spark, input_dir, output_dir)
+        .write(BORDERS, marked)
+        .selectExpr("state_name", "monitored", "posexplode(geom) AS (polygons_before, rings)")
+        .selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (rings_before, ring)")
+        .selectExpr(
+            "state_name",
+            "polygons_before + 1 AS polygon_no",
+            "rings_before + 1 AS ring_no",
+            "monitored",
+            "size(ring) AS vertex_count",
+            *bounds("array(array(ring))"),
+        )
+    )
+
+
 def load_land_use(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the features of the documents in ``land_use.geojson``, and list rejected documents.
 
     Returns the size and extent of each loaded shape, to compare with the provider's figures.
     """
     ws = Workspace(spark, input_dir, output_dir)
-    parsed = checkpoint(
-        parse_documents(spark, f"{input_dir}/land_use.geojson", INPUT_TABLES["land_use"])
-    )
+    path = table_path(spark, input_dir, "land_use", "geojson")
+    parsed = checkpoint(parse_documents(spark, path, INPUT_TABLES["land_use"]))
+    parcels = require_states(parsed.where("problem IS NULL"), path)
     rejected = Tally(parsed.where("problem IS NOT NULL"), documents="count(*)")
-    ws.write_all({LAND_USE: parsed.where("problem IS NULL"), REJECTED_DOCUMENTS: rejected.rows})
+    ws.write_all({LAND_USE: parcels, REJECTED_DOCUMENTS: rejected.rows})
     if documents := rejected.values()["documents"]:
         log.warning("Rejected %d documents, listed in %s", documents, ws.path(REJECTED_DOCUMENTS))
     return ws.read(LAND_USE).selectExpr(

@@ -1,20 +1,20 @@
-"""Reanalysis downloads in the classic NetCDF format, decoded file by file on the executors.
+"""Reanalysis downloads in the classic NetCDF format, decoded on the executors.
 
-Downloads come per day or month, which sets the parallelism. Convert NetCDF-4 files first, with
-``nccopy -k nc6``.
+A file's header tells where each time step lies, so several tasks can share one file, each reading
+its own steps. Convert NetCDF-4 files first, with ``nccopy -k nc6``.
 """
 
-import io
 import math
 import sys
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from freshet.functions.expressions import ddl
 
@@ -24,31 +24,62 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The two kinds of download, as their file names call them, and the variables each must hold.
 REQUIRED_VARIABLES = {"accum": ("tp",), "instant": ("t2m", "d2m")}
 
+BYTES_PER_TASK = 2**24
+
 # From the format's specification: bytes per file offset by signature, and value types by code.
 _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
 _VALUE_TYPES = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 
+_SECONDS = {"seconds": 1, "minutes": 60, "hours": 3600, "days": 86400}
 _CELLS_PER_BATCH = 1_000_000
+_HEADER_BUFFER_BYTES = 2**16
+
+_DECODED = pa.schema(
+    {
+        "valid_time": pa.timestamp("us"),
+        **dict.fromkeys(("latitude", "longitude"), pa.float64()),
+        "step_type": pa.string(),
+        **dict.fromkeys(("tp", "t2m", "d2m"), pa.float64()),
+        "file_id": pa.int64(),
+        "problem": pa.string(),
+    }
+)
 
 
 class _Variable(NamedTuple):
     dimensions: tuple[str, ...]
     attributes: dict[str, np.ndarray]
-    stored: np.ndarray
+    kind: np.dtype
+    shape: list[int]
+    offset: int
+    step_bytes: int
+
+    def span(self, steps: int) -> int:
+        """The bytes from the start of one step to the end of the last of so many."""
+        last_step = self.kind.itemsize * math.prod(self.shape[1:])
+        return (steps - 1) * self.step_bytes + last_step if steps else 0
+
+    def read(self, file: pa.NativeFile, steps: range) -> np.ndarray:
+        """The stored values of some steps along the first dimension."""
+        content = file.read_at(self.span(len(steps)), self.offset + steps.start * self.step_bytes)
+        shape = len(steps), math.prod(self.shape[1:])
+        strides = self.step_bytes, self.kind.itemsize
+        return np.ndarray(shape, self.kind, content, 0, strides).reshape(-1, *self.shape[1:])
 
 
 class _Header:
     """Reads the big-endian items of a file's header one after another."""
 
-    def __init__(self, content: bytes):
-        self._stream = io.BytesIO(content)
+    def __init__(self, file: pa.NativeFile):
+        self._left = file.size()
+        self._stream = pa.BufferedInputStream(file.get_stream(0, self._left), _HEADER_BUFFER_BYTES)
 
     def take(self, size: int) -> bytes:
         """The next bytes, skipping their padding to a multiple of four."""
-        data = self._stream.read(size + -size % 4)
-        if len(data) < size:
+        self._left -= size + -size % 4
+        if self._left < 0:
             raise ValueError("the header is cut off")
-        return data[:size]
+        return self._stream.read(size + -size % 4)[:size]
 
     def number(self, size: int = 4) -> int:
         return int.from_bytes(self.take(size), "big")
@@ -70,9 +101,9 @@ class _Header:
         return found
 
 
-def _variables(content: bytes) -> dict[str, _Variable]:
-    """A file's variables, their values being views of ``content``."""
-    header = _Header(content)
+def _variables(file: pa.NativeFile) -> dict[str, _Variable]:
+    """Where a file's variables lie."""
+    header = _Header(file)
     offset_bytes = _OFFSET_BYTES.get(header.take(4))
     if offset_bytes is None:
         raise ValueError("not a classic NetCDF file")
@@ -89,50 +120,54 @@ def _variables(content: bytes) -> dict[str, _Variable]:
 
     variables = {}
     for name, (lengths, attributes, kind, offset) in declared.items():
-        shape = [length or records for length in lengths.values()]
-        strides = [
-            kind.itemsize * math.prod(shape[axis + 1 :]) if length else record_bytes
-            for axis, length in enumerate(lengths.values())
-        ]
-        stored = np.ndarray(shape, kind, content, offset, strides)
-        variables[name] = _Variable(tuple(lengths), attributes, stored)
+        shape = [length or records for length in lengths.values()] or [1]
+        step = record_bytes if 0 in lengths.values() else kind.itemsize * math.prod(shape[1:])
+        variables[name] = _Variable(tuple(lengths), attributes, kind, shape, offset, step)
+        if shape[0] and offset + variables[name].span(shape[0]) > file.size():
+            raise ValueError("the values are cut off")
     return variables
 
 
-def _times(axis: _Variable) -> np.ndarray:
-    """A time axis whose units read like 'hours since 1900-01-01'."""
-    unit, origin = axis.attributes["units"].tobytes().decode().rstrip("\0").split(" since ")
-    elapsed = pd.to_timedelta(axis.stored.astype(float), unit)
-    return (pd.Timestamp(origin) + elapsed).to_numpy("datetime64[us]")
+def _times(axis: _Variable, stored: np.ndarray) -> np.ndarray:
+    """The moments on a time axis whose units read like 'hours since 1900-01-01'."""
+    units = axis.attributes.get("units", np.empty(0)).tobytes().decode().rstrip("\0")
+    unit, _, origin = units.partition(" since ")
+    if unit not in _SECONDS or not origin:
+        raise ValueError(f"unknown time units '{units}'")
+    elapsed = np.round(stored.astype(float) * _SECONDS[unit]).astype("timedelta64[s]")
+    return np.datetime64(origin, "us") + elapsed
 
 
-def _unpack(variable: _Variable, steps: slice) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(variable: _Variable, file: pa.NativeFile, steps: range) -> tuple[np.ndarray, np.ndarray]:
     """Some time steps' values, NaN where missing, and which of the cells were ever written."""
-    stored, attribute = variable.stored[steps], variable.attributes.get
+    stored, attribute = variable.read(file, steps), variable.attributes.get
     unwritten = np.isin(stored, attribute("_FillValue", []))
     values = stored.astype(float) * attribute("scale_factor", 1) + attribute("add_offset", 0)
     values[unwritten | np.isin(stored, attribute("missing_value", []))] = np.nan
     return values, ~unwritten
 
 
-def _grid_rows(content: bytes, step_type: str) -> Iterator[pa.RecordBatch]:
-    """One row per written cell of a file."""
-    variables = _variables(content)
+def _grid_rows(
+    file: pa.NativeFile, step_type: str, share: int = 0, shares: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """One row per written cell in one of so many shares of a file's time steps."""
+    variables = _variables(file)
     axes = ("time" if "time" in variables else "valid_time", "latitude", "longitude")
     required = REQUIRED_VARIABLES[step_type]
     for name in (*axes, *required):
         if name not in variables or (name in required and variables[name].dimensions != axes):
             raise ValueError(f"no variable {name} on a grid of time, latitude and longitude")
-    times = _times(variables[axes[0]])
-    latitudes, longitudes = (variables[name].stored.astype(float) for name in axes[1:])
+    time, *plane = (variables[name] for name in axes)
+    latitudes, longitudes = (axis.read(file, range(axis.shape[0])).astype(float) for axis in plane)
+    own = range(time.shape[0] * share // shares, time.shape[0] * (share + 1) // shares)
     steps_per_batch = max(1, _CELLS_PER_BATCH // (len(latitudes) * len(longitudes)))
-    for first in range(0, len(times), steps_per_batch):
-        steps = slice(first, first + steps_per_batch)
-        unpacked = {name: _unpack(variables[name], steps) for name in required}
+    for first in range(0, len(own), steps_per_batch):
+        steps = own[first : first + steps_per_batch]
+        unpacked = {name: _unpack(variables[name], file, steps) for name in required}
         written = np.logical_or.reduce([cells for _, cells in unpacked.values()])
         step, row, column = np.nonzero(written)
         batch = {
-            "valid_time": times[steps][step],
+            "valid_time": _times(time, time.read(file, steps))[step],
             "latitude": latitudes[row],
             "longitude": longitudes[column],
             "step_type": pa.repeat(step_type, len(step)),
@@ -143,18 +178,22 @@ def _grid_rows(content: bytes, step_type: str) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(batch)
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file in batch.to_pylist():
-            try:
-                yield from _grid_rows(file["content"], file["step_type"])
-            except ValueError as error:
-                raise ValueError(f"can't decode {file['path']}: {error}") from error
+        for share in batch.to_pylist():
+            system, path = fs.FileSystem.from_uri(share.pop("uri"))
+            with system.open_input_file(path) as file:
+                try:
+                    yield from _grid_rows(file, **share)
+                except ValueError as error:
+                    raise ValueError(f"can't decode {path}: {error}") from error
 
 
 def read_grid_downloads(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The long grid table from the ``*accum*.nc`` and ``*instant*.nc`` files under ``path``.
 
+    Tasks open the files through Arrow, which knows local and mounted folders, HDFS, S3 and GCS.
+
     Fails at once if either kind is missing, and in the reading job if a file is cut off or lacks
     a variable. Cells that hold the fill value give no row; other missing values are null.
     """
@@ -165,5 +204,34 @@ def read_grid_downloads(spark: SparkSession, path: str, columns: Mapping[str, st
         )
         if not files.inputFiles():
             raise FileNotFoundError(f"no {step_type} download in {path}")
-        downloads.append(files.selectExpr("path", "content", f"'{step_type}' AS step_type"))
-    return DataFrame.union(*downloads).mapInArrow(_decode_files, ddl(columns))
+        downloads.append(
+            files.selectExpr(
+                "_metadata.file_path AS uri",
+                f"'{step_type}' AS step_type",
+                f"length DIV {BYTES_PER_TASK} + 1 AS shares",
+            )
+        )
+    shares = DataFrame.union(*downloads).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    return shares.repartition(max(shares.count(), 1)).mapInArrow(_decode_shares, ddl(columns))
+
+
+def _decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, step_type, content in zip(*batch.columns, strict=True):
+            try:
+                for cells in _grid_rows(pa.BufferReader(content.as_buffer()), step_type.as_py()):
+                    ids, problems = pa.repeat(file_id, len(cells)), pa.nulls(len(cells), pa.string())
+                    yield cells.append_column("file_id", ids).append_column("problem", problems)
+            except ValueError as error:
+                rejection = {"file_id": file_id.as_py(), "problem": str(error)}
+                yield pa.RecordBatch.from_pylist([rejection], _DECODED)
+
+
+def decode_contents(downloads: DataFrame) -> DataFrame:
+    """Decode files that are rows of ``file_id``, ``step_type`` and ``content``.
+
+    Gives the grid rows of each sound file with its ``file_id``, and for each other file one row
+    that names its ``problem``.
+    """
+    files = downloads.selectExpr("file_id", "step_type", "coalesce(content, X'') AS content")
+    return files.mapInArrow(_decode_contents, from_arrow_schema(_DECODED))

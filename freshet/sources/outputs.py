@@ -35,6 +35,8 @@ class Output(ABC):
         """Replace the stored rows by the declared columns of ``df``."""
 
     def _declared(self, df: DataFrame, *extra_items: str) -> DataFrame:
+        if not extra_items and df.dtypes == list(self.columns.items()):
+            return df
         casts = (
             f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}"
             for name, kind in self.columns.items()
@@ -56,6 +58,20 @@ class ParquetTable(Output):
         self._declared(df).write.parquet(path, "overwrite")
 
 
+@dataclass(frozen=True, eq=False)
+class PartitionedTable(ParquetTable):
+    """A table with a folder for each value of the column ``partition``."""
+
+    partition: str
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return super().read(spark, path).select(*map(quoted, self.columns))
+
+    def write(self, df: DataFrame, path: str) -> None:
+        writer = self._declared(df).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, "overwrite", self.partition)
+
+
 class BatchedTable(ParquetTable):
     """A table that a stream appends to. A repeated batch replaces its own folder."""
 

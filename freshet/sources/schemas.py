@@ -5,16 +5,21 @@ from freshet.settings import MEASURE_COLUMNS
 
 BOX_COLUMNS = dict.fromkeys(Box._fields, "double")
 
+# A state's capital and the imagery box around it, which a plain file of borders doesn't have.
+CAPITAL_COLUMNS = {
+    "capital": "string",
+    "capital_lat": "double",
+    "capital_lon": "double",
+    **BOX_COLUMNS,
+}
+
 INPUT_TABLES = {
     "states": {
         "state_name": "string",
         "admin1_code": "string",
         "monitored": "boolean",
         "list_pos": "int",
-        "capital": "string",
-        "capital_lat": "double",
-        "capital_lon": "double",
-        **BOX_COLUMNS,
+        **CAPITAL_COLUMNS,
         "geom": GEOMETRY,
     },
     "socioeconomic": {"state_name": "string", "landuse_type": "string", "area_sqm": "double"},
@@ -35,6 +40,12 @@ INPUT_TABLES = {
         "t2m": "double",
         "d2m": "double",
     },
+    "grid_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "step_type": "string",
+        "content": "binary",
+    },
     "stations": {
         "station_id": "string",
         "latitude": "double",
@@ -83,6 +94,7 @@ INPUT_TABLES = {
 OPTIONAL_COLUMNS = {
     "flood_archive": ("began", "severity", "notes"),
     "socioeconomic": ("area_sqm",),
+    "states": ("admin1_code",),
 }
 
 # What the providers call a column in their downloads.
@@ -95,6 +107,7 @@ PROVIDER_NAMES = {
     "end_time": "end",
     "state_name": "NAME_1",
     "feature_id": "id",
+    "source_id": "id",
     "state_label": "state",
 }
 

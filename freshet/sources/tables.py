@@ -1,95 +1,114 @@
 """Finding and opening the input tables.
 
 A table is the file or folder ``<name>.parquet`` in the input folder. Where there is none, the
-provider's download serves in its place, for example ``flood_archive.csv``.
+provider's download serves in its place, for example ``flood_archive.csv``. Several input folders
+may be given, with commas between them; a table then comes from the first that has it.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.expressions import ddl
 from freshet.sources import delimited, files, geojson, netcdf
-from freshet.sources.schemas import GAZETTEER_FIELDS, INPUT_TABLES, OPTIONAL_COLUMNS
+from freshet.sources.schemas import (
+    CAPITAL_COLUMNS,
+    GAZETTEER_FIELDS,
+    INPUT_TABLES,
+    OPTIONAL_COLUMNS,
+)
 
-_GEOJSON_READERS = {"geojson": geojson.read_documents, "geojsonl": geojson.read_feature_lines}
+# The fields of these tables hold no line breaks, so any number of tasks can share one file.
+_read_csv_by_line = partial(delimited.read_headed_csv, multi_line=False)
 
 DOWNLOAD_READERS = {
     "flood_archive": {"csv": delimited.read_headed_csv},
-    "flood_reports": {"csv": delimited.read_headed_csv},
+    "flood_reports": {"csv": _read_csv_by_line},
     "gazetteer": {"tsv": partial(delimited.read_tab_separated, fields=GAZETTEER_FIELDS)},
     "image_log": {"csv": delimited.read_lines},
-    "land_use": _GEOJSON_READERS,
-    "states": _GEOJSON_READERS,
-    "weather": {"csv": delimited.read_headed_csv},
+    "land_use": {"geojson": geojson.read_parcels, "geojsonl": geojson.read_parcels},
+    "states": {"geojson": geojson.read_borders, "geojsonl": geojson.read_borders},
+    "weather": {"csv": _read_csv_by_line},
     "weather_grid": {"nc": netcdf.read_grid_downloads},
 }
 
 
-def find_form(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The file extension under which the folder has a table, if it does."""
-    forms = ("parquet", *DOWNLOAD_READERS.get(name, ()))
-    return next((form for form in forms if files.exists(spark, f"{folder}/{name}.{form}")), None)
+def find_table(spark: SparkSession, folders: str, name: str, *forms: str) -> str | None:
+    """The path of a table in the first of ``forms``, or of all its forms, that a folder has."""
+    forms = forms or ("parquet", *DOWNLOAD_READERS.get(name, ()))
+    paths = (f"{folder}/{name}.{form}" for folder in folders.split(",") for form in forms)
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def _form_of(spark: SparkSession, folder: str, name: str) -> str:
-    form = find_form(spark, folder, name)
-    if form is None:
-        raise FileNotFoundError(f"{folder} has no table {name}")
-    return form
+def table_path(spark: SparkSession, folders: str, name: str, *forms: str) -> str:
+    """Like ``find_table``, but a missing table is an error."""
+    path = find_table(spark, folders, name, *forms)
+    if path is None:
+        raise FileNotFoundError(f"{folders} has no table {name}")
+    return path
 
 
-def _require_columns(found: DataFrame, name: str) -> None:
-    actual = dict(found.dtypes)
+@lru_cache(maxsize=256)
+def _parquet_columns(spark: SparkSession, path: str, _modified: int) -> dict[str, str]:
+    """The stored columns and types. Finding them takes a Spark job, so they are remembered."""
+    return {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+
+
+def _require_columns(actual: dict[str, str], name: str, check_types: bool = False) -> None:
+    dispensable = (*OPTIONAL_COLUMNS.get(name, ()), *(CAPITAL_COLUMNS if name == "states" else ()))
     problems = [
         f"{column} is {actual.get(column, 'missing')}, expected {kind}"
         for column, kind in INPUT_TABLES[name].items()
-        if actual.get(column) != kind
-        and (column in actual or column not in OPTIONAL_COLUMNS.get(name, ()))
+        if (check_types and actual[column] != kind if column in actual else column not in dispensable)
     ]
     if problems:
         raise ValueError(f"table {name}: {'; '.join(problems)}")
 
 
-def _read_download(spark: SparkSession, folder: str, name: str, form: str) -> DataFrame:
-    columns = INPUT_TABLES[name]
-    found = DOWNLOAD_READERS[name][form](spark, f"{folder}/{name}.{form}", columns)
-    _require_columns(found, name)
-    return found.selectExpr(
-        *(
-            column if column in found.columns else f"CAST(NULL AS {kind}) AS {column}"
-            for column, kind in columns.items()
-        )
-    )
+def _open(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, dict[str, str]]:
+    """A table's rows, and the columns that it really has."""
+    columns, form = INPUT_TABLES[name], path.rpartition(".")[2]
+    if form == "parquet":
+        actual = _parquet_columns(spark, path, files.modified(spark, path))
+        return spark.read.schema(ddl(columns)).parquet(path), actual
+    found = DOWNLOAD_READERS[name][form](spark, path, columns)
+    return found, dict(found.dtypes)
+
+
+def read_table(spark: SparkSession, folders: str, name: str) -> DataFrame:
+    """An input table with its declared columns. A missing one is an error unless it is optional.
 
+    Borders without their capitals fail only the jobs that use those.
+    """
+    found, actual = _open(spark, table_path(spark, folders, name), name)
+    _require_columns(actual, name)
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared columns."""
-    form = _form_of(spark, folder, name)
-    if form != "parquet":
-        return _read_download(spark, folder, name, form)
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    def stand_in(column: str, kind: str) -> str:
+        error = f"raise_error('table {name}: {column} is missing')"
+        optional = column in OPTIONAL_COLUMNS.get(name, ())
+        return f"CAST({'NULL' if optional else error} AS {kind}) AS {column}"
 
+    declared = INPUT_TABLES[name].items()
+    return found.selectExpr(*(c if c in actual else stand_in(c, kind) for c, kind in declared))
 
-def check_table(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise unless the table exists and has its required columns, with the declared types.
 
-    Reading Parquet against a declared schema doesn't notice a missing column: it reads as null.
-    """
-    form = _form_of(spark, folder, name)
-    if form == "parquet":
-        _require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), name)
-    else:
-        _read_download(spark, folder, name, form)
+def check_table(spark: SparkSession, folders: str, name: str) -> None:
+    """Raise unless the table exists and has all but its optional columns, of the declared types."""
+    path = table_path(spark, folders, name)
+    _, actual = _open(spark, path, name)
+    _require_columns(actual, name, check_types=True)
+    if not path.endswith(".parquet") or not INPUT_TABLES[name].keys() <= actual.keys():
+        read_table(spark, folders, name).first()
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = 1000
+    spark: SparkSession, folders: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in an input table's folder, as a stream, oldest first."""
-    path = f"{folder}/{name}.parquet"
+    path, schema = table_path(spark, folders, name, "parquet"), ddl(INPUT_TABLES[name])
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        _require_columns(_open(spark, path, name)[1], name)
     if files.is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
-        path = f"{folder}/{{{name}}}.parquet"
-    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**limit).parquet(path)
+        path = f"{path.rpartition('/')[0]}/{{{name}}}.parquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(path)

@@ -16,6 +16,7 @@ from freshet.plans.floods.events import (
     report_candidates,
 )
 from freshet.plans.floods.reports import geocode, place_locations, report_floods
+from freshet.reporting import checkpoint_with_tally
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import ParquetTable
 from freshet.sources.tables import stream_table
@@ -26,6 +27,7 @@ LIVE_EVENTS = KeyedTable(
     "floods/live_events",
     {**EVENT_COLUMNS, "source": "string", "source_id": "bigint"},
     keys=EVENT_KEY,
+    period="coalesce(year(event_date), 0)",
 )
 LOCATED_PLACES = ParquetTable(
     "floods/located_places",
@@ -34,10 +36,10 @@ LOCATED_PLACES = ParquetTable(
 
 
 def winning_candidates(events: DataFrame, reported: DataFrame) -> DataFrame:
-    """The reported floods that are new, or that displace a stored report with a higher id."""
+    """The reported events that are new, or that displace a stored report with a higher id."""
     holders = events.selectExpr(*EVENT_KEY, "source AS held_by", "source_id AS holder_id")
     return (
-        holders.join(choose_events(reported), list(EVENT_KEY), "right")
+        holders.join(reported, list(EVENT_KEY), "right")
         .where("held_by IS NULL OR (held_by = source AND source_id < holder_id)")
         .drop("held_by", "holder_id")
     )
@@ -64,7 +66,11 @@ def follow_flood_reports(
 
     def store(reports: DataFrame, _number: int) -> None:
         floods = report_floods(geocode(reports, places, few_places=is_small(places)))
-        ws.upsert(LIVE_EVENTS, winning_candidates(ws.read(LIVE_EVENTS), report_candidates(floods)))
+        reported, found = checkpoint_with_tally(
+            choose_events(report_candidates(floods)), years=f"collect_set({LIVE_EVENTS.period})"
+        )
+        events = ws.read_periods(LIVE_EVENTS, found["years"])
+        ws.upsert(LIVE_EVENTS, winning_candidates(events, reported))
 
     feed = stream_table(spark, landing_dir or input_dir, "flood_reports")
     run_stream(ws, feed, LIVE_EVENTS, store, interval)

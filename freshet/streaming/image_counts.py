@@ -1,44 +1,44 @@
 """The weekly image counts, kept current from the lines added to the log.
 
-Spark's state holds each image's first line, so a batch costs only as much as its own lines. The
-log is expected to land in order. Should it not, an image counts by the line that landed first.
+Spark's state holds each image's lowest line, so lines may land in any order. The images that count
+are stored by week, and a batch counts anew only the weeks that its images were ever listed under.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from freshet.operators.keys import differences
 from freshet.plans.imagery.counts import COUNT_COLUMNS, REGION_WEEK, with_week
-from freshet.plans.imagery.metadata import first_listings, parse_log
+from freshet.plans.imagery.metadata import parse_log
+from freshet.reporting import Tally
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.tables import stream_table
 from freshet.streaming.runner import run_stream
 from freshet.workspace import Workspace
 
-RUNNING_COUNTS = KeyedTable(
-    "imagery/running_counts", {**COUNT_COLUMNS, "last_batch": "bigint"}, keys=REGION_WEEK
-)
-
-
-def new_images(lines: DataFrame) -> DataFrame:
-    """A stream of first listings, each in the one batch that brought it.
+_WEEK = "unix_date(week_start_date)"
 
-    In a stream, ``current_timestamp`` is the time of the batch, which Spark keeps when it repeats
-    one. A first line that bears another time belongs to an image that was merely listed again.
-    """
-    stamped = parse_log(lines).withColumn("landed", expr("current_timestamp()"))
-    return first_listings(stamped, ["landed", "line_no"]).where("landed = current_timestamp()")
+COUNTED_IMAGES = KeyedTable(
+    "imagery/counted_images",
+    {"image_id": "string", "week_start_date": "date", "region": "string"},
+    keys=("image_id", "week_start_date"),
+    period=_WEEK,
+)
+RUNNING_COUNTS = KeyedTable("imagery/running_counts", COUNT_COLUMNS, REGION_WEEK, period=_WEEK)
 
 
-def add_to_counts(counts: DataFrame, images: DataFrame, batch: int) -> DataFrame:
-    """The rows of ``counts`` that a batch's images add to, unless they have taken it in already."""
-    added = with_week(images).groupBy(*REGION_WEEK).agg(expr("count(*) AS added"))
+def listed_weeks(lines: DataFrame) -> DataFrame:
+    """A row per image and week that it is listed under, with a ``region`` only where it counts."""
     return (
-        added.join(counts, list(REGION_WEEK), "left")
-        .where(f"last_batch IS NULL OR last_batch < {batch}")
+        with_week(parse_log(lines).where("image_id IS NOT NULL"))
+        .groupBy("image_id")
+        .agg(
+            expr("min_by(struct(week_start_date AS week, region), line_no) AS first"),
+            expr("collect_set(week_start_date) AS weeks"),
+        )
+        .selectExpr("image_id", "first", "explode(weeks) AS week_start_date")
         .selectExpr(
-            *REGION_WEEK,
-            "coalesce(image_count, 0) + added AS image_count",
-            f"{batch} AS last_batch",
+            "* EXCEPT (first)", "IF(first.week = week_start_date, first.region, NULL) AS region"
         )
     )
 
@@ -52,11 +52,16 @@ def follow_image_log(
 ) -> DataFrame:
     """Keep the number of distinct images per region and week current as the log grows."""
     ws = Workspace(spark, input_dir, output_dir)
-    # The files of one delivery are in no particular order, so they must share a batch.
-    lines = stream_table(spark, landing_dir or input_dir, "image_log", max_files_per_batch=None)
+    lines = stream_table(spark, landing_dir or input_dir, "image_log")
 
-    def store(images: DataFrame, number: int) -> None:
-        ws.upsert(RUNNING_COUNTS, add_to_counts(ws.read(RUNNING_COUNTS), images, number))
+    def store(listings: DataFrame, _number: int) -> None:
+        touched = Tally(listings, weeks=f"collect_set({_WEEK})")
+        ws.upsert(COUNTED_IMAGES, touched.rows, delete_where="region IS NULL")
+        weeks = touched.values()["weeks"]
+        images = ws.read_periods(COUNTED_IMAGES, weeks)
+        counts = images.groupBy(*REGION_WEEK).agg(expr("count(*) AS image_count"))
+        changes = differences(ws.read_periods(RUNNING_COUNTS, weeks), counts, REGION_WEEK)
+        ws.upsert(RUNNING_COUNTS, changes, delete_where="removed")
 
-    run_stream(ws, new_images(lines), RUNNING_COUNTS, store, interval)
-    return ws.read(RUNNING_COUNTS).select(*COUNT_COLUMNS)
+    run_stream(ws, listed_weeks(lines), RUNNING_COUNTS, store, interval)
+    return ws.read(RUNNING_COUNTS)

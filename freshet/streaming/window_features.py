@@ -5,14 +5,16 @@ and a late reading simply changes an old day.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.operators.keys import differences
-from freshet.operators.sizing import broadcast_if_few
+from freshet.operators.sizing import measured_lookup
 from freshet.plans.weather.daily import usable, with_obs_date
-from freshet.plans.weather.features import MONTH, WEEK, WINDOW_FEATURES, daily_totals, window_means
+from freshet.plans.weather.features import MONTH, WINDOW_FEATURES, daily_totals, window_means
+from freshet.session import run_together
 from freshet.settings import DEFAULT_RUN_DATE, MEASURE_COLUMNS
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.tables import stream_table
@@ -23,45 +25,49 @@ DAILY_TOTALS = KeyedTable(
     "weather/daily_totals",
     {"city": "string", "obs_date": "date", "reading_count": "bigint", **MEASURE_COLUMNS},
     keys=("city", "obs_date"),
+    period="year(obs_date)",
 )
+CITY_SPANS = KeyedTable(
+    "weather/city_spans", {"city": "string", "first_day": "date", "last_day": "date"}, ("city",)
+)
+
+_YEARS = f"sequence(year(from_start), year(to_start + {MONTH - 1}))"
 
 
-def _affected_starts(changed_days: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per changed city: its ``first_day``, and the range of window starts to work out again.
+def affected_cities(changed_days: DataFrame, spans: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each changed city's new span and the window starts to work out again; and their years.
 
-    A day before a city's first shifts all its windows, so the range then covers them all.
+    A day before a city's first shifts all its windows, so the starts then cover them all.
     """
-    known = windows.groupBy("city").agg(
-        expr("min(window_start_date) AS first_start"), expr("max(window_start_date) AS last_start")
-    )
-    every_window = f"greatest(latest, last_start + {WEEK})"
-    return (
+    cities, found = measured_lookup(
         changed_days.groupBy("city")
         .agg(expr("min(obs_date) AS earliest"), expr("max(obs_date) AS latest"))
-        .join(known, "city", "left")
+        .join(spans.toDF("city", "known_from", "known_to"), "city", "left")
         .selectExpr(
             "city",
-            "least(earliest, first_start) AS first_day",
+            "least(earliest, known_from) AS first_day",
+            "greatest(latest, known_to) AS last_day",
             f"earliest - {MONTH - 1} AS from_start",
-            f"IF(earliest < first_start, {every_window}, latest) AS to_start",
-        )
+            "IF(earliest < known_from, last_day, latest) AS to_start",
+        ),
+        years=f"flatten(collect_set({_YEARS}))",
     )
+    return cities, sorted(set(found["years"]))
 
 
 def window_changes(
-    changed_days: DataFrame, totals: DataFrame, windows: DataFrame, run_date: date
+    ws: Workspace, cities: DataFrame, years: list[int], run_date: date
 ) -> DataFrame:
-    """The ``differences`` that bring ``windows`` in line with the changed ``totals``."""
-    affected = broadcast_if_few(_affected_starts(changed_days, windows))
+    """The ``differences`` that bring the stored windows in line with the stored totals."""
 
     def within_range(df: DataFrame) -> DataFrame:
         starts_in_range = "window_start_date BETWEEN from_start AND to_start"
-        return df.join(affected, "city").where(starts_in_range).select(*WINDOW_FEATURES.columns)
+        return df.join(cities, "city").where(starts_in_range).select(*WINDOW_FEATURES.columns)
 
     needed = f"obs_date BETWEEN from_start AND to_start + {MONTH - 1}"
-    days = totals.join(affected, "city").where(needed)
-    current = window_means(days, run_date, first_day="first_day")
-    return differences(within_range(windows), within_range(current), WINDOW_FEATURES.keys)
+    days = ws.read_periods(DAILY_TOTALS, years).join(cities, "city").where(needed)
+    stored, current = ws.read_periods(WINDOW_FEATURES, years), window_means(days, run_date, "first_day")
+    return differences(within_range(stored), within_range(current), WINDOW_FEATURES.keys)
 
 
 def follow_readings(
@@ -78,10 +84,15 @@ def follow_readings(
     totals = daily_totals(usable(with_obs_date(readings)))
 
     def store(changed_days: DataFrame, _number: int) -> None:
-        ws.upsert(DAILY_TOTALS, changed_days)
-        stored = ws.read(DAILY_TOTALS), ws.read(WINDOW_FEATURES)
-        changes = window_changes(changed_days, *stored, run_date)
+        _, (cities, years) = run_together(
+            spark,
+            partial(ws.upsert, DAILY_TOTALS, changed_days),
+            partial(affected_cities, changed_days, ws.read(CITY_SPANS)),
+        )
+        changes = window_changes(ws, cities, years, run_date)
         ws.upsert(WINDOW_FEATURES, changes, delete_where="removed")
+        # Last, so that a repeated batch still sees which first days it has moved.
+        ws.upsert(CITY_SPANS, cities)
 
     run_stream(ws, totals, WINDOW_FEATURES, store, interval)
     return ws.read(WINDOW_FEATURES)

@@ -1,6 +1,6 @@
 """The folders that a job reads and writes."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.session import new_folder, run_together
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import Output
-from freshet.sources.tables import check_table, find_form, read_table
+from freshet.sources.tables import check_table, find_table, read_table
 
 Job = Callable[[SparkSession, str, str], DataFrame]
 
@@ -38,7 +38,7 @@ class Workspace:
 
     def has_table(self, name: str) -> bool:
         """Whether the input folder has a table, in any form."""
-        return find_form(self.spark, self.input_dir, name) is not None
+        return find_table(self.spark, self.input_dir, name) is not None
 
     def check_tables(self, *names: str) -> None:
         """Raise unless these input tables exist and have the declared columns."""
@@ -57,6 +57,10 @@ class Workspace:
         """The rows of a stored output."""
         return output.read(self.spark, self.path(output))
 
+    def read_periods(self, table: KeyedTable, periods: Collection[int]) -> DataFrame:
+        """The rows of some periods of a keyed table."""
+        return table.read(self.spark, self.path(table), periods)
+
     def write(self, output: Output, df: DataFrame) -> DataFrame:
         """Replace an output and return it as stored."""
         output.write(df, self.path(output))
@@ -71,9 +75,10 @@ class Workspace:
         """Replace or add the rows of ``df`` in a keyed table, keeping its other rows."""
         table.upsert(df, self.path(table), delete_where)
 
-    def compact(self, table: KeyedTable) -> None:
-        """Make a keyed table cheap to read again, after an upsert that changed most of it."""
-        table.compact(self.spark, self.path(table))
+    def merge(self, table: KeyedTable, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Like ``upsert``, for changes to most of a table. Returns the table as stored."""
+        table.merge(df, self.path(table), by)
+        return self.read(table)
 
     def run(self, *jobs: Job) -> None:
         """Run independent jobs at once on these folders."""

@@ -107,6 +107,11 @@ def test_job_with_a_split(spark, sample, sample_output, job):
     assert sizes["test"] == math.ceil((sizes["train"] + sizes["test"]) / 5)
 
 
+def test_features_from_collected_readings(spark, sample, sample_output):
+    rows = training.merge_collected_features(spark, sample, sample_output)
+    assert_matches_sql(rows.drop("obs_id", "split"), sample, training_sql.COLLECTED_FEATURE_ROWS)
+
+
 def test_refreshing_recent_windows_equals_computing_all(spark, sample):
     refreshed = weather.refresh_recent_windows(spark, sample)
     assert_matches_sql(refreshed, sample, weather_sql.REFRESHED_WINDOW_FEATURES)

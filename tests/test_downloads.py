@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from freshet import streaming
 from freshet.plans import floods, imagery, landuse, weather
-from freshet.sources import loads
+from freshet.plans.landuse.state_files import USABLE_COUNTS, USABLE_LAYERS
+from freshet.sources import loads, netcdf
 from freshet.sources.tables import check_table, read_table
 from freshet.workspace import Workspace
 from tests.support import assert_rows, state
@@ -22,6 +24,10 @@ def feature(properties, kind="Polygon", coordinates=SQUARE):
     return {"type": "Feature", "properties": properties, "geometry": geometry}
 
 
+def crs(name):
+    return {"type": "name", "properties": {"name": name}}
+
+
 def collection(*features, **members):
     return json.dumps({"type": "FeatureCollection", "features": features, **members}, indent=1)
 
@@ -32,6 +38,10 @@ def test_a_missing_table_or_column_is_an_error(spark, inputs):
     inputs.add("weather_grid", [], without=["d2m"])
     with pytest.raises(ValueError, match="d2m is missing, expected double"):
         check_table(spark, inputs.dir, "weather_grid")
+    inputs.add("weather", [(1, "Town", "2020-01-01")], without=["precipitation"])
+    for job in (weather.update_window_features, streaming.follow_readings):
+        with pytest.raises(ValueError, match="precipitation is missing"):
+            job(spark, inputs.dir)
 
 
 def test_a_wrong_type_is_an_error_but_an_absent_optional_column_is_not(spark, inputs):
@@ -88,6 +98,15 @@ def test_readings_without_ids_are_loaded_in_file_order(spark, inputs):
     assert_rows(weather.deduplicate_readings(spark, inputs.dir), [first])
 
 
+def test_one_file_of_readings_is_shared_among_tasks(spark, inputs, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    lines = [f'{n},"Town, Upper",2020-01-01,1,2,3\n' for n in range(300)]
+    inputs.write("weather.csv", "id,city,timestamp,temperature,humidity,precipitation\n" + "".join(lines))
+    readings = read_table(spark, inputs.dir, "weather")
+    assert readings.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_rows(readings, [(n, "Town, Upper", "2020-01-01", 1.0, 2.0, 3.0) for n in range(300)])
+
+
 def test_lines_are_numbered_in_file_order_across_splits(spark, inputs, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     lines = [f"line {n}" if n % 50 else "" for n in range(1, 601)]
@@ -104,7 +123,7 @@ def test_image_metadata_from_a_text_log(spark, inputs):
 def test_loading_land_use_lists_rejected_documents(spark, inputs, output):
     good = collection(
         feature({"id": 1, "state": "alpha", "landuse": "forêt", "srid": 4326}),
-        feature({"id": 2, "state": "alpha"}, "MultiPolygon", [SQUARE, [[[5.5, 6.5, 99]]]]),
+        feature({"id": 2, "state": "alpha", "srid": None}, "MultiPolygon", [SQUARE, [[[5.5, 6.5, 99]]]]),
         feature({"id": 3, "state": "alpha"}, None),
     )
     documents = {
@@ -120,7 +139,7 @@ def test_loading_land_use_lists_rejected_documents(spark, inputs, output):
         [
             (1, "alpha", "forêt", 4326, "Polygon", 1, 1, 5, 1.0, 1.0),
             (2, "alpha", None, None, "MultiPolygon", 2, 2, 6, 1.0, 6.5),
-            (3, "alpha", None, None, None, 0, 0, 0, None, None),
+            (3, "alpha", None, 4326, None, 0, 0, 0, None, None),
         ],
     )
     rejected = Workspace(spark, inputs.dir, output).read(loads.REJECTED_DOCUMENTS)
@@ -140,6 +159,86 @@ def test_documents_state_their_coordinate_system(spark, inputs):
     assert_rows(repaired, [(1, "kept", 2 / 111319.49079327357), (2, "kept", 2.0)])
 
 
+def test_only_an_absent_srid_is_taken_from_the_document(spark, inputs):
+    files = {
+        "null": collection(feature({"srid": None})),
+        "unknown": collection(feature({}), crs=crs("local grid")),
+        "linked": collection(feature({}), crs={"type": "link"}),
+        "lonlat": collection(feature(None), crs=crs("urn:ogc:def:crs:OGC:1.3:CRS84")),
+        "versioned": collection(feature({}), crs=crs("urn:ogc:def:crs:EPSG:6.6:4326")),
+    }
+    for name, text in files.items():
+        inputs.write(f"land_use.geojson/{name}_landuse.geojson", text)
+    repaired = landuse.repair_land_use(spark, inputs.dir).select("state_label", "status")
+    assert_rows(repaired, zip(files, ["bad_srid"] * 3 + ["kept"] * 2))
+
+
+def test_state_files_with_text_ids_update_the_areas(spark, inputs, output, caplog):
+    bow_tie, flat = [[[1, 0], [2, 1], [2, 0], [1, 1]]], [[[1, 0], [2, 0], [3, 0]]]
+    shapes = {"farm": SQUARE, "wood": bow_tie, "port": flat}
+    parcels = [{**feature({"landuse": k}, "Polygon", shapes[k]), "id": f"way/{k}"} for k in shapes]
+    inputs.write("land_use.geojson/Cross River+_landuse.geojson", collection(*parcels))
+    inputs.add("socioeconomic", [*(("Cross River+", kind, 7) for kind in shapes), ("Ogun", "farm")])
+    plain = dict(landuse.update_areas(spark, inputs.dir).dropna().drop("state_name").collect())
+    assert plain == {"farm": pytest.approx(1.23e10, rel=0.01), "wood": 7, "port": 7}
+    expected = [
+        ("Cross River+", "farm", 1, 0, plain["farm"]),
+        ("Cross River+", "wood", 1, 1, plain["farm"] / 2),
+        ("Cross River+", "port", 0, 0, 7.0),
+        ("Ogun", "farm", 0, 0, None),
+    ]
+    assert_rows(landuse.refresh_areas_from_files(spark, inputs.dir, output), expected, 1e-3)
+    assert "States without a file keep their estimates: Ogun" in caplog.text
+    ws = Workspace(spark, inputs.dir, output)
+    assert_rows(ws.read(USABLE_LAYERS).select("feature_id"), [("way/farm",), ("way/wood",)])
+    assert_rows(ws.read(USABLE_COUNTS), [("cross river+", 1, 1, 1)])
+    rescued = landuse.update_areas(spark, inputs.dir, rescue=True)
+    assert_rows(rescued, [(*row[:2], row[4]) for row in expected], 1e-3)
+
+
+def test_a_parcel_of_no_state_is_an_error(spark, inputs):
+    inputs.write("land_use.geojson", collection(feature({"id": 1})))
+    with pytest.raises(PySparkException, match="a feature has no state"):
+        landuse.repair_land_use(spark, inputs.dir)
+
+
+def test_plain_borders_serve_the_flood_jobs_once_the_monitored_states_are_named(
+    spark, inputs, output
+):
+    metres = [[[111_320 * x, 111_320 * y] for x, y in SQUARE[0]]]
+    borders = feature({"NAME_1": "Ọ̀yọ́'s"}, "Polygon", metres), feature({"NAME_1": "Speck"})
+    inputs.write("states.geojson", collection(*borders, crs=crs("EPSG:3857")))
+    inputs.add("flood_archive", [(1, "2020-01-01", "Nigeria", 1.5, 0.5), (2, None, "Nigeria", 1e-5, 0)])
+    inputs.add("gazetteer", [("1", "Town", 0.5, 1.5, "01")])
+    inputs.add("flood_reports", [(1, "g-1", "2021-01-01")])
+    with pytest.raises(PySparkException, match="a feature has no monitored"):
+        check_table(spark, inputs.dir, "states")
+    with pytest.raises(PySparkException, match="a feature has no monitored"):
+        floods.extract_archive_floods(spark, inputs.dir)
+    with pytest.raises(ValueError, match="no state named Oyo"):
+        loads.load_state_borders(spark, inputs.dir, output, ["Oyo"])
+    rings = loads.load_state_borders(spark, inputs.dir, output, ["Ọ̀yọ́'s"]).where("monitored")
+    assert_rows(rings, [("Ọ̀yọ́'s", 1, 1, True, 5, 1.0, 0.0, 2.0, 1.0)], 1e-4)
+    folders = f"{output}/loaded,{inputs.dir}"
+    assert_rows(floods.merge_flood_events(spark, folders).select("location"), [("Ọ̀yọ́'s",)] * 2)
+    with pytest.raises(PySparkException, match="capital is missing"):
+        check_table(spark, folders, "states")
+
+
+@pytest.mark.parametrize(
+    "document, complaint",
+    [
+        (collection(feature({"name": "Alpha"})), "no NAME_1"),
+        (collection(feature({"NAME_1": "Alpha"}), crs=crs("EPSG:32631")), "no shape in degrees"),
+    ],
+    ids=["name", "coordinates"],
+)
+def test_unusable_borders_fail_the_load(spark, inputs, document, complaint):
+    inputs.write("states.geojson", document)
+    with pytest.raises(PySparkException, match=complaint):
+        loads.load_state_borders(spark, inputs.dir)
+
+
 def test_parcels_from_one_feature_per_line(spark, inputs):
     inputs.write("land_use.geojsonl", json.dumps(feature({"id": 1, "state": "a"})) + "\n")
     assert_rows(landuse.screen_land_use(spark, inputs.dir), [(1, "a", "kept", 5)])
@@ -188,10 +287,13 @@ def packed_download(**grids):
 CELLS = [[2, -1, -2], [-1, -1, 4]]
 
 
-def test_decoding_packed_grid_downloads(spark, inputs):
-    inputs.write("weather_grid.nc/2014-accum.nc", packed_download(tp=CELLS))
+@pytest.mark.parametrize("bytes_per_task, tasks", [(2**24, 2), (500, 6)])
+def test_decoding_packed_grid_downloads(spark, inputs, monkeypatch, bytes_per_task, tasks):
+    monkeypatch.setattr(netcdf, "BYTES_PER_TASK", bytes_per_task)
+    inputs.write("weather_grid.nc/2014 accum.nc", packed_download(tp=CELLS))
     dew_points = [[0, -1, -1]] * 2
     inputs.write("weather_grid.nc/2014-instant.nc", packed_download(t2m=CELLS, d2m=dew_points))
+    assert read_table(spark, inputs.dir, "weather_grid").rdd.getNumPartitions() == tasks
     first, second = datetime(2014, 1, 1, 0), datetime(2014, 1, 1, 1)
     assert_rows(
         loads.load_weather_grid(spark, inputs.dir),
@@ -207,6 +309,19 @@ def test_decoding_packed_grid_downloads(spark, inputs):
     )
 
 
+def test_a_table_of_downloads_keeps_the_last_value_and_lists_faulty_files(spark, inputs, output):
+    sound, again = packed_download(tp=CELLS), packed_download(tp=[[6, -1, -1], [-1] * 3])
+    contents = [sound, again, sound[:-6], sound[:50], b"<html>", None, packed_download(t2m=CELLS)]
+    inputs.add("grid_files", [(n, "a.nc", "accum", content) for n, content in enumerate(contents)])
+    grid = loads.load_grid_files(spark, inputs.dir, output)
+    assert_rows(grid.select("longitude", "tp"), [(3.0, 103.0), (3.5, None), (3.5, 102.0)])
+    rejected = Workspace(spark, inputs.dir, output).read(loads.REJECTED_GRID_FILES)
+    assert_rows(
+        rejected.selectExpr("file_id", "left(problem, 10)"),
+        enumerate(["the values", "the header", "not a clas", "the header", "no variabl"], 2),
+    )
+
+
 def test_both_kinds_of_grid_download_are_required(spark, inputs):
     inputs.write("weather_grid.nc/accum.nc", packed_download(tp=CELLS))
     with pytest.raises(FileNotFoundError, match="no instant download"):

@@ -83,9 +83,7 @@ def test_nearest_lookup_without_partners(spark):
     assert_rows(nobody.attach(left, "1", "position"), [(1, None)])
 
 
-@pytest.mark.parametrize("limit", [10_000, 40, 0])
-def test_assignment_equals_choosing_in_turn(spark, monkeypatch, limit):
-    monkeypatch.setattr(assignment, "MAX_WISHES_IN_ORDER", limit)
+def test_assignment_equals_choosing_in_turn(spark):
     rng = random.Random(3)
     lists = {turn: rng.sample(range(25), rng.randint(1, 4)) for turn in range(30)}
     lists |= {100 + n: [100 + max(n - 1, 0), 101 + n][: 1 + bool(n)] for n in range(3)}
@@ -135,22 +133,23 @@ def test_pivot_and_unpivot_are_inverse_whatever_the_labels(spark):
     wide = reshape.pivot_sums(df, "key", "label", "value", labels, "p_")
     assert wide.columns == ["key", "p_it's `q`", "p_unused", "p_x.y"]
     assert_rows(wide, [("a", 2.0, 0.0, 1.0), ("b", 0.0, 0.0, 0.0), ("c", 0.0, 0.0, 0.0)])
-    long = reshape.unpivot_prefixed(wide.union(wide), "key", "p_", "label", "value")
-    assert_rows(long.where("value != 0"), cells[:2])
+    maps = reshape.pivot_to_map(df, "key", "label", "value")
+    assert_rows(reshape.unpivot_map(maps, "key", "label", "value"), cells)
+    filled = reshape.in_label_order(reshape.zero_filled("value", labels))
+    spread = maps.where("key < 'c'").selectExpr("key", *reshape.spread_out(filled, labels, "p_").values())
+    assert spread.dtypes == wide.dtypes
+    assert_rows(spread, wide.where("key < 'c'").collect())
 
 
 def test_a_table_without_labels_has_only_its_key(spark):
     df = frame(spark, "key string, label string, value double", [("a", None, 1.0)])
     labels = reshape.distinct_labels(df, "label")
-    wide = reshape.pivot_sums(df, "key", "label", "value", labels, "p_")
-    assert_rows(wide, [("a",)])
-    assert_rows(reshape.unpivot_prefixed(wide, "key", "p_", "label", "value"), [])
+    assert_rows(reshape.pivot_sums(df, "key", "label", "value", labels, "p_"), [("a",)])
+    assert_rows(df.selectExpr(reshape.zero_filled("NULL", labels)), [({},)])
 
 
-def test_too_many_labels_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_WIDE_COLUMNS", 3)
-    with pytest.raises(ValueError, match="too many"):
-        reshape.distinct_labels(spark.range(4), "id")
+def test_there_may_be_any_number_of_labels(spark):
+    assert reshape.distinct_labels(spark.range(20_000), "id") == list(range(20_000))
 
 
 def test_min_max_scaling(spark):

@@ -1,5 +1,6 @@
 """Storing results, and the plumbing around it."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from freshet.workspace import Workspace
 from tests.support import assert_rows, data_files, frame
 
 TABLE = KeyedTable("table", {"key": "string", "value": "int"}, keys=("key",))
+BY_LENGTH = KeyedTable("by_length", TABLE.columns, TABLE.keys, period="length(key)")
 
 
 @pytest.fixture
@@ -95,6 +97,48 @@ def test_changes_are_folded_into_a_full_copy(ws, monkeypatch):
     assert {Path(file).parent.name for file in table.inputFiles()} == {"000000003-full"}
 
 
+def test_a_merge_writes_the_table_once(ws):
+    ws.merge(TABLE, pairs(ws, ("a", 1), ("b", 2), (None, 3)))
+    assert_rows(ws.merge(TABLE, pairs(ws, ("b", None), (None, 4))), [("a", 1), ("b", None), (None, 4)])
+    assert len(list(Path(ws.path(TABLE)).iterdir())) == 2
+
+
+def folders_read(ws, table, df):
+    return {file.split(ws.path(table))[1].rpartition("/")[0] for file in df.inputFiles()}
+
+
+def test_periods_are_read_and_folded_apart(ws, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
+    ws.upsert(BY_LENGTH, pairs(ws, ("a", 1), ("bb", 2), ("ccc", 3)))
+    ws.upsert(BY_LENGTH, pairs(ws, ("a", 4), ("ccc", -1), ("dddd", 5)), "value < 0")
+    ws.upsert(BY_LENGTH, pairs(ws, ("e", 6)))
+    assert_rows(ws.read(BY_LENGTH), [("a", 4), ("e", 6), ("bb", 2), ("dddd", 5)])
+    assert folders_read(ws, BY_LENGTH, ws.read_periods(BY_LENGTH, [1, 2, 9])) == {
+        "/000000003-folded/period=1",
+        "/000000000-full/period=2",
+    }
+    assert_rows(ws.read_periods(BY_LENGTH, []), [])
+
+
+@pytest.mark.parametrize("table", [TABLE, BY_LENGTH], ids=["whole", "in periods"])
+def test_a_table_is_the_same_without_its_superseded_folders(ws, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
+    ws.write(table, pairs(ws, ("dropped", 0)))
+    ws.write(table, pairs(ws, ("a", 0), ("bb", 0)))
+    for value in range(1, 4):
+        ws.upsert(table, pairs(ws, ("a", value)))
+    old = table.superseded(ws.spark, ws.path(table))
+    pruned = Workspace(ws.spark, ws.input_dir, str(tmp_path / "pruned"))
+    shutil.copytree(
+        ws.output_dir,
+        pruned.output_dir,
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in old],
+    )
+    assert len(data_files(pruned.output_dir)) == len(ws.read(table).inputFiles())
+    pruned.upsert(table, pairs(ws, ("c", 9)))
+    assert_rows(pruned.read(table), [("a", 3), ("bb", 0), ("c", 9)])
+
+
 def test_need_runs_a_job_only_for_a_missing_output(ws):
     runs = []
 
@@ -113,10 +157,17 @@ def test_unnamed_output_folders_are_new_and_shared(spark, inputs):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+@pytest.mark.parametrize(
+    "setting, folder", [({}, "s3a://w/_scratch"), ({"spark.checkpoint.dir": "hdfs:/c"}, "hdfs:/c")]
+)
+def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(master, setting, folder):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    conf = {"spark.sql.warehouse.dir": "s3a://w", **setting}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == folder
 
 
 def test_a_tally_survives_a_plan_that_comes_out_empty(spark):

@@ -12,9 +12,10 @@ from freshet.plans import refresh
 from freshet.plans.floods.events import EVENTS
 from freshet.plans.landuse import select_parcels_in_box
 from freshet.plans.refresh import stages
+from freshet.plans.training.features import FEATURE_SOURCES
 from freshet.plans.weather.features import WINDOW_FEATURES
 from freshet.workspace import Workspace
-from tests.support import assert_rows, small_country
+from tests.support import Inputs, assert_rows, small_country
 
 ROW_COUNTS = {
     "flood_archive_extract": 1,
@@ -78,6 +79,32 @@ def test_a_new_run_date_takes_in_new_rows(spark, inputs, output, stages_run):
     assert_rows(ws.read(WINDOW_FEATURES).select("feature_date").distinct(), [(date(2025, 7, 2),)])
 
 
+def test_a_second_refresh_retires_windows_that_an_earlier_reading_moved(spark, inputs, output):
+    small_country(inputs, leave_out="weather")
+    first, second = (Inputs(inputs.folder / name) for name in ("first", "second"))
+    reading = (1, "Alpha", "2020-01-01", 20)
+    first.add("weather", [reading, (2, "Elsewhere", "2020-01-01", 5)])
+    second.add("weather", [reading, (3, "Alpha", "2019-12-29", 40), (4, "Alpha", "2020-01-01", 30)])
+    with pytest.raises(FileNotFoundError, match="no feature table"):
+        refresh.refresh_and_compare(spark, f"{first.dir},{inputs.dir}", output)
+    refresh.refresh_all(spark, f"{first.dir},{inputs.dir}", output, date(2025, 6, 30))
+    assert_rows(
+        refresh.refresh_and_compare(spark, f"{second.dir},{inputs.dir}", output),
+        [
+            (date(2020, 1, 1), "alpha", 1, 2, 1, 1, 20.0, 30.0, 0.0, 0.0),
+            (date(2020, 2, 1), "beta", 1, 1, 0, 0, None, None, None, None),
+        ],
+    )
+    assert_rows(
+        Workspace(spark, inputs.dir, output).read(WINDOW_FEATURES).select(*WINDOW_FEATURES.keys),
+        [("Alpha", date(2019, 12, 29)), ("Elsewhere", date(2020, 1, 1))],
+    )
+    assert_rows(
+        refresh.list_superseded_folders(spark, inputs.dir, output),
+        [(table.name, f"{output}/{table.name}/000000000-full") for table in FEATURE_SOURCES],
+    )
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, inputs, output):
     small_country(inputs, leave_out="image_log")
     inputs.add("image_log", [], without=["line_no"])
@@ -101,6 +128,7 @@ def test_options_follow_a_jobs_parameters():
     command = "refresh refresh-all in --output-dir out --run-date 2025-01-31"
     options = parser.parse_args(command.split())
     assert (options.output_dir, options.run_date) == ("out", date(2025, 1, 31))
+    assert parser.parse_args("landuse update-areas in --rescue".split()).rescue
 
 
 def test_the_command_line_shows_or_saves_a_result(spark, inputs, output, capsys):

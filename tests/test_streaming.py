@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from freshet import streaming
 from freshet.plans import weather
 from freshet.plans.weather import sql
+from freshet.streaming import window_features
 from freshet.streaming.polls import POLL_QUARANTINE
 from freshet.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows, poll, small_country, state
+from tests.support import assert_matches_sql, assert_rows, data_files, poll, small_country, state
 
 EPOCH_WEEK = date(1969, 12, 29)
 
@@ -99,12 +100,35 @@ def test_only_an_images_first_line_counts(spark, inputs, output):
     assert_rows(counts, [("North", EPOCH_WEEK, 2), ("East", EPOCH_WEEK, 1)])
 
 
-def test_an_image_that_lands_out_of_order_or_in_a_failed_batch_is_counted(spark, inputs, output):
-    inputs.add("image_log", [(9, "A,1,North")])
+def test_a_lower_line_that_lands_late_moves_its_images_count(spark, inputs, output):
+    inputs.add("image_log", [(7, "A,1,North"), (8, "B,1,West"), (9, "C,1,West"), (6, "D,,North")])
     streaming.follow_image_log(spark, inputs.dir, output)
-    inputs.add("image_log", [(1, "B,1,North"), (2, "A,1,North")])
-    crash_after("read", streaming.follow_image_log, spark, inputs, output)
-    assert_rows(streaming.follow_image_log(spark, inputs.dir, output), [("North", EPOCH_WEEK, 2)])
+    late = ["A,1,South", "B,400000000,West", "C,pending,West", "D,1,South"]
+    inputs.add("image_log", enumerate(late))
+    crash_after("read_periods", streaming.follow_image_log, spark, inputs, output)
+    assert_rows(
+        streaming.follow_image_log(spark, inputs.dir, output),
+        [("South", EPOCH_WEEK, 2), ("West", EPOCH_WEEK + timedelta(7), 1)],
+    )
+
+
+def test_a_batch_of_one_day_reads_and_writes_only_its_year(spark, inputs, output, monkeypatch):
+    inputs.add("weather", [(year, "Town", f"{year}-06-01", 1, 1, 1) for year in (2018, 2019, 2020)])
+    streaming.follow_readings(spark, inputs.dir, output)
+    before, read, window_changes = data_files(output), [], window_features.window_changes
+
+    def note_files(*arguments):
+        changes = window_changes(*arguments)
+        read.extend(changes.inputFiles())
+        return changes
+
+    monkeypatch.setattr(window_features, "window_changes", note_files)
+    inputs.add("weather", [(1, "Town", "2019-06-02", 3, 3, 3)])
+    streamed = streaming.follow_readings(spark, inputs.dir, output)
+    assert_matches_sql(streamed, inputs.dir, sql.WINDOW_FEATURES)
+    written = [name for name in data_files(output) if name not in before and "spans" not in name]
+    assert (len(read), len(written)) == (3, 2)
+    assert all("/period=2019/" in name for name in read + written)
 
 
 def test_a_late_report_displaces_a_later_one_but_never_the_archive(spark, inputs, output):

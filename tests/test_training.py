@@ -4,17 +4,17 @@ import csv
 import io
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from freshet.plans import floods, training
-from freshet.plans.training import sql
+from freshet.plans import floods, serving, training
+from freshet.plans.training import features, sql
 from freshet.plans.training.features import FEATURE_SOURCES, FEATURE_TABLE
 from freshet.plans.training.models import HELD_OUT_FROM, described_days, score_held_out
 from freshet.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, small_country
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, poll, small_country
 
 DAYS = "place string, obs_date date, temperature double, humidity double, precipitation double"
 EVENTS = "location string, event_date date, severity string"
@@ -58,6 +58,48 @@ def test_the_exports_hold_a_column_for_every_type_and_week(spark, inputs, output
         ws.write(table, sound)
 
 
+def test_hundreds_of_weeks_are_all_exported_and_served(spark, inputs, output):
+    small_country(inputs, leave_out="image_log")
+    regions = ["Alpha", "Elsewhere", "Beta City"] * 150
+    inputs.add("image_log", [(n, f"I{n},{n * 604_800_000},{r}") for n, r in enumerate(regions)])
+    served = serving.publish_serving_tables(spark, inputs.dir, output)
+    weeks = [f"images_{date(1969, 12, 29) + timedelta(weeks=n):%Y_%m_%d}" for n in range(450)]
+    for row in read_csv_rows(f"{output}/{FEATURE_TABLE.name}_train"):
+        assert [name for name in row if name.startswith("images_")] == weeks
+        assert "".join(map(row.get, weeks)) == {"alpha": "100", "beta": "001"}[row["location"]] * 150
+    images = served.where("measure = 'image_count'").selectExpr("count(*)", "sum(amount)")
+    assert_rows(images, [(2 * 450, 300.0)])
+
+
+def test_a_table_that_fails_its_row_check_is_never_stored(spark, inputs, output, monkeypatch):
+    small_country(inputs)
+    attach = features.with_nearest_window
+    monkeypatch.setattr(features, "with_nearest_window", lambda r, w: attach(r.union(r), w))
+    with pytest.raises(RuntimeError, match="3 training rows into 6"):
+        training.merge_features(spark, inputs.dir, output)
+    assert not [name for name in data_files(output) if name.startswith("training/feature")]
+
+
+def test_collected_readings_reach_the_feature_table(spark, inputs, output):
+    small_country(inputs, leave_out="weather")
+    midnight, polled = datetime(2020, 1, 1), datetime(2020, 1, 1, 9, 0, 0, 500)
+    inputs.add("weather_polls", [poll(1, 30, fetched_at=polled), poll(2, 30, fetched_at=polled)])
+    inputs.add("weather_grid", [(midnight, 0.5, 1.5, "instant", None, 283.15, 283.15)])
+    inputs.add("stations", [("s", 0.5, 1.5, [{"obs_date": midnight.date(), "tavg": 20}])])
+    rows = training.merge_collected_features(spark, inputs.dir, output)
+    assert rows.select("obs_id").distinct().count() == 6
+    assert_rows(
+        rows.select("location", "source", "obs_time", "temperature", "avg_temperature_7d"),
+        [
+            ("alpha", "snapshot", polled, 1.0, 22.5),
+            *[("alpha", "realtime", polled.replace(microsecond=0), 1.0, 22.5)] * 2,
+            ("alpha", "grid", midnight, 0.0, 22.5),
+            ("alpha", "station", midnight, 0.5, 22.5),
+            ("beta", None, None, 0.75, 10.0),
+        ],
+    )
+
+
 def test_without_a_weather_table_the_fill_values_are_used(spark, inputs, caplog):
     small_country(inputs, leave_out="weather")
     rows = training.build_training_table(spark, inputs.dir)
