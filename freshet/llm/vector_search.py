@@ -6,6 +6,7 @@ how near a query an annulus can come, and so how high it can score. A query open
 most promising on, and stops once no other can beat its k-th score.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ from freshet.session import checkpoint
 
 _ANNULUS_SIZE = 128
 _QUERIES_PER_BLOCK = 1024
+_SHARDS_PER_TILE, _BLOCKS_PER_TILE = 16, 64
 _LLOYD_STEPS = 8
 _LONG = np.iinfo(np.int64)
 
@@ -112,7 +114,8 @@ def build_index(
         rows="count(*)",
         width="greatest(max(size(vector)), 1)",
     )
-    sample = rows.orderBy(expr("xxhash64(vec_id, vector)")).limit(sample_size).toArrow()
+    drawn = f"pmod(xxhash64(row_no), {max(found['rows'], 1)}) < {sample_size:d}"
+    sample = rows.where(drawn).limit(sample_size).toArrow()
     centres = _choose_pivots(_matrix(sample["vector"], found["width"]), pivots)
     shards = found["rows"] * 8 * (found["width"] + 3) // shard_bytes + 1
     table = (
@@ -182,7 +185,7 @@ class Shard:
             rank = ranges(1, np.bincount(best[0]))
             full, last_id, last_score = best[:, rank == k]
             floor[full], floor_id[full], best = last_score, last_id, best[:, rank <= k]
-        return pa.record_batch({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+        return pa.record_batch([query_ids[best[0]], *best[1:]], ["query_id", "vec_id", "score"])
 
 
 def _search_shards(pivots: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]):
@@ -201,20 +204,30 @@ def search_index(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFram
     index each take a rank; a repeated query id asks once, with its smallest vector. Queries with
     nulls are left out. Scores beyond the range of a bigint stop at its ends.
 
-    Queries travel in blocks, once to each task, so that there may be any number of them.
+    Queries travel in blocks. These meet the shards in tiles of bounded size, so that there may be
+    any number of both.
     """
     asked, found = checkpoint_with_tally(
         _usable(queries).groupBy("vec_id").agg(expr("min(vector) AS vector")), rows="count(*)"
     )
-    block = expr(f"pmod(xxhash64(vec_id), {found['rows'] // _QUERIES_PER_BLOCK + 1})")
-    lanes = min(index.shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_count = found["rows"] // _QUERIES_PER_BLOCK + 1
+    bands = math.ceil(block_count / _BLOCKS_PER_TILE)
+    lanes = max(math.ceil(index.shards / _SHARDS_PER_TILE), min(index.shards, tasks))
     blocks = (
-        asked.groupBy(block)
+        asked.groupBy(expr(f"pmod(xxhash64(vec_id), {block_count}) AS block"))
         .agg(expr("collect_list(struct(vec_id, vector)) AS queries"))
-        .selectExpr("queries", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
+        .selectExpr(
+            "queries", f"explode(sequence(0L, {lanes - 1}L)) AS lane", f"block % {bands} AS band"
+        )
+    )
+    shards = index.table.selectExpr(
+        "*", f"shard % {lanes} AS lane", f"explode(sequence(0L, {bands - 1}L)) AS band"
     )
-    shards = index.table.selectExpr("*", f"shard % {lanes} AS lane").repartition(lanes, "lane")
-    candidates = shards.join(blocks.repartition(lanes, "lane").hint("merge"), "lane").mapInArrow(
+    # Spark would size the tasks by their bytes, but a tile's work is its rows times its queries.
+    tile = ["lane", "band"]
+    shards, blocks = (df.repartition(min(lanes * bands, tasks), *tile) for df in (shards, blocks))
+    candidates = shards.join(blocks.hint("merge"), tile).mapInArrow(
         partial(_search_shards, index.pivots, k), "query_id bigint, vec_id bigint, score bigint"
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"

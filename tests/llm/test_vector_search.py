@@ -22,6 +22,7 @@ def brute_force(rows, queries, k):
 
 def test_many_shards_and_blocks_with_ties_and_uneven_lengths(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr(vector_search, "_BLOCKS_PER_TILE", 2)
     rng = np.random.default_rng(0)
     vectors = rng.integers(-3, 4, (1500, 4)) * rng.integers(0, 5, (1500, 1))
     vectors[::3] = [12, 12, 0, -12]
@@ -46,7 +47,7 @@ def test_the_bounds_skip_most_of_a_clustered_index(spark):
 
 def test_odd_vectors(spark):
     big = 2**30 + 1
-    rows = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, []), (5, [0, 1, 9]), (6, [-1]), (6, [-1])]
+    rows = [(n, [big, n]) for n in (1, 2, 3)] + [(4, []), (5, [0, 1, 9]), (6, [-1]), (6, [-1])]
     unusable = [(None, [1]), (7, None), (8, [1, None])]
     table = frame(spark, VECTORS, rows + unusable).withColumns({"shard": lit(1), "score": lit(1)})
     assert_rows(search_index(build_index(table), table), brute_force(rows, rows[:-1], 10))
