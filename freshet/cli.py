@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from freshet import streaming
@@ -38,33 +39,39 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def _describe_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(job=job)
-    parser.add_argument("input_dir", help="the folder with the input tables")
+    parser.add_argument("input_dir", help="the input tables' folder, or several with commas")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.default is not parameter.empty:
             _add_option(parser, parameter)
 
 
+def add_jobs(parser: argparse.ArgumentParser, subject: ModuleType) -> argparse.ArgumentParser:
+    """Give a parser a command for every job that a module lists."""
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for job in (getattr(subject, name) for name in subject.__all__):
+        command = job.__name__.replace("_", "-")
+        _describe_job(
+            jobs.add_parser(command, help=_headline(job), description=inspect.getdoc(job)), job
+        )
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for every job of every subject."""
     parser = argparse.ArgumentParser(prog="freshet")
     subjects = parser.add_subparsers(required=True, metavar="subject")
     for subject in SUBJECTS:
         name = subject.__name__.rpartition(".")[2]
-        jobs = subjects.add_parser(name, help=_headline(subject)).add_subparsers(
-            required=True, metavar="job"
-        )
-        for job in (getattr(subject, job_name) for job_name in subject.__all__):
-            command = job.__name__.replace("_", "-")
-            _describe_job(
-                jobs.add_parser(command, help=_headline(job), description=inspect.getdoc(job)), job
-            )
+        add_jobs(subjects.add_parser(name, help=_headline(subject)), subject)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("freshet").setLevel(logging.INFO)
