@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.llm import packing, quality
+from freshet.llm.fingerprints import fingerprint_documents, to_hex
 from freshet.llm.language_model import score_texts, train_language_model
 from freshet.llm.licenses import scan_licenses
 from freshet.llm.mixing import schedule_sources, tempered_mixture
@@ -15,6 +16,19 @@ from freshet.llm.vector_search import build_index, quantise, search_index
 from freshet.llm.vocabularies import vocabulary_path
 from freshet.operators.sizing import splittable
 
+__all__ = [
+    "classify_quality",
+    "count_paragraph_tokens",
+    "filter_page_urls",
+    "find_licenses",
+    "find_near_duplicates",
+    "find_nearest_vectors",
+    "list_fingerprints",
+    "pack_documents",
+    "schedule_mix",
+    "score_fluency",
+]
+
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -106,6 +120,12 @@ def find_nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where(f"vec_id % {QUERY_ID_STEP} = 0"))
 
 
+def list_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document the fingerprint of its paragraphs, which ignores their order."""
+    printed = fingerprint_documents(_texts(spark, input_dir))
+    return printed.selectExpr("doc_id", f"{to_hex('fingerprint')} AS fingerprint")
+
+
 def count_paragraph_tokens(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
