@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 Its result is stored as Parquet and read again, so no stage is computed twice.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.llm.jobs import fit_quality_model, pack_stored_documents
@@ -11,7 +13,7 @@ from freshet.llm.mixing import mix_sources, tempered_mixture
 from freshet.llm.quality import keep_good
 from freshet.llm.simhash import drop_near_duplicates
 from freshet.llm.tables import read_corpus_table
-from freshet.session import new_folder
+from freshet.session import build_session, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="the folder with the documents and their labels")
+    parser.add_argument("output_dir", help="a new folder for the results of the stages")
+    options = parser.parse_args()
+    run(build_session(), options.input_dir, options.output_dir)
