@@ -1,4 +1,4 @@
-"""Connected components of any graph, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 import numpy as np
 import pyarrow as pa

@@ -22,6 +22,7 @@ from freshet.llm.texts import text_function, utf8_bytes
 
 GRAM_WORDS = 3
 _MATCH, _EDIT = 2, -1
+_POSTING = np.dtype([("hash", "u8"), ("pattern", "i8"), ("at", "i8")])
 
 _MATCH_FIELDS = {
     "license": "string",
@@ -133,7 +134,7 @@ class _Index:
             intact = len(chosen) * (1 - GRAM_WORDS * (1 - min_coverage))
             self.patterns.append(_Pattern(template, words, phrases, max(int(intact / 4), 1)))
         self.vocabulary = pa.array(numbers, pa.large_binary())
-        self.postings = np.array(sorted(postings), [("hash", "u8"), ("pattern", "i8"), ("at", "i8")])
+        self.postings = np.array(sorted(postings), _POSTING)
 
     def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a fingerprint occurs, and its postings."""

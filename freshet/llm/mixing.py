@@ -29,7 +29,8 @@ _RANGES_PER_TASK = 4
 class Mixture:
     """Whole-numbered ``weights`` by source, such as parts per thousand; ``None`` is a source too.
 
-    Sources that aren't listed count as one, with the weight ``others``.
+    Sources that aren't listed count as one, with the weight ``others``. A cycle is worked out in
+    one row, so the weights should add up to thousands rather than millions.
     """
 
     weights: Mapping[str | None, int]
@@ -160,8 +161,10 @@ def schedule_sources(
     row's own ``position``. The mix ends at the first slot whose source has run out. Rows after that
     keep their slots, but aren't ``in_mix``.
 
-    Rows of a source without weight have nulls and aren't in the mix. Rows with equal or null ids
-    all count, and take neighbouring places in their source. Other columns are ignored.
+    Rows of a source without weight have nulls and aren't in the mix, and a source without any rows
+    leaves its slots empty. Equal deadlines go to the source listed first. Rows with equal or null
+    ids all count, and take neighbouring places in their source. Other columns are ignored, and an
+    empty table gives no rows.
     """
     places = _schedule(docs.select("doc_id", "source"), mixture, block_documents, seed)
     return places.select("row.*", *places.columns[1:])

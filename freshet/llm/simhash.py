@@ -69,7 +69,7 @@ def _finer_masks(mask: int, blocks: int) -> list[int]:
 
 
 def _file_in_buckets(prints: DataFrame, radius: int, limit: int) -> tuple[DataFrame, int]:
-    """Rows of ``fingerprint`` and ``bucket``, such that linked ones share a bucket; their number."""
+    """Rows of ``fingerprint`` and ``bucket`` in which linked ones meet, and how many there are."""
     bucket = ["mask", "bits"]
     crowd, masks = prints.selectExpr("fingerprint", "0L AS mask"), {0}
     filed, rows = [], 0

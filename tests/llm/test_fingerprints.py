@@ -43,7 +43,11 @@ def test_order_is_ignored_but_not_number_or_spelling(spark):
 
 def test_inserting_and_deleting_equal_hashing_afresh(spark):
     many = "x\n" * 9000
-    edits = [("a\nb\nb", "b", "c\nd", "d\nc\nb\na"), ("a", "a", None, ""), (many, None, many, many * 2)]
+    edits = [
+        ("a\nb\nb", "b", "c\nd", "d\nc\nb\na"),
+        ("a", "a", None, ""),
+        (many, None, many, many * 2),
+    ]
     table = frame(spark, "old string, gone string, added string, new string", edits)
     shrunk = fingerprints.delete(of("old"), paragraphs("gone"))
     updated = fingerprints.insert(shrunk, paragraphs("added"))
@@ -61,7 +65,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
 
 def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
-    printed = fingerprint_documents(documents(spark, [(1, "a\nb"), (1, "a"), (None, "c"), (1, None)]))
+    rows = [(1, "a\nb"), (1, "a"), (None, "c"), (1, None)]
+    printed = fingerprint_documents(documents(spark, rows))
     as_text = fingerprints.to_hex("fingerprint")
     assert_rows(
         combine_fingerprints(printed, "doc_id").selectExpr("doc_id", as_text),

@@ -59,7 +59,8 @@ def test_edited_wording_is_found_with_its_coverage(spark):
 
 
 def test_look_alikes_and_wording_split_over_two_texts_are_left_alone(spark):
-    texts = ["Released under the Acme License", "Licensed under CC BY-XY 4.0", "all rights", "reserved"]
+    texts = ["Released under the Acme License", "Licensed under CC BY-XY 4.0"]
+    texts += ["all rights", "reserved"]
     found = scan_licenses(documents(spark, enumerate(texts)).coalesce(1))
     assert_rows(found.select("license"), [(None,)] * 4)
 

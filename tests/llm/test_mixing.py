@@ -66,6 +66,8 @@ def test_repeated_and_null_ids_and_sources_without_weight(spark):
         places.select("source", "slot", "in_mix"),
         [("a", n, True) for n in range(3)] + [(source, None, False) for _, source in rows[3:]],
     )
+    gaps = schedule_sources(frame(spark, DOCS, rows[:3]), Mixture({"a": 1, "absent": 1}), 1)
+    assert_rows(gaps.where("in_mix").select("slot"), [(0,), (2,), (4,)])
     with pytest.raises(ValueError, match="negative"):
         schedule_sources(frame(spark, DOCS, rows), Mixture({"a": -1}))
 

@@ -44,8 +44,9 @@ def test_encoding_by_word_equals_encoding_whole_texts_also_after_forgetting(monk
     parts = [*"  \t\n\r\x0b\x0c\x1c\x85\xa0aBİΣßé\u0301漢🙂1.'<", "'s", "'LL", "<|endoftext|>"]
     for alphabet in [parts] * 30 + [[*parts, "\x01"]] * 5:
         texts = ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(20)]
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts))[0].to_pylist()]
-        assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+        for text, ids in zip(texts, encode(pa.array(texts))[0].to_pylist(), strict=True):
+            whole = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == [*whole, 2]
 
 
 def test_stored_order_is_kept_however_the_files_are_split(spark, tmp_path, configure):

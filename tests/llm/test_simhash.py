@@ -73,8 +73,10 @@ def test_no_link_is_lost_between_shards_or_in_a_crowded_bucket(
 
 
 def test_contraction_labels_a_chain_a_star_and_small_groups(spark):
-    links = [*pairwise(range(200)), *((1000, n) for n in range(1001, 1200)), (-1, -2), (-2, -1), (7, 7)]
-    labels = dict(label_components(frame(spark, "source bigint, target bigint", links), 60).collect())
+    star = [(1000, n) for n in range(1001, 1200)]
+    links = [*pairwise(range(200)), *star, (-1, -2), (-2, -1), (7, 7)]
+    table = frame(spark, "source bigint, target bigint", links)
+    labels = dict(label_components(table, links_per_task=60).collect())
     groups = components({node for link in links for node in link}, links)
     assert len(labels) == len(groups) - 3
     assert all(label in groups[node] and label not in labels for node, label in labels.items())
@@ -90,9 +92,9 @@ def test_groups_of_edited_copies_and_odd_rows(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (2, "c"), (None, "d"), (5, None), (6, "")]
-    kept = drop_near_duplicates(documents(spark, rows, "identity", "row"))
     expected = [(2, "A  b"), (2, "c"), (None, "d"), (5, None)]
+    copies = [(3, "a b"), (2, "A  b"), (None, "a b"), (6, "")]
+    kept = drop_near_duplicates(documents(spark, copies + expected, "identity", "row"))
     assert_rows(kept, [(*row, "extra", "extra") for row in expected])
 
 

@@ -78,7 +78,7 @@ def test_purity_is_smoothed_and_a_rule_overrides_it(learned):
 
 def test_odd_rows_all_return(spark):
     deep = "http://a.test" + "/x" * 20_000
-    rows = [(1, deep, None), (1, deep, None), (None, "http://b.test/*/{n}", None), (None, None, True)]
+    rows = [(1, deep), (1, deep), (None, "http://b.test/*/{n}"), (None, None, True)]
     odd = frame(spark, PAGES, rows).withColumns(dict.fromkeys(["host", "shape", "rule"], lit(1)))
     assert_rows(
         judge_urls(odd, settings=TreeSettings(levels=2)).select("page_id", "template"),
