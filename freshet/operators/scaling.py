@@ -12,7 +12,8 @@ Ranges = dict[str, Sequence[float | None]]
 
 def count_and_ranges(df: DataFrame, columns: Sequence[str]) -> tuple[int, Ranges]:
     """The number of rows, and each column's lowest and highest value, from one pass."""
-    rows, *ends = df.selectExpr("count(*)", *(f"array(min({c}), max({c}))" for c in columns)).first()
+    extremes = (f"array(min({name}), max({name}))" for name in columns)
+    rows, *ends = df.selectExpr("count(*)", *extremes).first()
     return rows, dict(zip(columns, ends))
 
 

@@ -63,7 +63,8 @@ def _bytes_in_memory(value: str, kind: DataType) -> str:
             return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {element}), 8L)"
         case MapType():
             keys = _bytes_in_memory(f"map_keys({value})", ArrayType(kind.keyType))
-            return f"({keys} + {_bytes_in_memory(f'map_values({value})', ArrayType(kind.valueType))})"
+            values = _bytes_in_memory(f"map_values({value})", ArrayType(kind.valueType))
+            return f"({keys} + {values})"
         case StringType() | BinaryType():
             return f"(8L + coalesce(octet_length({value}), 0))"
     return "8L"

@@ -87,7 +87,7 @@ def repair_parcels(land_use: DataFrame) -> DataFrame:
 
 
 def with_rescued(repaired: DataFrame) -> DataFrame:
-    """The kept of the stored ``repaired`` parcels, and as 'rebuilt' the invalid ones with an area."""
+    """Of stored, repaired parcels: the kept ones, and as 'rebuilt' the invalid with an area."""
     invalid = repaired.where("status = 'invalid'")
     shapes = rebuild_even_odd(invalid, "feature_id").selectExpr(
         "*",

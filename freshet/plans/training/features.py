@@ -121,7 +121,9 @@ def _state_cells(
 ) -> tuple[DataFrame, dict[str, str]]:
     """One row for each ``location`` of ``rows`` with all its cells, and the cells' select items."""
     (by_type, types), (by_week, weeks) = run_together(
-        rows.sparkSession, partial(_areas_by_state, areas), partial(_images_by_state, counts, states)
+        rows.sparkSession,
+        partial(_areas_by_state, areas),
+        partial(_images_by_state, counts, states),
     )
     cells = (
         rows.selectExpr("lower(location) AS location")
@@ -150,7 +152,8 @@ def _store_widened(
     add_weather: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Store both parts and the exports. Nothing is written if a key repeats or a row is lost."""
-    rows, areas, counts, windows = ws.need({TRAINING_TABLE: build_training_table, **FEATURE_SOURCES})
+    makers = {TRAINING_TABLE: build_training_table, **FEATURE_SOURCES}
+    rows, areas, counts, windows = ws.need(makers)
     states = ws.table("states")
     _, (cells, items), merged = run_together(
         ws.spark,

@@ -68,7 +68,8 @@ def _feature_columns(columns: Mapping[str, str], default_srid: str) -> list[str]
             case "state_label":
                 return given(name, f"nullif(lower({in_name}), '')")
             case "srid":
-                return given(name, f"IF(map_contains_key(properties, 'srid'), NULL, {default_srid})")
+                stated = "map_contains_key(properties, 'srid')"
+                return given(name, f"IF({stated}, NULL, {default_srid})")
         return given(name)
 
     return ["geometry.type AS geometry_type", *(f"{value(name)} AS {name}" for name in columns)]

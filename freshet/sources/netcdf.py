@@ -138,7 +138,9 @@ def _times(axis: _Variable, stored: np.ndarray) -> np.ndarray:
     return np.datetime64(origin, "us") + elapsed
 
 
-def _unpack(variable: _Variable, file: pa.NativeFile, steps: range) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(
+    variable: _Variable, file: pa.NativeFile, steps: range
+) -> tuple[np.ndarray, np.ndarray]:
     """Some time steps' values, NaN where missing, and which of the cells were ever written."""
     stored, attribute = variable.read(file, steps), variable.attributes.get
     unwritten = np.isin(stored, attribute("_FillValue", []))
@@ -211,7 +213,8 @@ def read_grid_downloads(spark: SparkSession, path: str, columns: Mapping[str, st
                 f"length DIV {BYTES_PER_TASK} + 1 AS shares",
             )
         )
-    shares = DataFrame.union(*downloads).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    files = DataFrame.union(*downloads)
+    shares = files.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     return shares.repartition(max(shares.count(), 1)).mapInArrow(_decode_shares, ddl(columns))
 
 
@@ -220,8 +223,8 @@ def _decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for file_id, step_type, content in zip(*batch.columns, strict=True):
             try:
                 for cells in _grid_rows(pa.BufferReader(content.as_buffer()), step_type.as_py()):
-                    ids, problems = pa.repeat(file_id, len(cells)), pa.nulls(len(cells), pa.string())
-                    yield cells.append_column("file_id", ids).append_column("problem", problems)
+                    origin = pa.repeat(file_id, len(cells)), pa.nulls(len(cells), pa.string())
+                    yield pa.record_batch([*cells.columns, *origin], schema=_DECODED)
             except ValueError as error:
                 rejection = {"file_id": file_id.as_py(), "problem": str(error)}
                 yield pa.RecordBatch.from_pylist([rejection], _DECODED)

@@ -59,7 +59,8 @@ def _require_columns(actual: dict[str, str], name: str, check_types: bool = Fals
     problems = [
         f"{column} is {actual.get(column, 'missing')}, expected {kind}"
         for column, kind in INPUT_TABLES[name].items()
-        if (check_types and actual[column] != kind if column in actual else column not in dispensable)
+        if column not in (*actual, *dispensable)
+        or (check_types and actual.get(column, kind) != kind)
     ]
     if problems:
         raise ValueError(f"table {name}: {'; '.join(problems)}")
@@ -111,4 +112,5 @@ def stream_table(
     if files.is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         path = f"{path.rpartition('/')[0]}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.schema(schema).parquet(path)

@@ -55,9 +55,7 @@ def affected_cities(changed_days: DataFrame, spans: DataFrame) -> tuple[DataFram
     return cities, sorted(set(found["years"]))
 
 
-def window_changes(
-    ws: Workspace, cities: DataFrame, years: list[int], run_date: date
-) -> DataFrame:
+def window_changes(ws: Workspace, cities: DataFrame, years: list[int], run_date: date) -> DataFrame:
     """The ``differences`` that bring the stored windows in line with the stored totals."""
 
     def within_range(df: DataFrame) -> DataFrame:
@@ -66,7 +64,8 @@ def window_changes(
 
     needed = f"obs_date BETWEEN from_start AND to_start + {MONTH - 1}"
     days = ws.read_periods(DAILY_TOTALS, years).join(cities, "city").where(needed)
-    stored, current = ws.read_periods(WINDOW_FEATURES, years), window_means(days, run_date, "first_day")
+    stored = ws.read_periods(WINDOW_FEATURES, years)
+    current = window_means(days, run_date, first_day="first_day")
     return differences(within_range(stored), within_range(current), WINDOW_FEATURES.keys)
 
 

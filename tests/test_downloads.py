@@ -101,7 +101,8 @@ def test_readings_without_ids_are_loaded_in_file_order(spark, inputs):
 def test_one_file_of_readings_is_shared_among_tasks(spark, inputs, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = [f'{n},"Town, Upper",2020-01-01,1,2,3\n' for n in range(300)]
-    inputs.write("weather.csv", "id,city,timestamp,temperature,humidity,precipitation\n" + "".join(lines))
+    header = "id,city,timestamp,temperature,humidity,precipitation\n"
+    inputs.write("weather.csv", header + "".join(lines))
     readings = read_table(spark, inputs.dir, "weather")
     assert readings.selectExpr("spark_partition_id()").distinct().count() > 3
     assert_rows(readings, [(n, "Town, Upper", "2020-01-01", 1.0, 2.0, 3.0) for n in range(300)])
@@ -121,9 +122,10 @@ def test_image_metadata_from_a_text_log(spark, inputs):
 
 
 def test_loading_land_use_lists_rejected_documents(spark, inputs, output):
+    two_parts = [SQUARE, [[[5.5, 6.5, 99]]]]
     good = collection(
         feature({"id": 1, "state": "alpha", "landuse": "forêt", "srid": 4326}),
-        feature({"id": 2, "state": "alpha", "srid": None}, "MultiPolygon", [SQUARE, [[[5.5, 6.5, 99]]]]),
+        feature({"id": 2, "state": "alpha", "srid": None}, "MultiPolygon", two_parts),
         feature({"id": 3, "state": "alpha"}, None),
     )
     documents = {
@@ -208,7 +210,7 @@ def test_plain_borders_serve_the_flood_jobs_once_the_monitored_states_are_named(
     metres = [[[111_320 * x, 111_320 * y] for x, y in SQUARE[0]]]
     borders = feature({"NAME_1": "Ọ̀yọ́'s"}, "Polygon", metres), feature({"NAME_1": "Speck"})
     inputs.write("states.geojson", collection(*borders, crs=crs("EPSG:3857")))
-    inputs.add("flood_archive", [(1, "2020-01-01", "Nigeria", 1.5, 0.5), (2, None, "Nigeria", 1e-5, 0)])
+    inputs.add("flood_archive", [(1, None, "Nigeria", 1.5, 0.5), (2, None, "Nigeria", 1e-5, 0)])
     inputs.add("gazetteer", [("1", "Town", 0.5, 1.5, "01")])
     inputs.add("flood_reports", [(1, "g-1", "2021-01-01")])
     with pytest.raises(PySparkException, match="a feature has no monitored"):

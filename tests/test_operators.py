@@ -136,7 +136,8 @@ def test_pivot_and_unpivot_are_inverse_whatever_the_labels(spark):
     maps = reshape.pivot_to_map(df, "key", "label", "value")
     assert_rows(reshape.unpivot_map(maps, "key", "label", "value"), cells)
     filled = reshape.in_label_order(reshape.zero_filled("value", labels))
-    spread = maps.where("key < 'c'").selectExpr("key", *reshape.spread_out(filled, labels, "p_").values())
+    items = reshape.spread_out(filled, labels, "p_").values()
+    spread = maps.where("key < 'c'").selectExpr("key", *items)
     assert spread.dtypes == wide.dtypes
     assert_rows(spread, wide.where("key < 'c'").collect())
 

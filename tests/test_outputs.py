@@ -99,7 +99,8 @@ def test_changes_are_folded_into_a_full_copy(ws, monkeypatch):
 
 def test_a_merge_writes_the_table_once(ws):
     ws.merge(TABLE, pairs(ws, ("a", 1), ("b", 2), (None, 3)))
-    assert_rows(ws.merge(TABLE, pairs(ws, ("b", None), (None, 4))), [("a", 1), ("b", None), (None, 4)])
+    merged = ws.merge(TABLE, pairs(ws, ("b", None), (None, 4)))
+    assert_rows(merged, [("a", 1), ("b", None), (None, 4)])
     assert len(list(Path(ws.path(TABLE)).iterdir())) == 2
 
 

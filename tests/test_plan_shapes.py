@@ -71,9 +71,9 @@ def test_few_rows_of_many_bytes_are_not_broadcast(spark, configure, monkeypatch,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_MEMORY", 1000)
     for length, expected in ((10, True), (600, False)):
-        lookup = spark.range(2).selectExpr("id", f"repeat('x', {length}) AS text")
-        joined = spark.range(9).join(broadcast_if_few(lookup.selectExpr("id", f"{value} AS v")), "id")
-        assert ("Broadcast" in final_plan(joined)) == expected
+        texts = spark.range(2).selectExpr("id", f"repeat('x', {length}) AS text")
+        lookup = broadcast_if_few(texts.selectExpr("id", f"{value} AS value"))
+        assert ("Broadcast" in final_plan(spark.range(9).join(lookup, "id"))) == expected
 
 
 def test_only_covering_scenes_are_shuffled(spark):

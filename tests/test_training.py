@@ -66,7 +66,8 @@ def test_hundreds_of_weeks_are_all_exported_and_served(spark, inputs, output):
     weeks = [f"images_{date(1969, 12, 29) + timedelta(weeks=n):%Y_%m_%d}" for n in range(450)]
     for row in read_csv_rows(f"{output}/{FEATURE_TABLE.name}_train"):
         assert [name for name in row if name.startswith("images_")] == weeks
-        assert "".join(map(row.get, weeks)) == {"alpha": "100", "beta": "001"}[row["location"]] * 150
+        rhythm = {"alpha": "100", "beta": "001"}[row["location"]]
+        assert "".join(map(row.get, weeks)) == rhythm * 150
     images = served.where("measure = 'image_count'").selectExpr("count(*)", "sum(amount)")
     assert_rows(images, [(2 * 450, 300.0)])
 

@@ -45,10 +45,12 @@ def test_only_whole_json_with_numbers_is_a_good_poll(spark, inputs):
         "7",
         "null",
     ]
-    expected = rain | dict.fromkeys(malformed, "malformed") | dict.fromkeys(no_measures, "no_measures")
+    statuses = {"good": rain, "malformed": malformed, "no_measures": no_measures}
+    expected = {payload: status for status, payloads in statuses.items() for payload in payloads}
     inputs.add("weather_polls", [poll(1, payload=payload) for payload in expected])
     parsed = parse_polls(Workspace(spark, inputs.dir).table("weather_polls")).collect()
-    assert {p.payload: p.precipitation if p.status == "good" else p.status for p in parsed} == expected
+    assert {row.payload: row.status for row in parsed} == expected
+    assert {row.payload: row.precipitation for row in parsed if row.status == "good"} == rain
 
 
 def test_snapshot_takes_the_latest_good_poll_and_reports_the_skipped(spark, inputs, caplog):
