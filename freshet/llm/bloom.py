@@ -2,7 +2,8 @@
 
 A count is quantised to its number of binary digits, its level, and the key is entered once for
 each level up to that. Probing level after level until one fails reads it back: never too low, and
-a level too high about once in fifty. All bits of an entry share one 64-bit cell.
+a level too high about once in fifty. All bits of an entry share one 64-bit cell, and a key's levels
+lie in neighbouring cells, so reading a count seldom takes more than one trip to memory.
 """
 
 import numpy as np
@@ -11,6 +12,7 @@ from freshet.llm.arrays import scramble
 
 BITS_PER_ENTRY = 10
 _BITS_SET = 5
+_PATTERN_BITS = 13
 _MAX_LEVEL = 63
 
 
@@ -25,35 +27,47 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(beyond / 2 * (beyond - 1))[levels]
 
 
-def _entries(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell, out of ``size``, and the bits that stand for each key at a level."""
-    hashes = scramble(keys + np.uint64(level))
-    bits = np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        bits |= np.uint64(1) << ((hashes >> shift) & 63)
-    return (hashes >> 32).view(np.int64) * size >> 32, bits
+def _bit_patterns() -> np.ndarray:
+    hashes = scramble(np.arange(1, 2**_PATTERN_BITS + 1, dtype=np.uint64))
+    return np.bitwise_or.reduce([np.uint64(1) << (hashes >> 6 * n & 63) for n in range(_BITS_SET)])
+
+
+_PATTERNS = _bit_patterns()
+_LEVEL_FACTORS = scramble(np.arange(1, _MAX_LEVEL + 2, dtype=np.uint64)) | 1
+
+# A filter without entries. Every filter has this many cells more than a key can start in.
+EMPTY = np.zeros(_MAX_LEVEL + 1, np.uint64)
+
+
+def _first_cell(hashes: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    return (hashes >> 32).view(np.int64) * (size - len(EMPTY)) >> 32
+
+
+def _bits(hashes: np.ndarray, level: int) -> np.ndarray:
+    return _PATTERNS[(hashes * _LEVEL_FACTORS[level] >> 64 - _PATTERN_BITS).view(np.int64)]
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a filter for distinct 64-bit keys, sized so that its error rate is fixed."""
-    levels = quantise(counts)
-    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    hashes, levels = scramble(keys), quantise(counts)
+    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + len(EMPTY), np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(cells, *_entries(keys, level, len(cells)))
+        hashes, levels = hashes[levels >= level], levels[levels >= level]
+        np.bitwise_or.at(cells[level:], _first_cell(hashes, len(cells)), _bits(hashes, level))
     return cells
 
 
 def probe_levels(
-    cells: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray
+    cells: np.ndarray, keys: np.ndarray, start: np.ndarray | int = 0, size: np.ndarray | None = None
 ) -> np.ndarray:
-    """The level of each key in its own filter, which takes ``size`` cells from ``start``."""
-    levels = np.zeros(len(keys), np.uint8)
-    present = np.arange(len(keys))
+    """Each key's level. Of filters that lie end to end, a key's has ``size`` from ``start``."""
+    levels, present, hashes = np.zeros(len(keys), np.uint8), np.arange(len(keys)), scramble(keys)
+    cell = start + _first_cell(hashes, len(cells) if size is None else size)
     for level in range(1, _MAX_LEVEL + 1):
-        cell, bits = _entries(keys[present], level, size[present])
-        present = present[cells[start[present] + cell] & bits == bits]
-        if not len(present):
+        bits = _bits(hashes, level)
+        found = np.flatnonzero(cells[level:][cell] & bits == bits)
+        if not len(found):
             break
+        present, hashes, cell = present[found], hashes[found], cell[found]
         levels[present] = level
     return levels

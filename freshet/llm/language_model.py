@@ -24,8 +24,11 @@ from freshet.session import checkpoint
 
 # Every Python worker holds its own copy of a broadcast model.
 BROADCAST_LIMIT_BYTES = 192 * 2**20
-TEXT_BYTES_PER_SHARD = 2**24
-_SLICES_PER_COUNT = 48
+TEXT_BYTES_PER_SHARD = 2**22
+
+# Each distinct word of a slice is hashed and looked up once, so slices are large.
+_SLICE_BYTES = 2**20
+_SLICES_PER_COUNT = 12
 
 # Witten-Bell smoothing weighs the shorter context by the number of distinct words that follow the
 # longer one. Heaps' law, with this factor and exponent, stands in for that number.
@@ -105,7 +108,8 @@ def _by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> dict[str,
 
 
 def _count_in_task(order: int, shards: int, batches: Iterator[pa.RecordBatch]):
-    parts = (batch["text"][part] for batch in batches for part in slices(batch["text"]))
+    columns = (batch["text"] for batch in batches)
+    parts = (texts[part] for texts in columns for part in slices(texts, _SLICE_BYTES))
     for group in batched(parts, _SLICES_PER_COUNT):
         found = {True: [], False: []}
         for ngrams in (_Ngrams(texts, order) for texts in group):
@@ -159,11 +163,12 @@ def train_language_model(
 
 
 def _exact_counts(words: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key among sorted words, or zero."""
-    if not len(words):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-    return np.where(words[at] == keys, counts[at], 0)
+    """Each key's count among sorted words, or zero. Searches in order share the CPU's cache."""
+    found, order = np.zeros(len(keys), np.int64), np.argsort(keys)
+    if len(words):
+        at = np.minimum(np.searchsorted(words, keys[order]), len(words) - 1)
+        found[order] = np.where(words[at] == keys[order], counts[at], 0)
+    return found
 
 
 def _score(ngrams: _Ngrams, shape: ModelShape, levels_of: Lookup, counts_of: Lookup) -> pa.Array:
@@ -199,15 +204,16 @@ def _gather(model: LanguageModel) -> dict[str, np.ndarray]:
         lengths[:, shard] = length
     cells, words = map(bounds_of, lengths)
     arrays = {
-        "cells": np.zeros(model.cells + 1, np.uint64),
+        "cells": np.zeros(model.cells + len(bloom.EMPTY), np.uint64),
         "words": np.empty(words[-1], np.uint64),
         "counts": np.empty(words[-1], np.int64),
     }
     for row in model.table.toLocalIterator():
         for (name, array), bounds in zip(arrays.items(), (cells, words, words), strict=True):
             array[bounds[row.shard] : bounds[row.shard + 1]] = np.frombuffer(row[name], array.dtype)
-    # A shard without n-grams points at the spare, empty cell.
-    return {**arrays, "start": np.where(lengths[0], cells[:-1], model.cells), "size": lengths[0]}
+    # A shard without n-grams points at the empty filter after the others.
+    start, size = np.where(lengths[0], cells[:-1], model.cells), lengths[0].clip(len(bloom.EMPTY))
+    return {**arrays, "start": start, "size": size}
 
 
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -218,18 +224,19 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def levels_of(keys):
             shard = _shard_of(keys, shape.shards)
-            return bloom.probe_levels(held["cells"], keys, held["start"][shard], held["size"][shard])
+            start, size = held["start"][shard], held["size"][shard]
+            return bloom.probe_levels(held["cells"], keys, start, size)
 
         counts_of = partial(_exact_counts, held["words"], held["counts"])
         return lambda texts: _score(_Ngrams(texts, shape.order), shape, levels_of, counts_of)
 
-    scored = docs.select("doc_id", text_function(_SCORES, prepare)("text").alias("figures"))
-    return scored.select("doc_id", "figures.*")
+    figures = text_function(_SCORES, prepare, _SLICE_BYTES)("text").alias("figures")
+    return docs.select("doc_id", figures).select("doc_id", "figures.*")
 
 
 def _into_blocks(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        for rows in (batch[part] for part in slices(batch["text"])):
+        for rows in (batch[part] for part in slices(batch["text"], _SLICE_BYTES)):
             packed = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
             yield pa.record_batch({"docs": packed})
 
@@ -250,17 +257,16 @@ def _answer(batches: Iterator[pa.RecordBatch]):
         for row in batch.to_pylist():
             if row["shard"] != shard:
                 shard = row["shard"]
-                cells = np.frombuffer(row["cells"] or bytes(8), np.uint64)
+                cells = np.frombuffer(row["cells"] or bloom.EMPTY, np.uint64)
                 words = np.frombuffer(row["words"] or b"", np.uint64)
                 counts = np.frombuffer(row["counts"] or b"", np.int64)
             if row["block"] is not None:
                 keys = np.frombuffer(row["keys"], np.uint64)
-                start, size = np.zeros(len(keys), np.int64), np.full(len(keys), len(cells))
                 answers.append(
                     {
                         "block": row["block"],
                         "shard": shard,
-                        "levels": bloom.probe_levels(cells, keys, start, size).tobytes(),
+                        "levels": bloom.probe_levels(cells, keys).tobytes(),
                         "counts": _exact_counts(words, counts, keys).tobytes(),
                     }
                 )

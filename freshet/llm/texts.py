@@ -24,7 +24,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_function(
-    kind: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]
+    kind: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A Spark function from texts to values of type ``kind``.
 
@@ -34,7 +34,8 @@ def text_function(
     def convert_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare()
         for texts in batches:
-            yield pa.concat_arrays([convert(texts[part].fill_null("")) for part in slices(texts)])
+            parts = (texts[part].fill_null("") for part in slices(texts, size))
+            yield pa.concat_arrays([convert(part) for part in parts])
 
     return arrow_udf(convert_texts, kind)
 

@@ -26,7 +26,7 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     keys = rng.integers(2**64, size=100_000, dtype=np.uint64)
     counts = np.append(rng.zipf(1.8, 50_000), np.zeros(50_000, int))
     cells = bloom.build_filter(keys[:50_000], counts[:50_000])
-    found = bloom.probe_levels(cells, keys, np.zeros(len(keys), int), np.full(len(keys), len(cells)))
+    found = bloom.probe_levels(cells, keys)
     assert (found >= bloom.quantise(counts)).all()
     assert (found > bloom.quantise(counts)).mean() < 0.025
     assert bloom.quantise(np.array([0, 1, 2, 3, 4, 2**40])).tolist() == [0, 1, 2, 2, 3, 41]
@@ -34,7 +34,8 @@ def test_levels_are_never_too_low_and_seldom_too_high():
 
 @pytest.fixture(scope="module")
 def trigrams(spark):
-    return train_language_model(documents(spark, TRAINING, "shard"), 3, text_bytes_per_shard=200_000)
+    docs = documents(spark, TRAINING, "shard")
+    return train_language_model(docs, order=3, text_bytes_per_shard=200_000)
 
 
 def test_the_baseline_has_exact_counts(spark, trigrams):
@@ -74,7 +75,8 @@ def test_scores_are_close_to_those_from_counts_in_a_dictionary(spark, trigrams):
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     assert trigrams.shape.shards > 5
     docs = documents(spark, TRAINING + UNSEEN, "block", "docs")
-    assert_rows(score_texts(docs, trigrams, broadcast_limit=0), score_texts(docs, trigrams).collect())
+    expected = score_texts(docs, trigrams).collect()
+    assert_rows(score_texts(docs, trigrams, broadcast_limit=0), expected)
 
 
 def test_word_order_matters(spark, trigrams):
