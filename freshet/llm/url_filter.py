@@ -1,9 +1,10 @@
 """Judging URLs by hand-written rules and by path templates learned from labelled pages.
 
 The paths of a host form a tree. Going down it level by level, the branches that are variable or
-whose labels look like their siblings' are merged into one wildcard, so that the next level is
-judged on their pooled pages. The paths that are left are templates, such as ``/*/tag/{n}``.
-Everything is done with Spark's own functions, on counts per host and path shape.
+whose labels look like their siblings' are merged into the wildcard ``*``, so that the next level is
+judged on their pooled pages. Of those that stand out, the worse ones that resemble each other
+become ``*+`` and the better ones ``*-``. The paths that are left are templates, such as
+``/*/tag/{n}``. Everything is done with Spark's own functions, on counts per host and path shape.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from freshet.functions.expressions import literal
 from freshet.operators.sizing import splittable
@@ -85,30 +86,48 @@ def _sums(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(*(expr(f"sum({name}) AS {name}") for name in _COUNTS))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's template by its next segment, or by ``*`` if that branch is merged."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    steps = shapes.selectExpr("*", f"get(split(shape, '/', {settings.levels}), {level}) AS segment")
-    branches = _sums(steps.where("segment IS NOT NULL"), *branch)
-    forks = branches.groupBy(*parent).agg(
-        expr("count(*) AS branches"),
+def _compare_with_peers(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Test each branch against its peers: the siblings that are candidates for its ``wildcard``.
+
+    Adds whether it ``has_peers``, whether its labels ``differ`` from theirs, and if they are
+    ``worse``.
+    """
+    group = ["host", "template", "wildcard"]
+    peers = branches.groupBy(*group).agg(
+        expr("count(*) > 1 AS has_peers"),
         expr("double(sum(labelled)) AS n"),
         expr("double(sum(unwanted)) AS k"),
     )
-    # The two-proportion z-test of a branch against its siblings, squared and without divisions.
-    differs = (
+    # The two-proportion z-test, squared and without divisions.
+    differ = (
         f"n * pow(unwanted * n - labelled * k, 2) > {literal(settings.z_score**2.0)}"
         " * labelled * (n - labelled) * k * (n - k)"
     )
-    merged = (
-        branches.join(splittable(forks.where("branches > 1")), parent)
-        .where(f"NOT ({differs}) AND (labelled > 0 OR pages < {settings.fixed_pages})")
-        .selectExpr(*branch, "'*' AS wildcard")
+    return branches.join(splittable(peers), group).selectExpr(
+        "* EXCEPT (n, k)", f"{differ} AS differ", "unwanted * n > labelled * k AS worse"
     )
-    template = "concat_ws('/', template, coalesce(wildcard, segment)) AS template"
-    return steps.join(splittable(merged), branch, "left").selectExpr(
-        "host", "shape", template, *_COUNTS
+
+
+def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+    """Extend each shape's template by its next segment, or by the wildcard that this merges into.
+
+    A branch of many pages but no labels gives no reason to merge it, and stays.
+    """
+    branch = ["host", "template", "segment"]
+    steps = shapes.selectExpr("*", f"get(split(shape, '/', {settings.levels}), {level}) AS segment")
+    candidates = (
+        _sums(steps.where("segment IS NOT NULL"), *branch)
+        .where(f"labelled > 0 OR pages < {settings.fixed_pages}")
+        .withColumn("wildcard", lit("*"))
     )
+    siblings = checkpoint(_compare_with_peers(candidates, settings))
+    outliers = siblings.where("differ").selectExpr(
+        *branch, *_COUNTS, "IF(worse, '*+', '*-') AS wildcard"
+    )
+    compared = siblings.unionByName(_compare_with_peers(outliers, settings))
+    merged = compared.where("has_peers AND NOT differ").select(*branch, "wildcard")
+    template = "concat_ws('/', template, coalesce(wildcard, segment)) AS template"
+    return steps.join(merged, branch, "left").selectExpr("host", "shape", template, *_COUNTS)
 
 
 def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -143,28 +162,27 @@ def judge_urls(
 
     Returns ``page_id``, ``host``, ``path``, the ``rule`` that fits, if any, and the ``verdict``:
     the rule's, else the ``template_verdict``. That follows from the page's ``template``, its number
-    of ``labelled`` pages and their ``purity``, the smoothed share of unwanted ones.
+    of ``labelled`` pages and their ``purity``, the smoothed share of unwanted ones. A page that a
+    rule fits takes the rule's verdict as its label.
 
     A null URL, or one without ``://``, has an empty host and path. A template without labels is
     allowed. Repeated rows all count and all return, as do null ids. Other columns are ignored.
     """
-    parsed = pages.selectExpr(
-        "page_id", f"{HOST} AS host", f"{PATH} AS path", "boolean(unwanted) AS unwanted"
-    ).selectExpr("*", f"{_shape('path')} AS shape")
+    parsed = (
+        pages.selectExpr("page_id", f"{HOST} AS host", f"{PATH} AS path", "unwanted AS label")
+        .selectExpr("*", f"{_shape('path')} AS shape", f"{_longest_rule(rules)} AS fit")
+        .selectExpr("*", "coalesce(fit[1] = 'block', boolean(label)) AS unwanted")
+    )
     rejected = f"labelled > 0 AND purity >= {literal(settings.reject_purity)}"
     judged = parsed.join(splittable(_learn_templates(parsed, settings)), ["host", "shape"])
-    return judged.selectExpr(
-        "*",
-        f"{_longest_rule(rules)} AS fit",
-        f"IF({rejected}, 'block', 'allow') AS template_verdict",
-    ).selectExpr(
+    return judged.selectExpr("*", f"IF({rejected}, 'block', 'allow') AS learned").selectExpr(
         "page_id",
         "host",
         "path",
         "fit[0] AS rule",
-        "coalesce(fit[1], template_verdict) AS verdict",
+        "coalesce(fit[1], learned) AS verdict",
         "template",
         "labelled",
         "purity",
-        "template_verdict",
+        "learned AS template_verdict",
     )

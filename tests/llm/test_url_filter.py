@@ -32,7 +32,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, "allow"),
     }
     rules = (*jobs.URL_RULES, Rule("block", "org", "/fr/"))
-    judged = judge_urls(pages(spark, zip(expected)), rules, TreeSettings(levels=1))
+    judged = judge_urls(pages(spark, zip(expected)), rules, TreeSettings(1, reject_purity=1))
     assert_rows(judged.select("host", "path", "rule", "verdict"), expected.values())
 
 
@@ -57,8 +57,8 @@ def test_variable_and_similar_branches_merge_and_a_different_one_stays(learned):
     assert_rows(
         learned.groupBy("host", "template", "labelled", "template_verdict").count(),
         [
-            ("one.test", "/users/*/offers/{n}", 30, "block", 40),
-            ("one.test", "/users/*/posts/{n}.html", 30, "allow", 40),
+            ("one.test", "/users/*/offers/{n}", 31, "block", 40),
+            ("one.test", "/users/*/posts/{n}.html", 31, "allow", 40),
             ("one.test", "/*/{n}", 30, "allow", 40),
             ("one.test", "/files/{id}", 0, "allow", 40),
             ("two.test", "/users/*/offers/{n}", 30, "allow", 40),
@@ -69,13 +69,32 @@ def test_variable_and_similar_branches_merge_and_a_different_one_stays(learned):
 
 def test_purity_is_smoothed_and_a_rule_overrides_it(learned):
     rows = {(row.host, row.path): row for row in learned.collect()}
-    assert rows["three.test", "/once"].purity == pytest.approx((1 + 4 * 31 / 121) / 5)
+    assert rows["three.test", "/once"].purity == pytest.approx((1 + 4 * 31 / 123) / 5)
     pardoned = rows["one.test", "/users/gp/offers/0"]
     assert (pardoned.template_verdict, pardoned.verdict) == ("block", "allow")
     assert rows["one.test", "/users/gt/offers/4"].verdict == "block"
     assert_runs_no_python(final_plan(learned))
 
 
+def test_branches_that_stand_out_merge_only_with_their_like(spark):
+    unwanted_of_100 = {"ads": 100, "spam": 99, "blog": 20, "news": 0}
+    rows = [
+        (f"http://a.test/{section}", n < unwanted)
+        for section, unwanted in unwanted_of_100.items()
+        for n in range(100)
+    ]
+    assert_rows(
+        judge_urls(pages(spark, rows)).groupBy("template", "verdict").count(),
+        [("/*+", "block", 200), ("/blog", "allow", 100), ("/news", "allow", 100)],
+    )
+
+
+def test_what_a_rule_blocks_teaches_the_template(spark):
+    urls = [f"http://a.test/tag/1{n}" for n in range(9)] + ["http://a.test//tag/7"]
+    judged = judge_urls(pages(spark, zip(urls)), [Rule("block", "a.test", "/tag/1")])
+    assert_rows(judged.where("rule IS NULL").select("path", "verdict"), [("//tag/7", "block")])
+
+
 def test_odd_rows_all_return(spark):
     deep = "http://a.test" + "/x" * 20_000
     rows = [(1, deep), (1, deep), (None, "http://b.test/*/{n}"), (None, None, True)]
