@@ -169,7 +169,8 @@ class _Index:
             )
             if intact and places and (coverage := len(places) / length) >= self.min_coverage:
                 span = (skipped + min(places.values()), skipped + max(places.values()))
-                yield score, coverage, span, pattern.template
+                left_out = length - (max(places) - min(places) + 1)
+                yield score + _EDIT * left_out, coverage, span, pattern.template
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The list of matches in each text."""

@@ -58,6 +58,11 @@ def test_edited_wording_is_found_with_its_coverage(spark):
     assert_rows(half.select("license", "coverage"), [("MIT", 50 / len(words))])
 
 
+def test_a_stray_word_does_not_turn_a_whole_notice_into_part_of_a_longer_one(spark):
+    found = scan_licenses(documents(spark, [(1, "So it is.\nLicensed under CC BY-NC 4.0.")]))
+    assert_rows(found.select("coverage", "matched_text"), [(1.0, "Licensed under CC BY-NC 4.0")])
+
+
 def test_look_alikes_and_wording_split_over_two_texts_are_left_alone(spark):
     texts = ["Released under the Acme License", "Licensed under CC BY-XY 4.0"]
     texts += ["all rights", "reserved"]
