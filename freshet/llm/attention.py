@@ -78,12 +78,10 @@ def fit_weights(
     """Learn encoder, attention and output together from the bags' labels, with AdamW."""
     random = np.random.default_rng(seed)
     weights = initial_weights(features.shape[1], random)
-    if not len(labels):
-        return weights
     centre, starts = features.mean(axis=0, dtype=np.float64), bounds_of(sizes)
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
-        bags = random.integers(len(labels), size=_BAGS_PER_STEP)
+        bags = random.choice(len(labels), min(len(labels), _BAGS_PER_STEP), replace=False)
         batch = features[ranges(starts[bags], sizes[bags])] - centre
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for name, slope in ForwardPass(weights, batch, sizes[bags]).gradients(labels[bags]).items():

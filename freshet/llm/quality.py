@@ -9,10 +9,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import broadcast, col, expr
+from pyspark.sql.functions import broadcast, col, expr, lit
 
 from freshet.llm.arrays import bounds_of, owners, ranges, run_starts
-from freshet.llm.attention import ForwardPass, Weights, fit_weights
+from freshet.llm.attention import ForwardPass, Weights, fit_weights, initial_weights
 from freshet.llm.texts import arrays_in, hash_strings, split_words, text_function, utf8_bytes
 from freshet.session import checkpoint
 
@@ -26,6 +26,7 @@ _BYTE_KINDS = np.array(
     float,
 )
 _WIDTH = _BYTES + _BYTE_KINDS.shape[1] + _LENGTHS + _WORD_BUCKETS + 4
+_STORED = np.dtype(np.float16)
 _VERDICT = "score double, passages int, key_passage int, key_attention double"
 
 
@@ -72,10 +73,42 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _stored_passages(texts: pa.Array) -> pa.Array:
     features, sizes = encode_passages(texts)
-    bags = np.split(features.astype(np.float16), bounds_of(sizes)[1:-1])
+    bags = np.split(features.astype(_STORED), bounds_of(sizes)[1:-1])
     return pa.array([bag.tobytes() for bag in bags], pa.binary())
 
 
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_passages: int, seed: int
+) -> DataFrame:
+    """Labelled documents in the order of their hash, until one of the two bounds is reached.
+
+    A row has that hash as ``draw``, its ``label``, its number of ``passages`` and their ``bag``.
+    """
+    chosen = (
+        labels.where("quality IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(expr("avg(quality) AS label"), expr(f"xxhash64(doc_id, {seed:d}) AS draw"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .orderBy("draw")
+        .limit(max_documents)
+    )
+    encode = text_function("binary", lambda: _stored_passages)
+    bags = checkpoint(
+        docs.selectExpr("doc_id", "string(text) AS text")
+        .join(broadcast(chosen), "doc_id")
+        .select("draw", "label", encode("text").alias("bag"))
+        .groupBy("draw", "label")
+        .agg(expr("min(bag) AS bag"))
+        .selectExpr("*", f"octet_length(bag) DIV {_WIDTH * _STORED.itemsize} AS passages")
+    )
+    fitting = (
+        bags.where(f"passages <= {max_passages:d}")
+        .selectExpr("draw", "sum(passages) OVER (ORDER BY draw) AS so_far")
+        .where(f"so_far <= {max_passages}")
+    )
+    return bags.join(broadcast(fitting), "draw", "semi")
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -87,43 +120,24 @@ def train_quality_model(
     """Fit a model to the ``text`` of the ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1.
 
     It learns from a sample of whole documents, drawn by hash: at most ``max_documents``, with at
-    most ``max_passages`` together. Executors encode the sample, and only its features are fetched.
+    most ``max_passages`` together. One task fits the sample, and only the weights are fetched.
 
-    Null ids and null labels are skipped, and several labels of one id are averaged. Without any
-    labelled document, the model gives every text one half.
+    Null ids and null labels are skipped. A repeated id counts once, with the mean of its labels
+    and one of its texts. Without any labelled document, the model gives every text one half.
     """
-    draw = expr(f"xxhash64(doc_id, {seed:d})")
-    chosen = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(expr("avg(quality) AS label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(draw, "doc_id")
-        .limit(max_documents)
-    )
-    encode = text_function("binary", lambda: _stored_passages)
-    texts = docs.selectExpr("doc_id", "string(text) AS text").join(broadcast(chosen), "doc_id")
-    budget = max_passages * _WIDTH * np.dtype(np.float16).itemsize
-    bags = checkpoint(texts.select(draw.alias("draw"), "label", encode("text").alias("bag")))
-    sizes = bags.selectExpr("draw", "xxhash64(bag) AS content", "octet_length(bag) AS bytes")
-    fitting = (
-        sizes.where(f"bytes <= {budget}")
-        .distinct()
-        .orderBy("draw", "content")
-        .limit(max_documents)
-        .selectExpr("draw", "content", "sum(bytes) OVER (ORDER BY draw, content) AS spent")
-        .where(f"spent <= {budget}")
-    )
-    sample = (
-        bags.selectExpr("*", "xxhash64(bag) AS content")
-        .join(broadcast(fitting), ["draw", "content"])
-        .dropDuplicates(["spent"])
-        .toArrow()
-        .sort_by("spent")
-    )
-    features = arrays_in(sample["bag"], np.float16).reshape(-1, _WIDTH)
-    passages = np.diff(sample["spent"].to_numpy(), prepend=0) // (_WIDTH * features.itemsize)
-    return fit_weights(features, passages, sample["label"].to_numpy(), steps, seed)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("draw")
+        features = arrays_in(sample["bag"], _STORED).reshape(-1, _WIDTH)
+        sizes, targets = sample["passages"].to_numpy(), sample["label"].to_numpy()
+        weights = fit_weights(features, sizes, targets, steps, seed)
+        return pa.table({"name": list(weights), "values": [w.ravel() for w in weights.values()]})
+
+    model = initial_weights(_WIDTH, np.random.default_rng(seed))
+    sample = draw_sample(docs, labels, max_documents, max_passages, seed).groupBy(lit(True))
+    for name, values in sample.applyInArrow(fit, "name string, values array<double>").collect():
+        model[name] = np.reshape(values, model[name].shape)
+    return model
 
 
 def _judge(model: Weights, texts: pa.Array) -> pa.Array:

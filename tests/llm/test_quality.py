@@ -80,15 +80,14 @@ def test_without_labels_everything_scores_one_half(spark):
     assert_rows(score_quality(documents(spark, [(1, "a")]), blank).select("score"), [(0.5,)])
 
 
-@pytest.mark.parametrize("bounds, fitted", [({"max_documents": 7}, 7), ({"max_passages": 59}, 5)])
-def test_the_sample_is_bounded_and_repeatable(spark, spoiled, monkeypatch, bounds, fitted):
-    monkeypatch.setattr(quality, "fit_weights", lambda features, *_: features)
+@pytest.mark.parametrize("bounds, drawn", [((7, 1000), 7), ((1000, 59), 5), ((1000, 9), 0)])
+def test_the_sample_is_bounded_and_repeatable(spark, spoiled, bounds, drawn):
     labels = frame(spark, LABELS, [(n, 1) for n in range(1000)])
     first, second = (
-        train_quality_model(documents(spark, rows), labels, **bounds)
+        sorted(quality.draw_sample(documents(spark, rows), labels, *bounds, seed=0).collect())
         for rows in (spoiled[:30], spoiled[29::-1] * 2)
     )
-    assert len(first) == 10 * fitted and (first == second).all()
+    assert len(first) == drawn and first == second
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
