@@ -10,6 +10,7 @@ from freshet.llm.licenses import scan_licenses
 from freshet.llm.mixing import schedule_sources, tempered_mixture
 from freshet.llm.simhash import group_near_duplicates
 from freshet.llm.tables import in_fold, read_corpus_table
+from freshet.llm.texts import prefer_small_batches
 from freshet.llm.token_counts import count_section_tokens
 from freshet.llm.url_filter import PATH, Rule, judge_urls
 from freshet.llm.vector_search import build_index, quantise, search_index
@@ -48,6 +49,7 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_corpus_table(spark, input_dir, "documents", "doc_id", "text")
 
 

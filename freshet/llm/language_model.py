@@ -29,6 +29,7 @@ TEXT_BYTES_PER_SHARD = 2**22
 # Each distinct word of a slice is hashed and looked up once, so slices are large.
 _SLICE_BYTES = 2**20
 _SLICES_PER_COUNT = 12
+_BLOCK_BYTES = 2**22
 
 # Witten-Bell smoothing weighs the shorter context by the number of distinct words that follow the
 # longer one. Heaps' law, with this factor and exponent, stands in for that number.
@@ -58,10 +59,15 @@ class LanguageModel:
     shape: ModelShape
     cells: int
 
+    @property
+    def count_type(self) -> np.dtype:
+        """The narrowest integer that holds any word's count."""
+        return np.min_scalar_type(self.shape.tokens)
+
     @property
     def size_bytes(self) -> int:
         """The memory that the whole model takes."""
-        return 8 * self.cells + 16 * self.shape.vocabulary
+        return 8 * self.cells + (8 + self.count_type.itemsize) * self.shape.vocabulary
 
 
 class _Ngrams:
@@ -206,11 +212,11 @@ def _gather(model: LanguageModel) -> dict[str, np.ndarray]:
     arrays = {
         "cells": np.zeros(model.cells + len(bloom.EMPTY), np.uint64),
         "words": np.empty(words[-1], np.uint64),
-        "counts": np.empty(words[-1], np.int64),
+        "counts": np.empty(words[-1], model.count_type),
     }
     for row in model.table.toLocalIterator():
         for (name, array), bounds in zip(arrays.items(), (cells, words, words), strict=True):
-            array[bounds[row.shard] : bounds[row.shard + 1]] = np.frombuffer(row[name], array.dtype)
+            array[bounds[row.shard] : bounds[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
     # A shard without n-grams points at the empty filter after the others.
     start, size = np.where(lengths[0], cells[:-1], model.cells), lengths[0].clip(len(bloom.EMPTY))
     return {**arrays, "start": start, "size": size}
@@ -236,7 +242,7 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _into_blocks(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        for rows in (batch[part] for part in slices(batch["text"], _SLICE_BYTES)):
+        for rows in (batch[part] for part in slices(batch["text"], _BLOCK_BYTES)):
             packed = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
             yield pa.record_batch({"docs": packed})
 

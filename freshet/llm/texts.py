@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from freshet.llm.arrays import bounds_of
@@ -15,6 +15,17 @@ from freshet.llm.arrays import bounds_of
 # Working arrays are many times the size of their text; at this size they stay in the CPU's cache.
 SLICE_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 8 MB, unless it has chosen a size.
+
+    An executor holds each batch several times over, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a batch between rows, into parts that exceed ``size`` bytes by one text at most."""
