@@ -73,10 +73,16 @@ def screen_parcels(land_use: DataFrame) -> DataFrame:
     )
 
 
-def repair_parcels(land_use: DataFrame) -> DataFrame:
-    """The parcels in degrees with tidy rings, their bounds, and a ``status`` after that repair."""
+def repair_parcels(land_use: DataFrame, *carried: str) -> DataFrame:
+    """The parcels in degrees with tidy rings, their bounds, and a ``status`` after that repair.
+
+    Further columns are kept if they are named as ``carried``.
+    """
     return _with_soundness(land_use, to_degrees("geom", "srid")).selectExpr(
-        "* EXCEPT (geom, srid, tidy, sound)",
+        "feature_id",
+        "state_label",
+        "landuse",
+        *carried,
         "coalesce(tidy, geom) AS geom",
         "srid AS given_srid",
         f"CASE WHEN {geometry.vertex_count('geom')} = 0 THEN 'empty'"

@@ -58,7 +58,7 @@ def refresh_areas_from_files(
     ws = Workspace(spark, input_dir, output_dir)
     path = table_path(spark, input_dir, "land_use", "geojson", "geojsonl")
     features = read_parcels(spark, path, {**INPUT_TABLES["land_use"], "source_id": "string"})
-    filed = ws.write(FILED_PARCELS, repair_parcels(features))
+    filed = ws.write(FILED_PARCELS, repair_parcels(features, "source_id"))
     usable = with_rescued(filed)
     totals = checkpoint(areas_by_type(usable, _RESCUED))
     ws.write_all(
