@@ -208,7 +208,7 @@ def read_grid_downloads(spark: SparkSession, path: str, columns: Mapping[str, st
             raise FileNotFoundError(f"no {step_type} download in {path}")
         downloads.append(
             files.selectExpr(
-                "_metadata.file_path AS uri",
+                "regexp_replace(_metadata.file_path, '^s3a:', 's3:') AS uri",
                 f"'{step_type}' AS step_type",
                 f"length DIV {BYTES_PER_TASK} + 1 AS shares",
             )

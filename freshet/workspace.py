@@ -16,6 +16,7 @@ Job = Callable[[SparkSession, str, str], DataFrame]
 class Workspace:
     """An input folder with the source tables, and an output folder shared by the jobs.
 
+    Several input folders may be given, with commas; a table comes from the first that has it.
     Without an ``output_dir``, results go to a new folder under ``spark.checkpoint.dir``.
     """
 
