@@ -76,7 +76,7 @@ def test_purity_is_smoothed_and_a_rule_overrides_it(learned):
     assert_runs_no_python(final_plan(learned))
 
 
-def test_branches_that_stand_out_merge_only_with_their_like(spark):
+def test_branches_that_stand_out_merge_only_with_their_like(spark, no_broadcasts):
     unwanted_of_100 = {"ads": 100, "spam": 99, "blog": 20, "news": 0}
     rows = [
         (f"http://a.test/{section}", n < unwanted)
