@@ -72,8 +72,9 @@ def to_hex(fingerprint: str) -> str:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add to every row the ``fingerprint`` of its ``text``, in one pass without a shuffle.
 
-    Null and empty texts get all zeros. Repeated rows all return. A column that is already named
-    ``fingerprint`` is replaced, and the others stay.
+    Null and empty texts get all zeros, and long ones are hashed whole. Repeated rows all return,
+    and an empty table gives none. A column that is already named ``fingerprint`` is replaced; the
+    others stay as they are, nulls included.
     """
     return docs.withColumn("fingerprint", expr(multiset_hash(paragraphs("text"))))
 

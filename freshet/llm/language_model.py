@@ -322,8 +322,9 @@ def score_texts(
     A model within ``broadcast_limit`` bytes is broadcast. A larger one stays in its shards and is
     asked through a shuffle, with the same results.
 
-    A null or empty text is one end mark. Under a model of no texts both scores are 0. Null ids and
-    repeated rows are scored like any other, and other columns are ignored.
+    A null or empty text is one end mark, and a long one is scored whole. Under a model of no texts
+    both scores are 0. Null ids and repeated rows are scored like any other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     if model.size_bytes <= broadcast_limit:

@@ -225,7 +225,8 @@ def scan_licenses(
     then the template listed first.
 
     A text without a match, null and empty ones included, gives one row of nulls beside its id.
-    Null ids and repeated rows are scanned like any other, and other columns are ignored.
+    Long texts are scanned whole, and null ids and repeated rows like any other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     index = _Index(templates, min_coverage)
     matches = text_function(_MATCHES, lambda: index.scan)(docs["text"].cast("string"))

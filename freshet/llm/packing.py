@@ -151,7 +151,8 @@ def cut_into_pieces(
     ``doc_tokens``, its ``length``, its ``sequence_id``, its ``offset`` there, and its ``ids``.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it takes.
-    Null ids and repeated rows are packed like any other, and other columns are ignored.
+    Null ids and repeated rows are packed like any other. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     encoder = share_tokenizer(docs.sparkSession, tokenizer_file, partial(_Encoder, end_id=end_id))
     rows = docs.selectExpr(

@@ -163,8 +163,9 @@ def score_quality(docs: DataFrame, model: Weights) -> DataFrame:
     Returns ``doc_id``, the ``score`` from 0 to 1, the number of ``passages``, and the one that got
     the most attention (``key_passage``, from zero; of equals the first) with its ``key_attention``.
 
-    A null text scores as an empty one. Null ids and repeated rows are scored like any other, and
-    other columns are ignored.
+    A null or empty text is one empty passage, and a long one has as many as it takes. Null ids and
+    repeated rows are scored like any other. Other columns are ignored, and an empty table gives no
+    rows.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 

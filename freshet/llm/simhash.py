@@ -151,7 +151,8 @@ def group_near_duplicates(
 
     That is the smallest id reachable over fingerprints at most ``max_distance`` bits apart. Null
     and empty texts have fingerprint zero and link like any other. Repeated rows all return. A null
-    id links too but names no component, so one of null ids only is null. Other columns are ignored.
+    id links too but names no component, so one of null ids only is null. Long texts are hashed
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(col("text"), shingle_words).alias("fingerprint")
     grouped = checkpoint(_with_groups(checkpoint(docs.select("doc_id", fingerprint)), max_distance))
@@ -167,7 +168,7 @@ def drop_near_duplicates(
     """One row of each group of near duplicates, with all its columns.
 
     The smallest ``doc_id`` stays, with nulls last and ties going by a hash of the ``text``. Of rows
-    equal in both, any one stays.
+    equal in both, any one stays. Null and empty texts form one group.
     """
     identity = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS identity"
     fingerprint = simhash(col("text"), shingle_words).alias("fingerprint")

@@ -140,7 +140,8 @@ def count_section_tokens(
 
     A null text is empty and has one empty section. A null or empty list is one unnamed section of
     the whole text. Spans are clipped to the text, and a null bound is the text's. Null ids and
-    repeated rows are counted like any other, and other columns are ignored.
+    repeated rows are counted like any other, and long texts are encoded whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"rule must be one of {', '.join(BOUNDARY_RULES)}")

@@ -165,8 +165,10 @@ def judge_urls(
     of ``labelled`` pages and their ``purity``, the smoothed share of unwanted ones. A page that a
     rule fits takes the rule's verdict as its label.
 
-    A null URL, or one without ``://``, has an empty host and path. A template without labels is
-    allowed. Repeated rows all count and all return, as do null ids. Other columns are ignored.
+    A null or empty URL, or one without ``://``, has an empty host and path; a long one is used
+    whole. Of equally long rules the first wins. A template without labels is allowed. Repeated rows
+    all count and all return, as do null ids. Other columns are ignored, and an empty table gives no
+    rows.
     """
     parsed = (
         pages.selectExpr("page_id", f"{HOST} AS host", f"{PATH} AS path", "unwanted AS label")

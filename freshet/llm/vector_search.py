@@ -202,7 +202,8 @@ def search_index(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFram
     Returns ``query_id``, ``rank`` from one, ``vec_id`` and ``score``; fewer rows if fewer exist.
     Ties go to the smaller id, and rows with the query's own id are skipped. Repeated rows of the
     index each take a rank; a repeated query id asks once, with its smallest vector. Queries with
-    nulls are left out. Scores beyond the range of a bigint stop at its ends.
+    nulls are left out. Scores beyond the range of a bigint stop at its ends. Other columns are
+    ignored, and an empty index or table of queries gives no rows.
 
     Queries travel in blocks. These meet the shards in tiles of bounded size, so that there may be
     any number of both.

@@ -43,6 +43,7 @@ def test_every_template_finds_itself_and_no_other(spark):
 
 def test_edited_wording_is_found_with_its_coverage(spark):
     words = re.findall(r"\w+", WORDING["MIT", "grant"])
+    # Made up: two words inserted, three left out and one replaced.
     edited = [*words[:20], "Acme", "Ltd", *words[20:40], *words[43:60], "other", *words[61:]]
     rows = [
         (1, " *\n * ".join(edited).upper()),
