@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder.
 Its result is stored as Parquet and read again, so no stage is computed twice.
+
+All stages work on whole texts of any length and turn an empty table into an empty one. All but the
+last return their input's columns unchanged, nulls and further columns of any name included.
 """
 
 from argparse import ArgumentParser
@@ -17,22 +20,34 @@ from freshet.session import build_session, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the folder's labels rejects."""
+    """Drop the documents that a classifier fitted to the folder's labels rejects.
+
+    A null text is judged as an empty one. Repeated rows stay or go together.
+    """
     return keep_good(docs, fit_quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    Null and empty texts form one group, null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, until the first of them runs out."""
+    """Interleave the sources at tempered weights, until the first of them runs out.
+
+    A null source is a source like any other. Repeated rows and null ids each take a place.
+    """
     return mix_sources(docs, tempered_mixture(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents, in their stored order, into the pieces of 4096-token sequences."""
+    """Cut the documents, in their stored order, into the pieces of 4096-token sequences.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are all packed.
+    """
     return pack_stored_documents(docs)
 
 
