@@ -70,6 +70,11 @@ def _bytes_in_memory(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def broadcast_if_within(lookup: DataFrame, max_bytes: int) -> DataFrame:
+    """Broadcast ``lookup`` if a bound on its bytes in memory allows; else split its hot keys."""
+    return broadcast(lookup) if max_bytes <= BROADCAST_LIMIT_MEMORY else splittable(lookup)
+
+
 def measured_lookup(lookup: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Store ``lookup``, to be broadcast if its rows and bytes allow; and take ``aggregates`` of it.
 

@@ -5,11 +5,12 @@ from pyspark.sql.functions import expr
 
 from freshet.functions.expressions import once
 from freshet.functions.geometry import Box, edges_enclose, edges_of
-from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_key
+from freshet.operators.sizing import broadcast_if_small, broadcast_if_within, by_key
 
 # A point is tested only against the border edges in its band of latitude, so bands are thin.
 BAND_DEGREES = 1 / 64
 COLUMN_DEGREES = 0.5
+_EDGE_BYTES = 48
 
 # Somewhat larger than a satellite scene, so that most footprints fall into a few cells.
 BOX_CELL_DEGREES = 2.0
@@ -45,6 +46,18 @@ def _border_index(shapes: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _max_index_bytes(shapes: DataFrame, name: str) -> int:
+    """The index's size if every edge were listed in all the columns that its polygon spans."""
+    bands = f"abs({_cell('v.y', BAND_DEGREES)} - {_cell('get(points, i - 1).y', BAND_DEGREES)}) + 1"
+    west, east = (_cell(f"array_{end}(points.x)", COLUMN_DEGREES) for end in ("min", "max"))
+    listings = f"aggregate(transform(points, (v, i) -> IF(i = 0, 0, {bands})), 0L, (a, b) -> a + b)"
+    size = f"{listings} * ({east} - {west} + 1) * ({_EDGE_BYTES} + octet_length(name))"
+    polygons = shapes.selectExpr(
+        f"{name} AS name", "explode(transform(geom, rings -> flatten(rings))) AS points"
+    )
+    return polygons.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+
+
 def with_holders(points: DataFrame, lon: str, lat: str, shapes: DataFrame, name: str) -> DataFrame:
     """Add ``holders``: the sorted ``name`` of every row of ``shapes`` whose ``geom`` has the point.
 
@@ -53,11 +66,12 @@ def with_holders(points: DataFrame, lon: str, lat: str, shapes: DataFrame, name:
     """
     holds = f"{lon} >= p.west AND {lon} <= p.east AND {edges_enclose('p.edges', lon, lat)}"
     names = f"sort_array(array_distinct(filter(_polygons, p -> {holds}).name))"
+    index = broadcast_if_within(_border_index(shapes, name), _max_index_bytes(shapes, name))
     return (
         points.selectExpr(
             "*", f"{_cell(lat, BAND_DEGREES)} AS _band", f"{_cell(lon, COLUMN_DEGREES)} AS _column"
         )
-        .join(broadcast_if_few(_border_index(shapes, name)), ["_band", "_column"], "left")
+        .join(index, ["_band", "_column"], "left")
         .selectExpr(
             "* EXCEPT (_band, _column, _polygons)",
             f"{once(f'coalesce({names}, array())')} AS holders",

@@ -69,3 +69,4 @@ def no_broadcasts(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_ROWS", -1)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_MEMORY", -1)

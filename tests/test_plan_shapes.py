@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from freshet.operators import sizing
+from freshet.operators import sizing, spatial
 from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, by_folder, splittable
 from freshet.operators.untangle import rebuild_even_odd
 from freshet.plans import floods, weather
@@ -49,9 +49,17 @@ def test_untangling_shuffles_once(spark):
     assert shuffles(final_plan(rebuild_even_odd(table(spark, "land_use"), "feature_id"))) == 1
 
 
-def test_located_points_are_not_shuffled(spark):
+def test_locating_points_shuffles_only_the_borders(spark):
     plan = final_plan(floods.locate_places(spark, sample_dir("sf0.001")))
-    assert shuffles(plan) == 0 and "BroadcastHashJoin" in plan
+    assert shuffles(plan) == 1
+    assert "hashpartitioning(_band" in plan and "BroadcastHashJoin" in plan
+
+
+def test_the_border_index_is_within_its_bound(spark):
+    states = table(spark, "states")
+    _, measured = sizing.measured_lookup(spatial._border_index(states, "state_name"))
+    bound = spatial._max_index_bytes(states, "state_name")
+    assert measured["_bytes"] <= bound <= sizing.BROADCAST_LIMIT_MEMORY
 
 
 def test_nearest_stations_are_cut_to_ten_before_the_shuffle(spark):
