@@ -4,12 +4,15 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and an
 Every n-gram of the training texts is counted, under a 64-bit hash; none is pruned. The hashes are
 split into shards of even size, each with a filter of its own, so the model grows with the corpus
 and its error rate doesn't. Shards also hold exact word counts, for a unigram baseline.
+
+The high half of a hash picks the shard, and the low half, its tag, is the key of the filter there.
+So only words are shuffled with all 64 bits. Tags collide far less often than a filter errs.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from freshet.llm import bloom
 from freshet.llm.arrays import bounds_of, ranges, run_starts, scramble
+from freshet.llm.binary import pack_fixed, pack_varints, unpack_varints
 from freshet.llm.texts import arrays_in, hash_strings, slices, split_words, text_function
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
@@ -28,8 +32,9 @@ TEXT_BYTES_PER_SHARD = 2**22
 
 # Each distinct word of a slice is hashed and looked up once, so slices are large.
 _SLICE_BYTES = 2**20
-_SLICES_PER_COUNT = 12
-_BLOCK_BYTES = 2**22
+
+# Each distinct n-gram of a block is shuffled once.
+_SLICES_PER_BLOCK = 12
 
 # Witten-Bell smoothing weighs the shorter context by the number of distinct words that follow the
 # longer one. Heaps' law, with this factor and exponent, stands in for that number.
@@ -73,17 +78,14 @@ class LanguageModel:
 class _Ngrams:
     """The tokens of some texts, with the hash of each n-gram that ends at each of them.
 
-    The end mark of one text is the start mark of the next; no n-gram reaches back beyond it.
+    ``tokens`` point into ``words``, the hashes of the distinct ones; ``lengths`` counts them by
+    text. The end mark of one text is the start mark of the next; no n-gram reaches back beyond it.
     """
 
-    def __init__(self, texts: pa.Array, order: int):
-        words, counts = split_words(pc.ascii_lower(texts))
-        coded = words.dictionary_encode()
-        self.lengths = counts + 1
-        self.position = ranges(0, self.lengths)
-        self.words = np.append(hash_strings(coded.dictionary), hash_strings(pa.array([_END])))
-        self.tokens = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(self.words) - 1)
-        self.hashes = [self.words[self.tokens]]
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, order: int):
+        self.words, self.tokens, self.lengths = words, tokens, lengths
+        self.position = ranges(0, lengths)
+        self.hashes = [words[tokens]]
         for _ in range(1, order):
             self.hashes.append(scramble(np.roll(self.hashes[-1], 1)) + self.hashes[0])
 
@@ -92,53 +94,72 @@ class _Ngrams:
         whole = (keys[self.position >= n] for n, keys in enumerate(self.hashes[1:]))
         return np.concatenate([np.empty(0, np.uint64), *whole])
 
-    def distinct(self) -> np.ndarray:
-        """The sorted hashes that scoring these texts has to look up."""
-        keys = np.sort(np.concatenate([self.words, self.longer()]))
+    def distinct_longer(self) -> np.ndarray:
+        """Those hashes once each, in order."""
+        keys = np.sort(self.longer())
         return keys[run_starts(keys)]
 
 
+def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words, tokens and lengths of texts."""
+    words, counts = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    hashes = np.append(hash_strings(coded.dictionary), hash_strings(pa.array([_END])))
+    tokens = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(hashes) - 1)
+    return hashes, tokens, counts + 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES))
+    return batched(parts, _SLICES_PER_BLOCK)
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32).view(np.int64) * shards >> 32
 
 
-def _by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> dict[str, Iterable]:
-    """Columns with a row per shard, which holds its part of the sorted keys and their values."""
-    shard = _shard_of(keys, shards)
-    starts = run_starts(shard)
-    packed = {
-        name: pa.array([part.tobytes() for part in np.split(array, starts)[1:]], pa.binary())
-        for name, array in {"keys": keys, **values}.items()
-    }
-    return {"shard": shard[starts], **packed}
-
-
-def _count_in_task(order: int, shards: int, batches: Iterator[pa.RecordBatch]):
-    columns = (batch["text"] for batch in batches)
-    parts = (texts[part] for texts in columns for part in slices(texts, _SLICE_BYTES))
-    for group in batched(parts, _SLICES_PER_COUNT):
-        found = {True: [], False: []}
-        for ngrams in (_Ngrams(texts, order) for texts in group):
-            found[True].append(ngrams.hashes[0])
-            found[False].append(ngrams.longer())
-        for single in (True, False):
-            keys, counts = np.unique(np.concatenate(found.pop(single)), return_counts=True)
-            rows = _by_shard(shards, keys, counts=counts.astype(np.uint32))
-            yield pa.record_batch({**rows, "single": np.full(len(rows["shard"]), single)})
-
-
-def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = arrays_in(parts["keys"], np.uint64), arrays_in(parts["counts"], np.uint32)
-    order = np.argsort(keys)
+def _tag_of(keys: np.ndarray) -> np.ndarray:
+    return keys & np.uint64(0xFFFF_FFFF)
+
+
+def _by_shard(shards: int, words: np.ndarray, longer: np.ndarray) -> tuple[dict, list[np.ndarray]]:
+    """Sorted hashes as a row of ``words`` and ``tags`` per ``shard``, and where both were cut."""
+    owners = [_shard_of(keys, shards) for keys in (words, longer)]
+    shard = np.union1d(*(owner[run_starts(owner)] for owner in owners))
+    bounds = [owner.searchsorted(np.append(shard, shards)) for owner in owners]
+    tags = pack_fixed(longer.astype(np.uint32), bounds[1])
+    return {"shard": shard, "words": pack_fixed(words, bounds[0]), "tags": tags}, bounds
+
+
+def _count_block(order: int, shards: int, block: tuple[pa.RecordBatch, ...]) -> pa.RecordBatch:
+    parts = (_Ngrams(*_tokenise(rows["text"]), order) for rows in block)
+    words, longer = zip(*((ngrams.hashes[0], ngrams.longer()) for ngrams in parts), strict=True)
+    words, word_counts = np.unique(np.concatenate(words), return_counts=True)
+    longer, tag_counts = np.unique(np.concatenate(longer), return_counts=True)
+    rows, bounds = _by_shard(shards, words, longer)
+    rows["word_counts"], rows["tag_counts"] = map(pack_varints, (word_counts, tag_counts), bounds)
+    return pa.record_batch(rows)
+
+
+def _add_up(keys: np.ndarray, packed_counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    counts, order = unpack_varints(arrays_in(packed_counts, np.uint8)), np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _build_shard(parts: pa.Table) -> pa.Table:
-    words, counts = _add_up(parts.filter(parts["single"]))
-    arrays = {"cells": bloom.build_filter(*_add_up(parts)), "words": words, "counts": counts}
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.table({"shard": parts["shard"][:1], **packed, "tokens": [counts.sum()]})
+    words, counts = _add_up(arrays_in(parts["words"], np.uint64), parts["word_counts"])
+    tags, tag_counts = _add_up(arrays_in(parts["tags"], np.uint32), parts["tag_counts"])
+    cells = bloom.build_filter(np.append(_tag_of(words), tags), np.append(counts, tag_counts))
+    return pa.table(
+        {
+            "shard": parts["shard"][:1],
+            "cells": pack_fixed(cells),
+            "words": pack_fixed(words),
+            "counts": pack_varints(counts),
+            "tokens": [counts.sum()],
+        }
+    )
 
 
 def train_language_model(
@@ -153,8 +174,8 @@ def train_language_model(
     size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     shards = size * order // text_bytes_per_shard + 1
     counted = texts.mapInArrow(
-        partial(_count_in_task, order, shards),
-        "shard bigint, keys binary, counts binary, single boolean",
+        lambda batches: (_count_block(order, shards, block) for block in _blocks(batches)),
+        "shard bigint, words binary, tags binary, word_counts binary, tag_counts binary",
     )
     table, totals = checkpoint_with_tally(
         counted.groupBy("shard").applyInArrow(
@@ -168,19 +189,24 @@ def train_language_model(
     return LanguageModel(table, shape, totals["cells"])
 
 
-def _exact_counts(words: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's count among sorted words, or zero. Searches in order share the CPU's cache."""
+def _look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's value among sorted ``known`` ones, or zero. Searches in order share the cache."""
     found, order = np.zeros(len(keys), np.int64), np.argsort(keys)
-    if len(words):
-        at = np.minimum(np.searchsorted(words, keys[order]), len(words) - 1)
-        found[order] = np.where(words[at] == keys[order], counts[at], 0)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, keys[order]), len(known) - 1)
+        found[order] = np.where(known[at] == keys[order], values[at], 0)
     return found
 
 
-def _score(ngrams: _Ngrams, shape: ModelShape, levels_of: Lookup, counts_of: Lookup) -> pa.Array:
-    """Each text's figures, from filter levels for the model and exact counts for the baseline."""
+def _score(
+    ngrams: _Ngrams, shape: ModelShape, counts: np.ndarray, levels: np.ndarray, levels_of: Lookup
+) -> pa.Array:
+    """Each text's figures, from filter levels for the model and exact counts for the baseline.
+
+    ``counts`` and ``levels`` are those of the words; ``levels_of`` is asked for longer n-grams.
+    """
     mass = shape.tokens + 0.5 * (shape.vocabulary + 1)
-    levels = levels_of(ngrams.words)[ngrams.tokens]
+    levels = levels[ngrams.tokens]
     probability = (np.minimum(bloom.expected_counts(levels), shape.tokens) + 0.5) / mass
     for n, keys in enumerate(ngrams.hashes[1:]):
         context = np.where(ngrams.position >= n, np.roll(levels, 1), 0)
@@ -191,7 +217,6 @@ def _score(ngrams: _Ngrams, shape: ModelShape, levels_of: Lookup, counts_of: Loo
         seen = bloom.expected_counts(context)
         novel = _HEAPS_FACTOR * np.maximum(seen, 1) ** _HEAPS_EXPONENT
         probability = (bloom.expected_counts(levels) + novel * probability) / (seen + novel)
-    counts = counts_of(ngrams.words)
     per_text = partial(np.add.reduceat, indices=bounds_of(ngrams.lengths)[:-1])
     figures = {
         "n_tokens": ngrams.lengths,
@@ -215,8 +240,10 @@ def _gather(model: LanguageModel) -> dict[str, np.ndarray]:
         "counts": np.empty(words[-1], model.count_type),
     }
     for row in model.table.toLocalIterator():
-        for (name, array), bounds in zip(arrays.items(), (cells, words, words), strict=True):
-            array[bounds[row.shard] : bounds[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
+        own_cells, own_words = (slice(*ends[row.shard : row.shard + 2]) for ends in (cells, words))
+        arrays["cells"][own_cells] = np.frombuffer(row.cells, np.uint64)
+        arrays["words"][own_words] = np.frombuffer(row.words, np.uint64)
+        arrays["counts"][own_words] = unpack_varints(row.counts)
     # A shard without n-grams points at the empty filter after the others.
     start, size = np.where(lengths[0], cells[:-1], model.cells), lengths[0].clip(len(bloom.EMPTY))
     return {**arrays, "start": start, "size": size}
@@ -231,53 +258,76 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
         def levels_of(keys):
             shard = _shard_of(keys, shape.shards)
             start, size = held["start"][shard], held["size"][shard]
-            return bloom.probe_levels(held["cells"], keys, start, size)
+            return bloom.probe_levels(held["cells"], _tag_of(keys), start, size)
+
+        def score(texts):
+            ngrams = _Ngrams(*_tokenise(texts), shape.order)
+            counts = _look_up(held["words"], held["counts"], ngrams.words)
+            return _score(ngrams, shape, counts, levels_of(ngrams.words), levels_of)
 
-        counts_of = partial(_exact_counts, held["words"], held["counts"])
-        return lambda texts: _score(_Ngrams(texts, shape.order), shape, levels_of, counts_of)
+        return score
 
     figures = text_function(_SCORES, prepare, _SLICE_BYTES)("text").alias("figures")
     return docs.select("doc_id", figures).select("doc_id", "figures.*")
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        for rows in (batch[part] for part in slices(batch["text"], _BLOCK_BYTES)):
-            packed = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
-            yield pa.record_batch({"docs": packed})
+def _pack_block(block: tuple[pa.RecordBatch, ...]) -> pa.RecordBatch:
+    """Texts as one row of tokens. Words are numbered by frequency, so common ones take a byte."""
+    docs = pa.Table.from_batches(block)
+    words, tokens, lengths = _tokenise(docs["text"].combine_chunks())
+    by_frequency = np.argsort(-np.bincount(tokens))
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"].combine_chunks()),
+            "words": pack_fixed(words[by_frequency]),
+            "tokens": pack_varints(np.argsort(by_frequency)[tokens]),
+            "lengths": pack_varints(lengths),
+        }
+    )
+
+
+def _unpack_block(row: pa.RecordBatch | pa.Table, order: int) -> _Ngrams:
+    numbers = (unpack_varints(arrays_in(row[name], np.uint8)) for name in ("tokens", "lengths"))
+    return _Ngrams(arrays_in(row["words"], np.uint64), *numbers, order)
 
 
 def _ask(shape: ModelShape, batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        for docs, block in zip(batch["docs"], batch["block"].to_pylist(), strict=True):
-            keys = _Ngrams(docs.values.field("text"), shape.order).distinct()
-            rows = _by_shard(shape.shards, keys)
-            yield pa.record_batch({**rows, "block": np.full(len(rows["shard"]), block)})
+    for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+        ngrams = _unpack_block(row, shape.order)
+        rows, _ = _by_shard(shape.shards, np.sort(ngrams.words), ngrams.distinct_longer())
+        yield pa.record_batch({**rows, "block": pa.repeat(row["block"][0], len(rows["shard"]))})
+
+
+def _answer_from(shard: pa.RecordBatch, questions: pa.RecordBatch) -> pa.RecordBatch:
+    """Answer the questions of many blocks at once. A shard without n-grams has no row."""
+    cells = arrays_in(shard["cells"], np.uint64) if len(shard) else bloom.EMPTY
+    known = arrays_in(shard["words"], np.uint64)
+    counts = unpack_varints(arrays_in(shard["counts"], np.uint8))
+    words, tags = arrays_in(questions["words"], np.uint64), arrays_in(questions["tags"], np.uint32)
+    word_bounds = bounds_of(pc.binary_length(questions["words"]).to_numpy()) // words.itemsize
+    tag_bounds = bounds_of(pc.binary_length(questions["tags"]).to_numpy()) // tags.itemsize
+    return pa.record_batch(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "counts": pack_varints(_look_up(known, counts, words), word_bounds),
+            "word_levels": pack_fixed(bloom.probe_levels(cells, _tag_of(words)), word_bounds),
+            "tag_levels": pack_fixed(bloom.probe_levels(cells, _tag_of(tags)), tag_bounds),
+        }
+    )
 
 
 def _answer(batches: Iterator[pa.RecordBatch]):
-    """Stream through shards, each followed by the questions put to it."""
-    shard = None
+    """Stream through shards, each followed by the questions put to it, however many those are."""
+    number = None
     for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["shard"] != shard:
-                shard = row["shard"]
-                cells = np.frombuffer(row["cells"] or bloom.EMPTY, np.uint64)
-                words = np.frombuffer(row["words"] or b"", np.uint64)
-                counts = np.frombuffer(row["counts"] or b"", np.int64)
-            if row["block"] is not None:
-                keys = np.frombuffer(row["keys"], np.uint64)
-                answers.append(
-                    {
-                        "block": row["block"],
-                        "shard": shard,
-                        "levels": bloom.probe_levels(cells, keys).tobytes(),
-                        "counts": _exact_counts(words, counts, keys).tobytes(),
-                    }
-                )
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()).tolist(), len(batch)]):
+            rows = batch[start:end]
+            first_question = rows["block"].null_count
+            if rows["shard"][0].as_py() != number:
+                number, shard = rows["shard"][0].as_py(), rows[:first_question]
+            if first_question < len(rows):
+                yield _answer_from(shard, rows[first_question:])
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -285,26 +335,33 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shape = model.shape
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, answers = block["docs"][0].values, answers.sort_by("shard")
-        ngrams = _Ngrams(rows.field("text"), shape.order)
-        place = ngrams.distinct().searchsorted
-        levels = arrays_in(answers["levels"], np.uint8)
-        counts = arrays_in(answers["counts"], np.int64)
-        figures = _score(ngrams, shape, lambda k: levels[place(k)], lambda k: counts[place(k)])
-        return pa.Table.from_struct_array(figures).add_column(0, "doc_id", rows.field("doc_id"))
+        ngrams, answers = _unpack_block(block, shape.order), answers.sort_by("shard")
+        counts, word_levels, tag_levels = (
+            arrays_in(answers[name], np.uint8) for name in ("counts", "word_levels", "tag_levels")
+        )
+        asked_as = np.argsort(np.argsort(ngrams.words))
+        levels_of = partial(_look_up, ngrams.distinct_longer(), tag_levels)
+        counts, word_levels = unpack_varints(counts)[asked_as], word_levels[asked_as]
+        figures = pa.Table.from_struct_array(_score(ngrams, shape, counts, word_levels, levels_of))
+        return figures.add_column(0, "doc_id", block["doc_ids"][0].values)
 
     # Stored, so that a block holds the same texts when a lost task is run again.
     blocks = checkpoint(
-        docs.mapInArrow(_into_blocks, f"docs array<{docs.schema.simpleString()}>").selectExpr(
-            "docs", "monotonically_increasing_id() AS block"
-        )
+        docs.mapInArrow(
+            lambda batches: map(_pack_block, _blocks(batches)),
+            "doc_ids array<bigint>, words binary, tokens binary, lengths binary",
+        ).selectExpr("*", "monotonically_increasing_id() AS block")
     )
     answers = (
-        blocks.mapInArrow(partial(_ask, shape), "shard bigint, keys binary, block bigint")
-        .unionByName(model.table, allowMissingColumns=True)
+        blocks.drop("doc_ids")
+        .mapInArrow(partial(_ask, shape), "shard bigint, words binary, tags binary, block bigint")
+        .unionByName(model.table.drop("tokens"), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", "block")
-        .mapInArrow(_answer, "block bigint, shard bigint, levels binary, counts binary")
+        .mapInArrow(
+            _answer,
+            "block bigint, shard bigint, counts binary, word_levels binary, tag_levels binary",
+        )
     )
     paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return paired.applyInArrow(score_block, f"doc_id bigint, {_SCORES}")

@@ -79,6 +79,16 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     assert_rows(score_texts(docs, trigrams, broadcast_limit=0), expected)
 
 
+@pytest.mark.parametrize("order", [1, 2])
+def test_questions_may_span_batches_and_reach_shards_without_ngrams(spark, order):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    model = train_language_model(documents(session, [(1, "a b " * 20)]), order, 4)
+    assert model.table.count() < model.shape.shards
+    docs = documents(session, [*UNSEEN, (None, "A b b"), (7, None)]).repartition(4)
+    assert_rows(score_texts(docs, model, broadcast_limit=0), score_texts(docs, model).collect())
+
+
 def test_word_order_matters(spark, trigrams):
     words = TRAINING[0][1].split()
     docs = documents(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
