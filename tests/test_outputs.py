@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from freshet.functions.expressions import ddl
 from freshet.reporting import Tally
-from freshet.session import run_together, shared_folder
+from freshet.session import run_together, shared_folder, temporary_setting
 from freshet.sources import keyed
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable
@@ -182,3 +182,11 @@ def test_steps_run_together_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize("name", ["spark.sql.shuffle.partitions", "spark.sql.broadcastTimeout"])
+def test_a_temporary_setting_is_undone_even_after_an_error(spark, name):
+    before = spark.conf.get(name, None)
+    with pytest.raises(ValueError, match="^77$"), temporary_setting(spark, name, 77):
+        raise ValueError(spark.conf.get(name))
+    assert spark.conf.get(name, None) == before
