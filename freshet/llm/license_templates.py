@@ -85,5 +85,9 @@ COMMON_TEMPLATES = (
         for opening in _OPENINGS
     ),
     *(Template(license_id, "grant", text) for license_id, text in _GRANTS.items()),
+    *(
+        Template(license_id, "tag", f"[SPDX-License-Identifier: {license_id}]")
+        for license_id in _NAMES | _GRANTS
+    ),
     Template("LicenseRef-All-Rights-Reserved", "notice", "[All rights reserved]"),
 )

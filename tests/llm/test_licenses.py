@@ -97,3 +97,11 @@ def test_the_job_agrees_with_a_plain_search(spark, sample):
     expected = {(d.doc_id, name) for d in docs for text, name in notices.items() if text in d.text}
     found = jobs.find_licenses(spark, sample).where("coverage = 1").collect()
     assert expected == {(r.doc_id, r.license) for r in found if r.license in notices.values()}
+
+
+def test_an_spdx_tag_names_its_own_licence_among_similar_ones(spark):
+    named = ["MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC-BY-4.0", "CC-BY-NC-SA-4.0", "Unlicense"]
+    tags = [f"SPDX-License-Identifier: {name}" for name in named]
+    texts = [f"// {tag}\nint main();" for tag in (*tags, "SPDX-License-Identifier: Zlib")]
+    found = scan_licenses(documents(spark, enumerate(texts)))["license", "template", "matched_text"]
+    assert_rows(found, [*((name, "tag", tag) for name, tag in zip(named, tags)), (None,) * 3])
