@@ -6,8 +6,9 @@ joined to those of the sections within the task, so that no token leaves it.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
-from freshet.functions.expressions import quoted
+from freshet.functions.expressions import literal, quoted
 from freshet.llm.arrays import bounds_of, owners, ranges
 from freshet.llm.texts import slices, utf8_bytes
 from freshet.llm.vocabularies import share_tokenizer
@@ -156,3 +157,32 @@ def count_section_tokens(
         listed = f"CAST({quoted(sections)} AS {_SECTIONS})"
         columns.append(f"IF(size({listed}) > 0, {listed}, array(NULL)) AS sections")
     return docs.selectExpr(*columns).mapInArrow(count_tokens, _COUNTS)
+
+
+def count_field_tokens(
+    records: DataFrame,
+    rank_file: str,
+    fields: Sequence[str],
+    separator: str = "\n",
+    rule: str = "middle",
+    pattern: str = SPLIT_PATTERN,
+) -> DataFrame:
+    """Count the tokens of the columns ``fields``, as they are once ``separator`` joins them.
+
+    Each field, with the separator after it, is a section under the column's name, and the result is
+    that of ``count_section_tokens``. A null field is empty and keeps its separator.
+    """
+    gaps = [literal(separator)] * (len(fields) - 1) + ["''"]
+    parts = [
+        f"make_valid_utf8(concat(coalesce(string({quoted(name)}), ''), {gap}))"
+        for name, gap in zip(fields, gaps, strict=True)
+    ]
+    bounds = accumulate((f" + length(parts[{n}])" for n in range(len(parts))), initial="0")
+    spans = (
+        f"named_struct('name', {literal(name)}, 'start', {start}, 'end', {end})"
+        for name, (start, end) in zip(fields, pairwise(bounds), strict=True)
+    )
+    joined = records.selectExpr("doc_id", f"array({', '.join(parts)}) AS parts").selectExpr(
+        "doc_id", "array_join(parts, '') AS text", f"array({', '.join(spans)}) AS sections"
+    )
+    return count_section_tokens(joined, rank_file, "sections", rule, pattern)
