@@ -24,7 +24,7 @@ from freshet.llm.arrays import bounds_of, ranges, run_starts, scramble
 from freshet.llm.binary import pack_fixed, pack_varints, unpack_varints
 from freshet.llm.texts import arrays_in, hash_strings, slices, split_words, text_function
 from freshet.reporting import checkpoint_with_tally
-from freshet.session import checkpoint
+from freshet.session import checkpoint, temporary_setting
 
 # Every Python worker holds its own copy of a broadcast model.
 BROADCAST_LIMIT_BYTES = 192 * 2**20
@@ -41,6 +41,8 @@ _SLICES_PER_BLOCK = 12
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 10.0, 0.8
 
 _END = "\n"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -177,14 +179,14 @@ def train_language_model(
         lambda batches: (_count_block(order, shards, block) for block in _blocks(batches)),
         "shard bigint, words binary, tags binary, word_counts binary, tag_counts binary",
     )
-    table, totals = checkpoint_with_tally(
-        counted.groupBy("shard").applyInArrow(
-            _build_shard, "shard bigint, cells binary, words binary, counts binary, tokens bigint"
-        ),
-        tokens="coalesce(sum(tokens), 0)",
-        vocabulary="coalesce(sum(octet_length(words)) DIV 8, 0)",
-        cells="coalesce(sum(octet_length(cells)) DIV 8, 0)",
-    )
+    # The shuffled counts are several times the size of the model, and of no use once it is stored.
+    with temporary_setting(docs.sparkSession, _RELEASE_SHUFFLES, True):
+        table, totals = checkpoint_with_tally(
+            counted.groupBy("shard").applyInArrow(_build_shard, _SHARDS),
+            tokens="coalesce(sum(tokens), 0)",
+            vocabulary="coalesce(sum(octet_length(words)) DIV 8, 0)",
+            cells="coalesce(sum(octet_length(cells)) DIV 8, 0)",
+        )
     shape = ModelShape(order, shards, totals["tokens"], totals["vocabulary"])
     return LanguageModel(table, shape, totals["cells"])
 

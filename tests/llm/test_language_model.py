@@ -1,6 +1,7 @@
 """The log-frequency Bloom filter, and the language model on top of it."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -89,6 +90,17 @@ def test_questions_may_span_batches_and_reach_shards_without_ngrams(spark, order
     assert_rows(score_texts(docs, model, broadcast_limit=0), score_texts(docs, model).collect())
 
 
+def test_training_leaves_no_shuffled_counts_on_disk(spark):
+    def shuffle_files():
+        files = spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in files.mkString("\n").splitlines() if "/shuffle_" in path}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    model = train_language_model(documents(spark, TRAINING))
+    assert sum(map(os.path.getsize, shuffle_files() - before)) < model.size_bytes / 10
+    assert spark.conf.getAll == settings
+
+
 def test_word_order_matters(spark, trigrams):
     words = TRAINING[0][1].split()
     docs = documents(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
