@@ -30,6 +30,10 @@ SESSION_DEFAULTS = {
 
 _CHOOSING_FOLDER = threading.Lock()
 
+# Spark estimates a join's size as the product of its sides, and a checkpoint inherits the estimate.
+# In a loop its digits multiply with every pass, until planning stalls. One this large is dropped.
+_RUNAWAY_ESTIMATE = 2**512
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,7 +80,11 @@ def new_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives lost executors."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())) < _RUNAWAY_ESTIMATE:
+        return stored
+    rows = df.sparkSession._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema())
+    return DataFrame(rows, df.sparkSession)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from freshet.functions.expressions import ddl
+from freshet.operators.sizing import stored_bytes
 from freshet.reporting import Tally
-from freshet.session import run_together, shared_folder, temporary_setting
+from freshet.session import checkpoint, run_together, shared_folder, temporary_setting
 from freshet.sources import keyed
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable
@@ -190,3 +191,11 @@ def test_a_temporary_setting_is_undone_even_after_an_error(spark, name):
     with pytest.raises(ValueError, match="^77$"), temporary_setting(spark, name, 77):
         raise ValueError(spark.conf.get(name))
     assert spark.conf.get(name, None) == before
+
+
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(7):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+        assert stored_bytes(rows).bit_length() <= 512
+    assert_rows(rows, [(0,), (1,), (2,)])
