@@ -16,6 +16,7 @@ from freshet.llm.simhash import (
     link_fingerprints,
     simhash,
 )
+from freshet.operators.sizing import stored_bytes
 from tests.llm.corpus import ODD_ROWS, documents, plain_simhash, prose
 from tests.support import assert_rows, components, frame
 
@@ -82,6 +83,13 @@ def test_contraction_labels_a_chain_a_star_and_small_groups(spark):
     assert all(label in groups[node] and label not in labels for node, label in labels.items())
 
 
+def test_contraction_goes_through_many_passes(spark):
+    chain = spark.range(3000).selectExpr("id AS source", "id + 1 AS target")
+    labels = label_components(chain, links_per_task=1)
+    assert_rows(labels.selectExpr("count(DISTINCT node)", "count(DISTINCT label)"), [(3000, 1)])
+    assert stored_bytes(labels).bit_length() <= 512
+
+
 def test_groups_of_edited_copies_and_odd_rows(spark):
     rng = random.Random(7)
     texts = [prose(rng, 600) for _ in range(5)]
