@@ -3,13 +3,15 @@
 Vectors are dealt evenly to shards, whatever their clusters. A shard keys each vector by its nearest
 pivot and its distance to that, and cuts the sorted keys into annuli. The triangle inequality tells
 how near a query an annulus can come, and so how high it can score. A query opens annuli from the
-most promising on, and stops once no other can beat its k-th score.
+most promising on, and stops once no other can beat its k-th score. It takes its best rows along
+from shard to shard of a task, so that the later ones start from a high score.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +139,16 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
+def _keep_best(found: np.ndarray, queries: int, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` best columns of (query, id, score), and the score and id to beat."""
+    found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+    rank = ranges(1, np.bincount(found[0]))
+    floor, floor_id = np.full(queries, _LONG.min), np.full(queries, _LONG.max)
+    full, last_id, last_score = found[:, rank == k]
+    floor[full], floor_id[full] = last_score, last_id
+    return found[:, rank <= k], floor, floor_id
+
+
 class Shard:
     """One row of the index, cut into annuli. ``scored`` counts the inner products taken so far."""
 
@@ -160,12 +172,20 @@ class Shard:
         slack = _SLACK * (lengths + _squares(self.pivots)[self.pivot]) + 1
         return np.maximum((lengths - gap**2) / 2 + slack, _LONG.min)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-        """Each query's ``k`` best rows here. Annuli are opened in waves of doubling size."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, held: pa.RecordBatch | None = None
+    ) -> pa.RecordBatch:
+        """Each query's ``k`` best rows, of those here and those ``held`` from other shards.
+
+        Annuli are opened in waves of doubling size.
+        """
         ceilings = self._ceilings(queries)
         wave_of = np.frexp(np.argsort(np.argsort(-ceilings, axis=1), axis=1))[1]
         best = np.empty((3, 0), np.int64)
-        floor, floor_id = np.full(len(queries), _LONG.min), np.full(len(queries), _LONG.max)
+        if held is not None:
+            best, order = np.array([part.to_numpy() for part in held.columns]), query_ids.argsort()
+            best[0] = order[query_ids[order].searchsorted(best[0])]
+        best, floor, floor_id = _keep_best(best, len(queries), k)
         for wave in range(wave_of.max() + 1):
             opened = (wave_of == wave) & (ceilings >= floor[:, None])
             if not opened.any():
@@ -180,20 +200,21 @@ class Shard:
                 better = (scores > floor[asking, None]) | level
                 query, row = np.nonzero(better & (ids != query_ids[asking, None]))
                 found.append(np.array([asking[query], ids[row], scores[query, row]]))
-            best = np.concatenate(found, axis=1)
-            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-            rank = ranges(1, np.bincount(best[0]))
-            full, last_id, last_score = best[:, rank == k]
-            floor[full], floor_id[full], best = last_score, last_id, best[:, rank <= k]
+            best, floor, floor_id = _keep_best(np.concatenate(found, axis=1), len(queries), k)
         return pa.record_batch([query_ids[best[0]], *best[1:]], ["query_id", "vec_id", "score"])
 
 
 def _search_shards(pivots: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        for n, block in enumerate(batch["queries"]):
-            shard = Shard(batch.drop_columns("queries").slice(n, 1).to_pylist()[0], pivots)
-            ids, vectors = block.values.flatten()
-            yield shard.search(ids.to_numpy(), _matrix(vectors, pivots.shape[1]), k)
+    """Search pairs of a shard and a block of queries, holding the results of one band at a time."""
+    pairs = (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
+    for _, band in groupby(pairs, lambda pair: pair["band"][0].as_py()):
+        held: dict[int, pa.RecordBatch] = {}
+        for pair in band:
+            row = pair.drop_columns("queries").to_pylist()[0]
+            ids, vectors = pair["queries"][0].values.flatten()
+            block, queries = row["block"], _matrix(vectors, pivots.shape[1])
+            held[block] = Shard(row, pivots).search(ids.to_numpy(), queries, k, held.get(block))
+        yield from held.values()
 
 
 def search_index(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -219,14 +240,14 @@ def search_index(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFram
         asked.groupBy(expr(f"pmod(xxhash64(vec_id), {block_count}) AS block"))
         .agg(expr("collect_list(struct(vec_id, vector)) AS queries"))
         .selectExpr(
-            "queries", f"explode(sequence(0L, {lanes - 1}L)) AS lane", f"block % {bands} AS band"
+            "*", f"explode(sequence(0L, {lanes - 1}L)) AS lane", f"block % {bands} AS band"
         )
     )
     shards = index.table.selectExpr(
         "*", f"shard % {lanes} AS lane", f"explode(sequence(0L, {bands - 1}L)) AS band"
     )
     # Spark would size the tasks by their bytes, but a tile's work is its rows times its queries.
-    tile = ["lane", "band"]
+    tile = ["band", "lane"]
     shards, blocks = (df.repartition(min(lanes * bands, tasks), *tile) for df in (shards, blocks))
     candidates = shards.join(blocks.hint("merge"), tile).mapInArrow(
         partial(_search_shards, index.pivots, k), "query_id bigint, vec_id bigint, score bigint"

@@ -45,6 +45,23 @@ def test_the_bounds_skip_most_of_a_clustered_index(spark):
     assert shard.scored < 20 * len(rows) / 10
 
 
+def test_results_held_from_earlier_shards_save_work_in_later_ones(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 5))
+    vectors = (1000 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    rows, ids = list(enumerate(vectors.tolist())), rng.permutation(30)
+    index = build_index(frame(spark, VECTORS, rows), shard_bytes=20_000)
+    found, scored_alone, scored_in_turn = None, 0, 0
+    for row in index.table.collect():
+        alone, in_turn = (Shard(row.asDict(), index.pivots) for _ in range(2))
+        alone.search(ids, vectors[ids], 10)
+        found = in_turn.search(ids, vectors[ids], 10, found)
+        scored_alone, scored_in_turn = scored_alone + alone.scored, scored_in_turn + in_turn.scored
+    expected = brute_force(rows, [rows[n] for n in ids], 10)
+    assert found["vec_id"].to_pylist() == [n for _, _, n, _ in expected]
+    assert scored_in_turn < 0.75 * scored_alone
+
+
 def test_odd_vectors(spark):
     big = 2**30 + 1
     rows = [(n, [big, n]) for n in (1, 2, 3)] + [(4, []), (5, [0, 1, 9]), (6, [-1]), (6, [-1])]
