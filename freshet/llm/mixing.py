@@ -5,16 +5,16 @@ others, 1996), block ``k`` of a source with share ``w`` is released at slot ``fl
 before ``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest deadline. After
 any number of slots, every source is then less than one block off its share.
 
-With whole-numbered weights the order repeats after as many slots as they add up to. So one cycle is
-worked out, and every block finds its slot by a join to that.
+With whole-numbered weights the order repeats after as many slots as they add up to. So at most one
+cycle is worked out, in stretches that don't depend on each other, and every block finds its slot by
+a join to that.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import asc_nulls_last, desc, expr
 
 from freshet.functions.expressions import literal
 from freshet.operators.sizing import broadcast_if_few
@@ -24,120 +24,193 @@ from freshet.session import checkpoint
 BLOCK_DOCUMENTS = 4
 _RANGES_PER_TASK = 4
 
+# Rounding weights of this much or more moves no share by over a thousandth of itself.
+_LIGHTEST_WEIGHT = 1000
+
+# A stretch is this many times as long as the run-up that is worked out before it.
+_RUN_UPS_PER_STRETCH = 4
+
 
 @dataclass(frozen=True)
 class Mixture:
     """Whole-numbered ``weights`` by source, such as parts per thousand; ``None`` is a source too.
 
-    Sources that aren't listed count as one, with the weight ``others``. A cycle is worked out in
-    one row, so the weights should add up to thousands rather than millions.
+    Sources that aren't listed count as one, with the weight ``others``. To weigh many sources, use
+    a table with one row of ``source`` and whole-numbered ``weight`` for each instead.
     """
 
     weights: Mapping[str | None, int]
     others: int = 0
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.7, min_share: float = 0.005) -> Mixture:
-    """Weights, per thousand, that follow each ``source``'s number of rows raised to ``exponent``.
+def tempered_mixture(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """Every ``source`` with a ``weight`` that follows its number of rows raised to ``exponent``.
 
-    An exponent below one holds back the largest sources. Sources with under ``min_share`` of the
-    rows are weighed together as the others. If even so they stay under it, the smallest of the
-    rest joins them, since a mix ends as soon as one of its parts runs out.
+    An exponent below one holds back the largest sources.
     """
     sizes, found = checkpoint_with_tally(
-        docs.groupBy(expr("string(source) AS source")).agg(expr("count(*) AS size")),
-        rows="coalesce(sum(size), 0)",
+        docs.groupBy(expr("string(source) AS source")).agg(
+            expr(f"pow(count(*), {literal(float(exponent))}) AS tempered")
+        ),
+        least="coalesce(min(tempered), 1D)",
     )
-    least = min_share * found["rows"]
-    large = sizes.where(sizes["size"] >= least).collect()
-    large.sort(key=lambda row: (-row.size, row.source is None, row.source))
-    rest = found["rows"] - sum(row.size for row in large)
-    if 0 < rest < least:
-        rest += large.pop().size
-    total = sum(size**exponent for size in (rest, *(row.size for row in large)) if size)
-
-    def weight(size: int) -> int:
-        return max(round(1000 * size**exponent / total), 1) if size else 0
-
-    return Mixture({row.source: weight(row.size) for row in large}, weight(rest))
+    weight = f"bigint(round({_LIGHTEST_WEIGHT} * tempered / {literal(found['least'])}))"
+    return sizes.selectExpr("source", f"{weight} AS weight")
 
 
 def _release(block: str, quota: str, period: int) -> str:
-    return f"({block} * {period}L) DIV {quota}"
+    return f"({block} * {period}BD) DIV {quota}"
 
 
 def _deadline(block: str, quota: str, period: int) -> str:
-    return f"(({block} + 1) * {period}L + {quota} - 1) DIV {quota}"
+    return f"(({block} + 1) * {period}BD + {quota} - 1) DIV {quota}"
+
+
+def _released_before(slot: str, quota: str, period: int) -> str:
+    return f"(CAST({slot} AS DECIMAL(19)) * {quota} + {period - 1}) DIV {period}"
+
+
+def _serve_by_rank(events: DataFrame, ranks: int) -> DataFrame:
+    """Give each event that ``is_slot`` the lowest ``rank`` of the blocks waiting at its time.
+
+    A slot's rank starts at 0 and is found bit by bit. Of the blocks that share the bits so far, the
+    more urgent half takes each of their slots unless none of it is waiting. That is so just when
+    the count of its releases less that of the slots falls to a new low.
+    """
+    for bit in reversed(range(ranks.bit_length())):
+        up_to = (
+            f"PARTITION BY start, shiftright(rank, {bit + 1}) ORDER BY time, is_slot"
+            " ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        )
+        balance = f"sum(IF(is_slot, -1, 1 - getbit(rank, {bit}))) OVER ({up_to} CURRENT ROW)"
+        unused = f"balance < least(0, min(balance) OVER ({up_to} 1 PRECEDING))"
+        events = events.selectExpr("*", f"{balance} AS balance").selectExpr(
+            "* EXCEPT (rank, balance)", f"rank + IF({unused}, {1 << bit}L, 0) AS rank"
+        )
+    return events
 
 
-def _cycle(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """The ``phase`` within a cycle at which each ``stream`` has each ``turn`` of its ``quota``.
+def _cycle(quotas: DataFrame, streams: int, period: int, lightest: int, slots: int) -> DataFrame:
+    """The ``stream`` and its ``turn`` at each ``phase`` of a cycle's first ``slots``.
 
-    Equal deadlines go to the stream listed first.
+    Equal deadlines go to the lowest stream. A stretch needs only a run-up as long as the gap
+    between the ``lightest`` stream's turns. Blocks released before that are due by the stretch's
+    ``start``, so it matters only how many slots they take, not which.
     """
-    period = sum(quotas)
-    waiting = (
-        f"transform(state.served, (turn, i) -> IF({_release('turn', 'quotas[i]', period)} <= phase,"
-        f" struct({_deadline('turn', 'quotas[i]', period)} AS due, i AS stream, turn), NULL))"
+    run_up = min(-(-period // lightest), slots)
+    length = min(_RUN_UPS_PER_STRETCH * run_up, slots)
+    first = _released_before(f"greatest(start - {run_up}, 0)", "quota", period)
+    beyond = _released_before(f"start + {length}", "quota", period)
+    urgency = f"{_deadline('turn', 'quota', period)}, stream"
+    blocks = (
+        quotas.sparkSession.range(0, slots, length)
+        .toDF("start")
+        .crossJoin(broadcast_if_few(quotas, streams))
+        .selectExpr("*", f"{first} AS first")
+        .selectExpr("*", f"explode(sequence(first, {beyond} - 1)) AS turn")
+        .selectExpr(
+            "*",
+            "sum(IF(turn = first, first, 0)) OVER (PARTITION BY start) AS taken",
+            f"row_number() OVER (PARTITION BY start ORDER BY {urgency}) - 1L AS rank",
+        )
     )
-    serve = (
-        "struct(transform(state.served, (turn, i) -> turn + int(i = next.stream)) AS served,"
-        " array_append(state.turns, struct(next.stream, next.turn)) AS turns)"
+    # Each block stands for two events: its own release, and one of the slots after those taken.
+    events = blocks.selectExpr("*", "explode(array(false, true)) AS is_slot").selectExpr(
+        "start",
+        "is_slot",
+        "IF(is_slot, NULL, stream) AS stream",
+        "IF(is_slot, NULL, turn) AS turn",
+        f"IF(is_slot, taken + rank, {_release('turn', 'quota', period)}) AS time",
+        "IF(is_slot, 0, rank) AS rank",
     )
-    start = (
-        f"struct(array_repeat(0, {len(quotas)}) AS served,"
-        " CAST(array() AS ARRAY<STRUCT<stream: INT, turn: INT>>) AS turns)"
+    return (
+        _serve_by_rank(events, run_up + length + streams)
+        .groupBy("start", "rank")
+        .agg(
+            expr("max(stream) AS stream"),
+            expr("max(turn) AS turn"),
+            expr("max(IF(is_slot, time, NULL)) AS phase"),
+        )
+        .where(f"phase >= start AND phase < least(start + {length}, {slots})")
+        .select("stream", "turn", "phase")
     )
-    turns = (
-        f"aggregate(sequence(0, {period - 1}), {start},"
-        f" (state, phase) -> transform(array(array_min({waiting})), next -> {serve})[0]).turns"
+
+
+def _listed_streams(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``stream``, and each stream's ``quota``, numbered as they are listed."""
+    cases = " ".join(
+        f"WHEN row.source <=> {'NULL' if source is None else literal(source)} THEN {n}"
+        for n, source in enumerate(mixture.weights)
     )
+    weights = ", ".join(f"{weight:d}L" for weight in (*mixture.weights.values(), mixture.others))
     return (
-        spark.sql(f"SELECT array({', '.join(map(str, quotas))}) AS quotas")
-        .selectExpr("quotas", f"posexplode({turns}) AS (phase, served)")
-        .selectExpr("served.stream", "served.turn", "phase")
+        rows.selectExpr("*", f"CASE {cases} WHEN true THEN {len(mixture.weights)} END AS stream"),
+        rows.sparkSession.sql(f"SELECT posexplode(array({weights})) AS (stream, quota)"),
     )
 
 
-def _schedule(docs: DataFrame, mixture: Mixture, block_documents: int, seed: int) -> DataFrame:
-    """Each ``row`` of ``docs``, packed in a struct, with its place in the mix."""
-    if any(weight < 0 for weight in (*mixture.weights.values(), mixture.others)):
-        raise ValueError("weights can't be negative")
-    tests = {
-        f"source <=> {'NULL' if source is None else literal(source)}": weight
-        for source, weight in mixture.weights.items()
-    } | {"true": mixture.others}
-    streams = {test: n for n, test in enumerate(filter(tests.get, tests))}
-    quotas = [tests[test] // math.gcd(*tests.values()) for test in streams] or [1]
-    period, spark = sum(quotas), docs.sparkSession
-    cycle = broadcast_if_few(checkpoint(_cycle(spark, quotas)), period)
+def _joined_streams(rows: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``stream``, and each stream's ``quota``, numbered from the heaviest."""
+    streams = checkpoint(
+        weights.selectExpr("string(source) AS source", "bigint(weight) AS quota")
+        .orderBy(desc("quota"), asc_nulls_last("source"))
+        .selectExpr("*", "monotonically_increasing_id() AS stream")
+    )
+    names = broadcast_if_few(streams.drop("quota"))
+    return (
+        rows.join(names, expr("string(row.source) <=> source"), "left").drop("source"),
+        streams.drop("source"),
+    )
 
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.selectExpr("*", f"get(array({', '.join(map(str, quotas))}), stream) AS quota")
-            .selectExpr("*", "block % quota AS turn")
-            .join(cycle, ["stream", "turn"], "left")
-            .selectExpr("*", f"block DIV quota * {period} + phase AS slot")
-        )
 
+def _schedule(
+    docs: DataFrame, mixture: Mixture | DataFrame, block_documents: int, seed: int
+) -> DataFrame:
+    """Each ``row`` of ``docs``, packed in a struct, with its place in the mix."""
     # A stream is ranked in ranges of the hash, so that a large one is spread over all tasks.
-    bits = (_RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    cases = " ".join(f"WHEN {test} THEN {streams.get(test, 'NULL')}" for test in tests)
-    rows = docs.selectExpr(
-        "struct(*) AS row",
-        f"int(CASE {cases} END) AS stream",
-        f"xxhash64({seed:d}, doc_id) AS draw",
-    ).selectExpr("*", f"shiftright(draw, {64 - bits}) AS range")
-    sizes = checkpoint(rows.where("stream IS NOT NULL").groupBy("stream", "range").count())
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (_RANGES_PER_TASK * tasks).bit_length()
+    rows = docs.selectExpr("struct(*) AS row", f"xxhash64({seed:d}, doc_id) AS draw").selectExpr(
+        "*", f"shiftright(draw, {64 - bits}) AS range"
+    )
+    find_streams = _listed_streams if isinstance(mixture, Mixture) else _joined_streams
+    rows, quotas = find_streams(rows, mixture)
+    weighed = quotas.selectExpr(
+        "any(quota < 0) AS negative",
+        "count(*) AS streams",
+        "greatest(sum(quota), 1) AS period",
+        "coalesce(min(nullif(quota, 0)), 1) AS lightest",
+    ).first()
+    if weighed.negative:
+        raise ValueError("weights can't be negative")
+    quotas, period = quotas.where("quota > 0"), weighed.period
+
+    counts = rows.groupBy("stream", "range").count()
+    sizes, found = checkpoint_with_tally(
+        counts.join(broadcast_if_few(quotas, weighed.streams), "stream"), ranges="count(*)"
+    )
     before = "sum(count) OVER (PARTITION BY stream ORDER BY range) - count AS before"
-    offsets = broadcast_if_few(sizes.selectExpr("stream", "range", before), len(quotas) << bits)
+    offsets = broadcast_if_few(sizes.selectExpr("* EXCEPT (count)", before), found["ranges"])
     rank = "before + row_number() OVER (PARTITION BY stream, range ORDER BY draw, row.doc_id) - 1"
     ranked = rows.join(offsets, ["stream", "range"], "left").selectExpr(
-        "row", "stream", f"{rank} AS rank"
+        "row", "stream", "quota", f"{rank} AS rank"
+    )
+
+    missing = sizes.groupBy("stream", "quota").agg(
+        expr(f"(sum(count) + {block_documents - 1}) DIV {block_documents:d} AS block")
     )
+    needed = missing.selectExpr(f"max({_deadline('block', 'quota', period)})").first()[0]
+    slots = min(needed or 1, period)
+    cycle = checkpoint(_cycle(quotas, weighed.streams, period, weighed.lightest, slots))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.selectExpr("*", "block % quota AS turn")
+            .join(broadcast_if_few(cycle, slots), ["stream", "turn"], "left")
+            .selectExpr("*", f"block DIV quota * {period} + phase AS slot")
+        )
 
-    missing = expr(f"(sum(count) + {block_documents - 1}) DIV {block_documents:d} AS block")
-    end = with_slots(sizes.groupBy("stream").agg(missing)).selectExpr("min(slot)").first()[0]
+    end = with_slots(missing).selectExpr("min(slot)").first()[0]
     return with_slots(ranked.selectExpr("*", f"rank DIV {block_documents} AS block")).selectExpr(
         "row",
         f"quota / {period} AS target_share",
@@ -151,7 +224,10 @@ def _schedule(docs: DataFrame, mixture: Mixture, block_documents: int, seed: int
 
 
 def schedule_sources(
-    docs: DataFrame, mixture: Mixture, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    docs: DataFrame,
+    mixture: Mixture | DataFrame,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """The place in the mix of every row of ``doc_id`` and ``source``.
 
@@ -162,16 +238,19 @@ def schedule_sources(
     keep their slots, but aren't ``in_mix``.
 
     Rows of a source without weight have nulls and aren't in the mix, and a source without any rows
-    leaves its slots empty. Equal deadlines go to the source listed first. Rows with equal or null
-    ids all count, and take neighbouring places in their source. Other columns are ignored, and an
-    empty table gives no rows.
+    leaves its slots empty. Equal deadlines go to the source listed first; with a table of weights,
+    to the heaviest and then by name. Rows with equal or null ids all count, and take neighbouring
+    places in their source. Other columns are ignored, and an empty table gives no rows.
     """
     places = _schedule(docs.select("doc_id", "source"), mixture, block_documents, seed)
     return places.select("row.*", *places.columns[1:])
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    docs: DataFrame,
+    mixture: Mixture | DataFrame,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows that ``schedule_sources`` puts in the mix, with all their columns, in its order."""
     places = _schedule(docs, mixture, block_documents, seed)

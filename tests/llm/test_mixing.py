@@ -77,12 +77,44 @@ def test_an_empty_table(spark):
     assert_rows(mix_sources(empty, tempered_mixture(empty)), [])
 
 
-def test_tempering_holds_back_a_large_source_and_pools_small_ones(spark):
+def test_tempering_holds_back_a_large_source_and_weighs_each_small_one(spark):
     tail = dict.fromkeys(map(str, range(100)), 1)
     mixture = tempered_mixture(sources(spark, {"a": 900, None: 100, **tail}), exponent=0.5)
-    assert mixture == Mixture({"a": 600, None: 200}, others=200)
+    assert_rows(mixture, [("a", 30_000), (None, 10_000), *((source, 1000) for source in tail)])
     mixture = tempered_mixture(sources(spark, {"a": 900, "b": 99, "stray": 1}), exponent=0.5)
-    assert mixture == Mixture({"a": 750}, others=250)
+    assert_rows(mixture, [("a", 30_000), ("b", 9950), ("stray", 1000)])
+
+
+@pytest.mark.parametrize(
+    "small",
+    [[30] * 200, [400, 90, *(45 - n // 10 for n in range(300))]],
+    ids=["equal", "unequal"],
+)
+def test_a_hot_source_and_hundreds_of_small_ones_each_keep_their_share(spark, small):
+    sizes = {None: 3000} | {f"small{n:03}": size for n, size in enumerate(small)}
+    docs = sources(spark, sizes)
+    mixture = tempered_mixture(docs)
+    rows = schedule_sources(docs, mixture).collect()
+    total = sum(size**0.7 for size in sizes.values())
+    shares = {source: size**0.7 / total for source, size in sizes.items()}
+    assert {row.source: row.target_share for row in rows} == pytest.approx(shares, rel=1e-3)
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+
+    # The slot-by-slot scheduler asserts every source's lag after every slot.
+    weights = sizes | dict(mixture.collect())
+    expected = earliest_deadline_first(weights, {s: math.ceil(n / 4) for s, n in sizes.items()})
+    mixed = {(r.slot, r.source, r.block, r.release, r.deadline) for r in rows if r.in_mix}
+    assert mixed == set(expected)
+
+
+def test_a_table_of_weights_whose_cycle_is_far_longer_than_the_mix(spark, no_broadcasts):
+    parts = {"a": 41, "b": 29, "c": 13, "d": 3, "e": 2, "f": 1}
+    weights = {source: part * 10**16 + part**9 for source, part in parts.items()}
+    sizes = {source: 30 * part for source, part in parts.items()}
+    table = frame(spark, "source string, weight bigint", weights.items())
+    places = schedule_sources(sources(spark, {**sizes, "unlisted": 2}), table, block_documents=1)
+    blocks = places.where("in_mix").select("slot", "source", "block", "release", "deadline")
+    assert_rows(blocks, earliest_deadline_first(weights, sizes))
 
 
 def test_the_job_stays_within_a_block_of_every_target(spark, sample):
