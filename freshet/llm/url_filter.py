@@ -9,6 +9,7 @@ become ``*+`` and the better ones ``*-``. The paths that are left are templates,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -33,14 +34,14 @@ class Rule:
 class TreeSettings:
     """How templates are grown and judged.
 
-    ``levels``: the tree's depth. The last level takes the whole rest of a longer path.
+    ``levels``: a limit on the depth, if any. The last level takes the whole rest of a longer path.
     ``fixed_pages``: a segment with fewer pages is taken for a variable, such as a user's name.
     ``z_score``: a branch stays apart if its labels are this many standard errors off its siblings'.
     ``prior_labels``: purity is smoothed with this many labels at the rate of all pages.
     ``reject_purity``: a template is rejected from this smoothed share of unwanted pages.
     """
 
-    levels: int = 6
+    levels: int | None = None
     fixed_pages: int = 5
     z_score: float = 2.58
     prior_labels: float = 4.0
@@ -108,13 +109,37 @@ def _compare_with_peers(branches: DataFrame, settings: TreeSettings) -> DataFram
     )
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _skip_to_fork(shapes: DataFrame) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its template, until that template's shapes part.
+
+    A branch without siblings can't merge, so however long it is, it needs no pass of its own.
+    """
+    node = ["host", "template"]
+    forks = (
+        shapes.selectExpr(*node, "posexplode(rest) AS (ahead, segment)")
+        .groupBy(*node, "ahead")
+        .agg(expr("min(segment) <> max(segment) AS forks"))
+        .where("forks")
+        .groupBy(*node)
+        .agg(expr("min(ahead) AS ahead"))
+    )
+    shared = "coalesce(ahead, size(rest))"
+    return shapes.join(splittable(forks), node, "left").selectExpr(
+        "host",
+        "shape",
+        f"concat_ws('/', template, slice(rest, 1, {shared})) AS template",
+        f"slice(rest, {shared} + 1, size(rest)) AS rest",
+        *_COUNTS,
+    )
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by its next segment, or by the wildcard that this merges into.
 
     A branch of many pages but no labels gives no reason to merge it, and stays.
     """
     branch = ["host", "template", "segment"]
-    steps = shapes.selectExpr("*", f"get(split(shape, '/', {settings.levels}), {level}) AS segment")
+    steps = shapes.selectExpr("*", "rest[0] AS segment")
     candidates = (
         _sums(steps.where("segment IS NOT NULL"), *branch)
         .where(f"labelled > 0 OR pages < {settings.fixed_pages}")
@@ -127,7 +152,23 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     compared = siblings.unionByName(_compare_with_peers(outliers, settings))
     merged = compared.where("has_peers AND NOT differ").select(*branch, "wildcard")
     template = "concat_ws('/', template, coalesce(wildcard, segment)) AS template"
-    return steps.join(merged, branch, "left").selectExpr("host", "shape", template, *_COUNTS)
+    rest = "slice(rest, 2, size(rest)) AS rest"
+    return steps.join(merged, branch, "left").selectExpr("host", "shape", template, rest, *_COUNTS)
+
+
+def _grow_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Go down from fork to fork with the shapes that have segments left, until none has."""
+    finished = []
+    while True:
+        shapes, left = checkpoint_with_tally(
+            _skip_to_fork(shapes), segments="coalesce(max(size(rest)), 0)"
+        )
+        finished.append(shapes.where("size(rest) = 0"))
+        shapes = shapes.where("size(rest) > 0")
+        if left["segments"]:
+            shapes = checkpoint(_descend(shapes, settings))
+        if left["segments"] <= 1:
+            return reduce(DataFrame.unionByName, finished, shapes).drop("rest")
 
 
 def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -137,13 +178,12 @@ def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
         expr("count(unwanted) AS labelled"),
         expr("count_if(unwanted) AS unwanted"),
     )
+    rest = f"split(shape, '/', {settings.levels or -1}) AS rest"
     shapes, corpus = checkpoint_with_tally(
-        counts.selectExpr("*", "'' AS template"),
-        depth=f"max(size(split(shape, '/', {settings.levels})))",
+        counts.selectExpr("*", "'' AS template", rest),
         rate="try_divide(sum(unwanted), sum(labelled))",
     )
-    for level in range(corpus["depth"] or 0):
-        shapes = checkpoint(_descend(shapes, level, settings))
+    shapes = _grow_templates(shapes, settings)
     prior = float(settings.prior_labels)
     templates = _sums(shapes, "host", "template").selectExpr(
         "host",

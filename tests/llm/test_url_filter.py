@@ -95,6 +95,23 @@ def test_what_a_rule_blocks_teaches_the_template(spark):
     assert_rows(judged.where("rule IS NULL").select("path", "verdict"), [("//tag/7", "block")])
 
 
+def test_a_variable_is_told_from_what_follows_it_at_any_depth(spark):
+    stems = {"a.test": "/p/q/r/s/t", "b.test": "/x" * 500}
+    rows = [
+        (f"http://{host}{stem}/{name}/{section}", section == "offers")
+        for host, stem in stems.items()
+        for name in NAMES
+        for section in ("offers", "posts")
+    ]
+    rows += [("http://b.test/x/x", False), ("http://c.test" + "/x" * 20_000, False)]
+    assert_rows(
+        judge_urls(pages(spark, rows)).groupBy("template", "verdict").count(),
+        [(f"{stem}/*/offers", "block", 40) for stem in stems.values()]
+        + [(f"{stem}/*/posts", "allow", 40) for stem in stems.values()]
+        + [("/x/x", "allow", 1), ("/x" * 20_000, "allow", 1)],
+    )
+
+
 def test_odd_rows_all_return(spark):
     deep = "http://a.test" + "/x" * 20_000
     rows = [(1, deep), (1, deep), (None, "http://b.test/*/{n}"), (None, None, True)]
