@@ -1,11 +1,13 @@
 """The Spark session, the shared scratch folder and concurrent Spark actions."""
 
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +61,32 @@ def temporary_setting(spark: SparkSession, name: str, value: str | int | bool) -
             spark.conf.set(name, before)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark frees each action's shuffle files as soon as it has ended."""
+    return temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
+def _scratch_in_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    on_one_machine = re.fullmatch(r"local(\[.*])?", spark.sparkContext.master)
+    if urlsplit(warehouse).scheme == "file" and not on_one_machine:
+        raise ValueError(
+            f"the executors may not share {warehouse}; name a shared folder in spark.checkpoint.dir"
+        )
+    return f"{warehouse}/_scratch"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A session without that setting uses ``_scratch`` in its warehouse, which is shared as well.
+    A session without that setting uses ``_scratch`` in its warehouse. On a cluster, that is an
+    error if the warehouse lies on the driver's own disk.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            scratch = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or scratch)
+            named = spark.conf.get("spark.checkpoint.dir", None)
+            context.setCheckpointDir(named or _scratch_in_warehouse(spark))
     return context.getCheckpointDir()
 
 

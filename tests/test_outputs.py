@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from freshet.functions.expressions import ddl
+from freshet.operators.numbering import number_in_order
 from freshet.operators.sizing import stored_bytes
 from freshet.reporting import Tally
 from freshet.session import checkpoint, run_together, shared_folder, temporary_setting
@@ -172,6 +173,21 @@ def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(master, set
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == folder
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://localhost:7077"])
+def test_a_cluster_refuses_a_warehouse_on_the_drivers_disk_as_scratch(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5000])
+def test_rows_are_numbered_in_order_over_many_tasks(spark, configure, rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = number_in_order(spark.range(rows).selectExpr("id % 3 AS a", "id"), "n", "a", "id")
+    assert_rows(numbered, [(*r, n) for n, r in enumerate(sorted((i % 3, i) for i in range(rows)))])
+
+
 def test_a_tally_survives_a_plan_that_comes_out_empty(spark):
     tally = Tally(spark.range(10), even="count_if(id % 2 = 0)")
     assert tally.rows.where("false").collect() == []
