@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.llm import packing, quality
+from freshet.llm.collocations import count_phrases, score_collocations, top_collocations
 from freshet.llm.fingerprints import fingerprint_documents, to_hex
+from freshet.llm.hard_negatives import mine_hard_negatives
 from freshet.llm.language_model import score_texts, train_language_model
 from freshet.llm.licenses import scan_licenses
+from freshet.llm.line_cleaning import clean_lines, keep_clean
 from freshet.llm.mixing import schedule_sources, tempered_mixture
 from freshet.llm.simhash import group_near_duplicates
 from freshet.llm.tables import in_fold, read_corpus_table
+from freshet.llm.text_statistics import STATISTICS
 from freshet.llm.texts import prefer_small_batches
 from freshet.llm.token_counts import count_section_tokens
 from freshet.llm.url_filter import PATH, Rule, judge_urls
@@ -18,9 +22,13 @@ from freshet.llm.vocabularies import vocabulary_path
 from freshet.operators.sizing import splittable
 
 __all__ = [
+    "apply_quality_rules",
     "classify_quality",
+    "clean_documents",
     "count_paragraph_tokens",
     "filter_page_urls",
+    "find_collocations",
+    "find_hard_negatives",
     "find_licenses",
     "find_near_duplicates",
     "find_nearest_vectors",
@@ -42,8 +50,11 @@ QUALITY_TEST_FOLD = 0
 LANGUAGE_TEST_FOLD = 1
 
 EMBEDDING_SCALE = 1024
+MINING_SCALE = 256
 QUERY_ID_STEP = 100
 
+COLLOCATIONS_PER_LANGUAGE = 2000
+
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
@@ -118,7 +129,8 @@ def find_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def find_nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the ten best inner products among all embeddings for those with every hundredth id."""
-    vectors = quantise(read_corpus_table(spark, input_dir, "embeddings"), EMBEDDING_SCALE)
+    embeddings = read_corpus_table(spark, input_dir, "embeddings", "vec_id", "embedding")
+    vectors = quantise(embeddings, EMBEDDING_SCALE)
     return search_index(build_index(vectors), vectors.where(f"vec_id % {QUERY_ID_STEP} = 0"))
 
 
@@ -162,3 +174,49 @@ def schedule_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its place in a mix whose weights hold back the largest sources."""
     docs = read_corpus_table(spark, input_dir, "documents", "doc_id", "source")
     return schedule_sources(docs, tempered_mixture(docs))
+
+
+def apply_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean every document line by line, and report what was removed and whether it is kept."""
+    verdict = ("doc_id", *STATISTICS, "base_failed", "kept")
+    return clean_lines(_texts(spark, input_dir)).selectExpr(
+        *verdict,
+        f"* EXCEPT ({', '.join(verdict)}, cleaned_text)",
+        "crc32(cleaned_text) AS cleaned_crc32",
+    )
+
+
+def clean_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the documents that pass the quality rules, without their menus, notices and noise."""
+    prefer_small_batches(spark)
+    return keep_clean(read_corpus_table(spark, input_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each language's 2000 strongest phrases of two to five words that occur 100 times.
+
+    ``a``, ``l`` and ``r`` count the phrase and the parts of its weakest cut, among ``n`` words.
+    """
+    prefer_small_batches(spark)
+    phrases = count_phrases(read_corpus_table(spark, input_dir, "documents", "lang", "text"))
+    return top_collocations(score_collocations(phrases), COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
+def mine_embedding_triplets(embeddings: DataFrame) -> DataFrame:
+    """Find positives and hard negatives among labelled embeddings, for every hundredth id."""
+    vectors = quantise(embeddings, MINING_SCALE, "label")
+    return mine_hard_negatives(vectors, vectors.where(f"vec_id % {QUERY_ID_STEP} = 0"))
+
+
+def find_hard_negatives(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every hundredth embedding its five best positives, and each of those five negatives."""
+    return mine_embedding_triplets(read_corpus_table(spark, input_dir, "embeddings"))

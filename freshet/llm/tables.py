@@ -12,7 +12,7 @@ CORPUS_TABLES = {
     },
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
 }
 
 FOLDS = 5

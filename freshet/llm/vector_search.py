@@ -42,14 +42,15 @@ class PivotIndex:
     pivots: np.ndarray
 
 
-def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
+def quantise(embeddings: DataFrame, scale: int, *carried: str) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Embeddings that are null or hold a null, NaN or infinity are left out.
+    Embeddings that are null or hold a null, NaN or infinity are left out. Further columns are kept
+    if they are named as ``carried``.
     """
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('Infinity'), false))"
     return embeddings.where(finite).selectExpr(
-        "vec_id", f"transform(embedding, x -> floor({scale:d} * double(x))) AS vector"
+        "vec_id", *carried, f"transform(embedding, x -> floor({scale:d} * double(x))) AS vector"
     )
 
 
