@@ -36,9 +36,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, until the first of them runs out.
+    """Hold each source to its tempered share of the documents, and interleave what remains.
 
-    A null source is a source like any other. Repeated rows and null ids each take a place.
+    A source with less than its share stays whole and costs the others nothing but that share. A
+    null source is a source like any other. Repeated rows and null ids each take a place.
     """
     return mix_sources(docs, tempered_mixture(docs))
 

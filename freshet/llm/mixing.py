@@ -1,13 +1,13 @@
 """Interleaving sources in the proportions of target weights, in Spark's own functions.
 
+A mix has a budget of documents. Each source gives its weight's part of that, or all it has if that
+is less, so a source that falls short takes nothing away from the others. These quotas are the
+sources' shares from the first slot to the last.
+
 Each source is cut into blocks, and a slot of the mix takes one block. Under Pfair (Baruah and
 others, 1996), block ``k`` of a source with share ``w`` is released at slot ``floor(k / w)`` and due
 before ``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest deadline. After
 any number of slots, every source is then less than one block off its share.
-
-With whole-numbered weights the order repeats after as many slots as they add up to. So at most one
-cycle is worked out, in stretches that don't depend on each other, and every block finds its slot by
-a join to that.
 """
 
 from collections.abc import Mapping
@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import asc_nulls_last, desc, expr
 
 from freshet.functions.expressions import literal
-from freshet.operators.sizing import broadcast_if_few
+from freshet.llm.deadlines import WINDOW_BLOCKS, earliest_deadline_first
+from freshet.operators.keys import require_unique
+from freshet.operators.sizing import broadcast_if_few, measured_lookup
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
 BLOCK_DOCUMENTS = 4
 _RANGES_PER_TASK = 4
+_PLACES_PER_TASK = 2**15
 
 # Rounding weights of this much or more moves no share by over a thousandth of itself.
 _LIGHTEST_WEIGHT = 1000
 
-# A stretch is this many times as long as the run-up that is worked out before it.
-_RUN_UPS_PER_STRETCH = 4
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -46,7 +46,8 @@ class Mixture:
 def tempered_mixture(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
     """Every ``source`` with a ``weight`` that follows its number of rows raised to ``exponent``.
 
-    An exponent below one holds back the largest sources.
+    An exponent below one holds back the largest sources. A null source is a source like any other,
+    and repeated rows count again. Other columns are ignored, and an empty table gives no rows.
     """
     sizes, found = checkpoint_with_tally(
         docs.groupBy(expr("string(source) AS source")).agg(
@@ -58,168 +59,81 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
     return sizes.selectExpr("source", f"{weight} AS weight")
 
 
-def _release(block: str, quota: str, period: int) -> str:
-    return f"({block} * {period}BD) DIV {quota}"
-
-
-def _deadline(block: str, quota: str, period: int) -> str:
-    return f"(({block} + 1) * {period}BD + {quota} - 1) DIV {quota}"
-
-
-def _released_before(slot: str, quota: str, period: int) -> str:
-    return f"(CAST({slot} AS DECIMAL(19)) * {quota} + {period - 1}) DIV {period}"
-
-
-def _serve_by_rank(events: DataFrame, ranks: int) -> DataFrame:
-    """Give each event that ``is_slot`` the lowest ``rank`` of the blocks waiting at its time.
-
-    A slot's rank starts at 0 and is found bit by bit. Of the blocks that share the bits so far, the
-    more urgent half takes each of their slots unless none of it is waiting. That is so just when
-    the count of its releases less that of the slots falls to a new low.
-    """
-    for bit in reversed(range(ranks.bit_length())):
-        up_to = (
-            f"PARTITION BY start, shiftright(rank, {bit + 1}) ORDER BY time, is_slot"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        )
-        balance = f"sum(IF(is_slot, -1, 1 - getbit(rank, {bit}))) OVER ({up_to} CURRENT ROW)"
-        unused = f"balance < least(0, min(balance) OVER ({up_to} 1 PRECEDING))"
-        events = events.selectExpr("*", f"{balance} AS balance").selectExpr(
-            "* EXCEPT (rank, balance)", f"rank + IF({unused}, {1 << bit}L, 0) AS rank"
-        )
-    return events
-
-
-def _cycle(quotas: DataFrame, streams: int, period: int, lightest: int, slots: int) -> DataFrame:
-    """The ``stream`` and its ``turn`` at each ``phase`` of a cycle's first ``slots``.
-
-    Equal deadlines go to the lowest stream. A stretch needs only a run-up as long as the gap
-    between the ``lightest`` stream's turns. Blocks released before that are due by the stretch's
-    ``start``, so it matters only how many slots they take, not which.
-    """
-    run_up = min(-(-period // lightest), slots)
-    length = min(_RUN_UPS_PER_STRETCH * run_up, slots)
-    first = _released_before(f"greatest(start - {run_up}, 0)", "quota", period)
-    beyond = _released_before(f"start + {length}", "quota", period)
-    urgency = f"{_deadline('turn', 'quota', period)}, stream"
-    blocks = (
-        quotas.sparkSession.range(0, slots, length)
-        .toDF("start")
-        .crossJoin(broadcast_if_few(quotas, streams))
-        .selectExpr("*", f"{first} AS first")
-        .selectExpr("*", f"explode(sequence(first, {beyond} - 1)) AS turn")
-        .selectExpr(
-            "*",
-            "sum(IF(turn = first, first, 0)) OVER (PARTITION BY start) AS taken",
-            f"row_number() OVER (PARTITION BY start ORDER BY {urgency}) - 1L AS rank",
-        )
-    )
-    # Each block stands for two events: its own release, and one of the slots after those taken.
-    events = blocks.selectExpr("*", "explode(array(false, true)) AS is_slot").selectExpr(
-        "start",
-        "is_slot",
-        "IF(is_slot, NULL, stream) AS stream",
-        "IF(is_slot, NULL, turn) AS turn",
-        f"IF(is_slot, taken + rank, {_release('turn', 'quota', period)}) AS time",
-        "IF(is_slot, 0, rank) AS rank",
-    )
-    return (
-        _serve_by_rank(events, run_up + length + streams)
-        .groupBy("start", "rank")
-        .agg(
-            expr("max(stream) AS stream"),
-            expr("max(turn) AS turn"),
-            expr("max(IF(is_slot, time, NULL)) AS phase"),
-        )
-        .where(f"phase >= start AND phase < least(start + {length}, {slots})")
-        .select("stream", "turn", "phase")
-    )
-
-
-def _listed_streams(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with their ``stream``, and each stream's ``quota``, numbered as they are listed."""
+def _listed_streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """``rows`` with their ``stream``, numbered as the sources are listed, and its ``weight``."""
     cases = " ".join(
-        f"WHEN row.source <=> {'NULL' if source is None else literal(source)} THEN {n}"
+        f"WHEN source <=> {'NULL' if source is None else literal(source)} THEN {n}"
         for n, source in enumerate(mixture.weights)
     )
-    weights = ", ".join(f"{weight:d}L" for weight in (*mixture.weights.values(), mixture.others))
-    return (
-        rows.selectExpr("*", f"CASE {cases} WHEN true THEN {len(mixture.weights)} END AS stream"),
-        rows.sparkSession.sql(f"SELECT posexplode(array({weights})) AS (stream, quota)"),
+    weights = (*mixture.weights.values(), mixture.others)
+    if min(weights) < 0:
+        raise ValueError("weights can't be negative")
+    return rows.selectExpr(
+        "*",
+        f"CASE {cases} WHEN true THEN {len(mixture.weights)} END AS stream",
+        f"array({', '.join(f'{weight:d}L' for weight in weights)})[stream] AS weight",
     )
 
 
-def _joined_streams(rows: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with their ``stream``, and each stream's ``quota``, numbered from the heaviest."""
-    streams = checkpoint(
-        weights.selectExpr("string(source) AS source", "bigint(weight) AS quota")
-        .orderBy(desc("quota"), asc_nulls_last("source"))
-        .selectExpr("*", "monotonically_increasing_id() AS stream")
-    )
-    names = broadcast_if_few(streams.drop("quota"))
-    return (
-        rows.join(names, expr("string(row.source) <=> source"), "left").drop("source"),
-        streams.drop("source"),
+def _joined_streams(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """``rows`` with their ``stream``, numbered from the heaviest, and its ``weight``."""
+    streams, found = measured_lookup(
+        weights.selectExpr("string(source) AS name", "bigint(weight) AS weight")
+        .orderBy(desc("weight"), asc_nulls_last("name"))
+        .selectExpr("*", "monotonically_increasing_id() AS stream"),
+        negative="count_if(weight < 0)",
     )
+    if found["negative"]:
+        raise ValueError("weights can't be negative")
+    require_unique(weights, ["source"], "the weights")
+    return rows.join(streams, expr("string(source) <=> name"), "left").drop("name")
 
 
-def _schedule(
-    docs: DataFrame, mixture: Mixture | DataFrame, block_documents: int, seed: int
-) -> DataFrame:
-    """Each ``row`` of ``docs``, packed in a struct, with its place in the mix."""
-    # A stream is ranked in ranges of the hash, so that a large one is spread over all tasks.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (_RANGES_PER_TASK * tasks).bit_length()
-    rows = docs.selectExpr("struct(*) AS row", f"xxhash64({seed:d}, doc_id) AS draw").selectExpr(
-        "*", f"shiftright(draw, {64 - bits}) AS range"
-    )
-    find_streams = _listed_streams if isinstance(mixture, Mixture) else _joined_streams
-    rows, quotas = find_streams(rows, mixture)
-    weighed = quotas.selectExpr(
-        "any(quota < 0) AS negative",
-        "count(*) AS streams",
-        "greatest(sum(quota), 1) AS period",
-        "coalesce(min(nullif(quota, 0)), 1) AS lightest",
-    ).first()
-    if weighed.negative:
-        raise ValueError("weights can't be negative")
-    quotas, period = quotas.where("quota > 0"), weighed.period
+def _quotas(rows: DataFrame, block_documents: int, budget: int | None) -> tuple[DataFrame, dict]:
+    """For each ``range`` of a ``stream``: its ``count`` of rows, those ``before``, and the quota.
 
-    counts = rows.groupBy("stream", "range").count()
-    sizes, found = checkpoint_with_tally(
-        counts.join(broadcast_if_few(quotas, weighed.streams), "stream"), ranges="count(*)"
+    A stream's ``quota`` is in blocks. Also returns the numbers of ``ranges`` and ``slots``.
+    """
+    counts, found = checkpoint_with_tally(
+        rows.where("weight > 0")
+        .groupBy("stream", "weight", "range")
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY stream ORDER BY range) - count AS before",
+            "sum(count) OVER (PARTITION BY stream) AS held",
+        ),
+        rows="coalesce(sum(count), 0)",
+        weight="coalesce(sum(IF(before = 0, weight, 0)), 1)",
     )
-    before = "sum(count) OVER (PARTITION BY stream ORDER BY range) - count AS before"
-    offsets = broadcast_if_few(sizes.selectExpr("* EXCEPT (count)", before), found["ranges"])
-    rank = "before + row_number() OVER (PARTITION BY stream, range ORDER BY draw, row.doc_id) - 1"
-    ranked = rows.join(offsets, ["stream", "range"], "left").selectExpr(
-        "row", "stream", "quota", f"{rank} AS rank"
+    budget, total = found["rows"] if budget is None else budget, found["weight"]
+    wanted = f"({budget:d}BD * weight + {total - 1}) DIV {total}"
+    return checkpoint_with_tally(
+        counts.selectExpr(
+            "* EXCEPT (weight, held)",
+            f"weight / {total} AS weight_share",
+            f"(least(held, {wanted}) + {block_documents - 1}) DIV {block_documents:d} AS quota",
+        ),
+        ranges="count(*)",
+        slots="coalesce(sum(IF(before = 0, quota, 0)), 0)",
     )
 
-    missing = sizes.groupBy("stream", "quota").agg(
-        expr(f"(sum(count) + {block_documents - 1}) DIV {block_documents:d} AS block")
+
+def _blocks(quotas: DataFrame, block_documents: int, slots: int) -> DataFrame:
+    """Every ``block`` of each ``stream`` with its Pfair window, from the range it starts in."""
+    first, beyond = (
+        f"least(({rank} + {block_documents - 1}) DIV {block_documents}, quota)"
+        for rank in ("before", "before + count")
     )
-    needed = missing.selectExpr(f"max({_deadline('block', 'quota', period)})").first()[0]
-    slots = min(needed or 1, period)
-    cycle = checkpoint(_cycle(quotas, weighed.streams, period, weighed.lightest, slots))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.selectExpr("*", "block % quota AS turn")
-            .join(broadcast_if_few(cycle, slots), ["stream", "turn"], "left")
-            .selectExpr("*", f"block DIV quota * {period} + phase AS slot")
+    return (
+        quotas.where(f"{first} < {beyond}")
+        .selectExpr("stream", "quota", f"explode(sequence({first}, {beyond} - 1)) AS block")
+        .selectExpr(
+            "stream",
+            "block",
+            f"(block * {slots}BD) DIV quota AS release",
+            f"((block + 1) * {slots}BD + quota - 1) DIV quota AS deadline",
         )
-
-    end = with_slots(missing).selectExpr("min(slot)").first()[0]
-    return with_slots(ranked.selectExpr("*", f"rank DIV {block_documents} AS block")).selectExpr(
-        "row",
-        f"quota / {period} AS target_share",
-        "block",
-        f"{_release('block', 'quota', period)} AS release",
-        f"{_deadline('block', 'quota', period)} AS deadline",
-        "slot",
-        f"slot * {block_documents} + rank % {block_documents} AS position",
-        f"coalesce(slot < {end or 0}, false) AS in_mix",
     )
 
 
@@ -228,22 +142,58 @@ def schedule_sources(
     mixture: Mixture | DataFrame,
     block_documents: int = BLOCK_DOCUMENTS,
     seed: int = 0,
+    budget: int | None = None,
 ) -> DataFrame:
     """The place in the mix of every row of ``doc_id`` and ``source``.
 
     A source's rows are shuffled by a hash of their id and ``seed``, and cut into blocks of
-    ``block_documents``; the last may be short. Returns ``doc_id``, ``source``, its
-    ``target_share``, the row's ``block`` with its ``release``, ``deadline`` and ``slot``, and the
-    row's own ``position``. The mix ends at the first slot whose source has run out. Rows after that
-    keep their slots, but aren't ``in_mix``.
-
-    Rows of a source without weight have nulls and aren't in the mix, and a source without any rows
-    leaves its slots empty. Equal deadlines go to the source listed first; with a table of weights,
-    to the heaviest and then by name. Rows with equal or null ids all count, and take neighbouring
-    places in their source. Other columns are ignored, and an empty table gives no rows.
+    ``block_documents``; the last may be short. It gives the blocks that cover its ``weight_share``
+    of the ``budget``, or all it has. The budget is by default the number of rows with a weight. A
+    source's ``target_share`` is its part of all blocks given. That is its weight's share, to within
+    rounding, if the budget is one that every source can meet.
+
+    Returns ``doc_id``, ``source`` and those shares; the row's ``block`` with its ``release``,
+    ``deadline`` and ``slot``; the row's own ``position``; and whether it is ``in_mix``. Rows beyond
+    a source's quota have no slot, and those of a source without weight have only nulls.
+
+    A source without any rows is left out of the weights, and one listed twice is an error. Equal
+    deadlines go to the source listed first; with a table of weights, to the heaviest and then by
+    name. Rows with equal or null ids all count, and take neighbouring places in their source. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    places = _schedule(docs.select("doc_id", "source"), mixture, block_documents, seed)
-    return places.select("row.*", *places.columns[1:])
+    if budget is not None and budget < 0:
+        raise ValueError("the budget can't be negative")
+    # A stream is ranked in ranges of the hash, so that a large one is spread over all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (_RANGES_PER_TASK * tasks).bit_length()
+    drawn = docs.selectExpr("doc_id", "source", f"xxhash64({seed:d}, doc_id) AS draw")
+    find_streams = _listed_streams if isinstance(mixture, Mixture) else _joined_streams
+    rows = find_streams(drawn.selectExpr("*", f"shiftright(draw, {64 - bits}) AS range"), mixture)
+
+    quotas, found = _quotas(rows, block_documents, budget)
+    slots = found["slots"]
+    shared_out = quotas.repartition(min(slots // WINDOW_BLOCKS + 1, tasks), "stream", "range")
+    served = earliest_deadline_first(_blocks(shared_out, block_documents, slots), slots, "stream")
+
+    in_range = "row_number() OVER (PARTITION BY stream, range ORDER BY draw, doc_id, source)"
+    return (
+        rows.join(broadcast_if_few(quotas, found["ranges"]), ["stream", "range"], "left")
+        .selectExpr("*", f"before + {in_range} - 1 AS rank")
+        .selectExpr("*", f"rank DIV {block_documents} AS block")
+        .join(broadcast_if_few(checkpoint(served), slots), ["stream", "block"], "left")
+        .selectExpr(
+            "doc_id",
+            "source",
+            "weight_share",
+            f"try_divide(quota, {slots}) AS target_share",
+            "block",
+            "release",
+            "deadline",
+            "slot",
+            f"slot * {block_documents} + rank % {block_documents} AS position",
+            "slot IS NOT NULL AS in_mix",
+        )
+    )
 
 
 def mix_sources(
@@ -251,7 +201,32 @@ def mix_sources(
     mixture: Mixture | DataFrame,
     block_documents: int = BLOCK_DOCUMENTS,
     seed: int = 0,
+    budget: int | None = None,
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` puts in the mix, with all their columns, in its order."""
-    places = _schedule(docs, mixture, block_documents, seed)
-    return places.where("in_mix").orderBy("position").select("row.*")
+    """The rows that ``schedule_sources`` puts in the mix, with all their columns, in its order.
+
+    The places are worked out from ids and sources alone, and each row then goes straight to the
+    task that holds its position. Texts are never looked at, so null, empty and long ones are moved
+    like any other, as are further columns of any name. Rows that agree in id and source share out
+    their places in the order of a hash. An empty table gives no rows.
+    """
+    identity = "struct(doc_id, source) AS identity"
+    numbered = "row_number() OVER (PARTITION BY identity ORDER BY {}) AS copy".format
+    places, found = measured_lookup(
+        schedule_sources(docs, mixture, block_documents, seed, budget)
+        .selectExpr(identity, "position")
+        .selectExpr("*", numbered("position NULLS LAST"))
+        .where("position IS NOT NULL OR copy = 2"),
+        repeats="count_if(copy = 2)",
+        end="coalesce(max(position), 0) + 1",
+    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, found["end"] // _PLACES_PER_TASK + 1)
+    return (
+        docs.selectExpr(identity, "struct(*) AS row")
+        .selectExpr("*", numbered("xxhash64(string(row))") if found["repeats"] else "1 AS copy")
+        .join(places.where("position IS NOT NULL"), ["identity", "copy"])
+        .repartitionById(tasks, expr(f"int(position * {tasks}BD DIV {found['end']})"))
+        .sortWithinPartitions("position")
+        .select("row.*")
+    )

@@ -1,13 +1,15 @@
 """Pfair mixing, against a scheduler that goes slot by slot."""
 
+import heapq
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql.functions import lit
 
-from freshet.llm import jobs
+from freshet.llm import deadlines, jobs
 from freshet.llm.mixing import Mixture, mix_sources, schedule_sources, tempered_mixture
 from tests.llm.corpus import assert_runs_no_python
 from tests.support import assert_rows, final_plan, frame
@@ -19,19 +21,35 @@ def sources(spark, sizes):
     return frame(spark, DOCS, enumerate(Counter(sizes).elements()))
 
 
-def earliest_deadline_first(weights, blocks):
-    """The source, block, release and deadline of each slot, until a source has no block left."""
-    share = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    served = Counter()
-    while True:
-        slot = served.total()
-        window = {s: (served[s] // w, math.ceil((served[s] + 1) / w)) for s, w in share.items()}
-        source = min((s for s in share if window[s][0] <= slot), key=lambda s: window[s][1])
-        if served[source] == blocks[source]:
-            return
-        yield slot, source, served[source], *window[source]
-        served[source] += 1
-        assert all(abs(served[s] - w * (slot + 1)) < 1 for s, w in share.items())
+def plain_quotas(weights, sizes, block_documents, budget=None):
+    """The blocks that each source gives."""
+    each = Fraction(budget or sum(sizes[source] for source in weights), sum(weights.values()))
+    given = {source: min(sizes[source], math.ceil(each * w)) for source, w in weights.items()}
+    return {source: math.ceil(rows / block_documents) for source, rows in given.items()}
+
+
+def slot_by_slot(quotas):
+    """The source, block, release and deadline of each slot.
+
+    A source is furthest behind just before it is served, and furthest ahead just after.
+    """
+    slots, names = sum(quotas.values()), list(quotas)
+    releases, waiting = [[] for _ in range(slots)], []
+    for n, quota in enumerate(quotas.values()):
+        for block in range(quota):
+            release = block * slots // quota
+            releases[release].append((-(-(block + 1) * slots // quota), n, block, release))
+    for slot, released in enumerate(releases):
+        for job in released:
+            heapq.heappush(waiting, job)
+        deadline, n, block, release = heapq.heappop(waiting)
+        share = Fraction(quotas[names[n]], slots)
+        assert share * slot - block < 1 and block + 1 - share * (slot + 1) < 1
+        yield slot, names[n], block, release, deadline
+
+
+def served_blocks(places):
+    return places.where("in_mix")["slot", "source", "block", "release", "deadline"].distinct()
 
 
 @pytest.mark.parametrize(
@@ -41,35 +59,71 @@ def earliest_deadline_first(weights, blocks):
 )
 def test_slots_equal_those_of_earliest_deadline_first(spark, weights):
     sizes = {source: 13 * weight + 7 for source, weight in weights.items()}
-    places = schedule_sources(sources(spark, sizes), Mixture(weights), block_documents=3)
-    expected = earliest_deadline_first(weights, {s: math.ceil(n / 3) for s, n in sizes.items()})
-    blocks = places.where("in_mix").select("slot", "source", "block", "release", "deadline")
-    assert_rows(blocks.distinct(), expected)
-    assert len({row.position for row in places.collect()}) == sum(sizes.values())
+    budget = 12 * sum(weights.values())
+    places = schedule_sources(sources(spark, sizes), Mixture(weights), 3, budget=budget)
+    assert_rows(served_blocks(places), slot_by_slot({s: 4 * w for s, w in weights.items()}))
+    assert_rows(places.where("in_mix").select("position"), zip(range(budget)))
+    assert places.where("target_share = weight_share").count() == sum(sizes.values())
     assert_runs_no_python(final_plan(places))
 
 
 def test_the_mix_comes_in_order_whatever_the_partitioning(spark, configure, no_broadcasts):
     docs, mixture = sources(spark, {"a": 300, "b": 40, "c": 30}), Mixture({"a": 2}, others=1)
-    places = schedule_sources(docs, mixture, 2).where("in_mix").orderBy("position").collect()
-    assert Counter(row.source for row in places) == {"a": 144, "b": 40, "c": 30}
+    schedule = schedule_sources(docs, mixture, 2, budget=210)
+    places = schedule.where("in_mix").orderBy("position").collect()
+    assert Counter(row.source for row in places) == {"a": 140, "b": 40, "c": 30}
     configure("spark.sql.shuffle.partitions", "3")
-    extras = dict.fromkeys(["row", "stream", "position", "in_mix"], lit(0))
-    mixed = mix_sources(docs.repartition(5).withColumns(extras), mixture, 2)
-    assert mixed.collect() == [(row.doc_id, row.source, 0, 0, 0, 0) for row in places]
+    extras = dict.fromkeys(["row", "stream", "position", "in_mix", "identity", "copy"], lit(0))
+    mixed = mix_sources(docs.repartition(5).withColumns(extras), mixture, 2, budget=210)
+    assert mixed.collect() == [(row.doc_id, row.source, *[0] * 6) for row in places]
 
 
 def test_repeated_and_null_ids_and_sources_without_weight(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, "muted"), (3, "unlisted"), (4, None)]
-    places = schedule_sources(frame(spark, DOCS, rows), Mixture({"a": 1, "muted": 0}), 1)
+    docs = frame(spark, DOCS, rows)
+    places = schedule_sources(docs, Mixture({"a": 1, "muted": 0, "absent": 9}), 1)
     assert_rows(
         places.select("source", "slot", "in_mix"),
         [("a", n, True) for n in range(3)] + [(source, None, False) for _, source in rows[3:]],
     )
-    gaps = schedule_sources(frame(spark, DOCS, rows[:3]), Mixture({"a": 1, "absent": 1}), 1)
-    assert_rows(gaps.where("in_mix").select("slot"), [(0,), (2,), (4,)])
+    copies = frame(spark, DOCS, rows[:2])
+    assert_rows(mix_sources(copies, Mixture({"a": 1}), 1, budget=1), rows[:1])
     with pytest.raises(ValueError, match="negative"):
-        schedule_sources(frame(spark, DOCS, rows), Mixture({"a": -1}))
+        schedule_sources(docs, Mixture({"a": -1}))
+    with pytest.raises(ValueError, match="more than one row"):
+        schedule_sources(docs, frame(spark, "source string, weight int", [("a", 1), ("a", 2)]))
+
+
+def test_a_stray_row_costs_each_source_at_most_a_block(spark):
+    docs = spark.range(100_001).selectExpr("id AS doc_id", "string(nullif(id, 0) % 20) AS source")
+    mixed = mix_sources(docs, tempered_mixture(docs))
+    assert final_plan(mixed).count("+- Exchange") == 1
+    sizes = dict(mixed.groupBy("source").count().collect())
+    assert sizes.pop(None) == 1 and len(sizes) == 20 and min(sizes.values()) >= 5000 - 4
+
+
+@pytest.mark.parametrize(
+    "small",
+    [[*[150] * 19, 1], [random.Random(n).choice([1, 1, 2, 7]) for n in range(900)]],
+    ids=["a stray row", "far more sources than a window holds"],
+)
+def test_windows_stay_small_however_long_a_block_may_wait(spark, monkeypatch, small):
+    largest, with_balances = [], deadlines._with_balances
+
+    def note_window_sizes(*arguments):
+        balanced = with_balances(*arguments)
+        largest.append(balanced.groupBy("stretch", "prefix").count().groupBy().max("count").first())
+        return balanced
+
+    monkeypatch.setattr(deadlines, "WINDOW_BLOCKS", 64)
+    monkeypatch.setattr(deadlines, "_with_balances", note_window_sizes)
+    sizes = {"large": 1200} | {f"small{n:03}": size for n, size in enumerate(small)}
+    docs = sources(spark, sizes)
+    mixture = tempered_mixture(docs)
+    weights = dict(sorted(mixture.collect(), key=lambda row: (-row.weight, row.source)))
+    places = schedule_sources(docs, mixture, block_documents=1)
+    assert_rows(served_blocks(places), slot_by_slot(plain_quotas(weights, sizes, 1)))
+    assert len(largest) == 4 and max(largest) == (2 * 64,)
 
 
 def test_an_empty_table(spark):
@@ -97,24 +151,23 @@ def test_a_hot_source_and_hundreds_of_small_ones_each_keep_their_share(spark, sm
     rows = schedule_sources(docs, mixture).collect()
     total = sum(size**0.7 for size in sizes.values())
     shares = {source: size**0.7 / total for source, size in sizes.items()}
-    assert {row.source: row.target_share for row in rows} == pytest.approx(shares, rel=1e-3)
-    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    assert {row.source: row.weight_share for row in rows} == pytest.approx(shares, rel=1e-3)
+    assert len(rows) == sum(sizes.values())
+    assert len({row.position for row in rows if row.in_mix}) == sum(row.in_mix for row in rows)
 
-    # The slot-by-slot scheduler asserts every source's lag after every slot.
-    weights = sizes | dict(mixture.collect())
-    expected = earliest_deadline_first(weights, {s: math.ceil(n / 4) for s, n in sizes.items()})
+    # The slot-by-slot scheduler asserts every source's lag.
+    expected = slot_by_slot(plain_quotas(sizes | dict(mixture.collect()), sizes, 4))
     mixed = {(r.slot, r.source, r.block, r.release, r.deadline) for r in rows if r.in_mix}
     assert mixed == set(expected)
 
 
-def test_a_table_of_weights_whose_cycle_is_far_longer_than_the_mix(spark, no_broadcasts):
+def test_a_table_of_huge_weights(spark, no_broadcasts):
     parts = {"a": 41, "b": 29, "c": 13, "d": 3, "e": 2, "f": 1}
     weights = {source: part * 10**16 + part**9 for source, part in parts.items()}
     sizes = {source: 30 * part for source, part in parts.items()}
     table = frame(spark, "source string, weight bigint", weights.items())
     places = schedule_sources(sources(spark, {**sizes, "unlisted": 2}), table, block_documents=1)
-    blocks = places.where("in_mix").select("slot", "source", "block", "release", "deadline")
-    assert_rows(blocks, earliest_deadline_first(weights, sizes))
+    assert_rows(served_blocks(places), slot_by_slot(plain_quotas(weights, sizes, 1)))
 
 
 def test_the_job_stays_within_a_block_of_every_target(spark, sample):

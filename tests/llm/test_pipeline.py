@@ -5,9 +5,10 @@ import random
 import pytest
 
 import corpus_pipeline
-from freshet.llm.jobs import PACKING_VOCABULARY
+from freshet.llm.jobs import PACKING_VOCABULARY, fit_quality_model
 from freshet.llm.mixing import schedule_sources, tempered_mixture
-from tests.llm.corpus import ODD_ROWS, prose
+from freshet.llm.quality import KEEP_FROM_SCORE, score_quality
+from tests.llm.corpus import ODD_ROWS, plain_simhash, prose
 from tests.llm.test_packing import plain_pieces
 from tests.support import assert_rows, frame
 
@@ -38,8 +39,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder, output):
     assert_rows(good.select("doc_id"), zip([*range(200), *range(250, 280)]))
     assert_rows(unique.select("doc_id"), zip(range(200)))
     sizes = dict(mixed.groupBy("source").count().collect())
-    # The mix ends where a fourteenth block of four books would be due.
-    assert sizes == {"books": 50, "web": pytest.approx(14 * 4 * 3**0.7, abs=4)}
+    # The web's tempered share of 200 documents is 136.7, which takes 35 blocks of four.
+    assert sizes == {"books": 50, "web": 140}
     places = schedule_sources(unique, tempered_mixture(unique)).where("in_mix")
     in_order = places.join(unique, "doc_id").orderBy("position").select("doc_id", "text").collect()
     assert_rows(pieces.drop("ids_crc32"), plain_pieces(in_order, PACKING_VOCABULARY, 4096))
@@ -53,6 +54,13 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, folder, name, sta
     result = stage(spark, docs, folder)
     if name == "packing":
         assert result.where("start = 0").count() == len(rows)
-    else:
-        assert result.dtypes == docs.dtypes
-        assert set(result.collect()) <= set(docs.collect())
+        return
+    assert result.dtypes == docs.dtypes
+    if name == "quality":
+        plain = frame(spark, "doc_id bigint, text string", enumerate(text for _, text in rows))
+        scores = score_quality(plain, fit_quality_model(spark, folder)).collect()
+        rows = [rows[scored.doc_id] for scored in scores if scored.score >= KEEP_FROM_SCORE]
+    elif name == "near_dedup":
+        smallest_last = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0), reverse=True)
+        rows = {plain_simhash(text): (doc_id, text) for doc_id, text in smallest_last}.values()
+    assert_rows(result, [(*row, *[None] * 8) for row in rows])
