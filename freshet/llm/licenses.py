@@ -1,13 +1,14 @@
 """Finding licence wording in texts.
 
 The word trigrams of each template are winnowed (Schleimer, Wilkerson and Aiken, 2003) into an
-inverted index. Every trigram of a text is looked up in it. Hits that agree on where a template
-would begin make a candidate, and a local alignment in a band around them gives the match. Words
-are runs of letters and digits; ASCII case, punctuation and line breaks don't matter.
+inverted index. One changed word can spoil all trigrams of a short notice, so the index also has
+single key words, one of which every match must hold. Every trigram and word of a text is looked up.
+A hit tells where its template would begin, and a local alignment in a band around it gives the
+match. Words are runs of letters and digits; ASCII case, punctuation and line breaks don't matter.
 """
 
 import math
-from bisect import bisect_left
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,16 @@ from freshet.llm.texts import text_function, utf8_bytes
 
 GRAM_WORDS = 3
 _MATCH, _EDIT = 2, -1
+
+# Templates of fewer words are winnowed gently, and have key words even if they require none.
+_LONG_TEMPLATE = 30
+
+# A band reaches at least this many words to either side, for notices that are padded out.
+_MIN_REACH = 16
+
+# What carries a licence's identifier on, and so makes it that of another: MIT-0, GPL-2.0+.
+_LONGER_IDENTIFIER = re.compile(rb"(?:-[A-Za-z0-9]+(?:\.[0-9]+)*)*\+?")
+
 _POSTING = np.dtype([("hash", "u8"), ("pattern", "i8"), ("at", "i8")])
 
 _MATCH_FIELDS = {
@@ -55,9 +66,13 @@ def _find_words(data: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), starts, ends
 
 
-def _hash_grams(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _spell(text: str) -> list[bytes]:
+    return _find_words(np.frombuffer(text.encode(), np.uint8))[0].to_pylist()
+
+
+def _hash_grams(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     hashes = np.zeros(len(at), np.uint64)
-    for step in range(GRAM_WORDS):
+    for step in range(length):
         hashes = scramble(hashes + words[at + step].astype(np.uint64) + 1)
     return hashes
 
@@ -101,12 +116,23 @@ def align_in_band(
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as word numbers, with the ranges of its required phrases."""
+    """A template as word numbers, with the ranges of its required phrases.
+
+    If the last of those spells the licence's identifier, that ends with the word ``named_at``.
+    """
 
     template: Template
     words: list[int]
     phrases: list[range]
-    hits_needed: int
+    named_at: int | None
+
+
+def _key_words(words: list[bytes], phrases: list[range], may_miss: int) -> list[int]:
+    """The places of words of which a match holds one or more. Long words tend to be rare."""
+    longest_first = sorted(range(len(words)), key=lambda at: -len(words[at]))
+    if required := [at for at in longest_first if any(at in phrase for phrase in phrases)]:
+        return required[:1]
+    return longest_first[: may_miss + 1] if len(words) < _LONG_TEMPLATE else []
 
 
 class _Index:
@@ -117,60 +143,77 @@ class _Index:
         self.patterns: list[_Pattern] = []
         numbers: dict[bytes, int] = {}
         postings = []
-        for template in templates:
-            words, phrases = [], []
-            for part_no, part in enumerate(template.text.replace("]", "[").split("[")):
-                found = _find_words(np.frombuffer(part.encode(), np.uint8))[0].to_pylist()
+        for pattern_no, template in enumerate(templates):
+            spelt, phrases, named_at = [], [], None
+            name = _spell(template.license)
+            for part_no, part in enumerate(map(_spell, re.split(r"[][]", template.text))):
+                spelt += part
                 if part_no % 2:
-                    phrases.append(range(len(words), len(words) + len(found)))
-                words += [numbers.setdefault(word, len(numbers)) for word in found]
-            if len(words) < GRAM_WORDS:
+                    phrases.append(range(len(spelt) - len(part), len(spelt)))
+                    named_at = len(spelt) - 1 if part[-len(name) :] == name else None
+            if len(spelt) < GRAM_WORDS:
                 raise ValueError(f"a template of {template.license} has under {GRAM_WORDS} words")
-            hashes = _hash_grams(np.array(words), np.arange(len(words) - GRAM_WORDS + 1))
-            # Short notices are winnowed gently, so that one changed word doesn't hide them.
-            chosen = winnow(hashes, 2 if len(words) < 30 else 4)
-            postings += [(hashes[at], len(self.patterns), at) for at in chosen]
-            # A changed word spoils three trigrams at most. Ask for a quarter of the others.
-            intact = len(chosen) * (1 - GRAM_WORDS * (1 - min_coverage))
-            self.patterns.append(_Pattern(template, words, phrases, max(int(intact / 4), 1)))
+            words = np.array([numbers.setdefault(word, len(numbers)) for word in spelt])
+            grams = _hash_grams(words, np.arange(len(words) - GRAM_WORDS + 1), GRAM_WORDS)
+            singles = _hash_grams(words, np.arange(len(words)), 1)
+            chosen = winnow(grams, 2 if len(words) < _LONG_TEMPLATE else 4)
+            keys = _key_words(spelt, phrases, self._may_miss(len(words)))
+            postings += [(grams[at], pattern_no, at) for at in chosen]
+            postings += [(singles[at], pattern_no, at) for at in keys]
+            self.patterns.append(_Pattern(template, words.tolist(), phrases, named_at))
         self.vocabulary = pa.array(numbers, pa.large_binary())
         self.postings = np.array(sorted(postings), _POSTING)
 
-    def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which a fingerprint occurs, and its postings."""
+    def _may_miss(self, length: int) -> int:
+        return math.ceil(length * (1 - self.min_coverage))
+
+    def _hits(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions at which a fingerprint of so many words occurs, and its postings."""
         known = words >= 0
-        for _ in range(1, GRAM_WORDS):
+        for _ in range(1, length):
             known = known[:-1] & known[1:]
         at = np.flatnonzero(known)
-        hashes = _hash_grams(words, at)
+        hashes = _hash_grams(words, at, length)
         first = np.searchsorted(self.postings["hash"], hashes, "left")
         counts = np.searchsorted(self.postings["hash"], hashes, "right") - first
         return np.repeat(at, counts), self.postings[ranges(first, counts)]
 
-    def _matches(self, pattern: _Pattern, words: np.ndarray, diagonals: list[int]) -> Iterator:
-        """Align a template wherever enough hits put its beginning at about the same word."""
-        length = len(pattern.words)
-        slack = math.ceil(length * (1 - self.min_coverage))
-        first = 0
-        while first < len(diagonals):
-            beyond = bisect_left(diagonals, diagonals[first] + slack + 1, first)
-            low, high = diagonals[first] - slack, diagonals[beyond - 1] + slack
-            hits, first = beyond - first, beyond
-            skipped = max(low, 0)
-            near = words[skipped : high + length].tolist()
-            present = sum(map(set(near).__contains__, pattern.words))
-            if hits < pattern.hits_needed or present / length < self.min_coverage:
+    def _align_at(
+        self, template: list[int], words: np.ndarray, hit: int, diagonal: int
+    ) -> tuple[int, dict[int, int]]:
+        """The best alignment that spans a hit, or none if too few of the words are near it.
+
+        A better one that lies beside the hit is another occurrence, and is cut away.
+        """
+        reach = max(self._may_miss(len(template)), _MIN_REACH)
+        start, end = max(diagonal - reach, 0), diagonal + len(template) + reach
+        while True:
+            near, middle = words[start:end].tolist(), diagonal - start
+            if sum(map(set(near).__contains__, template)) / len(template) < self.min_coverage:
+                return 0, {}
+            score, places = align_in_band(template, near, middle - reach, middle + reach)
+            places = {i: start + j for i, j in places.items()}
+            first, last = min(places.values()), max(places.values())
+            if first <= hit <= last:
+                return score, places
+            start, end = (last + 1, end) if last < hit else (start, first)
+
+    def _matches(self, pattern: _Pattern, words: np.ndarray, hits: list[list[int]]) -> Iterator:
+        """Align a template at each hit and diagonal that no earlier alignment has passed."""
+        length, passed = len(pattern.words), -1
+        for hit, diagonal in hits:
+            if hit <= passed:
                 continue
-            score, places = align_in_band(pattern.words, near, low - skipped, high - skipped)
-            intact = all(
+            score, places = self._align_at(pattern.words, words, hit, diagonal)
+            passed = max(places.values(), default=passed)
+            intact = places and all(
                 places.get(i) == places.get(phrase.start, -length) + i - phrase.start
                 for phrase in pattern.phrases
                 for i in phrase
             )
-            if intact and places and (coverage := len(places) / length) >= self.min_coverage:
-                span = (skipped + min(places.values()), skipped + max(places.values()))
+            if intact and (coverage := len(places) / length) >= self.min_coverage:
                 left_out = length - (max(places) - min(places) + 1)
-                yield score + _EDIT * left_out, coverage, span, pattern.template
+                yield score + _EDIT * left_out, coverage, places, pattern
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The list of matches in each text."""
@@ -180,16 +223,16 @@ class _Index:
         found, starts, ends = _find_words(data)
         words = pc.index_in(found, self.vocabulary).fill_null(-1).to_numpy()
         word_bounds = np.searchsorted(starts, text_bounds)
-        at, postings = self._hits(words)
+        at, postings = map(np.append, self._hits(words, GRAM_WORDS), self._hits(words, 1))
         row = np.searchsorted(word_bounds, at, "right") - 1
-        diagonal = at - word_bounds[row] - postings["at"]
+        seeds = np.column_stack([at, at - postings["at"]]) - word_bounds[row, None]
         pair = row * len(self.patterns) + postings["pattern"]
-        order = np.lexsort((diagonal, pair))
+        order = np.lexsort((at, pair))
         aligned: dict[int, list] = {}
         for hits in np.split(order, run_starts(pair[order]))[1:]:
             n, pattern_no = divmod(int(pair[hits[0]]), len(self.patterns))
             own = words[word_bounds[n] : word_bounds[n + 1]]
-            matches = self._matches(self.patterns[pattern_no], own, diagonal[hits].tolist())
+            matches = self._matches(self.patterns[pattern_no], own, seeds[hits].tolist())
             aligned.setdefault(n, []).extend(matches)
         results: list[list] = [[] for _ in range(len(texts))]
         for n, matches in aligned.items():
@@ -204,12 +247,16 @@ def _report(matches: list, text: np.ndarray, starts: np.ndarray, ends: np.ndarra
     characters = bounds_of(text & 0xC0 != 0x80)
     taken = np.zeros(len(starts), bool)
     kept = []
-    for _, coverage, (first, last), template in sorted(matches, key=lambda m: (-m[0], -m[1])):
+    for _, coverage, places, pattern in sorted(matches, key=lambda m: (-m[0], -m[1])):
+        first, last = min(places.values()), max(places.values())
         if not taken[first : last + 1].any():
             taken[first : last + 1] = True
-            start, end = starts[first], ends[last]
+            start, end, name = starts[first], ends[last], pattern.template.license
+            if pattern.named_at is not None and places[pattern.named_at] + 1 not in places.values():
+                more = _LONGER_IDENTIFIER.match(text.data, ends[places[pattern.named_at]])
+                name, end = name + bytes(more[0]).decode(), max(end, more.end())
             wording = text[start:end].tobytes().decode(errors="replace")
-            values = (template.license, template.name, coverage, *characters[[start, end]], wording)
+            values = (name, pattern.template.name, coverage, *characters[[start, end]], wording)
             kept.append(dict(zip(_MATCH_FIELDS, values, strict=True)))
     return sorted(kept, key=lambda match: match["start"])
 
@@ -222,7 +269,8 @@ def scan_licenses(
     Returns ``doc_id``, ``license``, the ``template``'s name, its ``coverage`` (the share of its
     words that were matched), the span from ``start`` up to ``end`` in code points from zero, and
     the ``matched_text``. Of overlapping matches the best aligned stays, then the more complete,
-    then the template listed first.
+    then the template listed first. An identifier that goes on, such as ``MIT-0``, is reported in
+    full, never as the licence that it starts with.
 
     A text without a match, null and empty ones included, gives one row of nulls beside its id.
     Long texts are scanned whole, and null ids and repeated rows like any other. Other columns are

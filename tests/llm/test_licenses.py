@@ -105,3 +105,64 @@ def test_an_spdx_tag_names_its_own_licence_among_similar_ones(spark):
     texts = [f"// {tag}\nint main();" for tag in (*tags, "SPDX-License-Identifier: Zlib")]
     found = scan_licenses(documents(spark, enumerate(texts)))["license", "template", "matched_text"]
     assert_rows(found, [*((name, "tag", tag) for name, tag in zip(named, tags)), (None,) * 3])
+
+
+def test_a_changed_middle_word_does_not_hide_a_short_notice(spark):
+    texts = ["Licensed under MIT License", "Released under a MIT License"]
+    texts += ["Licensed under the terms of the MIT License", "Released under the MIT-License"]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    expected = [("MIT", coverage, text) for coverage, text in zip([0.8, 0.8, 1.0, 1.0], texts)]
+    assert_rows(found.select("license", "coverage", "matched_text"), expected)
+    own = [Template("Ours", "notice", "free for any good use")]
+    found = scan_licenses(documents(spark, [(1, "Free for all good use")]), own)
+    assert_rows(found.select("license", "coverage"), [("Ours", 0.8)])
+
+
+def test_an_identifier_that_goes_on_names_another_licence(spark):
+    names = ["BSD-3-Clause-No-Nuclear-License", "MIT-0", "GPL-2.0+", "GPL-3.0-or-later", "MIT"]
+    texts = [f"<!-- SPDX-License-Identifier: {name}-->" for name in names]
+    texts.append("Released under the MIT-0 License.")
+    assert_rows(
+        scan_licenses(documents(spark, enumerate(texts))).select("license", "matched_text"),
+        [(name, text.strip("<!->. ")) for name, text in zip([*names, "MIT-0"], texts)],
+    )
+
+
+def test_equal_matches_go_to_the_template_listed_first(spark):
+    templates = [Template(name, "notice", "free to use") for name in ("Zeta", "Alpha")]
+    found = scan_licenses(documents(spark, [(1, "It is free to use.")]), templates)
+    assert_rows(found.select("license"), [("Zeta",)])
+
+
+def best_by_full_alignment(words):
+    """The licence and coverage of the best match, from aligning every template without a band."""
+    found = []
+    for n, template in enumerate(COMMON_TEMPLATES):
+        parts = [re.findall("[a-z0-9]+", p) for p in re.split("[][]", template.text.lower())]
+        wording = sum(parts, [])
+        if sum(word in words for word in wording) < 0.75 * len(wording):
+            continue
+        score, places = align_in_band(wording, words, -len(wording), len(words))
+        ends = np.cumsum([len(part) for part in parts])
+        phrases = map(range, ends[::2], ends[1::2])
+        required = [[places.get(i, -999) - i for i in phrase] for phrase in phrases]
+        coverage = len(places) / len(wording)
+        if coverage >= 0.8 and all(min(shifts) == max(shifts) > -999 for shifts in required):
+            left_out = len(wording) - 1 - max(places) + min(places)
+            found.append((left_out - score, -coverage, n))
+    return (COMMON_TEMPLATES[min(found)[2]].license, -min(found)[1]) if found else (None, None)
+
+
+def test_the_scan_finds_all_that_a_full_alignment_finds_in_edited_templates(spark):
+    rng, texts = random.Random(4), []
+    for template in COMMON_TEMPLATES * 26:
+        # Made up: words replaced, left out and put in at random.
+        words = re.findall("[a-z0-9]+", template.text.lower())
+        for _ in range(rng.randint(1, len(words) // 5 + 1)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices(["the", "of", "x"], k=rng.randrange(3))
+        texts.append(["some", "text", *words, "and", "more"])
+    expected = [(n, *best_by_full_alignment(words)) for n, words in enumerate(texts)]
+    assert 700 < sum(name is not None for _, name, _ in expected) < len(texts) - 200
+    found = scan_licenses(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select("doc_id", "license", "coverage"), expected)
