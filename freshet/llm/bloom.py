@@ -11,6 +11,10 @@ import numpy as np
 from freshet.llm.arrays import scramble
 
 BITS_PER_ENTRY = 10
+
+# How often a probe finds an entry that was never made, at that many bits.
+FALSE_POSITIVE_RATE = 0.02
+
 _BITS_SET = 5
 _PATTERN_BITS = 13
 _MAX_LEVEL = 63

@@ -3,7 +3,8 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and an end mark per text.
 Every n-gram of the training texts is counted, under a 64-bit hash; none is pruned. The hashes are
 split into shards of even size, each with a filter of its own, so the model grows with the corpus
-and its error rate doesn't. Shards also hold exact word counts, for a unigram baseline.
+and its error rate doesn't. Shards also hold exact word counts. These give a unigram baseline, and
+the total that the counts of a word's bigrams are divided by.
 
 The high half of a hash picks the shard, and the low half, its tag, is the key of the filter there.
 So only words are shuffled with all 64 bits. Tags collide far less often than a filter errs.
@@ -24,7 +25,7 @@ from freshet.llm.arrays import bounds_of, ranges, run_starts, scramble
 from freshet.llm.binary import pack_fixed, pack_varints, unpack_varints
 from freshet.llm.texts import arrays_in, hash_strings, slices, split_words, text_function
 from freshet.reporting import checkpoint_with_tally
-from freshet.session import checkpoint, temporary_setting
+from freshet.session import checkpoint, releasing_shuffles
 
 # Every Python worker holds its own copy of a broadcast model.
 BROADCAST_LIMIT_BYTES = 192 * 2**20
@@ -40,8 +41,10 @@ _SLICES_PER_BLOCK = 12
 # longer one. Heaps' law, with this factor and exponent, stands in for that number.
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 10.0, 0.8
 
+# The most that a filter's false positives are expected to add to the probabilities after a context.
+_PHANTOM_MASS = 0.16
+
 _END = "\n"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHARDS = "shard bigint, cells binary, words binary, counts binary, tokens bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -57,6 +60,11 @@ class ModelShape:
     tokens: int
     vocabulary: int
 
+    @property
+    def mass(self) -> float:
+        """The tokens, with a half added for each distinct one and for an unknown word."""
+        return self.tokens + 0.5 * (self.vocabulary + 1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -180,7 +188,7 @@ def train_language_model(
         "shard bigint, words binary, tags binary, word_counts binary, tag_counts binary",
     )
     # The shuffled counts are several times the size of the model, and of no use once it is stored.
-    with temporary_setting(docs.sparkSession, _RELEASE_SHUFFLES, True):
+    with releasing_shuffles(docs.sparkSession):
         table, totals = checkpoint_with_tally(
             counted.groupBy("shard").applyInArrow(_build_shard, _SHARDS),
             tokens="coalesce(sum(tokens), 0)",
@@ -200,30 +208,45 @@ def _look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndar
     return found
 
 
-def _score(
+def _probabilities(
     ngrams: _Ngrams, shape: ModelShape, counts: np.ndarray, levels: np.ndarray, levels_of: Lookup
-) -> pa.Array:
-    """Each text's figures, from filter levels for the model and exact counts for the baseline.
+) -> np.ndarray:
+    """The probability of each token after those before it.
 
     ``counts`` and ``levels`` are those of the words; ``levels_of`` is asked for longer n-grams.
+
+    A filter invents a fixed share of all possible n-grams, which after a rare context are far more
+    than the real ones. So a level may multiply a token's probability under the shorter context only
+    in inverse proportion to how often that level is invented. The invented n-grams then add half
+    of ``_PHANTOM_MASS`` at most for the first level, a quarter for the second and so on, whatever
+    the size of the vocabulary.
     """
-    mass = shape.tokens + 0.5 * (shape.vocabulary + 1)
-    levels = levels[ngrams.tokens]
-    probability = (np.minimum(bloom.expected_counts(levels), shape.tokens) + 0.5) / mass
+    levels, totals = levels[ngrams.tokens], counts[ngrams.tokens]
+    probability = (np.minimum(bloom.expected_counts(levels), shape.tokens) + 0.5) / shape.mass
+    largest_factor = _PHANTOM_MASS / (2 * bloom.FALSE_POSITIVE_RATE) ** np.arange(len(bloom.EMPTY))
     for n, keys in enumerate(ngrams.hashes[1:]):
-        context = np.where(ngrams.position >= n, np.roll(levels, 1), 0)
+        context, seen = (np.where(ngrams.position >= n, np.roll(a, 1), 0) for a in (levels, totals))
         # An n-gram is no more frequent than its parts, which undoes many false positives.
         levels = np.minimum(levels, context)
         possible = np.flatnonzero(levels)
         levels[possible] = np.minimum(levels[possible], levels_of(keys[possible]))
-        seen = bloom.expected_counts(context)
+        totals = bloom.expected_counts(levels)
         novel = _HEAPS_FACTOR * np.maximum(seen, 1) ** _HEAPS_EXPONENT
-        probability = (bloom.expected_counts(levels) + novel * probability) / (seen + novel)
+        own = np.minimum(totals / (seen + novel), probability * largest_factor[levels])
+        probability = own + probability * novel / (seen + novel)
+    return probability
+
+
+def _score(
+    ngrams: _Ngrams, shape: ModelShape, counts: np.ndarray, levels: np.ndarray, levels_of: Lookup
+) -> pa.Array:
+    """Each text's figures, from ``_probabilities`` and, for the baseline, the exact counts."""
+    probability = _probabilities(ngrams, shape, counts, levels, levels_of)
     per_text = partial(np.add.reduceat, indices=bounds_of(ngrams.lengths)[:-1])
     figures = {
         "n_tokens": ngrams.lengths,
         "n_known": per_text(np.sign(counts)[ngrams.tokens]),
-        "base_score": per_text(np.log10((counts + 0.5) / mass)[ngrams.tokens]),
+        "base_score": per_text(np.log10((counts + 0.5) / shape.mass)[ngrams.tokens]),
         "score": per_text(np.log10(probability)),
     }
     return pa.record_batch(figures).to_struct_array()
@@ -375,8 +398,9 @@ def score_texts(
     """Score every row of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), and two log10
-    probabilities: ``score`` under the model, from its filters alone, and ``base_score`` under exact
-    word counts with a half added to each.
+    probabilities: ``score`` under the model, whose n-gram counts all come from its filters, and
+    ``base_score`` under exact word counts with a half added to each. As the filters' counts are
+    quantised, the model's probabilities after a context add up to one only within about a fifth.
 
     A model within ``broadcast_limit`` bytes is broadcast. A larger one stays in its shards and is
     asked through a shuffle, with the same results.

@@ -4,11 +4,13 @@ import math
 import os
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from freshet.llm import bloom, jobs
+from freshet.llm import bloom, jobs, language_model
+from freshet.llm.arrays import scramble
 from freshet.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows
@@ -33,6 +35,28 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert bloom.quantise(np.array([0, 1, 2, 3, 4, 2**40])).tolist() == [0, 1, 2, 2, 3, 41]
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_the_probabilities_after_rare_and_common_contexts_add_up_to_one(order):
+    rng, size = np.random.default_rng(order), 200_000
+    odds = 1 / np.arange(3, size + 3)
+    _, text = np.unique(rng.choice(size, 1_500_000, p=odds / odds.sum()), return_inverse=True)
+    counts = np.bincount(text)
+    words = scramble(np.arange(1, len(counts) + 1, dtype=np.uint64))
+    assert len(words) > 100_000
+    longer = language_model._Ngrams(words, text, np.array([len(text)]), order).longer()
+    cells = bloom.build_filter(*np.unique(np.append(words[text], longer), return_counts=True))
+    levels_of = partial(bloom.probe_levels, cells)
+    model = language_model.ModelShape(order, 1, len(text), len(words)), counts, levels_of(words)
+
+    for level in range(1, bloom.quantise(counts.max()) + 1):
+        for at in rng.choice(np.flatnonzero(bloom.quantise(counts)[text[order:]] == level), 2):
+            context = np.tile(text[at + 2 : at + order + 1], (len(words), 1))
+            tokens = np.column_stack([context, np.arange(len(words))]).ravel()
+            asked = language_model._Ngrams(words, tokens, np.full(len(words), order), order)
+            following = language_model._probabilities(asked, *model, levels_of)[order - 1 :: order]
+            assert 0.8 < following.sum() < 1.25
+
+
 @pytest.fixture(scope="module")
 def trigrams(spark):
     docs = documents(spark, TRAINING, "shard")
@@ -65,7 +89,9 @@ def test_scores_are_close_to_those_from_counts_in_a_dictionary(spark, trigrams):
         probability = (counts[ending[0]] + 0.5) / mass
         for ngram in ending[1:]:
             novel = 10 * max(counts[ngram[:-1]], 1) ** 0.8
-            probability = (counts[ngram] + novel * probability) / (counts[ngram[:-1]] + novel)
+            total, credible = counts[ngram[:-1]] + novel, 0.16 * 25 ** counts[ngram].bit_length()
+            own = min(counts[ngram] / total, credible * probability)
+            probability = own + probability * novel / total
         return math.log10(probability)
 
     rows = TRAINING[:5] + UNSEEN
