@@ -1,9 +1,28 @@
 """Looking at paths through Hadoop's file systems, so that HDFS and object stores work too."""
 
-from typing import Any
+import hashlib
+import json
+from contextlib import closing
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A folder with more entries than this is listed by Spark instead of entry by entry.
+_FEW_ENTRIES = 200
+
+# How reading fails when a file is being rewritten at that moment, or its writer has stopped.
+_TORN = ("ChecksumException", "EOFException", "FileNotFoundException")
+
+
+class Contents(NamedTuple):
+    """The number of data files, their bytes, the largest one's, and a hash of all their details."""
+
+    files: int
+    size: int
+    largest: int
+    digest: str
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,3 +64,42 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def contents(spark: SparkSession, path: str) -> Contents:
+    """Sum up the names, sizes and times of the data files at ``path``, without opening any."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location)
+    if len(entries) > _FEW_ENTRIES or any(entry.isDirectory() for entry in entries):
+        listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        sizes = ("coalesce(sum(length), 0)", "coalesce(max(length), 0)")
+        return Contents(*listed.selectExpr("count(*)", *sizes, digest).first())
+    details = ((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries)
+    data = sorted(entry for entry in details if not entry[0].startswith(("_", ".")))
+    sizes = [size for _, size, _ in data]
+    digest = hashlib.blake2b(repr(data).encode(), digest_size=8).hexdigest()
+    return Contents(len(data), sum(sizes), max(sizes, default=0), digest)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create or rewrite a small JSON file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; None if there is no such file, or only a part of one."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    try:
+        with closing(system.open(location)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN:
+            return None
+        raise

@@ -1,7 +1,8 @@
 """A Parquet table that takes upserts and deletes, each either wholly or not at all."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,38 @@ from freshet.sources.outputs import ParquetTable
 # After this many folders of changes to a period, they are folded into a new copy of it.
 MAX_CHANGE_SETS = 16
 
+MANIFEST = "_manifest.json"
+_KINDS = ("changes", "folded", "full")
+
+
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+@dataclass
+class _Manifest:
+    """A table after the versions numbered below ``next``.
+
+    ``base`` is its last full copy. ``live`` has for each part its last copy and the later changes.
+    """
+
+    next: int = 0
+    base: str | None = None
+    live: dict[str, list[str]] = field(default_factory=dict)
+
+    def add(self, version: str, parts: Collection[str]) -> None:
+        """Take in a complete version that has these parts."""
+        if version.endswith("-full"):
+            self.base, self.live = version, {}
+        for part in parts:
+            earlier = self.live.get(part, []) if version.endswith("-changes") else []
+            self.live[part] = [*earlier, version]
+
+    def folders(self, parts: Collection[str] | None = None) -> list[tuple[str, str]]:
+        """The version and part of each folder that is read for some parts, or for all."""
+        wanted = self.live if parts is None else sorted(parts)
+        return [(version, part) for part in wanted for version in self.live.get(part, ())]
+
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(ParquetTable):
@@ -24,23 +57,31 @@ class KeyedTable(ParquetTable):
 
     ``period`` is a whole number that follows from the keys, such as a date's year. Each version
     then has a folder per period, and periods are read and folded apart.
+
+    A manifest of the live folders is written after every version, so finding them takes the same
+    few calls however long the table's history is. It only sums up the versions: one that it lacks
+    after a stop is found behind it, and if it is lost it is worked out from them again.
     """
 
     keys: Sequence[str]
     period: str | None = None
 
     def exists(self, spark: SparkSession, path: str) -> bool:
-        return any(files.is_complete(spark, version) for version in self._versions(spark, path))
+        return self._manifest(spark, path).base is not None
+
+    def periods(self, spark: SparkSession, path: str) -> list[int]:
+        """The periods that have been written to."""
+        return sorted(int(part.partition("=")[2]) for part in self._manifest(spark, path).live)
 
     def read(
         self, spark: SparkSession, path: str, periods: Collection[int] | None = None
     ) -> DataFrame:
         """The stored rows. If ``periods`` are given, no files of others are opened."""
         parts = None if periods is None else {f"period={period}" for period in periods}
-        return self._rows_in(spark, sum(self._live(spark, path, parts).values(), []))
+        return self._rows_in(spark, path, self._manifest(spark, path).folders(parts))
 
     def write(self, df: DataFrame, path: str) -> None:
-        self._add_version(df, path, "full")
+        self._add_version(self._manifest(df.sparkSession, path), df, path, "full")
 
     def merge(self, df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
         """Write one new copy, of ``df`` and the stored rows whose keys it lacks.
@@ -61,74 +102,88 @@ class KeyedTable(ParquetTable):
         Rows that meet ``delete_where`` only remove the stored row. An absent table is created.
         """
         spark, deleted = df.sparkSession, f"({delete_where}) IS TRUE"
-        if not self.exists(spark, path):
-            self.write(df.where(f"NOT ({deleted})"), path)
+        manifest = self._manifest(spark, path)
+        if manifest.base is None:
+            self._add_version(manifest, df.where(f"NOT ({deleted})"), path, "full")
             return
-        version = self._add_version(df, path, "changes", f"{deleted} AS _deleted")
-        touched = self._live(spark, path, self._parts(spark, version)).values()
-        if due := sum((folders for folders in touched if len(folders) > MAX_CHANGE_SETS), []):
-            self._add_version(self._rows_in(spark, due), path, "folded" if self.period else "full")
+        touched = self._add_version(manifest, df, path, "changes", f"{deleted} AS _deleted")
+        if due := [part for part in touched if len(manifest.live[part]) > MAX_CHANGE_SETS]:
+            rows = self._rows_in(spark, path, manifest.folders(due))
+            self._add_version(manifest, rows, path, "folded" if self.period else "full")
 
     def superseded(self, spark: SparkSession, path: str) -> list[str]:
         """The folders that are no longer read, and may be deleted once running jobs have ended."""
-        versions, live = self._versions(spark, path), sum(self._live(spark, path).values(), [])
-        fulls = [v for v in versions if v.endswith("-full") and files.is_complete(spark, v)]
-        needed = {*versions[:1], *fulls[:1], *(version for version, _ in live)}
+        # The versions behind the saved manifest are found by counting on, so none may go missing.
+        saved = files.read_json(spark, f"{path}/{MANIFEST}")
+        versions = self._versions(spark, path)
+        settled = [v for v in versions[:-1] if not saved or _number(v) < saved["next"]]
+        manifest = self._manifest(spark, path)
+        live = set(manifest.folders())
+        needed = {manifest.base, *(version for version, _ in live)}
         replaced_periods = [
             f"{version}/{part}"
-            for version in needed
-            if self.period and files.is_complete(spark, version)
-            for part in self._parts(spark, version)
-            if (version, part) not in live
+            for version in needed.intersection(settled)
+            for part in self._parts(spark, f"{path}/{version}")
+            if self.period and (version, part) not in live
         ]
-        return sorted([*(set(versions) - needed), *replaced_periods])
+        return sorted(f"{path}/{name}" for name in (*set(settled) - needed, *replaced_periods))
 
-    def _add_version(self, df: DataFrame, path: str, kind: str, *marks: str) -> str:
-        versions = self._versions(df.sparkSession, path)
-        number = int(versions[0].rpartition("/")[2].partition("-")[0]) + 1 if versions else 0
-        folder = f"{path}/{number:09d}-{kind}"
-        rows = self._declared(df, f"{number} AS _version", *marks)
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
         if self.period:
             dated = rows.selectExpr("*", f"{self.period} AS period").hint("rebalance", "period")
             dated.write.parquet(folder, partitionBy="period")
         else:
             rows.write.parquet(folder)
-        return folder
+
+    def _add_version(
+        self, manifest: _Manifest, df: DataFrame, path: str, kind: str, *marks: str
+    ) -> set[str]:
+        """Write the next version and the manifest with it. Returns the version's parts."""
+        spark, version = df.sparkSession, f"{manifest.next:09d}-{kind}"
+        rows = self._declared(df, f"{manifest.next} AS _version", *marks)
+        self._write_folder(rows, f"{path}/{version}")
+        parts = self._parts(spark, f"{path}/{version}")
+        manifest.add(version, parts)
+        manifest.next += 1
+        files.write_json(spark, f"{path}/{MANIFEST}", asdict(manifest))
+        return parts
 
     @staticmethod
     def _versions(spark: SparkSession, path: str) -> list[str]:
-        """The folders of all versions, complete or not, newest first."""
-        names = reversed(files.list_names(spark, path))
-        return [f"{path}/{name}" for name in names if name.endswith(("full", "changes", "folded"))]
+        """The names of all versions, complete or not, oldest first."""
+        return [name for name in files.list_names(spark, path) if name.endswith(_KINDS)]
 
-    def _parts(self, spark: SparkSession, version: str) -> set[str]:
+    @staticmethod
+    def _versions_from(spark: SparkSession, path: str, first: int) -> Iterator[str]:
+        """Like ``_versions``, from one number on and without listing the others."""
+        for number in count(first):
+            names = (f"{number:09d}-{kind}" for kind in _KINDS)
+            version = next((name for name in names if files.exists(spark, f"{path}/{name}")), None)
+            if version is None:
+                return
+            yield version
+
+    def _parts(self, spark: SparkSession, folder: str) -> set[str]:
         """The names of a version's period folders; without periods, the one part has no name."""
         if not self.period:
             return {""}
-        return {name for name in files.list_names(spark, version) if name.startswith("period=")}
-
-    def _live(
-        self, spark: SparkSession, path: str, wanted: set[str] | None = None
-    ) -> dict[str, list[tuple[str, str]]]:
-        """For each part, its last complete copy and the changes after it, as version and part."""
-        live: dict[str, list[tuple[str, str]]] = {}
-        copied: set[str] = set()
-        for version in self._versions(spark, path):
-            if wanted is not None and wanted <= copied:
-                break
-            if files.is_complete(spark, version):
-                parts = self._parts(spark, version) - copied
-                for part in parts if wanted is None else parts & wanted:
-                    live.setdefault(part, []).append((version, part))
-                if version.endswith("-full"):
-                    break
-                if version.endswith("-folded"):
-                    copied |= parts
-        return live
-
-    def _rows_in(self, spark: SparkSession, live: list[tuple[str, str]]) -> DataFrame:
-        copies = [f"{version}/{part}" for version, part in live if not version.endswith("-changes")]
-        updates = [f"{version}/{part}" for version, part in live if version.endswith("-changes")]
+        return {name for name in files.list_names(spark, folder) if name.startswith("period=")}
+
+    def _manifest(self, spark: SparkSession, path: str) -> _Manifest:
+        """The saved manifest, with any versions that it doesn't have yet."""
+        if saved := files.read_json(spark, f"{path}/{MANIFEST}"):
+            manifest, later = _Manifest(**saved), self._versions_from(spark, path, saved["next"])
+        else:
+            manifest, later = _Manifest(), self._versions(spark, path)
+        for version in later:
+            if files.is_complete(spark, f"{path}/{version}"):
+                manifest.add(version, self._parts(spark, f"{path}/{version}"))
+            manifest.next = _number(version) + 1
+        return manifest
+
+    def _rows_in(self, spark: SparkSession, path: str, live: list[tuple[str, str]]) -> DataFrame:
+        copies = [f"{path}/{v}/{part}" for v, part in live if not v.endswith("-changes")]
+        updates = [f"{path}/{v}/{part}" for v, part in live if v.endswith("-changes")]
         reader = spark.read.schema(ddl(self.columns))
         rows = reader.parquet(*copies) if copies else self._no_rows(spark)
         if not updates:

@@ -4,6 +4,7 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from freshet.operators.numbering import number_in_order
 from freshet.operators.sizing import stored_bytes
 from freshet.reporting import Tally
 from freshet.session import checkpoint, run_together, shared_folder, temporary_setting
-from freshet.sources import keyed
+from freshet.sources import files, keyed
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable
 from freshet.workspace import Workspace
@@ -103,7 +104,7 @@ def test_a_merge_writes_the_table_once(ws):
     ws.merge(TABLE, pairs(ws, ("a", 1), ("b", 2), (None, 3)))
     merged = ws.merge(TABLE, pairs(ws, ("b", None), (None, 4)))
     assert_rows(merged, [("a", 1), ("b", None), (None, 4)])
-    assert len(list(Path(ws.path(TABLE)).iterdir())) == 2
+    assert sum(entry.is_dir() for entry in Path(ws.path(TABLE)).iterdir()) == 2
 
 
 def folders_read(ws, table, df):
@@ -142,6 +143,48 @@ def test_a_table_is_the_same_without_its_superseded_folders(ws, tmp_path, monkey
     assert_rows(pruned.read(table), [("a", 3), ("bb", 0), ("c", 9)])
 
 
+def calls_to_read(ws, table):
+    """How many paths a read looks at, and how many names it has listed."""
+    with (
+        patch.object(files, "_locate", wraps=files._locate) as located,
+        patch.object(files, "list_names", wraps=files.list_names) as listed,
+    ):
+        ws.read(table)
+    return located.call_count, listed.call_count
+
+
+def test_a_read_takes_as_many_calls_after_2000_versions_as_after_20(ws):
+    ws.upsert(BY_LENGTH, pairs(ws, ("a", 0), ("bb", 0)))
+    calls, folder = [], Path(ws.path(BY_LENGTH))
+    for first, last in ((1, 19), (20, 1999)):
+        # A made-up history, in which one period has been folded again and again.
+        for number in range(first, last):
+            version = folder / f"{number:09d}-folded"
+            shutil.copytree(folder / "000000000-full/period=1", version / "period=1")
+            (version / "_SUCCESS").touch()
+        ws.upsert(BY_LENGTH, pairs(ws, ("c", last)))
+        assert_rows(ws.read(BY_LENGTH), [("a", 0), ("bb", 0), ("c", last)])
+        calls.append(calls_to_read(ws, BY_LENGTH))
+    assert calls == [(5, 0), (5, 0)]
+
+
+@pytest.mark.parametrize("table", [TABLE, BY_LENGTH], ids=["whole", "in periods"])
+def test_a_table_outlives_a_manifest_that_lags_or_is_torn(ws, table):
+    ws.upsert(table, pairs(ws, ("a", 1), ("bb", 2)))
+    unfinished = Path(ws.path(table), "000000001-changes")
+    unfinished.mkdir()
+    with patch.object(files, "write_json", side_effect=OSError), pytest.raises(OSError):
+        ws.upsert(table, pairs(ws, ("a", 3)))
+    assert_rows(ws.read(table), [("a", 3), ("bb", 2)])
+    assert table.superseded(ws.spark, ws.path(table)) == []
+    manifest = Path(ws.path(table), keyed.MANIFEST)
+    manifest.write_bytes(manifest.read_bytes()[:20])
+    ws.upsert(table, pairs(ws, ("c", 4)))
+    assert_rows(ws.read(table), [("a", 3), ("bb", 2), ("c", 4)])
+    assert table.superseded(ws.spark, ws.path(table)) == [str(unfinished)]
+    assert calls_to_read(ws, table) == (5, 0)
+
+
 def test_need_runs_a_job_only_for_a_missing_output(ws):
     runs = []
 
@@ -175,7 +218,7 @@ def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(master, set
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://localhost:7077"])
 def test_a_cluster_refuses_a_warehouse_on_the_drivers_disk_as_scratch(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
