@@ -59,11 +59,15 @@ def with_week_start(days: DataFrame, first_day: str = _FIRST_DAY) -> DataFrame:
 
 
 def window_means(
-    totals: DataFrame, run_date: date = DEFAULT_RUN_DATE, first_day: str = _FIRST_DAY
+    totals: DataFrame,
+    run_date: date = DEFAULT_RUN_DATE,
+    first_day: str = _FIRST_DAY,
+    touched: str = "true",
 ) -> DataFrame:
     """The feature rows for daily totals. A window without a reading in its first week has none.
 
     If ``totals`` leaves out a city's early days, ``first_day`` names a column with its first one.
+    Only those windows are returned in which a day meets the condition ``touched``.
     """
     reaching_back = f"({MONTH - 1} - datediff(obs_date, week_start)) DIV {WEEK}"
 
@@ -80,8 +84,10 @@ def window_means(
             # To nine places first, or the order of summation could truncate a mean of 80 to 79.
             expr(f"int(round({mean('humidity')}, 9)) AS avg_humidity_7d"),
             expr(f"{mean('precipitation', 'true')} AS avg_precipitation_30d"),
+            expr(f"any({touched}) AS touched"),
         )
-        .where("avg_precipitation_7d IS NOT NULL")
+        .where("touched AND avg_precipitation_7d IS NOT NULL")
+        .drop("touched")
         .withColumn("feature_date", expr(literal(run_date)))
     )
 
@@ -133,7 +139,7 @@ def update_window_features(
     A late reading before a city's first day shifts its windows. With ``retire_outdated``, the
     cities that have readings keep only their new windows. Other cities' rows always stay.
     """
-    ws = Workspace(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir, run_date=run_date)
     totals = Tally(
         daily_totals(with_obs_date(ws.table("weather"))),
         unreadable="coalesce(sum(IF(obs_date IS NULL, reading_count, 0)), 0)",
@@ -144,6 +150,18 @@ def update_window_features(
     return stored
 
 
+def rebuild_window_features(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Replace the feature table by the windows of today's readings, so that no other remains."""
+    ws = Workspace(spark, input_dir, output_dir, run_date=run_date)
+    totals = daily_totals(with_obs_date(ws.table("weather")))
+    return ws.write(WINDOW_FEATURES, window_means(totals, run_date))
+
+
 def refresh_recent_windows(
     spark: SparkSession,
     input_dir: str,
@@ -155,7 +173,7 @@ def refresh_recent_windows(
 
     A table that doesn't exist yet is first filled as it would have stood on that day.
     """
-    ws = Workspace(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir, run_date=run_date)
     totals = daily_totals(with_obs_date(ws.table("weather")))
     if not ws.has(WINDOW_FEATURES):
         totals = checkpoint(totals)

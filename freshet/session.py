@@ -17,7 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One place can hold a third of a table, so split a skewed join even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows of any lateness, so their state has to be able to outgrow the heap.
+    # A stream's state holds the ids of days of rows or more, so it has to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -3,7 +3,7 @@
 Each reads the Parquet files that appear in ``<landing_dir>/<table>.parquet``; the landing folder is
 the input folder unless another is given. Without an ``interval`` such as "1 minute", a job works
 off what has landed and returns its table. Started again on the same output folder, it goes on
-where it stopped. Rows may be late by any amount, so there are no watermarks.
+where it stopped. Rows may be late by any amount, and none is ever dropped for that.
 """
 
 from freshet.streaming.flood_events import follow_flood_reports

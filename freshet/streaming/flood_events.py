@@ -54,13 +54,13 @@ def follow_flood_reports(
 ) -> DataFrame:
     """Geocode reports as they land, and merge them into events that start from the archive's.
 
-    The archive and the gazetteer are located once, on the first start.
+    The archive is located on the first start, and the gazetteer on any start after it has changed.
     """
     ws = Workspace(spark, input_dir, output_dir)
     if not ws.has(LIVE_EVENTS):
         archived = archive_floods(ws.table("flood_archive"), ws.table("states"))
         ws.write(LIVE_EVENTS, choose_events(archive_candidates(archived)))
-    if not ws.has(LOCATED_PLACES):
+    if not ws.is_current(LOCATED_PLACES):
         ws.write(LOCATED_PLACES, place_locations(ws.table("gazetteer"), ws.table("states")))
     places = ws.read(LOCATED_PLACES)
 

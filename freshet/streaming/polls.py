@@ -1,17 +1,18 @@
-"""The weather service's answers as a stream. Spark's state remembers which polls it has seen."""
+"""The weather service's answers as a stream, in which every poll counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from freshet.functions.times import whole_hour
-from freshet.operators.keys import drop_redelivered
 from freshet.plans.weather.polls import POLL_LOG, state_polls
+from freshet.reporting import checkpoint_with_tally
 from freshet.settings import MEASURE_COLUMNS, MEASURES
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import BatchedTable
 from freshet.sources.schemas import INPUT_TABLES
 from freshet.sources.tables import stream_table
-from freshet.streaming.runner import run_stream
+from freshet.streaming.deliveries import Deliveries
+from freshet.streaming.totals import add_batch
 from freshet.workspace import Workspace
 
 INGESTED_READINGS = BatchedTable("weather/ingested_readings", POLL_LOG.columns)
@@ -20,14 +21,19 @@ POLL_QUARANTINE = BatchedTable(
 )
 HOURLY_CONDITIONS = KeyedTable(
     "weather/hourly_conditions",
-    {"city": "string", "hour_start": "timestamp_ntz", "poll_count": "bigint", **MEASURE_COLUMNS},
+    {
+        "city": "string",
+        "hour_start": "timestamp_ntz",
+        "poll_count": "bigint",
+        **MEASURE_COLUMNS,
+        "batch": "bigint",
+    },
     keys=("city", "hour_start"),
+    period="year(hour_start) * 100 + month(hour_start)",
 )
 
-
-def _landed_polls(ws: Workspace, landing_dir: str | None) -> DataFrame:
-    polls = stream_table(ws.spark, landing_dir or ws.input_dir, "weather_polls")
-    return state_polls(polls, ws.table("states"))
+INGESTED_POLLS = Deliveries(INGESTED_READINGS, "poll_id", "fetched_at")
+AVERAGED_POLLS = Deliveries(HOURLY_CONDITIONS, "poll_id", "fetched_at")
 
 
 def ingest_polls(
@@ -39,9 +45,12 @@ def ingest_polls(
 ) -> DataFrame:
     """Append each good poll to the readings exactly once, and the others to a quarantine."""
     ws = Workspace(spark, input_dir, output_dir)
-    # Only the quarantine needs the payload, so that of good polls stays out of the shuffle.
-    payload = expr("IF(status = 'good', NULL, payload)")
-    polls = _landed_polls(ws, landing_dir).withColumn("payload", payload)
+    landed = stream_table(spark, landing_dir or input_dir, "weather_polls")
+
+    def parse(polls: DataFrame) -> DataFrame:
+        # Only the quarantine needs the payload, so that of good polls stays out of the shuffle.
+        payload = expr("IF(status = 'good', NULL, payload)")
+        return state_polls(polls, ws.table("states")).withColumn("payload", payload)
 
     def store(batch: DataFrame, number: int) -> None:
         ws.write_all(
@@ -51,7 +60,7 @@ def ingest_polls(
             }
         )
 
-    run_stream(ws, drop_redelivered(polls, "poll_id"), INGESTED_READINGS, store, interval)
+    INGESTED_POLLS.follow(ws, landed, parse, store, interval)
     return ws.read(INGESTED_READINGS)
 
 
@@ -64,22 +73,24 @@ def follow_hourly_conditions(
 ) -> DataFrame:
     """Keep the mean conditions of every monitored state and clock hour current."""
     ws = Workspace(spark, input_dir, output_dir)
-    readings = (
-        _landed_polls(ws, landing_dir)
-        .where("status = 'good'")
-        .selectExpr("poll_id", "city", f"{whole_hour('fetched_at')} AS hour_start", *MEASURES)
-    )
-    hours = (
-        drop_redelivered(readings, "poll_id")
-        .groupBy(*HOURLY_CONDITIONS.keys)
-        .agg(
-            expr("count(*) AS poll_count"),
-            *(expr(f"avg({measure}) AS {measure}") for measure in MEASURES),
-        )
-    )
+    landed = stream_table(spark, landing_dir or input_dir, "weather_polls")
 
-    def store(changed: DataFrame, _number: int) -> None:
-        ws.upsert(HOURLY_CONDITIONS, changed)
+    def parse(polls: DataFrame) -> DataFrame:
+        parsed = state_polls(polls, ws.table("states"))
+        return parsed.select("poll_id", "fetched_at", "status", "city", *MEASURES)
+
+    def store(polls: DataFrame, number: int) -> None:
+        added, found = checkpoint_with_tally(
+            polls.where("status = 'good'")
+            .groupBy("city", expr(f"{whole_hour('fetched_at')} AS hour_start"))
+            .agg(expr("count(*) AS poll_count"), *(expr(f"sum({m}) AS {m}") for m in MEASURES)),
+            months=f"collect_set({HOURLY_CONDITIONS.period})",
+        )
+        stored = ws.read_periods(HOURLY_CONDITIONS, found["months"])
+        sums = stored.withColumns({m: expr(f"{m} * poll_count") for m in MEASURES})
+        changed = add_batch(sums, added, HOURLY_CONDITIONS.keys, number).where("changed")
+        means = changed.withColumns({m: expr(f"{m} / poll_count") for m in MEASURES})
+        ws.upsert(HOURLY_CONDITIONS, means)
 
-    run_stream(ws, hours, HOURLY_CONDITIONS, store, interval)
-    return ws.read(HOURLY_CONDITIONS)
+    AVERAGED_POLLS.follow(ws, landed, parse, store, interval)
+    return ws.read(HOURLY_CONDITIONS).drop("batch")

@@ -8,22 +8,27 @@ from freshet.session import checkpoint
 from freshet.sources.outputs import Output
 from freshet.workspace import Workspace
 
+Store = Callable[[DataFrame, int], None]
+
 
 def run_stream(
     ws: Workspace,
     rows: DataFrame,
     target: Output,
-    store: Callable[[DataFrame, int], None],
+    store: Store,
     interval: str | None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Hand each batch's new or changed ``rows`` to ``store``, along with the batch's number.
 
+    ``condense`` first reduces each batch on its own, which takes no state.
+
     After a stop, Spark repeats the batch that was under way, so storing one twice must be harmless.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
         # However often ``store`` reads the batch, the stream's state is updated once.
-        store(checkpoint(batch), number)
+        store(checkpoint(condense(batch) if condense else batch), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

@@ -1,7 +1,8 @@
 """The weather features, kept current from a stream of readings.
 
-The state is one row of totals per city and day, so a crowded city is reduced before the shuffle
-and a late reading simply changes an old day.
+Spark keeps no state for this stream. Each batch is reduced to totals per city and day, which are
+added to the stored ones, so a late reading simply changes an old day. Only the windows that hold a
+changed day are worked out again, from the stored days around it.
 """
 
 from datetime import date
@@ -10,63 +11,118 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.operators.keys import differences
 from freshet.operators.sizing import measured_lookup
 from freshet.plans.weather.daily import usable, with_obs_date
-from freshet.plans.weather.features import MONTH, WINDOW_FEATURES, daily_totals, window_means
+from freshet.plans.weather.features import MONTH, WEEK, WINDOW_FEATURES, daily_totals, window_means
+from freshet.reporting import checkpoint_with_tally
 from freshet.session import run_together
 from freshet.settings import DEFAULT_RUN_DATE, MEASURE_COLUMNS
 from freshet.sources.keyed import KeyedTable
 from freshet.sources.tables import stream_table
 from freshet.streaming.runner import run_stream
+from freshet.streaming.totals import add_batch
 from freshet.workspace import Workspace
 
 DAILY_TOTALS = KeyedTable(
     "weather/daily_totals",
-    {"city": "string", "obs_date": "date", "reading_count": "bigint", **MEASURE_COLUMNS},
+    {
+        "city": "string",
+        "obs_date": "date",
+        "reading_count": "bigint",
+        **MEASURE_COLUMNS,
+        "batch": "bigint",
+    },
     keys=("city", "obs_date"),
     period="year(obs_date)",
 )
+
+# ``aligned_in`` is the batch that last chose the weekday on which the city's windows start.
 CITY_SPANS = KeyedTable(
-    "weather/city_spans", {"city": "string", "first_day": "date", "last_day": "date"}, ("city",)
+    "weather/city_spans",
+    {"city": "string", "first_day": "date", "last_day": "date", "aligned_in": "bigint"},
+    keys=("city",),
 )
 
-_YEARS = f"sequence(year(from_start), year(to_start + {MONTH - 1}))"
+# The calendar is cut into stretches of so many days, by which a batch asks for stored rows.
+_STRETCH = 32
+
+
+def _stretch(day: str) -> str:
+    return f"int(floor(unix_date({day}) / {_STRETCH}))"
+
 
+def _batch_totals(readings: DataFrame) -> DataFrame:
+    return daily_totals(usable(with_obs_date(readings)))
 
-def affected_cities(changed_days: DataFrame, spans: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Each changed city's new span and the window starts to work out again; and their years.
 
-    A day before a city's first shifts all its windows, so the starts then cover them all.
+def affected_stretches(added: DataFrame, spans: DataFrame, batch: int) -> tuple[DataFrame, dict]:
+    """Each ``city`` of a batch with its new span, once for every ``stretch`` that has to be read.
+
+    Those lie around the added days, unless an earlier first day shifts all the city's windows. Also
+    returns their ``years``, and whether any city is ``realigned`` or has a ``grown`` span.
     """
-    cities, found = measured_lookup(
-        changed_days.groupBy("city")
-        .agg(expr("min(obs_date) AS earliest"), expr("max(obs_date) AS latest"))
-        .join(spans.toDF("city", "known_from", "known_to"), "city", "left")
+    around = (_stretch(f"obs_date + {days}") for days in (1 - MONTH, 0, MONTH - 1))
+    whole_span = f"sequence({_stretch('first_day')}, {_stretch('last_day')})"
+    years = (f"year(date_from_unix_date(stretch * {_STRETCH} + {n}))" for n in (0, _STRETCH - 1))
+    return measured_lookup(
+        added.selectExpr("city", "obs_date", f"explode(array({', '.join(around)})) AS stretch")
+        .groupBy("city")
+        .agg(
+            expr("min(obs_date) AS earliest"),
+            expr("max(obs_date) AS latest"),
+            expr("collect_set(stretch) AS near"),
+        )
+        .join(spans.toDF("city", "known_from", "known_to", "known_in"), "city", "left")
         .selectExpr(
             "city",
+            "near",
             "least(earliest, known_from) AS first_day",
             "greatest(latest, known_to) AS last_day",
-            f"earliest - {MONTH - 1} AS from_start",
-            "IF(earliest < known_from, last_day, latest) AS to_start",
+            f"IF(datediff(known_from, first_day) % {WEEK} = 0, known_in, {batch}) AS aligned_in",
+            "NOT (first_day <=> known_from AND last_day <=> known_to) AS grown",
+        )
+        .selectExpr(
+            "* EXCEPT (near)", f"explode(IF(aligned_in = {batch}, {whole_span}, near)) AS stretch"
         ),
-        years=f"flatten(collect_set({_YEARS}))",
+        years=f"flatten(collect_set(array({', '.join(years)})))",
+        realigned=f"any(aligned_in = {batch})",
+        grown="any(grown)",
     )
-    return cities, sorted(set(found["years"]))
 
 
-def window_changes(ws: Workspace, cities: DataFrame, years: list[int], run_date: date) -> DataFrame:
-    """The ``differences`` that bring the stored windows in line with the stored totals."""
+def merge_batch(ws: Workspace, run_date: date, added: DataFrame, batch: int) -> None:
+    """Add a batch's daily totals to the stored ones, and bring the windows in line with them.
 
-    def within_range(df: DataFrame) -> DataFrame:
-        starts_in_range = "window_start_date BETWEEN from_start AND to_start"
-        return df.join(cities, "city").where(starts_in_range).select(*WINDOW_FEATURES.columns)
+    The three tables are written at once. Totals and spans each record the batch, so whichever of
+    the writes a stop has let through, repeating the batch completes the others and adds nothing.
+    """
+    scope, found = affected_stretches(added, ws.read(CITY_SPANS), batch)
+
+    def in_scope(rows: DataFrame, day: str) -> DataFrame:
+        return rows.withColumn("stretch", expr(_stretch(day))).join(scope, ["city", "stretch"])
+
+    stored = in_scope(ws.read_periods(DAILY_TOTALS, found["years"]), "obs_date")
+    days, merged = checkpoint_with_tally(
+        add_batch(stored.select(*DAILY_TOTALS.columns), added, DAILY_TOTALS.keys, batch),
+        changed="any(changed)",
+    )
+    touched = f"{batch} IN (batch, aligned_in)"
+    windows = window_means(in_scope(days, "obs_date"), run_date, "first_day", touched)
+    if found["realigned"]:
+        outdated = (
+            in_scope(ws.read_periods(WINDOW_FEATURES, found["years"]), "window_start_date")
+            .where(f"datediff(window_start_date, first_day) % {WEEK} != 0")
+            .select(*WINDOW_FEATURES.keys)
+        )
+        windows = windows.unionByName(outdated, allowMissingColumns=True)
 
-    needed = f"obs_date BETWEEN from_start AND to_start + {MONTH - 1}"
-    days = ws.read_periods(DAILY_TOTALS, years).join(cities, "city").where(needed)
-    stored = ws.read_periods(WINDOW_FEATURES, years)
-    current = window_means(days, run_date, first_day="first_day")
-    return differences(within_range(stored), within_range(current), WINDOW_FEATURES.keys)
+    writes = [partial(ws.upsert, WINDOW_FEATURES, windows, delete_where="feature_date IS NULL")]
+    if merged["changed"]:
+        writes.append(partial(ws.upsert, DAILY_TOTALS, days.where("changed")))
+    if found["grown"]:
+        spans = scope.where("grown").select(*CITY_SPANS.columns).distinct()
+        writes.append(partial(ws.upsert, CITY_SPANS, spans))
+    run_together(ws.spark, *writes)
 
 
 def follow_readings(
@@ -80,18 +136,6 @@ def follow_readings(
     """Keep the 7-day and 30-day means current as readings land, in place of the batch job."""
     ws = Workspace(spark, input_dir, output_dir)
     readings = stream_table(spark, landing_dir or input_dir, "weather")
-    totals = daily_totals(usable(with_obs_date(readings)))
-
-    def store(changed_days: DataFrame, _number: int) -> None:
-        _, (cities, years) = run_together(
-            spark,
-            partial(ws.upsert, DAILY_TOTALS, changed_days),
-            partial(affected_cities, changed_days, ws.read(CITY_SPANS)),
-        )
-        changes = window_changes(ws, cities, years, run_date)
-        ws.upsert(WINDOW_FEATURES, changes, delete_where="removed")
-        # Last, so that a repeated batch still sees which first days it has moved.
-        ws.upsert(CITY_SPANS, cities)
-
-    run_stream(ws, totals, WINDOW_FEATURES, store, interval)
+    store = partial(merge_batch, ws, run_date)
+    run_stream(ws, readings, WINDOW_FEATURES, store, interval, condense=_batch_totals)
     return ws.read(WINDOW_FEATURES)

@@ -1,14 +1,21 @@
 """The folders that a job reads and writes."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import inspect
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.origins import Audit, Origin, load_origin, save_origin, stamp, withdraw_origin
 from freshet.session import new_folder, run_together
 from freshet.sources.keyed import KeyedTable
-from freshet.sources.outputs import Output
-from freshet.sources.tables import check_table, find_table, read_table
+from freshet.sources.outputs import CsvLog, Output
+from freshet.sources.tables import check_table, read_table
+
+log = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, str, str], DataFrame]
 
@@ -18,28 +25,45 @@ class Workspace:
 
     Several input folders may be given, with commas; a table comes from the first that has it.
     Without an ``output_dir``, results go to a new folder under ``spark.checkpoint.dir``.
+
+    A workspace notes what its job has read, and records that as the origin of all it writes, along
+    with the ``options`` that shape the job's result.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, **options: Any
+    ):
         self.spark = spark
         self.input_dir = input_dir
         self._chosen_output_dir = output_dir
+        self._options = options
         self._tables: dict[str, DataFrame] = {}
+        self._stamps: dict[str, dict | None] = {}
+        self._editions: dict[str, str | None] = {}
+        self._written: set[str] = set()
 
     @cached_property
     def output_dir(self) -> str:
         """The folder that outputs are stored in."""
         return self._chosen_output_dir or new_folder(self.spark)
 
+    def watch(self, *names: str) -> None:
+        """Make this job's outputs depend on input tables, as their files stand now."""
+        for name in set(names) - self._stamps.keys():
+            self._stamps[name] = stamp(self.spark, self.input_dir, name)
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         if name not in self._tables:
+            # First, so that a file which lands in between counts as a change next time.
+            self.watch(name)
             self._tables[name] = read_table(self.spark, self.input_dir, name)
         return self._tables[name]
 
     def has_table(self, name: str) -> bool:
         """Whether the input folder has a table, in any form."""
-        return find_table(self.spark, self.input_dir, name) is not None
+        self.watch(name)
+        return self._stamps[name] is not None
 
     def check_tables(self, *names: str) -> None:
         """Raise unless these input tables exist and have the declared columns."""
@@ -54,31 +78,79 @@ class Workspace:
         """Whether an output has been written in full."""
         return output.exists(self.spark, self.path(output))
 
+    def audit(self) -> Audit:
+        """A fresh look at which outputs are out of date."""
+        return Audit(self.spark, self.input_dir, self.output_dir)
+
+    def is_current(self, output: Output) -> bool:
+        """Whether an output is stored, and nothing that it was made from has changed since."""
+        return self.has(output) and not self.audit().change(output.name)
+
+    def predates(self, output: Output, table: str) -> bool:
+        """Whether an output was made from other files of an input table than those it has now."""
+        origin = load_origin(self.spark, self.output_dir, output.name) or Origin()
+        seen = origin.inputs.get(table)
+        return self.has_table(table) and seen not in (None, self._stamps[table])
+
     def read(self, output: Output) -> DataFrame:
         """The rows of a stored output."""
+        if output.name not in self._written:
+            origin = load_origin(self.spark, self.output_dir, output.name)
+            self._editions[output.name] = origin and origin.edition
         return output.read(self.spark, self.path(output))
 
     def read_periods(self, table: KeyedTable, periods: Collection[int]) -> DataFrame:
         """The rows of some periods of a keyed table."""
         return table.read(self.spark, self.path(table), periods)
 
+    def _record(self, output: Output, sources: Mapping[str, str | None]) -> None:
+        others = {name: edition for name, edition in sources.items() if name not in self._written}
+        origin = Origin(dict(self._stamps), others, self._options)
+        save_origin(self.spark, self.output_dir, output.name, origin)
+
+    @contextmanager
+    def _making(self, *outputs: Output) -> Iterator[None]:
+        """The outputs count as out of date until all of them have been written."""
+        for output in outputs:
+            withdraw_origin(self.spark, self.output_dir, output.name)
+            self._written.add(output.name)
+        yield
+        for output in outputs:
+            self._record(output, dict(self._editions))
+
     def write(self, output: Output, df: DataFrame) -> DataFrame:
         """Replace an output and return it as stored."""
-        output.write(df, self.path(output))
+        with self._making(output):
+            output.write(df, self.path(output))
         return self.read(output)
 
     def write_all(self, results: Mapping[Output, DataFrame]) -> None:
         """Replace several outputs at once."""
         writes = (partial(output.write, df, self.path(output)) for output, df in results.items())
-        run_together(self.spark, *writes)
+        with self._making(*results):
+            run_together(self.spark, *writes)
+
+    def append(self, output: CsvLog, df: DataFrame, complete: bool) -> None:
+        """Add rows to a log. It is up to date only if they ``complete`` it for the inputs."""
+        if complete:
+            with self._making(output):
+                output.append(df, self.path(output))
+        else:
+            withdraw_origin(self.spark, self.output_dir, output.name)
+            output.append(df, self.path(output))
 
     def upsert(self, table: KeyedTable, df: DataFrame, delete_where: str = "false") -> None:
-        """Replace or add the rows of ``df`` in a keyed table, keeping its other rows."""
+        """Replace or add the rows of ``df`` in a keyed table, keeping its other rows.
+
+        Tables that are kept up like this change together, so none is recorded as another's source.
+        """
         table.upsert(df, self.path(table), delete_where)
+        self._record(table, {})
 
     def merge(self, table: KeyedTable, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Like ``upsert``, for changes to most of a table. Returns the table as stored."""
-        table.merge(df, self.path(table), by)
+        with self._making(table):
+            table.merge(df, self.path(table), by)
         return self.read(table)
 
     def run(self, *jobs: Job) -> None:
@@ -86,7 +158,24 @@ class Workspace:
         steps = (partial(job, self.spark, self.input_dir, self.output_dir) for job in jobs)
         run_together(self.spark, *steps)
 
+    def update(self, makers: Mapping[Output, Job]) -> None:
+        """Run, once each, the jobs of those outputs that are missing or out of date.
+
+        A job gets the options that its output was last made with. Those given by a ``partial``
+        take their place, and an output that was made with others is out of date.
+        """
+        audit, due = self.audit(), {}
+        for output, job in makers.items():
+            given = job.keywords if isinstance(job, partial) else {}
+            reason = audit.change(output.name, **given) if self.has(output) else "it is missing"
+            if reason:
+                log.info("Making %s, since %s", output.name, reason)
+                earlier = (audit.origin(output.name) or Origin()).options
+                taken = earlier.keys() & inspect.signature(job).parameters.keys() - given.keys()
+                due[job] = partial(job, **{option: earlier[option] for option in taken})
+        self.run(*due.values())
+
     def need(self, makers: Mapping[Output, Job]) -> list[DataFrame]:
-        """Stored outputs, after running the job of each one that is still missing."""
-        self.run(*(job for output, job in makers.items() if not self.has(output)))
+        """Stored outputs, after an ``update``."""
+        self.update(makers)
         return [self.read(output) for output in makers]

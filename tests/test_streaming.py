@@ -2,17 +2,33 @@
 
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from freshet import streaming
+from freshet.functions.expressions import ddl
 from freshet.plans import weather
 from freshet.plans.weather import sql
-from freshet.streaming import window_features
-from freshet.streaming.polls import POLL_QUARANTINE
+from freshet.plans.weather.daily import with_obs_date
+from freshet.plans.weather.features import WINDOW_FEATURES, daily_totals
+from freshet.settings import DEFAULT_RUN_DATE
+from freshet.sources.schemas import INPUT_TABLES
+from freshet.streaming.polls import INGESTED_READINGS, POLL_QUARANTINE
+from freshet.streaming.window_features import CITY_SPANS, DAILY_TOTALS, merge_batch
 from freshet.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows, data_files, poll, small_country, state
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    poll,
+    small_country,
+    state,
+)
 
 EPOCH_WEEK = date(1969, 12, 29)
 
@@ -112,23 +128,72 @@ def test_a_lower_line_that_lands_late_moves_its_images_count(spark, inputs, outp
     )
 
 
-def test_a_batch_of_one_day_reads_and_writes_only_its_year(spark, inputs, output, monkeypatch):
-    inputs.add("weather", [(year, "Town", f"{year}-06-01", 1, 1, 1) for year in (2018, 2019, 2020)])
+def test_a_batch_reads_only_its_years_and_writes_only_its_windows(
+    spark, inputs, output, monkeypatch
+):
+    days = (date(2018, 1, 1) + timedelta(n) for n in range(3 * 365))
+    inputs.add("weather", [(0, "Town", str(day), 1, 1, 1) for day in days])
     streaming.follow_readings(spark, inputs.dir, output)
-    before, read, window_changes = data_files(output), [], window_features.window_changes
+    before, read, read_periods = data_files(output), [], Workspace.read_periods
 
     def note_files(*arguments):
-        changes = window_changes(*arguments)
-        read.extend(changes.inputFiles())
-        return changes
+        rows = read_periods(*arguments)
+        read.extend(rows.inputFiles())
+        return rows
 
-    monkeypatch.setattr(window_features, "window_changes", note_files)
-    inputs.add("weather", [(1, "Town", "2019-06-02", 3, 3, 3)])
+    monkeypatch.setattr(Workspace, "read_periods", note_files)
+    inputs.add("weather", [(1, "Town", day, 3, 3, 3) for day in ("2018-06-04", "2020-06-01")])
     streamed = streaming.follow_readings(spark, inputs.dir, output)
     assert_matches_sql(streamed, inputs.dir, sql.WINDOW_FEATURES)
-    written = [name for name in data_files(output) if name not in before and "spans" not in name]
-    assert (len(read), len(written)) == (3, 2)
-    assert all("/period=2019/" in name for name in read + written)
+    written = [name for name in data_files(output) if name not in before]
+    assert (len(read), len(written)) == (2, 4)
+    assert not any("/period=2019/" in name for name in read + written)
+    assert spark.read.parquet(f"{output}/{WINDOW_FEATURES.name}/000000001-changes").count() == 10
+    assert not Path(output, "_streams", WINDOW_FEATURES.name, "state").exists()
+
+
+@pytest.mark.parametrize(
+    "lost", [DAILY_TOTALS, CITY_SPANS, WINDOW_FEATURES], ids=lambda table: table.name
+)
+def test_a_repeated_batch_completes_its_writes_and_adds_nothing(spark, inputs, output, lost):
+    ws, upsert = Workspace(spark, inputs.dir, output), Workspace.upsert
+
+    def merge(number, *days):
+        inputs.add("weather", rows := [(0, city, day, 10 + number, 50, 1) for city, day in days])
+        totals = daily_totals(with_obs_date(frame(spark, ddl(INPUT_TABLES["weather"]), rows)))
+        return partial(merge_batch, ws, DEFAULT_RUN_DATE, totals, number)
+
+    def lose_one(self, table, *arguments, **options):
+        if table is not lost:
+            upsert(self, table, *arguments, **options)
+
+    merge(0, ("Moved", "2020-01-10"), ("Moved", "2021-03-01"), ("In step", "2020-01-15"))()
+    late = merge(1, ("Moved", "2020-01-01"), ("Moved", "2020-01-10"), ("In step", "2020-01-01"))
+    with patch.object(Workspace, "upsert", lose_one):
+        late()
+    late()
+    totals = data_files(ws.path(DAILY_TOTALS))
+    late()
+    assert data_files(ws.path(DAILY_TOTALS)) == totals
+    assert_matches_sql(ws.read(WINDOW_FEATURES), inputs.dir, sql.WINDOW_FEATURES)
+
+
+def test_the_state_levels_off_and_a_poll_years_late_still_counts_once(spark, inputs, output):
+    def polls_of(year):
+        days = (datetime(year, 1, 1) + timedelta(n // 10) for n in range(100))
+        return [poll(1000 * year + n, fetched_at=day) for n, day in enumerate(days)]
+
+    inputs.add("states", [state("Alpha", 1)])
+    state_rows, folder = [], f"{output}/_streams/{INGESTED_READINGS.name}"
+    never_seen = [poll(year, fetched_at=datetime(year, 1, 1)) for year in (1960, 2020)]
+    deliveries = {2020: [], 2022: polls_of(2020) + never_seen, 2025: polls_of(2020) + never_seen}
+    for year, late in deliveries.items():
+        inputs.add("weather_polls", polls_of(year) + late * 2)
+        readings = streaming.ingest_polls(spark, inputs.dir, output)
+        state_rows.append(spark.read.load(folder, "statestore").count())
+    assert len(set(state_rows)) == 1 and 0 < state_rows[0] <= 50
+    polls = sum(map(polls_of, deliveries), never_seen)
+    assert_rows(readings.select("poll_id"), [(answer["poll_id"],) for answer in polls])
 
 
 def test_a_late_report_displaces_a_later_one_but_never_the_archive(spark, inputs, output):
