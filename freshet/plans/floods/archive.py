@@ -82,7 +82,7 @@ def extract_archive_floods(
 ) -> DataFrame:
     """Store the archive's floods in the monitored states. One on a border counts for both."""
     ws = Workspace(spark, input_dir, output_dir)
-    located = inspect_archive(spark, input_dir, ws.output_dir)
+    located = ws.write(INSPECTION, located_records(ws.table("flood_archive"), ws.table("states")))
     floods = Tally(
         monitored_floods(located, ws.table("states")),
         landmarks=f"count_if(year(event_date) = {LANDMARK_YEAR})",

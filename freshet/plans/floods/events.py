@@ -77,8 +77,8 @@ def _extracts(ws: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def flood_events(ws: Workspace) -> DataFrame:
-    """The stored event table, or the same events straight from the inputs if there is none."""
-    return ws.read(EVENTS) if ws.has(EVENTS) else merge_catalogues(*_extracts(ws))
+    """The stored event table if it is up to date, or else the events straight from the inputs."""
+    return ws.read(EVENTS) if ws.is_current(EVENTS) else merge_catalogues(*_extracts(ws))
 
 
 def study_events(ws: Workspace) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -53,7 +54,7 @@ def update_image_features(
     A late line can move an image elsewhere. With ``retire_outdated``, counts that the log no
     longer gives are dropped.
     """
-    ws = Workspace(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir, run_date=run_date)
     counts = weekly_counts(ws.table("image_log"))
     store = ws.write if retire_outdated else ws.merge
     return store(IMAGE_FEATURES, counts.withColumn("feature_date", expr(literal(run_date))))
@@ -81,7 +82,7 @@ def pivot_image_counts(
 ) -> DataFrame:
     """Spread the counts into a row per lower-cased region and a column for each listed Monday."""
     ws = Workspace(spark, input_dir, output_dir)
-    (counts,) = ws.need({IMAGE_FEATURES: update_image_features})
+    (counts,) = ws.need({IMAGE_FEATURES: partial(update_image_features, retire_outdated=True)})
     require_unique(counts, REGION_WEEK, "weekly image counts")
     cells = counts.selectExpr("lower(region) AS region", f"{WEEK_LABEL} AS week", "image_count")
     labels = [f"{monday:%Y_%m_%d}" for monday in weeks]

@@ -88,8 +88,10 @@ def with_measured_areas(socioeconomic: DataFrame, totals: DataFrame) -> DataFram
 
 
 def current_areas(ws: Workspace) -> DataFrame:
-    """The stored copy of the socioeconomic table, or the input until there is one."""
-    return ws.read(SOCIOECONOMIC) if ws.has(SOCIOECONOMIC) else ws.table("socioeconomic")
+    """The stored copy of the socioeconomic table, or the input if that is newer or there's none."""
+    if ws.predates(SOCIOECONOMIC, "socioeconomic") or not ws.has(SOCIOECONOMIC):
+        return ws.table("socioeconomic")
+    return ws.read(SOCIOECONOMIC)
 
 
 def area_cells(socioeconomic: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def update_areas(
     Rows without parcels keep their estimate, and no row is added. With ``rescue``, parcels that
     cross themselves are rebuilt and count too.
     """
-    ws = Workspace(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir, rescue=rescue)
     parcels = with_rescued(stored_parcels(ws)) if rescue else repaired_parcels(ws)
     mapped = parcels.select("state_label").distinct()
     updated = Tally(

@@ -110,8 +110,8 @@ def _store_parcels(ws: Workspace) -> DataFrame:
 
 
 def stored_parcels(ws: Workspace) -> DataFrame:
-    """All parcels after repair, which is done first if no job has yet."""
-    return ws.read(PARCELS) if ws.has(PARCELS) else _store_parcels(ws)
+    """All parcels after repair, which is done first unless a job has done it for these files."""
+    return ws.read(PARCELS) if ws.is_current(PARCELS) else _store_parcels(ws)
 
 
 def repaired_parcels(ws: Workspace, status: str = "kept") -> DataFrame:

@@ -55,7 +55,8 @@ def refresh_areas_from_files(
     coordinate system. The kept and rescued parcels are written by state under the provider's ids.
     Returns each socioeconomic row with the number of parcels behind its area.
     """
-    ws = Workspace(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir, rescue=True)
+    ws.watch("land_use")
     path = table_path(spark, input_dir, "land_use", "geojson", "geojsonl")
     features = read_parcels(spark, path, {**INPUT_TABLES["land_use"], "source_id": "string"})
     filed = ws.write(FILED_PARCELS, repair_parcels(features, "source_id"))

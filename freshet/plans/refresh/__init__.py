@@ -1,7 +1,15 @@
 """Everything from the inputs to the feature and serving tables, as one run that can be resumed."""
 
 from freshet.plans.refresh.changes import refresh_and_compare
+from freshet.plans.refresh.collected import refresh_collected
 from freshet.plans.refresh.stages import refresh_all, rehearse_restart
-from freshet.plans.refresh.upkeep import list_superseded_folders
+from freshet.plans.refresh.upkeep import list_outdated_outputs, list_superseded_folders
 
-__all__ = ["list_superseded_folders", "refresh_all", "refresh_and_compare", "rehearse_restart"]
+__all__ = [
+    "list_outdated_outputs",
+    "list_superseded_folders",
+    "refresh_all",
+    "refresh_and_compare",
+    "refresh_collected",
+    "rehearse_restart",
+]

@@ -78,7 +78,8 @@ def _marker(ws: Workspace, stage: Stage, run_date: date) -> str:
 
 
 def _is_finished(ws: Workspace, stage: Stage, run_date: date) -> bool:
-    return files.exists(ws.spark, _marker(ws, stage, run_date)) and all(map(ws.has, stage.outputs))
+    marked = files.exists(ws.spark, _marker(ws, stage, run_date))
+    return marked and all(map(ws.is_current, stage.outputs))
 
 
 def _run(ws: Workspace, stage: Stage, run_date: date) -> None:
@@ -103,8 +104,9 @@ def refresh_all(
     """Run all stages for ``run_date``, and count the rows that each has stored.
 
     A stage is marked once all its writes are done. Starting again with the same output folder and
-    date skips the marked stages and redoes the others, so a half-written one is replaced. A failing
-    stage fails the run. The run ends with the step that holds the stage ``stop_after``.
+    date skips the marked stages whose inputs are unchanged and redoes the others, so a half-written
+    one is replaced. A failing stage fails the run. The run ends with the step that holds the stage
+    ``stop_after``.
 
     A run on a filled folder retires the windows and counts that late rows have outdated.
     """

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.origins import recorded_outputs
 from freshet.plans.training.features import FEATURE_SOURCES
 from freshet.streaming.flood_events import LIVE_EVENTS
 from freshet.streaming.image_counts import COUNTED_IMAGES, RUNNING_COUNTS
-from freshet.streaming.polls import HOURLY_CONDITIONS
+from freshet.streaming.polls import AVERAGED_POLLS, HOURLY_CONDITIONS, INGESTED_POLLS
 from freshet.streaming.window_features import CITY_SPANS, DAILY_TOTALS
 from freshet.workspace import Workspace
 
 VERSIONED_TABLES = (
     *FEATURE_SOURCES,
+    AVERAGED_POLLS.seen,
     CITY_SPANS,
     COUNTED_IMAGES,
     DAILY_TOTALS,
     HOURLY_CONDITIONS,
+    INGESTED_POLLS.seen,
     LIVE_EVENTS,
     RUNNING_COUNTS,
 )
@@ -34,3 +37,17 @@ def list_superseded_folders(
         for folder in table.superseded(spark, ws.path(table))
     ]
     return spark.createDataFrame(folders, "table_name string, folder string")
+
+
+def list_outdated_outputs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the stored outputs that no longer match the inputs, each with the reason.
+
+    Nothing is read but file names, sizes and times, and nothing is written.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    audit = ws.audit()
+    reasons = ((name, audit.change(name)) for name in recorded_outputs(spark, ws.output_dir))
+    outdated = [(name, reason) for name, reason in reasons if reason]
+    return spark.createDataFrame(outdated, "output string, reason string")

@@ -40,6 +40,7 @@ from freshet.plans.weather.features import (
     MEAN_COLUMNS,
     WINDOW_FEATURES,
     city_means,
+    rebuild_window_features,
     update_window_features,
     weather_windows,
     with_mean_features,
@@ -54,8 +55,8 @@ from freshet.workspace import Workspace
 # The three feature tables, and the job that keeps each one.
 FEATURE_SOURCES = {
     SOCIOECONOMIC: update_areas,
-    IMAGE_FEATURES: update_image_features,
-    WINDOW_FEATURES: update_window_features,
+    IMAGE_FEATURES: partial(update_image_features, retire_outdated=True),
+    WINDOW_FEATURES: partial(update_window_features, retire_outdated=True),
 }
 
 # The cells that a model can count on, which are also stored with the rows.
@@ -197,9 +198,28 @@ def merge_climate_features(
 
 def stored_features(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """The rows and the states' cells of the feature table, merged first if need be."""
-    if not (ws.has(FEATURE_TABLE) and ws.has(FEATURE_CELLS)):
-        ws.run(merge_features)
-    return ws.read(FEATURE_TABLE), ws.read(FEATURE_CELLS)
+    rows, cells = ws.need(dict.fromkeys((FEATURE_TABLE, FEATURE_CELLS), merge_features))
+    return rows, cells
+
+
+def update_collected(shared: Workspace, run_date: date) -> tuple[Workspace, DataFrame]:
+    """Bring the collectors' readings, and the feature table made from them, up to date.
+
+    Returns the workspace in which those readings are the ``weather`` table, and the readings.
+    """
+    (readings,) = shared.need({COLLECTED_READINGS: store_collected_readings})
+    folder = shared.path(COLLECTED_READINGS).rpartition("/")[0]
+    ws = Workspace(shared.spark, f"{folder},{shared.input_dir}", folder)
+    ws.update(
+        {
+            WINDOW_FEATURES: partial(rebuild_window_features, run_date=run_date),
+            IMAGE_FEATURES: partial(FEATURE_SOURCES[IMAGE_FEATURES], run_date=run_date),
+            SOCIOECONOMIC: update_areas,
+            TRAINING_TABLE: build_training_table,
+        }
+    )
+    stored_features(ws)
+    return ws, readings
 
 
 def merge_collected_features(
@@ -211,19 +231,11 @@ def merge_collected_features(
     """Build the windows and the feature table from the collectors' readings instead of the store.
 
     They are written under ``collected`` in the output folder, apart from those of the store. Each
-    row of the result tells the ``source`` and ``obs_time`` of its reading.
+    row of the result tells the ``source`` and ``obs_time`` of its reading. A later run takes in the
+    files that have landed since, and redoes only what those change.
     """
-    shared = Workspace(spark, input_dir, output_dir)
-    readings = store_collected_readings(spark, input_dir, shared.output_dir)
-    folder = shared.path(COLLECTED_READINGS).rpartition("/")[0]
-    ws = Workspace(spark, f"{folder},{input_dir}", folder)
-    ws.run(
-        partial(update_window_features, run_date=run_date, retire_outdated=True),
-        partial(update_image_features, run_date=run_date, retire_outdated=True),
-        update_areas,
-        build_training_table,
-    )
-    features = merge_features(spark, ws.input_dir, folder)
+    ws, readings = update_collected(Workspace(spark, input_dir, output_dir), run_date)
+    features = ws.read(FEATURE_TABLE).fillna(0, list(_HEADLINE_COLUMNS))
     origins = readings.selectExpr("obs_id", "source", "CAST(obs_time AS TIMESTAMP_NTZ) AS obs_time")
     return features.join(origins, "obs_id", "left").select(
         *ROW_KEY, "source", "obs_time", *features.drop(*ROW_KEY).columns

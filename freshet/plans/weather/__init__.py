@@ -3,6 +3,7 @@
 from freshet.plans.weather.daily import summarise_days
 from freshet.plans.weather.features import (
     average_city_features,
+    rebuild_window_features,
     refresh_recent_windows,
     update_window_features,
 )
@@ -57,6 +58,7 @@ __all__ = [
     "list_nearest_stations",
     "load_observations",
     "profile_measures",
+    "rebuild_window_features",
     "reconcile_windows",
     "refresh_recent_windows",
     "report_poll_outcomes",

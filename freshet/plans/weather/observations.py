@@ -57,13 +57,18 @@ def _as_observations(collected: DataFrame, source: str) -> DataFrame:
 def load_observations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stack the files of the four collectors into one typed table, each row with its source."""
+    """Stack the files of the four collectors into one typed table, each row with its source.
+
+    A collector runs first unless it has already seen its inputs as they are now.
+    """
     ws = Workspace(spark, input_dir, output_dir)
-    ws.run(*(collect for output, collect in COLLECTORS.values() if not ws.has(output)))
+    # While no state has a station there is no history, through which a first one could be noticed.
+    ws.watch("stations")
+    ws.update(dict(COLLECTORS.values()))
     collected = [
         _as_observations(ws.read(output), source)
         for source, (output, _) in COLLECTORS.items()
-        if ws.has(output)
+        if ws.is_current(output)
     ]
     return ws.write(OBSERVATIONS, reduce(DataFrame.unionByName, collected))
 
@@ -76,12 +81,13 @@ def store_collected_readings(
     Rows are numbered within buckets of their hash, so the same readings get the same ids in any
     order and without a global sort.
     """
-    collected = load_observations(spark, input_dir, output_dir)
+    ws = Workspace(spark, input_dir, output_dir)
+    (collected,) = ws.need({OBSERVATIONS: load_observations})
     content = ", ".join(collected.columns)
     number = f"row_number() OVER (PARTITION BY bucket ORDER BY {content})"
     readings = collected.selectExpr("*", f"pmod(xxhash64({content}), {_ID_BUCKETS}) AS bucket")
     numbered = readings.selectExpr("*", f"{number} * {_ID_BUCKETS}L + bucket AS obs_id")
-    return Workspace(spark, input_dir, output_dir).write(COLLECTED_READINGS, numbered)
+    return ws.write(COLLECTED_READINGS, numbered)
 
 
 def window_collected_weather(

@@ -130,7 +130,8 @@ def append_polls(
     skipped = _tally_skipped(state_polls(spread(polls), ws.table("states")))
     readings = skipped.rows.where("status = 'good'").select(*POLL_LOG.columns).distinct()
     logged = POLL_LOG.read_months(spark, ws.path(POLL_LOG), since, before)
-    POLL_LOG.append(readings.join(logged, "poll_id", "left_anti"), ws.path(POLL_LOG))
+    all_days = (since, before) == (date.min, date.max)
+    ws.append(POLL_LOG, readings.join(logged, "poll_id", "left_anti"), complete=all_days)
     log.info("Polls left out of the log: %s", skipped.values())
     return ws.read(POLL_LOG)
 

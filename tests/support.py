@@ -57,7 +57,7 @@ class Inputs:
     def write(self, name: str, content: str | bytes) -> None:
         """Add a download."""
         path = self.folder / name
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
