@@ -1,12 +1,10 @@
 """Arrow UDFs over the edges of tidy shapes, each working on a whole batch at once in numpy.
 
 Finding edges that meet needs a loop that stops early, which array expressions lack, and a self-join
-would shuffle every vertex. The projection can be written as an array expression, but Spark
-interprets those, at several times the cost.
+would shuffle every vertex.
 """
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,80 +12,34 @@ from pyspark import cloudpickle
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
-from freshet.functions.projections import EQUATOR_RADIUS_M, FLATTENING, UTM_SCALE
+from freshet.functions.edges import Edges
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _parents(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-
-
-class _Edges:
-    """The edges of a batch of shapes in ring order, with the ring and shape of each."""
-
-    def __init__(self, shapes: pa.Array):
-        polygons = shapes.flatten()
-        rings = polygons.flatten()
-        x, y = (axis.to_numpy(zero_copy_only=False) for axis in rings.flatten().flatten())
-        ring, polygon = _parents(rings), _parents(polygons)
-        start = np.flatnonzero(ring[:-1] == ring[1:])
-        self.x1, self.y1, self.x2, self.y2 = x[start], y[start], x[start + 1], y[start + 1]
-        self.dx, self.dy = self.x2 - self.x1, self.y2 - self.y1
-        self.ring = ring[start]
-        self.ring_size = np.bincount(self.ring, minlength=len(rings))
-        self.ring_is_hole = np.diff(polygon, prepend=-1) == 0
-        self.ring_shape = _parents(shapes)[polygon]
-        self.shape = self.ring_shape[self.ring]
-
-    def nearby(self, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Index arrays of the edges of one group whose bounding boxes meet, a slice at a time.
-
-        Edges are sorted from west to east, and each looks ahead only as far as it reaches.
-        """
-        west, east = np.minimum(self.x1, self.x2), np.maximum(self.x1, self.x2)
-        south, north = np.minimum(self.y1, self.y2), np.maximum(self.y1, self.y2)
-        order = np.lexsort((west, group))
-        ranks = np.arange(len(order))
-        for step in range(1, len(order)):
-            ranks = ranks[ranks + step < len(order)]
-            a, b = order[ranks], order[ranks + step]
-            in_reach = (group[a] == group[b]) & (west[b] <= east[a])
-            if not in_reach.any():
-                return
-            ranks = ranks[in_reach]
-            meet = in_reach & (south[a] <= north[b]) & (south[b] <= north[a])
-            yield a[meet], b[meet]
-
-    def sides(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How far left of the edges ``a`` the starts and the ends of the edges ``b`` lie."""
-        x, y, dx, dy = self.x1[a], self.y1[a], self.dx[a], self.dy[a]
-        return (
-            dx * (self.y1[b] - y) - dy * (self.x1[b] - x),
-            dx * (self.y2[b] - y) - dy * (self.x2[b] - x),
-        )
-
-
 @arrow_udf(BooleanType())
 def rings_are_simple(shapes: pa.Array) -> pa.Array:
     """Whether no ring of the shape crosses, touches or retraces itself."""
-    edges = _Edges(shapes)
-    simple = np.ones(len(shapes), dtype=bool)
-    for a, b in edges.nearby(edges.ring):
+    edges = Edges(shapes)
+    simple = np.ones(len(edges.ring_size), dtype=bool)
+    for a, b in edges.nearby(edges.ring, wanted=simple):
         (b1, b2), (a1, a2) = edges.sides(a, b), edges.sides(b, a)
         meet = (a1 * a2 <= 0) & (b1 * b2 <= 0)
         opposed = edges.dx[a] * edges.dx[b] + edges.dy[a] * edges.dy[b] < 0
         retrace = (b1 == 0) & (b2 == 0) & opposed
         consecutive = (abs(a - b) == 1) | (abs(a - b) == edges.ring_size[edges.ring[a]] - 1)
-        simple[edges.shape[a[np.where(consecutive, retrace, meet)]]] = False
-    return pa.array(simple)
+        simple[edges.ring[a[np.where(consecutive, retrace, meet)]]] = False
+    return pa.array(np.bincount(edges.ring_shape[~simple], minlength=len(shapes)) == 0)
 
 
 @arrow_udf(ArrayType(DoubleType()))
 def crossing_longitudes(shapes: pa.Array) -> pa.Array:
-    """The x of every point where two edges of the shape cross, within a ring or between rings."""
-    edges = _Edges(shapes)
+    """The x of every point where two edges of the shape cross, within a ring or between rings.
+
+    A point may be listed more than once.
+    """
+    edges = Edges(shapes)
     owners, longitudes = [np.empty(0, dtype=int)], [np.empty(0)]
     for a, b in edges.nearby(edges.shape):
         (b1, b2), (a1, a2) = edges.sides(a, b), edges.sides(b, a)
@@ -99,36 +51,3 @@ def crossing_longitudes(shapes: pa.Array) -> pa.Array:
     order = np.argsort(owner, kind="stable")
     offsets = np.searchsorted(owner[order], np.arange(len(shapes) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(longitudes)[order])
-
-
-def _to_utm(lon: np.ndarray, lat: np.ndarray, zone: np.ndarray) -> np.ndarray:
-    """Degrees as complex metres: north of the equator, and east of the zone's central meridian.
-
-    This is Krüger's series as given in Karney, "Transverse Mercator with an accuracy of a few
-    nanometers" (2011). It stays accurate far outside the zone, where stray parcels lie.
-    """
-    n, e = FLATTENING / (2 - FLATTENING), np.sqrt(FLATTENING * (2 - FLATTENING))
-    series = {
-        2: n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180,
-        4: 13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
-        6: 61 * n**3 / 240 - 103 * n**4 / 140,
-    }
-    offset, sine = np.radians(lon - (6 * zone - 183)), np.sin(np.radians(lat))
-    tangent = np.sinh(np.arctanh(sine) - e * np.arctanh(e * sine))
-    east = np.arctanh(np.sin(offset) / np.hypot(1, tangent))
-    on_sphere = np.arctan2(tangent, np.cos(offset)) + 1j * east
-    on_ellipsoid = on_sphere + sum(factor * np.sin(k * on_sphere) for k, factor in series.items())
-    return UTM_SCALE * EQUATOR_RADIUS_M / (1 + n) * (1 + n**2 / 4 + n**4 / 64) * on_ellipsoid
-
-
-@arrow_udf(DoubleType())
-def utm_area(shapes: pa.Array, zones: pa.Array) -> pa.Array:
-    """The square metres of a shape in degrees, projected to a UTM zone: outer rings less holes."""
-    edges = _Edges(shapes)
-    corners = _to_utm(edges.x1, edges.y1, zones.to_numpy()[edges.shape])
-    # Seen from its ring's first corner, each edge spans a triangle; the closing edge spans none.
-    spokes = corners - corners[(np.cumsum(edges.ring_size) - edges.ring_size)[edges.ring]]
-    triangles = (spokes.conj() * np.roll(spokes, -1)).imag / 2
-    ring_areas = abs(np.bincount(edges.ring, triangles, len(edges.ring_size)))
-    signed = np.where(edges.ring_is_hole, -ring_areas, ring_areas)
-    return pa.array(np.bincount(edges.ring_shape, signed, len(shapes)), pa.float64())

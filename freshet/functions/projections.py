@@ -5,11 +5,17 @@ from freshet.functions.expressions import literal
 SRID_DEGREES = 4326
 SRID_WEB_MERCATOR = 3857
 
+# The EPSG code of a UTM zone is one of these plus its number.
+SRID_UTM_NORTH, SRID_UTM_SOUTH = 32600, 32700
+
 # The WGS 84 ellipsoid, and the scale on a UTM zone's central meridian.
 EQUATOR_RADIUS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
 UTM_SCALE = 0.9996
 
+# What UTM adds to all eastings, and to the northings of the southern zones.
+FALSE_EASTING_M, FALSE_NORTHING_M = 500_000, 10_000_000
+
 
 def to_degrees(shape: str, srid: str) -> str:
     """The shape in longitude and latitude; null if its coordinate system isn't supported."""
@@ -25,3 +31,9 @@ def to_degrees(shape: str, srid: str) -> str:
 def utm_zone(longitude: str) -> str:
     """The number of the six-degree zone that holds a longitude."""
     return f"CAST(floor(({longitude} + 180) / 6) + 1 AS INT)"
+
+
+def is_utm(srid: str) -> str:
+    """Whether an EPSG code is that of a WGS 84 UTM zone."""
+    zones = (f"{srid} BETWEEN {n + 1} AND {n + 60}" for n in (SRID_UTM_NORTH, SRID_UTM_SOUTH))
+    return f"({' OR '.join(zones)})"

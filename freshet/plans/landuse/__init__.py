@@ -17,8 +17,10 @@ from freshet.plans.landuse.cleaning import (
     untangle_invalid_parcels,
 )
 from freshet.plans.landuse.state_files import refresh_areas_from_files
+from freshet.plans.landuse.topology import check_topology
 
 __all__ = [
+    "check_topology",
     "export_map_documents",
     "export_map_layers",
     "find_misfiled_parcels",

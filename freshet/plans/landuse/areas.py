@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.functions.outlines import utm_area
 from freshet.functions.projections import utm_zone
 from freshet.functions.text import column_label
+from freshet.functions.utm import utm_area
 from freshet.operators.keys import require_unique, update_matching
 from freshet.operators.proximity import nearest_site
 from freshet.operators.reshape import pivot_sums

@@ -125,11 +125,12 @@ def valid_parcels_of(ws: Workspace, state: str) -> DataFrame:
     return repair_parcels(spread(filed)).where("status = 'kept'")
 
 
-def _counts_by_state(parcels: DataFrame) -> DataFrame:
+def counts_by_state(parcels: DataFrame, kept: str = "kept") -> DataFrame:
+    """How many parcels each state has, how many of them have the status ``kept``, and the rest."""
     return parcels.groupBy("state_label").agg(
         expr("count(*) AS feature_count"),
-        expr("count_if(status = 'kept') AS kept_count"),
-        expr("count_if(status != 'kept') AS removed_count"),
+        expr(f"count_if(status = {literal(kept)}) AS kept_count"),
+        expr(f"count_if(status != {literal(kept)}) AS removed_count"),
     )
 
 
@@ -144,7 +145,7 @@ def screen_land_use(
         .groupBy("state_label")
         .agg(expr("count(*) AS written_count"))
     )
-    counts = _counts_by_state(parcels).join(written, "state_label", "full").fillna(0)
+    counts = counts_by_state(parcels).join(written, "state_label", "full").fillna(0)
     mismatch = ws.write(SCREENED_COUNTS, counts).where("written_count != kept_count").first()
     if mismatch is not None:
         raise RuntimeError(f"the written parcels don't match the kept ones: {mismatch}")
@@ -162,7 +163,7 @@ def repair_land_use(
         {
             REPAIRED_LAYERS: parcels.where("status = 'kept'"),
             SET_ASIDE: parcels.where("status != 'kept'"),
-            REPAIRED_COUNTS: _counts_by_state(parcels),
+            REPAIRED_COUNTS: counts_by_state(parcels),
         }
     )
     log.info("Counts of kept and removed parcels are in %s", ws.path(REPAIRED_COUNTS))

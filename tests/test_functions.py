@@ -10,9 +10,10 @@ import pytest
 from freshet.functions import geometry, meteo, text, times
 from freshet.functions.expressions import literal, quoted, recode
 from freshet.functions.geometry import GEOMETRY, Box
-from freshet.functions.outlines import rings_are_simple, utm_area
+from freshet.functions.outlines import rings_are_simple
 from freshet.functions.projections import to_degrees, utm_zone
 from freshet.functions.sphere import great_circle_km
+from freshet.functions.utm import utm_area
 from tests.support import frame, rectangle, ring
 
 
