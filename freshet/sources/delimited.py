@@ -1,18 +1,24 @@
 """Downloads in text form: headed CSV, headerless TSV and plain lines."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from freshet.functions.expressions import ddl, quoted
+from freshet.functions.expressions import ddl, literal, once, quoted
+from freshet.operators.numbering import number_in_order
 from freshet.session import checkpoint
 from freshet.sources.schemas import PROVIDER_NAMES
+from freshet.sources.splitting import CSV_ROWS, has_large_file, split_records
 
 # RFC 4180: a quote inside a quoted field is doubled, and such a field may span lines.
 # A header that doesn't name the declared columns is an error, never read by position.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
+# A cast alone would also take NaN, Infinity, 0x1p3 and 7f for numbers.
+_NUMBER = r"^\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*\z"
+
 
 def number_rows(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
@@ -36,29 +42,126 @@ def number_rows(scan: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> dict[str, str | None]:
+    """Each title of the files, with the one of ``columns`` that it names, if any."""
+    known = {name: name for name in columns}
+    known.update({PROVIDER_NAMES.get(name, name).lower(): name for name in columns})
+    titles = spark.read.csv(path, **CSV_DIALECT).columns
+    return {title: known.get(title.lower()) for title in titles}
+
+
+def _parse_records(spark: SparkSession, path: str, kinds: Mapping[str, str]) -> DataFrame:
+    """The ``file``, ``record_no``, ``raw_text`` and ``fields`` of files with the titles ``kinds``.
+
+    ``fields`` has ``f0``, ``f1`` and so on, and ``broken`` if their number or a type is wrong. Any
+    number of tasks share a file. Headers and blank lines give no row; another header is an error.
+    """
+
+    def parse(types: Sequence[str]) -> str:
+        schema = ", ".join([*(f"f{n} {kind}" for n, kind in enumerate(types)), "broken string"])
+        options = """map('escape', '"', 'columnNameOfCorruptRecord', 'broken')"""
+        return f"from_csv(raw_text, '{schema}', {options})"
+
+    # Spark makes up a name for an empty title, and adds its number to one that repeats.
+    same_titles = " AND ".join(
+        f"{literal(title.lower())} IN (lower(h.f{n}), coalesce(lower(h.f{n}), '_c') || {n})"
+        for n, title in enumerate(kinds)
+    )
+    first_title = literal(f'(?i)^"?{re.escape(next(iter(kinds)))}')
+    is_header = (
+        f"(record_no = 0 OR raw_text RLIKE {first_title})"
+        f" AND exists(array({parse(['string'] * len(kinds))}), h -> ({same_titles}) IS TRUE)"
+    )
+    other_header = "raise_error(concat(file, ' does not start with the header of the others'))"
+    plain_breaks = r"IF(text RLIKE r'\r\n?\z', replace(text, '\r\n', '\n'), text)"
+    return (
+        split_records(spark, path, CSV_ROWS)
+        .selectExpr("file", "record_no", once(rf"rtrim('\r\n', {plain_breaks})") + " AS raw_text")
+        .where(f"raw_text != '' AND IF({is_header}, false, record_no > 0 OR {other_header})")
+        .selectExpr("*", f"{once(parse(list(kinds.values())))} AS fields")
+    )
+
+
+def _with_ids(records: DataFrame, row_id: str) -> DataFrame:
+    """Number parsed records from 1 in the order of their files, unless they have their own ids."""
+    if row_id in records.columns:
+        return records
+    numbered = number_in_order(checkpoint(records), row_id, "file", "record_no")
+    return numbered.withColumn(row_id, expr(f"{row_id} + 1"))
+
+
 def read_headed_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    multi_line: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Those of ``columns`` that the header has, by our name or the provider's, in any case.
 
-    The first of ``columns`` is the table's id. If the files have none, their rows are numbered.
-    Values that don't fit their type are null; a file with another header is an error.
+    The first of ``columns`` is the table's id. If the files have none, their rows are numbered. A
+    file with another header is an error. Values that don't fit their type are null, or if the read
+    is ``strict`` fail the reading job; ``screen_csv`` sets such records aside instead.
 
-    With ``multi_line``, a quoted field may span lines, but then a file is read by a single task.
+    With ``multi_line``, a quoted field may span lines. A large file is shared among tasks either
+    way, but then that takes a pass to find its records.
     """
-    dialect = {**CSV_DIALECT, "multiLine": multi_line}
-    known = {name: name for name in columns}
-    known.update({PROVIDER_NAMES.get(name, name).lower(): name for name in columns})
-    titles = spark.read.csv(path, **dialect).columns
-    header = {title: known.get(title.lower()) for title in titles}
-    schema = ddl({title: columns.get(name, "string") for title, name in header.items()})
-    found = spark.read.csv(path, schema, **dialect).selectExpr(
-        *(f"{quoted(title)} AS {name}" for title, name in header.items() if name)
-    )
-    row_id = next(iter(columns))
+    header, row_id = _header(spark, path, columns), next(iter(columns))
+    kinds = {title: columns.get(name, "string") for title, name in header.items()}
+    if multi_line and has_large_file(spark, path):
+        records = _parse_records(spark, path, kinds)
+        if strict:
+            damaged = "concat('a damaged record in ', file, ': ', raw_text)"
+            records = records.where(f"assert_true(fields.broken IS NULL, {damaged}) IS NULL")
+        named = (f"fields.f{n} AS {name}" for n, name in enumerate(header.values()) if name)
+        rows = _with_ids(records.selectExpr("file", "record_no", *named), row_id)
+        return rows.drop("file", "record_no")
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    scan = spark.read.csv(path, ddl(kinds), **{**CSV_DIALECT, "multiLine": multi_line}, mode=mode)
+    found = scan.selectExpr([f"{quoted(t)} AS {name}" for t, name in header.items() if name])
     return found if row_id in found.columns else number_rows(found, row_id)
 
 
+def screen_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    faults: Mapping[str, str],
+    optional: Sequence[str] = (),
+) -> DataFrame:
+    """Every record of headed CSV files, with ``columns`` of numbers and texts, and a ``status``.
+
+    That is the first that applies: 'bad_shape' unless it has as many fields as the header,
+    'bad_number' if a field that isn't empty is no finite number of its type, the name of one of the
+    SQL conditions ``faults``, or else 'good'. The ``file``, ``record_no`` and ``raw_text`` tell
+    where and what it was. Columns and ids are found as by ``read_headed_csv``, and only those that
+    are ``optional`` may be missing. Quoted fields may span lines.
+    """
+    # Files without a single line have no header to go by, and no records.
+    header = _header(spark, path, columns) or {name: name for name in columns}
+    fields = {name: f"fields.f{n}" for n, name in enumerate(header.values()) if name}
+    fields, row_id = dict.fromkeys(optional, "string(NULL)") | fields, next(iter(columns))
+    if missing := [name for name in columns if name not in (*fields, row_id)]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    values = {name: f"try_cast({field} AS {columns[name]})" for name, field in fields.items()}
+    mistyped = (
+        f"{field} IS NOT NULL AND"
+        f" ({field} RLIKE r'{_NUMBER}' AND abs(double({values[name]})) < double('inf')) IS NOT TRUE"
+        for name, field in fields.items()
+        if columns[name] != "string"
+    )
+    damage = (
+        "CASE WHEN fields.broken IS NOT NULL THEN 'bad_shape'"
+        f" WHEN {' OR '.join(mistyped) or 'false'} THEN 'bad_number' END AS status"
+    )
+    typed = (f"{value} AS {name}" for name, value in values.items())
+    records = _parse_records(spark, path, dict.fromkeys(header, "string"))
+    rows = _with_ids(records.selectExpr("* EXCEPT (fields)", *typed, damage), row_id)
+    cases = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in faults.items())
+    status = f"CASE WHEN status IS NOT NULL THEN status {cases} ELSE 'good' END AS status"
+    return rows.selectExpr(*columns, status, "file", "record_no", "raw_text")
+
+
 def read_tab_separated(
     spark: SparkSession, path: str, columns: Mapping[str, str], fields: Mapping[str, int]
 ) -> DataFrame:

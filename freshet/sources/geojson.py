@@ -1,7 +1,8 @@
 """GeoJSON: FeatureCollection documents, and files with one Feature per line.
 
-A document has to be parsed by one task. Lines can be split among any number of tasks, so that is
-the form in which jobs store features. Written features lie in a folder per ``layer``.
+A small document is parsed by one task, and a large one is first cut into its features. Lines can be
+split among tasks as they are, so that is the form in which jobs store features. Written features
+lie in a folder per ``layer``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,9 @@ from freshet.functions.expressions import literal, once, quoted
 from freshet.functions.geometry import vertex_count
 from freshet.functions.projections import SRID_DEGREES, to_degrees
 from freshet.operators.sizing import broadcast_if_few, by_folder
+from freshet.session import checkpoint
 from freshet.sources.schemas import OPTIONAL_COLUMNS, PROVIDER_NAMES
+from freshet.sources.splitting import JSON_OBJECTS, has_large_file, split_records
 
 # About ten megabytes of text.
 VERTICES_PER_DOCUMENT = 250_000
@@ -75,14 +78,15 @@ def _feature_columns(columns: Mapping[str, str], default_srid: str) -> list[str]
     return ["geometry.type AS geometry_type", *(f"{value(name)} AS {name}" for name in columns)]
 
 
-def parse_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """A row per feature of the sound documents, and a row with a ``problem`` for each other one.
+def _parse(text: str, *fields: str) -> str:
+    """The ``fields`` of a JSON object, and ``broken`` if it is malformed or one doesn't fit."""
+    schema = ", ".join([*fields, "broken string"])
+    return f"from_json({text}, '{schema}', map('columnNameOfCorruptRecord', 'broken'))"
 
-    A feature without an ``srid`` gets the EPSG code of its document's ``crs``: null for an unknown
-    one, and that of longitude and latitude if there is none, as GeoJSON implies.
-    """
-    schema = f"type string, crs string, features array<struct<{_FEATURE}>>, broken string"
-    parsed = f"from_json(value, '{schema}', map('columnNameOfCorruptRecord', 'broken'))"
+
+def _judge(texts: DataFrame) -> DataFrame:
+    """Replace each document's ``text`` by its ``problem``, ``document_srid`` and ``features``."""
+    features = f"features array<struct<{_FEATURE}, _record bigint>>"
     problem = (
         "CASE WHEN doc IS NULL OR doc.broken IS NOT NULL THEN 'malformed'"
         " WHEN NOT doc.type <=> 'FeatureCollection' OR doc.features IS NULL"
@@ -93,18 +97,79 @@ def parse_documents(spark: SparkSession, path: str, columns: Mapping[str, str])
         f"IF(doc.crs IS NULL OR endswith({crs}, 'CRS84'), '{SRID_DEGREES}',"
         rf" regexp_extract({crs}, r'(?i)EPSG(?:[:/][\d.]*)?[:/](\d+)$'))"
     )
-    return (
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        .selectExpr("_metadata.file_path AS document", f"{once(parsed)} AS doc")
-        .withColumn("problem", expr(problem))
+    parsed = once(_parse("text", "type string", "crs string", features))
+    return texts.selectExpr("* EXCEPT (text)", f"{parsed} AS doc").selectExpr(
+        "* EXCEPT (doc)", f"{problem} AS problem", f"{srid} AS document_srid", "doc.features"
+    )
+
+
+def _listed(documents: DataFrame) -> DataFrame:
+    """A row for each of the ``features`` of a sound document, and one for any other document."""
+    features = "inline(IF(problem IS NULL, features, array(NULL)))"
+    return documents.selectExpr("document", "problem", "document_srid", features).drop("_record")
+
+
+def _parse_whole(spark: SparkSession, path: str) -> DataFrame:
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return _listed(_judge(texts.selectExpr("_metadata.file_path AS document", "value AS text")))
+
+
+def _parse_shared(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``_parse_whole``, with each document's features parsed by many tasks.
+
+    An object that follows another in an array is parsed alone. All the rest is the document's
+    outline, which is short and is judged like a whole document. Each object left in the outline is
+    marked with its record's number, which tells whose followers are features.
+    """
+    follower = "substr(text, instr(text, '{'))"
+    marked = (
+        r"""IF(endswith(text, '}'), concat(left(text, length(text) - 1),"""
+        r""" IF(text RLIKE r'\{\s*}\z', '', ','), '"_record":', record_no, '}'), text)"""
+    )
+    records = checkpoint(
+        split_records(spark, path, JSON_OBJECTS)
+        .selectExpr("*", r"record_no > 0 AND text RLIKE r'^\s*,\s*\{' AS follows")
+        .selectExpr("*", f"{once(f'IF(follows, {_parse(follower, _FEATURE)}, NULL)')} AS parsed")
         .selectExpr(
-            "document",
-            "problem",
-            f"{srid} AS document_srid",
-            "inline(IF(problem IS NULL, doc.features, array(NULL)))",
+            "file AS document",
+            "record_no",
+            f"IF(follows, NULL, {marked}) AS outline",
+            "parsed.broken IS NOT NULL AS unfit",
+            f"unfit AND {_parse(follower)}.broken IS NOT NULL AS malformed",
+            "struct(parsed.id, parsed.properties, parsed.geometry) AS feature",
         )
-        .selectExpr("document", "problem", *_feature_columns(columns, "document_srid"))
     )
+    outlines = (
+        records.where("outline IS NOT NULL")
+        .groupBy("document")
+        .agg(expr("sort_array(collect_list(struct(record_no, outline))) AS parts"))
+        .selectExpr("document", "parts.record_no AS heads", "array_join(parts.outline, '') AS text")
+    )
+    documents = checkpoint(_judge(outlines))
+    runs = "transform(features._record, n -> array(n, array_min(filter(heads, h -> h > n))))"
+    lookup = documents.selectExpr("document", "problem", "document_srid", f"{runs} AS runs")
+    is_feature = "exists(runs, run -> record_no > run[0] AND record_no < run[1])"
+    followers = records.where("outline IS NULL").join(broadcast_if_few(lookup), "document")
+    spoilt = broadcast_if_few(
+        followers.where(f"malformed OR (unfit AND {is_feature})")
+        .selectExpr("document", "'malformed' AS damage")
+        .distinct()
+    )
+    judged = documents.join(spoilt, "document", "left")
+    features = followers.where(f"problem IS NULL AND {is_feature}").join(spoilt, "document", "anti")
+    return _listed(judged.withColumn("problem", expr("coalesce(damage, problem)"))).unionByName(
+        features.select("document", "problem", "document_srid", "feature.*")
+    )
+
+
+def parse_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A row per feature of the sound documents, and a row with a ``problem`` for each other one.
+
+    A feature without an ``srid`` gets the EPSG code of its document's ``crs``: null for an unknown
+    one, and that of longitude and latitude if there is none, as GeoJSON implies.
+    """
+    rows = (_parse_shared if has_large_file(spark, path) else _parse_whole)(spark, path)
+    return rows.selectExpr("document", "problem", *_feature_columns(columns, "document_srid"))
 
 
 def read_documents(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

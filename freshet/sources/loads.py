@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import coalesce, expr
 
 from freshet.functions.expressions import literal
 from freshet.functions.geometry import (
@@ -14,26 +15,33 @@ from freshet.functions.geometry import (
     vertex_count,
     vertices,
 )
+from freshet.functions.projections import SRID_DEGREES, SRID_WEB_MERCATOR, is_utm, to_degrees
 from freshet.functions.text import strip_padding
-from freshet.functions.times import parse_date
+from freshet.functions.times import parse_date, parse_time
+from freshet.functions.utm import from_utm
 from freshet.operators.keys import keep_last
-from freshet.operators.sizing import spread
+from freshet.operators.sizing import broadcast_if_few, spread
 from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
+from freshet.sources.delimited import screen_csv
 from freshet.sources.geojson import parse_documents, read_borders, require_states
-from freshet.sources.netcdf import decode_contents
+from freshet.sources.netcdf import REQUIRED_VARIABLES, decode_contents
 from freshet.sources.outputs import CsvFiles, ParquetTable
-from freshet.sources.schemas import INPUT_TABLES
+from freshet.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS, RECORD_FAULTS
 from freshet.sources.tables import table_path
 from freshet.workspace import Workspace
 
 __all__ = [
+    "decode_grid_files",
+    "import_land_use",
     "load_flood_archive",
     "load_gazetteer",
     "load_grid_files",
     "load_land_use",
     "load_state_borders",
+    "load_weather_csv",
     "load_weather_grid",
+    "screen_csv_download",
 ]
 
 log = logging.getLogger(__name__)
@@ -55,6 +63,18 @@ REJECTED_GRID_FILES = CsvFiles(
 REJECTED_DOCUMENTS = CsvFiles(
     "landuse/rejected_documents", {"document": "string", "problem": "string"}
 )
+GRID_CELLS = ParquetTable(
+    "weather/grid_cells",
+    {"file_id": "bigint", "step_type": "string", "status": "string"} | INPUT_TABLES["weather_grid"],
+)
+GRID_FILE_REPORT = CsvFiles(
+    "weather/grid_file_report",
+    {"file_id": "bigint", "file_name": "string", "bytes": "bigint", "status": "string"},
+)
+IMPORTED_LAND_USE = ParquetTable(
+    LAND_USE.name,
+    {**LAND_USE.columns, "source_srid": "int", "first_x": "double", "first_y": "double"},
+)
 TYPED_ARCHIVE = ParquetTable(
     "floods/typed_archive",
     {
@@ -69,6 +89,58 @@ TYPED_ARCHIVE = ParquetTable(
 )
 
 
+def csv_outputs(table: str) -> tuple[ParquetTable, ParquetTable, CsvFiles]:
+    """Where a screened download's good records, its other records and their counts are stored."""
+    columns = INPUT_TABLES[table]
+    row_id = next(iter(columns))
+    evidence = {"status": "string", "file": "string", "record_no": "bigint", "raw_text": "string"}
+    return (
+        ParquetTable(f"loaded/{table}.parquet", columns),
+        ParquetTable(f"quarantine/{table}", {row_id: columns[row_id], **evidence}),
+        CsvFiles(f"quarantine/{table}_counts", {"status": "string", "record_count": "bigint"}),
+    )
+
+
+def screen_csv_download(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "weather"
+) -> DataFrame:
+    """Store the good records of ``<table>.csv`` as that table, and the others with their text.
+
+    Returns the number of records of each status. Any table of numbers and texts can be loaded so.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    ws.watch(table)
+    path = table_path(spark, input_dir, table, "csv")
+    faults, optional = RECORD_FAULTS.get(table, {}), OPTIONAL_COLUMNS.get(table, ())
+    records = checkpoint(screen_csv(spark, path, INPUT_TABLES[table], faults, optional))
+    good, quarantine, counts = csv_outputs(table)
+    ws.write_all(
+        {
+            good: records.where("status = 'good'"),
+            quarantine: records.where("status != 'good'"),
+            counts: records.groupBy("status").agg(expr("count(*) AS record_count")),
+        }
+    )
+    log.info("Damaged records are in %s, counted in %s", ws.path(quarantine), ws.path(counts))
+    return ws.read(counts)
+
+
+def load_weather_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load ``weather.csv`` so that a mistyped measure never passes for a missing one.
+
+    Returns every record's status, and the reading of each good one, as they have been stored.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    screen_csv_download(spark, input_dir, ws.output_dir, "weather")
+    good, quarantine, _ = map(ws.read, csv_outputs("weather"))
+    readings = good.withColumn("obs_time", expr(parse_time("obs_time")))
+    return readings.selectExpr("obs_id", "'good' AS status", "* EXCEPT (obs_id)").unionByName(
+        quarantine.select("obs_id", "status"), allowMissingColumns=True
+    )
+
+
 def load_flood_archive(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +193,29 @@ def load_grid_files(
     return ws.read(WEATHER_GRID)
 
 
+def decode_grid_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode every download in ``grid_files`` on its own, and report its size and status.
+
+    A good file gives all its cells, with nulls where numbers are missing, so that downloads of one
+    area can be compared. Any other file gives one row with its status.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    downloads = ws.table("grid_files")
+    decoded = Tally(
+        decode_contents(spread(downloads), every_cell=True),
+        served="collect_set(IF(status = 'good', step_type, NULL))",
+    )
+    cells = ws.write(GRID_CELLS, decoded.rows)
+    sizes = downloads.selectExpr("file_id", "file_name", "coalesce(length(content), 0) AS bytes")
+    report = sizes.join(cells.where("status != 'good'"), "file_id", "left")
+    ws.write(GRID_FILE_REPORT, report.fillna({"status": "good"}))
+    for step_type in sorted(REQUIRED_VARIABLES.keys() - set(decoded.values()["served"])):
+        log.warning("There is no good %s download, see %s", step_type, ws.path(GRID_FILE_REPORT))
+    return cells
+
+
 def load_state_borders(
     spark: SparkSession,
     input_dir: str,
@@ -182,3 +277,46 @@ def load_land_use(spark: SparkSession, input_dir: str, output_dir: str | None =
         f"array_min({vertices('geom')}.x) AS min_x",
         f"array_max({vertices('geom')}.y) AS max_y",
     )
+
+
+def import_land_use(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the features in ``land_use.geojson`` in degrees, from UTM zones or web Mercator too.
+
+    A document with a feature in any other coordinate system is listed with the rejected ones, and
+    gives no rows. Returns each feature's code and first vertex as delivered, and its size and
+    extent in degrees.
+    """
+    ws = Workspace(spark, input_dir, output_dir)
+    ws.watch("land_use")
+    path = table_path(spark, input_dir, "land_use", "geojson")
+    parsed = checkpoint(parse_documents(spark, path, INPUT_TABLES["land_use"]))
+    known = f"srid IN ({SRID_DEGREES}, {SRID_WEB_MERCATOR}) OR {is_utm('srid')}"
+    unknown = "concat('cannot convert ', coalesce('EPSG:' || srid, 'an unnamed system'))"
+    rejected = Tally(
+        parsed.where(f"problem IS NOT NULL OR ({known}) IS NOT TRUE")
+        .groupBy("document")
+        .agg(expr(f"min(coalesce(problem, {unknown})) AS problem")),
+        documents="count(*)",
+    )
+    listed = ws.write(REJECTED_DOCUMENTS, rejected.rows)
+    if documents := rejected.values()["documents"]:
+        log.warning("Rejected %d documents, listed in %s", documents, ws.path(REJECTED_DOCUMENTS))
+        parsed = parsed.join(broadcast_if_few(listed, documents), "document", "anti")
+    in_metres = from_utm(expr(f"IF({is_utm('srid')}, geom, NULL)"), "srid")
+    first = f"get({vertices('geom')}, 0)"
+    converted = require_states(parsed, path).withColumns(
+        {
+            "source_srid": expr("srid"),
+            "first_x": expr(f"{first}.x"),
+            "first_y": expr(f"{first}.y"),
+            "srid": expr(str(SRID_DEGREES)),
+            "geom": coalesce(in_metres, expr(to_degrees("geom", "srid"))),
+        }
+    )
+    return ws.write(IMPORTED_LAND_USE, converted).selectExpr(
+        "* EXCEPT (srid, geom, geometry_type)",
+        f"{vertex_count('geom')} AS vertex_count",
+        *bounds("geom"),
+    )

@@ -7,6 +7,7 @@ its own steps. Convert NetCDF-4 files first, with ``nccopy -k nc6``.
 import math
 import sys
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -41,11 +42,20 @@ _DECODED = pa.schema(
         "step_type": pa.string(),
         **dict.fromkeys(("tp", "t2m", "d2m"), pa.float64()),
         "file_id": pa.int64(),
+        "status": pa.string(),
         "problem": pa.string(),
     }
 )
 
 
+class _Fault(ValueError):
+    """Why a download can't be decoded, with a ``status`` that names the kind of reason."""
+
+    def __init__(self, status: str, problem: str):
+        super().__init__(problem)
+        self.status = status
+
+
 class _Variable(NamedTuple):
     dimensions: tuple[str, ...]
     attributes: dict[str, np.ndarray]
@@ -78,7 +88,7 @@ class _Header:
         """The next bytes, skipping their padding to a multiple of four."""
         self._left -= size + -size % 4
         if self._left < 0:
-            raise ValueError("the header is cut off")
+            raise _Fault("cut_off", "the header is cut off")
         return self._stream.read(size + -size % 4)[:size]
 
     def number(self, size: int = 4) -> int:
@@ -103,10 +113,12 @@ class _Header:
 
 def _variables(file: pa.NativeFile) -> dict[str, _Variable]:
     """Where a file's variables lie."""
+    if not file.size():
+        raise _Fault("missing", "the header is missing, as the file is empty")
     header = _Header(file)
-    offset_bytes = _OFFSET_BYTES.get(header.take(4))
-    if offset_bytes is None:
-        raise ValueError("not a classic NetCDF file")
+    offset_bytes = file.read_at(3, 0) == b"CDF" and _OFFSET_BYTES.get(header.take(4))
+    if not offset_bytes:
+        raise _Fault("foreign", "not a classic NetCDF file")
     records = header.number()
     dimensions = [(name, header.number()) for name in header.names()]
     header.attributes()
@@ -118,13 +130,15 @@ def _variables(file: pa.NativeFile) -> dict[str, _Variable]:
         # A length of 0 marks the growing dimension, along which the variables are interleaved.
         record_bytes += size if 0 in lengths.values() else 0
 
-    variables = {}
+    # A file's only growing variable lies end to end like a fixed one, without padding.
+    variables, growing = {}, sum(0 in lengths.values() for lengths, *_ in declared.values())
     for name, (lengths, attributes, kind, offset) in declared.items():
         shape = [length or records for length in lengths.values()] or [1]
-        step = record_bytes if 0 in lengths.values() else kind.itemsize * math.prod(shape[1:])
+        interleaved = growing > 1 and 0 in lengths.values()
+        step = record_bytes if interleaved else kind.itemsize * math.prod(shape[1:])
         variables[name] = _Variable(tuple(lengths), attributes, kind, shape, offset, step)
         if shape[0] and offset + variables[name].span(shape[0]) > file.size():
-            raise ValueError("the values are cut off")
+            raise _Fault("cut_off", "the values are cut off")
     return variables
 
 
@@ -149,24 +163,31 @@ def _unpack(
     return values, ~unwritten
 
 
+def _axes(variables: Mapping[str, _Variable], measures: tuple[str, ...]) -> list[_Variable]:
+    """The time, latitude and longitude of some measures. The time is named by their dimensions."""
+    grid = None
+    for name in measures:
+        own = variables[name].dimensions if name in variables else ()
+        grid = grid or (*own[:1], "latitude", "longitude")
+        if own != grid or not variables.keys() >= set(grid):
+            problem = f"no variable {name} on a grid of time, latitude and longitude"
+            raise _Fault("no_measure", problem)
+    return [variables[name] for name in grid]
+
+
 def _grid_rows(
-    file: pa.NativeFile, step_type: str, share: int = 0, shares: int = 1
+    file: pa.NativeFile, step_type: str, share: int = 0, shares: int = 1, every_cell: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """One row per written cell in one of so many shares of a file's time steps."""
-    variables = _variables(file)
-    axes = ("time" if "time" in variables else "valid_time", "latitude", "longitude")
-    required = REQUIRED_VARIABLES[step_type]
-    for name in (*axes, *required):
-        if name not in variables or (name in required and variables[name].dimensions != axes):
-            raise ValueError(f"no variable {name} on a grid of time, latitude and longitude")
-    time, *plane = (variables[name] for name in axes)
+    """A row per written cell, or for ``every_cell``, in one of so many shares of the time steps."""
+    variables, required = _variables(file), REQUIRED_VARIABLES[step_type]
+    time, *plane = _axes(variables, required)
     latitudes, longitudes = (axis.read(file, range(axis.shape[0])).astype(float) for axis in plane)
     own = range(time.shape[0] * share // shares, time.shape[0] * (share + 1) // shares)
     steps_per_batch = max(1, _CELLS_PER_BATCH // (len(latitudes) * len(longitudes)))
     for first in range(0, len(own), steps_per_batch):
         steps = own[first : first + steps_per_batch]
         unpacked = {name: _unpack(variables[name], file, steps) for name in required}
-        written = np.logical_or.reduce([cells for _, cells in unpacked.values()])
+        written = np.logical_or.reduce([cells for _, cells in unpacked.values()]) | every_cell
         step, row, column = np.nonzero(written)
         batch = {
             "valid_time": _times(time, time.read(file, steps))[step],
@@ -218,23 +239,29 @@ def read_grid_downloads(spark: SparkSession, path: str, columns: Mapping[str, st
     return shares.repartition(max(shares.count(), 1)).mapInArrow(_decode_shares, ddl(columns))
 
 
-def _decode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_contents(every_cell: bool, batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         for file_id, step_type, content in zip(*batch.columns, strict=True):
+            file, kind = pa.BufferReader(content.as_buffer()), step_type.as_py()
             try:
-                for cells in _grid_rows(pa.BufferReader(content.as_buffer()), step_type.as_py()):
-                    origin = pa.repeat(file_id, len(cells)), pa.nulls(len(cells), pa.string())
+                for cells in _grid_rows(file, kind, every_cell=every_cell):
+                    verdict = file_id, "good", pa.scalar(None, pa.string())
+                    origin = (pa.repeat(value, len(cells)) for value in verdict)
                     yield pa.record_batch([*cells.columns, *origin], schema=_DECODED)
             except ValueError as error:
-                rejection = {"file_id": file_id.as_py(), "problem": str(error)}
-                yield pa.RecordBatch.from_pylist([rejection], _DECODED)
+                status = error.status if isinstance(error, _Fault) else "undecodable"
+                rejection = {"file_id": file_id.as_py(), "step_type": kind, "status": status}
+                yield pa.RecordBatch.from_pylist([rejection | {"problem": str(error)}], _DECODED)
 
 
-def decode_contents(downloads: DataFrame) -> DataFrame:
+def decode_contents(downloads: DataFrame, every_cell: bool = False) -> DataFrame:
     """Decode files that are rows of ``file_id``, ``step_type`` and ``content``.
 
-    Gives the grid rows of each sound file with its ``file_id``, and for each other file one row
-    that names its ``problem``.
+    Gives the grid rows of each sound file with its ``file_id`` and the ``status`` 'good'. Cells
+    that hold the fill value give a row of nulls only with ``every_cell``. Each other file gives one
+    row that names its ``problem``, and is 'missing', 'foreign', 'cut_off', has 'no_measure' or is
+    otherwise 'undecodable'.
     """
     files = downloads.selectExpr("file_id", "step_type", "coalesce(content, X'') AS content")
-    return files.mapInArrow(_decode_contents, from_arrow_schema(_DECODED))
+    columns = from_arrow_schema(_DECODED, prefer_timestamp_ntz=True)
+    return files.mapInArrow(partial(_decode_contents, every_cell), columns)

@@ -1,6 +1,7 @@
 """The input tables. Types are always declared: inference would read the code '05' as 5."""
 
 from freshet.functions.geometry import GEOMETRY, Box
+from freshet.functions.times import parse_time
 from freshet.settings import MEASURE_COLUMNS
 
 BOX_COLUMNS = dict.fromkeys(Box._fields, "double")
@@ -97,6 +98,17 @@ OPTIONAL_COLUMNS = {
     "states": ("admin1_code",),
 }
 
+# Why a well-formed record of a download is still of no use to any job, in order of precedence.
+RECORD_FAULTS = {
+    "flood_archive": {"no_id": "archive_id IS NULL"},
+    "flood_reports": {"no_id": "report_id IS NULL"},
+    "weather": {
+        "bad_time": f"{parse_time('obs_time')} IS NULL",
+        "no_city": "city IS NULL",
+        "no_id": "obs_id IS NULL",
+    },
+}
+
 # What the providers call a column in their downloads.
 PROVIDER_NAMES = {
     "obs_id": "id",

@@ -18,7 +18,7 @@ from freshet.sources.schemas import (
     OPTIONAL_COLUMNS,
 )
 
-# The fields of these tables hold no line breaks, so any number of tasks can share one file.
+# The fields of these tables hold no line breaks, so tasks can share a file without a first pass.
 _read_csv_by_line = partial(delimited.read_headed_csv, multi_line=False)
 
 DOWNLOAD_READERS = {
@@ -28,7 +28,8 @@ DOWNLOAD_READERS = {
     "image_log": {"csv": delimited.read_lines},
     "land_use": {"geojson": geojson.read_parcels, "geojsonl": geojson.read_parcels},
     "states": {"geojson": geojson.read_borders, "geojsonl": geojson.read_borders},
-    "weather": {"csv": _read_csv_by_line},
+    # A mistyped measure must not pass for a missing one, which the windows count as 0.
+    "weather": {"csv": partial(_read_csv_by_line, strict=True)},
     "weather_grid": {"nc": netcdf.read_grid_downloads},
 }
 

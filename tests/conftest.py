@@ -1,11 +1,12 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from freshet.operators import sizing
-from freshet.session import build_session
+from freshet.session import build_session, temporary_setting
 from tests.support import Inputs, sample_dir
 
 
@@ -52,15 +53,8 @@ def output(tmp_path):
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the test ends."""
-    original = {}
-
-    def change(key, value):
-        original.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_setting(spark, key, value))
 
 
 @pytest.fixture

@@ -258,7 +258,7 @@ def _name(text):
     return _ints(len(text)) + _padded(text.encode())
 
 
-def packed_download(**grids):
+def packed_download(axis="time", /, **grids):
     """A file of two hours by one latitude by three longitudes, packed as 16-bit records."""
     packing = (
         _name("scale_factor") + _ints(6, 1) + struct.pack(">d", 0.5),
@@ -271,12 +271,12 @@ def packed_download(**grids):
     variables = [
         _name("latitude") + _ints(1, 1, 0, 0, 5, 4, start),
         _name("longitude") + _ints(1, 2, 0, 0, 5, 12, start + 4),
-        _name("time") + _ints(1, 0, 12, 1) + units + _ints(4, 4, start + 16),
+        _name(axis) + _ints(1, 0, 12, 1) + units + _ints(4, 4, start + 16),
     ] + [
         _name(name) + _ints(3, 0, 1, 2, 12, 4) + b"".join(packing) + _ints(3, 8, start + 20 + 8 * n)
         for n, name in enumerate(grids)
     ]
-    header = b"CDF\x01" + _ints(2, 10, 3) + _name("time") + _ints(0)
+    header = b"CDF\x01" + _ints(2, 10, 3) + _name(axis) + _ints(0)
     header += _name("latitude") + _ints(1) + _name("longitude") + _ints(3)
     header += _ints(0, 0, 11, len(variables)) + b"".join(variables)
     content = header.ljust(start, b"\0") + struct.pack(">4f", 6.5, 3.0, 3.25, 3.5)
