@@ -199,6 +199,9 @@ def assemble_sequences(
 
     A short sequence is padded to ``length``, unless its own is a power of two. The boundaries list
     each piece's ``offset``, ``length``, ``doc_id`` and ``start``, for masking attention.
+
+    Pieces of null or repeated ids are joined like any other, and a long document's lie in several
+    sequences. Other columns are ignored, and an empty table gives no rows.
     """
     padding = f"repeat('{np.array(pad_id, _ID).tobytes().hex()}', int({length:d} - n_tokens))"
     joined = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"

@@ -171,5 +171,9 @@ def score_quality(docs: DataFrame, model: Weights) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: Weights, threshold: float = KEEP_FROM_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores at least ``threshold``."""
+    """The rows, with all their columns, whose ``text`` scores at least ``threshold``.
+
+    A null text is judged as an empty one, and a long one whole. Repeated rows stay or go together.
+    Other columns may have any name or be null, and an empty table gives no rows.
+    """
     return docs.where(_verdict(model)["score"] >= threshold)

@@ -1,10 +1,12 @@
 """Gated attention over passages, and the quality classifier."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from freshet.llm import jobs, quality
 from freshet.llm.attention import ForwardPass, initial_weights
@@ -61,6 +63,51 @@ def test_attention_finds_the_one_bad_passage_in_held_out_texts(spark, spoiled, m
     assert all(row.key_passage == row.doc_id % 10 for row in rows if row.doc_id % 2)
 
 
+def plain_features(words):
+    def shares(values, width):
+        return [values.count(value) / max(len(values), 1) for value in range(width)]
+
+    characters = [chr(byte) if byte < 128 else "é" for word in words for byte in word]
+    kinds = [[c.isupper(), c.islower(), c.isdigit(), True].index(True) for c in characters]
+    return np.sqrt(
+        shares([min(ord(c), 128) for c in characters], 129)
+        + shares(kinds, 4)
+        + shares([min(len(word), 16) - 1 for word in words], 16)
+        + shares([xxhash.xxh64_intdigest(word) % 128 for word in words], 128)
+        + [sum(a == b for a, b in pairwise(words)) / max(len(words), 1)]
+        + [(len(words) - len(set(words))) / max(len(words), 1)]
+        + [len(words) / 64, 1 / (len(words) + 1)]
+    )
+
+
+def plain_score(model, text):
+    """A text's score, passages and highest attention, one passage at a time."""
+    words = (text or "").encode().split()
+    passages = [[] for _ in range(max(-(-len(words) // 64), 1))]
+    for n, word in enumerate(words):
+        passages[n * len(passages) // len(words)].append(word)
+    pooled, weights = 0, []
+    for passage in passages:
+        encoded = np.tanh(plain_features(passage) @ model["encoder"] + model["encoder_bias"])
+        gated = np.tanh(encoded @ model["content"]) / (1 + np.exp(-encoded @ model["gate"]))
+        weights.append(np.exp(gated @ model["attention"]))
+        pooled = pooled + weights[-1] * encoded
+    logit = pooled / sum(weights) @ model["output"] + model["output_bias"][0]
+    return 1 / (1 + np.exp(-logit)), len(passages), max(weights) / sum(weights)
+
+
+def test_scores_equal_those_worked_out_passage_by_passage(spark, spoiled, model):
+    rows = spoiled[200:210] + ODD_ROWS
+    scored = score_quality(documents(spark, rows), model).drop("key_passage")
+    assert_rows(scored, [(doc_id, *plain_score(model, text)) for doc_id, text in rows])
+
+
+def test_of_equal_passages_the_first_is_the_key_one(spark, model):
+    indifferent = model | {"attention": 0 * model["attention"]}
+    scored = score_quality(documents(spark, [(1, "a b " * 128)]), indifferent)
+    assert_rows(scored.select("passages", "key_passage", "key_attention"), [(4, 0, 0.25)])
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     rows = score_quality(documents(spark, ODD_ROWS, "score", "verdict"), model).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in ODD_ROWS]
