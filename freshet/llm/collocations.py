@@ -7,12 +7,12 @@ half. Two neighbouring phrases overlap in all but a word, so each pass finds tho
 and looks only where both shorter ones are frequent. The streams shrink with every pass.
 
 Blocks count their own phrases before anything is shuffled, so a phrase weighs no more than one row
-per block however frequent it is. Its rank comes back to the blocks through a join, so no task ever
-holds a vocabulary.
+per block however frequent it is. The ranks are broadcast to the blocks while their measured size
+allows it, and reach them through a join beyond that.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -26,7 +26,7 @@ from freshet.llm.binary import pack_varints, unpack_varints
 from freshet.llm.pair_tiles import count_pairs, pair_keys, split_keys
 from freshet.llm.texts import slices, utf8_bytes
 from freshet.operators.numbering import number_in_order
-from freshet.operators.sizing import broadcast_if_few, broadcast_if_within, splittable
+from freshet.operators.sizing import BROADCAST_LIMIT_MEMORY, broadcast_if_few, splittable
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint, releasing_shuffles
 
@@ -36,7 +36,6 @@ UNKNOWN_LANGUAGE = "und"
 _BREAKS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 _SLICE_BYTES, _SLICES_PER_BLOCK = 2**20, 8
-_RANKING_SALTS = 64
 
 # Lower-cases A to Z, and turns all breaks into a line feed and all spaces into a blank.
 _FOLD = bytes.maketrans(_BREAKS + _SPACES, b"\n" * len(_BREAKS) + b" " * len(_SPACES)).lower()
@@ -123,40 +122,63 @@ class _Pairs(_Block):
 Reading = type[_Words] | type[_Pairs]
 
 
-def _count_blocks(reading: Reading, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-        columns = reading(row).count()
-        block = pa.repeat(row["block"][0], len(columns[0]))
-        yield pa.record_batch([block, *columns], ["block", "cell", "count", *reading.KEY])
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
 
 
-def _rewrite(blocks: DataFrame, reading: Reading, ids: DataFrame) -> DataFrame:
-    """The blocks with the ``id`` of each frequent ``cell`` in its places, and gaps elsewhere."""
+def _count_block(reading: Reading, row: pa.RecordBatch) -> pa.RecordBatch:
+    columns = reading(row).count()
+    block = pa.repeat(row["block"][0], len(columns[0]))
+    return pa.record_batch([block, *columns], ["block", "cell", "count", *reading.KEY])
 
-    def rewrite_block(row: pa.Table, frequent: pa.Table) -> pa.Table:
-        frequent = frequent.sort_by("id")
-        found = pc.index_in(reading(row).cells(), frequent["cell"].combine_chunks())
-        stream = np.pad(found.fill_null(-1).to_numpy() + 1, 1)
-        held = stream > 0
-        # A phrase without a frequent neighbour can't grow, and one gap does for a run of them.
-        held &= np.roll(held, 1) | np.roll(held, -1)
-        units = pa.ListArray.from_arrays([0, len(frequent)], frequent["id"].combine_chunks())
-        shrunk = pack_varints((stream * held)[held | np.roll(held, 1)])
-        return pa.table({"block": row["block"], "units": units, "stream": shrunk})
 
+def _count(blocks: DataFrame, reading: Reading) -> DataFrame:
+    """The ``cell``, ``count`` and key of every distinct phrase of each ``block``."""
+    key = ", ".join(f"{name} {kind}" for name, kind in reading.KEY.items())
+    return blocks.mapInArrow(
+        lambda batches: (_count_block(reading, row) for row in _rows(batches)),
+        f"block bigint, cell bigint, count bigint, {key}",
+    )
+
+
+def _rewrite_block(reading: Reading, row: pa.RecordBatch | pa.Table, ids: pa.Table) -> pa.Table:
+    """A block with the ``id`` of each listed ``cell`` in its places, and gaps elsewhere."""
+    ids = ids.sort_by("id")
+    found = pc.index_in(reading(row).cells(), ids["cell"].combine_chunks())
+    stream = np.pad(found.fill_null(-1).to_numpy() + 1, 1)
+    held = stream > 0
+    # A phrase without a frequent neighbour can't grow, and one gap does for a run of them.
+    held &= np.roll(held, 1) | np.roll(held, -1)
+    units = pa.ListArray.from_arrays([0, len(ids)], ids["id"].combine_chunks())
+    shrunk = pack_varints((stream * held)[held | np.roll(held, 1)])
+    return pa.table({"block": row["block"], "units": units, "stream": shrunk})
+
+
+def _rewrite_by_broadcast(blocks: DataFrame, reading: Reading, ranks: DataFrame) -> DataFrame:
+    shared = blocks.sparkSession.sparkContext.broadcast(ranks.toArrow().combine_chunks())
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = pa.table(_count_block(reading, row))
+            ids = own.join(shared.value, list(reading.KEY), join_type="inner", use_threads=False)
+            yield from _rewrite_block(reading, row, ids.select(["cell", "id"])).to_batches()
+
+    return blocks.mapInArrow(rewrite, _ID_BLOCKS)
+
+
+def _rewrite_by_join(blocks: DataFrame, reading: Reading, ranks: DataFrame) -> DataFrame:
+    ids = _count(blocks, reading).join(splittable(ranks), list(reading.KEY))
     paired = blocks.groupBy("block").cogroup(ids.select("block", "cell", "id").groupBy("block"))
-    return checkpoint(paired.applyInArrow(rewrite_block, _ID_BLOCKS).where("length(stream) > 0"))
+    return paired.applyInArrow(lambda row, own: _rewrite_block(reading, row, own), _ID_BLOCKS)
 
 
-def _ranked_levels(blocks: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
+def _ranked_levels(
+    blocks: DataFrame, min_count: int, max_words: int, broadcast_limit: int
+) -> Iterator[DataFrame]:
     """For each length from one word on, the frequent phrases' keys, ``count`` and ranked ``id``."""
     for length in range(1, max_words + 1):
         reading = _Words if length == 1 else _Pairs
-        key = ", ".join(f"{name} {kind}" for name, kind in reading.KEY.items())
-        counted = blocks.mapInArrow(
-            partial(_count_blocks, reading), f"block bigint, cell bigint, count bigint, {key}"
-        )
-        totals = counted.groupBy(*reading.KEY).agg(expr("sum(count) AS count"))
+        totals = _count(blocks, reading).groupBy(*reading.KEY).agg(expr("sum(count) AS count"))
         frequent, found = checkpoint_with_tally(
             totals.where(f"count >= {min_count:d}"), size=f"sum(64L + {reading.KEY_BYTES})"
         )
@@ -164,8 +186,12 @@ def _ranked_levels(blocks: DataFrame, min_count: int, max_words: int) -> Iterato
         yield ranked
         if not found["size"] or length == max_words:
             return
-        lookup = broadcast_if_within(ranked.drop("count"), found["size"])
-        blocks = _rewrite(blocks, reading, counted.join(lookup, list(reading.KEY)))
+        small = found["size"] <= broadcast_limit
+        rewrite = _rewrite_by_broadcast if small else _rewrite_by_join
+        blocks = rewrite(blocks, reading, ranked.drop("count")).where("length(stream) > 0")
+        # Streams of word ranks are nearly as long as the stored ones, and cheap to make again.
+        if length > 1 or not small:
+            blocks = checkpoint(blocks)
 
 
 def _spell_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -186,7 +212,12 @@ def _spell_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
     )
 
 
-def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
+def count_phrases(
+    docs: DataFrame,
+    min_count: int = 100,
+    max_words: int = 5,
+    broadcast_limit: int = BROADCAST_LIMIT_MEMORY,
+) -> DataFrame:
     """Every phrase of one to ``max_words`` words that a ``lang`` has ``min_count`` times or more.
 
     A ``text`` is lower-cased from A to Z and cut into pieces at ``.,;:!?`` and line breaks. Words
@@ -197,7 +228,8 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     (``suffix_counts``), and ``lang_words``, the number of all words in the language.
 
     A null text is empty and a null language is 'und'. Long texts are counted whole, and repeated
-    rows count again. Other columns are ignored, and an empty table gives no rows.
+    rows count again. Other columns are ignored, and an empty table gives no rows. Ranks that take
+    more than ``broadcast_limit`` bytes are joined, with the same results.
     """
     texts = docs.selectExpr(
         f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}') AS lang",
@@ -210,7 +242,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
         )
     )
     with releasing_shuffles(docs.sparkSession):
-        words, *longer = _ranked_levels(blocks, min_count, max_words)
+        words, *longer = _ranked_levels(blocks, min_count, max_words, broadcast_limit)
     counts = ("count", "array(count) AS prefix_counts", "array(count) AS suffix_counts")
     levels = [words.selectExpr("id", "lang", "array(word) AS words", *counts)]
     for pairs in longer:
@@ -255,10 +287,13 @@ def score_collocations(phrases: DataFrame, absorbed_percent: int = 100) -> DataF
 def top_collocations(scored: DataFrame, limit: int) -> DataFrame:
     """Each language's best rows of ``score_collocations``, with their ``rank`` from one.
 
-    Equal scores go by count, then by the phrase's UTF-8 bytes. A language is first narrowed down in
-    many parts, so its last sort has a bounded number of rows.
+    Equal scores go by count, then by the phrase's UTF-8 bytes. All languages are sorted together,
+    so a large one is shared among many tasks.
     """
-    for groups in (f"lang, pmod(hash(phrase), {_RANKING_SALTS})", "lang"):
-        rank = f"row_number() OVER (PARTITION BY {groups} ORDER BY score DESC, count DESC, phrase)"
-        scored = scored.withColumn("rank", expr(rank)).where(f"rank <= {limit:d}")
-    return scored
+    order = ("lang", desc("score"), desc("count"), "phrase")
+    numbered = number_in_order(checkpoint(scored), "place", *order)
+    firsts = numbered.groupBy("lang").agg(expr("min(place) AS first"))
+    ranked = numbered.join(splittable(firsts), "lang").selectExpr(
+        "* EXCEPT (place, first)", "place - first + 1 AS rank"
+    )
+    return ranked.where(f"rank <= {limit:d}")

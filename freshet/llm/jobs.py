@@ -201,7 +201,7 @@ def find_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
     phrases = count_phrases(read_corpus_table(spark, input_dir, "documents", "lang", "text"))
     return top_collocations(score_collocations(phrases), COLLOCATIONS_PER_LANGUAGE).selectExpr(
         "lang",
-        "bigint(rank) AS rank",
+        "rank",
         "phrase",
         "count AS a",
         "left_count AS l",

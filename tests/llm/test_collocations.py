@@ -81,7 +81,7 @@ def test_collocations_equal_those_of_plain_python(spark):
 
 def test_a_phrase_in_most_rows_is_counted_when_nothing_can_be_broadcast(spark, no_broadcasts):
     rows = made_up_rows()[:100] + [("en", "Buy now buy now buy now " + "x" * 5000)] * 300
-    phrases = count_phrases(frame(spark, TEXTS, rows).repartition(7), min_count=9)
+    phrases = count_phrases(frame(spark, TEXTS, rows).repartition(7), 9, broadcast_limit=0)
     found = top_collocations(score_collocations(phrases), 500)
     assert_rows(found, plain_collocations(rows, 9, 100, 500))
 
