@@ -19,7 +19,7 @@ from freshet.llm.arrays import bounds_of, ranges
 from freshet.llm.bktree import build_tree, search_tree
 from freshet.llm.components import label_components, relabel, spanning_stars
 from freshet.llm.texts import hash_strings, split_words, text_function
-from freshet.operators.sizing import broadcast_if_few, splittable
+from freshet.operators.sizing import broadcast_if_few, measured_lookup, splittable
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
@@ -169,15 +169,25 @@ def drop_near_duplicates(
 
     The smallest ``doc_id`` stays, with nulls last and ties going by a hash of the ``text``. Of rows
     equal in both, any one stays. Null and empty texts form one group.
+
+    Only the rows that go are listed. While that list can be broadcast, no text is shuffled except
+    those of repeated rows.
     """
     identity = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS identity"
     fingerprint = simhash(col("text"), shingle_words).alias("fingerprint")
     grouped = _with_groups(checkpoint(docs.select(expr(identity), fingerprint)), max_distance)
-    keepers = grouped.groupBy("group").agg(expr("min(identity) AS identity"))
-    return (
-        docs.selectExpr(identity, "struct(*) AS row")
-        .selectExpr("*", "row_number() OVER (PARTITION BY identity ORDER BY identity) AS copy")
-        .where("copy = 1")
-        .join(keepers, "identity", "semi")
-        .select("row.*")
+    copies = grouped.groupBy("group", "identity").count()
+    keepers = copies.groupBy("group").agg(expr("min(identity) AS keeper"))
+    listed, found = measured_lookup(
+        copies.join(splittable(keepers), "group")
+        .where("identity != keeper OR count > 1")
+        .selectExpr("identity", "identity = keeper AS one_stays"),
+        repeated="count_if(one_stays)",
     )
+    rows = docs.selectExpr(identity, "struct(*) AS row")
+    kept = rows.join(listed, "identity", "anti")
+    if found["repeated"]:
+        copy = "row_number() OVER (PARTITION BY identity ORDER BY identity) AS copy"
+        repeated = rows.join(listed.where("one_stays"), "identity", "semi").selectExpr("*", copy)
+        kept = kept.union(repeated.where("copy = 1").drop("copy"))
+    return kept.select("row.*")
