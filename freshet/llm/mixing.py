@@ -25,7 +25,7 @@ from freshet.session import checkpoint
 
 BLOCK_DOCUMENTS = 4
 _RANGES_PER_TASK = 4
-_PLACES_PER_TASK = 2**15
+_MIN_PLACES_PER_TASK = 2**12
 
 # Rounding weights of this much or more moves no share by over a thousandth of itself.
 _LIGHTEST_WEIGHT = 1000
@@ -220,8 +220,8 @@ def mix_sources(
         repeats="count_if(copy = 2)",
         end="coalesce(max(position), 0) + 1",
     )
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, found["end"] // _PLACES_PER_TASK + 1)
+    shuffle_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shuffle_tasks, found["end"] // _MIN_PLACES_PER_TASK + 1)
     return (
         docs.selectExpr(identity, "struct(*) AS row")
         .selectExpr("*", numbered("xxhash64(string(row))") if found["repeats"] else "1 AS copy")

@@ -38,7 +38,9 @@ FILE_ORDER = (
 _ID = np.dtype("<u4")
 _SLICE_BYTES = 2**23
 _WORDS_PER_STRING = 256
-_REMEMBERED_BYTES = 2**26
+
+# The memory of words is copied as it grows, so it costs a worker several times this much.
+_REMEMBERED_BYTES = 2**25
 
 # A word that stands between the others when they are encoded together.
 _SEPARATOR = "\x01"
@@ -81,7 +83,9 @@ class _Encoder:
         words, counts = split_words(texts)
         coded = words.dictionary_encode()
         if self.words.nbytes + self.word_ids.nbytes > _REMEMBERED_BYTES:
-            self.words, self.word_ids = self.words[:0], self.word_ids[:0]
+            # The words that were met first are mostly the frequent ones, and stay.
+            kept = len(self.words) // 2
+            self.words, self.word_ids = self.words[:kept], self.word_ids[:kept]
         distinct = coded.dictionary.cast(pa.string())
         # The remembered words are looked up among the slice's, which are fewer to index.
         found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()

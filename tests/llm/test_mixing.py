@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql.functions import lit
 
-from freshet.llm import deadlines, jobs
+from freshet.llm import deadlines, jobs, mixing
 from freshet.llm.mixing import Mixture, mix_sources, schedule_sources, tempered_mixture
 from tests.llm.corpus import assert_runs_no_python
 from tests.support import assert_rows, final_plan, frame
@@ -67,7 +67,8 @@ def test_slots_equal_those_of_earliest_deadline_first(spark, weights):
     assert_runs_no_python(final_plan(places))
 
 
-def test_the_mix_comes_in_order_whatever_the_partitioning(spark, configure, no_broadcasts):
+def test_the_mix_is_in_order_however_partitioned(spark, configure, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(mixing, "_MIN_PLACES_PER_TASK", 10)
     docs, mixture = sources(spark, {"a": 300, "b": 40, "c": 30}), Mixture({"a": 2}, others=1)
     schedule = schedule_sources(docs, mixture, 2, budget=210)
     places = schedule.where("in_mix").orderBy("position").collect()
