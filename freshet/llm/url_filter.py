@@ -93,7 +93,7 @@ def _compare_with_peers(branches: DataFrame, settings: TreeSettings) -> DataFram
     Adds whether it ``has_peers``, whether its labels ``differ`` from theirs, and if they are
     ``worse``.
     """
-    group = ["host", "template", "wildcard"]
+    group = ["host", "node", "wildcard"]
     peers = branches.groupBy(*group).agg(
         expr("count(*) > 1 AS has_peers"),
         expr("double(sum(labelled)) AS n"),
@@ -109,66 +109,70 @@ def _compare_with_peers(branches: DataFrame, settings: TreeSettings) -> DataFram
     )
 
 
-def _skip_to_fork(shapes: DataFrame) -> DataFrame:
-    """Move segments from each shape's ``rest`` to its template, until that template's shapes part.
+def _merged_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``wildcard`` of each branch that merges, and whether that ``pools`` deeper branches.
 
-    A branch without siblings can't merge, so however long it is, it needs no pass of its own.
+    A branch of many pages but no labels gives no reason to merge it, and stays.
     """
-    node = ["host", "template"]
-    forks = (
-        shapes.selectExpr(*node, "posexplode(rest) AS (ahead, segment)")
-        .groupBy(*node, "ahead")
-        .agg(expr("min(segment) <> max(segment) AS forks"))
-        .where("forks")
-        .groupBy(*node)
-        .agg(expr("min(ahead) AS ahead"))
+    branch = ["host", "node", "segment"]
+    candidates = (
+        steps.groupBy(*branch)
+        .agg(*(expr(f"sum({name}) AS {name}") for name in _COUNTS), expr("any(goes_on) AS goes_on"))
+        .where(f"labelled > 0 OR pages < {settings.fixed_pages}")
+        .withColumn("wildcard", lit("*"))
     )
-    shared = "coalesce(ahead, size(rest))"
-    return shapes.join(splittable(forks), node, "left").selectExpr(
-        "host",
-        "shape",
-        f"concat_ws('/', template, slice(rest, 1, {shared})) AS template",
-        f"slice(rest, {shared} + 1, size(rest)) AS rest",
-        *_COUNTS,
+    siblings = checkpoint(_compare_with_peers(candidates, settings).where("has_peers"))
+    outliers = siblings.where("differ").selectExpr(
+        *branch, *_COUNTS, "goes_on", "IF(worse, '*+', '*-') AS wildcard"
     )
+    compared = siblings.unionByName(_compare_with_peers(outliers, settings))
+    merged, group = compared.where("has_peers AND NOT differ"), ["host", "node", "wildcard"]
+    pooling = merged.groupBy(*group).agg(expr("count_if(goes_on) > 1 AS pools"))
+    return merged.join(splittable(pooling), group).select(*branch, "wildcard", "pools")
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's template by its next segment, or by the wildcard that this merges into.
+    """Move segments from each shape's ``rest`` to its template, or the wildcards they merge into.
 
-    A branch of many pages but no labels gives no reason to merge it, and stays.
+    All levels are judged at once, as if nothing above them had merged. For a shape that holds down
+    to the first merge which pools what follows with another branch's, so it stops only there.
     """
-    branch = ["host", "template", "segment"]
-    steps = shapes.selectExpr("*", "rest[0] AS segment")
-    candidates = (
-        _sums(steps.where("segment IS NOT NULL"), *branch)
-        .where(f"labelled > 0 OR pages < {settings.fixed_pages}")
-        .withColumn("wildcard", lit("*"))
+    # A node of the tree is named by a hash of the way to it.
+    above = "PARTITION BY id ORDER BY ahead ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    node = f"xxhash64(root, bit_xor(xxhash64(ahead, segment)) OVER ({above})) AS node"
+    own = ("id", "host", *_COUNTS)
+    steps = checkpoint(
+        shapes.selectExpr(*own, "rest", "xxhash64(template) AS root", "size(rest) AS length")
+        .selectExpr("* EXCEPT (rest)", "posexplode(rest) AS (ahead, segment)")
+        .selectExpr(*own, "ahead", "segment", "ahead + 1 < length AS goes_on", node)
     )
-    siblings = checkpoint(_compare_with_peers(candidates, settings))
-    outliers = siblings.where("differ").selectExpr(
-        *branch, *_COUNTS, "IF(worse, '*+', '*-') AS wildcard"
+    merges = (
+        steps.join(_merged_branches(steps, settings), ["host", "node", "segment"])
+        .groupBy("id")
+        .agg(
+            expr("map_from_entries(collect_list(struct(ahead, wildcard))) AS wildcards"),
+            expr("min(IF(pools, ahead + 1, NULL)) AS stop"),
+        )
+    )
+    settled = "coalesce(stop, size(rest))"
+    named = "(segment, ahead) -> coalesce(try_element_at(wildcards, ahead), segment)"
+    return shapes.join(merges, "id", "left").selectExpr(
+        *own,
+        "shape",
+        f"concat_ws('/', template, transform(slice(rest, 1, {settled}), {named})) AS template",
+        f"slice(rest, {settled} + 1, size(rest)) AS rest",
     )
-    compared = siblings.unionByName(_compare_with_peers(outliers, settings))
-    merged = compared.where("has_peers AND NOT differ").select(*branch, "wildcard")
-    template = "concat_ws('/', template, coalesce(wildcard, segment)) AS template"
-    rest = "slice(rest, 2, size(rest)) AS rest"
-    return steps.join(merged, branch, "left").selectExpr("host", "shape", template, rest, *_COUNTS)
 
 
 def _grow_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Go down from fork to fork with the shapes that have segments left, until none has."""
+    """Go down with the shapes that have segments left, until none has."""
     finished = []
     while True:
-        shapes, left = checkpoint_with_tally(
-            _skip_to_fork(shapes), segments="coalesce(max(size(rest)), 0)"
-        )
+        shapes, left = checkpoint_with_tally(_descend(shapes, settings), segments="max(size(rest))")
         finished.append(shapes.where("size(rest) = 0"))
+        if not left["segments"]:
+            return reduce(DataFrame.union, finished).drop("id", "rest")
         shapes = shapes.where("size(rest) > 0")
-        if left["segments"]:
-            shapes = checkpoint(_descend(shapes, settings))
-        if left["segments"] <= 1:
-            return reduce(DataFrame.unionByName, finished, shapes).drop("rest")
 
 
 def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -180,7 +184,7 @@ def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     )
     rest = f"split(shape, '/', {settings.levels or -1}) AS rest"
     shapes, corpus = checkpoint_with_tally(
-        counts.selectExpr("*", "'' AS template", rest),
+        counts.selectExpr("*", "'' AS template", rest, "monotonically_increasing_id() AS id"),
         rate="try_divide(sum(unwanted), sum(labelled))",
     )
     shapes = _grow_templates(shapes, settings)

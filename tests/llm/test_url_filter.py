@@ -1,9 +1,13 @@
 """URL rules and path templates. All hosts here are made up."""
 
+import math
+import random
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql.functions import lit
 
-from freshet.llm import jobs, sql
+from freshet.llm import jobs, sql, url_filter
 from freshet.llm.url_filter import Rule, TreeSettings, judge_urls
 from tests.llm.corpus import assert_runs_no_python
 from tests.support import assert_matches_sql, assert_rows, final_plan, frame
@@ -112,6 +116,72 @@ def test_a_variable_is_told_from_what_follows_it_at_any_depth(spark):
     )
 
 
+def z_score(own, all_labels):
+    """How many standard errors a branch's unwanted share lies above that of the other labels."""
+    others, pooled = len(all_labels) - len(own), sum(all_labels) / max(len(all_labels), 1)
+    if not (own and others and 0 < pooled < 1):
+        return 0
+    gap = sum(own) / len(own) - (sum(all_labels) - sum(own)) / others
+    return gap / math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / others))
+
+
+def plain_templates(members, template=""):
+    """Each template with its pages, given as id, segments and label, going down level by level."""
+    branches, children = {}, {}
+    for page_id, segments, label in members:
+        branches.setdefault(segments[0] if segments else None, []).append(
+            (page_id, segments[1:], label)
+        )
+    yield template, branches.pop(None, [])
+    labels = {name: [p[2] for p in own if p[2] is not None] for name, own in branches.items()}
+    groups = {"*": [name for name, own in branches.items() if labels[name] or len(own) < 5]}
+    for wildcard in ("*", "*+", "*-"):
+        peers = groups.get(wildcard, [])
+        for name in peers:
+            z = z_score(labels[name], [label for peer in peers for label in labels[peer]])
+            if len(peers) > 1 and abs(z) <= 2.58:
+                children.setdefault(wildcard, []).extend(branches.pop(name))
+            elif wildcard == "*" and abs(z) > 2.58:
+                groups.setdefault("*+" if z > 0 else "*-", []).append(name)
+    for name, own in (branches | children).items():
+        yield from plain_templates(own, f"{template}/{name}")
+
+
+def plain_verdicts(rows):
+    known = [label for _, label in rows if label is not None]
+    parts = [(n, url.split("/")[2:], label) for n, (url, label) in enumerate(rows)]
+    for host in {segments[0] for _, segments, _ in parts}:
+        own = [(n, segments[1:], label) for n, segments, label in parts if segments[0] == host]
+        for template, members in plain_templates(own):
+            labels = [label for *_, label in members if label is not None]
+            purity = (sum(labels) + 4 * sum(known) / len(known)) / (len(labels) + 4)
+            verdict = "block" if labels and purity >= 0.6 else "allow"
+            yield from ((page_id, template, purity, verdict) for page_id, *_ in members)
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree(spark):
+    rng, rows = random.Random(1), []
+    for _ in range(3000):
+        path = rng.choices(["ads", "spam", "blog", "news", *NAMES], [60] * 4 + [1] * 40, k=4)
+        path = path[: rng.randint(1, 4)]
+        label = rng.random() < (0.9 if {"ads", "spam"} & set(path[::2]) else 0.1)
+        url = f"http://{rng.choice('aaab')}.test/{'/'.join(path)}"
+        rows.append((url, None if "news" in path[1:] or rng.random() < 0.3 else label))
+    expected = list(plain_verdicts(rows))
+    assert {"*", "*+", "*-", "news"} <= {name for row in expected for name in row[1].split("/")}
+    judged = judge_urls(pages(spark, rows))
+    assert_rows(judged.select("page_id", "template", "purity", "verdict"), expected)
+
+
+def test_a_crawler_trap_takes_one_pass_however_deep(spark):
+    traps = {"unlabelled.test": None, "labelled.test": True}
+    rows = [(f"http://{host}{'/x' * n}/y", traps[host]) for host in traps for n in range(200)]
+    with patch.object(url_filter, "_descend", wraps=url_filter._descend) as passes:
+        judged = judge_urls(pages(spark, rows))
+    assert passes.call_count == 1
+    assert_rows(judged.select("page_id", "template", "purity", "verdict"), plain_verdicts(rows))
+
+
 def test_odd_rows_all_return(spark):
     deep = "http://a.test" + "/x" * 20_000
     rows = [(1, deep), (1, deep), (None, "http://b.test/*/{n}"), (None, None, True)]
