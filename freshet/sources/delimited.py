@@ -73,7 +73,7 @@ def _parse_records(spark: SparkSession, path: str, kinds: Mapping[str, str]) ->
         f" AND exists(array({parse(['string'] * len(kinds))}), h -> ({same_titles}) IS TRUE)"
     )
     other_header = "raise_error(concat(file, ' does not start with the header of the others'))"
-    plain_breaks = r"IF(text RLIKE r'\r\n?\z', replace(text, '\r\n', '\n'), text)"
+    plain_breaks = r"IF(right(text, 2) RLIKE r'\r\n?\z', replace(text, '\r\n', '\n'), text)"
     return (
         split_records(spark, path, CSV_ROWS)
         .selectExpr("file", "record_no", once(rf"rtrim('\r\n', {plain_breaks})") + " AS raw_text")

@@ -27,7 +27,7 @@ from freshet.sources import files
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A file up to this size is read faster by one task than by the passes that sharing it takes.
+# A file up to this size is left to one task, which spares the passes that sharing it takes.
 WHOLE_FILE_BYTES = 2**24
 
 # RFC 4180: what follows a field's opening quote, and a whole field. Only a field's first character
