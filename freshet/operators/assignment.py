@@ -1,18 +1,63 @@
-"""Handing out items to choosers who pick one after another."""
+"""Handing out items to choosers who pick one after another.
+
+Each choice depends on all before it, yet they need not be made in that order. If every item prefers
+the earlier chooser, deferred acceptance (Gale and Shapley, 1962) ends in the same result, in
+whatever order the claims are made. So blocks of choosers pick side by side, each item stays with
+its earliest claimant, and the blocks pick again without what they have lost.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
+from freshet.operators.keys import keep_first
+from freshet.operators.sizing import broadcast_if_few
+from freshet.reporting import checkpoint_with_tally
+from freshet.session import checkpoint
 
-def assign_in_turn(wishes: DataFrame, turn: str, item: str, preference: str) -> DataFrame:
-    """The wishes granted when choosers, by ascending ``turn``, each take their best free item.
+BLOCK_TURNS = 32
 
-    A wish is a row with a chooser's ``turn``, an ``item`` and a ``preference``, lowest first. Each
-    choice depends on all before it, so one task goes through the wishes. They should be shortlists
-    of a fixed set of choosers, such as the ten nearest stations of each state.
-    """
-    others = [name for name in wishes.columns if name not in (turn, preference)]
+
+def _pick_in_blocks(
+    wishes: DataFrame, turn: str, item: str, preference: str, block_turns: int
+) -> DataFrame:
+    """The wishes that would be granted if each block of turns had all the items to itself."""
+    fields = ", ".join([turn, preference, item, *wishes.drop(turn, preference, item).columns])
     blocked = f"exists(granted, g -> g.{turn} = wish.{turn} OR g.{item} = wish.{item})"
     grant = f"(granted, wish) -> IF({blocked}, granted, concat(array(wish), granted))"
-    return wishes.selectExpr(
-        f"sort_array(collect_list(struct({turn}, {preference}, {', '.join(others)}))) AS queue"
-    ).selectExpr(f"inline(aggregate(queue, slice(queue, 1, 0), {grant}))")
+    return (
+        wishes.groupBy(expr(f"floor({turn} / {block_turns:d})"))
+        .agg(expr(f"sort_array(collect_list(struct({fields}))) AS queue"))
+        .selectExpr(f"inline(aggregate(queue, slice(queue, 1, 0), {grant}))")
+    )
+
+
+def assign_in_turn(
+    wishes: DataFrame, turn: str, item: str, preference: str, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """The wishes granted when choosers, by ascending ``turn``, each take their best free item.
+
+    A wish is a row with a chooser's whole-numbered ``turn``, an ``item`` and a ``preference``,
+    lowest first; of equal ones the smaller item. Wishes without a turn or an item are never
+    granted, and repeated ones at most once.
+
+    No group holds more than the shortlists of ``block_turns`` choosers, however many want one item.
+    Displacements within a block are free. A chain of them takes a pass each time it leaves a block.
+    """
+    wishes = checkpoint(wishes.dropna(subset=[turn, item]))
+    attainable = wishes
+    while True:
+        picks = _pick_in_blocks(attainable, turn, item, preference, block_turns)
+        held, found = checkpoint_with_tally(
+            keep_first(picks, [item], [turn], count_as="_claims"),
+            items="count(*)",
+            contested="count_if(_claims > 1)",
+        )
+        if not found["contested"]:
+            return held.select(*wishes.columns)
+        # An item only ever passes to an earlier chooser, so its latest holder is all that matters.
+        holders = broadcast_if_few(held.selectExpr(item, f"{turn} AS _holder"), found["items"])
+        attainable = (
+            wishes.join(holders, item, "left")
+            .where(f"_holder IS NULL OR {turn} <= _holder")
+            .drop("_holder")
+        )

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -83,18 +84,45 @@ def test_nearest_lookup_without_partners(spark):
     assert_rows(nobody.attach(left, "1", "position"), [(1, None)])
 
 
-def test_assignment_equals_choosing_in_turn(spark):
-    rng = random.Random(3)
-    lists = {turn: rng.sample(range(25), rng.randint(1, 4)) for turn in range(30)}
-    lists |= {100 + n: [100 + max(n - 1, 0), 101 + n][: 1 + bool(n)] for n in range(3)}
+def assert_assigned_in_turn(spark, lists, block_turns):
     taken = {}
-    for turn, wanted in lists.items():
+    for turn, wanted in sorted(lists.items()):
         if free := [item for item in wanted if item not in taken]:
             taken[free[0]] = turn
     wishes = [(turn, item, rank) for turn in lists for rank, item in enumerate(lists[turn])]
     df = frame(spark, "turn int, item int, rank int", wishes)
-    granted = assignment.assign_in_turn(df, "turn", "item", "rank")
-    assert_rows(granted.select("item", "turn"), taken.items())
+    granted = assignment.assign_in_turn(df, "turn", "item", "rank", block_turns)
+    assert_rows(granted, [(turn, item, lists[turn].index(item)) for item, turn in taken.items()])
+
+
+@pytest.mark.parametrize("block_turns", [1, 4, assignment.BLOCK_TURNS])
+def test_assignment_equals_choosing_in_turn(spark, block_turns):
+    rng = random.Random(3)
+    lists = {turn: rng.sample(range(25), rng.randint(1, 4)) for turn in range(30)}
+    lists |= {100 + n: [100 + max(n - 1, 0), 101 + n][: 1 + bool(n)] for n in range(3)}
+    assert_assigned_in_turn(spark, lists, block_turns)
+
+
+def test_assignment_of_thousands_of_whom_a_third_want_one_item(spark, no_broadcasts):
+    rng = random.Random(5)
+    lists = {
+        turn: [0] * (turn % 3 == 0) + rng.sample(range(1, 9000), 3) for turn in range(-50, 3000)
+    }
+    assert_assigned_in_turn(spark, lists, assignment.BLOCK_TURNS)
+
+
+def test_a_chain_of_displacements_takes_a_pass_per_block(spark):
+    lists = {0: [0]} | {turn: [turn - 1, turn] for turn in range(1, 128)}
+    with patch.object(assignment, "_pick_in_blocks", wraps=assignment._pick_in_blocks) as passes:
+        assert_assigned_in_turn(spark, lists, 32)
+    assert passes.call_count == 4
+
+
+def test_assignment_of_null_tied_repeated_and_no_wishes(spark):
+    rows = [(None, 1, 0), (1, None, 0), (1, 8, 1), (1, 7, 1), (2, 7, 0), (2, 9, 1), (2, 9, 1)]
+    wishes = frame(spark, "turn int, item int, rank int", rows)
+    assert_rows(assignment.assign_in_turn(wishes, "turn", "item", "rank"), [(1, 7, 1), (2, 9, 1)])
+    assert_rows(assignment.assign_in_turn(wishes.limit(0), "turn", "item", "rank"), [])
 
 
 @pytest.mark.parametrize("unit", [timedelta(hours=1), timedelta(seconds=150)], ids=str)
