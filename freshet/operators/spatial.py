@@ -1,5 +1,7 @@
 """Spatial joins, as equi-joins on the cells of a grid."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -46,8 +48,12 @@ def _border_index(shapes: DataFrame, name: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=8)
 def _max_index_bytes(shapes: DataFrame, name: str) -> int:
-    """The index's size if every edge were listed in all the columns that its polygon spans."""
+    """The index's size if every edge were listed in all the columns that its polygon spans.
+
+    It is remembered by DataFrame, so a table that is opened again is also measured again.
+    """
     bands = f"abs({_cell('v.y', BAND_DEGREES)} - {_cell('get(points, i - 1).y', BAND_DEGREES)}) + 1"
     west, east = (_cell(f"array_{end}(points.x)", COLUMN_DEGREES) for end in ("min", "max"))
     listings = f"aggregate(transform(points, (v, i) -> IF(i = 0, 0, {bands})), 0L, (a, b) -> a + b)"

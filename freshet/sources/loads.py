@@ -20,6 +20,7 @@ from freshet.functions.text import strip_padding
 from freshet.functions.times import parse_date, parse_time
 from freshet.functions.utm import from_utm
 from freshet.operators.keys import keep_last
+from freshet.operators.numbering import number_in_order
 from freshet.operators.sizing import broadcast_if_few, spread
 from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
@@ -228,17 +229,15 @@ def load_state_borders(
     is an error. Returns the size and extent of each ring, to compare with the provider's figures.
     """
     path = table_path(spark, input_dir, "states", "geojson", "geojsonl")
+    listed = f"state_name IN ({', '.join(map(literal, monitored)) or 'NULL'})"
     borders, found = checkpoint_with_tally(
         read_borders(spark, path, {"state_name": "string", "geom": GEOMETRY}),
-        names="collect_set(state_name)",
+        names=f"collect_set(IF({listed}, state_name, NULL))",
     )
     if unknown := sorted(set(monitored) - set(found["names"])):
         raise ValueError(f"{path} has no state named {', '.join(unknown)}")
-    marked = borders.selectExpr(
-        "*",
-        f"state_name IN ({', '.join(map(literal, monitored)) or 'NULL'}) AS listed",
-        "listed IS TRUE AS monitored",
-        "row_number() OVER (ORDER BY state_name) AS list_pos",
+    marked = number_in_order(borders, "before", "state_name").selectExpr(
+        "*", f"({listed}) IS TRUE AS monitored", "int(before + 1) AS list_pos"
     )
     return (
         Workspace(spark, input_dir, output_dir)

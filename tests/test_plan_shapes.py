@@ -62,6 +62,19 @@ def test_the_border_index_is_within_its_bound(spark):
     assert measured["_bytes"] <= bound <= sizing.BROADCAST_LIMIT_MEMORY
 
 
+def test_the_same_borders_are_sized_once(spark):
+    places, states = table(spark, "gazetteer"), table(spark, "states")
+    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup
+
+    def starts_a_job(borders):
+        before = set(jobs_so_far())
+        spatial.with_holders(places, "longitude", "latitude", borders, "state_name")
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return bool(set(jobs_so_far()) - before)
+
+    assert list(map(starts_a_job, (states, states, table(spark, "states")))) == [True, False, True]
+
+
 def test_nearest_stations_are_cut_to_ten_before_the_shuffle(spark):
     plan = final_plan(weather.list_nearest_stations(spark, sample_dir("sf0.001")))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
