@@ -47,6 +47,7 @@ from freshet.plans.weather.features import (
     with_nearest_window,
 )
 from freshet.plans.weather.observations import COLLECTED_READINGS, store_collected_readings
+from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint, run_together
 from freshet.settings import DEFAULT_RUN_DATE
 from freshet.sources.outputs import Output, ParquetTable
@@ -109,11 +110,13 @@ def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
 def _with_weather(
     rows: DataFrame, windows: DataFrame, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add the weather features, and verify that this has gained or lost no row."""
-    merged = add_weather(rows, windows).withColumn("location", expr("lower(location)"))
-    before, after = run_together(rows.sparkSession, rows.count, merged.count)
-    if before != after:
-        raise RuntimeError(f"merging features turned {before} training rows into {after}")
+    """Store the rows with their weather features, and verify that none was gained or lost."""
+    joined = add_weather(rows, windows).withColumn("location", expr("lower(location)"))
+    before, (merged, after) = run_together(
+        rows.sparkSession, rows.count, partial(checkpoint_with_tally, joined, rows="count(*)")
+    )
+    if before != after["rows"]:
+        raise RuntimeError(f"merging features turned {before} training rows into {after['rows']}")
     return merged
 
 
