@@ -15,6 +15,7 @@ from freshet.operators.reshape import pivot_sums
 from freshet.operators.sizing import broadcast_if_few
 from freshet.plans.floods.archive import IN_COUNTRY
 from freshet.plans.landuse.cleaning import repaired_parcels, stored_parcels, with_rescued
+from freshet.plans.landuse.topology import without_ring_faults
 from freshet.plans.states import with_holding_states
 from freshet.reporting import Tally
 from freshet.sources.keyed import KeyedTable
@@ -117,15 +118,23 @@ def total_areas(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def update_areas(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, rescue: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rescue: bool = False,
+    screen_rings: bool = False,
 ) -> DataFrame:
     """Put measured areas into the stored copy of the socioeconomic table, all at once.
 
     Rows without parcels keep their estimate, and no row is added. With ``rescue``, parcels that
-    cross themselves are rebuilt and count too.
+    cross themselves are rebuilt and count too. With ``screen_rings``, those that ``check_topology``
+    would set aside don't count, since a stray hole or overlapping parts falsify their area.
     """
-    ws = Workspace(spark, input_dir, output_dir, rescue=rescue)
+    ws = Workspace(spark, input_dir, output_dir, rescue=rescue, screen_rings=screen_rings)
     parcels = with_rescued(stored_parcels(ws)) if rescue else repaired_parcels(ws)
+    if screen_rings:
+        sound = without_ring_faults(parcels.where("status = 'kept'"))
+        parcels = sound.unionByName(parcels.where("status = 'rebuilt'"))
     mapped = parcels.select("state_label").distinct()
     updated = Tally(
         with_measured_areas(current_areas(ws), areas_by_type(parcels)).join(

@@ -13,6 +13,7 @@ from freshet.plans.landuse.cleaning import (
     counts_by_state,
     repaired_parcels,
 )
+from freshet.reporting import checkpoint_with_tally
 from freshet.sources.outputs import CsvFiles, MapLayers, ParquetTable
 from freshet.workspace import Workspace
 
@@ -33,6 +34,16 @@ def with_ring_fault(parcels: DataFrame) -> DataFrame:
     return parcels.withColumn("status", ring_fault(several_rings))
 
 
+def without_ring_faults(parcels: DataFrame) -> DataFrame:
+    """Store those of some repaired parcels whose rings lie as they should to each other."""
+    judged, found = checkpoint_with_tally(
+        with_ring_fault(parcels), faulty="count_if(status != 'valid')"
+    )
+    if found["faulty"]:
+        log.warning("Parcels left out for faults between their rings: %d", found["faulty"])
+    return judged.where("status = 'valid'")
+
+
 def screen_topology(ws: Workspace, parcels: DataFrame, *carried: str) -> DataFrame:
     """Write the valid of some repaired parcels by state, set the others aside, and count both.
 

@@ -131,6 +131,39 @@ def test_area_update_adds_the_column_but_no_rows_and_can_be_repeated(spark, inpu
     assert "States without parcels keep their estimates: Oyo" in caplog.text
 
 
+def test_faults_between_rings_can_be_kept_out_of_the_areas(spark, inputs, output, caplog):
+    west, east = rectangle(3.1, 6.1, 3.16, 6.2), rectangle(3.14, 6.12, 3.2, 6.18)
+    knot = ring((3.1, 6.1), (3.2, 6.2), (3.2, 6.1), (3.1, 6.2))
+    shapes = [
+        ([[SQUARE]], "farmland"),
+        ([[west], [east]], "farmland"),
+        ([[SQUARE, rectangle(3.12, 6.12, 3.17, 6.17)]], "forest"),
+        ([[west, rectangle(3.18, 6.12, 3.19, 6.13)]], "quarry"),
+        ([[knot]], "meadow"),
+    ]
+    inputs.add("land_use", [parcel(n, *shape) for n, shape in enumerate(shapes)])
+    inputs.add("socioeconomic", [("Lagos", kind, 7.0) for kind in {kind for _, kind in shapes}])
+    square = 11_058.0 * 11_068
+
+    def assert_areas(stored, **areas):
+        assert_rows(stored.drop("state_name"), areas.items(), tolerance=1e-3)
+
+    screened = landuse.update_areas(spark, inputs.dir, output, rescue=True, screen_rings=True)
+    assert_areas(screened, farmland=square, forest=0.75 * square, quarry=7.0, meadow=square / 2)
+    assert "faults between their rings: 2" in caplog.text
+
+    inputs.add("land_use", [parcel(9, [[SQUARE]], "farmland")])
+    remade = landuse.pivot_areas(spark, inputs.dir, output, types=["farmland", "quarry"])
+    assert_rows(remade, [("lagos", 2 * square, 7.0)], tolerance=1e-3)
+
+    plain = landuse.update_areas(spark, inputs.dir, output)
+    assert_areas(
+        plain.where("landuse_type IN ('farmland', 'quarry')"),
+        farmland=2.96 * square,
+        quarry=0.59 * square,
+    )
+
+
 def test_pivot_refuses_two_rows_for_one_cell(spark, inputs):
     inputs.add("land_use", [])
     inputs.add("socioeconomic", [("Lagos", "Salt Pond", 1.0), ("LAGOS", "salt_pond", 2.0)])
