@@ -16,18 +16,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCKS_PER_MERGE = 256
 
 
-def _roots_in_block(links: pa.Table) -> pa.Table:
-    """Label every node of one block's links with the smallest node that they connect it to."""
-    ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
-    nodes, indices = np.unique(ends, return_inverse=True)
+def smallest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one task's links, and for each the smallest node that they connect it to."""
+    nodes, indices = np.unique(np.concatenate([sources, targets]), return_inverse=True)
     a, b = np.split(indices, 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
+    return nodes, nodes[root]
+
+
+def _roots_in_block(links: pa.Table) -> pa.Table:
+    nodes, roots = smallest_connected(links["source"].to_numpy(), links["target"].to_numpy())
     block = np.full(len(nodes), links["block"][0].as_py())
-    return pa.table({"node": nodes, "root": nodes[root], "block": block})
+    return pa.table({"node": nodes, "root": roots, "block": block})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
