@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, lit
 
+from freshet.operators.components import smallest_connected
 from freshet.operators.sizing import splittable
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
@@ -14,15 +15,9 @@ LINKS_PER_TASK = 100_000
 
 def spanning_stars(sources: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Fewer links that connect the same nodes: from each to the smallest of its component."""
-    nodes, indices = np.unique(np.concatenate([sources, targets]), return_inverse=True)
-    a, b = np.split(indices, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    moved = nodes != nodes[root]
-    return {"source": nodes[moved], "target": nodes[root[moved]]}
+    nodes, roots = smallest_connected(sources, targets)
+    moved = nodes != roots
+    return {"source": nodes[moved], "target": roots[moved]}
 
 
 def _finish(links: pa.Table) -> pa.Table:
