@@ -7,12 +7,14 @@ and paragraphs can be inserted and deleted without reading the rest of the text.
 A paragraph's lanes take only 20 of the 32 bits. So sums seldom wrap, and the distance between two
 fingerprints tells how many paragraphs differ. They guard against accident, not against forgery.
 
-Apart from the last two, the functions here take and return SQL expressions.
+Apart from the last three, the functions here take and return SQL expressions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from freshet.functions.expressions import quoted
+
 LANES = 64
 _LANE_BITS, _PARAGRAPH_BITS = 32, 20
 
@@ -79,6 +81,50 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", expr(multiset_hash(paragraphs("text"))))
 
 
+def apply_edits(docs: DataFrame, start: str, length: str, replacement: str) -> DataFrame:
+    """Replace a span of each row's ``text``, and update its ``fingerprint`` by that span alone.
+
+    The arguments are SQL expressions over ``docs``: ``length`` code points give way to the
+    ``replacement``, after the first ``start``. Only the paragraphs that the span touches are
+    hashed, once to delete them and once to insert them as they become. There is no shuffle.
+
+    Adds ``edited_text``, ``edited_fingerprint`` and the ``likeness`` of the two fingerprints,
+    in place of any columns of those names; all others stay as they are. Null texts and replacements
+    are empty, null and negative numbers are zero, and a span stops at the text's end. Without a
+    fingerprint there is no edited one, and the likeness is zero. Repeated rows all return, and an
+    empty table gives none.
+    """
+    spans = docs.selectExpr("struct(*) AS row", f"struct({start}, {length}, {replacement}) AS edit")
+    parts = (
+        spans.selectExpr(
+            "row",
+            "coalesce(string(row.text), '') AS text",
+            "CAST(edit AS STRUCT<start: BIGINT, size: BIGINT, added: STRING>) AS span",
+        )
+        .selectExpr("*", "int(least(greatest(span.start, 0), length(text))) AS start")
+        .selectExpr("*", "int(least(greatest(span.size, 0), length(text) - start)) AS size")
+        .selectExpr(
+            "row",
+            "left(text, start) AS head",
+            "substr(text, start + 1, size) AS removed",
+            "coalesce(span.added, '') AS added",
+            "substr(text, start + size + 1) AS tail",
+        )
+    )
+    touched = r"concat(substring_index(head, '\n', -1), {}, substring_index(tail, '\n', 1))".format
+    shrunk = delete("row.fingerprint", paragraphs(touched("removed")))
+    results = {
+        "edited_text": "concat(head, added, tail)",
+        "edited_fingerprint": "updated",
+        "likeness": likeness("row.fingerprint", "updated"),
+    }
+    updated = parts.selectExpr("*", f"{insert(shrunk, paragraphs(touched('added')))} AS updated")
+    return updated.selectExpr(
+        *(f"row.{quoted(name)}" for name in docs.drop(*results).columns),
+        *(f"{value} AS {name}" for name, value in results.items()),
+    )
+
+
 def combine_fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
     """The ``fingerprint`` of all paragraphs of each group, or of the table, from those of its rows.
 

@@ -1,13 +1,19 @@
 """The multiset hash of paragraphs."""
 
 import hashlib
+import random
 import struct
 
 import pytest
 import xxhash
 
 from freshet.llm import fingerprints
-from freshet.llm.fingerprints import combine_fingerprints, fingerprint_documents, paragraphs
+from freshet.llm.fingerprints import (
+    apply_edits,
+    combine_fingerprints,
+    fingerprint_documents,
+    paragraphs,
+)
 from tests.llm.corpus import ODD_ROWS, assert_runs_no_python, documents
 from tests.support import assert_rows, final_plan, frame
 
@@ -22,6 +28,12 @@ def plain_fingerprint(text):
     return "".join(f"{lane % 2**32:08x}" for lane in lanes)
 
 
+def plain_likeness(*texts):
+    first, second = (struct.unpack(">64i", bytes.fromhex(plain_fingerprint(t))) for t in texts)
+    apart = sum((a - b) ** 2 for a, b in zip(first, second, strict=True))
+    return max(1 - apart / max(sum(lane**2 for lane in first + second), 1), 0.0)
+
+
 def of(text):
     return fingerprints.multiset_hash(paragraphs(text))
 
@@ -54,6 +66,55 @@ def test_inserting_and_deleting_equal_hashing_afresh(spark):
     assert_rows(table.selectExpr(f"{updated} = {of('new')}"), [(True,)] * 3)
 
 
+def plain_edit(text, start, length, added):
+    start, length = max(start or 0, 0), max(length or 0, 0)
+    edited = (text or "")[:start] + (added or "") + (text or "")[start + length :]
+    return edited, plain_fingerprint(edited), plain_likeness(text, edited)
+
+
+def test_edits_of_any_span_equal_hashing_afresh(spark):
+    rng = random.Random(7)
+
+    def scribble(longest):
+        return "".join(rng.choices("ab é😀\n\n", k=rng.randrange(longest)))
+
+    spans = ((rng.randint(-2, 32), rng.randint(-2, 12)) for _ in range(400))
+    edits = [(scribble(30), *span, scribble(8)) for span in spans]
+    edits += [
+        (None, None, None, None),
+        (None, 3, 3, "a\nb"),
+        *[("a\nb", 1, 1, None)] * 2,
+        ("a\nb", 2**62, 2**62, "c"),
+        ("again\n" * 20_000, 60_001, 9, "new\n"),
+    ]
+    docs = frame(spark, "text string, start bigint, size bigint, added string", edits)
+    edited = apply_edits(fingerprint_documents(docs), "start", "size", "added")
+    found = edited.selectExpr("edited_text", fingerprints.to_hex("edited_fingerprint"), "likeness")
+    assert_rows(found, [plain_edit(*edit) for edit in edits])
+    assert_runs_no_python(plan := final_plan(edited))
+    assert "Exchange" not in plan
+
+
+def test_an_edit_builds_on_the_stored_fingerprint(spark):
+    stored = fingerprint_documents(frame(spark, "text string", [("far\nold\naway",)]))
+    excerpt = stored.selectExpr("'old' AS text", "explode(array(fingerprint, NULL)) AS fingerprint")
+    edited = apply_edits(excerpt, "0", "3", "'new'")
+    whole = "far\nold\naway", "far\nnew\naway"
+    assert_rows(
+        edited.selectExpr(fingerprints.to_hex("edited_fingerprint"), "likeness"),
+        [(plain_fingerprint(whole[1]), plain_likeness(*whole)), (None, 0.0)],
+    )
+
+
+def test_edits_keep_further_columns_of_any_name(spark):
+    extras = ("row", "edit", "head", "updated", "likeness")
+    docs = fingerprint_documents(documents(spark, [(1, "a")], *extras))
+    edited = apply_edits(docs, "1", "0", "head")
+    assert_rows(edited.select("edited_text", *extras[:4]), [("aextra", *["extra"] * 4)])
+    assert edited.columns.count("likeness") == 1
+    assert_rows(apply_edits(docs.limit(0), "0", "0", "NULL"), [])
+
+
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     def lines(start):
         return "\n".join(map(str, range(start, start + 100)))
