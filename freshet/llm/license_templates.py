@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. Words in square brackets must be present in a match."""
+    """One wording of a licence. Words in square brackets must be present in a match.
+
+    One that ``opens_expression`` ends in an identifier, to which SPDX operators may join more.
+    """
 
     license: str
     name: str
     text: str
+    opens_expression: bool = False
 
 
 # The names that one-line notices give to licences, by SPDX identifier.
@@ -86,8 +90,8 @@ COMMON_TEMPLATES = (
     ),
     *(Template(license_id, "grant", text) for license_id, text in _GRANTS.items()),
     *(
-        Template(license_id, "tag", f"[SPDX-License-Identifier: {license_id}]")
-        for license_id in _NAMES | _GRANTS
+        Template(name, "tag", f"[SPDX-License-Identifier: {name}]", opens_expression=True)
+        for name in _NAMES | _GRANTS
     ),
     Template("LicenseRef-All-Rights-Reserved", "notice", "[All rights reserved]"),
 )

@@ -33,6 +33,9 @@ _MIN_REACH = 16
 # What carries a licence's identifier on, and so makes it that of another: MIT-0, GPL-2.0+.
 _LONGER_IDENTIFIER = re.compile(rb"(?:-[A-Za-z0-9]+(?:\.[0-9]+)*)*\+?")
 
+# An SPDX operator and the identifier after it, on the same line and past any brackets.
+_NEXT_TERM = re.compile(rb"[ \t)]+(AND|OR|WITH)[ \t(]+([A-Za-z0-9]+(?:[-.:][A-Za-z0-9]+)*\+?)")
+
 _POSTING = np.dtype([("hash", "u8"), ("pattern", "i8"), ("at", "i8")])
 
 _MATCH_FIELDS = {
@@ -242,6 +245,14 @@ class _Index:
         return pa.array(results, pa.list_(pa.struct(_MATCH_FIELDS.items())))
 
 
+def _further_licenses(text: memoryview, at: int) -> Iterator[tuple[str, int, int]]:
+    """The name and span of each licence that an expression goes on to. An exception is none."""
+    while term := _NEXT_TERM.match(text, at):
+        at = term.end()
+        if term[1] != b"WITH":
+            yield bytes(term[2]).decode(), *term.span(2)
+
+
 def _report(matches: list, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
     """Describe a text's matches in its order, leaving out those that overlap a better one."""
     characters = bounds_of(text & 0xC0 != 0x80)
@@ -255,9 +266,11 @@ def _report(matches: list, text: np.ndarray, starts: np.ndarray, ends: np.ndarra
             if pattern.named_at is not None and places[pattern.named_at] + 1 not in places.values():
                 more = _LONGER_IDENTIFIER.match(text.data, ends[places[pattern.named_at]])
                 name, end = name + bytes(more[0]).decode(), max(end, more.end())
-            wording = text[start:end].tobytes().decode(errors="replace")
-            values = (name, pattern.template.name, coverage, *characters[[start, end]], wording)
-            kept.append(dict(zip(_MATCH_FIELDS, values, strict=True)))
+            further = _further_licenses(text.data, end) if pattern.template.opens_expression else ()
+            for named, *span in ((name, start, end), *further):
+                wording = text[slice(*span)].tobytes().decode(errors="replace")
+                values = (named, pattern.template.name, coverage, *characters[span], wording)
+                kept.append(dict(zip(_MATCH_FIELDS, values, strict=True)))
     return sorted(kept, key=lambda match: match["start"])
 
 
@@ -270,7 +283,8 @@ def scan_licenses(
     words that were matched), the span from ``start`` up to ``end`` in code points from zero, and
     the ``matched_text``. Of overlapping matches the best aligned stays, then the more complete,
     then the template listed first. An identifier that goes on, such as ``MIT-0``, is reported in
-    full, never as the licence that it starts with.
+    full, never as the licence that it starts with. A tag that joins more licences to its first,
+    such as ``MIT AND GPL-3.0``, gives a row for each, whether or not those have a template.
 
     A text without a match, null and empty ones included, gives one row of nulls beside its id.
     Long texts are scanned whole, and null ids and repeated rows like any other. Other columns are

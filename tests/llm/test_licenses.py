@@ -128,6 +128,25 @@ def test_an_identifier_that_goes_on_names_another_licence(spark):
     )
 
 
+def test_every_licence_of_a_compound_tag_is_reported(spark):
+    expressions = {
+        "MIT AND GPL-3.0-only": ["MIT", "GPL-3.0-only"],
+        "(MIT OR Apache-2.0) AND (Zlib OR LGPL-2.1+).": ["MIT", "Apache-2.0", "Zlib", "LGPL-2.1+"],
+        "GPL-2.0+ WITH Linux-syscall-note OR BSD-3-Clause */": ["GPL-2.0+", "BSD-3-Clause"],
+        "MIT and nothing else": ["MIT"],
+        "MIT\nAND NOTHING ELSE": ["MIT"],
+        "MIT ORDINARY": ["MIT"],
+        "MIT OR": ["MIT"],
+    }
+    texts = [f"é🙂 SPDX-License-Identifier: {expression}" for expression in expressions]
+    texts.append("LICENSED UNDER CC BY 4.0 AND PROVIDED AS IS")
+    expected = [*expressions.values(), ["CC-BY-4.0"]]
+    found = scan_licenses(documents(spark, enumerate(texts)).coalesce(1))
+    listed = [(n, name) for n, names in enumerate(expected) for name in names]
+    assert_rows(found.select("doc_id", "license"), listed)
+    assert all(texts[r.doc_id][r.start : r.end] == r.matched_text for r in found.collect())
+
+
 def test_equal_matches_go_to_the_template_listed_first(spark):
     templates = [Template(name, "notice", "free to use") for name in ("Zeta", "Alpha")]
     found = scan_licenses(documents(spark, [(1, "It is free to use.")]), templates)
