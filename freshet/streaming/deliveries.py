@@ -106,4 +106,4 @@ class Deliveries:
             )
 
         both = rows.unionByName(sightings, allowMissingColumns=True)
-        run_stream(ws, both, self.target, store_firsts, interval)
+        run_stream(ws, both, self.target, store_firsts, interval, ledger=self.seen)

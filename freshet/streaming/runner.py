@@ -1,16 +1,32 @@
 """Running a stream into stored tables."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
 from freshet.session import checkpoint
+from freshet.sources import files
+from freshet.sources.keyed import KeyedTable
 from freshet.sources.outputs import Output
 from freshet.workspace import Workspace
 
 Store = Callable[[DataFrame, int], None]
 
 
+def _claim(ws: Workspace, ledger: KeyedTable, stream: str, batch: int) -> None:
+    """Note whose batch numbers ``ledger`` holds; refuse those of another or a rewound stream."""
+    path = f"{ws.path(ledger)}/_stream.json"
+    last = files.read_json(ws.spark, path)
+    if last and (last["stream"] != stream or last["batch"] > batch):
+        raise RuntimeError(
+            f"{ws.path(ledger)} is at batch {last['batch']} of stream {last['stream']}, so batch"
+            f" {batch} of stream {stream} would lose or double rows; restore the stream's latest"
+            " checkpoint, or start in a new output folder"
+        )
+    files.write_json(ws.spark, path, {"stream": stream, "batch": batch})
+
+
 def run_stream(
     ws: Workspace,
     rows: DataFrame,
@@ -18,24 +34,32 @@ def run_stream(
     store: Store,
     interval: str | None,
     condense: Callable[[DataFrame], DataFrame] | None = None,
+    ledger: KeyedTable | None = None,
 ) -> None:
     """Hand each batch's new or changed ``rows`` to ``store``, along with the batch's number.
 
     ``condense`` first reduces each batch on its own, which takes no state.
 
     After a stop, Spark repeats the batch that was under way, so storing one twice must be harmless.
+    If ``store`` tells repeats by their numbers, ``ledger`` is the table that records those.
+    Numbers start again when a checkpoint is lost or an older one is restored, and new rows would
+    then pass for repeats. The stream fails instead, before it has stored anything.
     """
+    stream_id: Future[str] = Future()
 
     def store_batch(batch: DataFrame, number: int) -> None:
+        if ledger:
+            _claim(ws, ledger, stream_id.result(), number)
         # However often ``store`` reads the batch, the stream's state is updated once.
         store(checkpoint(condense(batch) if condense else batch), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    (
+    query = (
         rows.writeStream.outputMode("update")
         .foreachBatch(store_batch)
         .option("checkpointLocation", f"{ws.output_dir}/_streams/{target.name}")
         .trigger(**trigger)
         .start()
-        .awaitTermination()
     )
+    stream_id.set_result(query.id)
+    query.awaitTermination()

@@ -137,5 +137,5 @@ def follow_readings(
     ws = Workspace(spark, input_dir, output_dir)
     readings = stream_table(spark, landing_dir or input_dir, "weather")
     store = partial(merge_batch, ws, run_date)
-    run_stream(ws, readings, WINDOW_FEATURES, store, interval, condense=_batch_totals)
+    run_stream(ws, readings, WINDOW_FEATURES, store, interval, _batch_totals, ledger=DAILY_TOTALS)
     return ws.read(WINDOW_FEATURES)

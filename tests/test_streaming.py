@@ -1,6 +1,7 @@
 """The streams, stopped and started between deliveries that hold late and repeated rows."""
 
 import random
+import shutil
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -178,6 +179,30 @@ def test_a_repeated_batch_completes_its_writes_and_adds_nothing(spark, inputs, o
     assert_matches_sql(ws.read(WINDOW_FEATURES), inputs.dir, sql.WINDOW_FEATURES)
 
 
+@pytest.mark.parametrize("older", [False, True], ids=["lost", "restored from a backup"])
+def test_a_checkpoint_that_trails_the_totals_stops_the_stream(spark, inputs, tmp_path, older):
+    live, restored = tmp_path / "live", tmp_path / "restored"
+    for number in range(3 if older else 1):
+        inputs.add("weather", [(number, "Town", "2020-01-01", 1, 1, 1)])
+        streaming.follow_readings(spark, inputs.dir, str(live))
+        if older and number == 0:
+            shutil.copytree(live / "_streams", restored / "_streams")
+    shutil.copytree(live / "weather", restored / "weather")
+    inputs.add("weather", [(9, "Town", "2020-01-01", 5, 5, 5)])
+    with pytest.raises(StreamingQueryException, match="would lose or double rows"):
+        streaming.follow_readings(spark, inputs.dir, str(restored))
+    assert data_files(restored / "weather") == data_files(live / "weather")
+
+
+def test_polls_are_not_ingested_again_after_the_checkpoint_is_lost(spark, inputs, output, tmp_path):
+    inputs.add("states", [state("Alpha", 1)])
+    inputs.add("weather_polls", [poll(1)])
+    streaming.ingest_polls(spark, inputs.dir, output)
+    shutil.copytree(output, tmp_path / "moved", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="would lose or double rows"):
+        streaming.ingest_polls(spark, inputs.dir, str(tmp_path / "moved"))
+
+
 def test_the_state_levels_off_and_a_poll_years_late_still_counts_once(spark, inputs, output):
     def polls_of(year):
         days = (datetime(year, 1, 1) + timedelta(n // 10) for n in range(100))
