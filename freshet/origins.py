@@ -6,7 +6,7 @@ other outputs that it read. Workspaces note these as a job runs, so no job decla
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cache
 from typing import Any
@@ -72,6 +72,12 @@ def withdraw_origin(spark: SparkSession, output_dir: str, name: str) -> None:
         files.write_json(spark, _path(output_dir, name), {})
 
 
+def renew_edition(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Outdate what was made from an output, but not the output itself, ahead of an addition."""
+    if origin := load_origin(spark, output_dir, name):
+        save_origin(spark, output_dir, name, replace(origin, edition=Origin().edition))
+
+
 class Audit:
     """One look at two folders, which lists each input and reads each origin at most once."""
 
@@ -95,8 +101,9 @@ class Audit:
             if self._stamp(table) not in (seen, None):
                 return f"the input {table} has changed"
         for source, edition in origin.outputs.items():
+            # Editions come first: of two outputs made from each other, one holds an old edition.
+            if (made := self.origin(source)) and made.edition != edition:
+                return f"{source} has been rewritten"
             if reason := self.change(source):
                 return reason
-            if self.origin(source).edition != edition:
-                return f"{source} has been rewritten"
         return None

@@ -53,12 +53,8 @@ def ingest_polls(
         return state_polls(polls, ws.table("states")).withColumn("payload", payload)
 
     def store(batch: DataFrame, number: int) -> None:
-        ws.write_all(
-            {
-                INGESTED_READINGS.batch(number): batch.where("status = 'good'"),
-                POLL_QUARANTINE.batch(number): batch.where("status != 'good'"),
-            }
-        )
+        good, faulty = batch.where("status = 'good'"), batch.where("status != 'good'")
+        ws.write_batch(number, {INGESTED_READINGS: good, POLL_QUARANTINE: faulty})
 
     INGESTED_POLLS.follow(ws, landed, parse, store, interval)
     return ws.read(INGESTED_READINGS)

@@ -9,10 +9,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.origins import Audit, Origin, load_origin, save_origin, stamp, withdraw_origin
+from freshet.origins import (
+    Audit,
+    Origin,
+    load_origin,
+    renew_edition,
+    save_origin,
+    stamp,
+    withdraw_origin,
+)
 from freshet.session import new_folder, run_together
 from freshet.sources.keyed import KeyedTable
-from freshet.sources.outputs import CsvLog, Output
+from freshet.sources.outputs import BatchedTable, CsvLog, Output
 from freshet.sources.tables import check_table, read_table
 
 log = logging.getLogger(__name__)
@@ -118,6 +126,18 @@ class Workspace:
         for output in outputs:
             self._record(output, dict(self._editions))
 
+    @contextmanager
+    def _adding_to(self, *tables: Output) -> Iterator[None]:
+        """What was made from the tables is out of date from here on, even if the job then stops.
+
+        Tables that are kept up like this change together, so none is recorded as another's source.
+        """
+        for table in tables:
+            renew_edition(self.spark, self.output_dir, table.name)
+        yield
+        for table in tables:
+            self._record(table, {})
+
     def write(self, output: Output, df: DataFrame) -> DataFrame:
         """Replace an output and return it as stored."""
         with self._making(output):
@@ -139,13 +159,17 @@ class Workspace:
             withdraw_origin(self.spark, self.output_dir, output.name)
             output.append(df, self.path(output))
 
-    def upsert(self, table: KeyedTable, df: DataFrame, delete_where: str = "false") -> None:
-        """Replace or add the rows of ``df`` in a keyed table, keeping its other rows.
+    def write_batch(self, number: int, results: Mapping[BatchedTable, DataFrame]) -> None:
+        """Add a stream's batch to several tables. Each keeps one origin for all its batches."""
+        parts = {table.batch(number): df for table, df in results.items()}
+        writes = (partial(part.write, df, self.path(part)) for part, df in parts.items())
+        with self._adding_to(*results):
+            run_together(self.spark, *writes)
 
-        Tables that are kept up like this change together, so none is recorded as another's source.
-        """
-        table.upsert(df, self.path(table), delete_where)
-        self._record(table, {})
+    def upsert(self, table: KeyedTable, df: DataFrame, delete_where: str = "false") -> None:
+        """Replace or add the rows of ``df`` in a keyed table, keeping its other rows."""
+        with self._adding_to(table):
+            table.upsert(df, self.path(table), delete_where)
 
     def merge(self, table: KeyedTable, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Like ``upsert``, for changes to most of a table. Returns the table as stored."""

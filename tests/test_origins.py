@@ -2,13 +2,16 @@
 
 from datetime import date, datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
+from freshet.origins import recorded_outputs
 from freshet.plans import landuse, refresh, serving, training, weather
 from freshet.sources import files
-from freshet.sources.outputs import ParquetTable
+from freshet.sources.keyed import KeyedTable
+from freshet.sources.outputs import BatchedTable, ParquetTable
 from freshet.workspace import Workspace
 from tests.support import assert_rows, data_files, poll, small_country
 
@@ -90,6 +93,43 @@ def test_new_estimates_replace_the_stored_copy_of_the_areas(spark, inputs, outpu
     assert_rows(wide.where("location = 'beta'"), [("beta", 5.0)])
 
 
+@pytest.mark.parametrize("keyed", [True, False], ids=["upsert", "stream batch"])
+def test_a_stop_right_after_an_addition_still_outdates_its_readers(spark, inputs, output, keyed):
+    columns = {"id": "bigint"}
+    table = KeyedTable("ids", columns, ["id"]) if keyed else BatchedTable("ids", columns)
+
+    def add(number):
+        ws, rows = Workspace(spark, inputs.dir, output), spark.range(number, number + 1)
+        if keyed:
+            ws.upsert(table, rows)
+        else:
+            ws.write_batch(number, {table: rows})
+
+    def add_up(spark, input_dir, output_dir):
+        ws = Workspace(spark, input_dir, output_dir)
+        return ws.write(TOTAL, ws.read(table).selectExpr("sum(id) AS total"))
+
+    ws = Workspace(spark, inputs.dir, output)
+    add(1)
+    add(2)
+    assert_rows(*ws.need({TOTAL: add_up}), [(3,)])
+    assert ws.is_current(TOTAL)
+    with patch.object(Workspace, "_record", side_effect=OSError), pytest.raises(OSError):
+        add(4)
+    assert ws.is_current(table)
+    assert_rows(*ws.need({TOTAL: add_up}), [(7,)])
+    assert list(recorded_outputs(spark, output)) == ["ids", "total"]
+
+
+def test_outputs_made_from_each_other_are_audited_to_an_end(spark, inputs, output):
+    first, second = (ParquetTable(name, {"id": "bigint"}) for name in ("first", "second"))
+    Workspace(spark, inputs.dir, output).write(first, spark.range(1))
+    for source, made in ((first, second), (second, first)):
+        ws = Workspace(spark, inputs.dir, output)
+        ws.write(made, ws.read(source))
+    assert ws.audit().change("second") == "first has been rewritten"
+
+
 def grid_hour(moment, celsius):
     kelvin = celsius + 273.15
     return [(moment, 0.5, 1.5, "accum", 0.002), (moment, 0.5, 1.5, "instant", None, kelvin, kelvin)]
