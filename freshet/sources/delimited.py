@@ -10,7 +10,13 @@ from freshet.functions.expressions import ddl, literal, once, quoted
 from freshet.operators.numbering import number_in_order
 from freshet.session import checkpoint
 from freshet.sources.schemas import PROVIDER_NAMES
-from freshet.sources.splitting import CSV_ROWS, has_large_file, split_records
+from freshet.sources.splitting import (
+    CSV_ROWS,
+    DAMAGED_CSV_ROWS,
+    Syntax,
+    has_large_file,
+    split_records,
+)
 
 # RFC 4180: a quote inside a quoted field is doubled, and such a field may span lines.
 # A header that doesn't name the declared columns is an error, never read by position.
@@ -19,6 +25,10 @@ CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema"
 # A cast alone would also take NaN, Infinity, 0x1p3 and 7f for numbers.
 _NUMBER = r"^\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*\z"
 
+# A record in which every quote that opens a field is closed again.
+_FIELD = '(?:(?:"[^"]*+")++|)(?!")[^,]*+'
+_CLOSED_QUOTES = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def number_rows(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
@@ -50,7 +60,9 @@ def _header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> dict[
     return {title: known.get(title.lower()) for title in titles}
 
 
-def _parse_records(spark: SparkSession, path: str, kinds: Mapping[str, str]) -> DataFrame:
+def _parse_records(
+    spark: SparkSession, path: str, kinds: Mapping[str, str], syntax: Syntax = CSV_ROWS
+) -> DataFrame:
     """The ``file``, ``record_no``, ``raw_text`` and ``fields`` of files with the titles ``kinds``.
 
     ``fields`` has ``f0``, ``f1`` and so on, and ``broken`` if their number or a type is wrong. Any
@@ -75,7 +87,7 @@ def _parse_records(spark: SparkSession, path: str, kinds: Mapping[str, str]) ->
     other_header = "raise_error(concat(file, ' does not start with the header of the others'))"
     plain_breaks = r"IF(right(text, 2) RLIKE r'\r\n?\z', replace(text, '\r\n', '\n'), text)"
     return (
-        split_records(spark, path, CSV_ROWS)
+        split_records(spark, path, syntax)
         .selectExpr("file", "record_no", once(rf"rtrim('\r\n', {plain_breaks})") + " AS raw_text")
         .where(f"raw_text != '' AND IF({is_header}, false, record_no > 0 OR {other_header})")
         .selectExpr("*", f"{once(parse(list(kinds.values())))} AS fields")
@@ -135,7 +147,10 @@ def screen_csv(
     'bad_number' if a field that isn't empty is no finite number of its type, the name of one of the
     SQL conditions ``faults``, or else 'good'. The ``file``, ``record_no`` and ``raw_text`` tell
     where and what it was. Columns and ids are found as by ``read_headed_csv``, and only those that
-    are ``optional`` may be missing. Quoted fields may span lines.
+    are ``optional`` may be missing.
+
+    Quoted fields may span lines. A line with a quote that is never closed has a bad shape, and the
+    lines after it are judged on their own.
     """
     # Files without a single line have no header to go by, and no records.
     header = _header(spark, path, columns) or {name: name for name in columns}
@@ -150,12 +165,13 @@ def screen_csv(
         for name, field in fields.items()
         if columns[name] != "string"
     )
+    unclosed = f"""contains(raw_text, '"') AND raw_text NOT RLIKE {literal(_CLOSED_QUOTES)}"""
     damage = (
-        "CASE WHEN fields.broken IS NOT NULL THEN 'bad_shape'"
+        f"CASE WHEN fields.broken IS NOT NULL OR {unclosed} THEN 'bad_shape'"
         f" WHEN {' OR '.join(mistyped) or 'false'} THEN 'bad_number' END AS status"
     )
     typed = (f"{value} AS {name}" for name, value in values.items())
-    records = _parse_records(spark, path, dict.fromkeys(header, "string"))
+    records = _parse_records(spark, path, dict.fromkeys(header, "string"), DAMAGED_CSV_ROWS)
     rows = _with_ids(records.selectExpr("* EXCEPT (fields)", *typed, damage), row_id)
     cases = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in faults.items())
     status = f"CASE WHEN status IS NOT NULL THEN status {cases} ELSE 'good' END AS status"

@@ -36,7 +36,12 @@ _QUOTED_REST = '(?:[^"]|"")*"(?:[^,"][^,]*)?'
 _FIELD = f'(?:"{_QUOTED_REST}|[^,"][^,]*)?'
 
 _OUTCOME = pa.struct(
-    {"quoted": pa.bool_(), "depth": pa.int64(), "ends": pa.map_(pa.int64(), pa.int64())}
+    {
+        "quoted": pa.bool_(),
+        "depth": pa.int64(),
+        "ends": pa.map_(pa.int64(), pa.int64()),
+        "spare_ends": pa.int64(),
+    }
 )
 _CHUNK = pa.schema(
     {"file": pa.string(), "split": pa.int64(), "text": pa.binary(), "outcomes": pa.list_(_OUTCOME)}
@@ -46,13 +51,15 @@ _CHUNK = pa.schema(
 class _Scan(NamedTuple):
     """Where records may end in a chunk, the depths there, and how the chunk itself ends.
 
-    Depths count from the chunk's start.
+    Depths count from the chunk's start. The ``spare_ends`` lie behind the others, and count only
+    if the record that holds them is still in quotes when its file ends.
     """
 
     ends: np.ndarray
     end_depths: np.ndarray
     quoted: bool
     depth: int
+    spare_ends: np.ndarray = np.empty(0, np.int64)
 
 
 class Syntax(NamedTuple):
@@ -63,7 +70,7 @@ class Syntax(NamedTuple):
     depth: int
 
 
-def _scan_csv(text: bytes, quoted: bool) -> _Scan:
+def _scan_csv(text: bytes, quoted: bool, recover: bool = False) -> _Scan:
     lines = pc.split_pattern(pa.array([text], pa.large_binary()), "\n").flatten()
     opens, stays_open = (
         ~pc.match_substring_regex(lines, f"^{first}(?:,{_FIELD})*$").to_numpy(zero_copy_only=False)
@@ -73,8 +80,10 @@ def _scan_csv(text: bytes, quoted: bool) -> _Scan:
     flips, restarts = np.append(quoted, opens), np.append(True, opens == stays_open)
     total = np.cumsum(flips)
     inside = (total - np.maximum.accumulate((total - flips) * restarts)) % 2 == 1
-    ends = np.cumsum(pc.binary_length(lines).to_numpy() + 1)[:-1][~inside[1:-1]]
-    return _Scan(ends, np.zeros_like(ends), bool(inside[-1]), 0)
+    breaks = np.cumsum(pc.binary_length(lines).to_numpy() + 1)[:-1]
+    ends = breaks[~inside[1:-1]]
+    spare_ends = breaks[recover & (breaks > ends.max(initial=0))]
+    return _Scan(ends, np.zeros_like(ends), bool(inside[-1]), 0, spare_ends)
 
 
 def _scan_json(text: bytes, quoted: bool) -> _Scan:
@@ -90,13 +99,18 @@ def _scan_json(text: bytes, quoted: bool) -> _Scan:
 # A record is a row with its line break.
 CSV_ROWS = Syntax("\n", _scan_csv, 0)
 
+# The same, but a row whose quote is never closed doesn't take the rest of the file with it. From
+# that row on, each line is a record.
+DAMAGED_CSV_ROWS = Syntax("\n", partial(_scan_csv, recover=True), 0)
+
 # A record is an object within the document's own, with all the text since the one before it.
 JSON_OBJECTS = Syntax("{", _scan_json, 1)
 
 
 def _outcome(scan: _Scan) -> dict:
     ends = zip(*(column.tolist() for column in np.unique(scan.end_depths, return_counts=True)))
-    return {"quoted": scan.quoted, "depth": scan.depth, "ends": list(ends)}
+    counts = {"ends": list(ends), "spare_ends": len(scan.spare_ends)}
+    return {"quoted": scan.quoted, "depth": scan.depth, **counts}
 
 
 def _chunks(syntax: Syntax, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,19 +128,31 @@ def _chunks(syntax: Syntax, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _starts(chunks: DataFrame, syntax: Syntax) -> DataFrame:
-    """Whether each ``chunk`` starts ``quoted``, at what ``depth``, and in which ``record_no``."""
+    """Whether each ``chunk`` starts ``quoted``, at what ``depth``, and in which ``record_no``.
+
+    It is ``unclosed`` if it ends in a record whose quotes are still open at the end of the file.
+    """
 
     def earlier(aggregate: str) -> str:
         frame = "ORDER BY split, chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"coalesce({aggregate} OVER (PARTITION BY file {frame}), 0)"
 
     at_restart = "max(IF(outcomes[0].quoted = outcomes[1].quoted, flips, 0))"
-    ends = f"sum(try_element_at(outcomes[quoted].ends, {syntax.depth} - depth))"
+    ends = f"coalesce(try_element_at(outcomes[quoted].ends, {syntax.depth} - depth), 0)"
+    unclosed = (
+        "max_by(outcomes[quoted].quoted, struct(split, chunk)) OVER (PARTITION BY file)"
+        f" AND {earlier('sum(ends)')} + ends = sum(ends) OVER (PARTITION BY file)"
+    )
+    record_no = earlier("sum(ends + IF(unclosed, outcomes[quoted].spare_ends, 0))")
     return (
         chunks.selectExpr("*", f"{earlier('sum(int(outcomes[0].quoted))')} AS flips")
         .selectExpr("*", f"int((flips - {earlier(at_restart)}) % 2) AS quoted")
         .selectExpr("*", f"{earlier('sum(outcomes[quoted].depth)')} AS depth")
-        .selectExpr("chunk", "quoted = 1 AS quoted", "depth", f"{earlier(ends)} AS record_no")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("*", f"{unclosed} AS unclosed")
+        .selectExpr(
+            "chunk", "quoted = 1 AS quoted", "depth", "unclosed", f"{record_no} AS record_no"
+        )
     )
 
 
@@ -135,6 +161,8 @@ def _cut(syntax: Syntax, whole: bool, batches: Iterator[pa.RecordBatch]):
     for chunk in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
         scan = syntax.scan(chunk["text"], chunk["quoted"])
         ends = scan.ends[scan.end_depths + chunk["depth"] == syntax.depth]
+        if chunk["unclosed"]:
+            ends = np.append(ends, scan.spare_ends)
         bounds = np.concatenate([[0], ends, [len(chunk["text"])]]).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(chunk["text"])]
         taken = np.arange(1, len(ends)) if whole else np.unique([0, len(ends)])

@@ -13,7 +13,7 @@ from freshet.plans import landuse, weather
 from freshet.sources import loads
 from freshet.sources.geojson import parse_documents
 from freshet.sources.schemas import INPUT_TABLES
-from freshet.sources.splitting import CSV_ROWS, split_records
+from freshet.sources.splitting import CSV_ROWS, DAMAGED_CSV_ROWS, split_records
 from freshet.sources.tables import read_table
 from freshet.workspace import Workspace
 from tests.support import assert_rows
@@ -138,6 +138,30 @@ def test_damaged_readings_are_stored_with_their_text_and_counted(spark, inputs,
     assert weather.update_window_features(spark, f"{output}/loaded").count() == 2
 
 
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, inputs, output, small_splits):
+    def sound(ids):
+        return [f"{n},Town,2020-01-01,1,2,3" for n in ids]
+
+    header = "id,city,timestamp,temperature,humidity,precipitation"
+    long_name = '1,"' + 'Upper ""Town"",\n' * 3000 + '",2020-01-01,1,2,3'
+    stray, cut_off = '2,"Town,2020-01-01,1,2,3', '400,Town,2020-01-01,1,2,"3'
+    inputs.write("weather.csv/a", "\n".join([header, long_name, stray, *sound(range(3, 300))]))
+    inputs.write("weather.csv/b", "\r\n".join([header, *sound(range(300, 400)), cut_off]))
+    inputs.write("weather.csv/c", "\n".join([header, '401,5" gauge,2020-01-01,1,"",3']))
+    small_splits()
+    assert_rows(
+        loads.load_weather_csv(spark, inputs.dir, output).select("obs_id", "status"),
+        [(n, "bad_shape" if n in (2, 400) else "good") for n in range(1, 402)],
+    )
+    quarantine = Workspace(spark, inputs.dir, output).read(loads.csv_outputs("weather")[1])
+    assert_rows(quarantine.select("raw_text"), [(stray,), (cut_off,)])
+    records = split_records(spark, f"{inputs.dir}/weather.csv/a", DAMAGED_CSV_ROWS)
+    assert_rows(
+        records.selectExpr("record_no", r"rtrim('\n', text)"),
+        enumerate([header, long_name, stray, *sound(range(3, 300))]),
+    )
+
+
 def test_a_mistyped_measure_fails_a_job_that_reads_the_download_itself(spark, inputs):
     header = "id,city,timestamp,temperature,humidity,precipitation\n"
     inputs.write("weather.csv", header + "1,Town,2020-01-01,2x.5,2,3\n")
