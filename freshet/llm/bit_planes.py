@@ -34,23 +34,36 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
     return tables
 
 
+def _integer_type(reach: float) -> type:
+    """The narrowest type that holds every number up to ``reach`` and its negative."""
+    return next((t for t in (np.int16, np.int32, np.int64) if reach < np.iinfo(t).max), object)
+
+
+def _plane_products(tables: np.ndarray, plane: np.ndarray) -> np.ndarray:
+    """By candidate and anchor, the product with one bit plane: a lookup for each group."""
+    total = tables[0].take(plane[0], axis=0)
+    for table, picks in zip(tables[1:], plane[1:], strict=True):
+        total += table.take(picks, axis=0)
+    return total
+
+
 def inner_products(planes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The scores by anchor and candidate, in an integer type whose lowest value none of them is.
 
-    Sums are taken in the narrowest type that can't overflow. A score beyond 64 bits is still worked
-    out exactly, and then stops at 2^63 - 1 or its negative.
+    Sums are taken in the narrowest type that can't overflow, which for the lookups of one plane is
+    mostly 16 bits. A score beyond 64 bits is still worked out exactly, and then stops at 2^63 - 1
+    or its negative.
     """
-    reach = np.abs(anchors.astype(np.float64)).sum(axis=1).max(initial=0) * 2.0 ** len(planes)
-    kind = np.int32 if reach < 2**31 else np.int64 if reach < 2**63 else object
-    tables = subset_sums(anchors.astype(kind))
+    reach = np.abs(anchors.astype(np.float64)).sum(axis=1).max(initial=0)
+    kind = _integer_type(reach * 2.0 ** len(planes))
+    tables = subset_sums(anchors.astype(_integer_type(reach)))
     scores = np.empty((len(anchors), planes.shape[2]), kind)
     step = _SCORES_PER_STEP // len(anchors) + 1
     for start in range(0, planes.shape[2], step):
         sign, *lower = planes[:, :, start : start + step]
-        total = -sum(table[picks] for table, picks in zip(tables, sign, strict=True))
+        total = -_plane_products(tables, sign).astype(kind)
         for plane in lower:
             total <<= 1
-            for table, picks in zip(tables, plane, strict=True):
-                total += table.take(picks, axis=0)
+            total += _plane_products(tables, plane)
         scores[:, start : start + step] = total.T
     return scores.clip(-_LARGEST, _LARGEST).astype(np.int64) if kind is object else scores

@@ -6,7 +6,9 @@ rows of other labels within a band just below its own score.
 
 Both searches are exact. The rows are dealt evenly to shards, whatever their labels, and stored as
 bit planes. Anchors travel in blocks, which meet the shards in tiles of bounded size, and only each
-anchor's best rows of a shard leave the scoring.
+anchor's best rows of a shard leave the scoring. The blocks are cut in the order of the labels, and
+a search skips the rows that no anchor of a block can take. So the two searches together score a row
+about once for each anchor.
 """
 
 import math
@@ -24,6 +26,7 @@ from freshet.llm import bit_planes
 from freshet.llm.arrays import owners, ranges
 from freshet.llm.binary import pack_fixed
 from freshet.llm.texts import arrays_in
+from freshet.operators.numbering import number_in_order
 from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint
 
@@ -93,6 +96,30 @@ def _take_best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndar
     return tuple(np.concatenate(places, axis=1))
 
 
+def _best_in_bands(
+    scores: np.ndarray, eligible: np.ndarray, bands: pa.ListArray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the anchors' first bands, their second and so on, the places of the ``k`` best scores."""
+    ends = (pa.ListArray.from_arrays(bands.offsets, end) for end in bands.values.flatten())
+    counts = bands.value_lengths().to_numpy()[:, None]
+    lowest, highest = (_as_rows(end, counts.max()) for end in ends)
+    given = np.arange(counts.max()) < counts
+
+    # Few scores reach any band, so those are first moved together into a narrower matrix.
+    floor = lowest.min(axis=1, where=given, initial=_LARGEST, keepdims=True)
+    reaching = eligible & (scores >= floor)
+    sizes = reaching.sum(axis=1, keepdims=True)
+    filled = np.arange(sizes.max(initial=1)) < sizes
+    columns = np.zeros(filled.shape, np.intp)
+    columns[filled] = np.flatnonzero(reaching) % scores.shape[1]
+    near = np.take_along_axis(scores, columns, axis=1)
+
+    for band in range(counts.max()):
+        inside = (near >= lowest[:, [band]]) & (near <= highest[:, [band]])
+        asker, place = _take_best(near, inside & filled & given[:, [band]], k)
+        yield asker, columns[asker, place]
+
+
 def _search_tiles(width: int, same_label: bool, k: int, batches: Iterator[pa.RecordBatch]):
     """For pairs of a shard and a block of anchors, the ``k`` best rows in each anchor's bands."""
     groups = width // bit_planes.GROUP
@@ -101,32 +128,29 @@ def _search_tiles(width: int, same_label: bool, k: int, batches: Iterator[pa.Rec
         planes = arrays_in(pair["planes"], np.uint8).reshape(-1, groups, len(ids))
         anchor_ids, anchor_labels, vectors, bands = pair["anchors"][0].values.flatten()
         anchor_ids, anchor_labels = anchor_ids.to_numpy(), anchor_labels.to_numpy()
+        wanted = ((labels == np.unique(anchor_labels)[:, None]) == same_label).any(axis=0)
+        if not wanted.any():
+            continue
+        ids, labels, planes = ids[wanted], labels[wanted], planes.compress(wanted, axis=2)
         scores = bit_planes.inner_products(planes, _as_rows(vectors, width))
         eligible = ((labels == anchor_labels[:, None]) == same_label) & (ids != anchor_ids[:, None])
-        band_counts = bands.value_lengths().to_numpy()
-        lowest, highest = (end.to_numpy()[:, None] for end in bands.flatten().flatten())
-        for band in range(band_counts.max()):
-            asking, own = band_counts > band, ranges(0, band_counts) == band
-            asked = scores[asking]
-            inside = eligible[asking] & (asked >= lowest[own]) & (asked <= highest[own])
-            asker, row = _take_best(asked, inside, k)
-            found = anchor_ids[asking][asker], np.full(len(row), band), ids[row], asked[asker, row]
+        for band, (asker, row) in enumerate(_best_in_bands(scores, eligible, bands, k)):
+            found = anchor_ids[asker], np.full(len(row), band), ids[row], scores[asker, row]
             yield pa.record_batch(list(np.array(found)), ["anchor_id", "band", "vec_id", "score"])
 
 
 def _search(
-    candidates: _Candidates, anchors: DataFrame, count: int, same_label: bool, k: int
+    candidates: _Candidates, anchors: DataFrame, block_count: int, same_label: bool, k: int
 ) -> DataFrame:
-    """For at most ``count`` anchors, the ``k`` best rows within each of their ``bands`` of scores.
+    """For anchors with a ``block``, the ``k`` best rows within each of their ``bands`` of scores.
 
     Returns ``anchor_id``, the ``band``'s index, ``rank`` from one, ``vec_id`` and ``score``.
     """
     tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_count = count // _BLOCK_ANCHORS + 1
     rows = math.ceil(block_count / _BLOCKS_PER_TILE)
     columns = max(math.ceil(candidates.shards / _SHARDS_PER_TILE), min(candidates.shards, tasks))
     blocks = (
-        anchors.groupBy(expr(f"pmod(xxhash64(anchor_id), {block_count}) AS block"))
+        anchors.groupBy("block")
         .agg(expr("collect_list(struct(anchor_id, label, vector, bands)) AS anchors"))
         .selectExpr("anchors", f"block % {rows} AS y", f"explode(sequence(0L, {columns - 1})) AS x")
     )
@@ -171,17 +195,20 @@ def mine_hard_negatives(
     if min(positives, negatives) < 1 or not 0 <= band_percent[0] <= band_percent[1] <= 100:
         raise ValueError("need a positive, a negative and a band between 0 and 100 percent")
     candidates = _store_planes(vectors, shard_rows)
-    asking, found = checkpoint_with_tally(
+    distinct = (
         _usable(anchors)
         .groupBy(expr("vec_id AS anchor_id"))
         .agg(expr("min(struct(label, vector)) AS own"))
         .select("anchor_id", "own.*")
-        .withColumn("vector", expr(f"slice(vector, 1, {candidates.width})")),
-        count="count(*)",
+        .withColumn("vector", expr(f"slice(vector, 1, {candidates.width})"))
+    )
+    asking = number_in_order(distinct, "place", "label", "anchor_id").selectExpr(
+        "* EXCEPT (place)", f"place DIV {_BLOCK_ANCHORS} AS block"
     )
+    block_count = max(math.ceil(asking.count() / _BLOCK_ANCHORS), 1)
     anywhere = asking.selectExpr("*", f"array(struct(-{_LARGEST}L, {_LARGEST}L)) AS bands")
     matches = checkpoint(
-        _search(candidates, anywhere, found["count"], True, positives)
+        _search(candidates, anywhere, block_count, True, positives)
         .groupBy("anchor_id")
         .agg(expr("sort_array(collect_list(struct(rank, vec_id, score))) AS positives"))
     )
@@ -189,7 +216,7 @@ def mine_hard_negatives(
     bands = f"transform(positives, p -> struct(bigint(ceil({low})), bigint(floor({high}))))"
     banded = asking.join(matches, "anchor_id").selectExpr("*", f"{bands} AS bands")
     return (
-        _search(candidates, banded, found["count"], False, negatives)
+        _search(candidates, banded, block_count, False, negatives)
         .join(matches, "anchor_id")
         .selectExpr(
             "anchor_id",

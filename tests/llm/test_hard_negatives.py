@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.functions import lit
 
-from freshet.llm import hard_negatives, jobs, sql
+from freshet.llm import bit_planes, hard_negatives, jobs, sql
 from freshet.llm.bit_planes import inner_products, pack_planes, subset_sums
 from freshet.llm.hard_negatives import mine_hard_negatives
 from tests.support import assert_matches_sql, assert_rows, final_plan, frame
@@ -34,7 +35,7 @@ def test_a_table_holds_the_sum_of_every_subset():
     assert subset_sums(anchor).ravel().tolist() == sums
 
 
-@pytest.mark.parametrize("bits", [0, 1, 8, 13, 14, 28, 29, 30, 63])
+@pytest.mark.parametrize("bits", [0, 1, 4, 5, 8, 10, 11, 13, 14, 26, 27, 28, 29, 30, 58, 59, 63])
 def test_lookups_give_exact_products_at_any_magnitude(bits):
     vectors = np.random.default_rng(bits).integers(-(2**bits), 2**bits, (40, 24))
     vectors[0], vectors[1], vectors[2] = -(2**bits), 2**bits - 1, 0
@@ -44,6 +45,30 @@ def test_lookups_give_exact_products_at_any_magnitude(bits):
     assert (inner_products(planes, vectors[:9]) == exact.clip(-LARGEST, LARGEST)).all()
 
 
+def test_the_two_searches_score_each_row_once_for_a_block_of_one_label(monkeypatch):
+    ids, scored = np.arange(50), []
+
+    def note_rows(planes, anchors):
+        scored.append(planes.shape[2])
+        return inner_products(planes, anchors)
+
+    monkeypatch.setattr(bit_planes, "inner_products", note_rows)
+    anchor = pa.StructArray.from_arrays(
+        [[45], [0], [[1] + [0] * 7], [[{"from": 0, "to": 47}]]], ["id", "label", "vector", "bands"]
+    )
+    pair = pa.record_batch(
+        {
+            "ids": [ids.tobytes()],
+            "labels": [(ids % 5).tobytes()],
+            "planes": [pack_planes(ids[:, None].repeat(8, axis=1)).tobytes()],
+            "anchors": pa.ListArray.from_arrays([0, 1], anchor),
+        }
+    )
+    found = [next(hard_negatives._search_tiles(8, same, 3, [pair])) for same in (True, False)]
+    assert [rows["vec_id"].to_pylist() for rows in found] == [[40, 35, 30], [47, 46, 44]]
+    assert scored == [10, 40]
+
+
 @pytest.mark.parametrize("spread", [2, 300], ids=["many ties", "few ties"])
 def test_triplets_equal_brute_force_over_many_tiles(spark, monkeypatch, no_broadcasts, spread):
     for name, size in {"_BLOCK_ANCHORS": 7, "_BLOCKS_PER_TILE": 2, "_SHARDS_PER_TILE": 1}.items():
@@ -60,6 +85,15 @@ def test_triplets_equal_brute_force_over_many_tiles(spark, monkeypatch, no_broad
     assert "NestedLoop" not in final_plan(found)
 
 
+def test_triplets_equal_brute_force_when_most_shards_lack_an_anchors_label(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "_BLOCK_ANCHORS", 4)
+    rng = random.Random(5)
+    rows = [(n, rng.randrange(90), [rng.randint(-9, 40) for _ in range(5)]) for n in range(300)]
+    vectors = frame(spark, VECTORS, rows)
+    found = mine_hard_negatives(vectors, vectors.where("vec_id % 10 = 0"), shard_rows=15)
+    assert_rows(found, plain_triplets(rows, rows[::10]))
+
+
 def test_the_band_includes_both_its_ends(spark):
     rows = [(0, 1, [1]), (1, 1, [99]), (2, 1, [0]), (3, 1, [-10]), (4, 2, [0]), (5, 2, [-9])]
     rows += [(score, 2, [score]) for score in (79, 80, 99, 100)]
