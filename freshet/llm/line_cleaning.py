@@ -16,10 +16,15 @@ from pyspark.sql.functions import col
 from freshet.functions.expressions import literal, once, quoted
 from freshet.llm.text_statistics import STATISTICS, SYMBOLS, text_statistics
 
-# The marks that end a sentence or lead into a list, in the scripts of most of the web, and the
-# quotes and brackets that may close after them.
-_SENTENCE_ENDS = ".!?:…。！？؟।"
-_CLOSERS = "\"')]”’»“«」"
+# The marks that end a sentence or lead into a list: Latin, East Asian, Arabic and Urdu, Indic,
+# Armenian, Ethiopic, Tibetan, Burmese and Khmer.
+_SENTENCE_ENDS = ".!?:…。．！？：؟۔।॥։።፧།။។"
+
+# Thai and Lao end a sentence without any mark.
+_UNMARKED_SCRIPTS = r"\p{IsThai}\p{IsLao}"
+
+# The quotes and brackets that may close after a sentence's end.
+_CLOSERS = r"""\"')\]”’»“«」』）"""
 
 # What stands between the entries of a menu or of a trail of breadcrumbs.
 _MENU_SEPARATORS = "|>»›·•/"
@@ -70,7 +75,12 @@ def _crowded(pattern: str, least: int, characters_each: int) -> str:
     return f"{found} >= greatest({least}, length(line) / {characters_each})"
 
 
-_IS_LABEL = literal(rf"(?i)^\W*(?:{'|'.join(_LINK_LABELS)})\W*$")
+_SENTENCE_END = f"[{_SENTENCE_ENDS}{_UNMARKED_SCRIPTS}]"
+
+# After the end may come closers, wide or invisible spaces, and footnote marks such as [12].
+_TRAILED_END = rf"{_SENTENCE_END}(?:[{_CLOSERS}\p{{Zs}}\p{{Cf}}]|\[\w{{1,3}}\])++\z"
+
+_IS_LABEL = literal(rf"(?iU)^\W*(?:{'|'.join(_LINK_LABELS)})\W*$")
 
 # A line is removed under the first rule that it meets.
 LINE_RULES = {
@@ -82,7 +92,7 @@ LINE_RULES = {
         f"length(line) <= {_LONGEST_NOTICE} AND lower(line) RLIKE {literal('|'.join(_NOTICES))}"
     ),
     "punctuation": (
-        f"NOT right(rtrim({literal(_CLOSERS)}, line), 1) RLIKE {literal(f'[{_SENTENCE_ENDS}]')}"
+        f"NOT (right(line, 1) RLIKE {literal(_SENTENCE_END)} OR line RLIKE {literal(_TRAILED_END)})"
         f" OR {_crowded(f'[{SYMBOLS}!?]', 4, 10)}"
     ),
 }

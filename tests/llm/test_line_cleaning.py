@@ -27,11 +27,19 @@ WRAPPING = {
     "WIN!! BIG!! NOW!!": "punctuation",
     "cheap$$$ pills### here.": "punctuation",
     '")': "punctuation",
+    "Early life[2]": "punctuation",
+    "See ch. 4 (part two)": "punctuation",
 }
 PROSE = [
     "He said: “It is over.”",
     "Really?! ",
     "这是一个句子。",
+    "یہ ایک جملہ ہے۔",
+    "ይህ ዓረፍተ ነገር ነው።",
+    "นี่คือประโยค",
+    "Нажмите Home.",
+    "The river rose by two metres.[4][a]",
+    "It was 'over.'\u200b",
     "Prices rose by 5% & wages by 3% (see below).",
     "She went home.",
     "The court held that " + "a very long and winding " * 10 + "privacy policy binds nobody.",
