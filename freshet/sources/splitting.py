@@ -63,11 +63,15 @@ class _Scan(NamedTuple):
 
 
 class Syntax(NamedTuple):
-    """The ``separator`` at which Spark may split a file, and the ``depth`` at which records end."""
+    """The ``separator`` at which Spark may split a file, and the ``depth`` at which records end.
+
+    If a file is ``one_document``, none of it counts unless its quotes and braces balance.
+    """
 
     separator: str
     scan: Callable[[bytes, bool], _Scan]
     depth: int
+    one_document: bool = False
 
 
 def _scan_csv(text: bytes, quoted: bool, recover: bool = False) -> _Scan:
@@ -104,7 +108,7 @@ CSV_ROWS = Syntax("\n", _scan_csv, 0)
 DAMAGED_CSV_ROWS = Syntax("\n", partial(_scan_csv, recover=True), 0)
 
 # A record is an object within the document's own, with all the text since the one before it.
-JSON_OBJECTS = Syntax("{", _scan_json, 1)
+JSON_OBJECTS = Syntax("{", _scan_json, 1, one_document=True)
 
 
 def _outcome(scan: _Scan) -> dict:
@@ -130,7 +134,8 @@ def _chunks(syntax: Syntax, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _starts(chunks: DataFrame, syntax: Syntax) -> DataFrame:
     """Whether each ``chunk`` starts ``quoted``, at what ``depth``, and in which ``record_no``.
 
-    It is ``unclosed`` if it ends in a record whose quotes are still open at the end of the file.
+    It is ``unclosed`` if it ends in a record whose quotes are still open at the end of the file,
+    and ``balanced`` if the file ends outside all quotes and braces.
     """
 
     def earlier(aggregate: str) -> str:
@@ -139,20 +144,19 @@ def _starts(chunks: DataFrame, syntax: Syntax) -> DataFrame:
 
     at_restart = "max(IF(outcomes[0].quoted = outcomes[1].quoted, flips, 0))"
     ends = f"coalesce(try_element_at(outcomes[quoted].ends, {syntax.depth} - depth), 0)"
-    unclosed = (
-        "max_by(outcomes[quoted].quoted, struct(split, chunk)) OVER (PARTITION BY file)"
-        f" AND {earlier('sum(ends)')} + ends = sum(ends) OVER (PARTITION BY file)"
-    )
+    in_file = "OVER (PARTITION BY file)"
+    left_open = f"max_by(outcomes[quoted].quoted, struct(split, chunk)) {in_file}"
+    unclosed = f"{left_open} AND {earlier('sum(ends)')} + ends = sum(ends) {in_file}"
+    balanced = f"NOT {left_open} AND sum(outcomes[quoted].depth) {in_file} = 0"
     record_no = earlier("sum(ends + IF(unclosed, outcomes[quoted].spare_ends, 0))")
     return (
         chunks.selectExpr("*", f"{earlier('sum(int(outcomes[0].quoted))')} AS flips")
         .selectExpr("*", f"int((flips - {earlier(at_restart)}) % 2) AS quoted")
         .selectExpr("*", f"{earlier('sum(outcomes[quoted].depth)')} AS depth")
         .selectExpr("*", f"{ends} AS ends")
-        .selectExpr("*", f"{unclosed} AS unclosed")
-        .selectExpr(
-            "chunk", "quoted = 1 AS quoted", "depth", "unclosed", f"{record_no} AS record_no"
-        )
+        .selectExpr("*", f"{unclosed} AS unclosed", f"{balanced} AS balanced")
+        .selectExpr("*", f"{record_no} AS record_no")
+        .selectExpr("chunk", "quoted = 1 AS quoted", "depth", "unclosed", "balanced", "record_no")
     )
 
 
@@ -178,7 +182,8 @@ def _cut(syntax: Syntax, whole: bool, batches: Iterator[pa.RecordBatch]):
 def split_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     """The ``text`` of every record of each ``file`` at ``path``, with its ``record_no`` from 0.
 
-    A file's records, end to end, are the file, but for a separator at its very end.
+    A file's records, end to end, are the file, but for a separator at its very end. A document that
+    isn't balanced gives one empty record: past the damage, all the rest could be a single one.
     """
     pieces = spark.read.text(path, lineSep=syntax.separator, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
@@ -192,6 +197,12 @@ def split_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
         )
     )
     started = chunks.drop("outcomes").join(broadcast_if_few(_starts(chunks, syntax)), "chunk")
+    if syntax.one_document:
+        started = started.selectExpr(
+            "* EXCEPT (text, record_no)",
+            "IF(balanced, text, X'') AS text",
+            "IF(balanced, record_no, 0) AS record_no",
+        )
     parts = "file string, split bigint, chunk bigint, record_no bigint, text binary"
     within, across = (started.mapInArrow(partial(_cut, syntax, w), parts) for w in (True, False))
     in_order = "sort_array(collect_list(struct(split, chunk, string(text) AS text)))"

@@ -13,7 +13,7 @@ from freshet.plans import landuse, weather
 from freshet.sources import loads
 from freshet.sources.geojson import parse_documents
 from freshet.sources.schemas import INPUT_TABLES
-from freshet.sources.splitting import CSV_ROWS, DAMAGED_CSV_ROWS, split_records
+from freshet.sources.splitting import CSV_ROWS, DAMAGED_CSV_ROWS, JSON_OBJECTS, split_records
 from freshet.sources.tables import read_table
 from freshet.workspace import Workspace
 from tests.support import assert_rows
@@ -105,6 +105,28 @@ def test_one_collection_is_shared_among_tasks_with_the_same_rows(spark, inputs,
     assert tasks_with_rows(shared.where("srid = 3857")) > 3
 
 
+def test_an_unbalanced_document_is_rejected_without_joining_its_text(spark, inputs, small_splits):
+    sound = collection(*(feature({"id": n, "state": "a"}) for n in range(20)))
+    damaged = {
+        "quote": sound.replace('"id": 3', '"id: 3'),
+        "brace": sound.replace('"id": 3', '"id": {"n": 3'),
+        "start": '"' + sound,
+    }
+    for name, text in {"sound": sound, **damaged}.items():
+        inputs.write(f"maps/{name}", text)
+    small_splits()
+    records = split_records(spark, f"{inputs.dir}/maps", JSON_OBJECTS)
+    assert_rows(
+        records.where("NOT endswith(file, 'sound')").selectExpr("right(file, 5)", "text"),
+        [(name, "") for name in damaged],
+    )
+    parsed = parse_documents(spark, f"{inputs.dir}/maps", INPUT_TABLES["land_use"])
+    assert_rows(
+        parsed.selectExpr("right(document, 5)", "problem"),
+        [("sound", None)] * 20 + [(name, "malformed") for name in damaged],
+    )
+
+
 def test_damaged_readings_are_stored_with_their_text_and_counted(spark, inputs, output):
     header = "id,city,timestamp,temperature,humidity,precipitation"
     damaged = {
