@@ -33,6 +33,10 @@ DOWNLOAD_READERS = {
     "weather_grid": {"nc": netcdf.read_grid_downloads},
 }
 
+# By default Spark silently skips a file whose time is a week behind the newest one that it has
+# seen. A backfill that is moved in, or copied with its times, can be any age.
+_MAX_FILE_AGE = "36500d"
+
 
 def find_table(spark: SparkSession, folders: str, name: str, *forms: str) -> str | None:
     """The path of a table in the first of ``forms``, or of all its forms, that a folder has."""
@@ -106,7 +110,10 @@ def check_table(spark: SparkSession, folders: str, name: str) -> None:
 def stream_table(
     spark: SparkSession, folders: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in an input table's folder, as a stream, oldest first."""
+    """The Parquet files that land in an input table's folder, as a stream, oldest first.
+
+    No file is too old, so Spark's driver remembers the name of every file that it has read.
+    """
     path, schema = table_path(spark, folders, name, "parquet"), ddl(INPUT_TABLES[name])
     if spark.read.schema(schema).parquet(path).inputFiles():
         _require_columns(_open(spark, path, name)[1], name)
@@ -114,4 +121,4 @@ def stream_table(
         # Spark streams a single file only if it is named by a pattern.
         path = f"{path.rpartition('/')[0]}/{{{name}}}.parquet"
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.schema(schema).parquet(path)
+    return reader.option("maxFileAge", _MAX_FILE_AGE).schema(schema).parquet(path)

@@ -1,5 +1,6 @@
 """The streams, stopped and started between deliveries that hold late and repeated rows."""
 
+import os
 import random
 import shutil
 from datetime import date, datetime, timedelta
@@ -55,7 +56,7 @@ def test_each_poll_is_ingested_once(spark, inputs, output):
     streaming.ingest_polls(spark, inputs.dir, output)
     late = poll(3, fetched_at=datetime(2001, 1, 1))
     inputs.add("weather_polls", [poll(1), failed, late, poll(4, api_name="Elsewhere,NG")])
-    crash_after("write_all", streaming.ingest_polls, spark, inputs, output)
+    crash_after("write_batch", streaming.ingest_polls, spark, inputs, output)
     assert_rows(streaming.ingest_polls(spark, inputs.dir, output).select("poll_id"), [(1,), (3,)])
     quarantine = Workspace(spark, inputs.dir, output).read(POLL_QUARANTINE)
     assert_rows(
@@ -99,6 +100,17 @@ def test_an_earlier_first_day_realigns_a_citys_windows(spark, inputs, output):
     assert_rows(starts, [(1,), (8,), (15,)])
 
 
+def test_a_file_that_is_moved_in_with_an_old_time_is_still_read(spark, inputs, output):
+    inputs.add("weather", [(1, "Fresh", "2020-01-01", 1, 1, 1)])
+    streaming.follow_readings(spark, inputs.dir, output)
+    earlier = set((inputs.folder / "weather.parquet").iterdir())
+    inputs.add("weather", [(2, "Archived", "2015-01-01", 1, 1, 1)])
+    for path in set((inputs.folder / "weather.parquet").iterdir()) - earlier:
+        os.utime(path, (datetime(2015, 1, 2).timestamp(),) * 2)
+    streamed = streaming.follow_readings(spark, inputs.dir, output)
+    assert_rows(streamed.select("city"), [("Fresh",), ("Archived",)])
+
+
 def test_windows_equal_the_batch_result_after_readings_in_any_order(spark, inputs, output):
     rng = random.Random(12)
     for _ in range(3):
