@@ -174,7 +174,7 @@ def test_a_table_outlives_a_manifest_that_lags_or_is_torn(ws, table):
     unfinished = Path(ws.path(table), "000000001-changes")
     unfinished.mkdir()
     with patch.object(files, "write_json", side_effect=OSError), pytest.raises(OSError):
-        ws.upsert(table, pairs(ws, ("a", 3)))
+        table.upsert(pairs(ws, ("a", 3)), ws.path(table))
     assert_rows(ws.read(table), [("a", 3), ("bb", 2)])
     assert table.superseded(ws.spark, ws.path(table)) == []
     manifest = Path(ws.path(table), keyed.MANIFEST)
