@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.plans.floods.archive import ARCHIVE_FLOODS, extract_archive_floods
@@ -19,7 +21,6 @@ from freshet.plans.serving.dashboard import SERVING_TABLES, publish_serving_tabl
 from freshet.plans.training.features import FEATURE_TABLE, merge_features
 from freshet.plans.training.table import TRAINING_TABLE, build_training_table
 from freshet.plans.weather.features import WINDOW_FEATURES, update_window_features
-from freshet.session import run_together
 from freshet.settings import DEFAULT_RUN_DATE
 from freshet.sources import files
 from freshet.sources.outputs import Output
@@ -38,6 +39,25 @@ INPUTS = (
     "image_log",
 )
 
+# The stages that each one waits for. All lead up to the feature table, so a failure in any of them
+# leaves that and the serving tables as they were.
+_AFTER = {
+    "flood_events_merge": ("flood_archive_extract", "flood_reports_extract"),
+    "landuse_area_update": ("landuse_clean_repair",),
+    "training_table_build": ("flood_events_merge",),
+    # The windows need no events. They wait so as to use the cores that the training table leaves
+    # idle between its passes, instead of delaying its start.
+    "weather_window_features": ("flood_events_merge",),
+    "training_feature_merge": (
+        "training_table_build",
+        "landuse_area_update",
+        "image_metadata_init",
+        "image_weekly_features",
+        "weather_window_features",
+    ),
+    "serving_tables_publish": ("training_feature_merge",),
+}
+
 
 class Stage(NamedTuple):
     """A job, the outputs that later stages take from it, and which of their rows it counts."""
@@ -49,7 +69,7 @@ class Stage(NamedTuple):
 
 
 def _steps(run_date: date) -> list[list[Stage]]:
-    """The stages in order. Those of one step don't depend on each other and run at once."""
+    """The stages in order. Those of one step don't depend on each other."""
     image_features = partial(update_image_features, run_date=run_date, retire_outdated=True)
     window_features = partial(update_window_features, run_date=run_date, retire_outdated=True)
     return [
@@ -88,6 +108,25 @@ def _run(ws: Workspace, stage: Stage, run_date: date) -> None:
     files.touch(ws.spark, _marker(ws, stage, run_date))
 
 
+def _run_unfinished(ws: Workspace, stages: Sequence[Stage], run_date: date) -> None:
+    """Start each stage as soon as it can. Waits for all, then raises the first one's error."""
+
+    def run(stage: Stage, earlier: Sequence[Future]) -> None:
+        for other in earlier:
+            other.result()
+        if not _is_finished(ws, stage, run_date):
+            _run(ws, stage, run_date)
+
+    running: dict[str, Future] = {}
+    with ThreadPoolExecutor(len(stages)) as pool:
+        for stage in stages:
+            earlier = [running[name] for name in _AFTER.get(stage.name, ())]
+            in_thread = inheritable_thread_target(ws.spark)(run)
+            running[stage.name] = pool.submit(in_thread, stage, earlier)
+    for outcome in running.values():
+        outcome.result()
+
+
 def _row_count(ws: Workspace, stage: Stage) -> DataFrame:
     parts = (ws.read(output).where(stage.counted).selectExpr("1") for output in stage.outputs)
     rows = reduce(DataFrame.union, parts)
@@ -106,7 +145,7 @@ def refresh_all(
     A stage is marked once all its writes are done. Starting again with the same output folder and
     date skips the marked stages whose inputs are unchanged and redoes the others, so a half-written
     one is replaced. A failing stage fails the run. The run ends with the step that holds the stage
-    ``stop_after``.
+    ``stop_after``. A stage doesn't wait for the whole step before it, so steps overlap.
 
     A run on a filled folder retires the windows and counts that late rows have outdated.
     """
@@ -114,13 +153,11 @@ def refresh_all(
     step_of = {stage.name: number for number, step in enumerate(steps) for stage in step}
     if stop_after not in step_of:
         raise ValueError(f"there is no stage {stop_after}; choose from {', '.join(step_of)}")
-    steps = steps[: step_of[stop_after] + 1]
+    stages = [stage for step in steps[: step_of[stop_after] + 1] for stage in step]
     ws = Workspace(spark, input_dir, output_dir)
     ws.check_tables(*INPUTS)
-    for step in steps:
-        pending = [stage for stage in step if not _is_finished(ws, stage, run_date)]
-        run_together(spark, *(partial(_run, ws, stage, run_date) for stage in pending))
-    return reduce(DataFrame.union, (_row_count(ws, stage) for step in steps for stage in step))
+    _run_unfinished(ws, stages, run_date)
+    return reduce(DataFrame.union, (_row_count(ws, stage) for stage in stages))
 
 
 def rehearse_restart(

@@ -2,7 +2,7 @@
 
 The table has a column for every land-use type and every counted week, but all rows of a state agree
 in those. So it is stored in two parts: its rows, and each state's cells once. Only the CSV exports
-repeat the cells on every row.
+repeat the cells on every row, from a text that is made once for each state.
 """
 
 from collections.abc import Callable
@@ -22,6 +22,7 @@ from freshet.operators.reshape import (
     zero_filled,
 )
 from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
+from freshet.plans.floods.events import EVENT_KEY
 from freshet.plans.floods.reports import geocode_reports
 from freshet.plans.imagery.counts import (
     IMAGE_FEATURES,
@@ -47,9 +48,9 @@ from freshet.plans.weather.features import (
     with_nearest_window,
 )
 from freshet.plans.weather.observations import COLLECTED_READINGS, store_collected_readings
-from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint, run_together
 from freshet.settings import DEFAULT_RUN_DATE
+from freshet.sources.delimited import csv_field
 from freshet.sources.outputs import Output, ParquetTable
 from freshet.workspace import Workspace
 
@@ -110,14 +111,24 @@ def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
 def _with_weather(
     rows: DataFrame, windows: DataFrame, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store the rows with their weather features, and verify that none was gained or lost."""
-    joined = add_weather(rows, windows).withColumn("location", expr("lower(location)"))
-    before, (merged, after) = run_together(
-        rows.sparkSession, rows.count, partial(checkpoint_with_tally, joined, rows="count(*)")
+    """Add the weather features to stored rows, and verify that none is gained or lost.
+
+    An event has a row for each reading of its day. Its features are found, put into the CSV text
+    ``mean_fields`` and stored only once.
+    """
+    fields = ", ".join(csv_field(name, "double") for name in MEAN_COLUMNS)
+    by_event = add_weather(rows.select(*EVENT_KEY).distinct(), windows).selectExpr(
+        "location AS _place",
+        "event_date AS _day",
+        *MEAN_COLUMNS,
+        f"concat_ws(',', {fields}) AS mean_fields",
     )
-    if before != after["rows"]:
-        raise RuntimeError(f"merging features turned {before} training rows into {after['rows']}")
-    return merged
+    same_event = expr("location = _place AND event_date <=> _day")
+    merged = rows.join(broadcast_if_few(by_event), same_event, "left").drop("_place", "_day")
+    before, after = run_together(rows.sparkSession, rows.count, merged.count)
+    if before != after:
+        raise RuntimeError(f"merging features turned {before} training rows into {after}")
+    return merged.withColumn("location", expr("lower(location)"))
 
 
 def _state_cells(
@@ -129,6 +140,7 @@ def _state_cells(
         partial(_areas_by_state, areas),
         partial(_images_by_state, counts, states),
     )
+    fields = "CAST(areas AS ARRAY<STRING>), CAST(images AS ARRAY<STRING>)"
     cells = (
         rows.selectExpr("lower(location) AS location")
         .distinct()
@@ -144,6 +156,7 @@ def _state_cells(
             f"{in_label_order('area_sqm')} AS areas",
             f"{in_label_order('image_count')} AS images",
         )
+        .selectExpr("*", f"concat_ws(',', {fields}) AS cell_fields")
     )
     items = spread_out("areas", types, AREA_PREFIX) | spread_out("images", weeks, IMAGES_PREFIX)
     return broadcast_if_few(cells), items
@@ -168,12 +181,13 @@ def _store_widened(
     wide = merged.join(cells, "location", "left")
     headlines = (items[name] for name in _HEADLINE_COLUMNS if name in items)
     narrow = wide.selectExpr(*rows.columns, *headlines, *MEAN_COLUMNS)
-    exported = (*rows.drop("split").columns, *items.values(), *MEAN_COLUMNS)
+    runs = {"cell_fields": list(items), "mean_fields": list(MEAN_COLUMNS)}
+    exported = wide.selectExpr(*rows.columns, *items.values(), *MEAN_COLUMNS, *runs)
     ws.write_all(
         {
             replace(table, columns=dict(narrow.dtypes)): narrow,
             cells_table: cells,
-            **split_exports(table.name, wide, *exported),
+            **split_exports(table.name, exported, **runs),
         }
     )
     return ws.read(table).fillna(0, list(_HEADLINE_COLUMNS))

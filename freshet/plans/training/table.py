@@ -1,6 +1,8 @@
 """The training table: flood events with their day's readings, scaled, labelled and split."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -15,7 +17,7 @@ from freshet.plans.weather.daily import FILL_VALUES, with_obs_date
 from freshet.reporting import Tally, checkpoint_with_tally
 from freshet.session import checkpoint
 from freshet.settings import MEASURE_COLUMNS, MEASURES
-from freshet.sources.outputs import CsvFiles, Output, ParquetTable, PartitionedTable
+from freshet.sources.outputs import CsvFiles, Output, ParquetTable, PartitionedTable, WideCsvFiles
 from freshet.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -70,13 +72,14 @@ def _filled_rows(ws: Workspace, name: str) -> DataFrame:
     return matched.unionByName(_unobserved(checkpoint(unmatched))).fillna(FILL_VALUES)
 
 
-def split_exports(name: str, rows: DataFrame, *items: str) -> dict[Output, DataFrame]:
-    """The CSV folders ``<name>_train`` and ``<name>_test``, with the select ``items`` of each."""
-    splits = {
-        split: rows.where(f"split = '{split}'").selectExpr(*items or ["* EXCEPT (split)"])
+def split_exports(name: str, rows: DataFrame, **runs: Sequence[str]) -> dict[Output, DataFrame]:
+    """The CSV folders ``<name>_train`` and ``<name>_test``. For ``runs``, see ``WideCsvFiles``."""
+    form = partial(WideCsvFiles, runs=runs) if runs else CsvFiles
+    columns = {column: kind for column, kind in rows.dtypes if column not in ("split", *runs)}
+    return {
+        form(f"{name}_{split}", columns): rows.where(f"split = '{split}'").drop("split")
         for split in ("train", "test")
     }
-    return {CsvFiles(f"{name}_{split}", dict(df.dtypes)): df for split, df in splits.items()}
 
 
 def build_training_table(

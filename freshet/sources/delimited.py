@@ -30,6 +30,15 @@ _FIELD = '(?:(?:"[^"]*+")++|)(?!")[^,]*+'
 _CLOSED_QUOTES = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def csv_field(value: str, kind: str) -> str:
+    """A text, number or date as it stands in a CSV record. Only a null leaves its field bare."""
+    if kind != "string":
+        return f"coalesce(string({value}), '')"
+    marked = " OR ".join(f"contains({value}, {literal(mark)})" for mark in ',"\n\r')
+    in_quotes = f"""concat('"', replace({value}, '"', '""'), '"')"""
+    return f"IF({value} = '' OR {marked}, {in_quotes}, coalesce({value}, ''))"
+
+
 def number_rows(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
 

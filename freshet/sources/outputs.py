@@ -1,7 +1,10 @@
 """The forms in which jobs store their results. Each is a folder of files written in parallel."""
 
+import csv
+import io
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from freshet.functions.expressions import ddl, literal, quoted
 from freshet.sources import files, geojson
-from freshet.sources.delimited import CSV_DIALECT
+from freshet.sources.delimited import CSV_DIALECT, csv_field
 
 # Spark's default would drop the microseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -113,6 +116,46 @@ class CsvFiles(Output):
         )
 
 
+@dataclass(frozen=True, eq=False)
+class WideCsvFiles(CsvFiles):
+    """Headed CSV of texts, numbers and dates, in which many rows share runs of adjacent columns.
+
+    Writing costs by the field. So the rows bring each of the ``runs`` in a further column, already
+    joined by commas, and a record reaches the writer as one field. The files are the same.
+    """
+
+    runs: Mapping[str, Sequence[str]]
+
+    # With these options the writer copies any text, unless it holds one of these characters.
+    _VERBATIM = {"sep": "\x01", "comment": "\x02", "quote": "", "escape": ""}
+    _NEVER_VERBATIM = r"[\x00-\x02\n\r]"
+
+    def write(self, df: DataFrame, path: str) -> None:
+        if self._is_verbatim(df):
+            records = df.selectExpr(self._record()).toDF(self._header())
+            self._writer(records).options(**self._VERBATIM).csv(path, "overwrite")
+        else:
+            super().write(df, path)
+
+    def _is_verbatim(self, df: DataFrame) -> bool:
+        if re.search(self._NEVER_VERBATIM, self._header()):
+            return False
+        texts = [quoted(name) for name, kind in self.columns.items() if kind == "string"]
+        awkward = f"concat_ws({', '.join([literal(''), *texts])}) RLIKE r'{self._NEVER_VERBATIM}'"
+        return df.select(*texts).distinct().selectExpr(f"count_if({awkward})").first()[0] == 0
+
+    def _header(self) -> str:
+        line = io.StringIO()
+        csv.writer(line).writerow(self.columns)
+        return line.getvalue().removesuffix("\r\n")
+
+    def _record(self) -> str:
+        fields = {name: csv_field(quoted(name), kind) for name, kind in self.columns.items()}
+        for run, names in self.runs.items():
+            fields |= dict.fromkeys(names, f"coalesce({run}, repeat(',', {len(names) - 1}))")
+        return f"concat_ws(',', {', '.join(dict.fromkeys(fields.values()))})"
+
+
 @dataclass(frozen=True, eq=False)
 class CsvLog(CsvFiles):
     """Headed CSV that only grows, in a folder per month of the timestamp ``time_column``."""

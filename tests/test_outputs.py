@@ -16,7 +16,7 @@ from freshet.reporting import Tally
 from freshet.session import checkpoint, run_together, shared_folder, temporary_setting
 from freshet.sources import files, keyed
 from freshet.sources.keyed import KeyedTable
-from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable
+from freshet.sources.outputs import CsvFiles, CsvLog, JsonRecords, ParquetTable, WideCsvFiles
 from freshet.workspace import Workspace
 from tests.support import assert_rows, data_files, frame
 
@@ -51,6 +51,26 @@ def test_an_empty_csv_output_has_a_header(ws):
     assert list(data_files(ws.path(stored)).values()) == [b"key,value\n"]
 
 
+@pytest.mark.parametrize(
+    "label, texts",
+    [
+        ('a,"b".`c`', [None, "", " a ", "\xa0", "a,b", '"q', 'a\\"b\\', "#x", "é", "null", "\t"]),
+        ("a", []),
+        ("a\nb", ["plain"]),
+        *(("a", ["plain", f"a{mark}b"]) for mark in "\n\r\x00\x01"),
+    ],
+)
+def test_shared_runs_of_fields_give_the_same_csv_files(spark, ws, label, texts):
+    columns = {"day": "date", "text": "string", label: "double", "n": "bigint", "x": "double"}
+    rows = [(date(1999, 1, 2), text, 1e7, 2, 1e-4 / 3, "1.0E7,2", "") for text in texts]
+    rows += [(None, text) for text in texts]
+    df = frame(spark, f"{ddl(columns)}, pair string, nothing string", rows).coalesce(1)
+    plain = CsvFiles("plain", columns)
+    wide = WideCsvFiles("wide", columns, {"pair": [label, "n"], "nothing": []})
+    ws.write_all({plain: df, wide: df})
+    assert list(data_files(ws.path(wide)).values()) == list(data_files(ws.path(plain)).values())
+
+
 def test_csv_columns_are_never_taken_by_position(ws):
     ws.write(CsvFiles("pairs", {"value": "int", "key": "string"}), pairs(ws, ("a", 1)))
     with pytest.raises(Exception, match="CSV header does not conform"):

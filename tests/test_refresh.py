@@ -3,6 +3,7 @@
 import inspect
 import logging
 import os
+import threading
 from datetime import date
 
 import pytest
@@ -68,6 +69,28 @@ def test_a_failed_run_resumes_with_the_half_written_stage(spark, inputs, output,
     assert stages_run() == {"training_feature_merge", "serving_tables_publish"}
 
 
+def test_a_stage_holds_up_only_those_that_wait_for_it(
+    spark, inputs, output, stages_run, monkeypatch
+):
+    small_country(inputs)
+    build, built = stages.build_training_table, threading.Event()
+
+    def build_and_tell(*arguments):
+        build(*arguments)
+        built.set()
+
+    def fail_late(*_):
+        assert built.wait(120), "the training table waited for the parcels"
+        raise OSError("disk full")
+
+    monkeypatch.setattr(stages, "build_training_table", build_and_tell)
+    monkeypatch.setattr(stages, "repair_land_use", fail_late)
+    with pytest.raises(OSError, match="disk full"):
+        refresh.refresh_all(spark, inputs.dir, output)
+    held_up = {"landuse_area_update", "training_feature_merge", "serving_tables_publish"}
+    assert stages_run() == ROW_COUNTS.keys() - held_up
+
+
 def test_a_new_run_date_takes_in_new_rows(spark, inputs, output, stages_run):
     small_country(inputs)
     refresh.refresh_all(spark, inputs.dir, output, stop_after="flood_events_merge")

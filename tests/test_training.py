@@ -72,6 +72,32 @@ def test_hundreds_of_weeks_are_all_exported_and_served(spark, inputs, output):
     assert_rows(images, [(2 * 450, 300.0)])
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_an_events_window_is_found_once_for_all_its_readings(
+    spark, inputs, output, monkeypatch, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    small_country(inputs)
+    inputs.add("weather", [(n, "Alpha", "2020-01-01", 20, 60, 0) for n in range(3, 101)])
+    attach, searched = features.with_nearest_window, []
+
+    def counting(rows, windows):
+        searched.append(rows.count())
+        return attach(rows, windows)
+
+    monkeypatch.setattr(features, "with_nearest_window", counting)
+    merged = training.merge_features(spark, inputs.dir, output)
+    assert searched == [2]
+    assert_rows(
+        merged.groupBy("location", "avg_humidity_7d").count(),
+        [("alpha", 60.0, 100), ("beta", None, 1)],
+    )
+    train, test = (read_csv_rows(f"{output}/{FEATURE_TABLE.name}_{s}") for s in ("train", "test"))
+    exported = sorted((row["location"], row["avg_humidity_7d"]) for row in train + test)
+    assert exported == [("alpha", "60.0")] * 100 + [("beta", "")]
+
+
 def test_a_table_that_fails_its_row_check_is_never_stored(spark, inputs, output, monkeypatch):
     small_country(inputs)
     attach = features.with_nearest_window
