@@ -21,7 +21,7 @@ from freshet.operators.reshape import (
     spread_out,
     zero_filled,
 )
-from freshet.operators.sizing import broadcast_if_few, broadcast_if_small
+from freshet.operators.sizing import broadcast_if_few, broadcast_if_small, measured_lookup
 from freshet.plans.floods.events import EVENT_KEY
 from freshet.plans.floods.reports import geocode_reports
 from freshet.plans.imagery.counts import (
@@ -48,10 +48,11 @@ from freshet.plans.weather.features import (
     with_nearest_window,
 )
 from freshet.plans.weather.observations import COLLECTED_READINGS, store_collected_readings
+from freshet.reporting import checkpoint_with_tally
 from freshet.session import checkpoint, run_together
 from freshet.settings import DEFAULT_RUN_DATE
 from freshet.sources.delimited import csv_field
-from freshet.sources.outputs import Output, ParquetTable
+from freshet.sources.outputs import Output, ParquetTable, WideCsvFiles
 from freshet.workspace import Workspace
 
 # The three feature tables, and the job that keeps each one.
@@ -83,6 +84,8 @@ FEATURE_CELLS = ParquetTable(
 CLIMATE_FEATURE_TABLE = replace(FEATURE_TABLE, name="training/climate_features")
 CLIMATE_FEATURE_CELLS = replace(FEATURE_CELLS, name="training/climate_feature_cells")
 
+_ALL_ROWS = "coalesce(sum(row_count), 0)"
+
 
 def _areas_by_state(areas: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each ``location``'s areas by type, and all types."""
@@ -108,41 +111,54 @@ def _named_like_a_location(by_city: DataFrame, states: DataFrame) -> DataFrame:
     return by_city.join(broadcast_if_small(names, states), expr("lower(city) = name"), "left_semi")
 
 
-def _with_weather(
-    rows: DataFrame, windows: DataFrame, add_weather: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Add the weather features to stored rows, and verify that none is gained or lost.
+def _events_of(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """From one pass: each event's ``row_count``, their sum, and whether all texts are plain."""
+    awkward = WideCsvFiles.awkward([name for name, kind in rows.dtypes if kind == "string"])
+    events, found = checkpoint_with_tally(
+        rows.groupBy(*EVENT_KEY).agg(
+            expr("count(*) AS row_count"), expr(f"any({awkward}) AS awkward")
+        ),
+        size=_ALL_ROWS,
+        plain="count_if(awkward) = 0",
+    )
+    return events.drop("awkward"), found["size"], found["plain"]
+
+
+def _with_weather(rows: DataFrame, size: int, events: DataFrame) -> DataFrame:
+    """Give ``size`` rows the weather of their ``events``, and verify that none is gained or lost.
 
-    An event has a row for each reading of its day. Its features are found, put into the CSV text
-    ``mean_fields`` and stored only once.
+    An event has a row for each reading of its day. Its features are put into the CSV text
+    ``mean_fields`` and stored only once. Each row of that lookup joins ``row_count`` rows, so their
+    sum is the size of the join.
     """
     fields = ", ".join(csv_field(name, "double") for name in MEAN_COLUMNS)
-    by_event = add_weather(rows.select(*EVENT_KEY).distinct(), windows).selectExpr(
+    by_event = events.selectExpr(
         "location AS _place",
         "event_date AS _day",
+        "row_count",
         *MEAN_COLUMNS,
         f"concat_ws(',', {fields}) AS mean_fields",
     )
+    lookup, joined = measured_lookup(by_event, size=_ALL_ROWS)
+    if joined["size"] != size:
+        raise RuntimeError(f"merging features turned {size} training rows into {joined['size']}")
     same_event = expr("location = _place AND event_date <=> _day")
-    merged = rows.join(broadcast_if_few(by_event), same_event, "left").drop("_place", "_day")
-    before, after = run_together(rows.sparkSession, rows.count, merged.count)
-    if before != after:
-        raise RuntimeError(f"merging features turned {before} training rows into {after}")
+    merged = rows.join(lookup, same_event, "left").drop("_place", "_day", "row_count")
     return merged.withColumn("location", expr("lower(location)"))
 
 
 def _state_cells(
-    rows: DataFrame, areas: DataFrame, counts: DataFrame, states: DataFrame
+    events: DataFrame, areas: DataFrame, counts: DataFrame, states: DataFrame
 ) -> tuple[DataFrame, dict[str, str]]:
-    """One row for each ``location`` of ``rows`` with all its cells, and the cells' select items."""
+    """A row for each ``location`` of ``events`` with all its cells, and the cells' select items."""
     (by_type, types), (by_week, weeks) = run_together(
-        rows.sparkSession,
+        events.sparkSession,
         partial(_areas_by_state, areas),
         partial(_images_by_state, counts, states),
     )
     fields = "CAST(areas AS ARRAY<STRING>), CAST(images AS ARRAY<STRING>)"
     cells = (
-        rows.selectExpr("lower(location) AS location")
+        events.selectExpr("lower(location) AS location")
         .distinct()
         .join(by_type, "location", "left")
         .join(by_week, "location", "left")
@@ -172,11 +188,13 @@ def _store_widened(
     makers = {TRAINING_TABLE: build_training_table, **FEATURE_SOURCES}
     rows, areas, counts, windows = ws.need(makers)
     states = ws.table("states")
+    events, size, plain_texts = _events_of(rows)
+    state_windows = _named_like_a_location(windows, states)
     _, (cells, items), merged = run_together(
         ws.spark,
         partial(require_unique, windows, WINDOW_FEATURES.keys, "weather features"),
-        partial(_state_cells, rows, areas, counts, states),
-        partial(_with_weather, rows, _named_like_a_location(windows, states), add_weather),
+        partial(_state_cells, events, areas, counts, states),
+        lambda: _with_weather(rows, size, add_weather(events, state_windows)),
     )
     wide = merged.join(cells, "location", "left")
     headlines = (items[name] for name in _HEADLINE_COLUMNS if name in items)
@@ -187,7 +205,7 @@ def _store_widened(
         {
             replace(table, columns=dict(narrow.dtypes)): narrow,
             cells_table: cells,
-            **split_exports(table.name, exported, **runs),
+            **split_exports(table.name, exported, plain_texts, **runs),
         }
     )
     return ws.read(table).fillna(0, list(_HEADLINE_COLUMNS))

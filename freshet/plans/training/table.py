@@ -72,9 +72,11 @@ def _filled_rows(ws: Workspace, name: str) -> DataFrame:
     return matched.unionByName(_unobserved(checkpoint(unmatched))).fillna(FILL_VALUES)
 
 
-def split_exports(name: str, rows: DataFrame, **runs: Sequence[str]) -> dict[Output, DataFrame]:
-    """The CSV folders ``<name>_train`` and ``<name>_test``. For ``runs``, see ``WideCsvFiles``."""
-    form = partial(WideCsvFiles, runs=runs) if runs else CsvFiles
+def split_exports(
+    name: str, rows: DataFrame, plain_texts: bool = False, **runs: Sequence[str]
+) -> dict[Output, DataFrame]:
+    """The CSV folders ``<name>_train`` and ``<name>_test``; with ``runs``, as ``WideCsvFiles``."""
+    form = partial(WideCsvFiles, runs=runs, plain_texts=plain_texts) if runs else CsvFiles
     columns = {column: kind for column, kind in rows.dtypes if column not in ("split", *runs)}
     return {
         form(f"{name}_{split}", columns): rows.where(f"split = '{split}'").drop("split")

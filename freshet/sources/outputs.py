@@ -122,14 +122,23 @@ class WideCsvFiles(CsvFiles):
 
     Writing costs by the field. So the rows bring each of the ``runs`` in a further column, already
     joined by commas, and a record reaches the writer as one field. The files are the same.
+
+    The rows are first searched for ``awkward`` texts, unless the caller has found only
+    ``plain_texts`` in a pass of its own.
     """
 
     runs: Mapping[str, Sequence[str]]
+    plain_texts: bool = False
 
     # With these options the writer copies any text, unless it holds one of these characters.
     _VERBATIM = {"sep": "\x01", "comment": "\x02", "quote": "", "escape": ""}
     _NEVER_VERBATIM = r"[\x00-\x02\n\r]"
 
+    @classmethod
+    def awkward(cls, texts: Sequence[str]) -> str:
+        """Whether any of a row's ``texts`` keeps it from being written as one field."""
+        return f"concat_ws({', '.join([literal(''), *texts])}) RLIKE r'{cls._NEVER_VERBATIM}'"
+
     def write(self, df: DataFrame, path: str) -> None:
         if self._is_verbatim(df):
             records = df.selectExpr(self._record()).toDF(self._header())
@@ -140,8 +149,10 @@ class WideCsvFiles(CsvFiles):
     def _is_verbatim(self, df: DataFrame) -> bool:
         if re.search(self._NEVER_VERBATIM, self._header()):
             return False
+        if self.plain_texts:
+            return True
         texts = [quoted(name) for name, kind in self.columns.items() if kind == "string"]
-        awkward = f"concat_ws({', '.join([literal(''), *texts])}) RLIKE r'{self._NEVER_VERBATIM}'"
+        awkward = self.awkward(texts)
         return df.select(*texts).distinct().selectExpr(f"count_if({awkward})").first()[0] == 0
 
     def _header(self) -> str:

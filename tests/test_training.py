@@ -8,11 +8,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql.functions import udf
 
+from freshet.functions.expressions import ddl
 from freshet.plans import floods, serving, training
 from freshet.plans.training import features, sql
 from freshet.plans.training.features import FEATURE_SOURCES, FEATURE_TABLE
 from freshet.plans.training.models import HELD_OUT_FROM, described_days, score_held_out
+from freshet.plans.training.table import TRAINING_TABLE
 from freshet.workspace import Workspace
 from tests.support import assert_matches_sql, assert_rows, data_files, frame, poll, small_country
 
@@ -107,6 +110,50 @@ def test_a_table_that_fails_its_row_check_is_never_stored(spark, inputs, output,
     assert not [name for name in data_files(output) if name.startswith("training/feature")]
 
 
+def test_the_merge_reads_its_rows_once_besides_storing_and_exporting_them(
+    spark, inputs, output, monkeypatch
+):
+    small_country(inputs)
+    size = training.build_training_table(spark, inputs.dir, output).count()
+    read, rows_read = Workspace.read, spark.sparkContext.accumulator(0)
+
+    @udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    def counting(ws, table):
+        rows = read(ws, table)
+        return rows.where(counted("obs_id")) if table is TRAINING_TABLE else rows
+
+    monkeypatch.setattr(Workspace, "read", counting)
+    training.merge_features(spark, inputs.dir, output)
+    assert rows_read.value == 3 * size
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_merge_keeps_null_keys_repeated_rows_and_awkward_texts(spark, inputs, output, copies):
+    small_country(inputs)
+    day = date(2020, 1, 1)
+    # The damaged names are made up for the test. Only one of an event's rows has such a text.
+    starts = [
+        (day, "Alpha", 1, "Nigeria", "Low"),
+        (day, "Alpha", 1, "Nige\nria", "Lo\x01w"),
+        (None, "Alpha", 2, None, None),
+        (day, None, None, "", "High"),
+    ] * copies
+    rows = [(*start, 0.0, 0.0, 0.0, 1, "train") for start in starts]
+    ws = Workspace(spark, inputs.dir, output)
+    ws.write(TRAINING_TABLE, frame(spark, ddl(TRAINING_TABLE.columns), rows))
+    assert_rows(
+        training.merge_features(spark, inputs.dir, output).select("obs_id", "avg_temperature_7d"),
+        [(1, 20.0), (1, 20.0), (2, None), (None, None)] * copies,
+    )
+    exported = read_csv_rows(f"{output}/{FEATURE_TABLE.name}_train")
+    texts = sorted((row["country"], row["severity"]) for row in exported)
+    assert texts == sorted((country or "", severity or "") for *_, country, severity in starts)
+
+
 def test_collected_readings_reach_the_feature_table(spark, inputs, output):
     small_country(inputs, leave_out="weather")
     midnight, polled = datetime(2020, 1, 1), datetime(2020, 1, 1, 9, 0, 0, 500)
