Shuffle each pair of phrases under one number

Symptom: op12_collocations shuffled 128 MB for 0.10 GB of text and 902 MB for 0.51 GB, a growth power of 1.21.
Evidence: Word counts grow in proportion, but the counts of word pairs went from 68 to 539 MB, since more words reach the fixed minimum count in a larger corpus. Each of those 50 million rows carried two 64-bit ids.
Fix: A pair is counted, ranked and joined by its place in the square of all pairs, and only frequent pairs are split into their ids again. Beyond three billion frequent phrases of one length the job raises an error instead of overflowing.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 800 -> 754 s, shuffle 0.86 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 8659 -> 5578 s, shuffle 10.12 -> 7.84 GB, spill 4.76 -> 5.21 GB, read 6.02 -> 6.02 GB, longest task 75 -> 48 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 0.6 GB of input CPU 396 -> 414 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,13 +7,16 @@ half. Two neighbouring phrases overlap in all but a word, so each pass finds tho
 and looks only where both shorter ones are frequent. The streams shrink with every pass.
 
 Blocks count their own phrases before anything is shuffled, so a phrase weighs no more than one row
-per block however frequent it is. The ranks are broadcast to the blocks while their measured size
-allows it, and reach them through a join beyond that.
+per block however frequent it is. A larger corpus has more frequent words, and so more pairs for
+each word of text; a pair therefore goes by a single number, its place in the square of all pairs.
+The ranks are broadcast to the blocks while their measured size allows it, and reach them through a
+join beyond that.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,9 @@ _FOLD = bytes.maketrans(_BREAKS + _SPACES, b"\n" * len(_BREAKS) + b" " * len(_SP
 _WORD_BLOCKS = "lang string, size bigint, units array<string>, stream binary"
 _ID_BLOCKS = "block bigint, units array<bigint>, stream binary"
 
+# The pairs of this many frequent phrases of one length, about three billion, fit a bigint.
+_MAX_SIDE = isqrt(2**63)
+
 
 def _tokenise(texts: pa.Array) -> dict:
     """The columns of the word block for some texts."""
@@ -103,11 +109,18 @@ class _Words(_Block):
 
 
 class _Pairs(_Block):
-    """A block whose phrases are pairs of its units, the ids of shorter phrases in their order."""
+    """A block whose phrases are pairs of its units, the ids of shorter phrases in their order.
+
+    All ids are below the block's ``side``, and a ``pair`` is ``head * side + tail``.
+    """
 
-    KEY = {"head": "bigint", "tail": "bigint"}
+    KEY = {"pair": "bigint"}
     KEY_BYTES = "0"
 
+    def __init__(self, row: pa.RecordBatch | pa.Table):
+        super().__init__(row)
+        self.side = row["side"][0].as_py()
+
     def cells(self) -> np.ndarray:
         """The cell of the phrase that starts at each place, or a negative number."""
         return pair_keys(self.stream[:-1], self.stream[1:])
@@ -116,7 +129,8 @@ class _Pairs(_Block):
         """Each distinct cell, its count and the columns of its key."""
         paired = np.flatnonzero(self.cells() >= 0)
         cells, counts = count_pairs(self.stream[paired], self.stream[paired + 1])
-        return [cells, counts, *(self.units.take(side) for side in split_keys(cells))]
+        head, tail = (self.units.to_numpy()[half] for half in split_keys(cells))
+        return [cells, counts, head * self.side + tail]
 
 
 Reading = type[_Words] | type[_Pairs]
@@ -176,22 +190,29 @@ def _ranked_levels(
     blocks: DataFrame, min_count: int, max_words: int, broadcast_limit: int
 ) -> Iterator[DataFrame]:
     """For each length from one word on, the frequent phrases' keys, ``count`` and ranked ``id``."""
+    keys = list(_Words.KEY)
     for length in range(1, max_words + 1):
         reading = _Words if length == 1 else _Pairs
         totals = _count(blocks, reading).groupBy(*reading.KEY).agg(expr("sum(count) AS count"))
         frequent, found = checkpoint_with_tally(
-            totals.where(f"count >= {min_count:d}"), size=f"sum(64L + {reading.KEY_BYTES})"
+            totals.where(f"count >= {min_count:d}"),
+            size=f"sum(64L + {reading.KEY_BYTES})",
+            side="count(*)",
         )
         ranked = number_in_order(frequent, "id", desc("count"), *reading.KEY)
-        yield ranked
+        yield ranked.selectExpr(*keys, "count", "id")
         if not found["size"] or length == max_words:
             return
+        if (side := found["side"]) > _MAX_SIDE:
+            raise OverflowError(f"{side} frequent phrases are too many to pair; raise min_count")
         small = found["size"] <= broadcast_limit
         rewrite = _rewrite_by_broadcast if small else _rewrite_by_join
         blocks = rewrite(blocks, reading, ranked.drop("count")).where("length(stream) > 0")
         # Streams of word ranks are nearly as long as the stored ones, and cheap to make again.
         if length > 1 or not small:
             blocks = checkpoint(blocks)
+        blocks = blocks.selectExpr("*", f"{side}L AS side")
+        keys = [f"pair DIV {side} AS head", f"pair % {side} AS tail"]
 
 
 def _spell_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:

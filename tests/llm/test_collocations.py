@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql.functions import lit
 
-from freshet.llm import jobs, sql
+from freshet.llm import collocations, jobs, sql
 from freshet.llm.collocations import count_phrases, score_collocations, top_collocations
 from freshet.llm.pair_tiles import count_pairs, dense_tiles, split_keys
 from tests.llm.corpus import ODD_ROWS, words_of
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame
 
 TEXTS = "lang string, text string"
 PHRASES = (
@@ -86,6 +86,29 @@ def test_a_phrase_in_most_rows_is_counted_when_nothing_can_be_broadcast(spark, n
     assert_rows(found, plain_collocations(rows, 9, 100, 500))
 
 
+def test_pairs_are_shuffled_under_one_number_with_nulls_and_repeats_counted(spark, monkeypatch):
+    store, keys = collocations.checkpoint_with_tally, []
+
+    def noting_keys(totals, **aggregates):
+        plan = re.sub(r"#\d+L?", "", final_plan(totals))
+        keys.extend(re.findall(r"hashpartitioning\((.*), \d+\)", plan))
+        return store(totals, **aggregates)
+
+    monkeypatch.setattr(collocations, "checkpoint_with_tally", noting_keys)
+    rows = [(None, "a b a b b a"), ("en", "b a b a a b c"), ("en", None), (None, "")] * 2
+    phrases = count_phrases(frame(spark, TEXTS, rows).repartition(2), min_count=2)
+    assert keys == ["lang, word", *["pair"] * 4]
+    found = top_collocations(score_collocations(phrases), 99)
+    assert_rows(found, plain_collocations(rows, 2, 100, 99))
+
+
+def test_pair_numbers_never_wrap_around(spark, monkeypatch):
+    assert collocations._MAX_SIDE**2 - 1 <= np.iinfo(np.int64).max
+    monkeypatch.setattr(collocations, "_MAX_SIDE", 2)
+    with pytest.raises(OverflowError, match="3 frequent phrases"):
+        count_phrases(frame(spark, TEXTS, [("en", "a b c")]), min_count=1)
+
+
 def test_overlaps_count_and_breaks_divide(spark):
     docs = frame(spark, TEXTS, [(None, "Ha ha\tHA  ha! ha"), (None, "ha rare ha")]).coalesce(1)
     assert_rows(
