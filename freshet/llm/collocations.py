Stop rebuilding a table of all ranks for every block of text

Symptom: In op12_collocations, giving a block its ranks cost more the larger the corpus was, so that work grew with blocks times frequent phrases.
Evidence: Profiling the workers showed Arrow's join hashing the whole broadcast table again for each block. The frequent pairs in it grow from 12,131 on 0.10 GB to 73,100 on 0.51 GB.
Fix: The ranks are sorted once, and a block finds its pairs by binary search. For words, only the block's own are hashed, and only its language's ranks are matched against them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 800 -> 754 s, shuffle 0.86 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 8659 -> 5578 s, shuffle 10.12 -> 7.84 GB, spill 4.76 -> 5.21 GB, read 6.02 -> 6.02 GB, longest task 75 -> 48 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 0.6 GB of input CPU 396 -> 414 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -107,6 +107,13 @@ class _Words(_Block):
         counts = np.bincount(self.stream[self.stream >= 0])
         return [np.arange(len(counts)), counts, pa.repeat(self.lang, len(counts)), self.units]
 
+    @staticmethod
+    def look_up(own: pa.RecordBatch, ranks: pa.Table) -> pa.Table:
+        """The ``cell`` and ``id`` of those of a block's ``own`` phrases that have a rank."""
+        ranks = ranks.filter(pc.is_in(ranks["lang"], own["lang"][:1]))
+        cells = own["cell"].take(pc.index_in(ranks["word"], own["word"]))
+        return pa.table({"cell": cells, "id": ranks["id"]}).drop_null()
+
 
 class _Pairs(_Block):
     """A block whose phrases are pairs of its units, the ids of shorter phrases in their order.
@@ -132,6 +139,14 @@ class _Pairs(_Block):
         head, tail = (self.units.to_numpy()[half] for half in split_keys(cells))
         return [cells, counts, head * self.side + tail]
 
+    @staticmethod
+    def look_up(own: pa.RecordBatch, ranks: pa.Table) -> pa.Table:
+        """Like ``_Words.look_up``, by binary search in ranks that are sorted by ``pair``."""
+        ranked, pairs = ranks["pair"].to_numpy(), own["pair"].to_numpy()
+        nearest = ranked.searchsorted(pairs).clip(max=len(ranked) - 1)
+        found = ranked[nearest] == pairs
+        return pa.table({"cell": own["cell"].filter(found), "id": ranks["id"].take(nearest[found])})
+
 
 Reading = type[_Words] | type[_Pairs]
 
@@ -169,13 +184,14 @@ def _rewrite_block(reading: Reading, row: pa.RecordBatch | pa.Table, ids: pa.Tab
 
 
 def _rewrite_by_broadcast(blocks: DataFrame, reading: Reading, ranks: DataFrame) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(ranks.toArrow().combine_chunks())
+    in_order = ranks.toArrow().sort_by([(name, "ascending") for name in reading.KEY])
+    shared = blocks.sparkSession.sparkContext.broadcast(in_order.combine_chunks())
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            own = pa.table(_count_block(reading, row))
-            ids = own.join(shared.value, list(reading.KEY), join_type="inner", use_threads=False)
-            yield from _rewrite_block(reading, row, ids.select(["cell", "id"])).to_batches()
+            # Arrow's join would build a hash table of all the ranks anew for every block.
+            ids = reading.look_up(_count_block(reading, row), shared.value)
+            yield from _rewrite_block(reading, row, ids).to_batches()
 
     return blocks.mapInArrow(rewrite, _ID_BLOCKS)
 

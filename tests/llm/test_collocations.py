@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.functions import lit
 
@@ -109,6 +110,28 @@ def test_pair_numbers_never_wrap_around(spark, monkeypatch):
         count_phrases(frame(spark, TEXTS, [("en", "a b c")]), min_count=1)
 
 
+@pytest.mark.parametrize("lang, expected", [("en", {0: 2, 2: 1}), ("", {1: 0}), ("fr", {})])
+def test_words_take_only_the_ranks_of_their_own_language(lang, expected):
+    ranks = {"lang": ["", "en", "en", "en"], "word": ["b", "a", "é", "z"], "id": [0, 1, 2, 3]}
+    own = pa.record_batch({"cell": [0, 1, 2], "lang": [lang] * 3, "word": ["é", "b", "a"]})
+    found = collocations._Words.look_up(own, pa.table(ranks)).to_pydict()
+    assert dict(zip(found["cell"], found["id"])) == expected
+
+
+def test_pairs_before_between_and_beyond_the_ranked_ones_get_no_id():
+    ranks = pa.table({"pair": [3, 8, 2**62], "id": [2, 0, 1]})
+    own = pa.record_batch({"cell": range(5), "pair": [2**62 + 1, 3, 0, 5, 2**62]})
+    assert collocations._Pairs.look_up(own, ranks).to_pydict() == {"cell": [1, 4], "id": [2, 1]}
+    assert len(collocations._Pairs.look_up(own[:0], ranks)) == 0
+
+
+def test_languages_without_words_or_frequent_ones_leave_the_others_alone(spark):
+    rows = [("de", None), ("fr", " . "), ("it", "a b"), ("es", "a. a"), *[(None, "a b c")] * 2]
+    phrases = count_phrases(frame(spark, TEXTS, rows).coalesce(1), min_count=2)
+    found = top_collocations(score_collocations(phrases), 9)
+    assert_rows(found, plain_collocations(rows, 2, 100, 9))
+
+
 def test_overlaps_count_and_breaks_divide(spark):
     docs = frame(spark, TEXTS, [(None, "Ha ha\tHA  ha! ha"), (None, "ha rare ha")]).coalesce(1)
     assert_rows(
